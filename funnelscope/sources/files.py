@@ -1,0 +1,90 @@
+"""Small-file operations on whichever file system the cluster uses (local, HDFS, object store)."""
+
+from __future__ import annotations
+
+import re
+import uuid
+from dataclasses import dataclass
+from functools import cached_property
+
+from pyspark.sql import SparkSession
+
+
+@dataclass(frozen=True)
+class SharedPath:
+    """A path resolved through the session's Hadoop configuration."""
+
+    spark: SparkSession
+    uri: str
+
+    def __truediv__(self, name: str) -> SharedPath:
+        return SharedPath(self.spark, f"{self.uri.rstrip('/')}/{name}")
+
+    @property
+    def pattern(self) -> str:
+        """The path as Spark's readers need it, since they expand brackets and braces."""
+        return re.sub(r"([\[\]{}*?\\])", r"\\\1", self.uri)
+
+    @property
+    def qualified_uri(self) -> str:
+        """The path with its scheme and host, which means the same on every machine."""
+        return self._file_system.makeQualified(self._path).toString()
+
+    def exists(self) -> bool:
+        return self._file_system.exists(self._path)
+
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._file_system.getContentSummary(self._path).getLength()
+
+    def names(self) -> list[str]:
+        """The sorted names in this folder; none if the folder is missing."""
+        if not self.exists():
+            return []
+        # One text, "{<folder>/a,<folder>/b}", instead of several calls into the JVM per file.
+        statuses = self._file_system.listStatus(self._path)
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(f",{listing[1:-1]}".split(f",{self.qualified_uri}/")[1:])
+
+    def make_folder(self) -> None:
+        self._file_system.mkdirs(self._path)
+
+    def read_text(self) -> str:
+        stream = self._file_system.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode("utf-8")
+        finally:
+            stream.close()
+
+    def create_text(self, text: str) -> None:
+        """Create this file in one step, so that no reader sees a part of it."""
+        pending = SharedPath(self.spark, f"{self.uri.rpartition('/')[0]}/.{uuid.uuid4().hex}")
+        stream = self._file_system.create(pending._path, False)
+        try:
+            stream.write(text.encode("utf-8"))
+        finally:
+            stream.close()
+        pending.move_to(self)
+
+    def move_to(self, target: SharedPath) -> None:
+        """Rename this path. An existing target is never replaced."""
+        if target.exists():
+            raise FileExistsError(target.uri)
+        if not self._file_system.rename(self._path, target._path):
+            raise OSError(f"could not move {self.uri} to {target.uri}")
+
+    def discard_at_exit(self) -> None:
+        """Mark a scratch folder that this application created for removal when it ends."""
+        self._file_system.deleteOnExit(self._path)
+
+    def _java(self, class_name: str):
+        return getattr(self.spark.sparkContext._jvm, class_name)
+
+    @cached_property
+    def _path(self):
+        return self._java("org.apache.hadoop.fs.Path")(self.uri)
+
+    @cached_property
+    def _file_system(self):
+        return self._path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())

@@ -1,0 +1,104 @@
+"""Giving raw sheet rows their headers.
+
+A sheet is never gathered in one place. One aggregate finds each sheet's header, and the result is
+joined back on the sheet and a block of row numbers, so that a huge sheet spreads over many tasks.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from funnelscope.functions.cells import cell_at, cell_text, cell_time
+from funnelscope.functions.text import fold, is_blank
+from funnelscope.functions.times import day_of
+
+# A block is 2 ** 16 consecutive row numbers.
+_BLOCK_BITS = 16
+
+
+def row_block() -> Column:
+    return F.shiftright("row_no", _BLOCK_BITS)
+
+
+def row_blocks() -> Column:
+    """Aggregate: the blocks in which a sheet has rows, for :func:`join_sheets`."""
+    return F.collect_set(row_block()).alias("blocks")
+
+
+def join_sheets(rows: DataFrame, sheets: DataFrame) -> DataFrame:
+    """Copy the columns of ``sheets``, which has one row per ``file_id``, to the sheets' rows."""
+    per_block = sheets.withColumn("block", F.explode("blocks")).drop("blocks")
+    blocked = rows.select("file_id", "row_no", "cells", row_block().alias("block"))
+    return blocked.join(per_block, ["file_id", "block"]).drop("block")
+
+
+def _is_filled() -> Column:
+    """Whether the row has a non-empty cell."""
+    return F.array_max("cells.text") != ""
+
+
+def describe_sheets(sheet_rows: DataFrame) -> DataFrame:
+    """One row per sheet with its ``origin``, ``header_row_no``, ``headers`` and ``data_rows``.
+
+    The header is the first row that is not empty, without its trailing blank cells. A sheet with
+    nothing in it has null for both header columns.
+    """
+    filled_row_no = F.when(_is_filled(), F.col("row_no"))
+    sheets = sheet_rows.groupBy("file_id").agg(
+        F.min_by("origin", "row_no").alias("origin"),
+        F.min(filled_row_no).alias("header_row_no"),
+        F.min_by("cells.text", filled_row_no).alias("headers"),
+        F.greatest(F.count(filled_row_no) - 1, F.lit(0)).alias("data_rows"),
+        row_blocks(),
+    )
+    named_columns = F.transform("headers", lambda text, index: F.when(~is_blank(text), index + 1))
+    width = F.coalesce(F.array_max(named_columns), F.lit(0))
+    headers = F.transform(F.slice("headers", 1, width), lambda text: F.coalesce(text, F.lit("")))
+    return sheets.withColumn("headers", headers)
+
+
+def data_rows(sheet_rows: DataFrame, sheets: DataFrame) -> DataFrame:
+    """The non-empty rows below each sheet's header, with the columns of ``sheets``."""
+    rows = join_sheets(sheet_rows.where(_is_filled()), sheets)
+    return rows.where(F.col("row_no") > F.col("header_row_no"))
+
+
+def empty_sheets(sheets: DataFrame) -> DataFrame:
+    return sheets.where(F.col("header_row_no").isNull()).select("file_id", "origin")
+
+
+def named_cells(
+    sheet_rows: DataFrame, sheets: DataFrame, wanted: Callable[[Column], Column] | None = None
+) -> DataFrame:
+    """One row per data row and header column; ``kind`` and ``text`` are null for an empty cell.
+
+    Args:
+        wanted: A test on the header that picks the columns. It runs once per sheet.
+    """
+    columns = F.transform(
+        "headers", lambda text, index: F.struct((index + 1).alias("col_no"), text.alias("header"))
+    )
+    if wanted:
+        columns = F.filter(columns, lambda column: wanted(column["header"]))
+    layout = sheets.select("file_id", "header_row_no", "blocks", columns.alias("columns"))
+    cell = cell_at("col_no")
+    text = cell_text(cell)
+    return (
+        data_rows(sheet_rows, layout)
+        .select("file_id", "row_no", "cells", F.inline("columns"))
+        .withColumns({"kind": F.when(text.isNotNull(), cell["kind"]), "text": text})
+        .drop("cells")
+    )
+
+
+def date_cells(sheet_rows: DataFrame, sheets: DataFrame, header_start: str = "fecha") -> DataFrame:
+    """The time and day in each non-empty cell of the date columns; null where unreadable."""
+    cells = named_cells(sheet_rows, sheets, lambda header: fold(header).startswith(header_start))
+    return (
+        cells.where(F.col("text").isNotNull())
+        .select("file_id", "row_no", "col_no", cell_time(F.struct("kind", "text")).alias("cell_ts"))
+        .withColumn("cell_date", day_of("cell_ts"))
+    )
