@@ -5,22 +5,23 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from funnelscope.functions.columns import ColumnOrName
+from funnelscope.functions.columns import ColumnOrName, as_column
 
 MONEY_TOTAL = "decimal(28,2)"
 
-_PLAIN_DECIMAL = r"\A([+-]?\d+)(?:\.\d+)?\z"
+_PLAIN_DECIMAL = r"\A[+-]?\d++(?:\.\d++)?\z"
 
 
 def money(text: ColumnOrName) -> Column:
     """'$ 12,345.5' as 12345.50, rounded half up to cents; null if unreadable or too large."""
     bare = F.translate(text, "$, ", "")
-    return F.regexp_substr(bare, F.lit(_PLAIN_DECIMAL)).try_cast("decimal(18,2)")
+    return F.when(bare.rlike(_PLAIN_DECIMAL), bare.try_cast("decimal(18,2)"))
 
 
 def whole_number(text: ColumnOrName) -> Column:
     """The integer part of a plain decimal; null if it is not one or exceeds 64 bits."""
-    return F.regexp_extract(text, _PLAIN_DECIMAL, 1).try_cast("long")
+    text = as_column(text)
+    return F.when(text.rlike(_PLAIN_DECIMAL), F.substring_index(text, ".", 1).try_cast("long"))
 
 
 def rate(part: ColumnOrName, whole: ColumnOrName) -> Column:

@@ -6,12 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from funnelscope.functions.columns import ColumnOrName, as_column
-from funnelscope.functions.text import MULTI_VALUE_SEPARATOR, null_if_empty
-from funnelscope.functions.times import local_time
+from funnelscope.functions.text import MULTI_VALUE_SEPARATOR
+from funnelscope.functions.times import day_of, local_time
 
-_USUAL_STAGE_PAYLOAD = (
-    r'\A\[\{"lead_status":\{"id":[1-9]\d{0,17},"pipeline_id":[1-9]\d{0,17}\}\}\]\z'
-)
+_STAGE = r'\{"lead_status":\{"id":[1-9]\d*+,"pipeline_id":[1-9]\d*+\}\}'
+_USUAL_STAGE_PAYLOAD = rf"\A(?:\[{_STAGE}\]|{_STAGE})\z"
 _JSON_NUMBER = r"\A-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?\z"
 _JSON_STRING = r'\A"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})++"\z'
 
@@ -33,17 +32,17 @@ def stage_ids(payload: ColumnOrName) -> Column:
     cheaper than parsing it. Every other payload goes through the JSON parser.
     """
     payload = as_column(payload)
+    first_number = F.substring_index(F.substring_index(payload, ",", 1), ":", -1)
+    last_number = F.substring_index(F.substring_index(payload, ":", -1), "}", 1)
     cut_out = F.struct(
-        F.substring_index(F.substring_index(payload, ",", 1), ":", -1).try_cast("long").alias("id"),
-        F.substring_index(F.substring_index(payload, "}", 1), ":", -1)
-        .try_cast("long")
-        .alias("pipeline_id"),
+        first_number.try_cast("long").alias("id"), last_number.try_cast("long").alias("pipeline_id")
     )
     stage = F.coalesce(
         F.get_json_object(payload, "$[0].lead_status"), F.get_json_object(payload, "$.lead_status")
     )
+    is_worth_parsing = payload.contains("{") & whole_json(payload, "variant").isNotNull()
     return F.when(payload.rlike(_USUAL_STAGE_PAYLOAD), cut_out).when(
-        whole_json(payload, "variant").isNotNull(), F.from_json(stage, "id long, pipeline_id long")
+        is_worth_parsing, F.from_json(stage, "id long, pipeline_id long")
     )
 
 
@@ -59,14 +58,14 @@ def tag_names(payload: ColumnOrName) -> Column:
 
 def _scalar_text(scalar: Column, field_type: Column) -> Column:
     """One JSON scalar as people read it; null for null, '' and anything that is no scalar."""
-    time_text = local_time(F.floor(scalar.try_cast("double"))).cast("string")
+    time = local_time(F.floor(scalar.try_cast("double")))
     number = (
-        F.when(field_type.isin("date", "birthday"), F.substring_index(time_text, " ", 1))
-        .when(field_type == "date_time", time_text)
+        F.when(field_type.isin("date", "birthday"), day_of(time).cast("string"))
+        .when(field_type == "date_time", time.cast("string"))
         .otherwise(scalar)
     )
     string = F.when(scalar.contains("\\"), F.get_json_object(scalar, "$")).otherwise(
-        F.btrim(scalar, F.lit('"'))
+        F.substring(scalar, 2, F.length(scalar) - 2)
     )
     return (
         F.when(scalar.rlike(_JSON_STRING), string)
@@ -77,7 +76,7 @@ def _scalar_text(scalar: Column, field_type: Column) -> Column:
 
 
 def field_text(field: Column) -> Column:
-    """The values of one custom field as a single text, or null if it has none."""
+    """The values of one custom field as a single text; '' if it has none."""
     scalars = F.transform(field["field_values"], lambda value: F.btrim(value, F.lit(" \t\r\n")))
     texts = F.transform(scalars, lambda scalar: _scalar_text(scalar, field["field_type"]))
-    return null_if_empty(F.array_join(texts, MULTI_VALUE_SEPARATOR))
+    return F.array_join(texts, MULTI_VALUE_SEPARATOR)

@@ -13,9 +13,11 @@ from funnelscope.functions.columns import ColumnOrName, as_column
 # Separates the values of a multiple-choice card field.
 MULTI_VALUE_SEPARATOR = " | "
 
-# Unicode white space and combining accents, in a syntax that both Java and Python read.
-_SPACE = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+# Unicode white space. Python also counts four control characters, which are left out.
+_SPACES = "".join(c for c in map(chr, range(0x3001)) if c.isspace() and c not in "\x1c\x1d\x1e\x1f")
+
 _ACCENT = r"[\u0300-\u036f]"
+_ACCENTS_ON_LATIN = rf"{_ACCENT}(?<=\p{{IsLatin}}.){_ACCENT}*"
 
 
 def _is_latin(letter: str) -> bool:
@@ -33,20 +35,22 @@ def _plain_letters() -> dict[str, str]:
 
 
 _PLAIN_LETTERS = _plain_letters()
+_ACCENTED, _UNACCENTED = "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values())
 
 
 def search_key(text: ColumnOrName) -> Column:
     """Lower case without accents on Latin letters. Spacing is kept and null stays null."""
-    plain = F.translate(text, "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
-    return F.lower(F.regexp_replace(plain, rf"{_ACCENT}(?<=\p{{IsLatin}}.){_ACCENT}*", ""))
+    plain = F.translate(text, _ACCENTED, _UNACCENTED)
+    return F.lower(F.regexp_replace(plain, _ACCENTS_ON_LATIN, ""))
 
 
 def fold(text: ColumnOrName) -> Column:
     """The match key of a text: its :func:`search_key`, single-spaced and trimmed; '' for null."""
     text = as_column(text)
-    needs_cleaning = text.rlike("[^ -~]|  ")
-    cleaned = F.regexp_replace(search_key(text), f"{_SPACE}+", " ")
-    return F.trim(F.coalesce(F.when(needs_cleaning, cleaned), F.lower(text), F.lit("")))
+    plain = F.translate(text, _ACCENTED + _SPACES, _UNACCENTED + " " * len(_SPACES))
+    cleaned = F.regexp_replace(plain, f" (?= )|{_ACCENTS_ON_LATIN}", "")
+    is_tidy_ascii = text.rlike(r"\A(?: ?[!-~]++)*+ ?\z")
+    return F.trim(F.lower(F.coalesce(F.when(~is_tidy_ascii, cleaned), text, F.lit(""))))
 
 
 def search_key_of(text: str) -> str:
@@ -57,17 +61,17 @@ def search_key_of(text: str) -> str:
 
 def fold_of(text: str | None) -> str:
     """:func:`fold` of a configured value."""
-    return re.sub(f"{_SPACE}+", " ", search_key_of(text or "")).strip(" ")
+    return re.sub(f"[{_SPACES}]+", " ", search_key_of(text or "")).strip(" ")
 
 
 def trimmed(text: ColumnOrName) -> Column:
     """The text without Unicode white space at either end."""
-    return F.regexp_replace(text, rf"\A{_SPACE}+|(?<!{_SPACE}){_SPACE}++\z", "")
+    return F.btrim(text, F.lit(_SPACES))
 
 
 def is_blank(text: ColumnOrName) -> Column:
     """Whether the text is null or holds nothing but white space."""
-    return F.coalesce(as_column(text).rlike(rf"\A{_SPACE}*+\z"), F.lit(True))
+    return F.coalesce(F.ltrim(text, F.lit(_SPACES)), F.lit("")) == ""
 
 
 def null_if_empty(text: ColumnOrName) -> Column:

@@ -22,13 +22,8 @@ _LOCAL_EPOCH = datetime(1970, 1, 1) + UTC_OFFSET
 # Spreadsheets count days from this one; valid serials run from 1 to the end of year 9999.
 _SERIAL_EPOCH = datetime(1899, 12, 30)
 
-_DAY_FIRST = r"\A(\d\d?)/(\d\d?)/(\d{4})( \d\d?:\d\d?(?::\d\d?)?|)\z"
-_WRITTEN_DATE = (
-    r"\A(?U:\s)*+(?:"
-    r"\d\d?/\d\d?/(?!0000)\d{4}(?: \d\d?:\d\d?(?::\d\d?)?)?"
-    r"|(?!0000)\d{4}-\d\d?-\d\d?(?: \d\d?:\d\d?:\d\d?)?"
-    r")(?U:\s)*+\z"
-)
+_YEAR_FIRST = r"\A(?!0000)\d{4}-\d\d?-\d\d?(?: \d\d?:\d\d?:\d\d?)?\z"
+_DAY_FIRST = r"\A(\d\d?)/(\d\d?)/((?!0000)\d{4})( \d\d?:\d\d?(?::\d\d?)?|)\z"
 
 
 def moment(value: datetime) -> Column:
@@ -65,9 +60,11 @@ def serial_time(serial: ColumnOrName) -> Column:
 
 def written_time(text: ColumnOrName) -> Column:
     """Read ``d/M/yyyy [H:m[:s]]`` or ``yyyy-M-d [H:m:s]``; anything else gives null."""
-    text = as_column(text)
-    year_first = F.regexp_replace(trimmed(text), _DAY_FIRST, "$3-$2-$1$4")
-    return F.when(text.rlike(_WRITTEN_DATE), year_first.try_cast("timestamp_ntz"))
+    text = trimmed(text)
+    year_first = F.when(text.rlike(_YEAR_FIRST), text).when(
+        text.rlike(_DAY_FIRST), F.regexp_replace(text, _DAY_FIRST, "$3-$2-$1$4")
+    )
+    return year_first.try_cast("timestamp_ntz")
 
 
 def day_of(time: ColumnOrName) -> Column:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelscope.functions.columns import constant
 from funnelscope.functions.numbers import money
 from funnelscope.functions.payloads import field_text, non_empty
 from funnelscope.functions.text import fold, fold_of, null_if_empty
@@ -63,13 +62,13 @@ def decode_cards(fetches: DataFrame, rules: BusinessRules) -> DataFrame:
         "loss_reason": rules.loss_reason_field,
         **rules.extra_fields,
     }
-    keys = constant([fold_of(name) for name in wanted.values()], "array<string>")
+    entries = F.array(*(_field_at(F.lit(fold_of(name))) for name in wanted.values()))
     texts = F.col("field_texts")
     created_at = F.col("created_at")
     return (
         _with_field_index(fetches)
-        .withColumn("field_texts", F.transform(F.transform(keys, _field_at), field_text))
-        .withColumns({column: texts[index] for index, column in enumerate(wanted)})
+        .withColumn("field_texts", F.transform(entries, field_text))
+        .withColumns({column: null_if_empty(texts[index]) for index, column in enumerate(wanted)})
         .withColumns(
             {
                 "funnel_id": F.col("pipeline_id"),
@@ -115,7 +114,7 @@ def all_fields(fetches: DataFrame) -> DataFrame:
         named, lambda key: F.struct(key.alias("field"), _field_at(key).alias("entry"))
     )
     return cards.select("lead_id", F.inline(decoded)).select(
-        "lead_id", "field", field_text(F.col("entry")).alias("field_value")
+        "lead_id", "field", null_if_empty(field_text(F.col("entry"))).alias("field_value")
     )
 
 

@@ -105,17 +105,23 @@ def type_rows(
         F.transform(extra_keys, _column_of).alias("extra_columns"),
     )
     status, lead, main_date, fallback_date, intake_date = (
-        cell_at(F.get("role_columns", index)) for index in range(len(_ROLES))
+        F.get("role_columns", index) for index in range(len(_ROLES))
     )
     read = with_columns_once(
         data_rows(sheet_rows, layout),
         {
-            "status": fold(status["text"]),
-            "lead_key": cell_key(lead),
-            "main_ts": cell_time(main_date),
-            "fallback_ts": cell_time(fallback_date),
+            "status": fold(cell_at(status)["text"]),
+            "lead_key": cell_key(cell_at(lead)),
+            "main_ts": cell_time(cell_at(main_date)),
+            "fallback_ts": cell_time(cell_at(fallback_date)),
         },
     )
+    # The intake time is usually one of the two that have been read already.
+    intake_ts = (
+        F.when(intake_date == main_date, F.col("main_ts"))
+        .when(intake_date == fallback_date, F.col("fallback_ts"))
+        .otherwise(cell_time(cell_at(intake_date)))
+    )
     effective_date = day_of(F.coalesce("main_ts", "fallback_ts"))
     outcome = (
         F.when(~F.array_contains(source["kept_statuses"], F.col("status")), "status")
@@ -132,7 +138,7 @@ def type_rows(
         "lead_key",
         whole_number("lead_key").alias("lead_id"),
         "status",
-        cell_time(intake_date).alias("intake_ts"),
+        intake_ts.alias("intake_ts"),
         effective_date.alias("effective_date"),
         F.expr("main_ts IS NULL AND fallback_ts IS NOT NULL").alias("used_fallback"),
         outcome.alias("outcome"),

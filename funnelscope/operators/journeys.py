@@ -163,8 +163,9 @@ class Journeys:
             "funnel_order": self.catalog.funnel_order("to_funnel_id"),
             "stage_sort": self.catalog.stage_sort("to_funnel_id", "to_status_id"),
         }
+        times = self._stage_events.drop("event_id")
         return (
-            OrderedGroups.of(rows, ["lead_id"], order, sized_like=self._stage_events)
+            OrderedGroups.of(rows, ["lead_id"], order, sized_like=times)
             .join((self.cards if leads is None else leads).select("lead_id", *lead_columns))
             .transform(lambda joined: joined.withColumns(names))
         )

@@ -180,7 +180,7 @@ def _plan_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _C
     own_slices = constant_map(slices_by_group, "long", "array<int>")[group]
     return _Cuts(
         is_cut=is_cut,
-        slice_of_row=F.when(is_cut, _points_up_to(point, points, len(owners))).otherwise(0),
+        slice_of_row=F.coalesce(F.when(is_cut, _points_up_to(point, points, len(owners))), F.lit(0)),
         slices_of_group=F.when(is_cut, own_slices).otherwise(F.array(F.lit(0))),
     )
 

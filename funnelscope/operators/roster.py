@@ -33,16 +33,21 @@ class Roster:
         Case, accents and spacing are ignored. Within one tag, a name that is only part of a
         longer advisor's name does not count: 'juliana sol' does not name ANA SOL.
         """
+        keys = [fold_of(advisor) for advisor in self.advisors]
+        all_keys = constant(keys, "array<string>")
 
-        def named_in(tag: Column) -> Column:
+        def not_inside_another(found: Column) -> Column:
             return F.filter(
-                self._entries,
-                lambda entry: tag.contains(entry["key"])
-                & ~F.exists(entry["longer"], lambda longer: tag.contains(longer)),
+                found, lambda key: F.size(F.filter(found, lambda other: other.contains(key))) == 1
             )
 
-        named = F.flatten(F.transform(F.transform(tags, fold), named_in))["advisor"]
-        return F.coalesce(F.array_intersect(self.names, named), F.array())
+        found_per_tag = F.transform(
+            F.transform(tags, fold), lambda tag: F.filter(all_keys, lambda key: tag.contains(key))
+        )
+        named = F.flatten(F.transform(found_per_tag, not_inside_another))
+        places = F.transform(named, lambda key: F.array_position(all_keys, key).cast("int"))
+        in_order = F.sort_array(F.array_distinct(places))
+        return F.coalesce(F.transform(in_order, lambda at: F.element_at(self.names, at)), F.array())
 
     def spelled_in(self, tags_text: ColumnOrName) -> Column:
         """The report rule: the advisors whose name occurs exactly as the roster spells it."""
@@ -50,24 +55,10 @@ class Roster:
 
     def found_in(self, tags_text: ColumnOrName) -> Column:
         """The search rule: like the report rule, but ignoring case and accents."""
+        keys = constant([search_key_of(advisor) for advisor in self.advisors], "array<string>")
 
         def found(text: Column) -> Column:
-            return F.filter(self._entries, lambda entry: text.contains(entry["search_key"]))
+            return F.filter(self.names, lambda _, at: text.contains(F.get(keys, at)))
 
         # The one-element array has the text's key computed once, not once per advisor.
-        return F.flatten(F.transform(F.array(search_key(tags_text)), found))["advisor"]
-
-    @cached_property
-    def _entries(self) -> Column:
-        keys = {advisor: fold_of(advisor) for advisor in self.advisors}
-        entries = [
-            {
-                "advisor": advisor,
-                "key": key,
-                "search_key": search_key_of(advisor),
-                "longer": [keys[other] for other in keys if other != advisor and key in keys[other]],
-            }
-            for advisor, key in keys.items()
-        ]
-        fields = "advisor:string,key:string,search_key:string,longer:array<string>"
-        return constant(entries, f"array<struct<{fields}>>")
+        return F.flatten(F.transform(F.array_compact(F.array(search_key(tags_text))), found))

@@ -47,21 +47,34 @@ class Coverage:
 
 
 def stage_cohort(
-    sheet_rows: DataFrame, sources: Sequence[SourceRules], period: Period, dataset: Dataset
+    sheet_rows: DataFrame,
+    sources: Sequence[SourceRules],
+    period: Period,
+    dataset: Dataset,
+    details: bool = True,
 ) -> Staged:
-    """Write the period's cohort and what explains it, ready to be published.
+    """Write the period's ``cohort`` and ``quarantine/sheets``, ready to be published.
 
-    Tables: ``cohort``, ``extracts/<source>``, ``filter_counts``, ``date_warnings`` and
-    ``quarantine/sheets``.
+    Args:
+        details: Also write what only people read: ``extracts/<source>``, ``filter_counts`` and
+            ``date_warnings``.
 
     Raises:
         SettingsError: If there is no source, or one lacks a mandatory rule.
     """
     draft = dataset.draft()
     rows = _screen_intake(sheet_rows, sources, period, draft)
+
+    def write_cohort() -> int:
+        cohort = intake.choose_cohort(rows).select(*intake.COHORT_COLUMNS)
+        return draft.write(COHORT, cohort).count()
+
+    if not details:
+        return _staged(draft, period, write_cohort())
+    rows = materialize(rows, "intake")
     leads, *_ = run_together(
         dataset.spark,
-        lambda: draft.write(COHORT, intake.choose_cohort(rows).select(*intake.COHORT_COLUMNS)).count(),
+        write_cohort,
         lambda: write_extracts(intake.admitted(rows), sources, draft),
         lambda: _report_filters(rows, sources, draft),
         lambda: draft.write("date_warnings", intake.date_warnings(rows)),
@@ -146,18 +159,14 @@ def write_extracts(admitted: DataFrame, sources: Sequence[SourceRules], version:
 def _screen_intake(
     sheet_rows: DataFrame, sources: Sequence[SourceRules], period: Period, draft: Version
 ) -> DataFrame:
-    """Quarantine the unusable sheets and store the typed rows of the others."""
+    """Quarantine the unusable sheets and type the rows of the others."""
     if not sources:
         raise SettingsError("no intake source is configured")
     for source in sources:
         source.validate()
     sheets = materialize(intake.check_sheets(sheet_rows, sources), "sheets")
-    rows, _ = run_together(
-        sheet_rows.sparkSession,
-        lambda: materialize(intake.type_rows(sheet_rows, sheets, sources, period), "intake"),
-        lambda: draft.report("quarantine/sheets", intake.rejected_sheets(sheets), "unusable sheets"),
-    )
-    return rows
+    draft.report("quarantine/sheets", intake.rejected_sheets(sheets), "unusable sheets")
+    return intake.type_rows(sheet_rows, sheets, sources, period)
 
 
 def _report_filters(rows: DataFrame, sources: Sequence[SourceRules], draft: Version) -> None:

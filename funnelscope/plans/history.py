@@ -28,11 +28,14 @@ logger = logging.getLogger(__name__)
 HISTORY = "history"
 
 
-def stage_history(warehouse: Warehouse, outputs: Outputs) -> Staged:
+def stage_history(warehouse: Warehouse, outputs: Outputs, details: bool = True) -> Staged:
     """Write the history of the published cohort's leads, ready to be published.
 
-    Tables: ``history``, ``pivot`` and the ``audit`` (anomalies with owners, tag dates, digest).
+    Besides the ``history`` it writes the ``audit``: anomalies with owners, and tag dates.
     Publishing is refused with an empty roster, an alias of an unknown funnel or no movements.
+
+    Args:
+        details: Also write what only people read: the stage ``pivot`` and the audit's digest.
     """
     cohort = outputs.cohort.require()
     covered = coverage(cohort)
@@ -47,12 +50,15 @@ def stage_history(warehouse: Warehouse, outputs: Outputs) -> Staged:
     draft = outputs.history.draft()
 
     def write_history() -> None:
-        _write_pivot(draft.write(HISTORY, history_rows(crm.journeys(kept), kept)), draft)
+        history = draft.write(HISTORY, history_rows(crm.journeys(kept), kept))
+        if details:
+            _write_pivot(history, draft)
 
     def write_audit() -> None:
         audit = AuditFiles(draft)
         audit.write(leads)
-        audit.write_digest()
+        if details:
+            audit.write_digest()
 
     counts = kept.agg(F.sum("movements"), F.count("last_ts"))
     (movements, moved_leads), *_ = run_together(

@@ -34,7 +34,7 @@ class CrmModel:
     @cached_property
     def events(self) -> DataFrame:
         """The typed event feed, repeats included."""
-        return type_events(self.warehouse.spread_table("crm_events", "event_id"))
+        return type_events(self.warehouse.table("crm_events"))
 
     @cached_property
     def fetches(self) -> DataFrame:
@@ -81,8 +81,8 @@ class PeriodModel:
     def intake_rows(self) -> DataFrame:
         """The typed rows of all usable intake sheets."""
         sources = self.warehouse.intake_sources
-        sheets = intake.check_sheets(self.warehouse.table("sheet_rows"), sources)
-        sheet_rows = self.warehouse.sheet_rows()
+        sheet_rows = self.warehouse.table("sheet_rows")
+        sheets = self.warehouse.per_sheet(intake.check_sheets(sheet_rows, sources))
         return intake.type_rows(sheet_rows, sheets, sources, self.period, self.extra_cells)
 
     @cached_property

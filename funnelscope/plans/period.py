@@ -62,7 +62,7 @@ class PeriodRun:
         warehouse, outputs = self.warehouse, self.outputs
         builders = {
             "cohort": lambda: stage_cohort(
-                warehouse.sheet_rows(), warehouse.intake_sources, self.period, outputs.cohort
+                warehouse.table("sheet_rows"), warehouse.intake_sources, self.period, outputs.cohort
             ),
             "history": partial(stage_history, warehouse, outputs),
             "reports": partial(stage_reports, warehouse, outputs, self.settings),

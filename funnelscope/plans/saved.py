@@ -107,17 +107,16 @@ def report_from_histories(
     """
     draft = target.draft()
     keys = ["file_id", "lead_id"]
-    rows = materialize(read_histories(saved_sheets, draft), "histories")
-    dated = rows.where(F.isnotnull("lead_id") & F.isnotnull("event_ts")).select(
+    rows = materialize(read_histories(saved_sheets, draft).dropna(subset="lead_id"), "histories")
+    dated = rows.dropna(subset="event_ts").select(
         *keys, "row_no", "event_ts", "funnel", "stage", "prev_stage"
     )
     steps = materialize(numbered(dated, keys, ["event_ts", "row_no"], "step"), "steps")
 
-    summary = summarise_history(rows.where(F.isnotnull("lead_id")), rules, keys=keys, row_order="row_no")
+    summary = summarise_history(rows, rules, keys=keys, row_order="row_no")
     state = with_state(summary, as_of, rules).select("file_id", *STATE_COLUMNS)
-    pairs = package.with_route(state, steps, keys).withColumn(
-        "advisor", F.explode(roster.found_in("tags_text"))
-    )
+    advisors = rows.select(*keys, F.explode(roster.found_in("tags_text")).alias("advisor"))
+    pairs = package.with_route(state, steps, keys).join(advisors.distinct(), keys)
     if audit:
         pairs = keep_live_owner(pairs.join(audit.owners(), "lead_id", "left")).drop("owner")
     portfolio = materialize(pairs, "portfolio")

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from funnelscope.session import materialize, run_together
 from funnelscope.settings import SourceRules

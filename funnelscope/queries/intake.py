@@ -16,7 +16,7 @@ from funnelscope.sources.warehouse import Warehouse
 
 def sheet_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every data cell of every sheet under its header. Empty sheets are reported."""
-    sheet_rows = Warehouse(spark, data_dir).sheet_rows()
+    sheet_rows = Warehouse(spark, data_dir).table("sheet_rows")
     described = materialize(sheets.describe_sheets(sheet_rows), "sheets")
     draft = new_dataset(spark, "sheets").draft()
     draft.publish(empty=draft.report("empty_sheets", sheets.empty_sheets(described), "empty sheets"))
@@ -33,8 +33,8 @@ def sheet_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def sheet_date_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of all date columns as times, whether typed, serial or native."""
     warehouse = Warehouse(spark, data_dir)
-    described = sheets.describe_sheets(warehouse.table("sheet_rows"))
-    return sheets.date_cells(warehouse.sheet_rows(), described)
+    sheet_rows = warehouse.table("sheet_rows")
+    return sheets.date_cells(sheet_rows, warehouse.per_sheet(sheets.describe_sheets(sheet_rows)))
 
 
 def intake_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,11 +83,12 @@ def workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def cohort_merge_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the cohort, merge the landed workbooks into it and return the result."""
     warehouse = Warehouse(spark, data_dir)
-    sources, cohort = warehouse.intake_sources, new_dataset(spark, "cohort")
+    sheet_rows, sources = warehouse.table("sheet_rows"), warehouse.intake_sources
+    cohort = new_dataset(spark, "cohort")
     ingested, _ = run_together(
         spark,
         lambda: _ingested_workbooks(warehouse),
-        lambda: stage_cohort(warehouse.sheet_rows(), sources, PERIOD, cohort).publish(),
+        lambda: stage_cohort(sheet_rows, sources, PERIOD, cohort, details=False).publish(),
     )
     merged = stage_merge(ingested.read(workbooks.SHEET_ROWS), sources, cohort).publish()
     return merged.read(COHORT).drop("source_no")

@@ -26,28 +26,29 @@ from funnelscope.sources.warehouse import Warehouse
 logger = logging.getLogger(__name__)
 
 
-def _with_cohort(warehouse: Warehouse) -> Outputs:
+def _with_cohort(warehouse: Warehouse, details: bool = False) -> Outputs:
     outputs = Outputs(warehouse.spark, new_folder(warehouse.spark, "period"))
-    stage_cohort(warehouse.sheet_rows(), warehouse.intake_sources, PERIOD, outputs.cohort).publish()
+    sheet_rows = warehouse.table("sheet_rows")
+    stage_cohort(sheet_rows, warehouse.intake_sources, PERIOD, outputs.cohort, details).publish()
     return outputs
 
 
-def _with_history(warehouse: Warehouse) -> tuple[Outputs, Staged]:
+def _with_history(warehouse: Warehouse, details: bool = False) -> tuple[Outputs, Staged]:
     outputs = _with_cohort(warehouse)
-    history = stage_history(warehouse, outputs)
+    history = stage_history(warehouse, outputs, details)
     history.publish_if_valid()
     return outputs, history
 
 
 def build_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the cohort job and return the period's leads with their intake time and origin."""
-    outputs = _with_cohort(Warehouse(spark, data_dir))
+    outputs = _with_cohort(Warehouse(spark, data_dir), details=True)
     return load_cohort(outputs.cohort.require()).select("lead_id", "intake_ts", "origin")
 
 
 def build_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the cohort and history jobs and return the history, even if it may not be published."""
-    _, history = _with_history(Warehouse(spark, data_dir))
+    _, history = _with_history(Warehouse(spark, data_dir), details=True)
     return as_int(load_history(history.version).select(*HISTORY_COLUMNS), "step")
 
 

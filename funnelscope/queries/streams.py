@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelscope.queries.defaults import crm_model
-from funnelscope.session import materialize, new_folder
+from funnelscope.session import new_folder
 from funnelscope.sources.warehouse import Warehouse
 from funnelscope.streaming.feed import CurrentStage, EventLanding, HourlyStageEntries
 from funnelscope.streaming.jobs import StreamJob
@@ -14,61 +13,49 @@ from funnelscope.streaming.timing import IdleAlerts, TagResponse, WorkSessions
 from funnelscope.streaming.totals import AdvisorScoreboard, DailyFirstWins
 
 
-def _replay_events(warehouse: Warehouse, job: StreamJob) -> DataFrame:
-    return replay(warehouse.table("crm_events"), "feed_no", job)
+def _replayed(
+    spark: SparkSession, data_dir: str, job_type: type[StreamJob], arrival: str = "feed_no"
+) -> DataFrame:
+    warehouse = Warehouse(spark, data_dir)
+    job = job_type(warehouse, new_folder(spark, "stream"))
+    return replay(warehouse.table(job.source), arrival, job)
 
 
 def stream_event_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tracked events, each landed exactly once."""
-    job = EventLanding(spark, new_folder(spark, "landing"))
-    return _replay_events(Warehouse(spark, data_dir), job)
+    return _replayed(spark, data_dir, EventLanding)
 
 
 def stream_current_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every lead's current stage according to its events."""
-    warehouse = Warehouse(spark, data_dir)
-    job = CurrentStage(spark, new_folder(spark, "current-stage"), warehouse.catalog)
-    return _replay_events(warehouse, job)
+    return _replayed(spark, data_dir, CurrentStage)
 
 
 def stream_hourly_stage_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries into each stage per hour."""
-    warehouse = Warehouse(spark, data_dir)
-    job = HourlyStageEntries(spark, new_folder(spark, "hourly-entries"), warehouse.catalog)
-    return _replay_events(warehouse, job)
+    return _replayed(spark, data_dir, HourlyStageEntries)
 
 
 def stream_daily_first_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's sales and their amount, counting a lead on the day of its first win."""
-    crm = crm_model(spark, data_dir)
-    amounts = materialize(crm.cards.select("lead_id", "amount").dropna(), "amounts")
-    job = DailyFirstWins(spark, new_folder(spark, "first-wins"), crm.warehouse.catalog, amounts)
-    return _replay_events(crm.warehouse, job)
+    return _replayed(spark, data_dir, DailyFirstWins)
 
 
 def stream_advisor_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each advisor's effectiveness according to the latest card of every lead."""
-    warehouse = Warehouse(spark, data_dir)
-    folder = new_folder(spark, "scoreboard")
-    job = AdvisorScoreboard(spark, folder, warehouse.catalog, warehouse.roster)
-    return replay(warehouse.table("crm_leads"), "fetched_at", job)
+    return _replayed(spark, data_dir, AdvisorScoreboard, arrival="fetched_at")
 
 
 def stream_tag_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether, and how soon, each lead moved within a day of being handed to an advisor."""
-    warehouse = Warehouse(spark, data_dir)
-    job = TagResponse(spark, new_folder(spark, "tag-response"), warehouse.roster)
-    return _replay_events(warehouse, job)
+    return _replayed(spark, data_dir, TagResponse)
 
 
 def stream_idle_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts for open deals that sat in one stage for more than three days."""
-    warehouse = Warehouse(spark, data_dir)
-    job = IdleAlerts(spark, new_folder(spark, "idle-alerts"), warehouse.catalog)
-    return _replay_events(warehouse, job)
+    return _replayed(spark, data_dir, IdleAlerts)
 
 
 def stream_work_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each lead's bursts of activity, separated by pauses of more than half an hour."""
-    job = WorkSessions(spark, new_folder(spark, "sessions"))
-    return _replay_events(Warehouse(spark, data_dir), job)
+    return _replayed(spark, data_dir, WorkSessions)

@@ -31,6 +31,9 @@ def build_session(
             "spark.sql.adaptive.skewJoin.enabled": "true",
             # Recording a Python call site for every column makes large plans slow to build.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            # The jobs share many stages; these let them share the compiled code too.
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.codegen.useIdInClassName": "false",
             **(settings or {}),
         }
     )

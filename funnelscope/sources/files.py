@@ -7,6 +7,7 @@ import uuid
 from dataclasses import dataclass
 from functools import cached_property
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -51,9 +52,14 @@ class SharedPath:
         self._file_system.mkdirs(self._path)
 
     def read_text(self) -> str:
+        """The file's UTF-8 text. Raises ``ValueError`` if the content is damaged."""
         stream = self._file_system.open(self._path)
         try:
             return bytes(stream.readAllBytes()).decode("utf-8")
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getSimpleName() == "ChecksumException":
+                raise ValueError(f"{self.uri} does not match its checksum") from error
+            raise
         finally:
             stream.close()
 

@@ -64,14 +64,25 @@ class Dataset:
 
     def draft_after(self, number: int) -> Version:
         """A new version that can only be published as the successor of version ``number``."""
-        return Version(self, f"{local_now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}", number + 1)
+        return Version(self, f"{number + 1:09d}-{uuid.uuid4().hex[:12]}", number + 1)
 
-    def run_ids(self) -> list[str]:
-        """Every version that was ever started, published or not."""
-        return (self.folder / "versions").names()
+    def obsolete_folders(self) -> list[str]:
+        """The folders of earlier runs, published or not, that the current version does not need.
+
+        They are only listed: how long old reports and running readers keep them is site policy.
+        """
+        current = self.current()
+        manifest = current.manifest() if current else {}
+        if not manifest:
+            return []
+        layers = [layer for table in manifest.get("layers", {}).values() for layer in table]
+        needed = {layer.partition("/")[0] for layer in layers}
+        versions = self.folder / "versions"
+        earlier = (run_id for run_id in versions.names() if run_id < current.run_id)
+        return [(versions / run_id).uri for run_id in earlier if run_id not in needed]
 
     def pointer(self, number: int) -> SharedPath:
-        return self.folder / "published" / f"{number:012d}"
+        return self.folder / "published" / f"{number:09d}"
 
     def _last_number(self) -> int:
         return max(map(int, filter(str.isdigit, (self.folder / "published").names())), default=0)

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from funnelscope.functions.labels import NO_STAGE, or_else, stage_label
 from funnelscope.functions.times import day_of, slot_start
-from funnelscope.operators.catalog import Catalog
 from funnelscope.operators.events import (
     FEED_ORDER,
     LEAD_ADDED,
@@ -66,10 +65,6 @@ class CurrentStage(UpsertJob):
         )
     }
 
-    def __init__(self, spark: SparkSession, folder: str, catalog: Catalog) -> None:
-        super().__init__(spark, folder)
-        self.catalog = catalog
-
     def result(self) -> DataFrame:
         return self.stored().read("leads")
 
@@ -89,9 +84,9 @@ class CurrentStage(UpsertJob):
         return per_lead.select(
             "lead_id",
             F.col("last.event_ts").alias("last_ts"),
-            self.catalog.funnel(ids[0]).alias("funnel"),
-            self.catalog.stage(*ids).alias("stage"),
-            self.catalog.stage_category(*ids).alias("category"),
+            self.warehouse.catalog.funnel(ids[0]).alias("funnel"),
+            self.warehouse.catalog.stage(*ids).alias("stage"),
+            self.warehouse.catalog.stage_category(*ids).alias("category"),
             "changes",
         )
 
@@ -109,16 +104,13 @@ class HourlyStageEntries(UpsertJob):
         )
     }
 
-    def __init__(self, spark: SparkSession, folder: str, catalog: Catalog) -> None:
-        super().__init__(spark, folder)
-        self.catalog = catalog
-
     def result(self) -> DataFrame:
         return self.stored().read("entries")
 
     def _changes(self, feed: DataFrame) -> DataFrame:
+        catalog = self.warehouse.catalog
         label = stage_label(
-            self.catalog.funnel("to_funnel_id"), self.catalog.stage("to_funnel_id", "to_status_id")
+            catalog.funnel("to_funnel_id"), catalog.stage("to_funnel_id", "to_status_id")
         )
         entries = of_type(type_events(feed), STATUS_CHANGED).select(
             "event_id",

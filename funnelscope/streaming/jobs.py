@@ -19,6 +19,7 @@ from funnelscope.sources.files import SharedPath
 from funnelscope.sources.schemas import TABLE_SCHEMAS
 from funnelscope.sources.store import Dataset
 from funnelscope.sources.upserts import KeyedTable, UpsertTables
+from funnelscope.sources.warehouse import Warehouse
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -42,14 +43,18 @@ def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None
 
 
 class StreamJob(ABC):
-    """A job that reads one input table as a stream and keeps its output in ``folder``."""
+    """A job that reads one input table as a stream and keeps its output in ``folder``.
+
+    The catalog, roster and cards that it needs come from ``warehouse``, as they are at the start.
+    """
 
     # The input table whose schema the feed has.
     source: ClassVar[str] = "crm_events"
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark = spark
-        self.folder = SharedPath(spark, str(folder))
+    def __init__(self, warehouse: Warehouse, folder: str) -> None:
+        self.warehouse = warehouse
+        self.spark = warehouse.spark
+        self.folder = SharedPath(self.spark, str(folder))
 
     def follow(self, feed_folder: str, **trigger: Any) -> StreamingQuery:
         """:meth:`start` on the Parquet files that arrive below a folder."""

@@ -7,11 +7,10 @@ only what belongs to the leads that it touches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelscope.functions.times import SECONDS_PER_DAY, plus_seconds, seconds_between, slot_start
-from funnelscope.operators.catalog import Catalog
 from funnelscope.operators.events import (
     FEED_ORDER,
     STATUS_CHANGED,
@@ -20,7 +19,6 @@ from funnelscope.operators.events import (
     of_type,
     type_events,
 )
-from funnelscope.operators.roster import Roster
 from funnelscope.settings import OPEN_CATEGORIES
 from funnelscope.sources.upserts import KeyedTable, UpsertTables
 from funnelscope.streaming.jobs import UpsertJob
@@ -32,16 +30,14 @@ class WorkSessions(UpsertJob):
     A slot is as long as that pause, so its events always belong to one session.
     """
 
+    pause_seconds = 1_800
+
     _ACTIVITY = "start_ts timestamp_ntz, end_ts timestamp_ntz, event_count long, changes long"
     tables = {
         "slots": KeyedTable(f"lead_id long, slot timestamp_ntz, {_ACTIVITY}", ("lead_id", "slot")),
         "sessions": KeyedTable(f"lead_id long, {_ACTIVITY}", ("lead_id",)),
     }
 
-    def __init__(self, spark: SparkSession, folder: str, pause_seconds: int = 1_800) -> None:
-        super().__init__(spark, folder)
-        self.pause_seconds = pause_seconds
-
     def result(self) -> DataFrame:
         return self.stored().read("sessions")
 
@@ -86,6 +82,8 @@ class IdleAlerts(UpsertJob):
     clock, the latest change seen, has passed it. Time going by therefore rewrites nothing.
     """
 
+    idle_seconds = 3 * SECONDS_PER_DAY
+
     tables = {
         "slots": KeyedTable(
             """
@@ -102,13 +100,6 @@ class IdleAlerts(UpsertJob):
         "clock": KeyedTable("event_ts timestamp_ntz"),
     }
 
-    def __init__(
-        self, spark: SparkSession, folder: str, catalog: Catalog, idle_seconds: int = 3 * SECONDS_PER_DAY
-    ) -> None:
-        super().__init__(spark, folder)
-        self.catalog = catalog
-        self.idle_seconds = idle_seconds
-
     def result(self) -> DataFrame:
         stored = self.stored()
         now = stored.read("clock").scalar()
@@ -123,7 +114,7 @@ class IdleAlerts(UpsertJob):
                 F.max(F.struct(*FEED_ORDER, "to_funnel_id", "to_status_id")).alias("last"),
             )
         )
-        category = self.catalog.stage_category("last.to_funnel_id", "last.to_status_id")
+        category = self.warehouse.catalog.stage_category("last.to_funnel_id", "last.to_status_id")
         return slots.select(
             "lead_id", "slot", "first_ts", "last.event_ts", "last.event_id", category.alias("category")
         )
@@ -153,6 +144,8 @@ class TagResponse(UpsertJob):
     A slot is as long as the time allowed, so the answer lies in the tagging's slot or the next.
     """
 
+    allowed_seconds = SECONDS_PER_DAY
+
     tables = {
         # Taggings, and the seconds in which leads changed stage (without event or advisor).
         "signals": KeyedTable("lead_id long, event_ts timestamp_ntz, event_id string, advisor string"),
@@ -164,19 +157,12 @@ class TagResponse(UpsertJob):
         ),
     }
 
-    def __init__(
-        self, spark: SparkSession, folder: str, roster: Roster, allowed_seconds: int = SECONDS_PER_DAY
-    ) -> None:
-        super().__init__(spark, folder)
-        self.roster = roster
-        self.allowed_seconds = allowed_seconds
-
     def result(self) -> DataFrame:
         return self.stored().read("responses")
 
     def _changes(self, feed: DataFrame) -> DataFrame:
         events = type_events(feed)
-        taggings = advisor_taggings(events, self.roster).withColumnRenamed("tagged_ts", "event_ts")
+        taggings = advisor_taggings(events, self.warehouse.roster).withColumnRenamed("tagged_ts", "event_ts")
         moves = of_type(events, STATUS_CHANGED).select("lead_id", "event_ts")
         return taggings.unionByName(moves, allowMissingColumns=True)
 

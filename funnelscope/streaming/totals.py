@@ -6,28 +6,26 @@ adjusts the totals by the difference, so totals are never summed again from all
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import cached_property
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelscope.functions.categories import lead_category
 from funnelscope.functions.numbers import money_total
 from funnelscope.functions.times import day_of
 from funnelscope.operators.cards import decode_cards, latest_fetch
-from funnelscope.operators.catalog import Catalog
 from funnelscope.operators.effectiveness import tallies, with_rates
 from funnelscope.operators.events import LEAD_ADDED, STATUS_CHANGED, of_type, type_events
-from funnelscope.operators.roster import Roster
+from funnelscope.plans.model import CrmModel
+from funnelscope.session import materialize
 from funnelscope.settings import WON
 from funnelscope.sources.upserts import KeyedTable, UpsertTables
 from funnelscope.streaming.jobs import UpsertJob
 
 
 class DailyFirstWins(UpsertJob):
-    """Keeps each day's sales. A late event that reveals an earlier win moves the sale there.
-
-    Args:
-        amounts: A stored table with the ``amount`` of each ``lead_id``.
-    """
+    """Keeps each day's sales. A late event that reveals an earlier win moves the sale there."""
 
     tables = {
         "first_wins": KeyedTable(
@@ -39,17 +37,17 @@ class DailyFirstWins(UpsertJob):
         "days": KeyedTable("sale_day date, sales long, amount decimal(28,2)"),
     }
 
-    def __init__(self, spark: SparkSession, folder: str, catalog: Catalog, amounts: DataFrame) -> None:
-        super().__init__(spark, folder)
-        self.catalog = catalog
-        self.amounts = amounts.select("lead_id", "amount")
-
     def result(self) -> DataFrame:
         return self.stored().read("days")
 
+    @cached_property
+    def _amounts(self) -> DataFrame:
+        cards = CrmModel(self.warehouse).cards
+        return materialize(cards.select("lead_id", "amount").dropna(), "amounts")
+
     def _changes(self, feed: DataFrame) -> DataFrame:
         events = of_type(type_events(feed), LEAD_ADDED, STATUS_CHANGED)
-        is_win = self.catalog.stage_category("to_funnel_id", "to_status_id") == WON
+        is_win = self.warehouse.catalog.stage_category("to_funnel_id", "to_status_id") == WON
         return events.select("lead_id", F.when(is_win, day_of("event_ts")).alias("sale_day"))
 
     def _apply(self, changes: DataFrame, stored: UpsertTables) -> None:
@@ -60,7 +58,7 @@ class DailyFirstWins(UpsertJob):
         earlier = wins.join(counted, "lead_id", "left").where(
             "withdrawn IS NULL OR sale_day < withdrawn.sale_day"
         )
-        moved = stored.upsert("first_wins", earlier.join(self.amounts, "lead_id", "left"))
+        moved = stored.upsert("first_wins", earlier.join(self._amounts, "lead_id", "left"))
 
         added = moved.selectExpr("sale_day", "1", "amount")
         taken_back = moved.where("withdrawn IS NOT NULL").selectExpr(
@@ -94,21 +92,16 @@ class AdvisorScoreboard(UpsertJob):
         ),
     }
 
-    def __init__(self, spark: SparkSession, folder: str, catalog: Catalog, roster: Roster) -> None:
-        super().__init__(spark, folder)
-        self.catalog = catalog
-        self.roster = roster
-
     def result(self) -> DataFrame:
         return self.stored().read("scoreboard")
 
     def _changes(self, feed: DataFrame) -> DataFrame:
-        rules = self.catalog.rules
-        of_stage = self.catalog.stage_category("funnel_id", "status_id")
+        rules = self.warehouse.rules
+        of_stage = self.warehouse.catalog.stage_category("funnel_id", "status_id")
         return decode_cards(feed, rules).select(
             "lead_id",
             "fetched_at",
-            self.roster.named_by("tags").alias("advisors"),
+            self.warehouse.roster.named_by("tags").alias("advisors"),
             lead_category(of_stage, "loss_reason", rules).alias("category"),
         )
 
