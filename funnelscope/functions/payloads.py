@@ -11,6 +11,7 @@ from funnelscope.functions.times import day_of, local_time
 
 _STAGE = r'\{"lead_status":\{"id":[1-9]\d*+,"pipeline_id":[1-9]\d*+\}\}'
 _USUAL_STAGE_PAYLOAD = rf"\A(?:\[{_STAGE}\]|{_STAGE})\z"
+_USUAL_TAG_PAYLOAD = r'\A\[\{"tag":\{"name":"[^"\\\x00-\x1f]++"\}\}\]\z'
 _JSON_NUMBER = r"\A-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?\z"
 _JSON_STRING = r'\A"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})++"\z'
 
@@ -52,8 +53,11 @@ def non_empty(texts: ColumnOrName) -> Column:
 
 
 def tag_names(payload: ColumnOrName) -> Column:
-    """The tag names in the payload of a tagging event."""
-    return non_empty(whole_json(payload, "array<struct<tag:struct<name:string>>>")["tag"]["name"])
+    """The tag names in the payload of a tagging event. A lone, unescaped name needs no parser."""
+    payload = as_column(payload)
+    cut_out = F.substring_index(F.substring_index(payload, '"', -2), '"', 1)
+    parsed = whole_json(payload, "array<struct<tag:struct<name:string>>>")["tag"]["name"]
+    return F.when(payload.rlike(_USUAL_TAG_PAYLOAD), F.array(cut_out)).otherwise(non_empty(parsed))
 
 
 def _scalar_text(scalar: Column, field_type: Column) -> Column:

@@ -37,20 +37,14 @@ CARD_TABLE_COLUMNS = (
 VERSIONED_COLUMNS = ("funnel_id", "status_id", "mailbox", "business_status", "amount", "tags_text")
 
 
-def _with_field_index(fetches: DataFrame) -> DataFrame:
-    """Add the custom ``fields``, last first, and their folded ``field_keys``.
-
-    A field can occur twice on a card and the last entry counts, so a search for a key in this
-    order finds the right one.
-    """
-    fields = F.reverse("custom_fields_values")
-    return fetches.withColumns(
-        {"fields": fields, "field_keys": F.transform(fields["field_name"], fold)}
-    )
+def _with_field_keys(fetches: DataFrame) -> DataFrame:
+    return fetches.withColumn("field_keys", F.transform("custom_fields_values.field_name", fold))
 
 
 def _field_at(key: Column) -> Column:
-    return F.get("fields", F.array_position("field_keys", key).cast("int") - 1)
+    """The custom field with this folded name. If a card has it twice, the last entry counts."""
+    named = F.filter("custom_fields_values", lambda _, at: F.col("field_keys")[at] == key)
+    return F.try_element_at(named, F.lit(-1))
 
 
 def decode_cards(fetches: DataFrame, rules: BusinessRules) -> DataFrame:
@@ -66,7 +60,7 @@ def decode_cards(fetches: DataFrame, rules: BusinessRules) -> DataFrame:
     texts = F.col("field_texts")
     created_at = F.col("created_at")
     return (
-        _with_field_index(fetches)
+        _with_field_keys(fetches)
         .withColumn("field_texts", F.transform(entries, field_text))
         .withColumns({column: null_if_empty(texts[index]) for index, column in enumerate(wanted)})
         .withColumns(
@@ -79,8 +73,7 @@ def decode_cards(fetches: DataFrame, rules: BusinessRules) -> DataFrame:
                 **{column: money(column) for column in rules.extra_money_columns},
             }
         )
-        .drop("pipeline_id", "created_at", "custom_fields_values")
-        .drop("fields", "field_keys", "field_texts")
+        .drop("pipeline_id", "created_at", "custom_fields_values", "field_keys", "field_texts")
     )
 
 
@@ -108,7 +101,7 @@ def current_cards(fetches: DataFrame, users: DataFrame, rules: BusinessRules) ->
 
 def all_fields(fetches: DataFrame) -> DataFrame:
     """Every custom field of the current cards, as ``lead_id, field, field_value``."""
-    cards = _with_field_index(latest_fetch(fetches))
+    cards = _with_field_keys(latest_fetch(fetches))
     named = F.array_remove(F.array_distinct("field_keys"), "")
     decoded = F.transform(
         named, lambda key: F.struct(key.alias("field"), _field_at(key).alias("entry"))

@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelscope.functions.columns import joined_in_order, unique_names
+from funnelscope.functions.columns import constant_map, joined_in_order, unique_names
 from funnelscope.functions.labels import (
     NO_FUNNEL,
     NO_PREVIOUS_STAGE,
@@ -17,7 +17,14 @@ from funnelscope.functions.labels import (
     stage_heading,
     stage_label,
 )
-from funnelscope.functions.times import days_between, happened_by, minute_label, moment
+from funnelscope.functions.times import (
+    days_between,
+    happened_by,
+    minute_label,
+    moment,
+    plus_seconds,
+    seconds_between,
+)
 from funnelscope.operators.journeys import MOVEMENT_COLUMNS, Journeys
 from funnelscope.operators.ordered import Next, OrderedGroups, Position, Previous
 
@@ -59,6 +66,7 @@ TIMELINE_COLUMNS = (
 # Texts that list a lead's movements are built in parts of at most this many.
 MOVEMENTS_PER_PART = 100_000
 
+PIVOT_KEYS = ("lead_id", "current_funnel", "changes_text")
 MAX_PIVOT_COLUMNS = 2_000
 
 
@@ -131,6 +139,10 @@ def part_of(step: str) -> Column:
     return F.expr(f"({step} - 1) DIV {MOVEMENTS_PER_PART} + 1")
 
 
+def in_first_part() -> Column:
+    return F.col("step") <= MOVEMENTS_PER_PART
+
+
 def _dated(text: Column) -> Column:
     return F.concat(text, F.lit(" ("), minute_label("event_ts"), F.lit(")"))
 
@@ -161,32 +173,36 @@ def routes(steps: DataFrame) -> DataFrame:
     )
 
 
-def funnel_moves(steps: DataFrame) -> DataFrame:
-    """Each lead's current funnel and its moves between funnels, counted and as one line.
-
-    A move is judged by the event's own previous funnel, which stays right when events were lost.
-    """
-    moved = F.expr("prev_funnel != '' AND prev_funnel IS DISTINCT FROM funnel")
-    move = F.when(moved, _dated(F.concat_ws(" → ", "prev_funnel", or_else("funnel", NO_FUNNEL))))
+def _reduce_moves(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    has_funnel = F.when(F.isnotnull("current_funnel"), F.col(order))
+    return rows.groupBy(*keys).agg(
+        F.max_by("current_funnel", has_funnel).alias("current_funnel"),
+        F.sum("changes").alias("changes"),
+        joined_in_order(order, "changes_text", "; ").alias("changes_text"),
+    )
 
-    def reduced(order: str) -> list[Column]:
-        has_funnel = F.when(F.isnotnull("current_funnel"), F.col(order))
-        return [
-            F.max_by("current_funnel", has_funnel).alias("current_funnel"),
-            F.sum("changes").alias("changes"),
-            joined_in_order(order, "changes_text", "; ").alias("changes_text"),
-        ]
 
+def funnel_move_parts(steps: DataFrame) -> DataFrame:
+    """:func:`funnel_moves` for each part of a lead's steps; see :func:`route_parts`."""
+    moved = F.expr("prev_funnel != '' AND prev_funnel IS DISTINCT FROM funnel")
+    move = _dated(F.concat_ws(" → ", "prev_funnel", or_else("funnel", NO_FUNNEL)))
     rows = steps.select(
         "lead_id",
         "step",
         part_of("step").alias("part_no"),
         F.col("funnel").alias("current_funnel"),
         F.when(moved, 1).otherwise(0).alias("changes"),
-        move.alias("changes_text"),
+        F.when(moved, move).alias("changes_text"),
     )
-    parts = rows.groupBy("lead_id", "part_no").agg(*reduced("step"))
-    return parts.groupBy("lead_id").agg(*reduced("part_no"))
+    return _reduce_moves(rows, ["lead_id", "part_no"], "step")
+
+
+def funnel_moves(steps: DataFrame) -> DataFrame:
+    """Each lead's current funnel and its moves between funnels, counted and as one line.
+
+    A move is judged by the event's own previous funnel, which stays right when events were lost.
+    """
+    return _reduce_moves(funnel_move_parts(steps), ["lead_id"], "part_no")
 
 
 def first_entries(movements: DataFrame) -> DataFrame:
@@ -199,8 +215,8 @@ def first_entries(movements: DataFrame) -> DataFrame:
 def pivot_stages(steps: DataFrame) -> DataFrame:
     """One row per lead: current funnel, funnel changes and a first-entry time per observed stage.
 
-    Stage columns follow funnel order, stage sort and name. ``steps`` is read three times, so it
-    should be stored.
+    Stage columns follow funnel order, stage sort and name. The changes of a lead with more than one
+    part go on in :func:`funnel_move_parts`. ``steps`` is read three times, so it should be stored.
 
     Raises:
         PivotTooWide: With more than ``MAX_PIVOT_COLUMNS`` stages; use :func:`first_entries` then.
@@ -216,9 +232,18 @@ def pivot_stages(steps: DataFrame) -> DataFrame:
         raise PivotTooWide(f"leads have been in more than {MAX_PIVOT_COLUMNS} stages")
 
     headings = [row.heading for row in ordered]
-    entries = F.map_from_entries(F.collect_list(F.struct("stage_column", "first_ts")))
-    entered = first_entries(steps).groupBy("lead_id").agg(entries.alias("entered"))
-    wide = funnel_moves(steps).join(entered, "lead_id")
-    fixed = ["lead_id", "current_funnel", "changes_text"]
-    first_times = (F.try_element_at("entered", F.lit(heading)) for heading in headings)
-    return wide.select(*fixed, *first_times).toDF(*unique_names([*fixed, *headings]))
+    numbers = constant_map({heading: at for at, heading in enumerate(headings)}, "string", "int")
+    # Spark pivots numbers by direct lookup, but would test every column for every timestamp.
+    origin = moment(datetime(2000, 1, 1))
+    entries = steps.select(
+        "lead_id",
+        numbers[stage_heading("funnel", "stage")].alias("number"),
+        seconds_between(origin, "event_ts").alias("second"),
+    )
+    entered = entries.groupBy("lead_id").pivot("number", list(range(len(headings)))).min("second")
+    first_text = F.when(F.col("part_no") == 1, F.col("changes_text"))
+    parts = funnel_move_parts(steps).withColumn("changes_text", first_text)
+    moves = _reduce_moves(parts, ["lead_id"], "part_no")
+    first_times = (plus_seconds(origin, F.col(number)) for number in entered.columns[1:])
+    wide = moves.join(entered, "lead_id").select(*PIVOT_KEYS, *first_times)
+    return wide.toDF(*unique_names([*PIVOT_KEYS, *headings]))

@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from funnelscope.functions.columns import ColumnOrName, constant
+from funnelscope.functions.columns import ColumnOrName, constant, constant_map
 from funnelscope.functions.text import fold, fold_of, search_key, search_key_of
 
 
@@ -45,9 +45,9 @@ class Roster:
             F.transform(tags, fold), lambda tag: F.filter(all_keys, lambda key: tag.contains(key))
         )
         named = F.flatten(F.transform(found_per_tag, not_inside_another))
-        places = F.transform(named, lambda key: F.array_position(all_keys, key).cast("int"))
-        in_order = F.sort_array(F.array_distinct(places))
-        return F.coalesce(F.transform(in_order, lambda at: F.element_at(self.names, at)), F.array())
+        places = constant_map({key: place for place, key in enumerate(keys)}, "string", "int")
+        in_order = F.sort_array(F.array_distinct(F.transform(named, lambda key: places[key])))
+        return F.coalesce(F.transform(in_order, lambda place: self.names[place]), F.array())
 
     def spelled_in(self, tags_text: ColumnOrName) -> Column:
         """The report rule: the advisors whose name occurs exactly as the roster spells it."""

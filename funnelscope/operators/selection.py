@@ -54,7 +54,7 @@ def select_per_advisor(history: DataFrame, roster: Roster, statement: str) -> Da
     history.createTempView(view)
     try:
         no_rows = _validated(spark, query(":pattern"))
-        everyone = "(SELECT explode(:names) AS advisor_name) roster, LATERAL ({})"
+        everyone = "(SELECT explode(:names) AS advisor_name) roster JOIN LATERAL ({})"
         try:
             rows = spark.sql(
                 query("concat('%', roster.advisor_name, '%')", everyone),

@@ -12,7 +12,9 @@ from funnelscope.operators.history import (
     HISTORY_COLUMNS,
     PivotTooWide,
     first_entries,
+    funnel_move_parts,
     history_rows,
+    in_first_part,
     pivot_stages,
 )
 from funnelscope.plans.cohort import coverage, load_cohort
@@ -52,7 +54,7 @@ def stage_history(warehouse: Warehouse, outputs: Outputs, details: bool = True)
     def write_history() -> None:
         history = draft.write(HISTORY, history_rows(crm.journeys(kept), kept))
         if details:
-            _write_pivot(history, draft)
+            write_pivot(history, draft)
 
     def write_audit() -> None:
         audit = AuditFiles(draft)
@@ -84,9 +86,16 @@ def load_history(version: Version) -> DataFrame:
     return version.read_checked(HISTORY, HISTORY_COLUMNS)
 
 
-def _write_pivot(history: DataFrame, draft: Version) -> None:
+def write_pivot(steps: DataFrame, draft: Version) -> DataFrame:
+    """Write the ``pivot`` of stored movements and return a scan of it.
+
+    Funnel changes that are too many for one value go on in ``pivot_continuations``.
+    """
+    later_steps = steps.where(~in_first_part())
+    if not later_steps.isEmpty():
+        draft.write("pivot_continuations", funnel_move_parts(later_steps))
     try:
-        draft.write("pivot", pivot_stages(history))
+        return draft.write("pivot", pivot_stages(steps))
     except PivotTooWide as reason:
         logger.warning("writing the pivot in long form: %s", reason)
-        draft.write("pivot", first_entries(history))
+        return draft.write("pivot", first_entries(steps))

@@ -34,7 +34,7 @@ def with_route(leads: DataFrame, steps: DataFrame, keys: Sequence[str] = ("lead_
     No single value can hold the route of a lead with many millions of movements. Such a route goes
     on, after its first part, in the package's table of route continuations.
     """
-    opening = history.route_parts(steps.where(F.col("step") <= history.MOVEMENTS_PER_PART), keys)
+    opening = history.route_parts(steps.where(history.in_first_part()), keys)
     routed = leads.join(opening.select(*keys, "route"), list(keys))
     return routed.withColumn("route_parts", history.part_of("movements"))
 
@@ -69,7 +69,7 @@ def write_advisor_tables(
     def write_route_continuations() -> None:
         long_routes = portfolio.where("route_parts > 1").select(*keys)
         if not long_routes.isEmpty():
-            later = history.route_parts(steps.where(F.col("step") > history.MOVEMENTS_PER_PART), keys)
+            later = history.route_parts(steps.where(~history.in_first_part()), keys)
             draft.write(ROUTE_CONTINUATIONS, later.join(long_routes, keys, "left_semi"))
 
     state, *_ = run_together(

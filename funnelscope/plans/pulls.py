@@ -37,13 +37,18 @@ def validate_pages(pages: DataFrame, dataset: Dataset) -> Version:
     return draft.publish(VERDICTS, quarantined=quarantined)
 
 
+def _known_ids(pulled: DataFrame, stored: DataFrame) -> DataFrame:
+    """The event ids of ``pulled`` that ``stored`` has. For a small pull this is a mere scan."""
+    return stored.select("event_id").join(pulled.select("event_id"), "event_id", "left_semi").distinct()
+
+
 def ingest_event_pages(pages: DataFrame, feed: DataFrame, dataset: Dataset) -> Version:
     """Publish the pull's events, typed and each once, with ``is_new`` if ``feed`` lacks them."""
     draft = dataset.draft()
-    pulled = type_events(Pull(pages.where("entity = 'events'"), draft).events())
-    known = feed.select("event_id", F.lit(False).alias("is_new")).distinct()
-    events = pulled.join(known, "event_id", "left").fillna(True, ["is_new"])
-    draft.write(EVENTS, events.select(*_EVENT_COLUMNS, "page_id", "item_no", "copies", "is_new"))
+    typed = type_events(Pull(pages.where("entity = 'events'"), draft).events())
+    pulled = materialize(typed.select(*_EVENT_COLUMNS, "page_id", "item_no", "copies"), "events")
+    known = _known_ids(pulled, feed).withColumn("is_new", F.lit(False))
+    draft.write(EVENTS, pulled.join(known, "event_id", "left").fillna(True, ["is_new"]))
     return draft.publish(EVENTS)
 
 
@@ -147,34 +152,32 @@ class MovementTable:
     def create(self) -> Version:
         """Build the movements of all leads, taking in any pulls that were applied before."""
         tables = UpsertTables(self.dataset, self._TABLES)
-        tables.replace("movements", self._movements(self._all_cards(tables), self._all_events(tables)))
+        events = _with_pulled(self._events, tables.read("pulled_events"))
+        tables.replace("movements", self._movements(self._current_cards(tables), events))
         return tables.commit()
 
     def refresh(self, pages: DataFrame) -> Version:
         """Apply a pull: replace the movements of the leads with a newer card or a new event."""
-        tables = UpsertTables(self.dataset, self._TABLES)
+        spark, tables = self.dataset.spark, UpsertTables(self.dataset, self._TABLES)
         pull = Pull(pages, tables.draft)
+        new_cards, new_events = run_together(
+            spark, lambda: self._store_cards(pull, tables), lambda: self._store_events(pull, tables)
+        )
+        leads = new_cards.select("lead_id").union(new_events.select("lead_id"))
+        touched = materialize(leads.dropna().distinct(), "touched")
 
-        def add_cards() -> DataFrame:
-            newer = _newer_cards(pull, self._all_cards(tables), self._catalog.rules)
-            return tables.upsert("pulled_cards", newer.select(*self._CARD_COLUMNS))
-
-        def add_events() -> DataFrame:
-            place = F.struct(F.lit(tables.draft.number).alias("pull_no"), "page_id", "item_no")
-            known = self._all_events(tables).select("event_id").distinct()
-            new = type_events(pull.events().join(known, "event_id", "left_anti"))
-            return tables.upsert("pulled_events", new.select(*_EVENT_COLUMNS, place.alias("pulled_as")))
+        def of_touched(rows: DataFrame) -> DataFrame:
+            return rows.join(touched, "lead_id", "left_semi")
 
-        cards, events = run_together(self.dataset.spark, add_cards, add_events)
-        touched = materialize(
-            cards.select("lead_id").union(events.select("lead_id")).dropna().distinct(), "touched"
+        cards, feed, rebuilt_leads = run_together(
+            spark,
+            lambda: materialize(of_touched(self._current_cards(tables)), "cards"),
+            lambda: materialize(of_touched(self._events), "events"),
+            touched.count,
         )
-        rebuilt = self._movements(
-            self._all_cards(tables).join(touched, "lead_id", "left_semi"),
-            self._all_events(tables).join(touched, "lead_id", "left_semi"),
-        )
-        tables.upsert("movements", rebuilt, replacing=touched)
-        return tables.commit(rebuilt_leads=touched.count())
+        events = _with_pulled(feed, of_touched(tables.read("pulled_events")))
+        tables.upsert("movements", self._movements(cards, events), replacing=touched)
+        return tables.commit(rebuilt_leads=rebuilt_leads)
 
     def read(self) -> DataFrame:
         return UpsertTables(self.dataset, self._TABLES).read("movements")
@@ -182,13 +185,25 @@ class MovementTable:
     def _movements(self, cards: DataFrame, events: DataFrame) -> DataFrame:
         return Journeys(cards, events, self._catalog, self._ORDER).steps().select(*MOVEMENT_COLUMNS)
 
-    def _all_cards(self, tables: UpsertTables) -> DataFrame:
+    def _current_cards(self, tables: UpsertTables) -> DataFrame:
         pulled = tables.read("pulled_cards").withColumn("is_pulled", F.lit(True))
         both = pulled.unionByName(self._cards.withColumn("is_pulled", F.lit(False)))
         return last_per_key(both, ["lead_id"], F.struct("fetched_at", "is_pulled"))
 
-    def _all_events(self, tables: UpsertTables) -> DataFrame:
-        """The feed, and the pulled events that it has not caught up with."""
-        in_feed = self._events.select("event_id").distinct()
-        pulled = tables.read("pulled_events").join(in_feed, "event_id", "left_anti")
-        return self._events.unionByName(pulled, allowMissingColumns=True)
+    def _store_cards(self, pull: Pull, tables: UpsertTables) -> DataFrame:
+        newer = _newer_cards(pull, self._current_cards(tables), self._catalog.rules)
+        return tables.upsert("pulled_cards", newer.select(*self._CARD_COLUMNS))
+
+    def _store_events(self, pull: Pull, tables: UpsertTables) -> DataFrame:
+        place = F.struct(F.lit(tables.draft.number).alias("pull_no"), "page_id", "item_no")
+        typed = type_events(pull.events()).select(*_EVENT_COLUMNS, place.alias("pulled_as"))
+        pulled = materialize(typed, "events")
+        stored = self._events.unionByName(tables.read("pulled_events"), allowMissingColumns=True)
+        new = pulled.join(_known_ids(pulled, stored), "event_id", "left_anti")
+        return tables.upsert("pulled_events", new)
+
+
+def _with_pulled(feed: DataFrame, pulled: DataFrame) -> DataFrame:
+    """The feed, and the pulled events that it has not caught up with since."""
+    ahead = pulled.join(_known_ids(pulled, feed), "event_id", "left_anti")
+    return feed.unionByName(ahead, allowMissingColumns=True)

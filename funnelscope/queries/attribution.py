@@ -20,12 +20,11 @@ CLOSING_FUNNEL_SELECTION = """
     SELECT df.*
     FROM df
     JOIN (
-        SELECT lead_id, max(tags_text) AS lead_tags
+        SELECT DISTINCT lead_id
         FROM df
-        GROUP BY lead_id
-        HAVING bool_or(funnel = 'CIERRES')
-    ) closing ON closing.lead_id = df.lead_id
-    WHERE closing.lead_tags LIKE $1
+        JOIN (SELECT DISTINCT lead_id FROM df WHERE funnel = 'CIERRES') USING (lead_id)
+        WHERE tags_text LIKE $1
+    ) chosen ON chosen.lead_id = df.lead_id
 """
 
 SECOND_HALF = Period(date(2026, 9, 15), PERIOD.end)

@@ -32,9 +32,8 @@ def sheet_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sheet_date_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of all date columns as times, whether typed, serial or native."""
-    warehouse = Warehouse(spark, data_dir)
-    sheet_rows = warehouse.table("sheet_rows")
-    return sheets.date_cells(sheet_rows, warehouse.per_sheet(sheets.describe_sheets(sheet_rows)))
+    sheet_rows = Warehouse(spark, data_dir).table("sheet_rows")
+    return sheets.date_cells(sheet_rows, materialize(sheets.describe_sheets(sheet_rows), "sheets"))
 
 
 def intake_rows(spark: SparkSession, data_dir: str) -> DataFrame:

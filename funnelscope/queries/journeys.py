@@ -8,6 +8,7 @@ from funnelscope.operators import history
 from funnelscope.operators.attribution import has_tag_text
 from funnelscope.operators.journeys import MOVEMENT_COLUMNS
 from funnelscope.operators.state import STATE_COLUMNS, current_stages
+from funnelscope.plans.history import write_pivot
 from funnelscope.queries.defaults import PERIOD, as_int, crm_model, new_dataset
 from funnelscope.session import materialize
 
@@ -36,7 +37,7 @@ def stage_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     steps = crm_model(spark, data_dir).journeys().steps()
     stored = materialize(steps.select(*MOVEMENT_COLUMNS, "funnel_order", "stage_sort"), "steps")
     draft = new_dataset(spark, "stage-pivot").draft()
-    pivot = draft.write("pivot", history.pivot_stages(stored))
+    pivot = write_pivot(stored, draft)
     draft.publish("pivot")
     return pivot
 

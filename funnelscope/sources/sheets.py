@@ -2,6 +2,8 @@
 
 A sheet is never gathered in one place. One aggregate finds each sheet's header, and the result is
 joined back on the sheet and a block of row numbers, so that a huge sheet spreads over many tasks.
+Store the headers first: knowing their true size, Spark broadcasts them if they are few, and the
+cells are then not shuffled at all.
 """
 
 from __future__ import annotations

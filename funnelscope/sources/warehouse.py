@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from funnelscope.operators.catalog import Catalog
 from funnelscope.operators.roster import Roster
-from funnelscope.session import materialize
 from funnelscope.settings import DEFAULT_RULES, BusinessRules, SettingsError, SourceRules
 from funnelscope.sources.files import SharedPath
 from funnelscope.sources.schemas import TABLE_SCHEMAS
@@ -41,17 +40,11 @@ class Warehouse:
         A table with fewer splits than there are cores is shuffled by ``keys`` first; a later
         aggregate on the same keys reuses that shuffle. Larger tables are read as they lie.
         """
-        table = self.table(name)
-        tasks = min(self._cores, self._path(name).size() // _BYTES_WORTH_A_TASK)
-        return table.repartition(tasks, *keys) if tasks > 1 and self._is_small(name) else table
-
-    def per_sheet(self, sheets: DataFrame) -> DataFrame:
-        """Prepare a table with one row per intake sheet for joining back to the sheets' rows.
-
-        Spark takes an aggregate to be about as large as its input. Storing it reveals its true
-        size, so that it is broadcast if it is small and the cells are not shuffled.
-        """
-        return sheets if self._is_small("sheet_rows") else materialize(sheets, "sheets")
+        table, size = self.table(name), self._path(name).size()
+        cores = self.spark.sparkContext.defaultParallelism
+        if 2 * _BYTES_WORTH_A_TASK <= size < cores * _SMALLEST_SPLIT_BYTES:
+            return table.repartition(min(cores, size // _BYTES_WORTH_A_TASK), *keys)
+        return table
 
     @cached_property
     def catalog(self) -> Catalog:
@@ -77,14 +70,6 @@ class Warehouse:
         ]
         return sorted(sources, key=lambda source: source.origin)
 
-    @property
-    def _cores(self) -> int:
-        return self.spark.sparkContext.defaultParallelism
-
-    def _is_small(self, name: str) -> bool:
-        """Whether the table is too small to give every core a split of its own."""
-        return self._path(name).size() < self._cores * _SMALLEST_SPLIT_BYTES
-
     def _path(self, name: str) -> SharedPath:
         return self.folder / f"{name}.parquet"
 

@@ -26,9 +26,8 @@ def replay(archive: DataFrame, arrival: str, job: StreamJob, batches: int = 4) -
     scratch.discard_at_exit()
 
     shares = [number / batches for number in range(1, batches)]
-    position = F.col(arrival).cast("timestamp" if _is_time(archive, arrival) else "long").cast("double")
-    bounds = archive.select(position.alias("position")).approxQuantile("position", shares, 0.01)
-    batch = sum(((position > bound).cast("int") for bound in bounds), F.lit(0))
+    bounds = archive.agg(F.percentile_approx(arrival, shares, 100)).scalar()
+    batch = sum((F.col(arrival) > bounds[index]).cast("int") for index in range(len(shares)))
     archive.withColumn("batch", batch).write.partitionBy("batch").parquet(waiting.uri)
 
     deliveries = [f"batch={number}" for number in range(batches)]
@@ -42,7 +41,3 @@ def replay(archive: DataFrame, arrival: str, job: StreamJob, batches: int = 4) -
         finally:
             query.stop()
     return job.result()
-
-
-def _is_time(rows: DataFrame, column: str) -> bool:
-    return dict(rows.dtypes)[column].startswith("timestamp")

@@ -18,7 +18,7 @@ from funnelscope.operators.cards import decode_cards, latest_fetch
 from funnelscope.operators.effectiveness import tallies, with_rates
 from funnelscope.operators.events import LEAD_ADDED, STATUS_CHANGED, of_type, type_events
 from funnelscope.plans.model import CrmModel
-from funnelscope.session import materialize
+from funnelscope.session import cached, materialize
 from funnelscope.settings import WON
 from funnelscope.sources.upserts import KeyedTable, UpsertTables
 from funnelscope.streaming.jobs import UpsertJob
@@ -51,14 +51,15 @@ class DailyFirstWins(UpsertJob):
         return events.select("lead_id", F.when(is_win, day_of("event_ts")).alias("sale_day"))
 
     def _apply(self, changes: DataFrame, stored: UpsertTables) -> None:
-        wins = changes.groupBy("lead_id").agg(F.min("sale_day").alias("sale_day")).dropna()
-        counted = stored.read("first_wins", among=wins.select("lead_id")).select(
-            "lead_id", F.struct("sale_day", "amount").alias("withdrawn")
-        )
-        earlier = wins.join(counted, "lead_id", "left").where(
-            "withdrawn IS NULL OR sale_day < withdrawn.sale_day"
-        )
-        moved = stored.upsert("first_wins", earlier.join(self._amounts, "lead_id", "left"))
+        earliest = F.min("sale_day").alias("sale_day")
+        with cached(changes.dropna().groupBy("lead_id").agg(earliest)) as wins:
+            counted = stored.read("first_wins", among=wins.select("lead_id")).select(
+                "lead_id", F.struct("sale_day", "amount").alias("withdrawn")
+            )
+            earlier = wins.join(counted, "lead_id", "left").where(
+                "withdrawn IS NULL OR sale_day < withdrawn.sale_day"
+            )
+            moved = stored.upsert("first_wins", earlier.join(self._amounts, "lead_id", "left"))
 
         added = moved.selectExpr("sale_day", "1", "amount")
         taken_back = moved.where("withdrawn IS NOT NULL").selectExpr(
@@ -106,13 +107,14 @@ class AdvisorScoreboard(UpsertJob):
         )
 
     def _apply(self, changes: DataFrame, stored: UpsertTables) -> None:
-        counted = stored.read("leads", among=changes.select("lead_id").distinct()).select(
-            "lead_id", F.struct("fetched_at", "advisors", "category").alias("withdrawn")
-        )
-        newer = latest_fetch(changes).join(counted, "lead_id", "left").where(
-            "withdrawn IS NULL OR fetched_at > withdrawn.fetched_at"
-        )
-        changed = stored.upsert("leads", newer)
+        with cached(latest_fetch(changes)) as cards:
+            counted = stored.read("leads", among=cards.select("lead_id")).select(
+                "lead_id", F.struct("fetched_at", "advisors", "category").alias("withdrawn")
+            )
+            newer = cards.join(counted, "lead_id", "left").where(
+                "withdrawn IS NULL OR fetched_at > withdrawn.fetched_at"
+            )
+            changed = stored.upsert("leads", newer)
 
         added = changed.selectExpr("explode(advisors) AS advisor", "category", "1 AS leads")
         taken_back = changed.selectExpr("explode(withdrawn.advisors)", "withdrawn.category", "-1")
