@@ -49,7 +49,8 @@ def _reports(warehouse: Warehouse, outputs: Outputs, options: Options) -> None:
 
 def _run(warehouse: Warehouse, outputs: Outputs, options: Options) -> None:
     """Run cohort, history and reports in order. Repeat a run's name to resume it."""
-    period, settings = Period.parse(options.start, options.end), _report_settings(warehouse, options)
+    period = Period.parse(options.start, options.end)
+    settings = _report_settings(warehouse, options)
     run = PeriodRun(warehouse, outputs, period, settings, options.run_name)
     logger.info("resume this run with --run-name %s", run.run_name)
     run.attempt(options.stop_before_publishing)

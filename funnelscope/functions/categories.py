@@ -39,7 +39,9 @@ def stage_category_of(stage: str | None, rules: BusinessRules) -> str:
     return _category_by_stage(rules).get(fold_of(stage), default)
 
 
-def lead_category(category: ColumnOrName, loss_reason: ColumnOrName, rules: BusinessRules) -> Column:
+def lead_category(
+    category: ColumnOrName, loss_reason: ColumnOrName, rules: BusinessRules
+) -> Column:
     """The stage's ``category``, unless the lead was lost because the applicant never qualified."""
     category = as_column(category)
     if not rules.no_capacity_reasons:

@@ -30,4 +30,5 @@ def cell_key(cell: Column) -> Column:
     """The cell as an identifier: trimmed, '' if empty, and the number 1.0 as '1'."""
     text = trimmed(F.coalesce(cell["text"], F.lit("")))
     without_zeros = F.regexp_replace(text, r"\A([+-]?\d+)\.0+\z", "$1")
-    return F.when((cell["kind"] == "number") & cell["text"].contains("."), without_zeros).otherwise(text)
+    has_fraction = (cell["kind"] == "number") & cell["text"].contains(".")
+    return F.when(has_fraction, without_zeros).otherwise(text)

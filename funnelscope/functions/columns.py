@@ -42,6 +42,17 @@ def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFra
     return rows.select("*", F.inline(F.array(record)))
 
 
+def sum_if(condition: Column, value: Column | int) -> Column:
+    """Aggregate: the sum of ``value`` over the rows that meet the condition; 0 if none does."""
+    return F.sum(F.when(condition, value).otherwise(0))
+
+
+def collect_map(key: ColumnOrName, value: ColumnOrName) -> Column:
+    """Aggregate: a map of a group that has a few rows with distinct keys. Null keys are skipped."""
+    key = as_column(key)
+    return F.map_from_entries(F.collect_list(F.when(key.isNotNull(), F.struct(key, value))))
+
+
 def joined_in_order(order: ColumnOrName, text: ColumnOrName, separator: str) -> Column:
     """Aggregate: the group's non-null texts joined by ascending ``order``; null if it has none."""
     text = as_column(text)

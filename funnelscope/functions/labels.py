@@ -41,7 +41,8 @@ def or_else(text: ColumnOrName, placeholder: str) -> Column:
 
 def stage_label(funnel: ColumnOrName, stage: ColumnOrName) -> Column:
     """'FUNNEL: stage'; only the stage if the funnel is blank; null if the stage is null."""
-    return F.when(is_blank(funnel), as_column(stage)).otherwise(F.concat(funnel, F.lit(": "), stage))
+    with_funnel = F.concat(funnel, F.lit(": "), stage)
+    return F.when(is_blank(funnel), as_column(stage)).otherwise(with_funnel)
 
 
 def stage_heading(funnel: ColumnOrName, stage: ColumnOrName) -> Column:

@@ -43,7 +43,8 @@ def plus_seconds(time: ColumnOrName, seconds: Column | int) -> Column:
 
 def _seconds_after(origin: datetime, seconds: Column) -> Column:
     """``origin`` plus the seconds, or null outside the years 1 to 9999."""
-    least, most = ((limit - origin) // timedelta(seconds=1) for limit in (datetime.min, datetime.max))
+    second = timedelta(seconds=1)
+    least, most = (datetime.min - origin) // second, (datetime.max - origin) // second
     return F.when(seconds.between(least, most), plus_seconds(moment(origin), seconds.cast("long")))
 
 

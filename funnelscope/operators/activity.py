@@ -26,14 +26,20 @@ def weekly_active_leads(events: DataFrame, period: Period) -> DataFrame:
     """
     first_day = period.start - timedelta(days=6)
     moves = of_type(events, LEAD_ADDED, STATUS_CHANGED).select(
-        "event_id", "lead_id", F.col("to_funnel_id").alias("funnel_id"), day_of("event_ts").alias("day")
+        "event_id",
+        "lead_id",
+        F.col("to_funnel_id").alias("funnel_id"),
+        day_of("event_ts").alias("day"),
     )
     per_day = (
         moves.where(in_period("day", Period(first_day, period.last_day)))
         .dropDuplicates(["event_id"])
         .where(F.isnotnull("funnel_id"))
         .groupBy("funnel_id", "day")
-        .agg(F.count("*").alias("events"), F.hll_sketch_agg("lead_id", _REGISTER_BITS).alias("leads"))
+        .agg(
+            F.count("*").alias("events"),
+            F.hll_sketch_agg("lead_id", _REGISTER_BITS).alias("leads"),
+        )
     )
     return (
         per_day.withColumn("week_end", each_day("day", F.date_add("day", 6)))
@@ -48,7 +54,9 @@ def weekly_active_leads(events: DataFrame, period: Period) -> DataFrame:
 
 def busiest_leads(events: DataFrame, share: float = 0.015) -> DataFrame:
     """The leads that take, by estimate, at least ``share`` of a day's events of all types."""
-    daily = events.where(is_placed()).select("event_id", "lead_id", day_of("event_ts").alias("event_day"))
+    daily = events.where(is_placed()).select(
+        "event_id", "lead_id", day_of("event_ts").alias("event_day")
+    )
     # No more than 1 / share leads can have that share; twice as many leaves room for the error.
     frequent = F.call_function(
         "approx_top_k", F.col("lead_id"), F.lit(int(2 / share)), F.lit(_TRACKED_LEADS)

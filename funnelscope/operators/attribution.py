@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelscope.functions.columns import constant, with_columns_once
+from funnelscope.functions.columns import collect_map, constant, with_columns_once
 from funnelscope.functions.text import fold, fold_of, folded_values, search_key, search_key_of
 from funnelscope.operators.events import TAG_ADDED, advisor_taggings, of_type
 from funnelscope.operators.journeys import Journeys
@@ -37,13 +37,14 @@ def with_tag_dates(cards: DataFrame, events: DataFrame, roster: Roster) -> DataF
         .groupBy("lead_id", "advisor")
         .agg(F.max("tagged_ts").alias("tagged_ts"))
         .groupBy("lead_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("advisor", "tagged_ts"))).alias("tagged"))
+        .agg(collect_map("advisor", "tagged_ts").alias("tagged"))
     )
     tag_dates = F.transform(
         roster.named_by("tags"),
         lambda name: F.struct(name.alias("advisor"), F.col("tagged")[name].alias("tagged_ts")),
     )
-    return cards.join(last_tagged, "lead_id", "left").withColumn("tag_dates", tag_dates).drop("tagged")
+    dated = cards.join(last_tagged, "lead_id", "left")
+    return dated.withColumn("tag_dates", tag_dates).drop("tagged")
 
 
 def with_owners(leads: DataFrame, cutoff: Column | None = None) -> DataFrame:
@@ -55,7 +56,9 @@ def with_owners(leads: DataFrame, cutoff: Column | None = None) -> DataFrame:
     """
     candidates = F.col("tag_dates")
     if cutoff is not None:
-        candidates = F.filter(candidates, lambda tag: F.coalesce(tag["tagged_ts"], cutoff) <= cutoff)
+        candidates = F.filter(
+            candidates, lambda tag: F.coalesce(tag["tagged_ts"], cutoff) <= cutoff
+        )
     known = with_columns_once(leads, {"candidates": candidates, "mailbox_key": fold("mailbox")})
 
     names = F.col("candidates.advisor")
@@ -140,4 +143,5 @@ def credit_movements(journeys: Journeys, roster: Roster) -> DataFrame:
     merged = journeys.movements_among(taggings.distinct()).annotate(
         step=RunningCount("is_movement"), tagging=LastKnown(tagging)
     )
-    return merged.rows.where("is_movement").select("lead_id", "step", "event_ts", "stage", "tagging.*")
+    movements = merged.rows.where("is_movement")
+    return movements.select("lead_id", "step", "event_ts", "stage", "tagging.*")

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelscope.functions.columns import constant, with_columns_once
+from funnelscope.functions.columns import collect_map, constant, with_columns_once
 from funnelscope.functions.labels import TOTAL, or_else
 from funnelscope.functions.text import is_blank, null_if_empty
 from funnelscope.functions.times import day_label, day_of, minute_label
@@ -113,8 +113,7 @@ def digest_lines(anomalies: DataFrame, tag_dates: DataFrame) -> DataFrame:
     kind = F.col("kind")
     section_no = F.array_position(kinds, kind).cast("int").alias("section_no")
 
-    counts = anomalies.groupBy("kind").count()
-    by_kind = counts.agg(F.map_from_entries(F.collect_list(F.struct(kind, "count"))).alias("counts"))
+    by_kind = anomalies.groupBy("kind").count().agg(collect_map(kind, "count").alias("counts"))
     heading = F.format_string("%s (%d):", kind, F.coalesce(F.col("counts")[kind], F.lit(0)))
     headings = by_kind.withColumn("kind", F.explode(kinds)).select(
         section_no, F.lit(0).alias("line_no"), heading.alias("line")

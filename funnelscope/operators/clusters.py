@@ -9,7 +9,7 @@ and no step ever makes more links than it was given.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -41,19 +41,20 @@ def lead_identifiers(rows: DataFrame, sources: Sequence[SourceRules]) -> DataFra
 
     Placeholder leads are left out. A row without any identifier gives a null one.
     """
-    placeholders = [lead for source in sources for lead in source.excluded_leads if lead is not None]
+    placeholders = [lead for source in sources for lead in source.excluded_leads if lead]
     code = F.regexp_substr(fold("personal_code"), F.lit(r"\A[a-z0-9]{18}\z"))
     identifiers = F.array_compact(F.array(code, _phone("phone"), _phone("second_phone")))
     is_real = F.isnotnull("lead_id") & ~F.col("lead_id").cast("string").isin(placeholders)
-    return rows.where(is_real).select("lead_id", F.explode_outer(identifiers).alias("identifier")).distinct()
+    identifier = F.explode_outer(identifiers).alias("identifier")
+    return rows.where(is_real).select("lead_id", identifier).distinct()
 
 
 def cluster_leads(identifiers: DataFrame) -> DataFrame:
     """Each lead with its ``cluster_id``, the cluster's smallest lead, and ``cluster_size``."""
     identifiers = materialize(identifiers, "identifiers")
     # Linking each holder of an identifier to its smallest holder connects as much as all pairs.
-    links = _with_least(identifiers.dropna(), "identifier", "lead_id").selectExpr("lead_id", "least AS parent")
-    links = _settle(links)
+    holders = _with_least(identifiers.dropna(), "identifier", "lead_id")
+    links = _settle(holders.selectExpr("lead_id", "least AS parent"))
     while not _is_star_forest(links):
         links = _settle(_small_star(materialize(_large_star(links), "links")))
 
@@ -65,7 +66,14 @@ def cluster_leads(identifiers: DataFrame) -> DataFrame:
     return sized.select("lead_id", "cluster_id", "cluster_size")
 
 
-def _with_group_value(rows: DataFrame, key: str, member: str, partial: Column, combine, name: str) -> DataFrame:
+def _with_group_value(
+    rows: DataFrame,
+    key: str,
+    member: str,
+    partial: Column,
+    combine: Callable[[str], Column],
+    name: str,
+) -> DataFrame:
     """Copy an aggregate of each group to its rows, with large groups salted over many tasks."""
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(member), F.lit(_SALTS)))
     per_salt = salted.groupBy(key, "salt").agg(partial.alias(name))
@@ -94,13 +102,16 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _settle(links: DataFrame) -> DataFrame:
     """Drop useless links, shorten the chains that lie within a task and store the result."""
     distinct = links.where("lead_id != parent").distinct()
-    return materialize(distinct.mapInArrow(_shorten, "lead_id long, parent long").distinct(), "links")
+    shortened = distinct.mapInArrow(_shorten, "lead_id long, parent long")
+    return materialize(shortened.distinct(), "links")
 
 
 def _is_star_forest(links: DataFrame) -> bool:
     """Whether every lead that has a parent has no other link at all."""
-    ends = links.selectExpr("lead_id", "true AS is_child").union(links.selectExpr("parent", "false"))
-    per_lead = ends.groupBy("lead_id").agg(F.bool_or("is_child").alias("is_child"), F.count("*").alias("links"))
+    ends = links.selectExpr("stack(2, lead_id, true, parent, false) AS (lead_id, is_child)")
+    per_lead = ends.groupBy("lead_id").agg(
+        F.bool_or("is_child").alias("is_child"), F.count("*").alias("links")
+    )
     return per_lead.where("is_child AND links > 1").isEmpty()
 
 
@@ -122,7 +133,8 @@ def _to_roots(chunk: list[pa.RecordBatch]) -> pa.RecordBatch:
     left, right = positions.reshape(2, -1)
     root = np.arange(len(leads))
     while (root[left] != root[right]).any():
-        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+        lower, upper = np.sort([root[left], root[right]], axis=0)
+        np.minimum.at(root, upper, lower)
         while ((higher := root[root]) != root).any():
             root = higher
     linked = root != np.arange(len(leads))

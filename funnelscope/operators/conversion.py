@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelscope.functions.columns import constant
+from funnelscope.functions.columns import constant, sum_if
 from funnelscope.functions.numbers import rate
 from funnelscope.functions.times import SECONDS_PER_DAY, day_of, moment, seconds_between
 from funnelscope.operators.history import part_of
@@ -31,21 +31,16 @@ def milestone_conversion(steps: DataFrame, milestones: Sequence[str] = MILESTONE
     """
     levels = F.sequence(F.lit(0), F.lit(len(milestones)))
     names = constant([ALL_LEADS, *milestones], "array<string>")
-    milestone = F.when(
-        F.col("stage_category").isin(*milestones), F.struct("step", "stage_category")
-    )
+    category = F.col("stage_category")
+    passed = F.collect_list(F.when(category.isin(*milestones), F.struct("step", category)))
 
-    def level_after_stretch(start):
-        return F.aggregate(
-            "passed",
-            start,
-            lambda level, category: F.when(category == F.get(names, level + 1), level + 1).otherwise(level),
-        )
+    def advance(level: Column, entered: Column) -> Column:
+        return F.when(entered == F.get(names, level + 1), level + 1).otherwise(level)
 
     stretches = (
         steps.groupBy("origin", "lead_id", part_of("step").alias("part_no"))
-        .agg(F.sort_array(F.collect_list(milestone))["stage_category"].alias("passed"))
-        .select("origin", "lead_id", "part_no", F.transform(levels, level_after_stretch).alias("ends"))
+        .agg(F.sort_array(passed)["stage_category"].alias("passed"))
+        .withColumn("ends", F.transform(levels, lambda at: F.aggregate("passed", at, advance)))
     )
     in_order = F.sort_array(F.collect_list(F.struct("part_no", "ends")))["ends"]
     reached = F.aggregate(in_order, F.lit(0), lambda level, ends: F.get(ends, level))
@@ -56,7 +51,7 @@ def milestone_conversion(steps: DataFrame, milestones: Sequence[str] = MILESTONE
         .count()
         .select("*", F.posexplode(names).alias("level", "milestone"))
         .groupBy("origin", "level", "milestone")
-        .agg(F.sum(F.when(F.col("reached") >= F.col("level"), F.col("count")).otherwise(0)).alias("leads"))
+        .agg(sum_if(F.col("reached") >= F.col("level"), F.col("count")).alias("leads"))
     )
     before = F.coalesce(F.lag("leads").over(Window.partitionBy("origin").orderBy("level")), "leads")
     return per_level.withColumn("step_rate", rate("leads", before))
@@ -69,11 +64,9 @@ def weekly_conversion(leads: DataFrame, last_full_day: date, max_age_days: int =
     weeks do not look worse than old ones.
     """
     intake_day = day_of("intake_ts")
-    per_day = (
-        leads.where(intake_day <= last_full_day)
-        .groupBy("origin", intake_day.alias("day"), F.datediff(day_of("first_won_ts"), intake_day).alias("won_at"))
-        .count()
-    )
+    won_at = F.datediff(day_of("first_won_ts"), intake_day)
+    observed = leads.where(intake_day <= last_full_day)
+    per_day = observed.groupBy("origin", intake_day.alias("day"), won_at.alias("won_at")).count()
     oldest = F.least(F.datediff(F.lit(last_full_day), "day"), F.lit(max_age_days))
     is_won = F.col("won_at") <= F.col("age_days")
     return (
@@ -81,7 +74,7 @@ def weekly_conversion(leads: DataFrame, last_full_day: date, max_age_days: int =
         .groupBy("origin", F.date_sub("day", F.weekday("day")).alias("intake_week"), "age_days")
         .agg(
             F.sum("count").alias("observed"),
-            F.sum(F.when(is_won, F.col("count")).otherwise(0)).alias("won"),
+            sum_if(is_won, F.col("count")).alias("won"),
         )
         .withColumn("win_rate", rate("won", "observed"))
     )

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelscope.functions.columns import constant
+from funnelscope.functions.columns import collect_map, constant, sum_if
 from funnelscope.functions.labels import NO_REASON, TOTAL, or_else
 from funnelscope.functions.numbers import money_total, rate
 from funnelscope.functions.text import fold, folded_values
@@ -44,8 +44,8 @@ def tallies(leads: Column | int = 1) -> list[Column]:
     """Aggregates ``won``, ``closable`` and ``assigned``, where each row stands for ``leads``."""
     category = F.col("category")
     return [
-        F.sum(F.when(category == WON, leads).otherwise(0)).alias("won"),
-        F.sum(F.when(category.isin(*CLOSABLE_CATEGORIES), leads).otherwise(0)).alias("closable"),
+        sum_if(category == WON, leads).alias("won"),
+        sum_if(category.isin(*CLOSABLE_CATEGORIES), leads).alias("closable"),
         F.sum(F.lit(leads)).alias("assigned"),
     ]
 
@@ -73,7 +73,9 @@ def effectiveness_place(*within: str) -> Column:
     return _place(within, "net_rate", "won")
 
 
-def _by_advisor_and_total(portfolio: DataFrame, within: Sequence[str], *measures: Column) -> DataFrame:
+def _by_advisor_and_total(
+    portfolio: DataFrame, within: Sequence[str], *measures: Column
+) -> DataFrame:
     grouped = portfolio.groupingSets([[*within, "advisor"], list(within)], *within, "advisor")
     totals = grouped.agg((F.grouping("advisor") == 0).alias("is_advisor"), *measures)
     return totals.withColumn("advisor", or_else("advisor", TOTAL))
@@ -146,16 +148,17 @@ def summarise_categories(portfolio: DataFrame, within: Sequence[str] = ()) -> Da
     counts = portfolio.groupingSets([[*keys, "category"], keys], *keys, "category").agg(
         F.struct(F.count("*").alias("leads"), F.sum(hundredths).alias("hundredths")).alias("tally")
     )
-    by_category = F.map_from_entries(F.collect_list(F.struct(or_else("category", TOTAL), "tally")))
+    by_category = collect_map(or_else("category", TOTAL), "tally")
     per_advisor = counts.groupBy(*keys).agg(by_category.alias("tallies"))
     tally = F.col("tallies")[F.col("category")]
+    mean_hundredths = F.bround(tally["hundredths"] / tally["leads"]).cast("double")
     every_category = F.explode(constant([*CATEGORIES, TOTAL], "array<string>"))
     return per_advisor.withColumn("category", every_category).select(
         *keys,
         "category",
         F.coalesce(tally["leads"], F.lit(0)).alias("leads"),
         rate(tally["leads"], F.col("tallies")[TOTAL]["leads"]).alias("share"),
-        (F.bround(tally["hundredths"] / tally["leads"]).cast("double") / 100).alias("mean_idle_days"),
+        (mean_hundredths / 100).alias("mean_idle_days"),
     )
 
 
@@ -165,9 +168,9 @@ def rank_loss_reasons(portfolio: DataFrame) -> DataFrame:
     ``reclassified`` counts the losses that the reports do not hold against the advisor. A lead can
     give several reasons, so an advisor's shares can add up to more than 1.
     """
-    reasons = portfolio.where(F.col("stage_category") == LOST).select(
-        "advisor", "category", F.posexplode_outer(folded_values("loss_reason")).alias("index", "reason")
-    )
+    each_reason = F.posexplode_outer(folded_values("loss_reason")).alias("index", "reason")
+    lost = portfolio.where(F.col("stage_category") == LOST)
+    reasons = lost.select("advisor", "category", each_reason)
     counts = reasons.groupBy("advisor", or_else("reason", NO_REASON).alias("reason")).agg(
         F.count("*").alias("leads"),
         F.count_if(F.col("category") == NO_CAPACITY).alias("reclassified"),

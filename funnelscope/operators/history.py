@@ -106,7 +106,8 @@ def cut_history(history: DataFrame, cutoff: datetime) -> DataFrame:
     """A stored history up to the cutoff, with each lead's tags moved to its last remaining row."""
     remains = happened_by("event_ts", cutoff)
     per_lead = history.groupBy("lead_id").agg(
-        F.max("tags_text").alias("lead_tags"), F.max(F.when(remains, F.col("step"))).alias("last_step")
+        F.max("tags_text").alias("lead_tags"),
+        F.max(F.when(remains, F.col("step"))).alias("last_step"),
     )
     rows = OrderedGroups.of(history.where(remains), ["lead_id"], ["step"]).join(per_lead).rows
     tags = F.when(F.col("step") == F.col("last_step"), F.col("lead_tags"))

@@ -142,7 +142,7 @@ def type_rows(
         effective_date.alias("effective_date"),
         F.expr("main_ts IS NULL AND fallback_ts IS NOT NULL").alias("used_fallback"),
         outcome.alias("outcome"),
-        F.transform("output_columns", lambda column: cell_text(cell_at(column))).alias("cell_texts"),
+        F.transform("output_columns", lambda at: cell_text(cell_at(at))).alias("cell_texts"),
         *(
             cell_text(cell_at(F.get("extra_columns", index))).alias(name)
             for index, name in enumerate(extra_cells)
@@ -214,14 +214,13 @@ def date_warnings(rows: DataFrame, examples: int = 10) -> DataFrame:
         return F.slice(F.sort_array(row_nos), 1, examples)
 
     # Row numbers are listed per block, and only the first blocks can hold the first rows.
+    blocks = Window.partitionBy("file_id", "reason").orderBy("block")
     per_block = (
         rows.select("file_id", "origin", "row_no", reason.alias("reason"))
         .where(F.col("reason").isNotNull())
         .groupBy("file_id", "reason", "origin", row_block().alias("block"))
         .agg(F.count("*").alias("rows"), first_few(F.collect_list("row_no")).alias("row_nos"))
-        .withColumn(
-            "block_no", F.row_number().over(Window.partitionBy("file_id", "reason").orderBy("block"))
-        )
+        .withColumn("block_no", F.row_number().over(blocks))
     )
     leading = F.flatten(F.collect_list(F.when(F.col("block_no") <= examples, F.col("row_nos"))))
     listed = F.array_join(first_few(leading).cast("array<string>"), ", ")

@@ -120,7 +120,7 @@ class Journeys:
         numbered = self.movements(*lead_columns, leads=leads).annotate(
             step=Position(), seq=RunningCount("is_change"), **measures
         )
-        return numbered.rows.withColumn("seq", F.when(F.col("is_change"), F.col("seq")).otherwise(0))
+        return numbered.rows.withColumn("seq", F.expr("if(is_change, seq, 0)"))
 
     @cached_property
     def _stage_events(self) -> DataFrame:
@@ -175,11 +175,13 @@ class Journeys:
         is_change = F.col("is_change")
         counted = is_change & happened_by("event_ts", cutoff)
         entered = _place("to_funnel_id", "to_status_id")
-        started_in = F.when(is_change, _place("from_funnel_id", "from_status_id")).otherwise(entered)
+        left = _place("from_funnel_id", "from_status_id")
+        started_in = F.when(is_change, left).otherwise(entered)
+        change = F.struct(*self.order, entered.alias("place"))
         won = self._is_won("to_funnel_id", "to_status_id")
         per_lead = events.groupBy("lead_id").agg(
             F.min(F.struct(is_change, *self.order, started_in.alias("place"))).alias("opening"),
-            F.max(F.when(counted, F.struct(*self.order, entered.alias("place")))).alias("last_change"),
+            F.max(F.when(counted, change)).alias("last_change"),
             F.count_if(counted).alias("changes"),
             F.min(F.when(counted, F.col("event_ts"))).alias("first_change"),
             F.min(F.when(counted & won, F.col("event_ts"))).alias("first_won_change"),

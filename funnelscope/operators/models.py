@@ -14,6 +14,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from funnelscope.functions.columns import sum_if
 from funnelscope.functions.numbers import money
 from funnelscope.functions.text import fold
 from funnelscope.functions.times import SECONDS_PER_DAY, day_of, moment, seconds_between
@@ -37,7 +38,9 @@ _AMOUNTS = ("capacity", "deductions", "pay")
 _PRIOR_LEADS = 5
 
 
-def score_win_propensity(leads: DataFrame, last_train_day: date, within_days: int = 10) -> DataFrame:
+def score_win_propensity(
+    leads: DataFrame, last_train_day: date, within_days: int = 10
+) -> DataFrame:
     """Each lead's chance of being won within some days of its intake, by logistic regression.
 
     Leads that came in up to ``last_train_day`` are learned from; later ones are held out.
@@ -103,7 +106,8 @@ def _predict(
         return examples.withColumn("predicted", F.lit(without_training).cast("double"))
 
     flags = {f"{name}_missing": F.isnull(name).cast("double") for name in _AMOUNTS}
-    filled = examples.withColumns(flags).fillna({n: mean or 0.0 for n, mean in zip(_AMOUNTS, means)})
+    stand_ins = {name: mean or 0.0 for name, mean in zip(_AMOUNTS, means)}
+    filled = examples.withColumns(flags).fillna(stand_ins)
     codes, vectors = ["origin_code", "status_code"], ["origins", "statuses"]
     pipeline = Pipeline(
         stages=[
@@ -111,11 +115,14 @@ def _predict(
             OneHotEncoder(inputCols=codes, outputCols=vectors),
             # Lenders are typed by hand, so there is no bounded list of them to index.
             FeatureHasher(inputCols=["lender"], outputCol="lenders", numFeatures=64),
-            VectorAssembler(inputCols=[*_AMOUNTS, *flags, *vectors, "lenders"], outputCol="features"),
+            VectorAssembler(
+                inputCols=[*_AMOUNTS, *flags, *vectors, "lenders"], outputCol="features"
+            ),
             estimator(_PRIOR_LEADS / size),
         ]
     )
-    return pipeline.fit(filled.where(is_training)).transform(filled).withColumn("predicted", prediction())
+    model = pipeline.fit(filled.where(is_training))
+    return model.transform(filled).withColumn("predicted", prediction())
 
 
 def journey_profiles(movements: OrderedGroups, as_of: datetime) -> DataFrame:
@@ -123,7 +130,7 @@ def journey_profiles(movements: OrderedGroups, as_of: datetime) -> DataFrame:
     rows = movements.annotate(next_ts=Next("event_ts")).rows
     stay = F.greatest(seconds_between("event_ts", F.coalesce("next_ts", moment(as_of))), F.lit(0))
     category, seconds = F.col("stage_category"), F.col("seconds")
-    days = (F.sum(F.when(category == name, seconds).otherwise(0)) / SECONDS_PER_DAY for name in CATEGORIES)
+    days = (sum_if(category == name, seconds) / SECONDS_PER_DAY for name in CATEGORIES)
     return (
         rows.withColumn("seconds", stay)
         .groupBy("lead_id")

@@ -163,7 +163,8 @@ def _plan_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _C
     spacing = round(slice_rows * fraction)
 
     point = F.struct(group.alias("group"), *order)
-    sample = rows.where(group.isin(list(sizes))).select(point.alias("point")).sample(fraction, seed=2)
+    oversized = rows.where(group.isin(list(sizes)))
+    sample = oversized.select(point.alias("point")).sample(fraction, seed=2)
     spaced = F.filter(F.sort_array(F.collect_list("point")), lambda _, n: (n + 1) % spacing == 0)
     chosen = sample.agg(F.slice(spaced, 1, MAX_CUTS).alias("points"))
     points_json = chosen.select(F.to_json("points")).first()[0]
@@ -177,11 +178,12 @@ def _plan_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _C
         for owner in sorted(set(owners))
     }
     is_cut = group.isin(list(slices_by_group))
-    own_slices = constant_map(slices_by_group, "long", "array<int>")[group]
+    own_slice = _points_up_to(point, points, len(owners))
+    all_slices = constant_map(slices_by_group, "long", "array<int>")[group]
     return _Cuts(
         is_cut=is_cut,
-        slice_of_row=F.coalesce(F.when(is_cut, _points_up_to(point, points, len(owners))), F.lit(0)),
-        slices_of_group=F.when(is_cut, own_slices).otherwise(F.array(F.lit(0))),
+        slice_of_row=F.coalesce(F.when(is_cut, own_slice), F.lit(0)),
+        slices_of_group=F.when(is_cut, all_slices).otherwise(F.array(F.lit(0))),
     )
 
 

@@ -20,7 +20,8 @@ from funnelscope.settings import WON
 def find_shared_leads(portfolio: DataFrame, roster: Roster) -> DataFrame:
     """The leads that count for several advisors, through a tie or one name inside another."""
     per_lead = portfolio.groupBy("lead_id").agg(
-        F.collect_list("advisor").alias("advisors"), F.bool_or(F.col("criterion") == TIE).alias("tied")
+        F.collect_list("advisor").alias("advisors"),
+        F.bool_or(F.col("criterion") == TIE).alias("tied"),
     )
     return per_lead.where(F.size("advisors") > 1).select(
         "lead_id",
@@ -31,7 +32,7 @@ def find_shared_leads(portfolio: DataFrame, roster: Roster) -> DataFrame:
 
 
 def find_unlisted_statuses(leads: DataFrame, listed: Sequence[str]) -> DataFrame:
-    """The business statuses on the leads that no report can choose, as spelled, with their leads."""
+    """The leads' business statuses that no report can choose, as spelled, with their counts."""
     ignored = constant(["", *map(fold_of, listed)], "array<string>")
     statuses = F.array_distinct(F.transform(split_values("business_status"), trimmed))
     return (

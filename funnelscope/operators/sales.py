@@ -8,6 +8,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from funnelscope.functions.columns import collect_map
 from funnelscope.functions.labels import TOTAL, day_folder, report_title
 from funnelscope.functions.numbers import MONEY_TOTAL, money_total
 from funnelscope.functions.text import slug
@@ -49,14 +50,14 @@ def calendar(portfolio: DataFrame, period: Period) -> DataFrame:
     """Each advisor's sales on every day of the period, with running and seven-day totals."""
     span = Period(period.start - timedelta(days=6), period.last_day)
     won_on = day_of("first_won_ts")
-    per_day = portfolio.groupBy("advisor", F.when(in_period(won_on, span), won_on).alias("day")).agg(
+    day = F.when(in_period(won_on, span), won_on).alias("day")
+    per_day = portfolio.groupBy("advisor", day).agg(
         F.struct(F.count("*").alias("sales"), F.sum("amount").alias("amount")).alias("sold")
     )
-    by_day = F.collect_list(F.when(F.isnotnull("day"), F.struct("day", "sold")))
     sold = F.col("by_day")[F.col("sale_day")]
     days = (
         per_day.groupBy("advisor")
-        .agg(F.map_from_entries(by_day).alias("by_day"))
+        .agg(collect_map("day", "sold").alias("by_day"))
         .withColumn("sale_day", each_day(F.lit(span.start), F.lit(span.end)))
         .select(
             "advisor",

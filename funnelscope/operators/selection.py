@@ -63,7 +63,8 @@ def select_per_advisor(history: DataFrame, roster: Roster, statement: str) -> Da
         except AnalysisException as error:
             logger.info("running the selection once per advisor: %s", error.getCondition())
             return reduce(DataFrame.unionByName, map(for_advisor, roster.advisors), no_rows)
-        return no_rows.unionByName(rows.drop("advisor").withColumnRenamed("advisor_name", "advisor"))
+        named = rows.drop("advisor").withColumnRenamed("advisor_name", "advisor")
+        return no_rows.unionByName(named)
     finally:
         spark.catalog.dropTempView(view)
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelscope.functions.categories import lead_category
+from funnelscope.functions.columns import sum_if
 from funnelscope.functions.labels import NO_STAGE, or_else, stage_label
 from funnelscope.functions.times import (
     SECONDS_PER_DAY,
@@ -63,10 +64,7 @@ def daily_occupancy(movements: OrderedGroups, period: Period, stall_days: int =
         .count()
         .withColumn("snapshot_day", each_day("from_day", "to_day"))
         .groupBy("snapshot_day", "stage_label")
-        .agg(
-            F.sum("count").alias("leads"),
-            F.sum(F.when(is_stalled, F.col("count")).otherwise(0)).alias("stalled"),
-        )
+        .agg(F.sum("count").alias("leads"), sum_if(is_stalled, F.col("count")).alias("stalled"))
     )
 
 

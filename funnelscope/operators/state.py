@@ -40,7 +40,15 @@ STATE_COLUMNS = (
 )
 
 # The columns of a history that are read from a lead's last row, where the history has them.
-_FROM_LAST_ROW = ("funnel", "stage", "created_ts", "ruling_raw", "ruling_date", "amount", "loss_reason")
+_FROM_LAST_ROW = (
+    "funnel",
+    "stage",
+    "created_ts",
+    "ruling_raw",
+    "ruling_date",
+    "amount",
+    "loss_reason",
+)
 
 
 def with_state(summary: DataFrame, as_of: datetime, rules: BusinessRules) -> DataFrame:
@@ -104,7 +112,8 @@ def summarise_history(
 
 def current_stages(state: DataFrame, rules: BusinessRules) -> DataFrame:
     """Each stage that leads are in, its category and whether that is only the default."""
-    counts = state.groupBy(or_else("stage", NO_STAGE).alias("stage")).agg(F.count("*").alias("leads"))
+    stage = or_else("stage", NO_STAGE).alias("stage")
+    counts = state.groupBy(stage).agg(F.count("*").alias("leads"))
     return counts.withColumn("category", stage_category("stage", rules)).select(
         "stage",
         category_no("category").alias("category_no"),

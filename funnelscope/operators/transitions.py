@@ -33,7 +33,7 @@ def stays(movements: OrderedGroups) -> DataFrame:
 
 
 def transition_statistics(finished_stays: DataFrame) -> DataFrame:
-    """Per pair of stages: transitions, leads, share, and the exact mean, median and 90th percentile.
+    """Per pair of stages: transitions, leads, share, and the exact mean, median and p90 time.
 
     The percentiles come from a histogram of whole seconds, whose size is bounded by the time that
     the data spans and not by the number of transitions.
@@ -56,7 +56,8 @@ def transition_statistics(finished_stays: DataFrame) -> DataFrame:
     )
 
     def percentile(percent: int) -> Column:
-        return F.min(F.when(F.col("at_or_below") * 100 >= F.col("total") * percent, F.col("seconds")))
+        covers = F.col("at_or_below") * 100 >= F.col("total") * percent
+        return F.min(F.when(covers, F.col("seconds")))
 
     all_seconds = F.sum(F.col("seconds").cast("decimal(18,0)") * F.col("stays")).cast("double")
     statistics = ranked.groupBy(*pair).agg(
@@ -67,9 +68,8 @@ def transition_statistics(finished_stays: DataFrame) -> DataFrame:
         percentile(90).alias("p90_seconds"),
     )
     share = F.col("transitions") / F.sum("transitions").over(Window.partitionBy("from_label"))
-    return statistics.select(
-        *pair, "transitions", "leads", share.alias("share"), "mean_seconds", "median_seconds", "p90_seconds"
-    )
+    durations = ("mean_seconds", "median_seconds", "p90_seconds")
+    return statistics.select(*pair, "transitions", "leads", share.alias("share"), *durations)
 
 
 def dwell_quantiles(finished_stays: DataFrame, accuracy: int = 2_000) -> DataFrame:
@@ -94,7 +94,9 @@ def visit_counts(movements: OrderedGroups) -> DataFrame:
         )
     )
     rows = labelled.annotate(
-        wins_so_far=RunningCount("is_win"), next_is_win=Next("is_win"), next_label=Next("stage_label")
+        wins_so_far=RunningCount("is_win"),
+        next_is_win=Next("is_win"),
+        next_label=Next("stage_label"),
     ).rows
     onward = F.when(~F.col("next_is_win"), F.col("next_label")).alias("next_label")
     return (
@@ -139,7 +141,10 @@ def win_chances(visits: DataFrame, max_direct_stages: int = MAX_DIRECT_STAGES) -
     # Rounding must not give a chance to a stage from which no win can be reached.
     solved[:, 0] = np.where(_can_reach(direct[:, 0] > 0, onward > 0), solved[:, 0].clip(0, 1), 0)
 
-    rows = [dict(zip(first_step.columns, (*stage[:2], *x))) for stage, x in zip(stages, solved.tolist())]
+    rows = [
+        {**stage.asDict(), "win_probability": chance, "expected_moves": moves_left}
+        for stage, (chance, moves_left) in zip(stages, solved.tolist())
+    ]
     table = constant(rows, f"array<{first_step.schema.simpleString()}>")
     return visits.sparkSession.range(1).select(F.inline(table))
 

@@ -125,7 +125,9 @@ def describe_cohort(version: Version) -> DataFrame:
     )
 
 
-def write_extracts(admitted: DataFrame, sources: Sequence[SourceRules], version: Version) -> DataFrame:
+def write_extracts(
+    admitted: DataFrame, sources: Sequence[SourceRules], version: Version
+) -> DataFrame:
     """Write one table per source, with a column per output header, in day order.
 
     Args:

@@ -67,7 +67,8 @@ def stage_history(warehouse: Warehouse, outputs: Outputs, details: bool = True)
         warehouse.spark, counts.first, write_history, write_audit
     )
 
-    objections = [f"the alias {alias} names no funnel" for alias in warehouse.catalog.unknown_aliases]
+    unknown_aliases = warehouse.catalog.unknown_aliases
+    objections = [f"the alias {alias} names no funnel" for alias in unknown_aliases]
     if not warehouse.roster.advisors:
         objections.append("the roster of advisors is empty")
     if not movements:

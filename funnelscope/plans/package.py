@@ -40,7 +40,11 @@ def with_route(leads: DataFrame, steps: DataFrame, keys: Sequence[str] = ("lead_
 
 
 def write_advisor_tables(
-    draft: Version, portfolio: DataFrame, steps: DataFrame, as_of: datetime, within: Sequence[str] = ()
+    draft: Version,
+    portfolio: DataFrame,
+    steps: DataFrame,
+    as_of: datetime,
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """Write summary, state and timeline, each with a folder per advisor who has leads.
 

@@ -91,7 +91,8 @@ class PeriodRun:
         rows = []
         for job, dataset in self._datasets().items():
             version = dataset.current()
-            table = version.read(JOB_TABLES[job], _LEADS) if version else empty_table(dataset.spark, _LEADS)
+            nothing = empty_table(dataset.spark, _LEADS)
+            table = version.read(JOB_TABLES[job], _LEADS) if version else nothing
             rows.append(
                 _counts(table).select(
                     F.lit(job).alias("job"),

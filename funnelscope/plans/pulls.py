@@ -25,7 +25,8 @@ _EVENT_COLUMNS = ("event_id", "event_type", "lead_id", "event_ts", *STAGE_ID_COL
 def validate_pages(pages: DataFrame, dataset: Dataset) -> Version:
     """Publish every page's verdict, and quarantine the bad pages with their bodies."""
     is_bad = F.col("verdict").isin(*QUARANTINED_VERDICTS)
-    checked = materialize(check_pages(pages).withColumn("body", F.when(is_bad, F.col("body"))), "pages")
+    evidence = F.when(is_bad, F.col("body"))
+    checked = materialize(check_pages(pages).withColumn("body", evidence), "pages")
     verdicts = checked.select("page_id", "entity", "verdict", "item_count", "has_next")
     bad = checked.where(is_bad).drop("item_count", "has_next")
     draft = dataset.draft()
@@ -39,7 +40,8 @@ def validate_pages(pages: DataFrame, dataset: Dataset) -> Version:
 
 def _known_ids(pulled: DataFrame, stored: DataFrame) -> DataFrame:
     """The event ids of ``pulled`` that ``stored`` has. For a small pull this is a mere scan."""
-    return stored.select("event_id").join(pulled.select("event_id"), "event_id", "left_semi").distinct()
+    known = stored.join(pulled.select("event_id"), "event_id", "left_semi")
+    return known.select("event_id").distinct()
 
 
 def ingest_event_pages(pages: DataFrame, feed: DataFrame, dataset: Dataset) -> Version:
@@ -95,7 +97,8 @@ class CardTable:
         merge_no = tables.facts.get("merge_no", 0) + 1
         pull = Pull(pages.where("entity = 'leads'"), tables.draft)
         winners = with_mailbox(_newer_cards(pull, tables.read("cards"), rules), users)
-        tables.upsert("cards", winners.select(*self._COLUMNS, "is_new", F.lit(merge_no).alias("merge_no")))
+        merged = winners.select(*self._COLUMNS, "is_new", F.lit(merge_no).alias("merge_no"))
+        tables.upsert("cards", merged)
         return tables.commit(merge_no=merge_no)
 
     def read(self) -> DataFrame:
@@ -143,7 +146,9 @@ class MovementTable:
         ),
     }
 
-    def __init__(self, dataset: Dataset, cards: DataFrame, events: DataFrame, catalog: Catalog) -> None:
+    def __init__(
+        self, dataset: Dataset, cards: DataFrame, events: DataFrame, catalog: Catalog
+    ) -> None:
         self.dataset = dataset
         self._cards = cards.select(*self._CARD_COLUMNS)
         self._events = events.select(*_EVENT_COLUMNS, "feed_no")

@@ -105,7 +105,7 @@ def stage_reports(
         lambda: package.write_advisor_tables(draft, portfolio, steps, as_of),
         lambda: _write_general_tables(draft, portfolio, day, settings.description, rules),
         lambda: draft.report("warnings/without_history", without_history, "leads without history"),
-        lambda: draft.report("warnings/unlisted_statuses", unlisted, "statuses that are not listed"),
+        lambda: draft.report("warnings/unlisted_statuses", unlisted, "unlisted statuses"),
         lambda: package.warn_of_unclassified_stages(draft, portfolio, rules),
         lambda: package.warn_of_shared_leads(draft, portfolio),
     )

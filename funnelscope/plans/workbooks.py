@@ -45,11 +45,11 @@ def ingest_workbooks(landing: Dataset, sources: Sequence[SourceRules], target: D
     parsed = materialize(
         workbooks.parse_files(landing.folder / LANDING_FOLDER, files, sources), "workbooks"
     )
-    rows = workbooks.usable_rows(parsed)
+    rows, unusable = workbooks.usable_rows(parsed), workbooks.unusable_files(parsed)
     draft = target.draft()
     quarantined, *_ = run_together(
         target.spark,
-        lambda: draft.report("quarantine/files", workbooks.unusable_files(parsed), "unusable workbooks"),
+        lambda: draft.report("quarantine/files", unusable, "unusable workbooks"),
         lambda: draft.write(SHEET_ROWS, rows),
         lambda: draft.write(CELLS, workbooks.cell_table(rows)),
     )

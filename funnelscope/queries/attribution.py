@@ -84,11 +84,12 @@ def custom_advisor_selection(
     model = period_model(spark, data_dir)
     rows = history_rows(model.crm.journeys(model.kept)).select(*HISTORY_COLUMNS)
     selected = select_per_advisor(materialize(rows, "history"), model.warehouse.roster, statement)
-    return as_int(selected.select("advisor", "lead_id", "step", "event_ts", "funnel", "stage"), "step")
+    columns = ("advisor", "lead_id", "step", "event_ts", "funnel", "stage")
+    return as_int(selected.select(*columns), "step")
 
 
 def filtered_history_at_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history at the period's close, for the first two statuses and rulings in its second half."""
+    """The history at the cutoff, for the first two statuses and the period's later rulings."""
     model = period_model(spark, data_dir)
     chosen = model.kept.where(
         attribution.has_status(model.warehouse.business_statuses[:2])

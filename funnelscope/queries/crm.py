@@ -41,7 +41,8 @@ def lead_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 def card_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the history of card values that repeated fetches reveal, and return it."""
     crm = crm_model(spark, data_dir)
-    versions = cards.version_cards(crm.fetches, crm.warehouse.table("crm_users"), crm.warehouse.rules)
+    users = crm.warehouse.table("crm_users")
+    versions = cards.version_cards(crm.fetches, users, crm.warehouse.rules)
     draft = new_dataset(spark, "card-versions").draft()
     stored = draft.write("card_versions", versions)
     draft.publish("card_versions")

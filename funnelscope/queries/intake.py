@@ -19,7 +19,8 @@ def sheet_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     sheet_rows = Warehouse(spark, data_dir).table("sheet_rows")
     described = materialize(sheets.describe_sheets(sheet_rows), "sheets")
     draft = new_dataset(spark, "sheets").draft()
-    draft.publish(empty=draft.report("empty_sheets", sheets.empty_sheets(described), "empty sheets"))
+    draft.report("empty_sheets", sheets.empty_sheets(described), "empty sheets")
+    draft.publish()
     return sheets.named_cells(sheet_rows, described)
 
 
@@ -65,7 +66,8 @@ def intake_date_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
 def workbook_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the last good download of each workbook, and return the state of each file."""
     downloads = Warehouse(spark, data_dir).table("workbook_files")
-    return workbooks.refresh_workbooks(downloads, new_dataset(spark, "landing")).read(workbooks.FILES)
+    version = workbooks.refresh_workbooks(downloads, new_dataset(spark, "landing"))
+    return version.read(workbooks.FILES)
 
 
 def _ingested_workbooks(warehouse: Warehouse) -> Version:

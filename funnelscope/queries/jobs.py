@@ -111,7 +111,9 @@ def report_package_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
             settings = ReportSettings(prefix, chosen, as_of=AS_OF)
             stage_reports(warehouse, outputs, settings, allow_empty=True).publish()
 
-    run_together(spark, lambda: publish("solo_", statuses), lambda: publish("resto_", statuses[:-1]))
+    run_together(
+        spark, lambda: publish("solo_", statuses), lambda: publish("resto_", statuses[:-1])
+    )
     publish("solo_", statuses[-1:])
 
     schema = "advisor string, won boolean, advisor_slug string"

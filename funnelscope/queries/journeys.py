@@ -77,4 +77,5 @@ def tag_search(spark: SparkSession, data_dir: str, text: str = "Rene Zarviñones
     """The movements of the leads whose tags contain ``text``, ignoring case and accents."""
     crm = crm_model(spark, data_dir)
     steps = crm.journeys(crm.cards.where(has_tag_text(text))).steps()
-    return as_int(steps.select("lead_id", "step", "event_ts", "funnel", "prev_stage", "stage"), "step")
+    columns = ("lead_id", "step", "event_ts", "funnel", "prev_stage", "stage")
+    return as_int(steps.select(*columns), "step")

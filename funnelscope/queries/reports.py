@@ -38,10 +38,9 @@ def lead_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reported lead with its state and whole route, placed by advisor rank and lead."""
     model = period_model(spark, data_dir)
     values = [name for name in listings.DETAIL_COLUMNS if name != "route"]
-    portfolio = materialize(
-        model.portfolio().select("advisor", "lead_id", "opened_ts", "opened_in", *values), "portfolio"
-    )
-    leads = portfolio.select("lead_id", "opened_ts", "opened_in").distinct()
+    creation = ("lead_id", "opened_ts", "opened_in")
+    portfolio = materialize(model.portfolio().select("advisor", *creation, *values), "portfolio")
+    leads = portfolio.select(*creation).distinct()
     lead_routes = routes(model.crm.journeys().steps(leads=leads)).drop("movements")
     ranking = effectiveness.advisor_effectiveness(portfolio, model.warehouse.rules)
     return (

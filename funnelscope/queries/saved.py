@@ -45,9 +45,8 @@ def consolidate_saved_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def advisor_reports_from_saved_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each advisor's report from each saved history and return its state rows."""
     warehouse = Warehouse(spark, data_dir)
-    state = saved.report_from_histories(
-        warehouse.table("saved_sheets"), warehouse.roster, new_dataset(spark, "reports"), QUARTER_END
-    )
+    saved_sheets, target = warehouse.table("saved_sheets"), new_dataset(spark, "reports")
+    state = saved.report_from_histories(saved_sheets, warehouse.roster, target, QUARTER_END)
     return state.select(
         "file_id",
         "advisor",

@@ -19,7 +19,8 @@ _HELPERS = {
     "written_time": r"""CASE WHEN regexp_full_match(trimmed(v),
             '\d\d?/\d\d?/\d{4}( \d\d?:\d\d?(:\d\d?)?)?|\d{4}-\d\d?-\d\d?( \d\d?:\d\d?:\d\d?)?')
         THEN try_strptime(trimmed(v),
-            ['%d/%m/%Y', '%d/%m/%Y %H:%M', '%d/%m/%Y %H:%M:%S', '%Y-%m-%d', '%Y-%m-%d %H:%M:%S']) END""",
+            ['%d/%m/%Y', '%d/%m/%Y %H:%M', '%d/%m/%Y %H:%M:%S',
+             '%Y-%m-%d', '%Y-%m-%d %H:%M:%S']) END""",
     "folded": f"trim(regexp_replace(lower(strip_accents(coalesce(v, ''))), '{_SPACE}+', ' ', 'g'))",
     "trimmed": f"regexp_replace(v, '^{_SPACE}+|{_SPACE}+$', '', 'g')",
     "local_time": "make_timestamp((v - 6 * 3600) * 1000000)",
@@ -27,7 +28,7 @@ _HELPERS = {
     "whole_number": r"try_cast(regexp_extract(v, '^([+-]?\d+)(\.\d+)?$', 1) AS BIGINT)",
     "money": r"""try_cast(regexp_extract(regexp_replace(v, '[$, ]', '', 'g'), '^[+-]?\d+(\.\d+)?$')
         AS DECIMAL(18, 2))""",
-    "json_integer": "CASE WHEN json_type(v) IN ('BIGINT', 'UBIGINT') THEN try_cast(v AS BIGINT) END",
+    "json_integer": "if(json_type(v) IN ('BIGINT', 'UBIGINT'), try_cast(v AS BIGINT), NULL)",
     "valid_json": "(CASE WHEN json_valid(v) THEN v END)::JSON",
 }
 
@@ -55,6 +56,7 @@ def _inline_helpers(text: str) -> str:
         while depth:
             depth += {"(": 1, ")": -1}.get(text[end], 0)
             end += 1
-        applied = f"list_transform([{text[call.end() : end - 1]}], lambda v: {_HELPERS[call[1]]})[1]"
+        argument = text[call.end() : end - 1]
+        applied = f"list_transform([{argument}], lambda v: {_HELPERS[call[1]]})[1]"
         text = text[: call.start()] + applied + text[end:]
     return text

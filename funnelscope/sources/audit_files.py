@@ -19,6 +19,7 @@ from funnelscope.sources.store import Version
 _ANOMALIES = "audit/anomalies"
 _TAG_DATES = "audit/tag_dates"
 _DIGEST = "audit/digest"
+_DIGEST_LINES = "audit/digest_lines"
 
 _SCHEMAS = {
     _ANOMALIES: "lead_id long, owner string, criterion string, ruling_date date, kind string",
@@ -50,8 +51,9 @@ class AuditFiles:
 
     def write_digest(self) -> DataFrame:
         """Write the stored anomalies as UTF-8 text, in file name order, and return its lines."""
-        lines = self.version.write(f"{_DIGEST}_lines", digest_lines(self.anomalies(), self.tag_dates()))
-        self.version.write(_DIGEST, lines.orderBy("section_no", "line_no").select("line"), form="text")
+        lines = self.version.write(_DIGEST_LINES, digest_lines(self.anomalies(), self.tag_dates()))
+        text = lines.orderBy("section_no", "line_no").select("line")
+        self.version.write(_DIGEST, text, form="text")
         return lines
 
     def anomalies(self) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelscope.functions.columns import with_columns_once
 from funnelscope.functions.payloads import whole_json
 from funnelscope.operators.ordered import last_per_key
 from funnelscope.session import materialize
+from funnelscope.sources.schemas import CUSTOM_FIELDS, STATUSES
 from funnelscope.sources.store import Version
 
 QUARANTINED_VERDICTS = ("failed", "malformed", "no_list")
@@ -22,11 +23,13 @@ _ITEM_SCHEMAS = {
     "leads": """
         id long, created_at long, responsible_user_id long, pipeline_id long, status_id long,
         custom_fields_values array<struct<
-            field_name:string, field_type:string, values:array<struct<value:variant,number:string>>>>,
+            field_name:string, field_type:string,
+            values:array<struct<value:variant,number:string>>>>,
         _embedded struct<tags:array<struct<name:string>>>""",
     "users": "id long, name string",
     "pipelines": """
-        id long, name string, _embedded struct<statuses:array<struct<id:long,name:string,sort:int>>>""",
+        id long, name string,
+        _embedded struct<statuses:array<struct<id:long,name:string,sort:int>>>""",
 }
 
 # Within valid JSON this can only match a key "value" that holds a number.
@@ -113,16 +116,16 @@ class Pull:
 
     def cards(self) -> DataFrame:
         """Every fetched card, shaped like ``crm_leads``, with its ``page_id`` and ``item_no``."""
+
+        def as_written(entry: Column) -> Column:
+            return F.coalesce(entry["number"], F.to_json(entry["value"]))
+
         fields = F.transform(
             "item.custom_fields_values",
             lambda field: F.struct(
-                field["field_name"].alias("field_name"),
-                field["field_type"].alias("field_type"),
-                F.transform(
-                    field["values"], lambda entry: F.coalesce(entry["number"], F.to_json(entry["value"]))
-                ).alias("field_values"),
+                field["field_name"], field["field_type"], F.transform(field["values"], as_written)
             ),
-        )
+        ).cast(CUSTOM_FIELDS)
         return self._usable_items("leads", "id").select(
             F.col("item.id").alias("lead_id"),
             "item.created_at",
@@ -147,7 +150,7 @@ class Pull:
         funnels = self._usable_items("pipelines", "id", "name").select(
             F.col("item.id").alias("pipeline_id"),
             F.col("item.name").alias("funnel_name"),
-            statuses.cast("array<struct<status_id:long,stage_name:string,sort_no:int>>").alias("statuses"),
+            statuses.cast(STATUSES).alias("statuses"),
             F.struct(*_ARRIVAL).alias("arrival"),
         )
         catalog_no = F.row_number().over(Window.orderBy("arrival")).alias("catalog_no")

@@ -182,7 +182,8 @@ def load_states(saved_sheets: DataFrame, files: DataFrame, rules: BusinessRules)
         _place_of("won", STATE_HEADERS).isNotNull().alias("has_flag"),
         *_typed_columns(STATE_HEADERS),
     )
-    won = F.when(F.col("has_flag"), F.col("won").eqNullSafe("TRUE")).otherwise(F.col("category") == WON)
+    flagged = F.col("won").eqNullSafe("TRUE")
+    won = F.when(F.col("has_flag"), flagged).otherwise(F.col("category") == WON)
     return (
         rows.withColumn("stage_category", stage_category("stage", rules))
         .withColumn("category", lead_category("stage_category", "loss_reason", rules))

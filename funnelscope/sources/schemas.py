@@ -4,6 +4,8 @@ _CELLS = "array<struct<kind:string,text:string>>"
 
 CUSTOM_FIELDS = "array<struct<field_name:string,field_type:string,field_values:array<string>>>"
 
+STATUSES = "array<struct<status_id:long,stage_name:string,sort_no:int>>"
+
 TABLE_SCHEMAS = {
     # Tables that grow with the business.
     "crm_events": """
@@ -23,9 +25,7 @@ TABLE_SCHEMAS = {
         file_id long, folder string, file_name string, sheet string, row_no long, cells {_CELLS}""",
     # Tables that describe the business.
     "crm_users": "user_id long, user_name string",
-    "crm_funnels": """
-        pipeline_id long, catalog_no int, funnel_name string,
-        statuses array<struct<status_id:long,stage_name:string,sort_no:int>>""",
+    "crm_funnels": f"pipeline_id long, catalog_no int, funnel_name string, statuses {STATUSES}",
     "funnel_aliases": "alias_no int, funnel_alias string, pipeline_id long",
     "advisors": "advisor string, advisor_no int",
     "business_statuses": "status_no int, business_status string",

@@ -99,7 +99,8 @@ class UpsertTables:
     def _write(self, name: str, rows: DataFrame, replacing: DataFrame | None) -> DataFrame:
         table = self._tables[name]
         shaped = empty_table(rows.sparkSession, table.schema).unionByName(rows)
-        layer = shaped.withColumns({"_is_row": F.lit(True), "_claims_key": F.lit(replacing is None)})
+        claims_key = F.lit(replacing is None)
+        layer = shaped.withColumns({"_is_row": F.lit(True), "_claims_key": claims_key})
         if replacing is not None:
             claims = replacing.withColumns({"_is_row": F.lit(False), "_claims_key": F.lit(True)})
             layer = layer.unionByName(claims, allowMissingColumns=True)

@@ -62,10 +62,11 @@ def file_status(judged: DataFrame) -> DataFrame:
     """Per file name: its downloads, the last good one, and whether a later one failed."""
     is_good = F.isnull("rejection")
     good_order = F.when(is_good, _download_order())
+    of_stored_file = ("download_id", "origin", "size_bytes")
     return judged.groupBy("file_name").agg(
         F.count("*").alias("downloads"),
         F.count("rejection").alias("rejected"),
-        *(F.max_by(name, good_order).alias(name) for name in ("download_id", "origin", "size_bytes")),
+        *(F.max_by(name, good_order).alias(name) for name in of_stored_file),
         F.max_by(~is_good, _download_order()).alias("stale"),
     )
 
@@ -142,13 +143,14 @@ def unusable_files(parsed: DataFrame) -> DataFrame:
 
 def usable_rows(parsed: DataFrame) -> DataFrame:
     """The rows of the files that could be read to the end."""
-    return parsed.join(unusable_files(parsed).select("file_id"), "file_id", "left_anti").drop("problem")
+    unusable = unusable_files(parsed).select("file_id")
+    return parsed.join(unusable, "file_id", "left_anti").drop("problem")
 
 
 def cell_table(rows: DataFrame) -> DataFrame:
     """One row per cell that has a value, with its address."""
-    cells = rows.select("*", F.posexplode("cells").alias("index", "cell")).where(F.isnotnull("cell"))
-    return cells.select(
+    cells = rows.select("*", F.posexplode("cells").alias("index", "cell"))
+    return cells.where(F.isnotnull("cell")).select(
         F.col("file_id").alias("download_id"),
         "origin",
         "row_no",

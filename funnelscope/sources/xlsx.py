@@ -40,7 +40,7 @@ def read_rows(content: bytes, sheet: str) -> Iterator[tuple[int, list[dict[str,
     """
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         sheet_part, strings_part = _locate_parts(archive, sheet)
-        strings = [_text(item) for item in _stream(archive, strings_part, "si")] if strings_part else []
+        strings = list(map(_text, _stream(archive, strings_part, "si"))) if strings_part else []
         row_no = 0
         for row in _stream(archive, sheet_part, "row"):
             row_no = int(row.get("r", row_no + 1))

@@ -27,7 +27,8 @@ def replay(archive: DataFrame, arrival: str, job: StreamJob, batches: int = 4) -
 
     shares = [number / batches for number in range(1, batches)]
     bounds = archive.agg(F.percentile_approx(arrival, shares, 100)).scalar()
-    batch = sum((F.col(arrival) > bounds[index]).cast("int") for index in range(len(shares)))
+    passed = ((F.col(arrival) > bounds[index]).cast("int") for index in range(len(shares)))
+    batch = sum(passed, F.lit(0))
     archive.withColumn("batch", batch).write.partitionBy("batch").parquet(waiting.uri)
 
     deliveries = [f"batch={number}" for number in range(batches)]

@@ -115,9 +115,8 @@ class IdleAlerts(UpsertJob):
             )
         )
         category = self.warehouse.catalog.stage_category("last.to_funnel_id", "last.to_status_id")
-        return slots.select(
-            "lead_id", "slot", "first_ts", "last.event_ts", "last.event_id", category.alias("category")
-        )
+        kept = ("lead_id", "slot", "first_ts", "last.event_ts", "last.event_id")
+        return slots.select(*kept, category.alias("category"))
 
     def _apply(self, changes: DataFrame, stored: UpsertTables) -> None:
         slots = stored.upsert("slots", changes)
@@ -148,7 +147,9 @@ class TagResponse(UpsertJob):
 
     tables = {
         # Taggings, and the seconds in which leads changed stage (without event or advisor).
-        "signals": KeyedTable("lead_id long, event_ts timestamp_ntz, event_id string, advisor string"),
+        "signals": KeyedTable(
+            "lead_id long, event_ts timestamp_ntz, event_id string, advisor string"
+        ),
         "responses": KeyedTable(
             """
             event_id string, advisor string, lead_id long,
@@ -162,9 +163,10 @@ class TagResponse(UpsertJob):
 
     def _changes(self, feed: DataFrame) -> DataFrame:
         events = type_events(feed)
-        taggings = advisor_taggings(events, self.warehouse.roster).withColumnRenamed("tagged_ts", "event_ts")
+        taggings = advisor_taggings(events, self.warehouse.roster)
         moves = of_type(events, STATUS_CHANGED).select("lead_id", "event_ts")
-        return taggings.unionByName(moves, allowMissingColumns=True)
+        signals = taggings.withColumnRenamed("tagged_ts", "event_ts")
+        return signals.unionByName(moves, allowMissingColumns=True)
 
     def _by_slot(self, signals: DataFrame) -> DataFrame:
         """File a tagging under its slot, and a change also under the slot before."""
@@ -175,7 +177,8 @@ class TagResponse(UpsertJob):
 
     def _apply(self, changes: DataFrame, stored: UpsertTables) -> None:
         keys = ["lead_id", "slot"]
-        touched = self._by_slot(stored.upsert("signals", changes.distinct())).select(*keys).distinct()
+        arrived = stored.upsert("signals", changes.distinct())
+        touched = self._by_slot(arrived).select(*keys).distinct()
         signals = self._by_slot(stored.read("signals")).join(touched, keys, "left_semi")
 
         later_seconds = (

@@ -41,12 +41,15 @@ def _funnel(funnel_id: int, name: str, stages: dict[int, str]) -> dict[str, Any]
         {"status_id": status, "stage_name": stage, "sort_no": status}
         for status, stage in stages.items()
     ]
-    return {"pipeline_id": funnel_id, "catalog_no": funnel_id, "funnel_name": name, "statuses": statuses}
+    return {
+        "pipeline_id": funnel_id, "catalog_no": funnel_id, "funnel_name": name, "statuses": statuses
+    }
 
 
-_SALES_STAGES = ("Nuevo", "Oferta", "Documentación", "CAPTURADO", "Otorgado", "Lead perdido", "ENERO 2027")
+_OPEN_STAGES = {1: "Nuevo", 2: "Oferta", 3: "Documentación", 4: "CAPTURADO"}
+_CLOSED_STAGES = {5: "Otorgado", 6: "Lead perdido", 7: "ENERO 2027", 142: "Leads ganados"}
 FUNNELS = [
-    _funnel(10, "Comercial", {**dict(enumerate(_SALES_STAGES, 1)), 142: "Leads ganados"}),
+    _funnel(10, "Comercial", _OPEN_STAGES | _CLOSED_STAGES),
     _funnel(20, "Cierre", {21: "oferta", 142: "Archivado"}),
 ]
 
@@ -182,7 +185,13 @@ def cell(value: Any) -> dict | None:
 
 def sheet(file_id: int, origin: str, *rows: Sequence[Any], **columns: Any) -> list[dict]:
     return [
-        {"file_id": file_id, "origin": origin, "row_no": number, "cells": list(map(cell, row)), **columns}
+        {
+            "file_id": file_id,
+            "origin": origin,
+            "row_no": number,
+            "cells": list(map(cell, row)),
+            **columns,
+        }
         for number, row in enumerate(rows, 1)
     ]
 
@@ -192,7 +201,9 @@ def intake_of(*leads: int) -> list[dict]:
     return sheet(1, "DESK", DESK_HEADER, *([lead, "Nuevo", "2/9/2026"] for lead in leads))
 
 
-def page(page_id: int, entity: str, items: list | str, status: int | None = 200, fetched="10-12") -> dict:
+def page(
+    page_id: int, entity: str, items: list | str, status: int | None = 200, fetched="10-12"
+) -> dict:
     body = items if isinstance(items, str) else json.dumps({"_embedded": {entity: items}}, indent=1)
     return {
         "page_id": page_id,
@@ -211,7 +222,9 @@ def workbook(sheets: dict[str, str], strings: str = "") -> bytes:
     links += '<Relationship Id="text" Type="x/sharedStrings" Target="strings.xml"/>'
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
-        archive.writestr("xl/workbook.xml", f'<w {space} xmlns:r="r"><sheets>{entries}</sheets></w>')
+        archive.writestr(
+            "xl/workbook.xml", f'<w {space} xmlns:r="r"><sheets>{entries}</sheets></w>'
+        )
         archive.writestr("xl/_rels/workbook.xml.rels", f"<Relationships>{links}</Relationships>")
         archive.writestr("xl/strings.xml", f"<sst {space}>{strings}</sst>")
         for number, rows in enumerate(sheets.values()):
@@ -228,7 +241,10 @@ def table(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:
 
 
 def warehouse(
-    spark: SparkSession, folder: Path, rules: BusinessRules = DEFAULT_RULES, **tables: Iterable[dict]
+    spark: SparkSession,
+    folder: Path,
+    rules: BusinessRules = DEFAULT_RULES,
+    **tables: Iterable[dict],
 ) -> Warehouse:
     """Write a warehouse. Tables that are not given hold the defaults above, or nothing."""
     folder = folder / "data"
@@ -282,6 +298,8 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
             return round(value, 9)
         return tuple(value) if isinstance(value, list) else value
 
-    got, wanted = (Counter(tuple(map(comparable, row)) for row in rows) for rows in (actual, expected))
+    got, wanted = (
+        Counter(tuple(map(comparable, row)) for row in rows) for rows in (actual, expected)
+    )
     unexpected, missing = list(got - wanted), list(wanted - got)
     assert (unexpected[:3], missing[:3]) == ([], [])

@@ -51,7 +51,10 @@ LEADS = {
 def crm(spark, tmp_path_factory):
     cards = [card(lead, *tags, user=user) for lead, (user, tags) in LEADS.items()]
     events = [
-        tagged(lead, day, tag) for lead, (_, tags) in LEADS.items() for tag, day in tags.items() if day
+        tagged(lead, day, tag)
+        for lead, (_, tags) in LEADS.items()
+        for tag, day in tags.items()
+        if day
     ]
     events += [
         tagged(7, "09-02", RENE),

@@ -39,7 +39,9 @@ def _components(pairs):
     for lead, identifier in pairs:
         if identifier is not None:
             holders[identifier].append(lead)
-    while unsettled := [group for group in holders.values() if len({cluster[x] for x in group}) > 1]:
+    while unsettled := [
+        group for group in holders.values() if len({cluster[x] for x in group}) > 1
+    ]:
         for group in unsettled:
             cluster.update(dict.fromkeys(group, min(cluster[lead] for lead in group)))
     sizes = Counter(cluster.values())
@@ -70,7 +72,9 @@ def test_placeholders_link_nobody(spark):
     ]
     schema = "lead_id long, personal_code string, phone string, second_phone string"
     identifiers = clusters.lead_identifiers(spark.createDataFrame(rows, schema), [DESK])
-    assert_same_rows(identifiers.collect(), [(2, "xz0000000000zzx001"), (2, "5512345678"), (3, None)])
+    assert_same_rows(
+        identifiers.collect(), [(2, "xz0000000000zzx001"), (2, "5512345678"), (3, None)]
+    )
 
 
 def test_win_chances_satisfy_their_equations(spark, data_dir, journeys):
@@ -93,7 +97,9 @@ def test_win_chances_satisfy_their_equations(spark, data_dir, journeys):
 @pytest.mark.parametrize("max_direct_stages", [0, 10])
 def test_both_ways_of_solving_the_chain_agree(spark, max_direct_stages):
     counts = [("a", "a", 1, 0), ("a", None, 99, 33), ("b", "a", 4, 0), ("dead end", None, 2, 0)]
-    visits = spark.createDataFrame(counts, "stage_label string, next_label string, visits long, wins long")
+    visits = spark.createDataFrame(
+        counts, "stage_label string, next_label string, visits long, wins long"
+    )
     solved = by_key(transitions.win_chances(visits, max_direct_stages))
     assert solved["a"] == pytest.approx((100, 1 / 3, 34 / 99))
     assert solved["b"] == pytest.approx((4, 1 / 3, 1 + 34 / 99))
@@ -130,7 +136,8 @@ def test_every_runaway_lead_is_found_and_no_quiet_one(spark, data_root):
     for day, lead, day_events, lead_events in sql_rows(data_dir, "daily_lead_events"):
         if (day, lead) in found:
             assert lead_events >= 0.01 * day_events
-            assert found[day, lead] == (day_events, pytest.approx(lead_events, abs=0.01 * day_events))
+            estimate = pytest.approx(lead_events, abs=0.01 * day_events)
+            assert found[day, lead] == (day_events, estimate)
         else:
             assert lead_events < 0.02 * day_events
 
@@ -159,7 +166,7 @@ def test_amount_estimates_beat_the_median_on_held_out_leads(spark, data_dir):
 
 
 def _leads(spark, *rows):
-    schema = "lead_id long, effective_date date, capacity string, status string, amount decimal(18,2)"
+    schema = "lead_id long, effective_date date, capacity string, status string, amount decimal(18)"
     return spark.createDataFrame(rows, schema).selectExpr(
         "*",
         "'DESK' origin",
@@ -197,7 +204,8 @@ def test_segments_are_compact(spark, data_dir, journeys):
     days = np.zeros((len(journeys), len(CATEGORIES)))
     for spent, movements in zip(days, journeys.values()):
         for _, category, start, end in movements:
-            spent[CATEGORIES.index(category)] += max(((end or AS_OF) - start).total_seconds(), 0) / 86_400
+            seconds = max(((end or AS_OF) - start).total_seconds(), 0)
+            spent[CATEGORIES.index(category)] += seconds / 86_400
     total_days, segments = np.array([assigned[lead] for lead in journeys]).T
     assert total_days == pytest.approx(days.sum(axis=1))
 

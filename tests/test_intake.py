@@ -66,11 +66,14 @@ def published(spark, sheet_rows, tmp_path_factory):
 
 def _publish(spark, folder, rows, period=PERIOD):
     sheet_rows = table(spark, "sheet_rows", rows)
-    return stage_cohort(sheet_rows, SOURCES, period, Dataset(spark, folder), details=False).publish()
+    dataset = Dataset(spark, folder)
+    return stage_cohort(sheet_rows, SOURCES, period, dataset, details=False).publish()
 
 
 def test_rows_are_padded_and_cut_to_the_header(spark):
-    rows = table(spark, "sheet_rows", sheet(1, "DESK", [], ["a", None, "a", " "], [" "], [1, "", 3, 4]))
+    rows = table(
+        spark, "sheet_rows", sheet(1, "DESK", [], ["a", None, "a", " "], [" "], [1, "", 3, 4])
+    )
     cells = sheets.named_cells(rows, sheets.describe_sheets(rows)).drop("file_id")
     assert by_key(cells, keys=2) == {
         (3, 1): ("a", "text", " "),
@@ -145,7 +148,8 @@ def test_a_manifest_lapses_when_its_data_is_replaced(spark, tmp_path, published,
     assert tuple(describe_cohort(version).first()) == ("manifest", PERIOD.start, PERIOD.end, 5)
 
     load_cohort(published).write.mode("overwrite").parquet(version.path(COHORT).uri)
-    assert tuple(describe_cohort(version).first()) == ("data", date(2026, 8, 20), date(2026, 9, 9), 5)
+    span = (date(2026, 8, 20), date(2026, 9, 9))
+    assert tuple(describe_cohort(version).first()) == ("data", *span, 5)
 
     undated = load_cohort(published).where("intake_ts IS NULL")
     undated.write.mode("overwrite").parquet(version.path(COHORT).uri)

@@ -94,7 +94,9 @@ def test_the_creation_row_takes_the_best_evidence_there_is(steps):
 
 
 def test_stages_are_looked_up_in_their_funnel_first(steps):
-    changes = steps.where("lead_id IN (2, 3) AND seq > 0").select("lead_id", "seq", "funnel", "stage")
+    changes = steps.where("lead_id IN (2, 3) AND seq > 0").select(
+        "lead_id", "seq", "funnel", "stage"
+    )
     assert by_key(changes, keys=2) == {
         (2, 1): ("Cierre", "Archivado"),
         (3, 1): (None, "Leads ganados"),
@@ -142,7 +144,9 @@ def test_texts_are_whole_however_many_parts_they_are_built_from(steps, monkeypat
         "VENTAS → Cierre (04/09/2026 00:00); Cierre → VENTAS (29/09/2026 23:59)",
     )
     one_origin = steps.selectExpr("*", "'all' AS origin")
-    levels = conversion.milestone_conversion(one_origin, ["GANADOS", "OFERTA", "GANADOS", "BIMESTRE"])
+    levels = conversion.milestone_conversion(
+        one_origin, ["GANADOS", "OFERTA", "GANADOS", "BIMESTRE"]
+    )
     assert by_key(levels, "level", "leads") == {0: 7, 1: 3, 2: 1, 3: 1, 4: 0}
 
 
@@ -182,16 +186,16 @@ def test_the_last_entry_of_a_field_wins_and_extra_fields_are_carried(spark):
     fetches = table(spark, "crm_leads", [card(1, ruling="2026-9-3", amount="mil", fields=fields)])
     decoded = cards.decode_cards(fetches, rules).first()
     assert (decoded.business_status, decoded.fee, decoded.term) == (None, Decimal(15), None)
-    assert (decoded.ruling_date, decoded.amount_raw, decoded.amount) == (date(2026, 9, 3), "mil", None)
+    assert (decoded.amount_raw, decoded.amount) == ("mil", None)
+    assert decoded.ruling_date == date(2026, 9, 3)
 
 
 def test_values_that_return_start_a_new_card_version(spark, crm):
     amounts = {"09-01": None, "09-02": None, "09-03": "5", "09-04": "5.00", "09-05": None}
     fetches = [card(1, fetched=day, amount=amount) for day, amount in amounts.items()]
+    repeated, users = table(spark, "crm_leads", fetches[::-1] * 2), crm.warehouse.table("crm_users")
     with groups_cut_at(spark, 1):
-        versions = cards.version_cards(
-            table(spark, "crm_leads", fetches[::-1] * 2), crm.warehouse.table("crm_users"), DEFAULT_RULES
-        )
+        versions = cards.version_cards(repeated, users, DEFAULT_RULES)
     assert by_key(versions, "version_no", "valid_from", "valid_to", "amount") == {
         1: (at("09-01"), at("09-03"), None),
         2: (at("09-03"), at("09-05"), Decimal(5)),

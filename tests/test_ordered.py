@@ -96,7 +96,9 @@ def test_results_stay_exact_when_the_cut_points_run_out(spark, monkeypatch):
     monkeypatch.setattr(ordered, "MAX_CUTS", 4)
     rows = _rows()
     with groups_cut_at(spark, 2):
-        placed = ordered.numbered(spark.createDataFrame(rows, SCHEMA), ["key"], ["second", "tie"], "n")
+        placed = ordered.numbered(
+            spark.createDataFrame(rows, SCHEMA), ["key"], ["second", "tie"], "n"
+        )
     assert_same_rows(placed.collect(), [row[:5] for row in _brute_force(rows)])
 
 

@@ -155,7 +155,9 @@ def test_a_cutoff_package_ends_at_the_cutoff_and_continues_long_routes(run, monk
 
 
 def test_without_tag_dates_a_cutoff_uses_live_owners(spark, run, tmp_path, caplog):
-    copytree(run.outputs.folder.uri, tmp_path / "out", ignore=ignore_patterns("tag_dates", "reports"))
+    copytree(
+        run.outputs.folder.uri, tmp_path / "out", ignore=ignore_patterns("tag_dates", "reports")
+    )
     selection = "SELECT * FROM df WHERE tags_text LIKE $1 AND lead_id IN (12, 15)"
     settings = ReportSettings("corte_", STATUSES, mode=CUTOFF, selection=selection)
     version = stage_reports(run.warehouse, Outputs(spark, tmp_path / "out"), settings).version

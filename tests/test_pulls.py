@@ -7,7 +7,20 @@ from funnelscope.plans import pulls
 from funnelscope.plans.model import CrmModel
 from funnelscope.sources.pages import Pull
 from funnelscope.sources.store import Dataset
-from tests.support import LOST, NEW, OFFER, WON, at, by_key, card, epoch, moved, page, table, warehouse
+from tests.support import (
+    LOST,
+    NEW,
+    OFFER,
+    WON,
+    at,
+    by_key,
+    card,
+    epoch,
+    moved,
+    page,
+    table,
+    warehouse,
+)
 
 
 def _item(event, **changes):
@@ -24,7 +37,9 @@ def _item(event, **changes):
 
 
 def _lead(lead, created="09-01 08:00", stage=NEW):
-    return {"id": lead, "created_at": epoch(created), "pipeline_id": stage[0], "status_id": stage[1]}
+    return {
+        "id": lead, "created_at": epoch(created), "pipeline_id": stage[0], "status_id": stage[1]
+    }
 
 
 def test_page_verdicts_and_quarantine(spark, tmp_path):
@@ -58,7 +73,9 @@ def test_an_event_has_the_values_of_its_last_copy_and_the_place_of_its_first(spa
         page(1, "events", [_item(new, value_after=bare, entity_id=None), {}], fetched="10-13"),
     ]
     version = pulls.ingest_event_pages(
-        table(spark, "crm_pages", pages), table(spark, "crm_events", [known] * 2), Dataset(spark, tmp_path)
+        table(spark, "crm_pages", pages),
+        table(spark, "crm_events", [known] * 2),
+        Dataset(spark, tmp_path),
     )
     columns = ("event_id", "lead_id", "to_status_id", "page_id", "item_no", "copies", "is_new")
     assert by_key(version.read(pulls.EVENTS), *columns) == {

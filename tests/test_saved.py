@@ -10,7 +10,9 @@ from funnelscope.sources.store import Dataset
 from tests.support import OLGA, PERIOD, RENE, at, by_key, card, intake_of, sheet, table, warehouse
 
 FOLDER = "north/2026-06-30/todos_"
-OLD_HEADER = ["LEAD_ID", "ETAPA_ANTERIOR", "ETAPA_NUEVA", "FECHA", "ETIQUETAS", "ESTATUS DE NEGOCIO"]
+OLD_HEADER = [
+    "LEAD_ID", "ETAPA_ANTERIOR", "ETAPA_NUEVA", "FECHA", "ETIQUETAS", "ESTATUS DE NEGOCIO"
+]
 
 
 def _saved(file_id, file_name, name, *rows, folder=FOLDER):
@@ -22,7 +24,9 @@ def test_packages_are_consolidated_from_their_own_files(spark, tmp_path):
         f"{prefix}todos_reporte_individual_{slug}.xlsx"
         for prefix, slug in (("", "o"), ("", "rene_nunez"), ("~$", "o"))
     )
-    header = ["LEAD", "ETAPA ACTUAL", "MONTO OTORGADO", "MOTIVO LEAD PERDIDO", "GANADO", "FECHA OTORGADO"]
+    header = [
+        "LEAD", "ETAPA ACTUAL", "MONTO OTORGADO", "MOTIVO LEAD PERDIDO", "GANADO", "FECHA OTORGADO"
+    ]
     won = [1, "Otorgado", "$10", None, "FALSE", "30/6/2026 9:00"]
     rows = [
         *_saved(1, olga, "Resumen", ["Reporte"], ["Asesor", f" {OLGA} "]),
@@ -64,18 +68,20 @@ def test_advisors_get_reports_from_saved_histories(spark, tmp_path):
         ),
         *_saved(2, "viejo.xlsx", "HISTORIAL", OLD_HEADER, [7, None, "Nuevo", "1/6/2026", OLGA]),
     ]
-    owned = warehouse(spark, tmp_path, sheet_rows=intake_of(8), crm_leads=[card(8, OLGA, RENE, user=1)])
+    owned = warehouse(
+        spark, tmp_path, sheet_rows=intake_of(8), crm_leads=[card(8, OLGA, RENE, user=1)]
+    )
     audit = AuditFiles(Dataset(spark, tmp_path / "audit").draft())
     audit.write(CrmModel(owned).tagged(PeriodModel(CrmModel(owned), PERIOD).screened))
 
     target = Dataset(spark, tmp_path / "reports")
-    state = saved.report_from_histories(
-        table(spark, "saved_sheets", rows), Roster([OLGA, RENE, "NADIE"]), target, at("07-01"), audit
-    )
+    saved_sheets, roster = table(spark, "saved_sheets", rows), Roster([OLGA, RENE, "NADIE"])
+    state = saved.report_from_histories(saved_sheets, roster, target, at("07-01"), audit)
     columns = ("advisor", "lead_id", "movements", "category", "tags_text", "business_status")
     assert by_key(state.select(*columns), keys=2) == {
         (OLGA, 7): (2, "GANADOS", "Rene Nunez", "first"),
         (RENE, 7): (2, "GANADOS", "Rene Nunez", "first"),
         (OLGA, 8): (1, "SIN CAPACIDAD", f"{OLGA}, {RENE}", None),
     }
-    assert by_key(target.require().read("rejected_files"), "file_id", "missing") == {2: ["ruling_date"]}
+    rejected = target.require().read("rejected_files")
+    assert by_key(rejected, "file_id", "missing") == {2: ["ruling_date"]}

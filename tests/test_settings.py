@@ -20,7 +20,9 @@ def test_a_period_is_read_in_either_format():
     assert Period.parse("2026-09-01").end is None
 
 
-@pytest.mark.parametrize("days", [("soon",), (None,), ("31/02/2026",), ("2026-09-02", "2026-09-01")])
+@pytest.mark.parametrize(
+    "days", [("soon",), (None,), ("31/02/2026",), ("2026-09-02", "2026-09-01")]
+)
 def test_unusable_periods(days):
     with pytest.raises(SettingsError):
         Period.parse(*days)

@@ -56,7 +56,8 @@ def test_a_table_without_the_needed_columns_is_unusable(spark, dataset):
 
 def test_a_missing_audit_reads_as_empty(dataset):
     audit = AuditFiles(dataset.draft())
-    assert [part.count() for part in (audit.owners(), audit.tag_dates(), audit.dropped_leads())] == [0] * 3
+    for rows in (audit.owners(), audit.tag_dates(), audit.dropped_leads()):
+        assert rows.isEmpty()
 
 
 def test_upserts_replace_by_key_and_show_only_once_committed(spark, dataset):
@@ -86,4 +87,6 @@ def test_merging_layers_loses_nothing_and_frees_old_versions(spark, dataset, mon
     assert_same_rows(reader.read("log").collect(), written)
     obsolete = dataset.obsolete_folders()
     assert len(obsolete) == 2
-    assert not any(Path(old).name in used for old in obsolete for used in reader.read("log").inputFiles())
+    assert not any(
+        Path(old).name in used for old in obsolete for used in reader.read("log").inputFiles()
+    )

@@ -56,7 +56,9 @@ def _feeds():
             when = f"{time:%m-%d %H:%M:%S}"
             change = moved(lead, when, NEW, rng.choice(stages))
             tags = rng.sample([ANA, JULIANA, OLGA, "promo"], 2)
-            events.append(rng.choice([change, change, tagged(lead, when, *tags), event(None, lead, when)]))
+            events.append(
+                rng.choice([change, change, tagged(lead, when, *tags), event(None, lead, when)])
+            )
             stage, amount = rng.choice(stages), rng.choice([None, str(lead)])
             cards.append(card(lead, *tags, fetched=f"09-{fetch:02d}", stage=stage, amount=amount))
     repeated = {"crm_events": events + events[::3], "crm_leads": cards + cards[::3]}

@@ -83,11 +83,15 @@ def test_a_failed_download_never_replaces_the_last_good_copy(spark, tmp_path):
     workbooks.refresh_workbooks(table(spark, "workbook_files", first), landing)
     # A sign-in page and a server error, made up for the test.
     second = [_download(4, "../a", b"<html>", fetched="10-02"), _download(5, "b", new, status=500)]
-    version = workbooks.refresh_workbooks(table(spark, "workbook_files", first[:1] + second), landing)
+    version = workbooks.refresh_workbooks(
+        table(spark, "workbook_files", first[:1] + second), landing
+    )
 
     files = by_key(version.read(workbooks.FILES), "file_name", "downloads", "download_id", "stale")
     assert files == {"../a": (3, 2, True), "b": (2, None, True)}
-    reasons = by_key(version.read("downloads").dropna(subset="rejection"), "download_id", "rejection")
+    reasons = by_key(
+        version.read("downloads").dropna(subset="rejection"), "download_id", "rejection"
+    )
     assert reasons == {3: "no_payload", 4: "not_a_workbook", 5: "http_500"}
     landed = Path(landing.folder.uri, workbooks.LANDING_FOLDER).iterdir()
     assert {file.name: file.read_bytes() for file in landed} == {"2.xlsx": new}
@@ -98,7 +102,9 @@ def test_unusable_workbooks_are_set_aside_without_stopping_the_others(spark, tmp
     breaks_midway = workbook({"Sheet1": "<row><c><v>1</v></c></row>" * 3_000 + "<row>"})
     payloads = [_one_cell("fine"), _one_cell("cut")[:99], breaks_midway, workbook({"Sheet1": ""})]
     downloads = [_download(n, f"f{n}", payload) for n, payload in enumerate(payloads, 1)]
-    downloads += [_download(5, "f5", payloads[0], origin="BOT"), _download(6, "f6", payloads[0], origin="?")]
+    downloads += [
+        _download(5, "f5", payloads[0], origin="BOT"), _download(6, "f6", payloads[0], origin="?")
+    ]
     landing = Dataset(spark, tmp_path / "landing")
     workbooks.refresh_workbooks(table(spark, "workbook_files", downloads), landing)
     version = workbooks.ingest_workbooks(landing, [DESK, BOT], Dataset(spark, tmp_path / "cells"))
@@ -137,9 +143,10 @@ def _cells_by_pattern(payload, sheet):
         kind = "bool" if 't="b"' in attributes else "text" if ' t="' in attributes else "number"
         if 't="s"' in attributes:
             value = text_of(strings[int(value)])
-        col_no = ord(letters[-1]) - 64 + 26 * (len(letters) - 1)
+        if kind == "bool":
+            value = ["FALSE", "TRUE"][int(value)]
         if value:
-            yield int(row_no), col_no, kind, ["FALSE", "TRUE"][int(value)] if kind == "bool" else value
+            yield int(row_no), ord(letters[-1]) - 64 + 26 * (len(letters) - 1), kind, value
 
 
 @pytest.fixture(scope="module")
@@ -161,7 +168,9 @@ def _rows_of(data_dir, name):
 
 def test_the_sample_workbooks_read_as_a_second_reader_reads_them(spark, data_root, sample_cells):
     assert len(sample_cells) > 1_000
-    assert_same_rows(queries.workbook_ingest(spark, str(data_root / "sf0.01")).collect(), sample_cells)
+    assert_same_rows(
+        queries.workbook_ingest(spark, str(data_root / "sf0.01")).collect(), sample_cells
+    )
 
 
 def test_merging_the_sample_workbooks_equals_one_cohort_of_everything(
