@@ -19,8 +19,16 @@ from funnelscope.plans.outputs import Outputs
 from funnelscope.plans.period import JOB_TABLES, PeriodRun
 from funnelscope.plans.reports import CUTOFF, LIVE, ReportSettings, stage_reports
 from funnelscope.session import build_session
-from funnelscope.settings import BusinessRules, Period, SettingsError, local_now, parse_day
+from funnelscope.settings import (
+    DEFAULT_RULES,
+    BusinessRules,
+    Period,
+    SettingsError,
+    local_now,
+    parse_day,
+)
 from funnelscope.sources.audit_files import AuditFiles
+from funnelscope.sources.export import export_csv
 from funnelscope.sources.store import NothingPublished, PublishRefused, UnusableTable
 from funnelscope.sources.warehouse import Warehouse
 from funnelscope.streaming.registry import STREAM_JOBS
@@ -110,6 +118,11 @@ def _saved_reports(warehouse: Warehouse, outputs: Outputs, options: Options) ->
     )
 
 
+def _export(_: Warehouse, outputs: Outputs, options: Options) -> None:
+    """Copy a published table to CSV files that a spreadsheet can open."""
+    export_csv(outputs.dataset(options.dataset).require(), options.table, options.to)
+
+
 def _stream(warehouse: Warehouse, outputs: Outputs, options: Options) -> None:
     """Keep a table current from the Parquet files that arrive in a folder."""
     job = STREAM_JOBS[options.job](warehouse, (outputs.folder / "streams" / options.job).uri)
@@ -138,12 +151,15 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="JOB")
     day, moment = "yyyy-mm-dd or dd/mm/yyyy", "local time, as 'yyyy-mm-dd hh:mm:ss'"
 
-    def command(name: str, action: Callable[..., None]) -> argparse.ArgumentParser:
+    def command(
+        name: str, action: Callable[..., None], reads_inputs: bool = True
+    ) -> argparse.ArgumentParser:
         job = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
-        job.set_defaults(action=action)
-        job.add_argument("--data", required=True, help="the folder of input tables")
-        job.add_argument("--out", required=True, help="the folder to publish in")
-        job.add_argument("--rules", type=_read_rules, help="a JSON file of business rules")
+        job.set_defaults(action=action, data="", rules=DEFAULT_RULES)
+        job.add_argument("--out", required=True, help="the folder of published outputs")
+        if reads_inputs:
+            job.add_argument("--data", required=True, help="the folder of input tables")
+            job.add_argument("--rules", type=_read_rules, help="a JSON file of business rules")
         return job
 
     cohort, _ = command("cohort", _cohort), command("history", _history)
@@ -173,6 +189,11 @@ def _parser() -> argparse.ArgumentParser:
     from_saved = command("saved-reports", _saved_reports)
     from_saved.add_argument("--as-of", type=datetime.fromisoformat, help=moment)
 
+    export = command("export", _export, reads_inputs=False)
+    export.add_argument("dataset", help="such as 'history' or 'reports/2026-09-29/todos_'")
+    export.add_argument("table", help="such as 'pivot' or 'general/effectiveness'")
+    export.add_argument("--to", required=True, help="a folder that does not exist yet")
+
     stream = command("stream", _stream)
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("--feed", required=True, help="the folder in which files arrive")
@@ -186,7 +207,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
-    warehouse = Warehouse(spark, options.data, options.rules or BusinessRules())
+    warehouse = Warehouse(spark, options.data, options.rules)
     try:
         options.action(warehouse, Outputs(spark, options.out), options)
     except (NothingPublished, PublishRefused, SettingsError, UnusableTable) as reason:

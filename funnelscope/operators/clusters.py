@@ -101,7 +101,8 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 def _settle(links: DataFrame) -> DataFrame:
     """Drop useless links, shorten the chains that lie within a task and store the result."""
-    distinct = links.where("lead_id != parent").distinct()
+    # Sorting makes a task that is run again see the same chunks, and so give the same links.
+    distinct = links.where("lead_id != parent").distinct().sortWithinPartitions("parent", "lead_id")
     shortened = distinct.mapInArrow(_shorten, "lead_id long, parent long")
     return materialize(shortened.distinct(), "links")
 

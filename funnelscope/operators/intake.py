@@ -13,8 +13,8 @@ from funnelscope.functions.numbers import whole_number
 from funnelscope.functions.text import fold, fold_of
 from funnelscope.functions.times import day_of, in_period
 from funnelscope.operators.ordered import first_per_key
+from funnelscope.operators.sheets import data_rows, describe_sheets, row_block
 from funnelscope.settings import Period, SourceRules
-from funnelscope.sources.sheets import data_rows, describe_sheets, row_block
 
 COHORT_COLUMNS = ("lead_id", "intake_ts", "origin", "source_no")
 

@@ -49,14 +49,16 @@ class Journeys:
 
     Attributes:
         cards: One typed card per lead. Events of other leads are ignored.
-        events: Typed events. They may repeat and come in any order.
+        events: Typed events. They may come in any order.
         order: The event columns that put a lead's events in order, ``event_ts`` first.
+        repeats: Whether an event may occur more than once.
     """
 
     cards: DataFrame
     events: DataFrame
     catalog: Catalog
     order: tuple[str, ...] = FEED_ORDER
+    repeats: bool = True
 
     def summary(self, cutoff: datetime | None = None) -> DataFrame:
         """Every card with the outcome of its journey, now or at ``cutoff``.
@@ -75,8 +77,9 @@ class Journeys:
         )
         # Only ``movements`` is sensitive to repeats. Where it goes unused, the optimizer drops
         # the distinct and its shuffle.
+        events = self._stage_events.distinct() if self.repeats else self._stage_events
         return (
-            self._cards_with(self._stage_events.distinct(), cutoff)
+            self._cards_with(events, cutoff)
             .withColumns(
                 {
                     "first_ts": F.least(created, "first_change"),
@@ -136,9 +139,11 @@ class Journeys:
 
         A creation row has no feed position, so it sorts first within its second.
         """
-        # With ``is_change`` outside the key, no filter on it moves below this shuffle. Creations
-        # and changes then share it, and the feed is scanned and parsed once.
-        events = self._stage_events.dropDuplicates(["lead_id", *self.order, *STAGE_ID_COLUMNS])
+        events = self._stage_events
+        if self.repeats:
+            # With ``is_change`` outside the key, no filter on it moves below this shuffle.
+            # Creations and changes then share it, and the feed is scanned and parsed once.
+            events = events.dropDuplicates(["lead_id", *self.order, *STAGE_ID_COLUMNS])
         leads = self._cards_with(events, None) if leads is None else leads
         creations = leads.where(F.col("opened_ts").isNotNull()).select(
             "lead_id",

@@ -140,11 +140,15 @@ def _points_up_to(point: Column, points: Column, count: int) -> Column:
     """Binary search: how many of the ``count`` sorted ``points`` are at most ``point``."""
     strides = [1 << bit for bit in reversed(range(count.bit_length()))]
 
-    def advance(found: Column, stride: Column) -> Column:
-        further = found + stride
-        return F.when(F.try_element_at(points, further) <= point, further).otherwise(found)
+    def search(target: Column) -> Column:
+        def advance(found: Column, stride: Column) -> Column:
+            further = found + stride
+            return F.when(F.try_element_at(points, further) <= target, further).otherwise(found)
 
-    return F.aggregate(F.lit(strides), F.lit(0), advance)
+        return F.aggregate(F.lit(strides), F.lit(0), advance)
+
+    # The one-element array has the point computed once, not at every step.
+    return F.transform(F.array(point), search)[0]
 
 
 def _plan_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Cuts | None:

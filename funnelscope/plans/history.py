@@ -45,8 +45,9 @@ def stage_history(warehouse: Warehouse, outputs: Outputs, details: bool = True)
     if last_ruling_day is None:
         logger.warning("the cohort records no period end, so late rulings are not left out")
 
-    crm = CrmModel(warehouse)
-    screened = screen_cohort(load_cohort(cohort).select("lead_id"), crm.cards, last_ruling_day)
+    cohort_leads = load_cohort(cohort).select("lead_id")
+    crm = CrmModel(warehouse, store_events=True, needed_leads=cohort_leads)
+    screened = screen_cohort(cohort_leads, crm.cards, last_ruling_day)
     leads = materialize(crm.journeys(crm.tagged(screened)).summary().drop("tags"), "leads")
     kept = kept_leads(leads)
     draft = outputs.history.draft()

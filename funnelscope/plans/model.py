@@ -8,12 +8,13 @@ from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from funnelscope.functions.times import moment
 from funnelscope.operators import attribution, intake
 from funnelscope.operators.audit import kept_leads, screen_cohort
 from funnelscope.operators.cards import current_cards
-from funnelscope.operators.events import type_events
+from funnelscope.operators.events import TRACKED_TYPES, of_type, type_events
 from funnelscope.operators.journeys import Journeys
 from funnelscope.operators.state import with_state
 from funnelscope.session import materialize
@@ -21,26 +22,39 @@ from funnelscope.settings import Period, local_now
 from funnelscope.sources.warehouse import Warehouse
 
 
+# Up to this many lead ids, some 100 MB as a hash table, are broadcast to filter the scans.
+MAX_BROADCAST_LEADS = 2_000_000
+
+
 @dataclass(frozen=True)
 class CrmModel:
-    """What the CRM knows about all its leads.
+    """What the CRM knows about its leads.
 
     Attributes:
         as_of: The moment up to which idle times are measured.
+        store_events: Decode and deduplicate the tracked events once, into a scratch table. This
+            pays for plans that would otherwise read the feed several times.
+        needed_leads: A stored table of the only ``lead_id`` that the caller will join to. If they
+            are few enough to broadcast, the rows of other leads are dropped as they are read.
     """
 
     warehouse: Warehouse
     as_of: datetime = field(default_factory=local_now)
+    store_events: bool = False
+    needed_leads: DataFrame | None = None
 
     @cached_property
     def events(self) -> DataFrame:
-        """The typed event feed, repeats included."""
-        return type_events(self.warehouse.table("crm_events"))
+        """The typed event feed. Unless it is stored, it includes repeats and all types."""
+        typed = type_events(self._narrowed(self.warehouse.table("crm_events"), "entity_id"))
+        if self.store_events:
+            return materialize(of_type(typed, *TRACKED_TYPES).distinct(), "events")
+        return typed
 
     @cached_property
     def fetches(self) -> DataFrame:
         """Every fetch of every card, undecoded."""
-        return self.warehouse.spread_table("crm_leads", "lead_id")
+        return self._narrowed(self.warehouse.spread_table("crm_leads", "lead_id"), "lead_id")
 
     @cached_property
     def cards(self) -> DataFrame:
@@ -49,7 +63,8 @@ class CrmModel:
 
     def journeys(self, cards: DataFrame | None = None) -> Journeys:
         """The journeys of the leads in ``cards``; by default, of all."""
-        return Journeys(self.cards if cards is None else cards, self.events, self.warehouse.catalog)
+        cards = self.cards if cards is None else cards
+        return Journeys(cards, self.events, self.warehouse.catalog, repeats=not self.store_events)
 
     def state(self, cards: DataFrame | None = None, cutoff: datetime | None = None) -> DataFrame:
         """Where the leads stand now, or stood at ``cutoff``."""
@@ -61,6 +76,16 @@ class CrmModel:
         cards = self.cards if cards is None else cards
         return attribution.with_tag_dates(cards, self.events, self.warehouse.roster)
 
+    @cached_property
+    def _needs_few_leads(self) -> bool:
+        return self.needed_leads is not None and self.needed_leads.count() <= MAX_BROADCAST_LEADS
+
+    def _narrowed(self, rows: DataFrame, lead_column: str) -> DataFrame:
+        if not self._needs_few_leads:
+            return rows
+        needed = self.needed_leads.select(F.col("lead_id").alias(lead_column))
+        return rows.join(F.broadcast(needed), lead_column, "left_semi")
+
 
 @dataclass(frozen=True)
 class PeriodModel:

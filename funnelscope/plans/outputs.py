@@ -7,8 +7,8 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
+from funnelscope.paths import SharedPath
 from funnelscope.settings import SettingsError
-from funnelscope.sources.files import SharedPath
 from funnelscope.sources.store import Dataset, Version
 
 # What Windows does not allow in a folder name: these characters, and these device names.

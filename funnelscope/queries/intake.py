@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelscope.operators import intake
+from funnelscope.operators import intake, sheets
 from funnelscope.plans import workbooks
 from funnelscope.plans.cohort import COHORT, stage_cohort, stage_merge, write_extracts
 from funnelscope.queries.defaults import PERIOD, new_dataset, period_model
 from funnelscope.session import materialize, run_together
-from funnelscope.sources import sheets
 from funnelscope.sources.store import Version
 from funnelscope.sources.warehouse import Warehouse
 

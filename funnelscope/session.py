@@ -12,8 +12,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from funnelscope.paths import SharedPath
 from funnelscope.settings import SettingsError
-from funnelscope.sources.files import SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

@@ -13,8 +13,8 @@ from funnelscope.functions.columns import constant
 from funnelscope.functions.numbers import money, whole_number
 from funnelscope.functions.text import null_if_empty, trimmed
 from funnelscope.functions.times import day_of
+from funnelscope.operators.sheets import join_sheets, row_blocks
 from funnelscope.settings import WON, BusinessRules
-from funnelscope.sources.sheets import join_sheets, row_blocks
 
 # The sheets of the saved workbooks, and the fixed part of an advisor's file name.
 HISTORY_SHEET = "HISTORIAL"

@@ -7,6 +7,8 @@ Each run writes its tables to a new folder and becomes visible by creating one s
     <dataset>/published/<sequence number>        holds the run id
 
 Nothing is overwritten or deleted, so a failed run harms nothing and long reads are never cut off.
+Of two runs that compete for one sequence number the second fails, if the file system renames
+atomically; on an object store, run one writer per dataset.
 """
 
 from __future__ import annotations
@@ -23,8 +25,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from funnelscope.paths import SharedPath
 from funnelscope.settings import local_now
-from funnelscope.sources.files import SharedPath
 
 logger = logging.getLogger(__name__)
 

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from funnelscope.operators.catalog import Catalog
 from funnelscope.operators.roster import Roster
+from funnelscope.paths import SharedPath
 from funnelscope.settings import DEFAULT_RULES, BusinessRules, SettingsError, SourceRules
-from funnelscope.sources.files import SharedPath
 from funnelscope.sources.schemas import TABLE_SCHEMAS
 
 # Configuration tables become literals in query plans, so their size is checked on reading.

@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelscope.functions.columns import constant_map
+from funnelscope.paths import SharedPath
 from funnelscope.settings import SourceRules
-from funnelscope.sources.files import SharedPath
 from funnelscope.sources.xlsx import UNREADABLE, MissingSheet, read_rows
 
 _ROWS_PER_BATCH = 10_000

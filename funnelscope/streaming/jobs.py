@@ -16,7 +16,7 @@ from typing import Any, ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from funnelscope.sources.files import SharedPath
+from funnelscope.paths import SharedPath
 from funnelscope.sources.schemas import TABLE_SCHEMAS
 from funnelscope.sources.store import Dataset
 from funnelscope.sources.upserts import KeyedTable, UpsertTables
@@ -60,9 +60,16 @@ class StreamJob(ABC):
         self.spark = warehouse.spark
         self.folder = SharedPath(self.spark, str(folder))
 
-    def follow(self, feed_folder: str, **trigger: Any) -> StreamingQuery:
-        """:meth:`start` on the Parquet files that arrive below a folder."""
+    def follow(
+        self, feed_folder: str, batch_bytes: int = 64 * 1024**3, **trigger: Any
+    ) -> StreamingQuery:
+        """:meth:`start` on the Parquet files that arrive below a folder.
+
+        Args:
+            batch_bytes: A larger backlog is worked off in several batches.
+        """
         reader = self.spark.readStream.schema(TABLE_SCHEMAS[self.source])
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
         pattern = SharedPath(self.spark, str(feed_folder)).pattern
         return self.start(reader.parquet(pattern, recursiveFileLookup=True), **trigger)
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from funnelscope.paths import SharedPath
 from funnelscope.session import new_folder
-from funnelscope.sources.files import SharedPath
 from funnelscope.streaming.jobs import StreamJob
 
 

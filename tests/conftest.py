@@ -18,6 +18,8 @@ pytest.register_assert_rewrite("tests.support")
 def spark() -> Iterator[SparkSession]:
     """A local session whose time zone has daylight saving, which must change no result."""
     settings = {
+        # On many tiny jobs the JVM's optimizing compiler costs more than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "6g",
         "spark.log.level": "ERROR",
         "spark.sql.session.timeZone": "America/New_York",

@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from funnelscope.operators import intake
+from funnelscope.operators import intake, sheets
 from funnelscope.plans.cohort import (
     COHORT,
     Coverage,
@@ -15,7 +15,6 @@ from funnelscope.plans.cohort import (
     stage_merge,
 )
 from funnelscope.settings import Period, SettingsError
-from funnelscope.sources import sheets
 from funnelscope.sources.store import Dataset
 from tests.support import BOT, BOT_HEADER, DESK, DESK_HEADER, PERIOD, at, by_key, sheet, table
 
