@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -20,7 +21,7 @@ from funnelscope.functions.text import fold
 from funnelscope.functions.times import SECONDS_PER_DAY, day_of, moment, seconds_between
 from funnelscope.operators.effectiveness import CATEGORY_COLUMNS
 from funnelscope.operators.ordered import Next, OrderedGroups
-from funnelscope.session import materialize
+from funnelscope.session import materialize, run_together
 from funnelscope.settings import CATEGORIES
 
 # The intake cells that serve as predictors besides origin and status, as {column: header}. They
@@ -77,7 +78,7 @@ def estimate_amounts(won_leads: DataFrame, last_train_day: date) -> DataFrame:
     estimated = _predict(
         examples,
         lambda penalty: LinearRegression(regParam=penalty),
-        prediction=lambda: F.exp(F.least("prediction", F.log(F.lit(1e16)))),
+        prediction=lambda: F.exp("prediction"),
         without_training=None,
     )
     return estimated.select("lead_id", "split", "amount", F.col("predicted").alias("estimate"))
@@ -93,21 +94,29 @@ def _examples(leads: DataFrame, **targets: Column) -> DataFrame:
     return materialize(examples, "examples")
 
 
+def _tamed(amount: str, low: float, median: float, high: float) -> Column:
+    """The median for a missing amount, and the nearest usual value for a mistyped, extreme one."""
+    reach = 1.5 * (high - low)
+    known = F.coalesce(amount, F.lit(median))
+    return F.greatest(F.least(known, F.lit(high + reach)), F.lit(low - reach))
+
+
 def _predict(
     examples: DataFrame,
     estimator: Callable[[float], Estimator],
     prediction: Callable[[], Column],
     without_training: float | None,
 ) -> DataFrame:
-    """Add ``predicted`` to all examples. Means, categories and model come from training ones."""
+    """Add ``predicted`` to all examples. Everything that is fitted comes from the training ones."""
     is_training = F.col("split") == "train"
-    size, *means = examples.where(is_training).agg(F.count("*"), *map(F.avg, _AMOUNTS)).first()
+    summaries = (F.percentile_approx(name, [0.25, 0.5, 0.75]) for name in _AMOUNTS)
+    size, *quartiles = examples.where(is_training).agg(F.count("*"), *summaries).first()
     if not size:
         return examples.withColumn("predicted", F.lit(without_training).cast("double"))
 
     flags = {f"{name}_missing": F.isnull(name).cast("double") for name in _AMOUNTS}
-    stand_ins = {name: mean or 0.0 for name, mean in zip(_AMOUNTS, means)}
-    filled = examples.withColumns(flags).fillna(stand_ins)
+    tamed = {name: _tamed(name, *(found or (0, 0, 0))) for name, found in zip(_AMOUNTS, quartiles)}
+    filled = examples.withColumns(flags | tamed)
     codes, vectors = ["origin_code", "status_code"], ["origins", "statuses"]
     pipeline = Pipeline(
         stages=[
@@ -141,14 +150,19 @@ def journey_profiles(movements: OrderedGroups, as_of: datetime) -> DataFrame:
     )
 
 
-def segment_profiles(profiles: DataFrame, segments: int = 6) -> DataFrame:
-    """Add each profile's ``segment``, found by k-means."""
+def segment_profiles(profiles: DataFrame, segments: int = 6, starts: int = 4) -> DataFrame:
+    """Add each profile's ``segment``, found by k-means.
+
+    A single start often leaves two distinct journeys in one segment, so the best of several wins.
+    """
     stored = materialize(profiles, "profiles")
     if stored.isEmpty():
         return stored.withColumn("segment", F.lit(0))
     points = stored.withColumn("features", array_to_vector("profile"))
-    model = KMeans(k=segments, predictionCol="segment", maxIter=50, tol=0.01, seed=1).fit(points)
-    return model.transform(points).drop("features")
+    k_means = KMeans(k=segments, predictionCol="segment", maxIter=50, tol=0.01)
+    fits = (partial(k_means.fit, points, {k_means.seed: seed}) for seed in range(starts))
+    best = min(run_together(stored.sparkSession, *fits), key=lambda fit: fit.summary.trainingCost)
+    return best.transform(points).drop("features")
 
 
 def segment_centres(segmented: DataFrame) -> DataFrame:

@@ -54,7 +54,7 @@ class CrmModel:
     @cached_property
     def fetches(self) -> DataFrame:
         """Every fetch of every card, undecoded."""
-        return self._narrowed(self.warehouse.spread_table("crm_leads", "lead_id"), "lead_id")
+        return self._narrowed(self.warehouse.spread_table("crm_leads"), "lead_id")
 
     @cached_property
     def cards(self) -> DataFrame:

@@ -47,7 +47,7 @@ def _known_ids(pulled: DataFrame, stored: DataFrame) -> DataFrame:
 def ingest_event_pages(pages: DataFrame, feed: DataFrame, dataset: Dataset) -> Version:
     """Publish the pull's events, typed and each once, with ``is_new`` if ``feed`` lacks them."""
     draft = dataset.draft()
-    typed = type_events(Pull(pages.where("entity = 'events'"), draft).events())
+    typed = type_events(Pull.land(pages.where("entity = 'events'"), draft).events())
     pulled = materialize(typed.select(*_EVENT_COLUMNS, "page_id", "item_no", "copies"), "events")
     known = _known_ids(pulled, feed).withColumn("is_new", F.lit(False))
     draft.write(EVENTS, pulled.join(known, "event_id", "left").fillna(True, ["is_new"]))
@@ -95,7 +95,7 @@ class CardTable:
         """Merge a pull's cards. The latest fetch wins whole, and only winners are written."""
         tables = UpsertTables(self.dataset, self._TABLES)
         merge_no = tables.facts.get("merge_no", 0) + 1
-        pull = Pull(pages.where("entity = 'leads'"), tables.draft)
+        pull = Pull.land(pages.where("entity = 'leads'"), tables.draft)
         winners = with_mailbox(_newer_cards(pull, tables.read("cards"), rules), users)
         merged = winners.select(*self._COLUMNS, "is_new", F.lit(merge_no).alias("merge_no"))
         tables.upsert("cards", merged)
@@ -164,7 +164,7 @@ class MovementTable:
     def refresh(self, pages: DataFrame) -> Version:
         """Apply a pull: replace the movements of the leads with a newer card or a new event."""
         spark, tables = self.dataset.spark, UpsertTables(self.dataset, self._TABLES)
-        pull = Pull(pages, tables.draft)
+        pull = Pull.land(pages, tables.draft)
         new_cards, new_events = run_together(
             spark, lambda: self._store_cards(pull, tables), lambda: self._store_events(pull, tables)
         )

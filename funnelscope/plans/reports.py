@@ -79,6 +79,8 @@ def stage_reports(
     cohort_version, history_version = outputs.cohort.require(), outputs.history.require()
     cohort = load_cohort(cohort_version).select("lead_id", "origin")
     history, audit = load_history(history_version), AuditFiles(history_version)
+    if history_version.manifest().get("cohort_run_id") != cohort_version.run_id:
+        logger.warning("the history was not built from the current cohort; new leads are missing")
     period = coverage(cohort_version).period
     cutoff = (settings.as_of or period.cutoff) if settings.mode == CUTOFF else None
     as_of = cutoff or settings.as_of or local_now()

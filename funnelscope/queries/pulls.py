@@ -10,7 +10,7 @@ from funnelscope.sources.warehouse import Warehouse
 
 
 def _pages(warehouse: Warehouse) -> DataFrame:
-    return warehouse.spread_table("crm_pages", "page_id")
+    return warehouse.spread_table("crm_pages")
 
 
 def page_validation(spark: SparkSession, data_dir: str) -> DataFrame:

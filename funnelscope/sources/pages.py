@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from funnelscope.session import materialize
 from funnelscope.sources.schemas import CUSTOM_FIELDS, STATUSES
 from funnelscope.sources.store import Version
 
+logger = logging.getLogger(__name__)
+
 QUARANTINED_VERDICTS = ("failed", "malformed", "no_list")
 
 _ENVELOPE = "struct<_links:struct<next:string>,_embedded:map<string,array<variant>>>"
@@ -62,14 +66,18 @@ def check_pages(pages: DataFrame) -> DataFrame:
 
 
 class Pull:
-    """The pages of one pull, sorted in a single pass into landed and quarantined JSON files.
-
-    Everything is written below ``version``: the pages under ``pages/shelf=landed`` and
-    ``pages/shelf=quarantined``, and unusable items under ``quarantine/<entity>``.
-    """
+    """The landed pages of one pull. Unusable items are set aside under ``quarantine/<entity>``."""
 
-    def __init__(self, pages: DataFrame, version: Version) -> None:
+    def __init__(self, version: Version) -> None:
         self._version = version
+
+    @classmethod
+    def land(cls, pages: DataFrame, version: Version) -> Pull:
+        """Write the pages as JSON files, in one pass.
+
+        Good ones go to ``pages/shelf=landed`` and bad ones, with their verdict and body, to
+        ``pages/shelf=quarantined``.
+        """
         is_ok = F.col("verdict") == "ok"
         # Valid JSON has line breaks only between its tokens, so a page fits on one line.
         as_document = F.format_string(
@@ -89,6 +97,9 @@ class Pull:
             )
         )
         version.write("pages", lines, ["shelf", "entity"], form="text")
+        if (quarantine := version.path("pages/shelf=quarantined")).exists():
+            logger.warning("some pages are unusable; they are in %s", quarantine.uri)
+        return cls(version)
 
     def events(self) -> DataFrame:
         """Each event once, shaped like ``crm_events``, with the values of its last copy.
@@ -187,5 +198,6 @@ class Pull:
             ),
             entity,
         )
-        self._version.write(f"quarantine/{entity}", items.where(F.isnotnull("lacks")).drop("item"))
+        unusable = items.where(F.isnotnull("lacks")).drop("item")
+        self._version.report(f"quarantine/{entity}", unusable, f"unusable {entity}")
         return items.where(F.isnull("lacks"))

@@ -7,6 +7,7 @@ of several tables becomes visible at once, or not at all.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
@@ -16,9 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelscope.functions.columns import empty_table
+from funnelscope.paths import SharedPath
 from funnelscope.sources.store import Dataset, Version
 
-# A table with more layers is rewritten as one.
+# The layers of a table that has more than this many are merged.
 MAX_LAYERS = 16
 
 
@@ -50,26 +52,10 @@ class UpsertTables:
 
     def read(self, name: str, among: DataFrame | None = None) -> DataFrame:
         """The table's rows, or those that match ``among`` on its columns (some of the keys)."""
-        table = self._tables[name]
-        layers = [
-            self._scan(table, layer).withColumn("_layer", F.lit(number))
-            for number, layer in enumerate(self._layers.get(name, []))
-        ]
+        table, layers = self._tables[name], self._layers.get(name)
         if not layers:
             return empty_table(self._dataset.spark, table.schema)
-
-        def stacked(scans: list[DataFrame]) -> DataFrame:
-            union = reduce(DataFrame.union, scans)
-            return union if among is None else union.join(among, among.columns, "left_semi")
-
-        rows = stacked(layers).where("_is_row")
-        if table.keys and len(layers) > 1:
-            key = F.struct(*table.keys)
-            claims = stacked(layers[1:]).where("_claims_key")
-            later = claims.select(key.alias("_key"), F.col("_layer").alias("_later"))
-            replaced = (key == F.col("_key")) & (F.col("_layer") < F.col("_later"))
-            rows = rows.join(later, replaced, "left_anti")
-        return rows.select(*(column for column in layers[0].columns if not column.startswith("_")))
+        return self._live_rows(table, layers, among)
 
     def upsert(self, name: str, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
         """Add ``rows`` in place of the stored rows with their keys, and return a scan of them.
@@ -80,7 +66,7 @@ class UpsertTables:
         """
         written = self._write(name, rows, replacing)
         if len(self._layers[name]) > MAX_LAYERS:
-            self.replace(name, self.read(name))
+            self._merge_layers(name)
         return written
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
@@ -104,14 +90,45 @@ class UpsertTables:
         if replacing is not None:
             claims = replacing.withColumns({"_is_row": F.lit(False), "_claims_key": F.lit(True)})
             layer = layer.unionByName(claims, allowMissingColumns=True)
-        layers = self._layers.setdefault(name, [])
-        folder = f"{name}/layer-{len(layers)}"
+        folder = f"{name}/{uuid.uuid4().hex[:12]}"
         written = self.draft.write(folder, layer)
-        layers.append(f"{self.draft.run_id}/{folder}")
+        self._layers.setdefault(name, []).append(f"{self.draft.run_id}/{folder}")
         return written.where("_is_row").drop("_is_row", "_claims_key")
 
-    def _scan(self, table: KeyedTable, layer: str) -> DataFrame:
-        reader = self._dataset.spark.read.schema(
-            f"{table.schema}, _is_row boolean, _claims_key boolean"
+    def _merge_layers(self, name: str) -> None:
+        """Merge the updates into one layer, or into the first once they have outgrown it."""
+        table, (first, *updates) = self._tables[name], self._layers[name]
+        if sum(self._path(layer).size() for layer in updates) > self._path(first).size():
+            self.replace(name, self.read(name))
+            return
+        claimed = self._scan(table, updates).where("_claims_key").select(*table.keys).distinct()
+        self._write(name, self._live_rows(table, updates), claimed if table.keys else None)
+        del self._layers[name][1:-1]
+
+    def _live_rows(
+        self, table: KeyedTable, layers: list[str], among: DataFrame | None = None
+    ) -> DataFrame:
+        stored = self._scan(table, layers)
+        columns = [column for column in stored.columns if not column.startswith("_")]
+        if among is not None:
+            stored = stored.join(among, among.columns, "left_semi")
+        rows = stored.where("_is_row")
+        if table.keys and len(layers) > 1:
+            key = F.struct(*table.keys)
+            claims = stored.where("_claims_key AND _layer > 0")
+            later = claims.select(key.alias("_key"), F.col("_layer").alias("_later"))
+            replaced = (key == F.col("_key")) & (F.col("_layer") < F.col("_later"))
+            rows = rows.join(later, replaced, "left_anti")
+        return rows.select(*columns)
+
+    def _scan(self, table: KeyedTable, layers: list[str]) -> DataFrame:
+        schema = f"{table.schema}, _is_row boolean, _claims_key boolean"
+        reader = self._dataset.spark.read.schema(schema)
+        scans = (
+            reader.parquet(self._path(layer).pattern).withColumn("_layer", F.lit(number))
+            for number, layer in enumerate(layers)
         )
-        return reader.parquet((self._dataset.folder / "versions" / layer).pattern)
+        return reduce(DataFrame.union, scans)
+
+    def _path(self, layer: str) -> SharedPath:
+        return self._dataset.folder / "versions" / layer

@@ -34,16 +34,16 @@ class Warehouse:
         """Scan a table under its declared schema."""
         return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self._path(name).pattern)
 
-    def spread_table(self, name: str, *keys: str) -> DataFrame:
+    def spread_table(self, name: str) -> DataFrame:
         """Scan a table that is costly to decode, using all cores even if it is small.
 
-        A table with fewer splits than there are cores is shuffled by ``keys`` first; a later
-        aggregate on the same keys reuses that shuffle. Larger tables are read as they lie.
+        A table with splits for less than half the cores is dealt out evenly first. Larger tables
+        are read as they lie.
         """
         table, size = self.table(name), self._path(name).size()
         cores = self.spark.sparkContext.defaultParallelism
-        if 2 * _BYTES_WORTH_A_TASK <= size < cores * _SMALLEST_SPLIT_BYTES:
-            return table.repartition(min(cores, size // _BYTES_WORTH_A_TASK), *keys)
+        if 2 * _BYTES_WORTH_A_TASK <= size < cores // 2 * _SMALLEST_SPLIT_BYTES:
+            return table.repartition(min(cores, size // _BYTES_WORTH_A_TASK))
         return table
 
     @cached_property

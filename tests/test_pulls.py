@@ -92,7 +92,7 @@ def test_users_and_funnels_are_read_from_pages(spark, tmp_path):
         page(1, "users", [{"id": 1, "name": "old"}, {"id": 2}, {"id": 1, "name": "new"}]),
         page(2, "pipelines", [{"id": 9, "name": "B", "_embedded": stages}, {"id": 8, "name": "A"}]),
     ]
-    pull = Pull(table(spark, "crm_pages", pages), Dataset(spark, tmp_path).draft())
+    pull = Pull.land(table(spark, "crm_pages", pages), Dataset(spark, tmp_path).draft())
     assert by_key(pull.users()) == {1: "new", 2: None}
     assert by_key(pull.funnels()) == {9: (1, "B", [(1, "Nuevo", 10)]), 8: (2, "A", [])}
     assert pull.events().isEmpty()

@@ -90,3 +90,17 @@ def test_merging_layers_loses_nothing_and_frees_old_versions(spark, dataset, mon
     assert not any(
         Path(old).name in used for old in obsolete for used in reader.read("log").inputFiles()
     )
+
+
+def test_small_updates_are_merged_without_rewriting_a_large_table(spark, dataset, monkeypatch):
+    monkeypatch.setattr(upserts, "MAX_LAYERS", 3)
+    tables = UpsertTables(dataset, TABLES)
+    large = tables.upsert("rows", spark.range(5_000).selectExpr("id key", "md5(string(id)) value"))
+    for value in ("old", "new"):
+        tables.upsert("rows", spark.sql(f"SELECT 0 AS key, '{value}' AS value"))
+    tables.upsert("rows", large.limit(0), replacing=spark.sql("SELECT 1L AS key"))
+    assert len(tables.commit().manifest()["layers"]["rows"]) == 2
+    rows = UpsertTables(dataset, TABLES).read("rows")
+    assert set(large.inputFiles()) < set(rows.inputFiles())
+    assert_same_rows(rows.where("key < 2").collect(), [(0, "new")])
+    assert rows.count() == 4_999
