@@ -140,7 +140,7 @@ def version_cards(fetches: DataFrame, users: DataFrame, rules: BusinessRules) ->
     cards = with_mailbox(decode_cards(fetches, rules), users)
     distinct = cards.select("lead_id", "fetched_at", *VERSIONED_COLUMNS).distinct()
     versions = (
-        OrderedGroups.of(distinct, ["lead_id"], ["fetched_at"], sized_like=fetches)
+        OrderedGroups.of(distinct, ["lead_id"], ["fetched_at"], sized_like=fetches, is_costly=True)
         .annotate(earlier=Previous(values))
         .transform(lambda rows: rows.where(~values.eqNullSafe(F.col("earlier"))))
         .annotate(version_no=Position(), valid_to=Next("fetched_at"))

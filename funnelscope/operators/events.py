@@ -55,8 +55,9 @@ def of_type(events: DataFrame, *event_types: str) -> DataFrame:
 def number_events(events: DataFrame) -> DataFrame:
     """Each tracked event once, with ``event_no``, its place among its lead's events."""
     tracked = of_type(events, *TRACKED_TYPES)
-    times = tracked.drop("event_id")
-    by_lead = OrderedGroups.of(tracked.distinct(), ["lead_id"], FEED_ORDER, sized_like=times)
+    by_lead = OrderedGroups.of(
+        tracked.distinct(), ["lead_id"], FEED_ORDER, tracked.drop("event_id"), is_costly=True
+    )
     return by_lead.annotate(event_no=Position()).rows
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
@@ -22,6 +22,10 @@ from funnelscope.operators.events import (
 from funnelscope.operators.ordered import Measure, OrderedGroups, Position, RunningCount
 from funnelscope.settings import WON
 
+# What a journey needs of a card, and what movements need of a summary.
+JOURNEY_CARD_COLUMNS = ("lead_id", "created_ts", "funnel_id", "status_id")
+CREATION_COLUMNS = ("lead_id", "opened_ts", "opened_in")
+
 MOVEMENT_COLUMNS = (
     "lead_id",
     "step",
@@ -65,8 +69,8 @@ class Journeys:
 
         Adds ``movements`` (possibly 0), ``first_ts``, ``first_won_ts``, the ``funnel``, ``stage``,
         ``stage_category`` and ``last_ts`` of the last movement, and the creation row as
-        ``opened_ts`` and ``opened_in``. All of it comes from one aggregate, so nothing is sorted
-        by lead and a very busy lead is reduced where its events are read.
+        ``opened_ts`` and ``opened_in``. All of it comes from one aggregate, so a very busy lead
+        is reduced where its events are read and never gathered in one task.
         """
         created = F.when(happened_by("opened_ts", cutoff), F.col("opened_ts"))
         created_won = self._is_won("opened_in.funnel_id", "opened_in.status_id")
@@ -125,6 +129,15 @@ class Journeys:
         )
         return numbered.rows.withColumn("seq", F.expr("if(is_change, seq, 0)"))
 
+    def aggregate(self, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Apply an aggregate that keeps ``lead_id`` to the named movements, in no order.
+
+        Leads without a card are dropped from its result, so the movements themselves are neither
+        joined nor sorted.
+        """
+        reduced = reduce(self._with_names(self._rows(None)))
+        return reduced.join(self.cards.select("lead_id"), "lead_id", "left_semi")
+
     @cached_property
     def _stage_events(self) -> DataFrame:
         return of_type(self.events, LEAD_ADDED, STATUS_CHANGED).select(
@@ -161,18 +174,22 @@ class Journeys:
         leads: DataFrame | None,
         lead_columns: Sequence[str],
     ) -> OrderedGroups:
-        names = {
-            **self._names("to_funnel_id", "to_status_id"),
-            "prev_funnel": self.catalog.funnel("from_funnel_id"),
-            "prev_stage": self.catalog.stage("from_funnel_id", "from_status_id"),
-            "funnel_order": self.catalog.funnel_order("to_funnel_id"),
-            "stage_sort": self.catalog.stage_sort("to_funnel_id", "to_status_id"),
-        }
         times = self._stage_events.drop("event_id")
         return (
-            OrderedGroups.of(rows, ["lead_id"], order, sized_like=times)
+            OrderedGroups.of(rows, ["lead_id"], order, sized_like=times, is_costly=self.repeats)
             .join((self.cards if leads is None else leads).select("lead_id", *lead_columns))
-            .transform(lambda joined: joined.withColumns(names))
+            .transform(self._with_names)
+        )
+
+    def _with_names(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns(
+            {
+                **self._names("to_funnel_id", "to_status_id"),
+                "prev_funnel": self.catalog.funnel("from_funnel_id"),
+                "prev_stage": self.catalog.stage("from_funnel_id", "from_status_id"),
+                "funnel_order": self.catalog.funnel_order("to_funnel_id"),
+                "stage_sort": self.catalog.stage_sort("to_funnel_id", "to_status_id"),
+            }
         )
 
     def _cards_with(self, events: DataFrame, cutoff: datetime | None) -> DataFrame:

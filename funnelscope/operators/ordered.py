@@ -18,8 +18,10 @@ from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from funnelscope.functions.columns import ColumnOrName, as_column, constant_map
+from funnelscope.session import materialize
 
 MAX_GROUP_ROWS_SETTING = "spark.funnelscope.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 100_000
@@ -123,19 +125,6 @@ class _Cuts:
     slices_of_group: Column
 
 
-def _oversized_groups(rows: DataFrame, group: Column, max_rows: int) -> dict[int, float]:
-    """Estimated sizes of the largest groups above ``max_rows``, by hash of their key."""
-    fraction = min(1.0, _SAMPLES_PER_SLICE / max_rows)
-    sizes = (
-        rows.select(group.alias("group"))
-        .sample(fraction, seed=1)
-        .groupBy("group")
-        .agg((F.count("*") / fraction).alias("size"))
-        .where(F.col("size") > max_rows)
-    )
-    return dict(sizes.orderBy(F.desc("size")).take(MAX_CUTS))
-
-
 def _points_up_to(point: Column, points: Column, count: int) -> Column:
     """Binary search: how many of the ``count`` sorted ``points`` are at most ``point``."""
     strides = [1 << bit for bit in reversed(range(count.bit_length()))]
@@ -151,32 +140,44 @@ def _points_up_to(point: Column, points: Column, count: int) -> Column:
     return F.transform(F.array(point), search)[0]
 
 
-def _plan_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Cuts | None:
-    """Choose evenly spaced cut points inside the oversized groups, if there are any."""
-    spark = rows.sparkSession
-    max_rows = int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
-    group = F.xxhash64(*keys)
-    sizes = _oversized_groups(rows, group, max_rows)
-    if not sizes:
-        return None
+def _choose_points(points: DataFrame) -> str:
+    """Evenly spaced values of ``point`` inside the oversized groups, as a sorted JSON list."""
+    settings = points.sparkSession.conf
+    max_rows = int(settings.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
+    partitions = int(settings.get("spark.sql.shuffle.partitions"))
+    fraction = min(1.0, _SAMPLES_PER_SLICE / max_rows)
+    sample = points.sample(fraction, seed=1).persist()
+    try:
+        sizes = sample.groupBy("point.group").agg((F.count("*") / fraction).alias("size"))
+        largest_first = sizes.where(F.col("size") > max_rows).orderBy(F.desc("size"))
+        oversized = dict(largest_first.take(MAX_CUTS))
+        if not oversized:
+            return "[]"
+
+        slices = min(MAX_CUTS // 2, _SLICES_PER_PARTITION * partitions)
+        sampled_per_slice = max(max_rows, sum(oversized.values()) / slices) * fraction
+        spacing = min(_SAMPLES_PER_SLICE, round(sampled_per_slice))
+        thinned = sample.where(F.col("point.group").isin(list(oversized))).sample(
+            min(1.0, spacing / sampled_per_slice), seed=2
+        )
+        in_order = F.sort_array(F.collect_list("point"))
+        spaced = F.filter(in_order, lambda _, n: (n + 1) % spacing == 0)
+        return thinned.agg(F.to_json(F.slice(spaced, 1, MAX_CUTS))).first()[0]
+    finally:
+        sample.unpersist()
 
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    slices = min(MAX_CUTS // 2, _SLICES_PER_PARTITION * partitions)
-    slice_rows = max(max_rows, sum(sizes.values()) / slices)
-    fraction = min(1.0, _SAMPLES_PER_SLICE / slice_rows)
-    spacing = round(slice_rows * fraction)
 
+def _plan_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Cuts | None:
+    """Decide where to cut the oversized groups, if there are any."""
+    group = F.xxhash64(*keys)
     point = F.struct(group.alias("group"), *order)
-    oversized = rows.where(group.isin(list(sizes)))
-    sample = oversized.select(point.alias("point")).sample(fraction, seed=2)
-    spaced = F.filter(F.sort_array(F.collect_list("point")), lambda _, n: (n + 1) % spacing == 0)
-    chosen = sample.agg(F.slice(spaced, 1, MAX_CUTS).alias("points"))
-    points_json = chosen.select(F.to_json("points")).first()[0]
-    owners = [entry["group"] for entry in json.loads(points_json)]
+    candidates = rows.select(point.alias("point"))
+    chosen = _choose_points(candidates)
+    owners = [entry["group"] for entry in json.loads(chosen)]
     if not owners:
         return None
 
-    points = F.sort_array(F.from_json(F.lit(points_json), chosen.schema["points"].dataType))
+    points = F.sort_array(F.from_json(F.lit(chosen), ArrayType(candidates.schema[0].dataType)))
     slices_by_group = {
         owner: list(range(bisect_left(owners, owner), bisect_right(owners, owner) + 1))
         for owner in sorted(set(owners))
@@ -207,17 +208,21 @@ class OrderedGroups:
         keys: Sequence[str],
         order: Sequence[str],
         sized_like: DataFrame | None = None,
+        is_costly: bool = False,
     ) -> OrderedGroups:
         """Look for oversized groups, which samples the input, and prepare ``rows``.
 
         Args:
-            sized_like: A table to sample instead, where ``rows`` is costly to compute. It needs
-                the keys and the leading order columns, distributed roughly as in ``rows``.
+            sized_like: A table that is cheaper to sample than ``rows``. It needs the keys and the
+                leading order columns, distributed roughly as in ``rows``.
+            is_costly: Store ``rows`` if groups are cut, since the cut groups are read twice.
         """
         sampled = rows if sized_like is None else sized_like
         cuts = _plan_cuts(sampled, keys, list(takewhile(sampled.columns.__contains__, order)))
-        sliced = rows.withColumn(_SLICE, cuts.slice_of_row) if cuts else rows
-        return cls(sliced, tuple(keys), tuple(order), cuts)
+        if cuts:
+            rows = rows.withColumn(_SLICE, cuts.slice_of_row)
+            rows = materialize(rows, "slices") if is_costly else rows
+        return cls(rows, tuple(keys), tuple(order), cuts)
 
     @property
     def rows(self) -> DataFrame:

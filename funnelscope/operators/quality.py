@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelscope.functions.columns import constant, with_columns_once
+from funnelscope.functions.categories import lead_category
+from funnelscope.functions.columns import constant, sum_if, with_columns_once
 from funnelscope.functions.text import fold, fold_of, split_values, trimmed
 from funnelscope.functions.times import seconds_between
 from funnelscope.operators.attribution import TIE
@@ -91,19 +92,26 @@ def find_inconsistent_histories(journeys: Journeys) -> DataFrame:
     ).where("gaps > 0 OR no_creation OR created_late OR card_differs")
 
 
-def find_reversed_wins(journeys: Journeys, state: DataFrame) -> DataFrame:
+def find_reversed_wins(journeys: Journeys) -> DataFrame:
     """The leads that counted as a sale but are no longer won, and how long their wins held."""
-    kept = ["first_won_ts", "category", "amount"]
-    is_won = F.col("stage_category") == WON
-    rows = (
-        journeys.movements(*kept, leads=state.where("first_won_ts IS NOT NULL AND NOT won"))
+    is_won, was_won = F.col("stage_category") == WON, F.col("was_won")
+    order = F.struct(*journeys.order)
+    ends_spell = F.when(was_won & ~is_won, order)
+    per_lead = (
+        journeys.movements("amount", "loss_reason")
         .annotate(was_won=Previous(is_won), prev_ts=Previous("event_ts"))
-        .rows.where("was_won")
+        .rows.groupBy("lead_id", "amount", "loss_reason")
+        .agg(
+            F.min(F.when(is_won, F.col("event_ts"))).alias("first_won_ts"),
+            F.max_by("stage_category", order).alias("stage_category"),
+            F.count(ends_spell).alias("won_spells"),
+            F.max(ends_spell["event_ts"]).alias("reversed_ts"),
+            F.max_by("stage", ends_spell).alias("reversed_to"),
+            sum_if(was_won, seconds_between("prev_ts", "event_ts")).alias("seconds_won"),
+        )
     )
-    # Each remaining row follows a won one; those that are not won themselves end a spell.
-    return rows.groupBy("lead_id", *kept).agg(
-        F.count_if(~is_won).alias("won_spells"),
-        F.max("event_ts").alias("reversed_ts"),
-        F.max_by("stage", F.struct(*journeys.order)).alias("reversed_to"),
-        F.sum(seconds_between("prev_ts", "event_ts")).alias("seconds_won"),
+    category = lead_category("stage_category", "loss_reason", journeys.catalog.rules)
+    spells = ("won_spells", "reversed_ts", "reversed_to", "seconds_won")
+    return per_lead.where(F.isnotnull("first_won_ts") & ~is_won).select(
+        "lead_id", "first_won_ts", category.alias("category"), "amount", *spells
     )

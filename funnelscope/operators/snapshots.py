@@ -6,6 +6,8 @@ about it changes, equal spells are counted together, and only those counts are s
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,33 +29,43 @@ from funnelscope.operators.effectiveness import (
     tallies,
     with_rates,
 )
-from funnelscope.operators.ordered import OrderedGroups, last_per_key
+from funnelscope.operators.journeys import Journeys
 from funnelscope.operators.roster import Roster
-from funnelscope.settings import BusinessRules, Period
+from funnelscope.settings import Period
 
 
-def _closing_movements(movements: OrderedGroups, period: Period) -> DataFrame:
+def _closing_movements(journeys: Journeys, period: Period) -> DataFrame:
     """Each lead's last movement per ``from_day``; earlier days count as the period's first.
 
     However busy a lead is, this leaves it at most one row per day of the period.
     """
-    day = F.greatest(day_of("event_ts"), F.lit(period.start))
-    rows = movements.rows.where(happened_by("event_ts", period.cutoff)).select(
-        "lead_id", *movements.order, "funnel", "stage", "stage_category", day.alias("from_day")
+    # Later movements are reduced under one extra day and dropped afterwards. Filtering them first
+    # would have the feed scanned twice, as creation rows need all events.
+    day_after = F.lit(period.last_day + timedelta(days=1))
+    day = F.least(F.greatest(day_of("event_ts"), F.lit(period.start)), day_after).alias("from_day")
+    last = F.max(F.struct(*journeys.order, "to_funnel_id", "to_status_id")).alias("last")
+    per_day = journeys.aggregate(lambda movements: movements.groupBy("lead_id", day).agg(last))
+
+    catalog, ids = journeys.catalog, ("last.to_funnel_id", "last.to_status_id")
+    return per_day.where(happened_by("last.event_ts", period.cutoff)).select(
+        "lead_id",
+        "from_day",
+        "last.event_ts",
+        stage_label(catalog.funnel(ids[0]), catalog.stage(*ids)).alias("stage_label"),
+        catalog.stage_category(*ids).alias("stage_category"),
     )
-    return last_per_key(rows, ["lead_id", "from_day"], F.struct(*movements.order))
 
 
 def _until(next_day: Column, period: Period) -> Column:
     return F.coalesce(F.date_sub(next_day, 1), F.lit(period.last_day))
 
 
-def daily_occupancy(movements: OrderedGroups, period: Period, stall_days: int = 7) -> DataFrame:
+def daily_occupancy(journeys: Journeys, period: Period, stall_days: int = 7) -> DataFrame:
     """The leads in each stage at the end of every day, and those there over ``stall_days``."""
     next_day = F.lead("from_day").over(Window.partitionBy("lead_id").orderBy("from_day"))
     stalls_on = day_of(plus_seconds("event_ts", stall_days * SECONDS_PER_DAY + 1))
-    spells = _closing_movements(movements, period).select(
-        or_else(stage_label("funnel", "stage"), NO_STAGE).alias("stage_label"),
+    spells = _closing_movements(journeys, period).select(
+        or_else("stage_label", NO_STAGE).alias("stage_label"),
         "from_day",
         _until(next_day, period).alias("to_day"),
         F.greatest(stalls_on, "from_day").alias("stalls_on"),
@@ -69,15 +81,16 @@ def daily_occupancy(movements: OrderedGroups, period: Period, stall_days: int =
 
 
 def daily_effectiveness(
-    leads: DataFrame, movements: OrderedGroups, roster: Roster, period: Period, rules: BusinessRules
+    leads: DataFrame, journeys: Journeys, roster: Roster, period: Period
 ) -> DataFrame:
     """The cutoff report for the end of every day: stages and owners are those of that moment.
 
     Args:
         leads: The reportable cards, with their ``tag_dates``.
     """
+    rules = journeys.catalog.rules
     stages = (
-        _closing_movements(movements, period)
+        _closing_movements(journeys, period)
         .groupBy("lead_id")
         .agg(F.collect_list(F.struct("from_day", "stage_category")).alias("stages"))
     )

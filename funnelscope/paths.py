@@ -80,10 +80,6 @@ class SharedPath:
         if not self._file_system.rename(self._path, target._path):
             raise OSError(f"could not move {self.uri} to {target.uri}")
 
-    def discard_at_exit(self) -> None:
-        """Mark a scratch folder that this application created for removal when it ends."""
-        self._file_system.deleteOnExit(self._path)
-
     def _java(self, class_name: str):
         return getattr(self.spark.sparkContext._jvm, class_name)
 
@@ -94,3 +90,19 @@ class SharedPath:
     @cached_property
     def _file_system(self):
         return self._path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+
+class ScratchFolder(SharedPath):
+    """A new, uniquely named folder that lasts at most as long as the application.
+
+    It is the only kind of path that the library removes, and it cannot be pointed at existing data.
+    """
+
+    def __init__(self, parent: SharedPath, purpose: str) -> None:
+        super().__init__(parent.spark, (parent / f"scratch-{purpose}-{uuid.uuid4().hex}").uri)
+        self.make_folder()
+        self._file_system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._file_system.cancelDeleteOnExit(self._path)
+        self._file_system.delete(self._path, True)

@@ -17,7 +17,7 @@ from funnelscope.functions.text import fold_of
 from funnelscope.functions.times import day_of
 from funnelscope.operators import intake
 from funnelscope.operators.ordered import numbered
-from funnelscope.session import materialize, run_together
+from funnelscope.session import materialize, run_together, scratch_scope
 from funnelscope.settings import Period, SettingsError, SourceRules
 from funnelscope.sources.store import Dataset, Staged, Version
 
@@ -46,6 +46,7 @@ class Coverage:
         return Period(self.start, self.end)
 
 
+@scratch_scope()
 def stage_cohort(
     sheet_rows: DataFrame,
     sources: Sequence[SourceRules],
@@ -82,6 +83,7 @@ def stage_cohort(
     return _staged(draft, period, leads)
 
 
+@scratch_scope()
 def stage_merge(sheet_rows: DataFrame, sources: Sequence[SourceRules], dataset: Dataset) -> Staged:
     """Merge further sheets into the published cohort, without reading the earlier ones again.
 

@@ -20,7 +20,7 @@ from funnelscope.operators.history import (
 from funnelscope.plans.cohort import coverage, load_cohort
 from funnelscope.plans.model import CrmModel
 from funnelscope.plans.outputs import Outputs
-from funnelscope.session import materialize, run_together
+from funnelscope.session import materialize, run_together, scratch_scope
 from funnelscope.sources.audit_files import AuditFiles
 from funnelscope.sources.store import Staged, Version
 from funnelscope.sources.warehouse import Warehouse
@@ -30,6 +30,7 @@ logger = logging.getLogger(__name__)
 HISTORY = "history"
 
 
+@scratch_scope()
 def stage_history(warehouse: Warehouse, outputs: Outputs, details: bool = True) -> Staged:
     """Write the history of the published cohort's leads, ready to be published.
 

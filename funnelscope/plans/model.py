@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 from functools import cached_property
 
@@ -66,6 +66,11 @@ class CrmModel:
         cards = self.cards if cards is None else cards
         return Journeys(cards, self.events, self.warehouse.catalog, repeats=not self.store_events)
 
+    def journeys_of_some(self, cards: DataFrame) -> Journeys:
+        """:meth:`journeys` for a selection of cards, stored first to narrow the feed's scan."""
+        stored = materialize(cards, "cards")
+        return replace(self, needed_leads=stored).journeys(stored)
+
     def state(self, cards: DataFrame | None = None, cutoff: datetime | None = None) -> DataFrame:
         """Where the leads stand now, or stood at ``cutoff``."""
         summary = self.journeys(cards).summary(cutoff)

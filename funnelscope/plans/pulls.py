@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from funnelscope.operators.cards import CARD_TABLE_COLUMNS, decode_cards, with_mailbox
 from funnelscope.operators.catalog import Catalog
 from funnelscope.operators.events import STAGE_ID_COLUMNS, type_events
-from funnelscope.operators.journeys import MOVEMENT_COLUMNS, Journeys
+from funnelscope.operators.journeys import JOURNEY_CARD_COLUMNS, MOVEMENT_COLUMNS, Journeys
 from funnelscope.operators.ordered import last_per_key
-from funnelscope.session import materialize, run_together
+from funnelscope.session import materialize, run_together, scratch_scope
 from funnelscope.settings import BusinessRules
 from funnelscope.sources.pages import QUARANTINED_VERDICTS, Pull, check_pages
 from funnelscope.sources.store import Dataset, Version
@@ -22,6 +22,7 @@ EVENTS = "events"
 _EVENT_COLUMNS = ("event_id", "event_type", "lead_id", "event_ts", *STAGE_ID_COLUMNS)
 
 
+@scratch_scope()
 def validate_pages(pages: DataFrame, dataset: Dataset) -> Version:
     """Publish every page's verdict, and quarantine the bad pages with their bodies."""
     is_bad = F.col("verdict").isin(*QUARANTINED_VERDICTS)
@@ -44,6 +45,7 @@ def _known_ids(pulled: DataFrame, stored: DataFrame) -> DataFrame:
     return known.select("event_id").distinct()
 
 
+@scratch_scope()
 def ingest_event_pages(pages: DataFrame, feed: DataFrame, dataset: Dataset) -> Version:
     """Publish the pull's events, typed and each once, with ``is_new`` if ``feed`` lacks them."""
     draft = dataset.draft()
@@ -91,6 +93,7 @@ class CardTable:
         tables.replace("cards", cards.select(*self._COLUMNS).withColumns(unmerged))
         return tables.commit(merge_no=0)
 
+    @scratch_scope()
     def merge(self, pages: DataFrame, users: DataFrame, rules: BusinessRules) -> Version:
         """Merge a pull's cards. The latest fetch wins whole, and only winners are written."""
         tables = UpsertTables(self.dataset, self._TABLES)
@@ -120,7 +123,7 @@ class MovementTable:
         events: The typed event feed from which the table starts.
     """
 
-    _CARD_COLUMNS = ("lead_id", "fetched_at", "created_ts", "funnel_id", "status_id")
+    _CARD_COLUMNS = (*JOURNEY_CARD_COLUMNS, "fetched_at")
 
     # Within a second, the feed's events come first and then those of each pull, in page order.
     _ORDER = ("event_ts", "pulled_as", "feed_no", "event_id")
@@ -154,6 +157,7 @@ class MovementTable:
         self._events = events.select(*_EVENT_COLUMNS, "feed_no")
         self._catalog = catalog
 
+    @scratch_scope()
     def create(self) -> Version:
         """Build the movements of all leads, taking in any pulls that were applied before."""
         tables = UpsertTables(self.dataset, self._TABLES)
@@ -161,6 +165,7 @@ class MovementTable:
         tables.replace("movements", self._movements(self._current_cards(tables), events))
         return tables.commit()
 
+    @scratch_scope()
     def refresh(self, pages: DataFrame) -> Version:
         """Apply a pull: replace the movements of the leads with a newer card or a new event."""
         spark, tables = self.dataset.spark, UpsertTables(self.dataset, self._TABLES)

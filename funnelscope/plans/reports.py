@@ -23,7 +23,7 @@ from funnelscope.plans import package
 from funnelscope.plans.cohort import coverage, load_cohort
 from funnelscope.plans.history import load_history
 from funnelscope.plans.outputs import Outputs, clean_prefix
-from funnelscope.session import materialize, run_together
+from funnelscope.session import materialize, run_together, scratch_scope
 from funnelscope.settings import BusinessRules, Period, SettingsError, local_now
 from funnelscope.sources.audit_files import AuditFiles
 from funnelscope.sources.store import Staged, Version
@@ -67,6 +67,7 @@ class ReportSettings:
             raise SettingsError(f"the mode is {LIVE} or {CUTOFF}, not {self.mode!r}")
 
 
+@scratch_scope()
 def stage_reports(
     warehouse: Warehouse, outputs: Outputs, settings: ReportSettings, allow_empty: bool = False
 ) -> Staged:

@@ -16,7 +16,7 @@ from funnelscope.operators.ordered import numbered
 from funnelscope.operators.roster import Roster
 from funnelscope.operators.state import STATE_COLUMNS, summarise_history, with_state
 from funnelscope.plans import package
-from funnelscope.session import materialize, run_together
+from funnelscope.session import materialize, run_together, scratch_scope
 from funnelscope.settings import DEFAULT_RULES, BusinessRules, local_now
 from funnelscope.sources import saved
 from funnelscope.sources.audit_files import AuditFiles
@@ -37,6 +37,7 @@ def read_states(saved_sheets: DataFrame, draft: Version, rules: BusinessRules) -
     return saved.load_states(saved_sheets, files, rules)
 
 
+@scratch_scope()
 def consolidate_packages(
     saved_sheets: DataFrame,
     target: Dataset,
@@ -86,6 +87,7 @@ def consolidate_packages(
     return draft.publish(package.DETAIL, description=description)
 
 
+@scratch_scope()
 def report_from_histories(
     saved_sheets: DataFrame,
     roster: Roster,

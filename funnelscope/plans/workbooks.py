@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from funnelscope.session import materialize, run_together
+from funnelscope.session import materialize, run_together, scratch_scope
 from funnelscope.settings import SourceRules
 from funnelscope.sources import workbooks
 from funnelscope.sources.store import Dataset, Version
@@ -36,6 +36,7 @@ def refresh_workbooks(downloads: DataFrame, landing: Dataset) -> Version:
     return draft.publish(FILES, landed=landed)
 
 
+@scratch_scope()
 def ingest_workbooks(landing: Dataset, sources: Sequence[SourceRules], target: Dataset) -> Version:
     """Read the current copy of every landed workbook and publish its values.
 

@@ -7,9 +7,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelscope.operators import activity, clusters, conversion, transitions
+from funnelscope.operators.journeys import JOURNEY_CARD_COLUMNS
 from funnelscope.operators.snapshots import daily_occupancy
 from funnelscope.queries.defaults import AS_OF, PERIOD, crm_model, period_model
-from funnelscope.session import materialize
 
 
 def stage_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,14 +32,14 @@ def stage_win_probability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_occupancy_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leads in each stage at the end of every day of the period, and how many have stalled."""
-    return daily_occupancy(crm_model(spark, data_dir).journeys().movements(), PERIOD)
+    return daily_occupancy(crm_model(spark, data_dir).journeys(), PERIOD)
 
 
 def ordered_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the period's leads pass offer, documents, capture and win in that order."""
     model = period_model(spark, data_dir)
-    cards = model.kept.select("lead_id", "origin", "created_ts", "funnel_id", "status_id")
-    steps = model.crm.journeys(materialize(cards, "leads")).steps("origin")
+    cards = model.kept.select(*JOURNEY_CARD_COLUMNS, "origin")
+    steps = model.crm.journeys_of_some(cards).steps("origin")
     return conversion.milestone_conversion(steps)
 
 
@@ -66,6 +66,6 @@ def approx_busiest_leads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def applicant_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leads linked into one applicant or household by shared personal codes and phones."""
-    model = period_model(spark, data_dir, **clusters.IDENTITY_CELLS)
+    model = period_model(spark, data_dir, clusters.IDENTITY_CELLS)
     identifiers = clusters.lead_identifiers(model.intake_rows, model.warehouse.intake_sources)
     return clusters.cluster_leads(identifiers)

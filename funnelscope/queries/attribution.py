@@ -81,8 +81,8 @@ def custom_advisor_selection(
     spark: SparkSession, data_dir: str, statement: str = CLOSING_FUNNEL_SELECTION
 ) -> DataFrame:
     """The history rows that a user's SQL ``statement`` selects for each advisor."""
-    model = period_model(spark, data_dir)
-    rows = history_rows(model.crm.journeys(model.kept)).select(*HISTORY_COLUMNS)
+    model = period_model(spark, data_dir, store_events=True)
+    rows = history_rows(model.crm.journeys_of_some(model.kept)).select(*HISTORY_COLUMNS)
     selected = select_per_advisor(materialize(rows, "history"), model.warehouse.roster, statement)
     columns = ("advisor", "lead_id", "step", "event_ts", "funnel", "stage")
     return as_int(selected.select(*columns), "step")
@@ -90,12 +90,12 @@ def custom_advisor_selection(
 
 def filtered_history_at_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history at the cutoff, for the first two statuses and the period's later rulings."""
-    model = period_model(spark, data_dir)
+    model = period_model(spark, data_dir, store_events=True)
     chosen = model.kept.where(
         attribution.has_status(model.warehouse.business_statuses[:2])
         & in_period("ruling_date", SECOND_HALF)
     )
-    rows = history_rows(model.crm.journeys(chosen)).select(
+    rows = history_rows(model.crm.journeys_of_some(chosen)).select(
         "lead_id", "step", "event_ts", "funnel", "stage", "tags_text"
     )
     return as_int(cut_history(materialize(rows, "history"), PERIOD.cutoff), "step")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,12 +20,17 @@ PERIOD = Period(date(2026, 9, 1), date(2026, 9, 29))
 AS_OF = datetime(2026, 10, 10)
 
 
-def crm_model(spark: SparkSession, data_dir: str) -> CrmModel:
-    return CrmModel(Warehouse(spark, data_dir), AS_OF)
+def crm_model(spark: SparkSession, data_dir: str, store_events: bool = False) -> CrmModel:
+    return CrmModel(Warehouse(spark, data_dir), AS_OF, store_events)
 
 
-def period_model(spark: SparkSession, data_dir: str, **extra_cells: str) -> PeriodModel:
-    return PeriodModel(crm_model(spark, data_dir), PERIOD, extra_cells)
+def period_model(
+    spark: SparkSession,
+    data_dir: str,
+    extra_cells: Mapping[str, str] | None = None,
+    store_events: bool = False,
+) -> PeriodModel:
+    return PeriodModel(crm_model(spark, data_dir, store_events), PERIOD, extra_cells or {})
 
 
 def new_dataset(spark: SparkSession, purpose: str) -> Dataset:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelscope.operators import history
 from funnelscope.operators.attribution import has_tag_text
-from funnelscope.operators.journeys import MOVEMENT_COLUMNS
+from funnelscope.operators.journeys import CREATION_COLUMNS, JOURNEY_CARD_COLUMNS, MOVEMENT_COLUMNS
 from funnelscope.operators.state import STATE_COLUMNS, current_stages
 from funnelscope.plans.history import write_pivot
 from funnelscope.queries.defaults import PERIOD, as_int, crm_model, new_dataset
@@ -21,15 +21,16 @@ def lead_movements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lead_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each movement with readable labels, the days around it and its lead's current category."""
-    crm = crm_model(spark, data_dir)
-    movements = crm.journeys().movements("category", leads=crm.state())
+    crm = crm_model(spark, data_dir, store_events=True)
+    leads = materialize(crm.state().select(*CREATION_COLUMNS, "category"), "leads")
+    movements = crm.journeys().movements("category", leads=leads)
     rows = history.timeline(movements, crm.as_of).rows
     return as_int(rows.select("lead_id", *history.TIMELINE_COLUMNS, "category"), "step")
 
 
 def stage_first_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each lead first entered each stage: the stage pivot in long form."""
-    return history.first_entries(crm_model(spark, data_dir).journeys().movements().rows)
+    return crm_model(spark, data_dir).journeys().aggregate(history.first_entries)
 
 
 def stage_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,6 +77,7 @@ def lead_state_at_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
 def tag_search(spark: SparkSession, data_dir: str, text: str = "Rene Zarviñones") -> DataFrame:
     """The movements of the leads whose tags contain ``text``, ignoring case and accents."""
     crm = crm_model(spark, data_dir)
-    steps = crm.journeys(crm.cards.where(has_tag_text(text))).steps()
+    found = crm.cards.where(has_tag_text(text)).select(*JOURNEY_CARD_COLUMNS)
+    steps = crm.journeys_of_some(found).steps()
     columns = ("lead_id", "step", "event_ts", "funnel", "prev_stage", "stage")
     return as_int(steps.select(*columns), "step")

@@ -15,13 +15,13 @@ LAST_TRAIN_DAY = date(2026, 9, 20)
 
 def win_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each lead's chance of being won within ten days, judged from its intake row alone."""
-    leads = period_model(spark, data_dir, **models.PREDICTOR_CELLS).history_leads
+    leads = period_model(spark, data_dir, models.PREDICTOR_CELLS).history_leads
     return models.score_win_propensity(leads, LAST_TRAIN_DAY)
 
 
 def won_amount_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of each won lead's amount, for those that the reports count as zero."""
-    leads = period_model(spark, data_dir, **models.PREDICTOR_CELLS).history_leads
+    leads = period_model(spark, data_dir, models.PREDICTOR_CELLS).history_leads
     return models.estimate_amounts(leads.where("won"), LAST_TRAIN_DAY)
 
 

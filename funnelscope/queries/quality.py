@@ -80,5 +80,4 @@ def tag_rule_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reversed_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leads that counted as a day's sale but are no longer won."""
-    crm = crm_model(spark, data_dir)
-    return quality.find_reversed_wins(crm.journeys(), crm.state())
+    return quality.find_reversed_wins(crm_model(spark, data_dir).journeys())

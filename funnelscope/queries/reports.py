@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelscope.operators import effectiveness, listings, sales
 from funnelscope.operators.history import routes
+from funnelscope.operators.journeys import CREATION_COLUMNS
 from funnelscope.operators.snapshots import daily_effectiveness
 from funnelscope.queries.defaults import PERIOD, period_model
 from funnelscope.session import materialize
@@ -36,11 +37,11 @@ def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lead_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reported lead with its state and whole route, placed by advisor rank and lead."""
-    model = period_model(spark, data_dir)
+    model = period_model(spark, data_dir, store_events=True)
     values = [name for name in listings.DETAIL_COLUMNS if name != "route"]
-    creation = ("lead_id", "opened_ts", "opened_in")
-    portfolio = materialize(model.portfolio().select("advisor", *creation, *values), "portfolio")
-    leads = portfolio.select(*creation).distinct()
+    pairs = model.portfolio().select("advisor", *CREATION_COLUMNS, *values)
+    portfolio = materialize(pairs, "portfolio")
+    leads = portfolio.select(*CREATION_COLUMNS).distinct()
     lead_routes = routes(model.crm.journeys().steps(leads=leads)).drop("movements")
     ranking = effectiveness.advisor_effectiveness(portfolio, model.warehouse.rules)
     return (
@@ -77,9 +78,8 @@ def effectiveness_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 def effectiveness_daily_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each advisor's effectiveness as it stood at the end of every day of the period."""
     model = period_model(spark, data_dir)
-    crm, warehouse = model.crm, model.warehouse
-    leads, movements = crm.tagged(model.reportable), crm.journeys().movements()
-    return daily_effectiveness(leads, movements, warehouse.roster, PERIOD, warehouse.rules)
+    leads = model.crm.tagged(model.reportable)
+    return daily_effectiveness(leads, model.crm.journeys(), model.warehouse.roster, PERIOD)
 
 
 def live_cutoff_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,16 +7,19 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelscope.paths import SharedPath
+from funnelscope.paths import ScratchFolder, SharedPath
 from funnelscope.settings import SettingsError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scoped_folders: ContextVar[list[ScratchFolder]] = ContextVar("scoped_folders")
+
 
 def build_session(
     app_name: str = "funnelscope",
@@ -60,17 +63,35 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/funnelscope-{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> SharedPath:
+    """A new shared folder, removed at the end of the :func:`scratch_scope` or the application."""
+    folder = ScratchFolder(SharedPath(spark, shared_folder(spark)), purpose)
+    _scoped_folders.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free a job's scratch space when it ends. Nothing that it returns may read from there."""
+    folders: list[ScratchFolder] = []
+    token = _scoped_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(token)
+        for folder in folders:
+            folder.remove()
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once into a scratch table and return a scan of it.
+    """Compute ``rows`` once into a table in a :func:`scratch_folder` and return a scan of it.
 
     Unlike a cache, the table survives the loss of executors, lets each reader prune columns and
-    gives the planner a true size. It is removed when the application ends.
+    gives the planner a true size.
     """
-    spark = rows.sparkSession
-    folder = SharedPath(spark, new_folder(spark, purpose))
-    rows.write.parquet(folder.uri)
-    folder.discard_at_exit()
-    return spark.read.schema(rows.schema).parquet(folder.pattern)
+    table = scratch_folder(rows.sparkSession, purpose) / "table"
+    rows.write.parquet(table.uri)
+    return rows.sparkSession.read.schema(rows.schema).parquet(table.pattern)
 
 
 @contextmanager
@@ -85,7 +106,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, so that small ones do not idle the cluster."""
-    inherit_job_properties = inheritable_thread_target(spark)
+    in_same_job = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max_workers=8) as pool:
-        futures = [pool.submit(inherit_job_properties(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, in_same_job(action)) for action in actions]
         return [future.result() for future in futures]

@@ -19,6 +19,7 @@ from funnelscope.paths import SharedPath
 from funnelscope.settings import SourceRules
 from funnelscope.sources.xlsx import UNREADABLE, MissingSheet, read_rows
 
+_BYTES_PER_TASK = 16 * 1024 * 1024
 _ROWS_PER_BATCH = 10_000
 
 _CELL = pa.struct([("kind", pa.string()), ("text", pa.string())])
@@ -102,12 +103,17 @@ def parse_files(folder: SharedPath, files: DataFrame, sources: Sequence[SourceRu
     file one row with its ``problem``. Store the result, then split it with :func:`usable_rows` and
     :func:`unusable_files`.
     """
-    scan = files.sparkSession.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
+    spark = files.sparkSession
+    scan = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
     download_id = F.regexp_extract("path", r"/(-?\d+)\.xlsx$", 1).try_cast("long")
     contents = scan.load(folder.pattern).select(download_id.alias("download_id"), "content")
+    # Left alone, Spark gives a task only a few dozen small files, however little they hold.
+    total_bytes = files.agg(F.sum("size_bytes")).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, total_bytes // _BYTES_PER_TASK)
     sheets = constant_map({source.origin: source.sheet for source in sources}, "string", "string")
     wanted = files.select("download_id", "origin", sheets[F.col("origin")].alias("sheet"))
-    return contents.join(wanted, "download_id").mapInArrow(_parse_batches, _PARSED)
+    listed = contents.coalesce(tasks).join(wanted, "download_id")
+    return listed.mapInArrow(_parse_batches, _PARSED)
 
 
 def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelscope.paths import SharedPath
-from funnelscope.session import new_folder
+from funnelscope.session import scratch_folder, scratch_scope
 from funnelscope.streaming.jobs import StreamJob
 
 
+@scratch_scope()
 def replay(archive: DataFrame, arrival: str, job: StreamJob, batches: int = 4) -> DataFrame:
     """Feed all of ``archive`` to a new job in batches of similar size, and return its result.
 
@@ -19,11 +19,9 @@ def replay(archive: DataFrame, arrival: str, job: StreamJob, batches: int = 4) -
     Args:
         arrival: The column that tells in which order the rows once arrived.
     """
-    spark = archive.sparkSession
-    scratch = SharedPath(spark, new_folder(spark, "replay"))
+    scratch = scratch_folder(archive.sparkSession, "replay")
     waiting, feed = scratch / "waiting", scratch / "feed"
     feed.make_folder()
-    scratch.discard_at_exit()
 
     shares = [number / batches for number in range(1, batches)]
     bounds = archive.agg(F.percentile_approx(arrival, shares, 100)).scalar()

@@ -279,7 +279,7 @@ def by_key(rows: DataFrame, *columns: str, keys: int = 1) -> dict:
 
 def run_sql(data_dir: Path | str, text: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB statement over the tables in ``data_dir``."""
-    with duckdb.connect(config={"threads": 2}) as database:
+    with duckdb.connect(config={"threads": 1}) as database:
         for name in TABLE_SCHEMAS:
             database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
         result = database.execute(text)

@@ -170,7 +170,7 @@ def test_a_pivot_with_too_many_stages_is_refused(steps, monkeypatch):
 
 
 def test_moving_between_won_stages_continues_a_spell(crm):
-    wins = quality.find_reversed_wins(crm.journeys(), crm.state())
+    wins = quality.find_reversed_wins(crm.journeys())
     assert by_key(wins, "lead_id", "won_spells", "reversed_to", "seconds_won") == {
         1: (2, "Oferta", 2 * 86_400 + 1),
         3: (1, None, 86_400),
