@@ -120,10 +120,10 @@ def keep_cutoff_owners(pairs: DataFrame) -> DataFrame:
     """Drop the pairs whose advisor is not among the lead's ``owners`` at a cutoff.
 
     A lead whose advisors were all tagged later counts for nobody. A lead without ``tag_dates``
-    gives nothing to judge by and keeps its pairs.
+    gives nothing to go by and keeps its pairs.
     """
-    unjudged = F.coalesce(F.array_size("tag_dates"), F.lit(0)) == 0
-    return pairs.where(unjudged | F.exists("owners", _is_advisor))
+    undecided = F.coalesce(F.array_size("tag_dates"), F.lit(0)) == 0
+    return pairs.where(undecided | F.exists("owners", _is_advisor))
 
 
 def credit_movements(journeys: Journeys, roster: Roster) -> DataFrame:

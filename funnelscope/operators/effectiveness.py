@@ -13,17 +13,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelscope.functions.columns import collect_map, constant, sum_if
-from funnelscope.functions.labels import NO_REASON, TOTAL, or_else
+from funnelscope.functions.labels import TOTAL, or_else
 from funnelscope.functions.numbers import money_total, rate
-from funnelscope.functions.text import fold, folded_values
-from funnelscope.settings import (
-    CATEGORIES,
-    CLOSABLE_CATEGORIES,
-    LOST,
-    NO_CAPACITY,
-    WON,
-    BusinessRules,
-)
+from funnelscope.functions.text import fold
+from funnelscope.settings import CATEGORIES, CLOSABLE_CATEGORIES, WON, BusinessRules
 
 # The column that counts each category, in the order of CATEGORIES.
 CATEGORY_COLUMNS = (
@@ -162,31 +155,6 @@ def summarise_categories(portfolio: DataFrame, within: Sequence[str] = ()) -> Da
     )
 
 
-def rank_loss_reasons(portfolio: DataFrame) -> DataFrame:
-    """Each advisor's reasons for losing leads, most frequent first.
-
-    ``reclassified`` counts the losses that the reports do not hold against the advisor. A lead can
-    give several reasons, so an advisor's shares can add up to more than 1.
-    """
-    each_reason = F.posexplode_outer(folded_values("loss_reason")).alias("index", "reason")
-    lost = portfolio.where(F.col("stage_category") == LOST)
-    reasons = lost.select("advisor", "category", each_reason)
-    counts = reasons.groupBy("advisor", or_else("reason", NO_REASON).alias("reason")).agg(
-        F.count("*").alias("leads"),
-        F.count_if(F.col("category") == NO_CAPACITY).alias("reclassified"),
-        F.count_if(F.coalesce("index", F.lit(0)) == 0).alias("first_reasons"),
-    )
-    per_advisor = Window.partitionBy("advisor")
-    return counts.select(
-        "advisor",
-        "reason",
-        "leads",
-        "reclassified",
-        rate("leads", F.sum("first_reasons").over(per_advisor)).alias("share"),
-        F.row_number().over(per_advisor.orderBy(F.desc("leads"), "reason")).alias("place"),
-    )
-
-
 def portfolio_drift(at_cutoff: DataFrame, live: DataFrame) -> DataFrame:
     """The advisor-lead pairs that are in only one portfolio, or in another category."""
     keys = ["advisor", "lead_id"]

@@ -46,6 +46,7 @@ _FROM_LAST_ROW = (
     "created_ts",
     "ruling_raw",
     "ruling_date",
+    "amount_raw",
     "amount",
     "loss_reason",
 )

@@ -88,7 +88,7 @@ def stage_merge(sheet_rows: DataFrame, sources: Sequence[SourceRules], dataset:
     """Merge further sheets into the published cohort, without reading the earlier ones again.
 
     The new table's ``action`` tells whether each lead was inserted, updated by an earlier intake
-    or kept.
+    or kept. The extracts and counts of the earlier sheets stay in the version that read them.
     """
     published = dataset.require()
     period = coverage(published).period

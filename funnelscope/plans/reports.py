@@ -93,7 +93,8 @@ def stage_reports(
         chosen &= in_period("ruling_date", settings.ruling_period)
     steps = history.where(happened_by("event_ts", cutoff))
     state = with_state(summarise_history(history, rules, cutoff), as_of, rules).where(chosen)
-    leads = package.with_route(state.select(*STATE_COLUMNS, *rules.extra_fields), steps)
+    shown = (*STATE_COLUMNS, "ruling_raw", "amount_raw", *rules.extra_fields)
+    leads = package.with_route(state.select(*shown), steps)
     pairs = _candidate_pairs(leads.join(cohort, "lead_id"), history, warehouse, settings, cutoff)
     portfolio = materialize(_keep_owners(pairs, audit, cutoff).select(*pairs.columns), "portfolio")
 

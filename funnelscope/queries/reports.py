@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from funnelscope.operators import effectiveness, listings, sales
 from funnelscope.operators.history import routes
 from funnelscope.operators.journeys import CREATION_COLUMNS
+from funnelscope.operators.losses import rank_loss_reasons
 from funnelscope.operators.snapshots import daily_effectiveness
-from funnelscope.queries.defaults import PERIOD, period_model
+from funnelscope.queries.defaults import PERIOD, as_int, period_model
 from funnelscope.session import materialize
 
 
@@ -94,4 +95,4 @@ def live_cutoff_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loss_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reasons for which each advisor loses leads, most frequent first."""
-    return effectiveness.rank_loss_reasons(period_model(spark, data_dir).portfolio())
+    return as_int(rank_loss_reasons(period_model(spark, data_dir).portfolio()), "place")

@@ -2,9 +2,11 @@
 WITH stored AS (
     SELECT DISTINCT * FROM crm_leads
 ), pulled AS (
-    SELECT (item ->> 'id')::BIGINT AS lead_id, fetched_at, (item ->> 'created_at')::BIGINT AS created_at,
+    SELECT (item ->> 'id')::BIGINT AS lead_id, fetched_at,
+           (item ->> 'created_at')::BIGINT AS created_at,
            (item ->> 'responsible_user_id')::BIGINT AS responsible_user_id,
-           (item ->> 'pipeline_id')::BIGINT AS pipeline_id, (item ->> 'status_id')::BIGINT AS status_id,
+           (item ->> 'pipeline_id')::BIGINT AS pipeline_id,
+           (item ->> 'status_id')::BIGINT AS status_id,
            list_transform(json_extract(item, '$.custom_fields_values[*]'), lambda field: {
                field_name: json_extract_string(field, 'field_name'),
                field_type: json_extract_string(field, 'field_type'),

@@ -5,7 +5,8 @@ WITH carded AS (
 ), kept AS (
     SELECT * FROM carded WHERE NOT is_late
 )
-SELECT lead_id, 'varias_asesores' AS kind, owner, criterion FROM kept JOIN lead_owner USING (lead_id)
+SELECT lead_id, 'varias_asesores' AS kind, owner,
+       criterion FROM kept JOIN lead_owner USING (lead_id)
 UNION ALL BY NAME
 SELECT lead_id, 'dictamen_posterior' AS kind, ruling_date FROM carded WHERE is_late
 UNION ALL BY NAME

@@ -1,7 +1,8 @@
 WITH sums AS (
     SELECT advisor, c.category, count(*) AS total,
            count(*) FILTER (c.category IN (p.category, 'TOTAL')) AS leads,
-           sum(round(idle_days * 100)::BIGINT) FILTER (c.category IN (p.category, 'TOTAL')) AS hundredths
+           sum(round(idle_days * 100)::BIGINT) FILTER (c.category IN (p.category, 'TOTAL'))
+               AS hundredths
     FROM live_portfolio p, (SELECT category FROM report_categories UNION SELECT 'TOTAL') c
     GROUP BY ALL
 )

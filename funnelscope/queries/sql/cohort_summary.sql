@@ -4,6 +4,7 @@ SELECT coalesce(origin, 'TOTAL') AS origin, count(*) AS leads,
        count(pairs) AS reported_leads
 FROM build_cohort
 LEFT JOIN (SELECT lead_id, count(*) AS steps FROM build_history GROUP BY lead_id) USING (lead_id)
-LEFT JOIN (SELECT lead_id, count(*) AS pairs FROM advisor_leads_live GROUP BY lead_id) USING (lead_id)
+LEFT JOIN (SELECT lead_id, count(*) AS pairs FROM advisor_leads_live GROUP BY lead_id)
+    USING (lead_id)
 GROUP BY ROLLUP (origin)
 HAVING count(*) > 0

@@ -10,8 +10,10 @@ WITH items AS (
     GROUP BY event_id
 ), stages AS (
     SELECT *, (item ->> 'created_at')::BIGINT AS created_at,
-           coalesce(item -> '$.value_before[0].lead_status', item -> '$.value_before.lead_status') AS was,
-           coalesce(item -> '$.value_after[0].lead_status', item -> '$.value_after.lead_status') AS now
+           coalesce(item -> '$.value_before[0].lead_status', item -> '$.value_before.lead_status')
+               AS was,
+           coalesce(item -> '$.value_after[0].lead_status', item -> '$.value_after.lead_status')
+               AS now
     FROM per_event
 )
 SELECT event_id, item ->> 'type' AS event_type, (item ->> 'entity_id')::BIGINT AS lead_id,

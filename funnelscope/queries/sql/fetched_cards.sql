@@ -7,7 +7,8 @@ WITH picked AS (
     FROM fetched_fields
     GROUP BY fetch_no
 )
-SELECT lead_id, local_time(nullif(created_at, 0)) AS created_ts, pipeline_id AS funnel_id, status_id,
+SELECT lead_id, local_time(nullif(created_at, 0)) AS created_ts, pipeline_id AS funnel_id,
+       status_id,
        user_name AS mailbox,
        nullif(array_to_string(list_filter(tags, lambda tag: tag <> ''), ', '), '') AS tags_text,
        business_status, ruling_raw, written_time(ruling_raw)::DATE AS ruling_date,

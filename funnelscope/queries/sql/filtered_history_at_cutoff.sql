@@ -5,5 +5,6 @@ WHERE event_ts <= TIMESTAMP '2026-09-29 23:59:59'
   AND c.ruling_date BETWEEN DATE '2026-09-15' AND DATE '2026-09-29'
   AND lead_id IN (
       SELECT lead_id FROM lead_statuses
-      WHERE status_key IN (SELECT folded(business_status) FROM business_statuses ORDER BY status_no LIMIT 2)
+      WHERE status_key IN (SELECT folded(business_status) FROM business_statuses
+          ORDER BY status_no LIMIT 2)
   )

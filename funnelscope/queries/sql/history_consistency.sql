@@ -1,6 +1,7 @@
 WITH compared AS (
     SELECT *, seq > 0 AND step > 1 AND (prev_funnel IS DISTINCT FROM lag(funnel) OVER by_step
-                                        OR prev_stage IS DISTINCT FROM lag(stage) OVER by_step) AS is_gap
+                                        OR prev_stage IS DISTINCT FROM lag(stage) OVER by_step)
+                                            AS is_gap
     FROM lead_movements
     WINDOW by_step AS (PARTITION BY lead_id ORDER BY step)
 ), per_lead AS (
@@ -9,7 +10,8 @@ WITH compared AS (
     FROM compared
     GROUP BY lead_id
 )
-SELECT per_lead.*, s.funnel IS DISTINCT FROM p.funnel OR s.stage IS DISTINCT FROM p.stage AS card_differs
+SELECT per_lead.*, s.funnel IS DISTINCT FROM p.funnel OR s.stage IS DISTINCT FROM p.stage
+           AS card_differs
 FROM per_lead
 JOIN lead_state s USING (lead_id)
 JOIN lead_cards USING (lead_id)

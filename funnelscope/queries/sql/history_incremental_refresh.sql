@@ -1,6 +1,7 @@
 -- The movements built from scratch on the stored and the pulled cards and events together.
 WITH combined AS (
-    SELECT *, row_number() OVER (ORDER BY event_ts, page_id NULLS FIRST, item_no, event_no) AS position
+    SELECT *, row_number() OVER (ORDER BY event_ts, page_id NULLS FIRST, item_no, event_no)
+               AS position
     FROM (SELECT * FROM clean_events UNION ALL BY NAME SELECT * FROM event_page_ingest WHERE is_new)
     WHERE event_ts IS NOT NULL
 ), firsts AS (

@@ -3,5 +3,6 @@ SELECT advisor, lead_id,
             ELSE 'moved' END AS drift,
        c.category AS cutoff_category, l.category AS live_category
 FROM live_portfolio l
-FULL JOIN (SELECT * FROM portfolios_by_cutoff WHERE moment = '2026-09-29') c USING (advisor, lead_id)
+FULL JOIN (SELECT * FROM portfolios_by_cutoff WHERE moment = '2026-09-29') c
+    USING (advisor, lead_id)
 WHERE c.category IS DISTINCT FROM l.category

@@ -6,7 +6,8 @@ WITH places AS (
     UNION SELECT to_funnel_id, to_status_id FROM event_page_ingest
     UNION SELECT pipeline_id, status_id FROM all_fetches
 )
-SELECT [p.funnel_id, p.status_id] AS place, coalesce(f.funnel, p.funnel_id::VARCHAR) AS funnel, c.stage
+SELECT [p.funnel_id, p.status_id] AS place, coalesce(f.funnel, p.funnel_id::VARCHAR) AS funnel,
+       c.stage
 FROM places p
 LEFT JOIN funnel_names f ON f.funnel_id = p.funnel_id
 LEFT JOIN stage_catalog c ON c.status_id = p.status_id

@@ -12,6 +12,7 @@ WITH paths AS (
     FROM paths, levels
     GROUP BY ALL
 )
-SELECT *, coalesce(leads / nullif(lag(leads, 1, leads) OVER (PARTITION BY origin ORDER BY level), 0), 0)
+SELECT *, coalesce(leads / nullif(lag(leads, 1, leads) OVER (PARTITION BY origin ORDER BY level),
+           0), 0)
     AS step_rate
 FROM reached

@@ -1,7 +1,8 @@
 WITH candidates AS (
     SELECT moment, lead_id, advisor, advisor_no,
            folded(mailbox) <> '' AND contains(folded(advisor), folded(mailbox)) AS has_mailbox,
-           coalesce(tagged_ts = max(tagged_ts) OVER (PARTITION BY moment, lead_id), false) AS is_latest
+           coalesce(tagged_ts = max(tagged_ts) OVER (PARTITION BY moment, lead_id), false)
+               AS is_latest
     FROM advisor_tag_dates
     JOIN advisors USING (advisor)
     JOIN lead_cards USING (lead_id)
@@ -16,4 +17,5 @@ WITH candidates AS (
 )
 SELECT moment, lead_id, advisor AS owner, advisor_no, criterion
 FROM judged
-WHERE CASE criterion WHEN 'buzón' THEN has_mailbox WHEN 'etiqueta más reciente' THEN is_latest ELSE true END
+WHERE CASE criterion WHEN 'buzón' THEN has_mailbox WHEN 'etiqueta más reciente' THEN is_latest
+    ELSE true END

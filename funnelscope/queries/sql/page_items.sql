@@ -4,5 +4,6 @@ WITH lists AS (
     FROM crm_pages
     WHERE page_id IN (SELECT page_id FROM page_validation WHERE verdict = 'ok')
 )
-SELECT page_id, fetched_at, entity, generate_subscripts(items, 1)::INT AS item_no, unnest(items) AS item
+SELECT page_id, fetched_at, entity, generate_subscripts(items, 1)::INT AS item_no,
+       unnest(items) AS item
 FROM lists

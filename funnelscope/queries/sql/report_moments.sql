@@ -2,5 +2,6 @@
 SELECT 'live' AS moment, TIMESTAMP '2026-10-10' AS as_of, 'infinity'::TIMESTAMP AS cutoff
 UNION ALL
 SELECT closing::DATE::VARCHAR, closing, closing
-FROM generate_series(TIMESTAMP '2026-09-01 23:59:59', TIMESTAMP '2026-09-29 23:59:59', INTERVAL 1 DAY)
+FROM generate_series(TIMESTAMP '2026-09-01 23:59:59', TIMESTAMP '2026-09-29 23:59:59',
+    INTERVAL 1 DAY)
     days (closing)

@@ -5,5 +5,6 @@ WITH packages AS (
 )
 SELECT prefix, advisor, count(*) AS leads, count(*) FILTER (won) AS won
 FROM live_portfolio
-JOIN (SELECT DISTINCT prefix, lead_id FROM lead_statuses JOIN packages USING (status_key)) USING (lead_id)
+JOIN (SELECT DISTINCT prefix, lead_id FROM lead_statuses JOIN packages USING (status_key))
+    USING (lead_id)
 GROUP BY prefix, advisor

@@ -3,7 +3,8 @@ WITH runs AS (
     FROM classified_movements
     WHERE category = 'GANADOS'
 ), spells AS (
-    SELECT lead_id, date_diff('second', min(event_ts), max(next_ts)) AS seconds, max(step) + 1 AS after
+    SELECT lead_id, date_diff('second', min(event_ts), max(next_ts)) AS seconds,
+           max(step) + 1 AS after
     FROM runs
     GROUP BY lead_id, run
 ), per_lead AS (

@@ -19,7 +19,8 @@ WITH spellings (field, headers, is_required) AS (
     GROUP BY ALL
 ), named AS (
     SELECT file_id, row_no,
-           map(list(field), list({kind: cells[col_no].kind, text: nullif(cells[col_no].text, '')})) AS cell
+           map(list(field), list({kind: cells[col_no].kind, text: nullif(cells[col_no].text, '')}))
+               AS cell
     FROM saved_sheets JOIN bound USING (file_id)
     WHERE sheet = 'HISTORIAL' AND row_no > 1
     GROUP BY file_id, row_no
@@ -27,8 +28,10 @@ WITH spellings (field, headers, is_required) AS (
 )
 SELECT file_id, row_no, whole_number(trimmed(cell['lead_id'].text)) AS lead_id,
        cell_time(cell['created_ts']) AS created_ts, cell['prev_stage'].text AS prev_stage,
-       cell['stage'].text AS stage, cell_time(cell['event_ts']) AS event_ts, cell['funnel'].text AS funnel,
+       cell['stage'].text AS stage, cell_time(cell['event_ts']) AS event_ts,
+       cell['funnel'].text AS funnel,
        cell['tags_text'].text AS tags_text, cell['mailbox'].text AS mailbox,
-       cell['business_status'].text AS business_status, cell_time(cell['ruling_date'])::DATE AS ruling_date,
+       cell['business_status'].text AS business_status,
+       cell_time(cell['ruling_date'])::DATE AS ruling_date,
        money(cell['amount'].text) AS amount, cell['loss_reason'].text AS loss_reason
 FROM named

@@ -8,5 +8,6 @@ WITH all_tags AS (
 )
 SELECT * FROM contained a
 WHERE NOT EXISTS (
-    SELECT 1 FROM contained b WHERE b.tag = a.tag AND b.advisor <> a.advisor AND contains(b.name, a.name)
+    SELECT 1 FROM contained b WHERE b.tag = a.tag AND b.advisor <> a.advisor
+               AND contains(b.name, a.name)
 )

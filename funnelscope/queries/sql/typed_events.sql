@@ -12,5 +12,6 @@ SELECT event_id, feed_no, event_type, entity_id AS lead_id, local_time(created_a
        json_integer(json_extract(new_stage, 'pipeline_id')) AS to_funnel_id,
        json_integer(json_extract(new_stage, 'id')) AS to_status_id,
        coalesce(CASE WHEN event_type = 'entity_tag_added'
-                THEN list_filter(now ->> '$[*].tag.name', lambda tag: tag <> '') END, []) AS added_tags
+                THEN list_filter(now ->> '$[*].tag.name', lambda tag: tag <> '') END, [])
+                    AS added_tags
 FROM stages
