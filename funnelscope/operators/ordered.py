@@ -57,24 +57,31 @@ def _up_to(window: WindowSpec, offset: int) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, offset)
 
 
-class RunningCount(Measure):
-    """How many rows up to this one meet a condition."""
+class RunningSum(Measure):
+    """The sum of a non-null value over the rows up to this one."""
 
     def summary(self, order: Column) -> Column:
-        return F.count_if(self.value)
+        return F.sum(self.value)
 
     def carried(self, summary: Column, slices: WindowSpec) -> Column:
         return F.sum(summary).over(_up_to(slices, -1))
 
     def along(self, rows: WindowSpec, carried: Column) -> Column:
-        return F.count_if(self.value).over(_up_to(rows, 0)) + F.coalesce(carried, F.lit(0))
+        return F.sum(self.value).over(_up_to(rows, 0)) + F.coalesce(carried, F.lit(0))
+
+
+class RunningCount(RunningSum):
+    """How many rows up to this one meet a condition."""
+
+    def __init__(self, condition: ColumnOrName) -> None:
+        super().__init__(F.when(as_column(condition), 1).otherwise(0))
 
 
-class Position(RunningCount):
+class Position(RunningSum):
     """The row's number in its group, from 1, in 64 bits."""
 
     def __init__(self) -> None:
-        super().__init__(F.lit(True))
+        super().__init__(F.lit(1))
 
 
 class Previous(Measure):

@@ -6,10 +6,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelscope.functions.columns import constant
+from funnelscope.functions.columns import constant, sum_if
 from funnelscope.functions.labels import NO_STAGE, or_else, stage_label
 from funnelscope.functions.times import seconds_between
-from funnelscope.operators.ordered import Next, OrderedGroups, RunningCount
+from funnelscope.operators.ordered import Next, OrderedGroups, RunningCount, RunningSum
 from funnelscope.session import materialize
 from funnelscope.settings import WON
 
@@ -35,37 +35,32 @@ def stays(movements: OrderedGroups) -> DataFrame:
 def transition_statistics(finished_stays: DataFrame) -> DataFrame:
     """Per pair of stages: transitions, leads, share, and the exact mean, median and p90 time.
 
-    The percentiles come from a histogram of whole seconds, whose size is bounded by the time that
-    the data spans and not by the number of transitions.
+    The percentiles are read off a histogram of whole seconds, which is summed up in slices.
     """
     pair = ["from_label", "to_label"]
     # One aggregate makes both the histogram (rows without a lead) and the list of distinct leads.
-    counts = finished_stays.groupingSets(
+    grouped = finished_stays.groupingSets(
         [[*pair, "seconds"], [*pair, "lead_id"]], *pair, "seconds", "lead_id"
-    ).agg(F.count("*").alias("stays"))
-    histogram = counts.groupBy(*pair, "seconds").agg(
-        F.sum(F.when(F.isnull("lead_id"), F.col("stays"))).alias("stays"),
-        F.count("lead_id").alias("leads"),
     )
-    per_pair = Window.partitionBy(*pair)
-    ranked = histogram.withColumns(
-        {
-            "at_or_below": F.sum("stays").over(per_pair.orderBy("seconds")),
-            "total": F.sum("stays").over(per_pair),
-        }
+    counts = materialize(grouped.agg(F.count("*").alias("stays")), "stays")
+    is_bin, stay_count = F.isnull("lead_id"), F.col("stays")
+    all_seconds = F.sum(F.col("seconds").cast("decimal(18,0)") * stay_count).cast("double")
+    totals = counts.groupBy(*pair).agg(
+        sum_if(is_bin, stay_count).alias("transitions"),
+        F.count("lead_id").alias("leads"),
+        (all_seconds / sum_if(is_bin, stay_count)).alias("mean_seconds"),
     )
 
     def percentile(percent: int) -> Column:
-        covers = F.col("at_or_below") * 100 >= F.col("total") * percent
+        covers = F.col("at_or_below") * 100 >= F.col("transitions") * percent
         return F.min(F.when(covers, F.col("seconds")))
 
-    all_seconds = F.sum(F.col("seconds").cast("decimal(18,0)") * F.col("stays")).cast("double")
-    statistics = ranked.groupBy(*pair).agg(
-        F.sum("stays").alias("transitions"),
-        F.sum("leads").alias("leads"),
-        (all_seconds / F.sum("stays")).alias("mean_seconds"),
-        percentile(50).alias("median_seconds"),
-        percentile(90).alias("p90_seconds"),
+    statistics = (
+        OrderedGroups.of(counts.where(is_bin), pair, ["seconds"])
+        .join(totals)
+        .annotate(at_or_below=RunningSum("stays"))
+        .rows.groupBy(*totals.columns)
+        .agg(percentile(50).alias("median_seconds"), percentile(90).alias("p90_seconds"))
     )
     share = F.col("transitions") / F.sum("transitions").over(Window.partitionBy("from_label"))
     durations = ("mean_seconds", "median_seconds", "p90_seconds")

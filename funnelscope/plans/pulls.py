@@ -40,9 +40,12 @@ def validate_pages(pages: DataFrame, dataset: Dataset) -> Version:
 
 
 def _known_ids(pulled: DataFrame, stored: DataFrame) -> DataFrame:
-    """The event ids of ``pulled`` that ``stored`` has. For a small pull this is a mere scan."""
-    known = stored.join(pulled.select("event_id"), "event_id", "left_semi")
-    return known.select("event_id").distinct()
+    """The event ids of ``pulled`` that ``stored`` has.
+
+    If the pull is small enough to broadcast, Spark joins first and ``stored`` is merely scanned.
+    """
+    stored_ids = stored.select("event_id").distinct()
+    return stored_ids.join(pulled.select("event_id"), "event_id", "left_semi")
 
 
 @scratch_scope()

@@ -19,6 +19,7 @@ from funnelscope.operators.events import (
 )
 from funnelscope.sources.upserts import KeyedTable, UpsertTables
 from funnelscope.streaming.jobs import StreamJob, UpsertJob
+from funnelscope.streaming.repeats import without_repeats
 
 
 class EventLanding(StreamJob):
@@ -49,7 +50,7 @@ class EventLanding(StreamJob):
             "to_status_id",
             F.when(is_placed(), "landed").otherwise("quarantined").alias("shelf"),
         )
-        writer = events.dropDuplicates(["event_id"]).writeStream.format("parquet")
+        writer = without_repeats(events).writeStream.format("parquet")
         return writer.partitionBy("shelf").option("path", (self.folder / "events").uri)
 
 
@@ -73,7 +74,7 @@ class CurrentStage(UpsertJob):
             "lead_id", "event_type", *FEED_ORDER, "to_funnel_id", "to_status_id"
         )
         per_lead = (
-            events.dropDuplicates(["event_id"])
+            without_repeats(events)
             .groupBy("lead_id")
             .agg(
                 F.max(F.struct(*FEED_ORDER, "to_funnel_id", "to_status_id")).alias("last"),
@@ -118,7 +119,7 @@ class HourlyStageEntries(UpsertJob):
             or_else(label, NO_STAGE).alias("stage_label"),
         )
         return (
-            entries.dropDuplicates(["event_id"])
+            without_repeats(entries)
             .groupBy("hour_start", "stage_label")
             .agg(F.count("*").alias("entries"))
         )

@@ -1,0 +1,24 @@
+"""Dropping repeated events from a stream."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+
+def without_repeats(events: DataFrame) -> DataFrame:
+    """Each ``event_id`` once, however far apart its copies arrive.
+
+    On a stream, Spark sends every copy of an event to the one task that remembers it. Copies are
+    therefore thinned out where they are read, so that a storm of redeliveries swamps no task.
+    """
+    return events.mapInArrow(_first_copies, events.schema).dropDuplicates(["event_id"])
+
+
+def _first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ids = batch["event_id"]
+        yield batch.take(pc.index_in(ids.unique(), ids))

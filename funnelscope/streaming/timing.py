@@ -22,6 +22,7 @@ from funnelscope.operators.events import (
 from funnelscope.settings import OPEN_CATEGORIES
 from funnelscope.sources.upserts import KeyedTable, UpsertTables
 from funnelscope.streaming.jobs import UpsertJob
+from funnelscope.streaming.repeats import without_repeats
 
 
 class WorkSessions(UpsertJob):
@@ -44,8 +45,7 @@ class WorkSessions(UpsertJob):
     def _changes(self, feed: DataFrame) -> DataFrame:
         events = type_events(feed).where(is_placed())
         return (
-            events.select("event_id", "lead_id", "event_type", "event_ts")
-            .dropDuplicates(["event_id"])
+            without_repeats(events.select("event_id", "lead_id", "event_type", "event_ts"))
             .groupBy("lead_id", slot_start("event_ts", self.pause_seconds).alias("slot"))
             .agg(
                 F.min("event_ts").alias("start_ts"),
