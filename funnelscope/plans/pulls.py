@@ -119,7 +119,7 @@ class MovementTable:
     """A stored table of movements that pulls keep up to date, lead by lead.
 
     The cards and events that pulls add to the inputs are stored with it, so that every pull builds
-    on the earlier ones.
+    on the earlier ones. If the inputs themselves change, :meth:`create` the table again.
 
     Args:
         cards: The typed, current cards from which the table starts.

@@ -109,7 +109,7 @@ def parse_files(folder: SharedPath, files: DataFrame, sources: Sequence[SourceRu
     contents = scan.load(folder.pattern).select(download_id.alias("download_id"), "content")
     # Left alone, Spark gives a task only a few dozen small files, however little they hold.
     total_bytes = files.agg(F.sum("size_bytes")).first()[0] or 0
-    tasks = max(spark.sparkContext.defaultParallelism, total_bytes // _BYTES_PER_TASK)
+    tasks = max(3 * spark.sparkContext.defaultParallelism, total_bytes // _BYTES_PER_TASK)
     sheets = constant_map({source.origin: source.sheet for source in sources}, "string", "string")
     wanted = files.select("download_id", "origin", sheets[F.col("origin")].alias("sheet"))
     listed = contents.coalesce(tasks).join(wanted, "download_id")

@@ -145,3 +145,11 @@ def test_pulls_rebuild_only_their_leads_and_build_on_each_other(spark, tmp_path)
         (1, 4): (at("09-05"), "Lead perdido"),
         (2, 1): (at("09-01 08:00"), "Nuevo"),
     }
+
+
+def test_a_large_page_is_read_to_its_last_item(spark, tmp_path):
+    names = {number: f"Ñandú 🔥 {number} " * 40 for number in range(3_000)}
+    users = [{"id": number, "name": name} for number, name in names.items()]
+    body = json.dumps({"_embedded": {"users": users}}, ensure_ascii=False)
+    pages = table(spark, "crm_pages", [page(1, "users", body)])
+    assert by_key(Pull.land(pages, Dataset(spark, tmp_path).draft()).users()) == names
