@@ -10,6 +10,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from functools import partial
 from threading import Lock
 from typing import Any, ClassVar
 
@@ -104,8 +105,7 @@ class UpsertJob(StreamJob):
     def stored(self) -> UpsertTables:
         return UpsertTables(Dataset(self.spark, (self.folder / "tables").uri), self.tables)
 
-    def store_batch(self, changes: DataFrame, batch_id: int) -> None:
-        stored = self.stored()
+    def store_batch(self, stored: UpsertTables, changes: DataFrame, batch_id: int) -> None:
         if batch_id <= stored.facts.get("batch_id", -1):
             # The batch must still run, or the stream's own state would miss it.
             changes.write.format("noop").mode("append").save()
@@ -114,7 +114,8 @@ class UpsertJob(StreamJob):
         stored.commit(batch_id=batch_id)
 
     def _writer(self, feed: DataFrame) -> DataStreamWriter:
-        return self._changes(feed).writeStream.outputMode("update").foreachBatch(self.store_batch)
+        writer = self._changes(feed).writeStream.outputMode("update")
+        return writer.foreachBatch(partial(self.store_batch, self.stored()))
 
     @abstractmethod
     def _changes(self, feed: DataFrame) -> DataFrame:

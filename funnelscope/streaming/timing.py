@@ -10,7 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelscope.functions.times import SECONDS_PER_DAY, plus_seconds, seconds_between, slot_start
+from funnelscope.functions.times import (
+    SECONDS_PER_DAY,
+    moment,
+    plus_seconds,
+    seconds_between,
+    slot_start,
+)
 from funnelscope.operators.events import (
     FEED_ORDER,
     STATUS_CHANGED,
@@ -179,7 +185,12 @@ class TagResponse(UpsertJob):
         keys = ["lead_id", "slot"]
         arrived = stored.upsert("signals", changes.distinct())
         touched = self._by_slot(arrived).select(*keys).distinct()
-        signals = self._by_slot(stored.read("signals")).join(touched, keys, "left_semi")
+        # Layers hold stretches of time, so this bound lets the scan skip the old ones.
+        earliest = touched.agg(F.min("slot")).first()[0]
+        if earliest is None:
+            return
+        recent = stored.read("signals").where(F.col("event_ts") >= moment(earliest))
+        signals = self._by_slot(recent).join(touched, keys, "left_semi")
 
         later_seconds = (
             Window.partitionBy(*keys)

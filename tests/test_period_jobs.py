@@ -13,6 +13,7 @@ from funnelscope.plans.history import stage_history
 from funnelscope.plans.outputs import Outputs
 from funnelscope.plans.period import PeriodRun, check_counts
 from funnelscope.plans.reports import CUTOFF, ReportSettings, stage_reports
+from funnelscope.queries.jobs import run_period_restartable
 from funnelscope.sources.store import PublishRefused, UnusableTable
 from tests.support import (
     ANA,
@@ -29,6 +30,7 @@ from tests.support import (
     card,
     intake_of,
     moved,
+    sql_rows,
     tagged,
     warehouse,
 )
@@ -192,3 +194,15 @@ def test_the_command_line_explains_what_is_missing(run, tmp_path, caplog):
     assert main(["cohort", *folders, "--from", "29/09/2026", "--to", "01/09/2026"]) == 1
     assert "nothing has been published" in caplog.text
     assert "before it starts" in caplog.text
+
+
+def test_a_stopped_and_resumed_run_of_the_sample_has_the_counts_of_a_whole_one(spark, data_root):
+    data_dir = data_root / "sf0.001"
+    cohort, history = (sql_rows(data_dir, name) for name in ("build_cohort", "build_history"))
+    pairs = sql_rows(data_dir, "advisor_leads_live")
+    status = run_period_restartable(spark, str(data_dir))
+    assert by_key(status, "job", "row_count", "leads") == {
+        "cohort": (len(cohort), len(cohort)),
+        "history": (len(history), len({row[0] for row in history})),
+        "reports": (len(pairs), len({row[1] for row in pairs})),
+    }

@@ -106,8 +106,8 @@ def test_events_without_lead_or_time_are_quarantined_once(finished_jobs):
 )
 def test_a_batch_that_is_run_again_after_a_crash_counts_once(spark, tmp_path, job_type, total):
     class CrashingAfterItsWrite(job_type):
-        def store_batch(self, changes, batch_id):
-            super().store_batch(changes, batch_id)
+        def store_batch(self, stored, changes, batch_id):
+            super().store_batch(stored, changes, batch_id)
             raise RuntimeError("a failure made up for the test")
 
     source, feed = warehouse(spark, tmp_path), tmp_path / "feed"
