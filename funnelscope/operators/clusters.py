@@ -1,34 +1,25 @@
 """Finding the leads that belong to one applicant or household.
 
 Leads that share a personal code or a phone are linked, and a cluster is a connected component of
-those links. Components are found by alternating the large-star and small-star steps of Kiveris et
-al., "Connected Components in MapReduce and Beyond" (2014), which needs a number of passes that is
-polylogarithmic in the size of a cluster. Links always point from a lead to a smaller ``parent``,
-and no step ever makes more links than it was given.
+those links.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelscope.functions.text import fold
+from funnelscope.operators.components import connected_components
+from funnelscope.operators.skew import with_group_totals
 from funnelscope.session import materialize
 from funnelscope.settings import SourceRules
 
 # The intake cells that identify an applicant, as {column: header}.
 IDENTITY_CELLS = {"personal_code": "CURP", "phone": "TELEFONO", "second_phone": "telefono2"}
 
-# A phone or a cluster shared by very many leads is spread over this many tasks.
-_SALTS = 256
-
-# How many links a task shortens at a time.
-_LINKS_PER_CHUNK = 2_000_000
-
 
 def _phone(text: str) -> Column:
     """The last ten digits, unless they are one digit repeated, which is a placeholder."""
@@ -53,90 +44,14 @@ def cluster_leads(identifiers: DataFrame) -> DataFrame:
     """Each lead with its ``cluster_id``, the cluster's smallest lead, and ``cluster_size``."""
     identifiers = materialize(identifiers, "identifiers")
     # Linking each holder of an identifier to its smallest holder connects as much as all pairs.
-    holders = _with_least(identifiers.dropna(), "identifier", "lead_id")
-    links = _settle(holders.selectExpr("lead_id", "least AS parent"))
-    while not _is_star_forest(links):
-        links = _settle(_small_star(materialize(_large_star(links), "links")))
+    holders = with_group_totals(
+        identifiers.dropna(), "identifier", ["lead_id"], least=F.min("lead_id")
+    )
+    roots = connected_components(holders.select("lead_id", "least")).toDF("lead_id", "root")
 
     leads = identifiers.select("lead_id").distinct()
-    members = leads.join(links, "lead_id", "left").select(
-        "lead_id", F.coalesce("parent", "lead_id").alias("cluster_id")
+    members = leads.join(roots, "lead_id", "left").select(
+        "lead_id", F.coalesce("root", "lead_id").alias("cluster_id")
     )
-    sized = _with_group_value(members, "cluster_id", "lead_id", F.count("*"), F.sum, "cluster_size")
+    sized = with_group_totals(members, "cluster_id", ["lead_id"], cluster_size=F.count("*"))
     return sized.select("lead_id", "cluster_id", "cluster_size")
-
-
-def _with_group_value(
-    rows: DataFrame,
-    key: str,
-    member: str,
-    partial: Column,
-    combine: Callable[[str], Column],
-    name: str,
-) -> DataFrame:
-    """Copy an aggregate of each group to its rows, with large groups salted over many tasks."""
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(member), F.lit(_SALTS)))
-    per_salt = salted.groupBy(key, "salt").agg(partial.alias(name))
-    per_group = per_salt.withColumn(name, combine(name).over(Window.partitionBy(key)))
-    return salted.join(per_group, [key, "salt"]).drop("salt")
-
-
-def _with_least(rows: DataFrame, key: str, member: str) -> DataFrame:
-    return _with_group_value(rows, key, member, F.min(member), F.min, "least")
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    """Point each link at its parent's smallest parent, if that has one."""
-    neighbours = links.selectExpr("parent AS centre", "lead_id AS other").union(links)
-    children = _with_least(neighbours, "centre", "other").where("other > centre")
-    return children.selectExpr("other AS lead_id", "least(least, centre) AS parent").distinct()
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    """Point each lead, and all its other parents, at its smallest parent."""
-    return _with_least(links, "lead_id", "parent").selectExpr(
-        "if(parent = least, lead_id, parent) AS lead_id", "least AS parent"
-    )
-
-
-def _settle(links: DataFrame) -> DataFrame:
-    """Drop useless links, shorten the chains that lie within a task and store the result."""
-    # Sorting makes a task that is run again see the same chunks, and so give the same links.
-    distinct = links.where("lead_id != parent").distinct().sortWithinPartitions("parent", "lead_id")
-    shortened = distinct.mapInArrow(_shorten, "lead_id long, parent long")
-    return materialize(shortened.distinct(), "links")
-
-
-def _is_star_forest(links: DataFrame) -> bool:
-    """Whether every lead that has a parent has no other link at all."""
-    ends = links.selectExpr("stack(2, lead_id, true, parent, false) AS (lead_id, is_child)")
-    per_lead = ends.groupBy("lead_id").agg(
-        F.bool_or("is_child").alias("is_child"), F.count("*").alias("links")
-    )
-    return per_lead.where("is_child AND links > 1").isEmpty()
-
-
-def _shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    chunk: list[pa.RecordBatch] = []
-    for batch in batches:
-        chunk.append(batch)
-        if sum(map(len, chunk)) >= _LINKS_PER_CHUNK:
-            yield _to_roots(chunk)
-            chunk = []
-    if chunk:
-        yield _to_roots(chunk)
-
-
-def _to_roots(chunk: list[pa.RecordBatch]) -> pa.RecordBatch:
-    """Link each lead of the chunk straight to the smallest lead that the chunk connects it with."""
-    ends = np.concatenate([column.to_numpy() for column in pa.Table.from_batches(chunk).columns])
-    leads, positions = np.unique(ends, return_inverse=True)
-    left, right = positions.reshape(2, -1)
-    root = np.arange(len(leads))
-    while (root[left] != root[right]).any():
-        lower, upper = np.sort([root[left], root[right]], axis=0)
-        np.minimum.at(root, upper, lower)
-        while ((higher := root[root]) != root).any():
-            root = higher
-    linked = root != np.arange(len(leads))
-    return pa.record_batch({"lead_id": leads[linked], "parent": leads[root[linked]]})
