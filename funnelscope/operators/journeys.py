@@ -56,6 +56,7 @@ class Journeys:
         events: Typed events. They may come in any order.
         order: The event columns that put a lead's events in order, ``event_ts`` first.
         repeats: Whether an event may occur more than once.
+        busiest: The most movements that any lead of ``events`` has, if that is known.
     """
 
     cards: DataFrame
@@ -63,6 +64,7 @@ class Journeys:
     catalog: Catalog
     order: tuple[str, ...] = FEED_ORDER
     repeats: bool = True
+    busiest: int | None = None
 
     def summary(self, cutoff: datetime | None = None) -> DataFrame:
         """Every card with the outcome of its journey, now or at ``cutoff``.
@@ -176,7 +178,7 @@ class Journeys:
     ) -> OrderedGroups:
         times = self._stage_events.drop("event_id")
         return (
-            OrderedGroups.of(rows, ["lead_id"], order, sized_like=times, is_costly=self.repeats)
+            OrderedGroups.of(rows, ["lead_id"], order, times, self.repeats, self.busiest)
             .join((self.cards if leads is None else leads).select("lead_id", *lead_columns))
             .transform(self._with_names)
         )

@@ -16,7 +16,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from itertools import takewhile
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -34,6 +34,11 @@ _SAMPLES_PER_SLICE = 32
 _SLICES_PER_PARTITION = 8
 
 
+def max_group_rows(spark: SparkSession) -> int:
+    """The size above which a group is too large for one task."""
+    return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
+
+
 class Measure(ABC):
     """A value calculated along a group, in a way that can be continued across slices."""
 
@@ -149,9 +154,8 @@ def _points_up_to(point: Column, points: Column, count: int) -> Column:
 
 def _choose_points(points: DataFrame) -> str:
     """Evenly spaced values of ``point`` inside the oversized groups, as a sorted JSON list."""
-    settings = points.sparkSession.conf
-    max_rows = int(settings.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
-    partitions = int(settings.get("spark.sql.shuffle.partitions"))
+    max_rows = max_group_rows(points.sparkSession)
+    partitions = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     fraction = min(1.0, _SAMPLES_PER_SLICE / max_rows)
     sample = points.sample(fraction, seed=1).persist()
     try:
@@ -216,6 +220,7 @@ class OrderedGroups:
         order: Sequence[str],
         sized_like: DataFrame | None = None,
         is_costly: bool = False,
+        largest: int | None = None,
     ) -> OrderedGroups:
         """Look for oversized groups, which samples the input, and prepare ``rows``.
 
@@ -223,7 +228,10 @@ class OrderedGroups:
             sized_like: A table that is cheaper to sample than ``rows``. It needs the keys and the
                 leading order columns, distributed roughly as in ``rows``.
             is_costly: Store ``rows`` if groups are cut, since the cut groups are read twice.
+            largest: A known bound on the size of a group. If it fits a task, nothing is sampled.
         """
+        if largest is not None and largest <= max_group_rows(rows.sparkSession):
+            return cls(rows, tuple(keys), tuple(order), None)
         sampled = rows if sized_like is None else sized_like
         cuts = _plan_cuts(sampled, keys, list(takewhile(sampled.columns.__contains__, order)))
         if cuts:

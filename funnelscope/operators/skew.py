@@ -16,6 +16,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelscope.functions.columns import ColumnOrName
+from funnelscope.operators.ordered import max_group_rows
+
+# Up to this many keys, some 100 MB as a hash table, are broadcast to filter a scan.
+MAX_BROADCAST_KEYS_SETTING = "spark.funnelscope.maxBroadcastKeys"
+DEFAULT_MAX_BROADCAST_KEYS = 2_000_000
 
 MAX_HOT_KEYS = 16_384
 MAX_SLICES = 16_384
@@ -24,6 +29,8 @@ SLICE_ROWS = 256
 # The column that tells the slices of a key apart: 0 if the key is whole, else from 1.
 SLICE = "_key_slice"
 
+_SAMPLES_PER_SLICE = 32
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -40,6 +47,13 @@ class HotKeys:
         slices = {key: min(-(-n // slice_rows), MAX_SLICES) for key, n in hot.take(MAX_HOT_KEYS)}
         return cls(tuple(keys), slices)
 
+    @classmethod
+    def sampled(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+        """Find the keys with too many rows for one task, without counting all the others."""
+        slice_rows = max_group_rows(rows.sparkSession)
+        samples = min(slice_rows, _SAMPLES_PER_SLICE)
+        return cls.of(rows.select(*keys).sample(samples / slice_rows, seed=1), keys, samples)
+
     def deal(self, rows: DataFrame, spread_by: Sequence[ColumnOrName]) -> DataFrame:
         """Put each row into one ``SLICE`` of its key, chosen by the ``spread_by`` columns."""
         if not self.slices:
@@ -81,6 +95,18 @@ def even_join(
     return HotKeys.of(rows, keys).join(rows, per_key, spread_by, how)
 
 
+def rows_among(rows: DataFrame, wanted: DataFrame, spread_by: Sequence[ColumnOrName]) -> DataFrame:
+    """The rows that match ``wanted``, a stored table, on all its columns.
+
+    It is counted first. A small one is broadcast, and ``rows`` are filtered where they are read;
+    otherwise they are shuffled, with their frequent keys sliced.
+    """
+    limit = rows.sparkSession.conf.get(MAX_BROADCAST_KEYS_SETTING, str(DEFAULT_MAX_BROADCAST_KEYS))
+    if wanted.count() <= int(limit):
+        return rows.join(F.broadcast(wanted), wanted.columns, "left_semi")
+    return HotKeys.sampled(rows, wanted.columns).join(rows, wanted, spread_by, "left_semi")
+
+
 def with_group_totals(
     rows: DataFrame, key: str, spread_by: Sequence[ColumnOrName], /, **totals: Column
 ) -> DataFrame:

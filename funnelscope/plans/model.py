@@ -16,16 +16,13 @@ from funnelscope.operators.audit import kept_leads, screen_cohort
 from funnelscope.operators.cards import current_cards
 from funnelscope.operators.events import TRACKED_TYPES, of_type, type_events
 from funnelscope.operators.journeys import Journeys
+from funnelscope.operators.skew import rows_among
 from funnelscope.operators.state import with_state
 from funnelscope.session import materialize
 from funnelscope.settings import Period, local_now
 from funnelscope.sources.warehouse import Warehouse
 
 
-# Up to this many lead ids, some 100 MB as a hash table, are broadcast to filter the scans.
-MAX_BROADCAST_LEADS = 2_000_000
-
-
 @dataclass(frozen=True)
 class CrmModel:
     """What the CRM knows about its leads.
@@ -34,8 +31,8 @@ class CrmModel:
         as_of: The moment up to which idle times are measured.
         store_events: Decode and deduplicate the tracked events once, into a scratch table. This
             pays for plans that would otherwise read the feed several times.
-        needed_leads: A stored table of the only ``lead_id`` that the caller will join to. If they
-            are few enough to broadcast, the rows of other leads are dropped as they are read.
+        needed_leads: A stored table of ``lead_id``. If given, the rows of all other leads are
+            dropped before anything is decoded.
     """
 
     warehouse: Warehouse
@@ -46,7 +43,8 @@ class CrmModel:
     @cached_property
     def events(self) -> DataFrame:
         """The typed event feed. Unless it is stored, it includes repeats and all types."""
-        typed = type_events(self._narrowed(self.warehouse.table("crm_events"), "entity_id"))
+        feed = self._narrowed(self.warehouse.table("crm_events"), "entity_id", "feed_no")
+        typed = type_events(feed)
         if self.store_events:
             return materialize(of_type(typed, *TRACKED_TYPES).distinct(), "events")
         return typed
@@ -54,7 +52,7 @@ class CrmModel:
     @cached_property
     def fetches(self) -> DataFrame:
         """Every fetch of every card, undecoded."""
-        return self._narrowed(self.warehouse.spread_table("crm_leads"), "lead_id")
+        return self._narrowed(self.warehouse.spread_table("crm_leads"), "lead_id", "fetched_at")
 
     @cached_property
     def cards(self) -> DataFrame:
@@ -81,15 +79,11 @@ class CrmModel:
         cards = self.cards if cards is None else cards
         return attribution.with_tag_dates(cards, self.events, self.warehouse.roster)
 
-    @cached_property
-    def _needs_few_leads(self) -> bool:
-        return self.needed_leads is not None and self.needed_leads.count() <= MAX_BROADCAST_LEADS
-
-    def _narrowed(self, rows: DataFrame, lead_column: str) -> DataFrame:
-        if not self._needs_few_leads:
+    def _narrowed(self, rows: DataFrame, lead_column: str, spread_by: str) -> DataFrame:
+        if self.needed_leads is None:
             return rows
         needed = self.needed_leads.select(F.col("lead_id").alias(lead_column))
-        return rows.join(F.broadcast(needed), lead_column, "left_semi")
+        return rows_among(rows, needed, [spread_by])
 
 
 @dataclass(frozen=True)

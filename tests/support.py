@@ -21,6 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
 from funnelscope.operators.ordered import MAX_GROUP_ROWS_SETTING
+from funnelscope.operators.skew import MAX_BROADCAST_KEYS_SETTING
 from funnelscope.queries.sql import statement
 from funnelscope.settings import DEFAULT_RULES, UTC_OFFSET, BusinessRules, Period, SourceRules
 from funnelscope.sources.schemas import TABLE_SCHEMAS
@@ -257,12 +258,14 @@ def warehouse(
 
 @contextmanager
 def groups_cut_at(spark: SparkSession, rows: int) -> Iterator[None]:
-    """Treat every group of more than ``rows`` rows as too large for one task."""
+    """Treat more than ``rows`` rows as too many for one group's task, or for a broadcast."""
     spark.conf.set(MAX_GROUP_ROWS_SETTING, rows)
+    spark.conf.set(MAX_BROADCAST_KEYS_SETTING, rows)
     try:
         yield
     finally:
         spark.conf.unset(MAX_GROUP_ROWS_SETTING)
+        spark.conf.unset(MAX_BROADCAST_KEYS_SETTING)
 
 
 def by_key(rows: DataFrame, *columns: str, keys: int = 1) -> dict:
