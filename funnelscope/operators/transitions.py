@@ -3,20 +3,19 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelscope.functions.columns import constant, sum_if
+from funnelscope.functions.columns import sum_if
 from funnelscope.functions.labels import NO_STAGE, or_else, stage_label
 from funnelscope.functions.times import seconds_between
 from funnelscope.operators.ordered import Next, OrderedGroups, RunningCount, RunningSum
 from funnelscope.session import materialize
-from funnelscope.settings import WON
+from funnelscope.settings import WON, SettingsError
 
-# Up to this many stages the equations of the win chances are solved directly.
-MAX_DIRECT_STAGES = 1_000
-
-_SETTLED = 1e-12
+# Stages are configuration. The equations of this many take 128 MB.
+MAX_CHAIN_STAGES = 4_000
 
 
 def _label() -> Column:
@@ -101,66 +100,43 @@ def visit_counts(movements: OrderedGroups) -> DataFrame:
     )
 
 
-def win_chances(visits: DataFrame, max_direct_stages: int = MAX_DIRECT_STAGES) -> DataFrame:
+def win_chances(visits: DataFrame) -> DataFrame:
     """Each stage's ``win_probability`` and ``expected_moves``, from :func:`visit_counts`.
 
     The stages form an absorbing Markov chain, in which both figures solve ``x = b + Q x``. Its size
-    is normally that of the catalog. A chain too large to solve directly is iterated with joins.
+    is that of the catalog, however many leads there are, so it is solved directly.
+
+    Raises:
+        SettingsError: If there are more than ``MAX_CHAIN_STAGES`` stages.
     """
-    moves = F.col("wins") + F.when(F.isnotnull("next_label"), F.col("visits")).otherwise(0)
-    per_stage = Window.partitionBy("stage_label")
-    total = F.sum("visits").over(per_stage)
-    chain = materialize(
-        visits.select(
-            "stage_label",
-            "next_label",
-            (F.col("visits") / total).alias("share"),
-            total.alias("visits"),
-            (F.sum("wins").over(per_stage) / total).alias("win_probability"),
-            (F.sum(moves).over(per_stage) / total).alias("expected_moves"),
-        ),
-        "chain",
-    )
-    first_step = chain.drop("next_label", "share").distinct()
-    links = chain.select("stage_label", "next_label", "share").dropna()
-    stages = first_step.orderBy("stage_label").take(max_direct_stages + 1)
-    if len(stages) > max_direct_stages:
-        return _iterate_chain(first_step, links)
-
-    index = {stage.stage_label: at for at, stage in enumerate(stages)}
-    onward = np.zeros((len(stages), len(stages)))
-    for link in links.collect():
-        onward[index[link.stage_label], index[link.next_label]] = link.share
-    direct = np.array([stage[2:] for stage in stages]).reshape(len(stages), 2)
-    solved = np.linalg.solve(np.eye(len(stages)) - onward, direct)
-    # Rounding must not give a chance to a stage from which no win can be reached.
-    solved[:, 0] = np.where(_can_reach(direct[:, 0] > 0, onward > 0), solved[:, 0].clip(0, 1), 0)
-
-    rows = [
-        {**stage.asDict(), "win_probability": chance, "expected_moves": moves_left}
-        for stage, (chance, moves_left) in zip(stages, solved.tolist())
-    ]
-    table = constant(rows, f"array<{first_step.schema.simpleString()}>")
-    return visits.sparkSession.range(1).select(F.inline(table))
+    visits = materialize(visits, "visits")
+    labels = visits.select("stage_label").distinct().orderBy("stage_label")
+    index = {row[0]: at for at, row in enumerate(labels.take(MAX_CHAIN_STAGES + 1))}
+    if len(index) > MAX_CHAIN_STAGES:
+        raise SettingsError(f"win chances are worked out for at most {MAX_CHAIN_STAGES} stages")
+
+    onward = np.zeros((len(index), len(index)))
+    totals, wins = np.zeros((2, len(index)), np.int64)
+    for link in visits.toLocalIterator():
+        stage = index[link.stage_label]
+        totals[stage] += link.visits
+        wins[stage] += link.wins
+        if link.next_label is not None:
+            onward[stage, index[link.next_label]] = link.visits
+    first_step = np.column_stack([wins, wins + onward.sum(axis=1)])
+    chances, moves = np.linalg.solve(np.diag(totals) - onward, first_step).T
+
+    solved = {
+        "stage_label": pa.array(list(index), pa.string()),
+        "visits": totals,
+        # Rounding must not give a chance to a stage from which no win can be reached.
+        "win_probability": np.where(_can_reach(wins > 0, onward > 0), chances.clip(0, 1), 0),
+        "expected_moves": moves,
+    }
+    return visits.sparkSession.createDataFrame(pa.table(solved))
 
 
 def _can_reach(targets: np.ndarray, leads_to: np.ndarray) -> np.ndarray:
     while ((grown := targets | (leads_to @ targets)) != targets).any():
         targets = grown
     return targets
-
-
-def _iterate_chain(first_step: DataFrame, links: DataFrame) -> DataFrame:
-    """Add up ``b + Q b + Q Q b + ...`` until the newest term no longer matters."""
-    figures = ("win_probability", "expected_moves")
-    stages = first_step.withColumn("term", F.struct(*figures))
-    while not stages.where(F.col("term.expected_moves") > _SETTLED).isEmpty():
-        following = stages.select(F.col("stage_label").alias("next_label"), "term")
-        weighted = (F.sum(F.col("share") * F.col("term")[name]).alias(name) for name in figures)
-        terms = links.join(following, "next_label").groupBy("stage_label").agg(
-            F.struct(*weighted).alias("term")
-        )
-        sums = {name: F.col(name) + F.coalesce(F.col("term")[name], F.lit(0)) for name in figures}
-        advanced = stages.drop("term").join(terms, "stage_label", "left").withColumns(sums)
-        stages = materialize(advanced, "chain")
-    return stages.drop("term")

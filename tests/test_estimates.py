@@ -94,13 +94,12 @@ def test_win_chances_satisfy_their_equations(spark, data_dir, journeys):
         assert solved[label] == pytest.approx((len(visits), *np.mean(visits, axis=0)), abs=1e-9)
 
 
-@pytest.mark.parametrize("max_direct_stages", [0, 10])
-def test_both_ways_of_solving_the_chain_agree(spark, max_direct_stages):
+def test_a_chain_with_a_loop_and_a_dead_end(spark):
     counts = [("a", "a", 1, 0), ("a", None, 99, 33), ("b", "a", 4, 0), ("dead end", None, 2, 0)]
     visits = spark.createDataFrame(
         counts, "stage_label string, next_label string, visits long, wins long"
     )
-    solved = by_key(transitions.win_chances(visits, max_direct_stages))
+    solved = by_key(transitions.win_chances(visits))
     assert solved["a"] == pytest.approx((100, 1 / 3, 34 / 99))
     assert solved["b"] == pytest.approx((4, 1 / 3, 1 + 34 / 99))
     assert solved["dead end"] == (2, 0, 0)
