@@ -20,7 +20,7 @@ _DOWNLOADS = "downloads"
 
 
 def refresh_workbooks(downloads: DataFrame, landing: Dataset) -> Version:
-    """Land the last good download of each file, and publish which download that is.
+    """Land the good downloads, and publish which is the last good one of each file.
 
     Downloads of earlier runs are remembered, so a file whose new downloads all fail keeps its last
     good copy. Tables: ``files``, and ``downloads`` with the reason for each rejection.
@@ -30,9 +30,11 @@ def refresh_workbooks(downloads: DataFrame, landing: Dataset) -> Version:
     judged = workbooks.judge_downloads(downloads)
     if previous:
         judged = judged.unionByName(previous.read(_DOWNLOADS)).dropDuplicates(["download_id"])
-    files = draft.write(FILES, workbooks.file_status(draft.write(_DOWNLOADS, judged)))
-    winners = downloads.join(files.select("download_id"), "download_id", "left_semi")
-    landed = workbooks.land_files(winners, landing.folder / LANDING_FOLDER)
+    landed, _ = run_together(
+        landing.spark,
+        lambda: workbooks.land_files(downloads, landing.folder / LANDING_FOLDER),
+        lambda: draft.write(FILES, workbooks.file_status(draft.write(_DOWNLOADS, judged))),
+    )
     return draft.publish(FILES, landed=landed)
 
 

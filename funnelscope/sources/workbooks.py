@@ -21,6 +21,7 @@ from funnelscope.sources.xlsx import UNREADABLE, MissingSheet, read_rows
 
 _BYTES_PER_TASK = 16 * 1024 * 1024
 _ROWS_PER_BATCH = 10_000
+_SUBFOLDERS = 4_093
 
 _CELL = pa.struct([("kind", pa.string()), ("text", pa.string())])
 _PARSED_ARROW = pa.schema(
@@ -41,20 +42,21 @@ def _download_order() -> Column:
     return F.struct("fetched_at", "download_id")
 
 
-def judge_downloads(downloads: DataFrame) -> DataFrame:
-    """Each download without its payload, with ``size_bytes`` and its ``rejection``, if it is bad.
-
-    An expired link answers with a sign-in page, so a payload must start like a zip archive.
-    """
+def _rejection() -> Column:
+    """Why a download is bad. An expired link answers with a sign-in page, not a zip archive."""
     status = F.col("http_status")
-    rejection = (
+    return (
         F.when(status.isNull(), "no_response")
         .when(status >= 400, F.concat(F.lit("http_"), status))
         .when(F.isnull("payload"), "no_payload")
         .when(F.substring("payload", 1, 2) != F.lit(b"PK"), "not_a_workbook")
     )
+
+
+def judge_downloads(downloads: DataFrame) -> DataFrame:
+    """Each download without its payload, with ``size_bytes`` and, if bad, its ``rejection``."""
     judged = downloads.withColumns(
-        {"size_bytes": F.length("payload").cast("long"), "rejection": rejection}
+        {"size_bytes": F.length("payload").cast("long"), "rejection": _rejection()}
     )
     return judged.drop("payload")
 
@@ -72,24 +74,35 @@ def file_status(judged: DataFrame) -> DataFrame:
     )
 
 
+def landed_name(download_id: int) -> str:
+    """A download's path in the landing folder. Subfolders keep each listing short."""
+    return f"{download_id % _SUBFOLDERS:04d}/{download_id}.xlsx"
+
+
 def land_files(downloads: DataFrame, folder: SharedPath) -> int:
-    """Have the executors write each payload to ``<folder>/<download_id>.xlsx``; returns how many.
+    """Write each good download to its :func:`landed_name`, where it is read; returns how many.
 
     Files are named by download, so an untrusted file name never becomes a path and no download
     overwrites another. Each appears by a rename, whole, and a retried task skips what is there.
     """
-    folder.make_folder()
+    good = downloads.where(_rejection().isNull()).select("download_id", "payload")
     write = partial(_write_payloads, folder.qualified_uri)
-    return downloads.select("download_id", "payload").mapInArrow(write, "download_id long").count()
+    return good.mapInArrow(write, "download_id long").count()
+
+
+def _open_folder(uri: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe=":/@"))
 
 
 def _write_payloads(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    store, folder = fs.FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe=":/@"))
+    store, folder = _open_folder(uri)
     for batch in batches:
         for download_id, payload in zip(batch["download_id"], batch["payload"]):
-            target = f"{folder}/{download_id.as_py()}.xlsx"
+            target = f"{folder}/{landed_name(download_id.as_py())}"
             if store.get_file_info(target).type == fs.FileType.NotFound:
-                pending = f"{folder}/.{uuid.uuid4().hex}"
+                subfolder = target.rpartition("/")[0]
+                store.create_dir(subfolder)
+                pending = f"{subfolder}/.{uuid.uuid4().hex}"
                 with store.open_output_stream(pending) as stream:
                     stream.write(payload.as_buffer())
                 store.move(pending, target)
@@ -99,26 +112,30 @@ def _write_payloads(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
 def parse_files(folder: SharedPath, files: DataFrame, sources: Sequence[SourceRules]) -> DataFrame:
     """Read the configured sheet of each landed workbook listed in ``files``.
 
-    Gives rows shaped like ``sheet_rows``, with the download as ``file_id``, and for each unusable
-    file one row with its ``problem``. Store the result, then split it with :func:`usable_rows` and
+    Only the list is dealt to the tasks, which open those files and no others. Gives rows shaped
+    like ``sheet_rows``, with the download as ``file_id``, and for each unusable file one row with
+    its ``problem``. Store the result, then split it with :func:`usable_rows` and
     :func:`unusable_files`.
     """
-    spark = files.sparkSession
-    scan = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
-    download_id = F.regexp_extract("path", r"/(-?\d+)\.xlsx$", 1).try_cast("long")
-    contents = scan.load(folder.pattern).select(download_id.alias("download_id"), "content")
-    # Left alone, Spark gives a task only a few dozen small files, however little they hold.
     total_bytes = files.agg(F.sum("size_bytes")).first()[0] or 0
-    tasks = max(3 * spark.sparkContext.defaultParallelism, total_bytes // _BYTES_PER_TASK)
+    tasks = max(files.sparkSession.sparkContext.defaultParallelism, total_bytes // _BYTES_PER_TASK)
     sheets = constant_map({source.origin: source.sheet for source in sources}, "string", "string")
-    wanted = files.select("download_id", "origin", sheets[F.col("origin")].alias("sheet"))
-    listed = contents.coalesce(tasks).join(wanted, "download_id")
-    return listed.mapInArrow(_parse_batches, _PARSED)
+    wanted = files.dropna(subset="download_id").select(
+        "download_id", "origin", sheets[F.col("origin")].alias("sheet")
+    )
+    parse = partial(_parse_batches, folder.qualified_uri)
+    return wanted.repartition(tasks, "download_id").mapInArrow(parse, _PARSED)
+
+
+def _parse_batches(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    store, folder = _open_folder(uri)
 
+    def content_of(file: dict[str, Any]) -> bytes:
+        with store.open_input_stream(f"{folder}/{landed_name(file['download_id'])}") as stream:
+            return stream.read()
 
-def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files = (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(len(batch)))
-    rows = (row for file in files for row in _parse_file(**file))
+    files = (file for batch in batches for file in batch.to_pylist())
+    rows = (row for file in files for row in _parse_file(content=content_of(file), **file))
     while chunk := list(islice(rows, _ROWS_PER_BATCH)):
         yield pa.RecordBatch.from_pylist(chunk, _PARSED_ARROW)
 

@@ -93,8 +93,20 @@ def test_a_failed_download_never_replaces_the_last_good_copy(spark, tmp_path):
         version.read("downloads").dropna(subset="rejection"), "download_id", "rejection"
     )
     assert reasons == {3: "no_payload", 4: "not_a_workbook", 5: "http_500"}
-    landed = Path(landing.folder.uri, workbooks.LANDING_FOLDER).iterdir()
-    assert {file.name: file.read_bytes() for file in landed} == {"2.xlsx": new}
+    landed = Path(landing.folder.uri, workbooks.LANDING_FOLDER).glob("*/*")
+    assert {file.name: file.read_bytes() for file in landed} == {"1.xlsx": old, "2.xlsx": new}
+
+
+def test_a_superseded_file_is_never_opened(spark, tmp_path):
+    downloads = [_download(1, "a", _one_cell("old")), _download(2, "a", _one_cell("new"))]
+    landing = Dataset(spark, tmp_path / "landing")
+    workbooks.refresh_workbooks(table(spark, "workbook_files", downloads), landing)
+    (superseded,) = tmp_path.rglob("1.xlsx")
+    # A link to itself fails whoever opens it.
+    superseded.unlink()
+    superseded.symlink_to(superseded)
+    version = workbooks.ingest_workbooks(landing, [DESK], Dataset(spark, tmp_path / "cells"))
+    assert by_key(version.read(workbooks.CELLS), "download_id", "text") == {2: "new"}
 
 
 def test_unusable_workbooks_are_set_aside_without_stopping_the_others(spark, tmp_path):
