@@ -52,6 +52,11 @@ def of_type(events: DataFrame, *event_types: str) -> DataFrame:
     return events.where(F.col("event_type").isin(*event_types) & is_placed())
 
 
+def without_repeats(events: DataFrame) -> DataFrame:
+    """Each ``event_id`` once. On a stream this holds however far apart its copies arrive."""
+    return events.dropDuplicates(["event_id"])
+
+
 def number_events(events: DataFrame) -> DataFrame:
     """Each tracked event once, with ``event_no``, its place among its lead's events."""
     tracked = of_type(events, *TRACKED_TYPES)

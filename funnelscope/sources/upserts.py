@@ -1,8 +1,10 @@
 """Parquet tables that are updated by key without rewriting the rows that stay.
 
 An update is written as a new layer of files. Reading drops the rows whose key a later layer claims,
-with one anti join. The layers of all tables of a dataset are listed in its manifest, so an update
+with one join. The layers of all tables of a dataset are listed in its manifest, so an update
 of several tables becomes visible at once, or not at all.
+
+Files are sorted by key, so that Parquet's statistics let a read of a few keys skip the rest.
 """
 
 from __future__ import annotations
@@ -13,23 +15,44 @@ from dataclasses import dataclass
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelscope.functions.columns import empty_table
+from funnelscope.operators.skew import HotKeys
 from funnelscope.paths import SharedPath
 from funnelscope.sources.store import Dataset, Version
 
 # The layers of a table that has more than this many are merged.
 MAX_LAYERS = 16
 
+# Up to this many keys are named one by one in a scan's filter.
+_MAX_NAMED_KEYS = 256
+
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table's columns and those by which its rows are replaced. Without keys it only grows."""
+    """A table's columns and those by which its rows are replaced. Without keys it only grows.
+
+    Attributes:
+        sorted_by: The order of the files of a table without keys.
+        spread_by: Where one key can have very many rows, columns that tell them apart.
+    """
 
     schema: str
     keys: tuple[str, ...] = ()
+    sorted_by: tuple[str, ...] = ()
+    spread_by: tuple[str, ...] = ()
+
+
+def may_be_among(wanted: DataFrame) -> Column:
+    """A filter that a scan can skip by, true at least for the values of a stored integer column."""
+    (key,) = wanted.columns
+    terms = [f"{key} = {row[0]}" for row in wanted.dropna().distinct().take(_MAX_NAMED_KEYS + 1)]
+    if len(terms) > _MAX_NAMED_KEYS:
+        return F.col(key).between(*wanted.agg(F.min(key), F.max(key)).first())
+    # Parquet would judge an IN list only by its least and greatest value.
+    return F.expr(" OR ".join(terms) or "false")
 
 
 class UpsertTables:
@@ -51,7 +74,7 @@ class UpsertTables:
         self.draft = dataset.draft_after(current.number if current else 0)
 
     def read(self, name: str, among: DataFrame | None = None) -> DataFrame:
-        """The table's rows, or those that match ``among`` on its columns (some of the keys)."""
+        """The table's rows, or those that match ``among``, a stored column of its leading key."""
         table, layers = self._tables[name], self._layers.get(name)
         if not layers:
             return empty_table(self._dataset.spark, table.schema)
@@ -90,6 +113,8 @@ class UpsertTables:
         if replacing is not None:
             claims = replacing.withColumns({"_is_row": F.lit(False), "_claims_key": F.lit(True)})
             layer = layer.unionByName(claims, allowMissingColumns=True)
+        if order := table.keys or table.sorted_by:
+            layer = layer.sortWithinPartitions(*order)
         folder = f"{name}/{uuid.uuid4().hex[:12]}"
         written = self.draft.write(folder, layer)
         self._layers.setdefault(name, []).append(f"{self.draft.run_id}/{folder}")
@@ -99,7 +124,8 @@ class UpsertTables:
         """Merge the updates into one layer, or into the first once they have outgrown it."""
         table, (first, *updates) = self._tables[name], self._layers[name]
         if sum(self._path(layer).size() for layer in updates) > self._path(first).size():
-            self.replace(name, self.read(name))
+            rows, order = self.read(name), (*table.keys, *table.sorted_by, *table.spread_by)
+            self.replace(name, rows.repartitionByRange(*order) if order else rows)
             return
         claimed = self._scan(table, updates).where("_claims_key").select(*table.keys).distinct()
         self._write(name, self._live_rows(table, updates), claimed if table.keys else None)
@@ -111,14 +137,15 @@ class UpsertTables:
         stored = self._scan(table, layers)
         columns = [column for column in stored.columns if not column.startswith("_")]
         if among is not None:
-            stored = stored.join(among, among.columns, "left_semi")
+            nearby = stored.where(may_be_among(among))
+            stored = _join(table, nearby, among, among.columns, "left_semi")
         rows = stored.where("_is_row")
         if table.keys and len(layers) > 1:
-            key = F.struct(*table.keys)
+            key = F.struct(*table.keys).alias("_key")
             claims = stored.where("_claims_key AND _layer > 0")
-            later = claims.select(key.alias("_key"), F.col("_layer").alias("_later"))
-            replaced = (key == F.col("_key")) & (F.col("_layer") < F.col("_later"))
-            rows = rows.join(later, replaced, "left_anti")
+            latest = claims.groupBy(key).agg(F.max("_layer").alias("_latest"))
+            rows = _join(table, rows.select("*", key), latest, ["_key"], "left")
+            rows = rows.where("_latest IS NULL OR _layer >= _latest")
         return rows.select(*columns)
 
     def _scan(self, table: KeyedTable, layers: list[str]) -> DataFrame:
@@ -132,3 +159,11 @@ class UpsertTables:
 
     def _path(self, layer: str) -> SharedPath:
         return self._dataset.folder / "versions" / layer
+
+
+def _join(
+    table: KeyedTable, rows: DataFrame, per_key: DataFrame, keys: list[str], how: str
+) -> DataFrame:
+    if table.spread_by:
+        return HotKeys.sampled(rows, keys).join(rows, per_key, table.spread_by, how)
+    return rows.join(per_key, keys, how)

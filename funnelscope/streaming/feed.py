@@ -16,10 +16,10 @@ from funnelscope.operators.events import (
     is_placed,
     of_type,
     type_events,
+    without_repeats,
 )
 from funnelscope.sources.upserts import KeyedTable, UpsertTables
 from funnelscope.streaming.jobs import StreamJob, UpsertJob
-from funnelscope.streaming.repeats import without_repeats
 
 
 class EventLanding(StreamJob):

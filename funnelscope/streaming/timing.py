@@ -10,13 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelscope.functions.times import (
-    SECONDS_PER_DAY,
-    moment,
-    plus_seconds,
-    seconds_between,
-    slot_start,
-)
+from funnelscope.functions.times import SECONDS_PER_DAY, plus_seconds, seconds_between, slot_start
 from funnelscope.operators.events import (
     FEED_ORDER,
     STATUS_CHANGED,
@@ -24,11 +18,12 @@ from funnelscope.operators.events import (
     is_placed,
     of_type,
     type_events,
+    without_repeats,
 )
+from funnelscope.operators.skew import rows_among
 from funnelscope.settings import OPEN_CATEGORIES
-from funnelscope.sources.upserts import KeyedTable, UpsertTables
+from funnelscope.sources.upserts import KeyedTable, UpsertTables, may_be_among
 from funnelscope.streaming.jobs import UpsertJob
-from funnelscope.streaming.repeats import without_repeats
 
 
 class WorkSessions(UpsertJob):
@@ -154,7 +149,8 @@ class TagResponse(UpsertJob):
     tables = {
         # Taggings, and the seconds in which leads changed stage (without event or advisor).
         "signals": KeyedTable(
-            "lead_id long, event_ts timestamp_ntz, event_id string, advisor string"
+            "lead_id long, event_ts timestamp_ntz, event_id string, advisor string",
+            sorted_by=("lead_id", "event_ts"),
         ),
         "responses": KeyedTable(
             """
@@ -185,12 +181,8 @@ class TagResponse(UpsertJob):
         keys = ["lead_id", "slot"]
         arrived = stored.upsert("signals", changes.distinct())
         touched = self._by_slot(arrived).select(*keys).distinct()
-        # Layers hold stretches of time, so this bound lets the scan skip the old ones.
-        earliest = touched.agg(F.min("slot")).first()[0]
-        if earliest is None:
-            return
-        recent = stored.read("signals").where(F.col("event_ts") >= moment(earliest))
-        signals = self._by_slot(recent).join(touched, keys, "left_semi")
+        nearby = stored.read("signals").where(may_be_among(arrived.select("lead_id")))
+        signals = rows_among(self._by_slot(nearby), touched, ["event_ts"])
 
         later_seconds = (
             Window.partitionBy(*keys)

@@ -20,7 +20,7 @@ from funnelscope.operators.events import LEAD_ADDED, STATUS_CHANGED, of_type, ty
 from funnelscope.plans.model import CrmModel
 from funnelscope.session import cached, materialize
 from funnelscope.settings import WON
-from funnelscope.sources.upserts import KeyedTable, UpsertTables
+from funnelscope.sources.upserts import KeyedTable, UpsertTables, may_be_among
 from funnelscope.streaming.jobs import UpsertJob
 
 
@@ -42,8 +42,8 @@ class DailyFirstWins(UpsertJob):
 
     @cached_property
     def _amounts(self) -> DataFrame:
-        cards = CrmModel(self.warehouse).cards
-        return materialize(cards.select("lead_id", "amount").dropna(), "amounts")
+        amounts = CrmModel(self.warehouse).cards.select("lead_id", "amount").dropna()
+        return materialize(amounts.sortWithinPartitions("lead_id"), "amounts")
 
     def _changes(self, feed: DataFrame) -> DataFrame:
         events = of_type(type_events(feed), LEAD_ADDED, STATUS_CHANGED)
@@ -59,7 +59,8 @@ class DailyFirstWins(UpsertJob):
             earlier = wins.join(counted, "lead_id", "left").where(
                 "withdrawn IS NULL OR sale_day < withdrawn.sale_day"
             )
-            moved = stored.upsert("first_wins", earlier.join(self._amounts, "lead_id", "left"))
+            amounts = self._amounts.where(may_be_among(wins.select("lead_id")))
+            moved = stored.upsert("first_wins", earlier.join(amounts, "lead_id", "left"))
 
         added = moved.selectExpr("sale_day", "1", "amount")
         taken_back = moved.where("withdrawn IS NOT NULL").selectExpr(
