@@ -5,77 +5,141 @@ from __future__ import annotations
 import logging
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.logger import PySparkLogger
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelscope.operators.roster import Roster
+from funnelscope.operators.skew import HotKeys
 from funnelscope.settings import SettingsError
 
 logger = logging.getLogger(__name__)
 
 REQUIRED_COLUMNS = ("lead_id", "prev_stage", "stage", "event_ts")
 
-# Quoted text and comments (first group), which are left alone, or the parameter.
+# The statement that teams start from: the whole history of the leads tagged for the advisor.
+TAGGED_LEADS = "SELECT * FROM df WHERE LEAD_ID IN (SELECT LEAD_ID FROM df WHERE ETIQUETAS LIKE $1)"
+
+# The names by which statements written for saved history files know the columns.
+SAVED_NAMES = {
+    "created_ts": "creacion_de_lead",
+    "prev_stage": "ETAPA_ANTERIOR",
+    "stage": "ETAPA_NUEVA",
+    "event_ts": "FECHA",
+    "funnel": "EMBUDO",
+    "tags_text": "ETIQUETAS",
+    "mailbox": "BUZON",
+    "business_status": "ESTATUS DE NEGOCIO",
+    "ruling_date": "FECHA DICTAMEN",
+    "amount": "MONTO OTORGADO",
+    "loss_reason": "MOTIVO LEAD PERDIDO",
+}
+
+# Quoted text and comments (first group), or the parameter.
 _PARAMETER = re.compile(
     r"""('(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`|--[^\n]*|/\*.*?\*/)|(?:\$1|:pattern)\b""",
     re.DOTALL,
 )
 
+# A statement that takes all rows whose key (first group) a subquery (second group) lists.
+_BY_KEY = re.compile(r"(?is)SELECT\s+\*\s+FROM\s+df\s+WHERE\s+(\w+)\s+IN\s*\((\s*SELECT\b.*)\)")
+
 
 def select_per_advisor(history: DataFrame, roster: Roster, statement: str) -> DataFrame:
     """The rows that ``statement`` returns for each advisor, with that ``advisor`` in front.
 
-    The statement is a Spark SQL query over the table ``df``, which is ``history``. Its parameter,
-    written ``$1`` or ``:pattern``, stands for the advisor's name between two ``%``. Names are
+    The statement is a Spark SQL query over the table ``df``, which is the stored ``history`` with
+    its columns also under their ``SAVED_NAMES``; a column's name may stand in double quotes. The
+    parameter, written ``$1`` or ``:pattern``, is the advisor's name between two ``%``. Names are
     bound as values and never pasted into the text.
 
-    Where Spark can run the statement as a lateral subquery, the history is read once for the whole
-    roster. It cannot if the parameter lies inside an ``IN`` or ``EXISTS`` subquery; such a
-    statement is run once per advisor, so on a large history prefer a join.
+    The history is read a fixed number of times, whatever the roster's size, if the statement has
+    the form of ``TAGGED_LEADS`` or uses the parameter outside ``IN`` and ``EXISTS`` subqueries. Any
+    other statement is run once per advisor.
 
     Raises:
         SettingsError: If the statement is invalid or its result lacks a required column.
     """
-    spark = history.sparkSession
-    view = f"history_{uuid.uuid4().hex}"
-    statement = statement.strip().rstrip(";")
-
-    def query(parameter: str, template: str = "({})") -> str:
-        body = _PARAMETER.sub(lambda match: match[1] or parameter, statement) + "\n"
-        return f"WITH df AS (SELECT * FROM {view}) SELECT * FROM {template.format(body)}"
-
-    def for_advisor(advisor: str) -> DataFrame:
-        rows = spark.sql(query(":pattern"), args={"pattern": f"%{advisor}%"})
+    statement = statement.strip().rstrip(";").rstrip()
+    with _as_table(history) as table:
+        try:
+            no_rows = _with_own_names(table.run_for("", statement)).limit(0)
+        except AnalysisException as error:
+            raise SettingsError(f"the selection statement is invalid: {error}") from error
+        if missing := [name for name in REQUIRED_COLUMNS if name not in no_rows.columns]:
+            raise SettingsError(f"the selection statement does not return {', '.join(missing)}")
+
+        by_key = _BY_KEY.fullmatch(statement)
+        if by_key and (key := by_key[1].lower()) in history.columns:
+            if (listed := table.run_for_all(roster, by_key[2])) is not None:
+                keys = listed.toDF("advisor", key).distinct()
+                rows = HotKeys.sampled(history, [key]).join(history, keys, ["event_ts"])
+                return rows.select(*no_rows.columns)
+        if (rows := table.run_for_all(roster, statement)) is not None:
+            return _with_own_names(rows)
+        logger.info("running the selection once per advisor")
+        each = (_with_own_names(table.run_for(name, statement)) for name in roster.advisors)
+        return reduce(DataFrame.union, each, no_rows)
+
+
+class _Table:
+    """Runs statements in which ``df`` stands for a view."""
+
+    def __init__(self, rows: DataFrame, view: str) -> None:
+        self._spark, self._view = rows.sparkSession, view
+        self._quoted = {f'"{name.lower()}"': f"`{name}`" for name in rows.columns}
+
+    def run_for(self, advisor: str, statement: str) -> DataFrame:
+        query = self._query(f"({self._in_spark_sql(statement, ':pattern')})")
+        rows = self._spark.sql(query, args={"pattern": f"%{advisor}%"})
         return rows.drop("advisor").select(F.lit(advisor).alias("advisor"), "*")
 
-    history.createTempView(view)
-    try:
-        no_rows = _validated(spark, query(":pattern"))
-        everyone = "(SELECT explode(:names) AS advisor_name) roster JOIN LATERAL ({})"
+    def run_for_all(self, roster: Roster, statement: str) -> DataFrame | None:
+        """The statement as a lateral subquery of the roster; None if Spark cannot run it so."""
+        body = self._in_spark_sql(statement, "concat('%', roster.advisor_name, '%')")
+        query = self._query(
+            f"(SELECT explode(:names) AS advisor_name) roster JOIN LATERAL ({body})"
+        )
         try:
-            rows = spark.sql(
-                query("concat('%', roster.advisor_name, '%')", everyone),
-                args={"names": F.lit(list(roster.advisors))},
-            )
-        except AnalysisException as error:
-            logger.info("running the selection once per advisor: %s", error.getCondition())
-            return reduce(DataFrame.unionByName, map(for_advisor, roster.advisors), no_rows)
-        named = rows.drop("advisor").withColumnRenamed("advisor_name", "advisor")
-        return no_rows.unionByName(named)
+            rows = self._spark.sql(query, args={"names": F.lit(list(roster.advisors))})
+        except AnalysisException:
+            return None
+        advisor = F.col("advisor_name").cast("string").alias("advisor")
+        return rows.drop("advisor").select(advisor, "*").drop("advisor_name")
+
+    def _query(self, source: str) -> str:
+        return f"WITH df AS (SELECT * FROM {self._view}) SELECT * FROM {source}"
+
+    def _in_spark_sql(self, statement: str, parameter: str) -> str:
+        def replacement(match: re.Match) -> str:
+            return self._quoted.get(match[1].lower(), match[1]) if match[1] else parameter
+
+        # The line break ends a trailing comment.
+        return _PARAMETER.sub(replacement, statement) + "\n"
+
+
+@contextmanager
+def _as_table(history: DataFrame) -> Iterator[_Table]:
+    """Offer the history to statements. PySpark does not log the errors that are handled here."""
+    saved = {name: F.col(own) for own, name in SAVED_NAMES.items() if own in history.columns}
+    rows, view = history.withColumns(saved), f"history_{uuid.uuid4().hex}"
+    query_errors, silence = PySparkLogger.getLogger("SQLQueryContextLogger"), logging.Filter(view)
+    rows.createTempView(view)
+    query_errors.addFilter(silence)
+    try:
+        yield _Table(rows, view)
     finally:
-        spark.catalog.dropTempView(view)
+        query_errors.removeFilter(silence)
+        history.sparkSession.catalog.dropTempView(view)
 
 
-def _validated(spark: SparkSession, query: str) -> DataFrame:
-    """An empty result of the right shape, once the query is known to be usable."""
-    try:
-        rows = spark.sql(query, args={"pattern": "%"})
-    except AnalysisException as error:
-        raise SettingsError(f"the selection statement is invalid: {error}") from error
-    returned = {name.lower() for name in rows.columns}
-    if missing := [name for name in REQUIRED_COLUMNS if name not in returned]:
-        raise SettingsError(f"the selection statement does not return {', '.join(missing)}")
-    return rows.drop("advisor").select(F.lit("").alias("advisor"), "*").limit(0)
+def _with_own_names(rows: DataFrame) -> DataFrame:
+    """A result with the library's column names, whichever the statement used."""
+    rows = rows.toDF(*map(str.lower, rows.columns))
+    doubles = [saved for own, saved in SAVED_NAMES.items() if own in rows.columns]
+    return rows.drop(*doubles).withColumnsRenamed({v: own for own, v in SAVED_NAMES.items()})

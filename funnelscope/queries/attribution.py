@@ -16,20 +16,12 @@ from funnelscope.session import materialize
 from funnelscope.settings import Period
 
 # A selection statement: the whole history of the advisor's leads that reached the closing funnel.
-# After the rebalance both sides of the last join are shuffled, so Spark can split a very busy lead.
 CLOSING_FUNNEL_SELECTION = """
-    SELECT df.*
-    FROM df
-    JOIN (
-        SELECT DISTINCT lead_id
-        FROM (
-            SELECT /*+ REBALANCE */ lead_id, tags_text
-            FROM df
-            JOIN (SELECT DISTINCT lead_id FROM df WHERE funnel = 'CIERRES') USING (lead_id)
-            WHERE tags_text IS NOT NULL
-        )
+    SELECT * FROM df WHERE lead_id IN (
+        SELECT lead_id FROM df
         WHERE tags_text LIKE $1
-    ) chosen ON chosen.lead_id = df.lead_id
+          AND lead_id IN (SELECT DISTINCT lead_id FROM df WHERE funnel = 'CIERRES')
+    )
 """
 
 SECOND_HALF = Period(date(2026, 9, 15), PERIOD.end)

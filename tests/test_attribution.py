@@ -7,9 +7,10 @@ import pytest
 from funnelscope.functions.times import moment
 from funnelscope.operators import attribution, quality
 from funnelscope.operators.roster import Roster
-from funnelscope.operators.selection import select_per_advisor
+from funnelscope.operators.selection import TAGGED_LEADS, select_per_advisor
 from funnelscope.plans.model import CrmModel, PeriodModel
 from funnelscope.session import materialize
+from funnelscope.session import materialize
 from funnelscope.settings import SettingsError
 from tests.support import (
     ANA,
@@ -141,7 +142,15 @@ class TestSelectionStatements:
         ("statement", "runs_per_advisor"),
         [
             ("SELECT * FROM df SEMI JOIN (FROM df) t USING (lead_id) WHERE {match}", False),
-            ("SELECT * FROM df WHERE tags_text IN (SELECT tags_text FROM df WHERE {match});", True),
+            (
+                "SELECT * FROM df WHERE tags_text IN (SELECT tags_text FROM df WHERE {match});",
+                False,
+            ),
+            (
+                "SELECT * FROM df o"
+                " WHERE EXISTS (SELECT 1 FROM df WHERE ETIQUETAS = o.tags_text AND {match})",
+                True,
+            ),
         ],
     )
     def test_names_are_bound_as_values(self, history, statement, runs_per_advisor, caplog):
@@ -152,6 +161,25 @@ class TestSelectionStatements:
         assert_same_rows(selected.select("advisor", "lead_id").collect(), expected)
         assert ("once per advisor" in caplog.text) == runs_per_advisor
 
+    def test_the_usual_statement_reads_the_history_twice_for_any_roster(self, history, capsys):
+        roster = Roster([*self.ROSTER.advisors, *(f"NAME {number}" for number in range(30))])
+        selected = select_per_advisor(materialize(history, "history"), roster, TAGGED_LEADS)
+        selected.explain()
+        assert capsys.readouterr().out.count("FileScan") == 2
+        expected = [("O'NEIL", 1), ("O'NEIL", 1), ("O'NEIL", 2), ("PAZ", 2)]
+        assert_same_rows(selected.select("advisor", "lead_id").collect(), expected)
+
+    def test_saved_names_are_understood_and_translated_back(self, history):
+        statement = """SELECT LEAD_ID, ETAPA_ANTERIOR, ETAPA_NUEVA, FECHA FROM df
+            WHERE "ETIQUETAS" LIKE $1 AND LEAD_ID = 1"""
+        selected = select_per_advisor(history, self.ROSTER, statement)
+        assert by_key(selected, "advisor", "lead_id", "stage") == {"O'NEIL": (1, "b")}
+
+    def test_a_statement_that_only_begins_like_the_usual_one(self, history):
+        statement = f"{TAGGED_LEADS} AND (tags_text IS NULL)"
+        selected = select_per_advisor(history, self.ROSTER, statement)
+        assert by_key(selected, "advisor", "lead_id") == {"O'NEIL": 1}
+
     def test_an_empty_roster_selects_nothing(self, history):
         statement = "SELECT * FROM df WHERE stage LIKE :pattern"
         assert select_per_advisor(history, Roster([]), statement).isEmpty()

@@ -4,10 +4,9 @@ import re
 
 import pytest
 
-from funnelscope.plans import model as model_module
 from funnelscope.plans.model import CrmModel
 from funnelscope.queries import analytics, attribution, journeys, reports
-from tests.support import NEW, WON, by_key, card, moved, warehouse
+from tests.support import NEW, WON, by_key, card, groups_cut_at, moved, warehouse
 
 
 @pytest.fixture(scope="module")
@@ -18,8 +17,9 @@ def plan_of(spark, data_root):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.maxMetadataStringLength", 10_000)
 
-    def explain(query, capsys):
-        query(session, str(data_root / "sf0.001")).explain()
+    def explain(query, capsys, max_rows=100_000):
+        with groups_cut_at(session, max_rows):
+            query(session, str(data_root / "sf0.001")).explain()
         return capsys.readouterr().out
 
     return explain
@@ -58,12 +58,18 @@ def test_the_current_stage_needs_no_window_and_no_deduplication(plan_of, capsys)
     assert not re.search(r"hashpartitioning\([^)]*event_id", plan)
 
 
-@pytest.mark.parametrize(("limit", "leads_read"), [(1, {1}), (0, {1, 2})])
-def test_needed_leads_filter_the_scans_only_if_they_are_few(
-    spark, tmp_path, monkeypatch, limit, leads_read
-):
-    monkeypatch.setattr(model_module, "MAX_BROADCAST_LEADS", limit)
-    events = [moved(lead, "09-02", NEW, WON) for lead in (1, 2)]
-    source = warehouse(spark, tmp_path, crm_leads=[card(1), card(2)], crm_events=events * 2)
-    crm = CrmModel(source, store_events=True, needed_leads=spark.range(1, 2).toDF("lead_id"))
-    assert by_key(crm.state(), "lead_id", "movements") == dict.fromkeys(leads_read, 2)
+def test_a_busy_lead_is_sliced_in_every_window_and_join(plan_of, capsys):
+    plan = plan_of(journeys.lead_timeline, capsys, max_rows=20)
+    by_time = re.findall(r"windowspecdefinition\(lead_id#\d+L, (\w+)#\d+,? (?:ASC|event_ts)", plan)
+    assert by_time and set(by_time) == {"_slice"}
+    assert all("_slice" in line for line in plan.splitlines() if "SortMergeJoin" in line)
+    assert "_key_slice" in plan_of(attribution.custom_advisor_selection, capsys, max_rows=20)
+
+
+@pytest.mark.parametrize("max_rows", [1, 1_000])
+def test_only_needed_leads_are_read_however_many_they_are(spark, tmp_path, max_rows):
+    events = [moved(lead, f"09-0{day}", NEW, WON) for lead in (1, 2, 3) for day in (2, 3, 4)]
+    source = warehouse(spark, tmp_path, crm_leads=map(card, (1, 2, 3)), crm_events=events * 2)
+    crm = CrmModel(source, store_events=True, needed_leads=spark.range(1, 3).toDF("lead_id"))
+    with groups_cut_at(spark, max_rows):
+        assert by_key(crm.state(), "lead_id", "movements") == {1: 4, 2: 4}
