@@ -11,12 +11,13 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from funnelscope.operators.selection import TAGGED_LEADS
 from funnelscope.plans import pulls, saved, workbooks
 from funnelscope.plans.cohort import stage_cohort, stage_merge
 from funnelscope.plans.history import stage_history
 from funnelscope.plans.model import CrmModel
 from funnelscope.plans.outputs import Outputs
-from funnelscope.plans.period import JOB_TABLES, PeriodRun
+from funnelscope.plans.period import JOB_TABLES, PeriodRun, refresh_reports
 from funnelscope.plans.reports import CUTOFF, LIVE, ReportSettings, stage_reports
 from funnelscope.session import build_session
 from funnelscope.settings import (
@@ -29,6 +30,7 @@ from funnelscope.settings import (
 )
 from funnelscope.sources.audit_files import AuditFiles
 from funnelscope.sources.export import export_csv
+from funnelscope.sources.pulled import pulled_pages, store_pull, with_pulls
 from funnelscope.sources.store import NothingPublished, PublishRefused, UnusableTable
 from funnelscope.sources.warehouse import Warehouse
 from funnelscope.streaming.registry import STREAM_JOBS
@@ -74,25 +76,36 @@ def _workbooks(warehouse: Warehouse, outputs: Outputs, options: Options) -> None
         stage_merge(cells.read(workbooks.SHEET_ROWS), sources, outputs.cohort).publish()
 
 
-def _pull(warehouse: Warehouse, outputs: Outputs, _: Options) -> None:
-    """Check the pages of a CRM pull and merge them into the event, card and movement tables."""
-    crm, pages = CrmModel(warehouse), warehouse.table("crm_pages")
+def _pull(warehouse: Warehouse, outputs: Outputs, options: Options) -> None:
+    """Store a CRM pull for later history runs, and update the event, card and movement tables."""
+    crm, pages, feed = CrmModel(warehouse), pulled_pages(warehouse), warehouse.table("crm_events")
     pulls.validate_pages(pages, outputs.dataset("pages"))
-    pulls.ingest_event_pages(pages, warehouse.table("crm_events"), outputs.dataset("pulled_events"))
+    store_pull(pages, outputs.pulls)
+    current = with_pulls(warehouse, outputs.pulls)
+    pulls.ingest_event_pages(pages, feed, outputs.dataset("pulled_events"))
+    if options.feed_until:
+        pulls.reconcile_pull(pages, feed, options.feed_until, outputs.dataset("reconciliation"))
 
     cards = pulls.CardTable(outputs.dataset("cards"))
     if not cards.dataset.current():
         cards.create(crm.cards)
-    cards.merge(pages, warehouse.table("crm_users"), warehouse.rules)
+    cards.merge(pages, current.table("crm_users"), warehouse.rules)
 
-    movements = pulls.MovementTable(
-        outputs.dataset("movements"), crm.cards, crm.events, warehouse.catalog
-    )
-    if not movements.dataset.current():
+    dataset = outputs.dataset("movements")
+    movements = pulls.MovementTable(dataset, crm.cards, crm.events, current.catalog)
+    if not movements.is_current():
         movements.create()
     movements.refresh(pages)
 
 
+def _refresh(warehouse: Warehouse, outputs: Outputs, options: Options) -> None:
+    """Carry a CRM pull into the published history and a report package."""
+    settings = _report_settings(warehouse, options)
+    reports = refresh_reports(warehouse, outputs, pulled_pages(warehouse), settings)
+    if reports.objections:
+        raise PublishRefused("; ".join(reports.objections))
+
+
 def _consolidate(warehouse: Warehouse, outputs: Outputs, options: Options) -> None:
     """Make the general report of saved packages from their advisors' files."""
     saved.consolidate_packages(
@@ -118,6 +131,26 @@ def _saved_reports(warehouse: Warehouse, outputs: Outputs, options: Options) ->
     )
 
 
+def _saved_packages(warehouse: Warehouse, outputs: Outputs, options: Options) -> None:
+    """Rebuild a whole package from each saved history file and its audit."""
+    saved.rebuild_packages(
+        warehouse.table("saved_sheets"),
+        warehouse.table("saved_audits"),
+        warehouse.roster,
+        options.selection.read_text(encoding="utf-8") if options.selection else TAGGED_LEADS,
+        outputs.dataset("saved_packages"),
+        options.as_of or local_now(),
+        parse_day(options.day),
+        warehouse.rules,
+    )
+
+
+def _saved_sales(warehouse: Warehouse, outputs: Outputs, _: Options) -> None:
+    """List the sales of each saved package on its report day."""
+    packages = warehouse.table("saved_packages")
+    saved.list_package_sales(packages, outputs.dataset("saved_sales"), warehouse.rules)
+
+
 def _export(_: Warehouse, outputs: Outputs, options: Options) -> None:
     """Copy a published table to CSV files that a spreadsheet can open."""
     export_csv(outputs.dataset(options.dataset).require(), options.table, options.to)
@@ -167,7 +200,7 @@ def _parser() -> argparse.ArgumentParser:
     for job in (cohort, run):
         job.add_argument("--from", dest="start", required=True, help=f"the first day: {day}")
         job.add_argument("--to", dest="end", help="the last day; without it the period is open")
-    for job in (reports, run):
+    for job in (reports, run, command("refresh", _refresh)):
         job.add_argument("--prefix", required=True, help="the package's name")
         job.add_argument("--status", action="append", help="a status to report; by default all")
         job.add_argument("--description", default="", help="text for the report's title")
@@ -180,14 +213,22 @@ def _parser() -> argparse.ArgumentParser:
 
     landing = command("workbooks", _workbooks)
     landing.add_argument("--merge", action="store_true", help="merge their leads into the cohort")
-    command("pull", _pull)
+    command("pull", _pull).add_argument(
+        "--feed-until",
+        type=datetime.fromisoformat,
+        help=f"also reconcile with the feed, which was pulled at this {moment}",
+    )
 
     consolidate = command("consolidate", _consolidate)
     consolidate.add_argument("--folder", action="append", help="a package; by default all")
     consolidate.add_argument("--description", default="", help="text for the reports' titles")
     consolidate.add_argument("--day", help=f"the report day: {day}")
-    from_saved = command("saved-reports", _saved_reports)
-    from_saved.add_argument("--as-of", type=datetime.fromisoformat, help=moment)
+    packages = command("saved-packages", _saved_packages)
+    packages.add_argument("--day", required=True, help=f"the day whose sales are listed: {day}")
+    packages.add_argument("--selection", type=Path, help="an SQL file that picks advisors' leads")
+    for job in (packages, command("saved-reports", _saved_reports)):
+        job.add_argument("--as-of", type=datetime.fromisoformat, help=moment)
+    command("saved-sales", _saved_sales)
 
     export = command("export", _export, reads_inputs=False)
     export.add_argument("dataset", help="such as 'history' or 'reports/2026-09-29/todos_'")

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from funnelscope.functions.columns import ColumnOrName, as_column, constant, constant_map
 from funnelscope.functions.text import fold, fold_of
-from funnelscope.settings import CATEGORIES, DEFERRED, LOST, NO_CAPACITY, BusinessRules
+from funnelscope.settings import CATEGORIES, DEFERRED, LOST, NO_CAPACITY, WON, BusinessRules
 
 
 def _category_by_stage(rules: BusinessRules) -> dict[str, str]:
@@ -39,6 +40,13 @@ def stage_category_of(stage: str | None, rules: BusinessRules) -> str:
     return _category_by_stage(rules).get(fold_of(stage), default)
 
 
+def is_won_stage(stage: str, rules: BusinessRules, expected: Collection[str] = ()) -> Column:
+    """Whether the stage is a win. The ``expected`` names are classified once, not on every row."""
+    winning = [name for name in expected if stage_category_of(name, rules) == WON]
+    looked_up = F.when(F.col(stage).isin(*expected), F.col(stage).isin(winning))
+    return looked_up.otherwise(stage_category(stage, rules) == WON)
+
+
 def lead_category(
     category: ColumnOrName, loss_reason: ColumnOrName, rules: BusinessRules
 ) -> Column:

@@ -111,9 +111,13 @@ def _is_advisor(name: Column) -> Column:
     return (name == advisor) | (fold(name) == fold(advisor))
 
 
+def is_ceded() -> Column:
+    """Whether a pair's lead has another advisor as its ``owner``."""
+    return F.isnotnull("owner") & ~_is_advisor(F.col("owner"))
+
+
 def keep_live_owner(pairs: DataFrame) -> DataFrame:
-    """Drop the pairs whose lead has another advisor as its ``owner``."""
-    return pairs.where(F.isnull("owner") | _is_advisor(F.col("owner")))
+    return pairs.where(~is_ceded())
 
 
 def keep_cutoff_owners(pairs: DataFrame) -> DataFrame:

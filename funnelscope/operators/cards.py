@@ -78,8 +78,14 @@ def decode_cards(fetches: DataFrame, rules: BusinessRules) -> DataFrame:
 
 
 def latest_fetch(fetches: DataFrame) -> DataFrame:
-    """Each lead's current card."""
-    return last_per_key(fetches, ["lead_id"], "fetched_at")
+    """Each lead's current card. On a tie, a pulled card's later place in its pages wins."""
+    return last_per_key(fetches, ["lead_id"], fetch_order(fetches))
+
+
+def fetch_order(fetches: DataFrame) -> Column:
+    if "page_id" in fetches.columns:
+        return F.struct("fetched_at", "page_id", "item_no")
+    return F.col("fetched_at")
 
 
 def with_mailbox(cards: DataFrame, users: DataFrame) -> DataFrame:
@@ -90,6 +96,15 @@ def with_mailbox(cards: DataFrame, users: DataFrame) -> DataFrame:
     return cards.join(mailboxes, "responsible_user_id", "left").drop("responsible_user_id")
 
 
+def compare_mailboxes(fetches: DataFrame, old_users: DataFrame, users: DataFrame) -> DataFrame:
+    """Each lead's responsible user, named by two lists of users, and whether the names differ."""
+    cards = latest_fetch(fetches).selectExpr("lead_id", "responsible_user_id AS user_id")
+    named = cards.join(users.toDF("user_id", "mailbox"), "user_id", "left")
+    both = named.join(old_users.toDF("user_id", "old_mailbox"), "user_id", "left")
+    changed = ~F.equal_null("mailbox", "old_mailbox")
+    return both.select("lead_id", "user_id", "mailbox", "old_mailbox", changed.alias("changed"))
+
+
 def current_cards(fetches: DataFrame, users: DataFrame, rules: BusinessRules) -> DataFrame:
     """One typed card per lead.
 

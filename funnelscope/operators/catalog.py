@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from funnelscope.functions.categories import stage_category_of
+from funnelscope.functions.categories import stage_category, stage_category_of
 from funnelscope.functions.columns import ColumnOrName, as_column, constant, constant_map
+from funnelscope.operators.ordered import first_per_key
 from funnelscope.settings import DEFAULT_RULES, NO_CAPACITY, BusinessRules
 
 # Where a stage that the catalog does not know sorts among those of its funnel.
@@ -46,10 +48,24 @@ class Catalog:
         known = {funnel.pipeline_id for funnel in self._funnels}
         return [alias.funnel_alias for alias in self._aliases if alias.pipeline_id not in known]
 
+    @property
+    def digest(self) -> str:
+        """A text that changes whenever a funnel, stage or alias does."""
+        return hashlib.sha256(repr((self._funnels, self._aliases)).encode()).hexdigest()
+
+    @property
+    def stage_names(self) -> list[str]:
+        """The distinct names of the stages."""
+        return sorted({status.stage_name for _, status in self._stages} - {None})
+
     def funnel(self, funnel_id: ColumnOrName) -> Column:
         """The funnel's alias, else its name in the CRM, else its id as text."""
         funnel_id = as_column(funnel_id)
-        return F.coalesce(self._funnel_names[funnel_id], funnel_id.cast("string"))
+        return F.coalesce(self.funnel_name(funnel_id), funnel_id.cast("string"))
+
+    def funnel_name(self, funnel_id: ColumnOrName) -> Column:
+        """The funnel's alias, else its name in the CRM, else null."""
+        return self._funnel_names[as_column(funnel_id)]
 
     def funnel_order(self, funnel_id: ColumnOrName) -> Column:
         """The funnel's display order. Funnels without an alias share the last place."""
@@ -125,6 +141,32 @@ def list_stages(funnels: DataFrame, catalog: Catalog) -> DataFrame:
         "status.status_id",
         F.col("status.stage_name").alias("stage"),
         F.col("status.sort_no").alias("stage_sort"),
-        catalog.funnel("funnel_id").alias("funnel"),
+        catalog.funnel_name("funnel_id").alias("funnel"),
         catalog.funnel_order("funnel_id").alias("funnel_order"),
     )
+
+
+def compare_stages(
+    old: DataFrame, new: DataFrame, cards: DataFrame, rules: BusinessRules
+) -> DataFrame:
+    """How each stage changes between two :func:`list_stages`, and how many cards stand in it."""
+    keys = ["funnel_id", "status_id"]
+
+    def classified(stages: DataFrame) -> DataFrame:
+        first = first_per_key(stages, keys, "catalog_pos")
+        return first.withColumn("category", stage_category("stage", rules))
+
+    before = classified(old).selectExpr(*keys, "stage AS old_stage", "category AS old_category")
+    change = (
+        F.when(F.isnull("old_category"), "added")
+        .when(F.isnull("category"), "removed")
+        .when(F.equal_null("stage", "old_stage"), "kept")
+        .otherwise("renamed")
+    )
+    both = classified(new).join(before, keys, "full")
+    return both.join(cards.groupBy(*keys).count(), keys, "left").select(
+        *(*keys, "catalog_pos", "funnel", "stage", "stage_sort", "old_stage"),
+        change.alias("change"),
+        *("category", "old_category"),
+        F.coalesce("count", F.lit(0)).alias("leads"),
+    )

@@ -27,6 +27,7 @@ from funnelscope.functions.times import (
 )
 from funnelscope.operators.journeys import MOVEMENT_COLUMNS, Journeys
 from funnelscope.operators.ordered import Next, OrderedGroups, Position, Previous
+from funnelscope.settings import SettingsError
 
 # The card values that a history repeats on each of a lead's rows.
 CARD_COLUMNS = (
@@ -67,11 +68,9 @@ TIMELINE_COLUMNS = (
 MOVEMENTS_PER_PART = 100_000
 
 PIVOT_KEYS = ("lead_id", "current_funnel", "changes_text")
-MAX_PIVOT_COLUMNS = 2_000
 
-
-class PivotTooWide(ValueError):
-    """The leads have been in more stages than a table can sensibly have columns."""
+# A pivot has a column per stage, and the stages are configuration.
+MAX_PIVOT_COLUMNS = 10_000
 
 
 def history_rows(journeys: Journeys, leads: DataFrame | None = None) -> DataFrame:
@@ -136,14 +135,10 @@ def timeline(movements: OrderedGroups, as_of: datetime) -> OrderedGroups:
 
 
 def part_of(step: str) -> Column:
-    """The part of a lead's text, from 1, in which a step falls."""
+    """The part of a lead's movements, from 1, in which a step falls."""
     return F.expr(f"({step} - 1) DIV {MOVEMENTS_PER_PART} + 1")
 
 
-def in_first_part() -> Column:
-    return F.col("step") <= MOVEMENTS_PER_PART
-
-
 def _dated(text: Column) -> Column:
     return F.concat(text, F.lit(" ("), minute_label("event_ts"), F.lit(")"))
 
@@ -162,16 +157,17 @@ def route_parts(steps: DataFrame, keys: Sequence[str] = ("lead_id",)) -> DataFra
     )
 
 
+def join_route_parts(parts: DataFrame, keys: Sequence[str] = ("lead_id",)) -> DataFrame:
+    """Each lead's whole ``route`` and its number of ``movements``, from :func:`route_parts`."""
+    return parts.groupBy(*keys).agg(
+        F.sum("movements").alias("movements"),
+        joined_in_order("part_no", "route", " → ").alias("route"),
+    )
+
+
 def routes(steps: DataFrame) -> DataFrame:
     """Each lead's whole journey as one line. Only finished parts meet in one task."""
-    return (
-        route_parts(steps)
-        .groupBy("lead_id")
-        .agg(
-            F.sum("movements").alias("movements"),
-            joined_in_order("part_no", "route", " → ").alias("route"),
-        )
-    )
+    return join_route_parts(route_parts(steps))
 
 
 def _reduce_moves(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
@@ -213,14 +209,11 @@ def first_entries(movements: DataFrame) -> DataFrame:
     )
 
 
-def pivot_stages(steps: DataFrame) -> DataFrame:
-    """One row per lead: current funnel, funnel changes and a first-entry time per observed stage.
-
-    Stage columns follow funnel order, stage sort and name. The changes of a lead with more than one
-    part go on in :func:`funnel_move_parts`. ``steps`` is read three times, so it should be stored.
+def stage_headings(steps: DataFrame) -> list[str]:
+    """The observed stages by funnel order, stage sort and name.
 
     Raises:
-        PivotTooWide: With more than ``MAX_PIVOT_COLUMNS`` stages; use :func:`first_entries` then.
+        SettingsError: With more than ``MAX_PIVOT_COLUMNS``; :func:`first_entries` has no limit.
     """
     observed = (
         steps.select("funnel", "stage", "funnel_order", "stage_sort")
@@ -230,9 +223,16 @@ def pivot_stages(steps: DataFrame) -> DataFrame:
     )
     ordered = observed.orderBy("place", "heading").take(MAX_PIVOT_COLUMNS + 1)
     if len(ordered) > MAX_PIVOT_COLUMNS:
-        raise PivotTooWide(f"leads have been in more than {MAX_PIVOT_COLUMNS} stages")
+        raise SettingsError(f"a pivot has at most {MAX_PIVOT_COLUMNS} stages")
+    return [row.heading for row in ordered]
+
 
-    headings = [row.heading for row in ordered]
+def pivot_stages(steps: DataFrame, headings: Sequence[str], move_parts: DataFrame) -> DataFrame:
+    """One row per lead: current funnel, all funnel changes and a first-entry time per heading.
+
+    Args:
+        move_parts: The :func:`funnel_move_parts` of ``steps``.
+    """
     numbers = constant_map({heading: at for at, heading in enumerate(headings)}, "string", "int")
     # Spark pivots numbers by direct lookup, but would test every column for every timestamp.
     origin = moment(datetime(2000, 1, 1))
@@ -242,9 +242,7 @@ def pivot_stages(steps: DataFrame) -> DataFrame:
         seconds_between(origin, "event_ts").alias("second"),
     )
     entered = entries.groupBy("lead_id").pivot("number", list(range(len(headings)))).min("second")
-    first_text = F.when(F.col("part_no") == 1, F.col("changes_text"))
-    parts = funnel_move_parts(steps).withColumn("changes_text", first_text)
-    moves = _reduce_moves(parts, ["lead_id"], "part_no")
+    moves = _reduce_moves(move_parts, ["lead_id"], "part_no")
     first_times = (plus_seconds(origin, F.col(number)) for number in entered.columns[1:])
     wide = moves.join(entered, "lead_id").select(*PIVOT_KEYS, *first_times)
     return wide.toDF(*unique_names([*PIVOT_KEYS, *headings]))

@@ -29,18 +29,22 @@ def list_sales(
 ) -> DataFrame:
     """Number one day's stored sales by advisor and lead, and close them with a TOTAL row.
 
+    A saved row whose lead cell was left empty (``has_lead`` is false) is listed but is no sale.
+
     Args:
         within: Columns that separate independent reports.
         tie_breakers: Columns that order the rows of a lead that an advisor has more than once.
     """
     keys = [*within, "sale_day"]
-    rows = numbered(sales, keys, ["advisor", "lead_id", *tie_breakers], "place").select(
-        *within, "place", "advisor", "lead_id", F.lit(1).alias("sales"), *SALE_COLUMNS
+    is_sale = F.col("has_lead") if "has_lead" in sales.columns else F.lit(True)
+    sales = sales.withColumns({"sales": is_sale.cast("long"), "lacks_id": F.isnull("lead_id")})
+    rows = numbered(sales, keys, ["advisor", "lacks_id", "lead_id", *tie_breakers], "place").select(
+        *within, "place", "advisor", "lead_id", "sales", *SALE_COLUMNS
     )
     total = sales.groupBy(*keys).agg(
         (F.count("*") + 1).alias("place"),
         F.lit(TOTAL).alias("advisor"),
-        F.count("*").alias("sales"),
+        F.sum("sales").alias("sales"),
         money_total("amount").alias("amount"),
     )
     return rows.unionByName(total.drop("sale_day"), allowMissingColumns=True)

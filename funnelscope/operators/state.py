@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from funnelscope.functions.categories import (
     category_no,
+    is_won_stage,
     lead_category,
     listed_category,
     stage_category,
@@ -83,16 +84,20 @@ def summarise_history(
     cutoff: datetime | None = None,
     keys: Sequence[str] = ("lead_id",),
     row_order: str = "step",
+    expected_stages: Sequence[str] = (),
 ) -> DataFrame:
     """Reduce a stored history to one row per lead, like ``Journeys.summary``, in one aggregate.
 
     Only dated rows up to the cutoff count as movements. Tags, mailbox and business status are
     looked for on all rows, because a history holds the tags on a lead's latest row alone.
+
+    Args:
+        expected_stages: Stage names that most rows have, which saves classifying those rows.
     """
     counted = happened_by("event_ts", cutoff)
     position = F.col(row_order)
     carried = [name for name in (*_FROM_LAST_ROW, *rules.extra_fields) if name in history.columns]
-    won = counted & (stage_category("stage", rules) == WON)
+    won = counted & is_won_stage("stage", rules, expected_stages)
     per_lead = history.groupBy(*keys).agg(
         F.max_by(F.struct(*carried), F.when(counted, F.struct("event_ts", position))).alias("last"),
         F.max(F.when(counted, F.col("event_ts"))).alias("last_ts"),

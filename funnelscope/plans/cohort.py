@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial, reduce
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -95,7 +96,8 @@ def stage_merge(sheet_rows: DataFrame, sources: Sequence[SourceRules], dataset:
     draft = dataset.draft_after(published.number)
     incoming = intake.choose_cohort(_screen_intake(sheet_rows, sources, period, draft))
     merged = draft.write(COHORT, intake.merge_cohorts(load_cohort(published), incoming))
-    return _staged(draft, period, merged.count())
+    builds_on = [*published.manifest().get("builds_on", ()), published.run_id]
+    return _staged(draft, period, merged.count(), builds_on=builds_on)
 
 
 def load_cohort(version: Version) -> DataFrame:
@@ -140,6 +142,8 @@ def write_extracts(
     """
     rows = admitted.select("file_id", "row_no", "origin", "effective_date", "cell_texts")
     placed = numbered(rows, ["origin", "effective_date"], ["file_id", "row_no"], "day_place")
+    # Each table's sort samples its input, which would number the rows again.
+    placed = materialize(placed, "extracts")
 
     def write(source: SourceRules, name: str) -> DataFrame:
         positions = [f"cell_{index}" for index in range(len(source.output_headers))]
@@ -179,6 +183,6 @@ def _report_filters(rows: DataFrame, sources: Sequence[SourceRules], draft: Vers
         logger.info("intake filters: %s", source_counts.asDict())
 
 
-def _staged(draft: Version, period: Period, leads: int) -> Staged:
+def _staged(draft: Version, period: Period, leads: int, **more_facts: Any) -> Staged:
     facts = {"period_start": period.start, "period_end": period.end, "rows": leads, "leads": leads}
-    return Staged(draft, COHORT, facts)
+    return Staged(draft, COHORT, facts | more_facts)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,31 +11,34 @@ from pyspark.sql import functions as F
 from funnelscope.operators.audit import kept_leads, screen_cohort
 from funnelscope.operators.history import (
     HISTORY_COLUMNS,
-    PivotTooWide,
-    first_entries,
     funnel_move_parts,
     history_rows,
-    in_first_part,
     pivot_stages,
+    stage_headings,
 )
 from funnelscope.plans.cohort import coverage, load_cohort
 from funnelscope.plans.model import CrmModel
 from funnelscope.plans.outputs import Outputs
 from funnelscope.session import materialize, run_together, scratch_scope
+from funnelscope.settings import BusinessRules
 from funnelscope.sources.audit_files import AuditFiles
+from funnelscope.sources.pulled import with_pulls
 from funnelscope.sources.store import Staged, Version
 from funnelscope.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
 HISTORY = "history"
+PIVOT = "pivot"
+FUNNEL_CHANGE_PARTS = "funnel_change_parts"
 
 
 @scratch_scope()
 def stage_history(warehouse: Warehouse, outputs: Outputs, details: bool = True) -> Staged:
     """Write the history of the published cohort's leads, ready to be published.
 
-    Besides the ``history`` it writes the ``audit``: anomalies with owners, and tag dates.
+    It reads the warehouse together with the pulls that are stored in ``outputs``. Besides the
+    ``history`` it writes the ``audit``: anomalies with owners, and tag dates.
     Publishing is refused with an empty roster, an alias of an unknown funnel or no movements.
 
     Args:
@@ -46,6 +50,7 @@ def stage_history(warehouse: Warehouse, outputs: Outputs, details: bool = True)
     if last_ruling_day is None:
         logger.warning("the cohort records no period end, so late rulings are not left out")
 
+    warehouse = with_pulls(warehouse, outputs.pulls)
     cohort_leads = load_cohort(cohort).select("lead_id")
     crm = CrmModel(warehouse, store_events=True, needed_leads=cohort_leads)
     screened = screen_cohort(cohort_leads, crm.cards, last_ruling_day)
@@ -54,9 +59,11 @@ def stage_history(warehouse: Warehouse, outputs: Outputs, details: bool = True)
     draft = outputs.history.draft()
 
     def write_history() -> None:
-        history = draft.write(HISTORY, history_rows(crm.journeys(kept), kept))
+        busiest = leads.agg(F.max("movements")).first()[0]
+        journeys = replace(crm.journeys(kept), busiest=busiest)
+        history = draft.write(HISTORY, history_rows(journeys, kept))
         if details:
-            write_pivot(history, draft)
+            write_pivot(history, draft, warehouse.rules)
 
     def write_audit() -> None:
         audit = AuditFiles(draft)
@@ -64,8 +71,8 @@ def stage_history(warehouse: Warehouse, outputs: Outputs, details: bool = True)
         if details:
             audit.write_digest()
 
-    counts = kept.agg(F.sum("movements"), F.count("last_ts"))
-    (movements, moved_leads), *_ = run_together(
+    counts = kept.agg(F.sum("movements"), F.count("last_ts"), F.max("movements"))
+    (movements, moved_leads, longest), *_ = run_together(
         warehouse.spark, counts.first, write_history, write_audit
     )
 
@@ -81,6 +88,7 @@ def stage_history(warehouse: Warehouse, outputs: Outputs, details: bool = True)
         "cohort_run_id": cohort.run_id,
         "rows": movements or 0,
         "leads": moved_leads,
+        "longest_journey": longest,
     }
     return Staged(draft, HISTORY, facts, objections)
 
@@ -89,16 +97,13 @@ def load_history(version: Version) -> DataFrame:
     return version.read_checked(HISTORY, HISTORY_COLUMNS)
 
 
-def write_pivot(steps: DataFrame, draft: Version) -> DataFrame:
-    """Write the ``pivot`` of stored movements and return a scan of it.
-
-    Funnel changes that are too many for one value go on in ``pivot_continuations``.
-    """
-    later_steps = steps.where(~in_first_part())
-    if not later_steps.isEmpty():
-        draft.write("pivot_continuations", funnel_move_parts(later_steps))
-    try:
-        return draft.write("pivot", pivot_stages(steps))
-    except PivotTooWide as reason:
-        logger.warning("writing the pivot in long form: %s", reason)
-        return draft.write("pivot", first_entries(steps))
+def write_pivot(steps: DataFrame, draft: Version, rules: BusinessRules) -> DataFrame:
+    """Write the ``pivot`` of stored movements and their ``funnel_change_parts``; scan the pivot."""
+    headings, parts = run_together(
+        steps.sparkSession,
+        lambda: stage_headings(steps),
+        lambda: draft.write(FUNNEL_CHANGE_PARTS, funnel_move_parts(steps)),
+    )
+    if not rules.inline_journeys:
+        parts = parts.withColumn("changes_text", F.lit(None).cast("string"))
+    return draft.write(PIVOT, pivot_stages(steps, headings, parts))

@@ -35,12 +35,13 @@ def clean_prefix(prefix: str | None) -> str:
 
 
 class Outputs:
-    """The datasets ``cohort``, ``history`` and ``reports/<day>/<prefix>`` of an output folder."""
+    """An output folder's ``cohort``, ``pulls``, ``history`` and ``reports/<day>/<prefix>``."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = SharedPath(spark, str(folder))
         self.cohort = self.dataset("cohort")
+        self.pulls = self.dataset("pulls")
         self.history = self.dataset("history")
 
     def dataset(self, name: str) -> Dataset:

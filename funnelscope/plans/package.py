@@ -5,38 +5,43 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from funnelscope.functions.categories import listed_category
+from funnelscope.functions.labels import NO_STAGE, or_else, report_title
 from funnelscope.functions.text import slug
-from funnelscope.operators import history
-from funnelscope.operators.effectiveness import summarise_categories
-from funnelscope.operators.listings import worklist
+from funnelscope.operators import history, listings, sales
+from funnelscope.operators.effectiveness import (
+    advisor_amounts,
+    advisor_effectiveness,
+    summarise_categories,
+)
 from funnelscope.operators.ordered import OrderedGroups
-from funnelscope.operators.state import current_stages
 from funnelscope.session import run_together
 from funnelscope.settings import BusinessRules
 from funnelscope.sources.store import Version
 
+ADVISORS = "advisors"
 ADVISOR_SUMMARY = "advisors/summary"
 ADVISOR_STATE = "advisors/state"
 ADVISOR_TIMELINE = "advisors/timeline"
-ROUTE_CONTINUATIONS = "advisors/route_continuations"
+ROUTE_PARTS = "advisors/route_parts"
 EFFECTIVENESS = "general/effectiveness"
 AMOUNTS = "general/amounts"
 DAILY_SALES = "general/daily_sales"
 DETAIL = "general/detail"
 
 
-def with_route(leads: DataFrame, steps: DataFrame, keys: Sequence[str] = ("lead_id",)) -> DataFrame:
-    """Add each lead's ``route``, and in ``route_parts`` how many parts it has.
-
-    No single value can hold the route of a lead with many millions of movements. Such a route goes
-    on, after its first part, in the package's table of route continuations.
-    """
-    opening = history.route_parts(steps.where(history.in_first_part()), keys)
-    routed = leads.join(opening.select(*keys, "route"), list(keys))
-    return routed.withColumn("route_parts", history.part_of("movements"))
+def write_routes(
+    draft: Version, steps: DataFrame, rules: BusinessRules, within: Sequence[str] = ()
+) -> DataFrame:
+    """Write the routes of the reported leads' steps in parts, and return each whole ``route``."""
+    keys = [*within, "lead_id"]
+    parts = draft.write(ROUTE_PARTS, history.route_parts(steps, keys))
+    if not rules.inline_journeys:
+        parts = parts.withColumn("route", F.lit(None).cast("string"))
+    return history.join_route_parts(parts, keys).drop("movements")
 
 
 def write_advisor_tables(
@@ -45,13 +50,15 @@ def write_advisor_tables(
     steps: DataFrame,
     as_of: datetime,
     within: Sequence[str] = (),
+    longest: int | None = None,
 ) -> DataFrame:
     """Write summary, state and timeline, each with a folder per advisor who has leads.
 
     Args:
         portfolio: The stored advisor-lead pairs with their state and route.
-        steps: The stored, numbered movements of at least those leads.
+        steps: The stored, numbered movements of those leads.
         within: Columns that separate independent reports.
+        longest: The most steps that a lead has, if that is known.
 
     Returns:
         A scan of the state table.
@@ -65,37 +72,80 @@ def write_advisor_tables(
         return draft.write(name, in_order, ["advisor_slug"])
 
     def write_timeline() -> None:
-        movements = history.timeline(OrderedGroups.of(steps, keys, ["step"]), as_of)
+        movements = history.timeline(
+            OrderedGroups.of(steps, keys, ["step"], largest=longest), as_of
+        )
         rows = movements.join(portfolio.select(*keys, "advisor", "category")).rows
         columns = ["advisor", *keys, *history.TIMELINE_COLUMNS, "category"]
         write(ADVISOR_TIMELINE, rows.select(*columns), "lead_id", "step")
 
-    def write_route_continuations() -> None:
-        long_routes = portfolio.where("route_parts > 1").select(*keys)
-        if not long_routes.isEmpty():
-            later = history.route_parts(steps.where(~history.in_first_part()), keys)
-            draft.write(ROUTE_CONTINUATIONS, later.join(long_routes, keys, "left_semi"))
-
     state, *_ = run_together(
         portfolio.sparkSession,
-        lambda: write(ADVISOR_STATE, worklist(portfolio, within), "place"),
+        lambda: write(ADVISOR_STATE, listings.worklist(portfolio, within), "place"),
         lambda: write(ADVISOR_SUMMARY, summarise_categories(portfolio, within)),
         write_timeline,
-        write_route_continuations,
     )
     return state
 
 
-def warn_of_unclassified_stages(draft: Version, portfolio: DataFrame, rules: BusinessRules) -> int:
-    stages = current_stages(portfolio, rules).where("unclassified").select("stage", "leads")
-    return draft.report("warnings/unclassified_stages", stages, "stages that no rule classifies")
+def write_general_tables(
+    draft: Version,
+    portfolio: DataFrame,
+    day: Column,
+    description: str,
+    rules: BusinessRules,
+    within: Sequence[str] = (),
+    tie_breakers: Sequence[str] = (),
+) -> None:
+    """Write effectiveness, amounts, the sales of ``day`` and the detail of a stored portfolio.
+
+    Args:
+        within: Columns that separate independent reports.
+        tie_breakers: Columns that order the rows of a lead that an advisor has more than once.
+    """
+
+    def write_ranking(name: str, ranking: DataFrame) -> DataFrame:
+        """A report's ranking has one row per advisor, so it is kept in a single file."""
+        together = ranking.repartition(*within) if within else ranking.repartition(1)
+        in_order = together.sortWithinPartitions(*within, F.asc_nulls_last("place"))
+        return draft.write(name, in_order.withColumn("title", report_title(day, description)))
+
+    def write_effectiveness_and_detail() -> None:
+        ranking = write_ranking(EFFECTIVENESS, advisor_effectiveness(portfolio, rules, within))
+        shown = (name for name in listings.DETAIL_COLUMNS if name in portfolio.columns)
+        detail = listings.detail(portfolio, ranking, within, tie_breakers).select(
+            *within, *listings.DETAIL_KEYS, *shown, *tie_breakers
+        )
+        draft.write(DETAIL, detail.orderBy(*within, "advisor_place", "lead_place"))
+
+    sold = sales.sales_on(portfolio, day)
+    run_together(
+        portfolio.sparkSession,
+        write_effectiveness_and_detail,
+        lambda: write_ranking(AMOUNTS, advisor_amounts(portfolio, within)),
+        lambda: draft.write(DAILY_SALES, sales.list_sales(sold, within, tie_breakers)),
+    )
 
 
-def warn_of_shared_leads(draft: Version, portfolio: DataFrame, within: Sequence[str] = ()) -> int:
+def write_warnings(
+    draft: Version, portfolio: DataFrame, rules: BusinessRules, within: Sequence[str] = ()
+) -> None:
+    """List each report's stages that no rule classifies, and its leads with several advisors."""
+    # A row without an id cannot be told from any other, so each counts as a lead.
+    leads = F.count_distinct("lead_id") + F.count_if(F.isnull("lead_id"))
+    unclassified = (
+        portfolio.where(listed_category("stage", rules).isNull())
+        .groupBy(*within, or_else("stage", NO_STAGE).alias("stage"))
+        .agg(leads.alias("leads"))
+    )
     shared = (
         portfolio.where(F.isnotnull("lead_id"))
         .groupBy(*within, "lead_id")
         .agg(F.count_distinct("advisor").alias("advisors"))
         .where("advisors > 1")
     )
-    return draft.report("warnings/shared_leads", shared, "leads counted for several advisors")
+    run_together(
+        portfolio.sparkSession,
+        lambda: draft.report("warnings/unclassified_stages", unclassified, "unclassified stages"),
+        lambda: draft.report("warnings/shared_leads", shared, "leads of several advisors"),
+    )

@@ -1,4 +1,4 @@
-"""Running a period's three jobs in order, and picking up after a stop."""
+"""Running a period's jobs in order: from the start, after a stop, or after a new pull."""
 
 from __future__ import annotations
 
@@ -16,7 +16,8 @@ from funnelscope.plans.history import HISTORY, stage_history
 from funnelscope.plans.outputs import Outputs
 from funnelscope.plans.reports import ReportSettings, stage_reports
 from funnelscope.settings import Period, local_now
-from funnelscope.sources.store import Dataset, UnusableTable, Version
+from funnelscope.sources.pulled import store_pull
+from funnelscope.sources.store import Dataset, Staged, UnusableTable, Version
 from funnelscope.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -111,6 +112,32 @@ class PeriodRun:
         return dict(zip(JOB_TABLES, (self.outputs.cohort, self.outputs.history, reports)))
 
 
+def rebuild_reports(
+    warehouse: Warehouse, outputs: Outputs, settings: ReportSettings, details: bool = True
+) -> Staged:
+    """Build the history and a package for the published cohort, and publish each if it is valid.
+
+    Returns:
+        The package, whose tables can be read even if it has ``objections``.
+    """
+    history = stage_history(warehouse, outputs, details)
+    history.publish_if_valid()
+    reports = stage_reports(warehouse, outputs, settings, history)
+    reports.publish_if_valid()
+    return reports
+
+
+def refresh_reports(
+    warehouse: Warehouse, outputs: Outputs, pages: DataFrame, settings: ReportSettings
+) -> Staged:
+    """Store a pull's cards, events, users and funnels, then :func:`rebuild_reports`.
+
+    All leads are rebuilt, because a renamed stage or user also affects those that were not pulled.
+    """
+    store_pull(pages, outputs.pulls)
+    return rebuild_reports(warehouse, outputs, settings)
+
+
 def _counts(table: DataFrame) -> DataFrame:
     return table.agg(F.count("*").alias("row_count"), F.count_distinct("lead_id").alias("leads"))
 

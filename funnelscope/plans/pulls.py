@@ -2,22 +2,28 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelscope.operators.cards import CARD_TABLE_COLUMNS, decode_cards, with_mailbox
+from funnelscope.operators.cards import CARD_TABLE_COLUMNS, decode_cards, latest_fetch, with_mailbox
 from funnelscope.operators.catalog import Catalog
 from funnelscope.operators.events import STAGE_ID_COLUMNS, type_events
 from funnelscope.operators.journeys import JOURNEY_CARD_COLUMNS, MOVEMENT_COLUMNS, Journeys
-from funnelscope.operators.ordered import last_per_key
+from funnelscope.operators.reconciliation import list_requests, plan_requests, reconcile_leads
+from funnelscope.operators.skew import rows_among
 from funnelscope.session import materialize, run_together, scratch_scope
 from funnelscope.settings import BusinessRules
 from funnelscope.sources.pages import QUARANTINED_VERDICTS, Pull, check_pages
+from funnelscope.sources.pulled import known_ids, newer_cards, unknown_events
 from funnelscope.sources.store import Dataset, Version
 from funnelscope.sources.upserts import KeyedTable, UpsertTables
 
 VERDICTS = "verdicts"
 EVENTS = "events"
+RECONCILIATION = "reconciliation"
+REQUESTS = "requests"
 
 _EVENT_COLUMNS = ("event_id", "event_type", "lead_id", "event_ts", *STAGE_ID_COLUMNS)
 
@@ -39,36 +45,33 @@ def validate_pages(pages: DataFrame, dataset: Dataset) -> Version:
     return draft.publish(VERDICTS, quarantined=quarantined)
 
 
-def _known_ids(pulled: DataFrame, stored: DataFrame) -> DataFrame:
-    """The event ids of ``pulled`` that ``stored`` has.
-
-    If the pull is small enough to broadcast, Spark joins first and ``stored`` is merely scanned.
-    """
-    stored_ids = stored.select("event_id").distinct()
-    return stored_ids.join(pulled.select("event_id"), "event_id", "left_semi")
-
-
 @scratch_scope()
 def ingest_event_pages(pages: DataFrame, feed: DataFrame, dataset: Dataset) -> Version:
     """Publish the pull's events, typed and each once, with ``is_new`` if ``feed`` lacks them."""
     draft = dataset.draft()
     typed = type_events(Pull.land(pages.where("entity = 'events'"), draft).events())
     pulled = materialize(typed.select(*_EVENT_COLUMNS, "page_id", "item_no", "copies"), "events")
-    known = _known_ids(pulled, feed).withColumn("is_new", F.lit(False))
+    known = known_ids(pulled, feed).withColumn("is_new", F.lit(False))
     draft.write(EVENTS, pulled.join(known, "event_id", "left").fillna(True, ["is_new"]))
     return draft.publish(EVENTS)
 
 
-def _newer_cards(pull: Pull, stored: DataFrame, rules: BusinessRules) -> DataFrame:
-    """Each lead's last card of the pull, unless the stored one is newer, with ``is_new``."""
-    cards = decode_cards(pull.cards(), rules)
-    incoming = last_per_key(cards, ["lead_id"], F.struct("fetched_at", "page_id", "item_no"))
-    known = stored.select("lead_id", F.col("fetched_at").alias("stored_at"))
-    return (
-        incoming.join(known, "lead_id", "left")
-        .where("stored_at IS NULL OR fetched_at >= stored_at")
-        .withColumn("is_new", F.isnull("stored_at"))
-    )
+@scratch_scope()
+def reconcile_pull(
+    pages: DataFrame, feed: DataFrame, pulled_before: datetime, dataset: Dataset
+) -> Version:
+    """Publish a pull's ``reconciliation`` with the feed, and ``requests`` for its incomplete leads.
+
+    Args:
+        pulled_before: When ``feed`` was pulled. An earlier event that it lacks had been lost.
+    """
+    draft = dataset.draft()
+    pull = Pull.land(pages, draft)
+    events, cards = run_together(dataset.spark, pull.events, pull.cards)
+    leads = materialize(reconcile_leads(feed, events, cards, pulled_before), "leads")
+    planned = draft.write(RECONCILIATION, plan_requests(leads))
+    draft.write(REQUESTS, list_requests(planned))
+    return draft.publish(RECONCILIATION)
 
 
 class CardTable:
@@ -81,7 +84,7 @@ class CardTable:
             lead_id long, created_ts timestamp_ntz, funnel_id long, status_id long, mailbox string,
             tags_text string, business_status string, ruling_raw string, ruling_date date,
             amount_raw string, amount decimal(18,2), loss_reason string, fetched_at timestamp_ntz,
-            is_new boolean, merge_no int""",
+            action string, page_id long, item_no int""",
             ("lead_id",),
         )
     }
@@ -92,27 +95,28 @@ class CardTable:
     def create(self, cards: DataFrame) -> Version:
         """Start the table from typed, current cards."""
         tables = UpsertTables(self.dataset, self._TABLES)
-        unmerged = {"is_new": F.lit(False), "merge_no": F.lit(None)}
-        tables.replace("cards", cards.select(*self._COLUMNS).withColumns(unmerged))
-        return tables.commit(merge_no=0)
+        kept = _unpulled(cards.select(*self._COLUMNS)).withColumn("action", F.lit("kept"))
+        tables.replace("cards", kept)
+        return tables.commit()
 
     @scratch_scope()
     def merge(self, pages: DataFrame, users: DataFrame, rules: BusinessRules) -> Version:
-        """Merge a pull's cards. The latest fetch wins whole, and only winners are written."""
+        """Merge a pull's cards. The latest fetch wins whole, and only winners are written.
+
+        A card that was merged before does not win again, so a repeated page changes nothing.
+        """
         tables = UpsertTables(self.dataset, self._TABLES)
-        merge_no = tables.facts.get("merge_no", 0) + 1
         pull = Pull.land(pages.where("entity = 'leads'"), tables.draft)
-        winners = with_mailbox(_newer_cards(pull, tables.read("cards"), rules), users)
-        merged = winners.select(*self._COLUMNS, "is_new", F.lit(merge_no).alias("merge_no"))
-        tables.upsert("cards", merged)
-        return tables.commit(merge_no=merge_no)
+        winners = newer_cards(decode_cards(pull.cards(), rules), tables.read("cards"), "action")
+        action = F.when(F.col("action") != "inserted", "replaced").otherwise("inserted")
+        merged = with_mailbox(winners, users).withColumn("action", action)
+        tables.upsert("cards", merged.select(*self._COLUMNS, "action", "page_id", "item_no"))
+        return tables.commit()
 
     def read(self) -> DataFrame:
-        """The cards, with the ``action`` of the last merge on each: inserted, replaced or kept."""
-        tables = UpsertTables(self.dataset, self._TABLES)
-        merged_last = F.col("merge_no") == tables.facts.get("merge_no")
-        action = F.when(merged_last & F.col("is_new"), "inserted").when(merged_last, "replaced")
-        return tables.read("cards").select(*self._COLUMNS, action.otherwise("kept").alias("action"))
+        """The cards, with the ``action`` that the pulls had on each: inserted, replaced or kept."""
+        cards = UpsertTables(self.dataset, self._TABLES).read("cards")
+        return cards.select(*self._COLUMNS, "action")
 
 
 class MovementTable:
@@ -126,7 +130,7 @@ class MovementTable:
         events: The typed event feed from which the table starts.
     """
 
-    _CARD_COLUMNS = (*JOURNEY_CARD_COLUMNS, "fetched_at")
+    _CARD_COLUMNS = (*JOURNEY_CARD_COLUMNS, "fetched_at", "page_id", "item_no")
 
     # Within a second, the feed's events come first and then those of each pull, in page order.
     _ORDER = ("event_ts", "pulled_as", "feed_no", "event_id")
@@ -137,11 +141,12 @@ class MovementTable:
             lead_id long, step long, seq long, event_ts timestamp_ntz,
             funnel string, stage string, prev_funnel string, prev_stage string""",
             ("lead_id",),
+            spread_by=("step",),
         ),
         "pulled_cards": KeyedTable(
             """
             lead_id long, fetched_at timestamp_ntz, created_ts timestamp_ntz,
-            funnel_id long, status_id long""",
+            funnel_id long, status_id long, page_id long, item_no int""",
             ("lead_id",),
         ),
         "pulled_events": KeyedTable(
@@ -156,7 +161,7 @@ class MovementTable:
         self, dataset: Dataset, cards: DataFrame, events: DataFrame, catalog: Catalog
     ) -> None:
         self.dataset = dataset
-        self._cards = cards.select(*self._CARD_COLUMNS)
+        self._cards = _unpulled(cards).select(*self._CARD_COLUMNS)
         self._events = events.select(*_EVENT_COLUMNS, "feed_no")
         self._catalog = catalog
 
@@ -166,7 +171,11 @@ class MovementTable:
         tables = UpsertTables(self.dataset, self._TABLES)
         events = _with_pulled(self._events, tables.read("pulled_events"))
         tables.replace("movements", self._movements(self._current_cards(tables), events))
-        return tables.commit()
+        return tables.commit(catalog=self._catalog.digest)
+
+    def is_current(self) -> bool:
+        """Whether the table exists and names its stages as the catalog does now."""
+        return UpsertTables(self.dataset, self._TABLES).facts.get("catalog") == self._catalog.digest
 
     @scratch_scope()
     def refresh(self, pages: DataFrame) -> Version:
@@ -179,18 +188,15 @@ class MovementTable:
         leads = new_cards.select("lead_id").union(new_events.select("lead_id"))
         touched = materialize(leads.dropna().distinct(), "touched")
 
-        def of_touched(rows: DataFrame) -> DataFrame:
-            return rows.join(touched, "lead_id", "left_semi")
-
         cards, feed, rebuilt_leads = run_together(
             spark,
-            lambda: materialize(of_touched(self._current_cards(tables)), "cards"),
-            lambda: materialize(of_touched(self._events), "events"),
+            lambda: materialize(self._current_cards(tables, touched), "cards"),
+            lambda: materialize(rows_among(self._events, touched, ["event_id"]), "events"),
             touched.count,
         )
-        events = _with_pulled(feed, of_touched(tables.read("pulled_events")))
+        events = _with_pulled(feed, rows_among(tables.read("pulled_events"), touched, ["event_id"]))
         tables.upsert("movements", self._movements(cards, events), replacing=touched)
-        return tables.commit(rebuilt_leads=rebuilt_leads)
+        return tables.commit(rebuilt_leads=rebuilt_leads, catalog=tables.facts.get("catalog"))
 
     def read(self) -> DataFrame:
         return UpsertTables(self.dataset, self._TABLES).read("movements")
@@ -198,13 +204,13 @@ class MovementTable:
     def _movements(self, cards: DataFrame, events: DataFrame) -> DataFrame:
         return Journeys(cards, events, self._catalog, self._ORDER).steps().select(*MOVEMENT_COLUMNS)
 
-    def _current_cards(self, tables: UpsertTables) -> DataFrame:
-        pulled = tables.read("pulled_cards").withColumn("is_pulled", F.lit(True))
-        both = pulled.unionByName(self._cards.withColumn("is_pulled", F.lit(False)))
-        return last_per_key(both, ["lead_id"], F.struct("fetched_at", "is_pulled"))
+    def _current_cards(self, tables: UpsertTables, leads: DataFrame | None = None) -> DataFrame:
+        both = tables.read("pulled_cards").unionByName(self._cards)
+        return latest_fetch(both if leads is None else rows_among(both, leads, ["fetched_at"]))
 
     def _store_cards(self, pull: Pull, tables: UpsertTables) -> DataFrame:
-        newer = _newer_cards(pull, self._current_cards(tables), self._catalog.rules)
+        incoming = decode_cards(pull.cards(), self._catalog.rules)
+        newer = newer_cards(incoming, self._current_cards(tables))
         return tables.upsert("pulled_cards", newer.select(*self._CARD_COLUMNS))
 
     def _store_events(self, pull: Pull, tables: UpsertTables) -> DataFrame:
@@ -212,11 +218,14 @@ class MovementTable:
         typed = type_events(pull.events()).select(*_EVENT_COLUMNS, place.alias("pulled_as"))
         pulled = materialize(typed, "events")
         stored = self._events.unionByName(tables.read("pulled_events"), allowMissingColumns=True)
-        new = pulled.join(_known_ids(pulled, stored), "event_id", "left_anti")
-        return tables.upsert("pulled_events", new)
+        return tables.upsert("pulled_events", unknown_events(pulled, stored))
+
+
+def _unpulled(cards: DataFrame) -> DataFrame:
+    """Cards that stood on no page, and so lose a tie with a pulled one."""
+    return cards.selectExpr("*", "CAST(NULL AS long) AS page_id", "CAST(NULL AS int) AS item_no")
 
 
 def _with_pulled(feed: DataFrame, pulled: DataFrame) -> DataFrame:
     """The feed, and the pulled events that it has not caught up with since."""
-    ahead = pulled.join(_known_ids(pulled, feed), "event_id", "left_anti")
-    return feed.unionByName(ahead, allowMissingColumns=True)
+    return feed.unionByName(unknown_events(pulled, feed), allowMissingColumns=True)

@@ -5,28 +5,27 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelscope.functions.labels import report_title
 from funnelscope.functions.text import fold_of
 from funnelscope.functions.times import happened_by, in_period, moment
-from funnelscope.operators import attribution, listings, sales
-from funnelscope.operators.effectiveness import advisor_amounts, advisor_effectiveness
+from funnelscope.operators import attribution
 from funnelscope.operators.history import cut_history
 from funnelscope.operators.quality import find_unlisted_statuses
 from funnelscope.operators.selection import select_per_advisor
+from funnelscope.operators.skew import rows_among
 from funnelscope.operators.state import STATE_COLUMNS, summarise_history, with_state
 from funnelscope.plans import package
 from funnelscope.plans.cohort import coverage, load_cohort
 from funnelscope.plans.history import load_history
 from funnelscope.plans.outputs import Outputs, clean_prefix
 from funnelscope.session import materialize, run_together, scratch_scope
-from funnelscope.settings import BusinessRules, Period, SettingsError, local_now
+from funnelscope.settings import Period, SettingsError, local_now
 from funnelscope.sources.audit_files import AuditFiles
-from funnelscope.sources.store import Staged, Version
+from funnelscope.sources.store import Staged
 from funnelscope.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -69,49 +68,68 @@ class ReportSettings:
 
 @scratch_scope()
 def stage_reports(
-    warehouse: Warehouse, outputs: Outputs, settings: ReportSettings, allow_empty: bool = False
+    warehouse: Warehouse, outputs: Outputs, settings: ReportSettings, staged: Staged | None = None
 ) -> Staged:
     """Write a report package for the published cohort's period, ready to be published.
 
-    Tables: ``advisors/{summary,state,timeline}``, ``general/{effectiveness,amounts,daily_sales,
-    detail}`` and ``warnings/*``. Publishing is refused if no advisor has a lead, unless
-    ``allow_empty`` says that an empty package should replace an outdated one.
+    Tables: ``advisors/{summary,state,timeline,route_parts}``, ``general/{effectiveness,amounts,
+    daily_sales,detail}`` and ``warnings/*``. The advisors' leads are chosen first, from one row per
+    lead, and only their movements are worked on.
+
+    Publishing is refused if no advisor has a lead. The advisors' tables of the package that it
+    would have replaced are then withdrawn, while that package's general report stays.
+
+    Args:
+        staged: A history to use in place of the published one. Its objections carry over.
     """
-    cohort_version, history_version = outputs.cohort.require(), outputs.history.require()
+    cohort_version = outputs.cohort.require()
+    history_version = staged.version if staged else outputs.history.require()
+    history_facts = staged.facts if staged else history_version.manifest()
     cohort = load_cohort(cohort_version).select("lead_id", "origin")
     history, audit = load_history(history_version), AuditFiles(history_version)
-    if history_version.manifest().get("cohort_run_id") != cohort_version.run_id:
+    if history_facts.get("cohort_run_id") != cohort_version.run_id:
         logger.warning("the history was not built from the current cohort; new leads are missing")
     period = coverage(cohort_version).period
     cutoff = (settings.as_of or period.cutoff) if settings.mode == CUTOFF else None
     as_of = cutoff or settings.as_of or local_now()
     day = period.end or as_of.date()
-    rules = warehouse.rules
+    rules, draft = warehouse.rules, outputs.package(day, settings.prefix).draft()
+
+    def write_reports() -> tuple[int, int]:
+        candidates = _candidate_pairs(history, warehouse, settings, cutoff).join(cohort, "lead_id")
+        pairs = _keep_owners(candidates, audit, cutoff).select("lead_id", "origin", "advisor")
+        pairs = materialize(pairs, "pairs")
+        rows = materialize(rows_among(history, pairs.select("lead_id"), ["step"]), "steps")
+        steps = rows.where(happened_by("event_ts", cutoff))
+
+        known_stages = warehouse.catalog.stage_names
+        summary = summarise_history(rows, rules, cutoff, expected_stages=known_stages)
+        state = with_state(summary, as_of, rules)
+        shown = state.select(*STATE_COLUMNS, "ruling_raw", "amount_raw", *rules.extra_fields)
+        routed = shown.join(package.write_routes(draft, steps, rules), "lead_id")
+        portfolio = materialize(routed.join(pairs, "lead_id"), "portfolio")
+
+        longest = history_facts.get("longest_journey")
+        counts, *_ = run_together(
+            warehouse.spark,
+            portfolio.agg(F.count("*"), F.count_distinct("lead_id")).first,
+            lambda: package.write_advisor_tables(draft, portfolio, steps, as_of, longest=longest),
+            lambda: package.write_general_tables(
+                draft, portfolio, F.lit(day), settings.description, rules
+            ),
+            lambda: package.write_warnings(draft, portfolio, rules),
+        )
+        return counts
 
-    chosen = attribution.is_reportable(settings.statuses)
-    if settings.ruling_period:
-        chosen &= in_period("ruling_date", settings.ruling_period)
-    steps = history.where(happened_by("event_ts", cutoff))
-    state = with_state(summarise_history(history, rules, cutoff), as_of, rules).where(chosen)
-    shown = (*STATE_COLUMNS, "ruling_raw", "amount_raw", *rules.extra_fields)
-    leads = package.with_route(state.select(*shown), steps)
-    pairs = _candidate_pairs(leads.join(cohort, "lead_id"), history, warehouse, settings, cutoff)
-    portfolio = materialize(_keep_owners(pairs, audit, cutoff).select(*pairs.columns), "portfolio")
-
-    draft = outputs.package(day, settings.prefix).draft()
     history_leads = history.where("step = 1")
     explained = history_leads.select("lead_id").union(audit.dropped_leads())
     without_history = cohort.join(explained, "lead_id", "left_anti")
     unlisted = find_unlisted_statuses(history_leads, warehouse.business_statuses)
     (pair_count, lead_count), *_ = run_together(
         warehouse.spark,
-        portfolio.agg(F.count("*"), F.count_distinct("lead_id")).first,
-        lambda: package.write_advisor_tables(draft, portfolio, steps, as_of),
-        lambda: _write_general_tables(draft, portfolio, day, settings.description, rules),
+        write_reports,
         lambda: draft.report("warnings/without_history", without_history, "leads without history"),
         lambda: draft.report("warnings/unlisted_statuses", unlisted, "unlisted statuses"),
-        lambda: package.warn_of_unclassified_stages(draft, portfolio, rules),
-        lambda: package.warn_of_shared_leads(draft, portfolio),
     )
 
     facts = {
@@ -126,22 +144,28 @@ def stage_reports(
         "rows": pair_count,
         "leads": lead_count,
     }
-    objections = [] if pair_count or allow_empty else ["no advisor has leads under these filters"]
-    return Staged(draft, package.DETAIL, facts, objections)
+    if staged and staged.objections:
+        return Staged(draft, package.DETAIL, facts, staged.objections)
+    objections = [] if pair_count else ["no advisor has leads under these filters"]
+    return Staged(draft, package.DETAIL, facts, objections, outdates=(package.ADVISORS,))
 
 
 def _candidate_pairs(
-    leads: DataFrame,
-    history: DataFrame,
-    warehouse: Warehouse,
-    settings: ReportSettings,
-    cutoff: datetime | None,
+    history: DataFrame, warehouse: Warehouse, settings: ReportSettings, cutoff: datetime | None
 ) -> DataFrame:
+    """``lead_id, mailbox, advisor``. Any one row of a lead has its card, so none is aggregated."""
+    chosen = attribution.is_reportable(settings.statuses)
+    if settings.ruling_period:
+        chosen &= in_period("ruling_date", settings.ruling_period)
     if settings.selection is None:
-        return attribution.candidate_pairs(leads, warehouse.roster)
-    rows = materialize(cut_history(history, cutoff), "history") if cutoff else history
-    selected = select_per_advisor(rows, warehouse.roster, settings.selection)
-    return leads.join(selected.select("advisor", "lead_id").distinct(), "lead_id")
+        tagged = history.where(F.isnotnull("tags_text") & chosen)
+        pairs = attribution.candidate_pairs(tagged, warehouse.roster)
+    else:
+        rows = materialize(cut_history(history, cutoff), "history") if cutoff else history
+        selected = select_per_advisor(rows, warehouse.roster, settings.selection)
+        leads = history.where((F.col("step") == 1) & chosen)
+        pairs = leads.join(selected.select("advisor", "lead_id").distinct(), "lead_id")
+    return pairs.select("lead_id", "mailbox", "advisor")
 
 
 def _keep_owners(pairs: DataFrame, audit: AuditFiles, cutoff: datetime | None) -> DataFrame:
@@ -152,28 +176,3 @@ def _keep_owners(pairs: DataFrame, audit: AuditFiles, cutoff: datetime | None) -
             return attribution.keep_cutoff_owners(attribution.with_owners(dated, moment(cutoff)))
         logger.warning("the history has no tag dates, so today's owners stand in for the cutoff's")
     return attribution.keep_live_owner(pairs.join(audit.owners(), "lead_id", "left"))
-
-
-def _write_general_tables(
-    draft: Version, portfolio: DataFrame, day: date, description: str, rules: BusinessRules
-) -> None:
-    title = report_title(F.lit(day), description)
-
-    def write_ranking(name: str, ranking: DataFrame) -> DataFrame:
-        """A ranking has one row per advisor, so it is written as a single file."""
-        in_order = ranking.repartition(1).sortWithinPartitions(F.asc_nulls_last("place"))
-        return draft.write(name, in_order.withColumn("title", title))
-
-    def write_effectiveness_and_detail() -> None:
-        ranking = write_ranking(package.EFFECTIVENESS, advisor_effectiveness(portfolio, rules))
-        detail = listings.detail(portfolio, ranking).select(
-            *listings.DETAIL_KEYS, *listings.DETAIL_COLUMNS, "route_parts"
-        )
-        draft.write(package.DETAIL, detail.orderBy("advisor_place", "lead_place"))
-
-    run_together(
-        portfolio.sparkSession,
-        write_effectiveness_and_detail,
-        lambda: write_ranking(package.AMOUNTS, advisor_amounts(portfolio)),
-        lambda: draft.write(package.DAILY_SALES, sales.list_sales(sales.sales_on(portfolio, day))),
-    )

@@ -8,26 +8,38 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelscope.functions.labels import report_title
-from funnelscope.operators import listings, sales
-from funnelscope.operators.attribution import keep_live_owner
-from funnelscope.operators.effectiveness import advisor_amounts, advisor_effectiveness
+from funnelscope.functions.columns import sum_if
+from funnelscope.operators import sales
+from funnelscope.operators.attribution import is_ceded, keep_live_owner
+from funnelscope.operators.effectiveness import tallies, with_rates
 from funnelscope.operators.ordered import numbered
 from funnelscope.operators.roster import Roster
+from funnelscope.operators.selection import select_per_advisor
+from funnelscope.operators.skew import rows_among
 from funnelscope.operators.state import STATE_COLUMNS, summarise_history, with_state
 from funnelscope.plans import package
 from funnelscope.session import materialize, run_together, scratch_scope
 from funnelscope.settings import DEFAULT_RULES, BusinessRules, local_now
 from funnelscope.sources import saved
 from funnelscope.sources.audit_files import AuditFiles
+from funnelscope.sources.saved_audits import OWNER, read_audits
 from funnelscope.sources.store import Dataset, Version
 
+SELECTION_SUMMARY = "general/selection"
 
-def read_histories(saved_sheets: DataFrame, draft: Version) -> DataFrame:
-    """The rows of the usable history files. The others are reported, with what they lack."""
+_LEAD_OF_FILE = ["file_id", "lead_id"]
+_SAVED_ROW = ("file_id", "row_no")
+
+
+def _history_files(saved_sheets: DataFrame, draft: Version) -> DataFrame:
     files = materialize(saved.history_files(saved_sheets), "files")
     draft.report("rejected_files", saved.rejected_histories(files), "unusable history files")
-    return saved.load_histories(saved_sheets, files)
+    return files
+
+
+def read_histories(saved_sheets: DataFrame, draft: Version) -> DataFrame:
+    """The rows of the usable history files. The others are reported, with what they lack."""
+    return saved.load_histories(saved_sheets, _history_files(saved_sheets, draft))
 
 
 def read_states(saved_sheets: DataFrame, draft: Version, rules: BusinessRules) -> DataFrame:
@@ -61,32 +73,28 @@ def consolidate_packages(
 
     in_path = F.regexp_extract("folder", r"\d{4}-\d\d-\d\d", 0).try_cast("date")
     report_day = F.lit(day) if day else F.coalesce(in_path, F.lit(local_now().date()))
-    title = report_title(report_day, description)
-    within = ["folder"]
-
-    def write_ranking(name: str, ranking: DataFrame) -> DataFrame:
-        in_order = ranking.sortWithinPartitions("folder", F.asc_nulls_last("place"))
-        return draft.write(name, in_order.withColumn("title", title))
-
-    def write_effectiveness_and_detail() -> None:
-        ranking = write_ranking(package.EFFECTIVENESS, advisor_effectiveness(states, rules, within))
-        draft.write(package.DETAIL, listings.detail(states, ranking, within, ("file_id", "row_no")))
-
-    def write_sales() -> None:
-        sold = sales.sales_on(states, report_day)
-        draft.write(package.DAILY_SALES, sales.list_sales(sold, within, ("file_id", "row_no")))
-
     run_together(
         target.spark,
-        write_effectiveness_and_detail,
-        write_sales,
-        lambda: write_ranking(package.AMOUNTS, advisor_amounts(states, within)),
-        lambda: package.warn_of_unclassified_stages(draft, states, rules),
-        lambda: package.warn_of_shared_leads(draft, states, within),
+        lambda: package.write_general_tables(
+            draft, states, report_day, description, rules, ["folder"], _SAVED_ROW
+        ),
+        lambda: package.write_warnings(draft, states, rules, ["folder"]),
     )
     return draft.publish(package.DETAIL, description=description)
 
 
+@scratch_scope()
+def list_package_sales(
+    saved_sheets: DataFrame, target: Dataset, rules: BusinessRules = DEFAULT_RULES
+) -> Version:
+    """Publish each saved package's sales of the ``report_day`` that its folder names, if any."""
+    draft = target.draft()
+    states = read_states(saved_sheets, draft, rules).withColumn("report_day", saved.package_day())
+    sold = materialize(sales.sales_on(states, F.col("report_day")), "sales")
+    draft.write(package.DAILY_SALES, sales.list_sales(sold, ["folder", "report_day"], _SAVED_ROW))
+    return draft.publish(package.DAILY_SALES)
+
+
 @scratch_scope()
 def report_from_histories(
     saved_sheets: DataFrame,
@@ -108,21 +116,90 @@ def report_from_histories(
         The reported advisor-lead pairs with their state.
     """
     draft = target.draft()
-    keys = ["file_id", "lead_id"]
     rows = materialize(read_histories(saved_sheets, draft).dropna(subset="lead_id"), "histories")
-    dated = rows.dropna(subset="event_ts").select(
-        *keys, "row_no", "event_ts", "funnel", "stage", "prev_stage"
-    )
-    steps = materialize(numbered(dated, keys, ["event_ts", "row_no"], "step"), "steps")
-
-    summary = summarise_history(rows, rules, keys=keys, row_order="row_no")
-    state = with_state(summary, as_of, rules).select("file_id", *STATE_COLUMNS)
-    advisors = rows.select(*keys, F.explode(roster.found_in("tags_text")).alias("advisor"))
-    pairs = package.with_route(state, steps, keys).join(advisors.distinct(), keys)
+    advisor = F.explode(roster.found_in("tags_text")).alias("advisor")
+    pairs = rows.select(*_LEAD_OF_FILE, advisor).distinct()
     if audit:
         pairs = keep_live_owner(pairs.join(audit.owners(), "lead_id", "left")).drop("owner")
-    portfolio = materialize(pairs, "portfolio")
+    portfolio, steps = _portfolio(draft, rows, materialize(pairs, "pairs"), as_of, rules)
 
     stored = package.write_advisor_tables(draft, portfolio, steps, as_of, ["file_id"])
     draft.publish(package.ADVISOR_STATE, as_of=as_of)
     return stored
+
+
+@scratch_scope()
+def rebuild_packages(
+    saved_sheets: DataFrame,
+    saved_audits: DataFrame,
+    roster: Roster,
+    statement: str,
+    target: Dataset,
+    as_of: datetime,
+    day: date,
+    rules: BusinessRules = DEFAULT_RULES,
+) -> Version:
+    """Publish a whole package for each history file, with the team's own selection ``statement``.
+
+    A selected lead is *ceded*, and left out, if the audit in the file's folder gives it to another
+    advisor. ``general/selection`` counts each advisor's ceded leads and rates the others.
+
+    Args:
+        statement: See :func:`funnelscope.operators.selection.select_per_advisor`.
+        day: The day whose sales are listed.
+    """
+    draft = target.draft()
+    files = _history_files(saved_sheets, draft)
+    rows = saved.load_histories(saved_sheets, files).dropna(subset="lead_id")
+    rows = materialize(rows, "histories")
+
+    selected = select_per_advisor(rows, roster, statement).dropna(subset="event_ts")
+    if "file_id" not in selected.columns:
+        leads = rows.dropna(subset="event_ts").select(*_LEAD_OF_FILE).distinct()
+        selected = selected.select("lead_id", "advisor").distinct().join(leads, "lead_id")
+    owners = read_audits(saved_audits).where(F.col("kind") == OWNER)
+    candidates = (
+        selected.select(*_LEAD_OF_FILE, "advisor")
+        .distinct()
+        .join(files.select("file_id", "folder"), "file_id")
+        .join(
+            owners.selectExpr("folder", "lead_id", "advisor AS owner"),
+            ["folder", "lead_id"],
+            "left",
+        )
+        .select(*_LEAD_OF_FILE, "advisor", is_ceded().alias("is_ceded"))
+    )
+    candidates = materialize(candidates, "pairs")
+    pairs = candidates.where(~F.col("is_ceded")).drop("is_ceded")
+    portfolio, steps = _portfolio(draft, rows, pairs, as_of, rules)
+
+    is_kept = F.isnull("is_ceded")
+    both = portfolio.unionByName(candidates.where("is_ceded"), allowMissingColumns=True)
+    summary = both.groupBy("file_id", "advisor").agg(
+        F.count("is_ceded").alias("ceded"),
+        sum_if(is_kept, F.col("movements")).alias("movements"),
+        *tallies(is_kept.cast("int")),
+    )
+    run_together(
+        target.spark,
+        lambda: package.write_advisor_tables(draft, portfolio, steps, as_of, ["file_id"]),
+        lambda: package.write_general_tables(draft, portfolio, F.lit(day), "", rules, ["file_id"]),
+        lambda: draft.write(SELECTION_SUMMARY, with_rates(summary)),
+    )
+    return draft.publish(package.DETAIL, as_of=as_of, statement=statement)
+
+
+def _portfolio(
+    draft: Version, rows: DataFrame, pairs: DataFrame, as_of: datetime, rules: BusinessRules
+) -> tuple[DataFrame, DataFrame]:
+    """The stored ``pairs`` with their state and route, and the numbered steps of their leads."""
+    rows = materialize(rows_among(rows, pairs.select(*_LEAD_OF_FILE), ["row_no"]), "reported")
+    dated = rows.dropna(subset="event_ts").select(
+        *_LEAD_OF_FILE, "row_no", "event_ts", "funnel", "stage", "prev_stage"
+    )
+    steps = materialize(numbered(dated, _LEAD_OF_FILE, ["event_ts", "row_no"], "step"), "steps")
+
+    summary = summarise_history(rows, rules, keys=_LEAD_OF_FILE, row_order="row_no")
+    state = with_state(summary, as_of, rules).select("file_id", *STATE_COLUMNS)
+    routed = state.join(package.write_routes(draft, steps, rules, ["file_id"]), _LEAD_OF_FILE)
+    return materialize(routed.join(pairs, _LEAD_OF_FILE), "portfolio"), steps

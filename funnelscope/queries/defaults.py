@@ -16,8 +16,9 @@ from funnelscope.sources.warehouse import Warehouse
 
 PERIOD = Period(date(2026, 9, 1), date(2026, 9, 29))
 
-# When the CRM was last pulled.
+# When the CRM was last pulled, and when the pull after that had finished.
 AS_OF = datetime(2026, 10, 10)
+AFTER_NEXT_PULL = datetime(2026, 10, 13, 2)
 
 
 def crm_model(spark: SparkSession, data_dir: str, store_events: bool = False) -> CrmModel:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 from datetime import datetime
 from functools import reduce
 
@@ -10,16 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelscope.functions.columns import empty_table
-from funnelscope.operators.effectiveness import advisor_effectiveness
 from funnelscope.operators.history import HISTORY_COLUMNS
 from funnelscope.plans import package
 from funnelscope.plans.cohort import load_cohort, stage_cohort
 from funnelscope.plans.history import load_history, stage_history
 from funnelscope.plans.outputs import Outputs
-from funnelscope.plans.period import PeriodRun
+from funnelscope.plans.period import PeriodRun, rebuild_reports, refresh_reports
 from funnelscope.plans.reports import CUTOFF, LIVE, ReportSettings, stage_reports
-from funnelscope.queries.defaults import AS_OF, PERIOD, as_int, period_model
+from funnelscope.queries.defaults import AFTER_NEXT_PULL, AS_OF, PERIOD, as_int
 from funnelscope.session import new_folder, run_together
+from funnelscope.sources.pulled import pulled_pages
 from funnelscope.sources.store import PublishRefused, Staged
 from funnelscope.sources.warehouse import Warehouse
 
@@ -56,16 +57,10 @@ def _effectiveness_of_package(
     spark: SparkSession, data_dir: str, prefix: str, cutoff: datetime | None
 ) -> DataFrame:
     warehouse = Warehouse(spark, data_dir)
-    outputs, history = _with_history(warehouse)
-    if history.objections or not warehouse.business_statuses:
-        logger.warning("no package is written without a published history and a listed status")
-        portfolio = period_model(spark, data_dir).portfolio(cutoff)
-        return advisor_effectiveness(portfolio, warehouse.rules).drop("won_amount")
     settings = ReportSettings(
         prefix, warehouse.business_statuses, mode=CUTOFF if cutoff else LIVE, as_of=cutoff or AS_OF
     )
-    reports = stage_reports(warehouse, outputs, settings)
-    reports.publish_if_valid()
+    reports = rebuild_reports(warehouse, _with_cohort(warehouse), settings, details=False)
     return reports.version.read(package.EFFECTIVENESS).drop("won_amount", "title")
 
 
@@ -79,6 +74,23 @@ def build_reports_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     return _effectiveness_of_package(spark, data_dir, "corte_", PERIOD.cutoff)
 
 
+def refresh_reports_from_pull(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the live package, carry the next pull into it and compare each advisor's results."""
+    warehouse = Warehouse(spark, data_dir)
+    outputs = _with_cohort(warehouse)
+    settings = ReportSettings("todos_", warehouse.business_statuses, as_of=AS_OF)
+    old = rebuild_reports(warehouse, outputs, settings, details=False).version
+    later = replace(settings, as_of=AFTER_NEXT_PULL)
+    new = refresh_reports(warehouse, outputs, pulled_pages(warehouse), later).version
+
+    before = old.read(package.EFFECTIVENESS).selectExpr(
+        "advisor", "won AS won_before", "assigned AS assigned_before"
+    )
+    after = new.read(package.EFFECTIVENESS).drop("title")
+    both = after.withColumnRenamed("won_amount", "total_amount").join(before, "advisor", "left")
+    return both.fillna(0, ["won_before", "assigned_before"])
+
+
 def run_period_restartable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the period in two attempts and describe the outputs that are then visible.
 
@@ -107,9 +119,9 @@ def report_package_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     statuses = warehouse.business_statuses
 
     def publish(prefix: str, chosen: list[str]) -> None:
-        if chosen and not history.objections:
+        if chosen:
             settings = ReportSettings(prefix, chosen, as_of=AS_OF)
-            stage_reports(warehouse, outputs, settings, allow_empty=True).publish()
+            stage_reports(warehouse, outputs, settings, history).publish_if_valid()
 
     run_together(
         spark, lambda: publish("solo_", statuses), lambda: publish("resto_", statuses[:-1])
@@ -120,6 +132,7 @@ def report_package_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     states = (
         version.read(package.ADVISOR_STATE, schema).withColumn("prefix", F.lit(prefix))
         for prefix, version in outputs.packages(PERIOD.end).items()
+        if not version.is_withdrawn(package.ADVISORS)
     )
     stored = reduce(DataFrame.union, states, empty_table(spark, f"{schema}, prefix string"))
     return stored.groupBy("prefix", "advisor").agg(

@@ -8,7 +8,7 @@ from funnelscope.operators import history
 from funnelscope.operators.attribution import has_tag_text
 from funnelscope.operators.journeys import CREATION_COLUMNS, JOURNEY_CARD_COLUMNS, MOVEMENT_COLUMNS
 from funnelscope.operators.state import STATE_COLUMNS, current_stages
-from funnelscope.plans.history import write_pivot
+from funnelscope.plans.history import PIVOT, write_pivot
 from funnelscope.queries.defaults import PERIOD, as_int, crm_model, new_dataset
 from funnelscope.session import materialize
 
@@ -35,11 +35,12 @@ def stage_first_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish one wide row per lead, with a first-entry time per stage, and return the table."""
-    steps = crm_model(spark, data_dir).journeys().steps()
+    crm = crm_model(spark, data_dir)
+    steps = crm.journeys().steps()
     stored = materialize(steps.select(*MOVEMENT_COLUMNS, "funnel_order", "stage_sort"), "steps")
     draft = new_dataset(spark, "stage-pivot").draft()
-    pivot = write_pivot(stored, draft)
-    draft.publish("pivot")
+    pivot = write_pivot(stored, draft, crm.warehouse.rules)
+    draft.publish(PIVOT)
     return pivot
 
 

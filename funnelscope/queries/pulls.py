@@ -2,17 +2,34 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from funnelscope.operators.cards import compare_mailboxes
+from funnelscope.operators.catalog import compare_stages, list_stages
 from funnelscope.plans import pulls
-from funnelscope.queries.defaults import as_int, crm_model, new_dataset
+from funnelscope.plans.outputs import Outputs
+from funnelscope.queries.defaults import AS_OF, as_int, crm_model, new_dataset
+from funnelscope.session import new_folder
+from funnelscope.sources.pulled import pulled_pages, store_pull, with_pulls
 from funnelscope.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 
 def _pages(warehouse: Warehouse) -> DataFrame:
     return warehouse.spread_table("crm_pages")
 
 
+def _after_pull(warehouse: Warehouse, *entities: str) -> Warehouse:
+    """Store these entities of the pull, and return the inputs as the history job then sees them."""
+    outputs = Outputs(warehouse.spark, new_folder(warehouse.spark, "period"))
+    store_pull(pulled_pages(warehouse).where(F.col("entity").isin(*entities)), outputs.pulls)
+    return with_pulls(warehouse, outputs.pulls)
+
+
 def page_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every CRM response, quarantine the bad ones and return all verdicts."""
     pages = _pages(Warehouse(spark, data_dir))
@@ -45,3 +62,29 @@ def history_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame
     table.create()
     table.refresh(_pages(crm.warehouse))
     return as_int(table.read(), "step", "seq")
+
+
+def pull_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the pull with the stored feed by lead, and plan requests for the incomplete leads."""
+    warehouse = Warehouse(spark, data_dir)
+    version = pulls.reconcile_pull(
+        _pages(warehouse), warehouse.table("crm_events"), AS_OF, new_dataset(spark, "reconciled")
+    )
+    return version.read(pulls.RECONCILIATION)
+
+
+def catalog_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the pulled stage catalog, and show what changes and how many leads that affects."""
+    crm = crm_model(spark, data_dir)
+    old, new = crm.warehouse, _after_pull(crm.warehouse, "pipelines")
+    for alias in new.catalog.unknown_aliases:
+        logger.warning("the alias %s names a funnel that is not in the new catalog", alias)
+    stages = (list_stages(side.table("crm_funnels"), side.catalog) for side in (old, new))
+    return compare_stages(*stages, crm.cards, old.rules)
+
+
+def mailbox_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the pulled users and cards, and show each lead's mailbox by the new and old names."""
+    old = Warehouse(spark, data_dir)
+    new = _after_pull(old, "users", "leads")
+    return compare_mailboxes(new.table("crm_leads"), old.table("crm_users"), new.table("crm_users"))

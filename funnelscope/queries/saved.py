@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelscope.operators.effectiveness import SCORE_COLUMNS
+from funnelscope.operators.sales import SALE_COLUMNS
+from funnelscope.operators.selection import TAGGED_LEADS
 from funnelscope.plans import package, saved
 from funnelscope.queries.defaults import new_dataset
+from funnelscope.sources.saved_audits import read_audits
 from funnelscope.sources.warehouse import Warehouse
 
 # When the saved quarter closed.
@@ -61,3 +64,33 @@ def advisor_reports_from_saved_history(spark: SparkSession, data_dir: str) -> Da
         "tags_text",
         "business_status",
     )
+
+
+def saved_audit_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The owners, tag dates and dropped leads in the latest saved audit of each folder."""
+    return read_audits(Warehouse(spark, data_dir).table("saved_audits"))
+
+
+def run_team_statement(
+    spark: SparkSession, data_dir: str, statement: str = TAGGED_LEADS
+) -> DataFrame:
+    """Rebuild each saved history's package with a team's ``statement``, and rate its advisors."""
+    warehouse = Warehouse(spark, data_dir)
+    version = saved.rebuild_packages(
+        warehouse.table("saved_sheets"),
+        warehouse.table("saved_audits"),
+        warehouse.roster,
+        statement,
+        new_dataset(spark, "packages"),
+        as_of=QUARTER_END,
+        day=QUARTER_END.date() - timedelta(days=1),
+    )
+    return version.read(saved.SELECTION_SUMMARY)
+
+
+def saved_package_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish and return the sales of each saved package on its report day, with their total."""
+    packages = Warehouse(spark, data_dir).table("saved_packages")
+    version = saved.list_package_sales(packages, new_dataset(spark, "sales"))
+    columns = ("folder", "place", "report_day", "advisor", "lead_id", "sales", *SALE_COLUMNS)
+    return version.read(package.DAILY_SALES).select(*columns)

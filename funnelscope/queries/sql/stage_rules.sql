@@ -1,7 +1,8 @@
--- The category of every stage name in the catalog or in a saved workbook, and of null.
+-- The category of every stage name in a catalog or in a saved workbook, and of null.
 WITH names AS (
     SELECT stage FROM stage_catalog
     UNION SELECT unnest(list_transform(cells, lambda cell: cell.text)) FROM saved_sheets
+    UNION SELECT unnest(list_transform(statuses, lambda s: s.stage_name)) FROM refreshed_funnels
     UNION SELECT NULL
 ), ruled AS (
     SELECT stage, CASE

@@ -143,6 +143,9 @@ class BusinessRules:
         target_gross_rate: The share of assigned leads that an advisor is expected to win.
         extra_fields: More card fields to carry into the history, as ``{column: field name}``.
         extra_money_columns: The columns of ``extra_fields`` that hold amounts.
+        inline_journeys: Whether published tables hold each lead's whole route and funnel changes in
+            one value. Turn it off if a lead's text can pass Spark's limit of 2 GB: the columns are
+            then null, and the tables of parts, which are always written, still have everything.
     """
 
     category_stages: Mapping[str, tuple[str, ...]] = field(default_factory=CATEGORY_STAGES.copy)
@@ -155,6 +158,7 @@ class BusinessRules:
     loss_reason_field: str = "MOTIVO LEAD PERDIDO"
     extra_fields: Mapping[str, str] = field(default_factory=dict)
     extra_money_columns: tuple[str, ...] = ()
+    inline_journeys: bool = True
 
     def __post_init__(self) -> None:
         if unknown := sorted(set(self.category_stages) - set(CATEGORIES)):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelscope.functions.columns import with_columns_once
@@ -101,6 +101,10 @@ class Pull:
             logger.warning("some pages are unusable; they are in %s", quarantine.uri)
         return cls(version)
 
+    def has(self, entity: str) -> bool:
+        """Whether any good page lists this entity."""
+        return self._version.path(f"pages/shelf=landed/entity={entity}").exists()
+
     def events(self) -> DataFrame:
         """Each event once, shaped like ``crm_events``, with the values of its last copy.
 
@@ -156,29 +160,31 @@ class Pull:
         return last_per_key(users, ["user_id"], F.struct(*_ARRIVAL)).drop(*_ARRIVAL)
 
     def funnels(self) -> DataFrame:
-        """The funnel catalog, shaped like ``crm_funnels``, in the order of its last listing."""
-        statuses = F.coalesce("item._embedded.statuses", F.array())
-        funnels = self._usable_items("pipelines", "id", "name").select(
+        """The catalog of the last good page, which is a whole one, shaped like ``crm_funnels``."""
+        last = F.max_by("page_id", F.struct("fetched_at", "page_id"))
+        page_id = self._pages("pipelines").agg(last).scalar()
+        funnels = self._usable_items("pipelines", "id").where(F.col("page_id") == page_id)
+        return funnels.select(
             F.col("item.id").alias("pipeline_id"),
+            F.col("item_no").alias("catalog_no"),
             F.col("item.name").alias("funnel_name"),
-            statuses.cast(STATUSES).alias("statuses"),
-            F.struct(*_ARRIVAL).alias("arrival"),
+            F.coalesce("item._embedded.statuses", F.array()).cast(STATUSES).alias("statuses"),
         )
-        catalog_no = F.row_number().over(Window.orderBy("arrival")).alias("catalog_no")
-        latest = last_per_key(funnels, ["pipeline_id"], "arrival")
-        return latest.select("pipeline_id", catalog_no, "funnel_name", "statuses")
 
-    def _usable_items(self, entity: str, *required: str) -> DataFrame:
-        """The parsed items that have all ``required`` keys. The others are quarantined."""
+    def _pages(self, entity: str) -> DataFrame:
         schema = f"""
             page_id long, fetched_at string,
             body struct<_embedded:struct<{entity}:array<string>>>, shelf string, entity string"""
         pages = self._version.read("pages", schema, form="json").where(
             (F.col("shelf") == "landed") & (F.col("entity") == entity)
         )
-        texts = pages.select(
+        return pages.withColumn("fetched_at", F.col("fetched_at").cast("timestamp_ntz"))
+
+    def _usable_items(self, entity: str, *required: str) -> DataFrame:
+        """The parsed items that have all ``required`` keys. The others are quarantined."""
+        texts = self._pages(entity).select(
             "page_id",
-            F.col("fetched_at").cast("timestamp_ntz"),
+            "fetched_at",
             F.posexplode(f"body._embedded.{entity}").alias("index", "text"),
         )
         # A parser would rewrite 1500.50 as 1500.5, so numeric field values are read as text.

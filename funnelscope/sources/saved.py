@@ -112,7 +112,7 @@ def history_files(saved_sheets: DataFrame) -> DataFrame:
         saved_sheets.where(F.col("sheet") == HISTORY_SHEET)
         .groupBy("file_id")
         .agg(
-            F.min("folder").alias("folder"),
+            F.min_by("folder", "row_no").alias("folder"),
             F.min("file_name").alias("file_name"),
             _header_of(HISTORY_SHEET).alias("header"),
             row_blocks(),
@@ -164,6 +164,12 @@ def report_files(saved_sheets: DataFrame) -> DataFrame:
     return files.withColumns({"advisor": advisor, "places": _bind(STATE_HEADERS)}).drop("header")
 
 
+def package_day(folder: str = "folder") -> Column:
+    """The day in a package's path ``.../<yyyy-mm-dd>/<section>/<prefix>``; null if it has none."""
+    day = F.regexp_extract(folder, r"(?:\A|/)(\d{4}-\d\d-\d\d)/[^/]*/[^/]*\z", 1)
+    return day.try_cast("date")
+
+
 def skipped_reports(files: DataFrame) -> DataFrame:
     return files.where(~F.col("has_state")).select("file_id", "folder", "file_name")
 
@@ -171,7 +177,8 @@ def skipped_reports(files: DataFrame) -> DataFrame:
 def load_states(saved_sheets: DataFrame, files: DataFrame, rules: BusinessRules) -> DataFrame:
     """The state rows of the report ``files``, classified anew under today's rules.
 
-    ``won`` is the saved flag, or follows from the category in layouts that had none.
+    ``won`` is the saved flag, or follows from the category in layouts that had none. ``has_lead``
+    tells whether the lead's cell holds anything, readable or not.
     """
     layout = files.select("file_id", "blocks", "places", "folder", "advisor")
     rows = _rows_below_header(saved_sheets, STATE_SHEET, layout).select(
@@ -180,6 +187,7 @@ def load_states(saved_sheets: DataFrame, files: DataFrame, rules: BusinessRules)
         "folder",
         "advisor",
         _place_of("won", STATE_HEADERS).isNotNull().alias("has_flag"),
+        cell_text(cell_at(_place_of("lead_id", STATE_HEADERS))).isNotNull().alias("has_lead"),
         *_typed_columns(STATE_HEADERS),
     )
     flagged = F.col("won").eqNullSafe("TRUE")

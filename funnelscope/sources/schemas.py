@@ -6,6 +6,11 @@ CUSTOM_FIELDS = "array<struct<field_name:string,field_type:string,field_values:a
 
 STATUSES = "array<struct<status_id:long,stage_name:string,sort_no:int>>"
 
+_PAGES = "page_id long, fetched_at timestamp_ntz, entity string, http_status int, body string"
+
+_SAVED_SHEETS = f"""
+    file_id long, folder string, file_name string, sheet string, row_no long, cells {_CELLS}"""
+
 TABLE_SCHEMAS = {
     # Tables that grow with the business.
     "crm_events": """
@@ -15,15 +20,16 @@ TABLE_SCHEMAS = {
         lead_id long, fetched_at timestamp_ntz, created_at long, responsible_user_id long,
         pipeline_id long, status_id long, custom_fields_values {CUSTOM_FIELDS},
         tags array<string>""",
-    "crm_pages": """
-        page_id long, fetched_at timestamp_ntz, entity string, http_status int, body string""",
+    "crm_pages": _PAGES,
     "sheet_rows": f"file_id long, origin string, row_no long, cells {_CELLS}",
     "workbook_files": """
         download_id long, file_name string, origin string, fetched_at timestamp_ntz,
         http_status int, payload binary""",
-    "saved_sheets": f"""
-        file_id long, folder string, file_name string, sheet string, row_no long, cells {_CELLS}""",
+    "saved_sheets": _SAVED_SHEETS,
+    "saved_packages": _SAVED_SHEETS,
+    "saved_audits": "audit_id long, folder string, saved_at timestamp_ntz, body string",
     # Tables that describe the business.
+    "crm_catalog_pages": _PAGES,
     "crm_users": "user_id long, user_name string",
     "crm_funnels": f"pipeline_id long, catalog_no int, funnel_name string, statuses {STATUSES}",
     "funnel_aliases": "alias_no int, funnel_alias string, pipeline_id long",

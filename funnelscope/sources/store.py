@@ -69,7 +69,7 @@ class Dataset:
         return Version(self, f"{number + 1:09d}-{uuid.uuid4().hex[:12]}", number + 1)
 
     def obsolete_folders(self) -> list[str]:
-        """The folders of earlier runs, published or not, that the current version does not need.
+        """The folders that the current version does not need: earlier runs, withdrawn tables.
 
         They are only listed: how long old reports and running readers keep them is site policy.
         """
@@ -78,10 +78,12 @@ class Dataset:
         if not manifest:
             return []
         layers = [layer for table in manifest.get("layers", {}).values() for layer in table]
-        needed = {layer.partition("/")[0] for layer in layers}
+        needed = {layer.partition("/")[0] for layer in layers}.union(manifest.get("builds_on", ()))
         versions = self.folder / "versions"
         earlier = (run_id for run_id in versions.names() if run_id < current.run_id)
-        return [(versions / run_id).uri for run_id in earlier if run_id not in needed]
+        withdrawn = filter(current.is_withdrawn, (versions / current.run_id).names())
+        folders = [versions / run_id for run_id in earlier if run_id not in needed]
+        return [folder.uri for folder in (*folders, *map(current.path, withdrawn))]
 
     def pointer(self, number: int) -> SharedPath:
         return self.folder / "published" / f"{number:09d}"
@@ -106,14 +108,25 @@ class Version:
     ) -> DataFrame:
         """Write a table and return a scan of it."""
         rows.write.partitionBy(*partition_by).format(form).save(self.path(name).uri)
-        stored = self.read(name, rows.schema, form)
+        stored = self.dataset.spark.read.load(self.path(name).pattern, form, rows.schema)
         return stored.select(*rows.columns) if partition_by else stored
 
     def read(
         self, name: str, schema: StructType | str | None = None, form: str = "parquet"
     ) -> DataFrame:
+        """Scan a table. Raises :class:`NothingPublished` if it has been withdrawn."""
+        if self.is_withdrawn(name):
+            raise NothingPublished(f"{self.path(name).uri} is outdated and was withdrawn")
         return self.dataset.spark.read.load(self.path(name).pattern, form, schema)
 
+    def withdraw(self, section: str) -> None:
+        """Take the tables of one top-level folder out of the version. The others stay readable."""
+        if not self.is_withdrawn(section):
+            self.path(f"{section}.withdrawn").create_text(str(local_now()))
+
+    def is_withdrawn(self, name: str) -> bool:
+        return self.path(f"{name.partition('/')[0]}.withdrawn").exists()
+
     def read_checked(self, name: str, required: Sequence[str]) -> DataFrame:
         """Read a Parquet table that another job wrote.
 
@@ -181,15 +194,20 @@ class Staged:
     Attributes:
         facts: What the manifest will record about ``main_table``.
         objections: Why the run must not be published, if it must not.
+        outdates: The sections of the published version that are withdrawn if this run is refused.
     """
 
     version: Version
     main_table: str
     facts: dict[str, Any]
     objections: list[str] = field(default_factory=list)
+    outdates: tuple[str, ...] = ()
 
     def publish(self, **more_facts: Any) -> Version:
         if self.objections:
+            if published := self.version.dataset.current():
+                for section in self.outdates:
+                    published.withdraw(section)
             raise PublishRefused("; ".join(self.objections))
         return self.version.publish(self.main_table, **self.facts, **more_facts)
 

@@ -34,6 +34,9 @@ class Warehouse:
         """Scan a table under its declared schema."""
         return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self._path(name).pattern)
 
+    def has(self, name: str) -> bool:
+        return self._path(name).exists()
+
     def spread_table(self, name: str) -> DataFrame:
         """Scan a table that is costly to decode, using all cores even if it is small.
 

@@ -151,7 +151,8 @@ def test_texts_are_whole_however_many_parts_they_are_built_from(steps, monkeypat
 
 
 def test_the_pivot_orders_its_columns_and_matches_the_long_form(steps):
-    pivot = history.pivot_stages(steps)
+    headings, parts = history.stage_headings(steps), history.funnel_move_parts(steps)
+    pivot = history.pivot_stages(steps, headings, parts)
     assert pivot.columns[3:6] == ["VENTAS - Nuevo", "VENTAS - Oferta", "VENTAS - Documentación"]
     assert pivot.columns.index("VENTAS - Leads ganados") < pivot.columns.index("Cierre - oferta")
     wide = {
@@ -165,8 +166,8 @@ def test_the_pivot_orders_its_columns_and_matches_the_long_form(steps):
 
 def test_a_pivot_with_too_many_stages_is_refused(steps, monkeypatch):
     monkeypatch.setattr(history, "MAX_PIVOT_COLUMNS", 3)
-    with pytest.raises(history.PivotTooWide):
-        history.pivot_stages(steps)
+    with pytest.raises(ValueError, match="at most 3 stages"):
+        history.stage_headings(steps)
 
 
 def test_moving_between_won_stages_continues_a_spell(crm):

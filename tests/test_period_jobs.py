@@ -1,5 +1,6 @@
 """The cohort, history and report jobs end to end, on a period of nine leads."""
 
+from dataclasses import replace
 from decimal import Decimal
 from pathlib import Path
 from shutil import copytree, ignore_patterns
@@ -14,7 +15,8 @@ from funnelscope.plans.outputs import Outputs
 from funnelscope.plans.period import PeriodRun, check_counts
 from funnelscope.plans.reports import CUTOFF, ReportSettings, stage_reports
 from funnelscope.queries.jobs import run_period_restartable
-from funnelscope.sources.store import PublishRefused, UnusableTable
+from funnelscope.sources.store import NothingPublished, PublishRefused, UnusableTable
+from funnelscope.sources.warehouse import Warehouse
 from tests.support import (
     ANA,
     AS_OF,
@@ -28,6 +30,7 @@ from tests.support import (
     WON,
     by_key,
     card,
+    groups_cut_at,
     intake_of,
     moved,
     sql_rows,
@@ -145,15 +148,30 @@ def test_warnings(live):
     assert by_key(live.read("warnings/unlisted_statuses")) == {"Otro": 1}
 
 
-def test_a_cutoff_package_ends_at_the_cutoff_and_continues_long_routes(run, monkeypatch):
+def test_a_cutoff_package_ends_at_the_cutoff_and_has_whole_routes(run, monkeypatch):
     monkeypatch.setattr(history_operators, "MOVEMENTS_PER_PART", 3)
     settings = ReportSettings("corte_", STATUSES, mode=CUTOFF)
-    version = stage_reports(run.warehouse, run.outputs, settings).version
+    with groups_cut_at(run.warehouse.spark, 2):
+        version = stage_reports(run.warehouse, run.outputs, settings).version
     counts = by_key(version.read(package.EFFECTIVENESS), "advisor", "won", "assigned")
     assert counts == {ANA: (1, 4), OLGA: (0, 1), RENE: (0, 2), "TOTAL": (1, 7)}
     assert version.read(package.ADVISOR_TIMELINE).where("lead_id = 12").count() == 1
-    continued = by_key(version.read(package.ROUTE_CONTINUATIONS), "lead_id", "part_no", "route")
-    assert continued == {11: (2, "VENTAS: Otorgado (29/09/2026 00:00)")}
+    parts = by_key(version.read(package.ROUTE_PARTS).where("lead_id = 11"), "part_no", "route")
+    assert parts == {
+        1: "(sin etapa previa) → VENTAS: Nuevo (01/09/2026 08:00)"
+        " → VENTAS: Otorgado (10/09/2026 00:00) → VENTAS: Oferta (11/09/2026 00:00)",
+        2: "VENTAS: Otorgado (29/09/2026 00:00)",
+    }
+    for name in (package.ADVISOR_STATE, package.DETAIL):
+        assert version.read(name).where("lead_id = 11").first().route == f"{parts[1]} → {parts[2]}"
+
+
+def test_only_reported_leads_get_routes_which_a_setting_keeps_out_of_the_rows(run):
+    rules = replace(run.warehouse.rules, inline_journeys=False)
+    source = Warehouse(run.warehouse.spark, run.warehouse.folder.uri, rules)
+    version = stage_reports(source, run.outputs, ReportSettings("uno_", ["Traspaso"])).version
+    assert by_key(version.read(package.ROUTE_PARTS), "lead_id", "movements") == {15: 1}
+    assert by_key(version.read(package.DETAIL), "lead_id", "route") == {15: None}
 
 
 def test_without_tag_dates_a_cutoff_uses_live_owners(spark, run, tmp_path, caplog):
@@ -167,16 +185,22 @@ def test_without_tag_dates_a_cutoff_uses_live_owners(spark, run, tmp_path, caplo
     assert "no tag dates" in caplog.text
 
 
-def test_a_rerun_replaces_its_own_package_unless_it_has_no_leads(run, live, caplog):
+def test_a_rerun_replaces_its_own_package_or_withdraws_its_advisors(run, live, caplog):
     def report(status):
         folders = ["--data", run.warehouse.folder.uri, "--out", run.outputs.folder.uri]
         return main(["reports", *folders, "--prefix", " _solo ", "--status", status])
 
-    assert [report("prestamo"), report("traspaso"), report("ninguno")] == [0, 0, 1]
-    assert "no advisor has leads" in caplog.text
+    assert [report("prestamo"), report("traspaso")] == [0, 0]
+    rerun = run.outputs.packages(PERIOD.end)["_solo"]
+    assert by_key(rerun.read(package.ADVISOR_STATE), "advisor", "lead_id") == {OLGA: 15}
+
+    assert report("ninguno") == 1 and "no advisor has leads" in caplog.text
     packages = run.outputs.packages(PERIOD.end)
-    assert by_key(packages["_solo"].read(package.ADVISOR_STATE), "advisor", "lead_id") == {OLGA: 15}
-    assert packages["todos_"].run_id == live.run_id
+    assert (packages["_solo"].run_id, packages["todos_"].run_id) == (rerun.run_id, live.run_id)
+    assert by_key(rerun.read(package.DETAIL), "advisor", "lead_id") == {OLGA: 15}
+    with pytest.raises(NothingPublished, match="withdrawn"):
+        rerun.read(package.ADVISOR_STATE)
+    assert rerun.path(package.ADVISORS).uri in rerun.dataset.obsolete_folders()
 
 
 def test_an_invalid_history_leaves_the_previous_one_in_place(spark, run, tmp_path):

@@ -3,21 +3,41 @@
 import json
 from decimal import Decimal
 
-from funnelscope.plans import pulls
+import pyarrow.parquet as pq
+
+from funnelscope.plans import package, pulls
+from funnelscope.plans.cohort import stage_cohort
+from funnelscope.plans.history import load_history
 from funnelscope.plans.model import CrmModel
+from funnelscope.plans.outputs import Outputs
+from funnelscope.plans.period import refresh_reports
+from funnelscope.plans.reports import ReportSettings
+from funnelscope.queries.jobs import refresh_reports_from_pull
+from funnelscope.queries.sql import statement
 from funnelscope.sources.pages import Pull
+from funnelscope.sources.pulled import store_pull, with_pulls
+from funnelscope.sources.schemas import TABLE_SCHEMAS
 from funnelscope.sources.store import Dataset
 from tests.support import (
+    ANA,
     LOST,
     NEW,
     OFFER,
+    OLGA,
+    PERIOD,
+    RENE,
     WON,
+    arrow_table,
+    assert_same_rows,
     at,
     by_key,
     card,
     epoch,
+    intake_of,
     moved,
     page,
+    run_sql,
+    sql_rows,
     table,
     warehouse,
 )
@@ -120,7 +140,7 @@ def test_the_newest_card_wins_whole(spark, tmp_path):
     fields = by_key(merged, "lead_id", "amount_raw", "amount", "ruling_raw", "loss_reason")
     assert fields[4] == ("15000000.50", Decimal("15000000.50"), "17", '{"value": 1}')
     cards.merge(pages, crm.warehouse.table("crm_users"), crm.warehouse.rules)
-    assert by_key(cards.read().drop("action")) == by_key(merged.drop("action"))
+    assert by_key(cards.read()) == by_key(merged)
 
 
 def test_pulls_rebuild_only_their_leads_and_build_on_each_other(spark, tmp_path):
@@ -153,3 +173,85 @@ def test_a_large_page_is_read_to_its_last_item(spark, tmp_path):
     body = json.dumps({"_embedded": {"users": users}}, ensure_ascii=False)
     pages = table(spark, "crm_pages", [page(1, "users", body)])
     assert by_key(Pull.land(pages, Dataset(spark, tmp_path).draft()).users()) == names
+
+
+def test_a_pulled_win_stage_and_user_change_the_published_effectiveness(spark, tmp_path):
+    known = moved(11, "09-05", NEW, OFFER)
+    cards = [card(11, ANA), card(12, ANA, stage=(10, 8)), card(13, OLGA, RENE, user=1)]
+    source = warehouse(
+        spark, tmp_path, sheet_rows=intake_of(11, 12, 13), crm_leads=cards, crm_events=[known]
+    )
+    outputs = Outputs(spark, tmp_path / "out")
+    stage_cohort(
+        source.table("sheet_rows"), source.intake_sources, PERIOD, outputs.cohort
+    ).publish()
+
+    stages = [{"id": 2, "name": "Oferta"}, *({"id": n, "name": "Otorgado"} for n in (5, 8))]
+    pulled = [
+        page(1, "events", [_item(moved(11, "09-05", OFFER, WON)), _item(known)]),
+        page(2, "pipelines", [{"id": 10, "name": "Comercial", "_embedded": {"statuses": stages}}]),
+        page(3, "users", [{"id": 1, "name": "René"}]),
+    ]
+    settings = ReportSettings("todos_", ["Préstamo"])
+    refresh_reports(source, outputs, table(spark, "crm_pages", pulled), settings)
+
+    ranking = outputs.package(PERIOD.end, "todos_").require().read(package.EFFECTIVENESS)
+    counts = by_key(ranking, "advisor", "won", "assigned")
+    assert counts == {ANA: (2, 2), RENE: (0, 1), "TOTAL": (2, 3)}
+    steps = load_history(outputs.history.require()).where("lead_id = 11")
+    assert by_key(steps, "step", "stage") == {1: None, 2: "Oferta", 3: "Otorgado"}
+
+
+def test_stored_pulls_build_on_each_other_and_a_repeat_changes_nothing(spark, tmp_path):
+    cards = [card(1, fetched="10-12"), card(2, fetched="10-13")]
+    source, dataset = warehouse(
+        spark, tmp_path, crm_leads=cards
+    ), Dataset(spark, tmp_path / "pulls")
+    first = [
+        page(8, "events", [_item(moved(1, "09-05", NEW, WON))]),
+        page(9, "leads", [_lead(1, stage=WON), _lead(2, stage=WON)]),
+    ]
+    second = [page(1, "events", [_item(moved(1, "09-05", WON, LOST))]), page(2, "users", [{}])]
+    for pages in (first, second, first):
+        store_pull(table(spark, "crm_pages", pages), dataset)
+
+    crm = CrmModel(with_pulls(source, dataset))
+    assert by_key(crm.state(), "lead_id", "status_id", "stage", "movements") == {
+        1: (WON[1], "Lead perdido", 3),
+        2: (NEW[1], "Nuevo", 1),
+    }
+    assert crm.warehouse.table("crm_users").count() == 3
+
+
+def test_refreshing_the_sample_equals_starting_from_the_combined_inputs(spark, data_root, tmp_path):
+    data_dir = data_root / "sf0.01"
+    combined = {
+        "crm_events": "feed", "crm_leads": "cards", "crm_users": "users", "crm_funnels": "funnels"
+    }
+    for name in TABLE_SCHEMAS:
+        file = tmp_path / f"{name}.parquet"
+        if name in combined:
+            columns, rows = run_sql(data_dir, statement(f"refreshed_{combined[name]}"))
+            pq.write_table(arrow_table(name, (dict(zip(columns, row)) for row in rows)), file)
+        else:
+            file.symlink_to(data_dir / file.name)
+
+    before = {row[0]: (row[2], row[11]) for row in sql_rows(data_dir, "build_reports_live")}
+    after = sql_rows(tmp_path, "advisor_effectiveness")
+    expected = [(*row, *before.get(row[0], (0, 0))) for row in after]
+    assert any(row[2] != row[-2] for row in expected)
+    assert_same_rows(refresh_reports_from_pull(spark, str(data_dir)).collect(), expected)
+
+
+def test_incomplete_leads_are_requested_again_in_tens(spark, tmp_path):
+    kept, lost, other = (moved(lead, "09-02", NEW, OFFER) for lead in (1, 2, 3))
+    events = [kept, moved(1, "10-09 23:59:59", OFFER, WON), moved(1, "10-10", WON, LOST)]
+    events += [moved(lead, "10-11", NEW, WON) for lead in range(10, 20)]
+    pages = [page(1, "events", list(map(_item, events))), page(2, "leads", [_lead(1), _lead(2)])]
+    feed = table(spark, "crm_events", [kept, kept, lost, other])
+    version = pulls.reconcile_pull(
+        table(spark, "crm_pages", pages), feed, at("10-10"), Dataset(spark, tmp_path)
+    )
+    leads = by_key(version.read(pulls.RECONCILIATION))
+    assert (leads[1], leads[2]) == ((True, 1, 0, 1, 1, None), (True, 0, 1, 0, 0, 1))
+    assert by_key(version.read(pulls.REQUESTS)) == {1: [2, *range(10, 19)], 2: [19]}

@@ -1,11 +1,14 @@
 """Reports made from saved workbooks."""
 
+import json
 from decimal import Decimal
 
 from funnelscope.operators.roster import Roster
+from funnelscope.operators.selection import TAGGED_LEADS
 from funnelscope.plans import package, saved
 from funnelscope.plans.model import CrmModel, PeriodModel
 from funnelscope.sources.audit_files import AuditFiles
+from funnelscope.sources.saved_audits import read_audits
 from funnelscope.sources.store import Dataset
 from tests.support import OLGA, PERIOD, RENE, at, by_key, card, intake_of, sheet, table, warehouse
 
@@ -85,3 +88,74 @@ def test_advisors_get_reports_from_saved_histories(spark, tmp_path):
     }
     rejected = target.require().read("rejected_files")
     assert by_key(rejected, "file_id", "missing") == {2: ["ruling_date"]}
+
+
+def _audit(audit_id, body, folder=FOLDER):
+    text = body if isinstance(body, str) else json.dumps(body, indent=1)
+    return {"audit_id": audit_id, "folder": folder, "saved_at": at("07-01"), "body": text}
+
+
+def test_warnings_and_sales_are_kept_apart_by_package(spark, tmp_path):
+    north, south = (f"{office}/2026-06-30/INDIVIDUALES/p_" for office in ("north", "south"))
+    header, name = ["LEAD", "ETAPA ACTUAL", "FECHA OTORGADO"], "p_reporte_individual_ana.xlsx"
+    sold = [[lead, "Llamar", "30/6/2026"] for lead in (None, "sin lead", 7, 7)]
+    rows = [
+        *_saved(1, name, "Estado actual", header, *sold, folder=north),
+        *_saved(2, name, "Estado actual", header, [7, "Llamar", "1/7/2026"], folder=south),
+    ]
+    sheets = table(spark, "saved_sheets", rows)
+    version = saved.consolidate_packages(sheets, Dataset(spark, tmp_path / "general"))
+    warnings = version.read("warnings/unclassified_stages")
+    assert by_key(warnings, "folder", "leads") == {north: 3, south: 1}
+
+    version = saved.list_package_sales(sheets, Dataset(spark, tmp_path / "sales"))
+    sales = by_key(version.read(package.DAILY_SALES), "place", "lead_id", "sales")
+    assert sales == {1: (7, 1), 2: (7, 1), 3: (None, 0), 4: (None, 1), 5: (None, 3)}
+
+
+def test_the_last_entries_of_the_latest_audit_count(spark):
+    tags = [{"asesor": OLGA}, None, {"asesor": OLGA, "fecha_etiqueta": "2026-06-01T09:00:00"}]
+    owners = [("7", OLGA), (7, RENE), (7, ""), (8.5, OLGA), ("-9", OLGA), (2**64, OLGA)]
+    body = {
+        "varias_asesores": [{"lead": lead, "asignado": owner} for lead, owner in owners],
+        "etiquetas_asesores": [
+            {"lead": 7, "asesores": [{"asesor": RENE}]},
+            {"lead": 7, "buzon": "Olga", "asesores": tags},
+        ],
+        "dictamen_posterior_al_corte": {"leads": [{"lead": 5}, None, {"lead": "5"}]},
+    }
+    # The last audit is deliberately cut off.
+    audits = [_audit(1, {}), _audit(2, body), _audit(3, body, "south"), _audit(4, "{", "south")]
+    assert by_key(read_audits(table(spark, "saved_audits", audits)), keys=2) == {
+        (FOLDER, "owner"): (7, RENE, None, None),
+        (FOLDER, "tag"): (7, OLGA, at("06-01 09:00"), "Olga"),
+        (FOLDER, "dropped"): (5, "", None, None),
+    }
+
+
+def test_a_rebuilt_package_cedes_leads_to_their_audited_owners(spark, tmp_path):
+    rows = _saved(
+        1,
+        "historial.xlsx",
+        "HISTORIAL",
+        [*OLD_HEADER, "FECHA DICTAMEN"],
+        [7, None, "Nuevo", "1/6/2026"],
+        [7, "Nuevo", "Otorgado", "30/6/2026", f"{OLGA}, {RENE}"],
+        [8, None, "Oferta", "1/6/2026", f"{OLGA}, {RENE.lower()}"],
+        [9, None, "Oferta", None, OLGA],
+    )
+    audit = _audit(1, {"varias_asesores": [{"lead": 7, "asignado": "olga  paz"}]})
+    inputs = table(spark, "saved_sheets", rows), table(spark, "saved_audits", [audit])
+    version = saved.rebuild_packages(
+        *(*inputs, Roster([OLGA, RENE]), TAGGED_LEADS, Dataset(spark, tmp_path)),
+        as_of=at("07-01"),
+        day=at("06-30").date(),
+    )
+    assert by_key(version.read(saved.SELECTION_SUMMARY).drop("file_id")) == {
+        OLGA: (0, 3, 1, 2, 2, 0.5, 0.5),
+        RENE: (1, 0, 0, 0, 0, 0, 0),
+    }
+    assert by_key(version.read(package.ADVISOR_STATE), "lead_id", "advisor") == {7: OLGA, 8: OLGA}
+    assert by_key(
+        version.read(package.DAILY_SALES), "advisor", "lead_id"
+    ) == {OLGA: 7, "TOTAL": None}

@@ -4,11 +4,12 @@ from pathlib import Path
 
 import pytest
 
+from funnelscope.plans.cohort import stage_cohort, stage_merge
 from funnelscope.sources import upserts
 from funnelscope.sources.audit_files import AuditFiles
 from funnelscope.sources.store import Dataset, NothingPublished, UnusableTable
 from funnelscope.sources.upserts import KeyedTable, UpsertTables
-from tests.support import assert_same_rows
+from tests.support import DESK, PERIOD, assert_same_rows, intake_of, table
 
 SCHEMA = "key long, value string"
 TABLES = {"rows": KeyedTable(SCHEMA, ("key",)), "log": KeyedTable(SCHEMA)}
@@ -104,3 +105,29 @@ def test_small_updates_are_merged_without_rewriting_a_large_table(spark, dataset
     assert set(large.inputFiles()) < set(rows.inputFiles())
     assert_same_rows(rows.where("key < 2").collect(), [(0, "new")])
     assert rows.count() == 4_999
+
+
+def test_reading_one_key_skips_most_of_a_large_table(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    tables = UpsertTables(Dataset(session, tmp_path), TABLES)
+    scattered = session.range(400_000, numPartitions=2).selectExpr(
+        "id * 7919 % 400000 key", "'v' value"
+    )
+    tables.upsert("rows", scattered)
+
+    found = tables.read("rows", among=session.range(200_000, 200_001).toDF("key"))
+    assert found.collect() == [(200_000, "v")]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() <= 50_000
+
+
+def test_a_merged_cohort_still_needs_the_version_with_the_earlier_extracts(spark, dataset):
+    def sheets(lead):
+        return table(spark, "sheet_rows", intake_of(lead))
+
+    outdated = dataset.draft().publish()
+    stage_cohort(sheets(11), [DESK], PERIOD, dataset, details=False).publish()
+    for lead in (12, 13):
+        stage_merge(sheets(lead), [DESK], dataset).publish()
+    assert [Path(folder).name for folder in dataset.obsolete_folders()] == [outdated.run_id]
