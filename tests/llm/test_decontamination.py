@@ -41,7 +41,9 @@ def brute_force(texts, items, window=13):
     sizes = set(map(len, owners))
     for words in map(words_of, texts):
         hit, seen = set(), set()
-        for start, size in ((start, size) for size in sizes for start in range(len(words) - size + 1)):
+        for start, size in (
+            (start, size) for size in sizes for start in range(len(words) - size + 1)
+        ):
             if found := owners.get(tuple(words[start : start + size])):
                 hit.update(range(start, start + size))
                 seen |= found
@@ -65,10 +67,14 @@ def test_suffixes_are_sorted(tokens):
 def test_the_sample_matches_brute_force(spark, data_root):
     docs = sample_rows(data_root, "documents")
     items = [tuple(item.values()) for item in sample_rows(data_root, "benchmark")]
-    found = {row.doc_id: row[1:6] for row in benchmark_overlap(spark, data_root / "sf0.01").collect()}
+    found = {
+        row.doc_id: row[1:6] for row in benchmark_overlap(spark, data_root / "sf0.01").collect()
+    }
     for doc, (words, hit, seen) in zip(docs, brute_force((d["text"] for d in docs), items)):
         digest = hashlib.sha256(",".join(seen).encode()).hexdigest()
-        assert found[doc["doc_id"]] == (words, hit, len(seen), digest, hit > 0 and 20 * hit >= words)
+        assert found[doc["doc_id"]] == (
+            words, hit, len(seen), digest, hit > 0 and 20 * hit >= words
+        )
     assert any(row[-1] for row in found.values())
 
 
@@ -80,7 +86,9 @@ def test_shards_and_benchmark_blocks_change_nothing(spark, block_bytes):
         return " ".join(dice.choices(["a", "B,", "c", "É"], k=dice.randint(least, most)))
 
     items = [(n % 20, babble(3, 14)) for n in range(24)] + [(None, "c c c"), (30, None), (31, "?")]
-    rows = [(n % 70 or None, babble(0, 60)) for n in range(80)] + [(1, None), (2, "a " * 50_000)] * 2
+    rows = [
+        (n % 70 or None, babble(0, 60)) for n in range(80)
+    ] + [(1, None), (2, "a " * 50_000)] * 2
     rule = ContaminationRule(window=5, shard_bytes=500, block_bytes=block_bytes)
     docs = with_clashes(documents(spark, rows), "items", "n_hit")
     found = find_contamination(docs, benchmark(spark, items + items[:2]), rule).collect()

@@ -42,7 +42,9 @@ def test_codes_rule_out_unrelated_pairs():
     vectors = np.random.default_rng(1).normal(size=(400, 64))
     quantizer = Quantizer.for_groups_of(400, EmbeddingSettings())
     codes = quantizer.encode(vectors / np.linalg.norm(vectors, axis=1, keepdims=True))
-    bounds = quantizer.upper_bounds(quantizer.decode(*codes, 64, 0), quantizer.decode(*codes, 64, 1))
+    bounds = quantizer.upper_bounds(
+        quantizer.decode(*codes, 64, 0), quantizer.decode(*codes, 64, 1)
+    )
     assert ((bounds >= 0.98) == np.eye(400, dtype=bool)).all()
 
 
@@ -51,7 +53,9 @@ def test_a_crowd_around_the_threshold_a_chain_and_copies(spark):
     crowd = random.normal(size=32) + random.normal(0, 0.15, (400, 32))
     angles = 0.15 * np.arange(30)
     chain = np.outer(np.cos(angles), np.eye(32)[0]) + np.outer(np.sin(angles), np.eye(32)[1])
-    vectors = np.float32([*crowd, *chain, *[crowd[0]] * 300, *random.normal(size=(200, 32)), *chain])
+    vectors = np.float32(
+        [*crowd, *chain, *[crowd[0]] * 300, *random.normal(size=(200, 32)), *chain]
+    )
     rows = list(zip(random.permutation(len(vectors)), vectors, [1] * 930 + [2] * 30))
     found = near_duplicate_vectors(embeddings(spark, rows), EmbeddingSettings(block_rows=100))
     assert sorted(found.drop("embedding", "label").collect()) == brute_force(rows)
@@ -69,7 +73,9 @@ def test_odd_rows(spark):
     linked = [(1, [1, 2], 1), (1, [1, 2], 1), (2, [1e38, 2e38], 1), (3, [1e-40, 2e-40], 1)]
     found = near_duplicate_vectors(with_clashes(embeddings(spark, rows + linked), "kept")).collect()
     expected = [(n, 0, n, True) for n, *_ in rows] + [(n, 3, 1, n == 1) for n, *_ in linked]
-    assert Counter((r.vec_id, r.n_links, r.component_id, r.kept) for r in found) == Counter(expected)
+    assert Counter(
+        (r.vec_id, r.n_links, r.component_id, r.kept) for r in found
+    ) == Counter(expected)
     assert keeps_clashes(found)
 
 

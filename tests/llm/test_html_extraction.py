@@ -47,14 +47,17 @@ def unmarked_story(number: int) -> str:
     ],
 )
 def test_mismatches_become_slots_options_and_groups(one, other, pattern):
-    assert wrapper_of(one, other).pattern() == wrapper_of(other, one).pattern() == f"<page>{pattern}</>"
+    assert wrapper_of(one, other).pattern() == f"<page>{pattern}</>"
+    assert wrapper_of(other, one).pattern() == f"<page>{pattern}</>"
 
 
 PIECES = ["<div>", "</div>", "<p>", "<h2>", "<li>", "<nav>", "</nav>", "<a>", "<br>", "x", "y", "<"]
 
 
 @settings(max_examples=400, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(PIECES), max_size=25).map("".join), min_size=1, max_size=4))
+@given(
+    st.lists(st.lists(st.sampled_from(PIECES), max_size=25).map("".join), min_size=1, max_size=4)
+)
 def test_a_wrapper_matches_all_its_pages_and_binds_every_block(sources):
     def expression(term: Term) -> str:
         inside = "".join(map(expression, term.body))
@@ -77,7 +80,8 @@ def test_a_wrapper_matches_all_its_pages_and_binds_every_block(sources):
         "<aside>More</aside><form>Join<input></form><footer>Tags</footer></article></main>",
         "<div id=cookieNotice>Accept</div><div class='post-body'><h1>Title</h1><p>{}"
         "<div class=ad>Buy</div></div><section id=comments><article><p>{} {}</article></section>",
-        "<form><div><a href=/>Home</a> | <a href=/b>Blog</a></div><div><h1>Title</h1><p>{}</div></form>",
+        "<form><div><a href=/>Home</a> | <a href=/b>Blog</a></div>"
+        "<div><h1>Title</h1><p>{}</div></form>",
         "<table><tr><td><a href=/>Home</a><td><h1>Title</h1>{}<tr><td>All rights reserved</table>",
         "<div class='page has-sidebar'><div><h1>Title</h1></div><div><p>{}</div></div><p hidden>No",
         "<article><h1>Title</h1><p>{}<button>Like</button><ul><li><a href=/n>Next story</a></ul>"
@@ -89,7 +93,8 @@ def test_furniture_is_left_out(layout):
 
 
 def test_text_is_decoded_and_spaced():
-    page = "<P title='a>b'> caf&eacute; &lt;b&gt;\n\t1 < 2&#x21; un<b>bro</b>ken<br>line<br> <br>next"
+    page = "<P title='a>b'> caf&eacute; &lt;b&gt;\n\t1 < 2&#x21;"
+    page += " un<b>bro</b>ken<br>line<br> <br>next"
     assert main_text(page) == "café <b> 1 < 2! unbroken line\n\nnext"
 
 
@@ -107,7 +112,9 @@ def test_the_wrapper_finds_content_that_no_markup_names(spark):
 def test_the_sample_gives_its_articles(spark, data_root):
     def article(page: str) -> str:
         blocks = re.split(r"</?(?:p|h1)>", re.search(r"(?s)<article>(.*)</article>", page)[1])
-        texts = (" ".join(html.unescape(re.sub(r"<[^>]*>", " ", block)).split()) for block in blocks)
+        texts = (
+            " ".join(html.unescape(re.sub(r"<[^>]*>", " ", block)).split()) for block in blocks
+        )
         return "\n\n".join(filter(None, texts))
 
     texts = [(p["page_id"], p["url"], article(p["html"])) for p in sample_rows(data_root, "pages")]

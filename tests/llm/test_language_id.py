@@ -18,9 +18,13 @@ QUICK = TrainingSettings(steps=80)
 ALPHABETS = {"latin": "abcdefgh", "greek": "αβγδεζηθ", "cyrillic": "абвгдежз"}
 
 
+def is_held_out(doc_id: int) -> bool:
+    return zlib.crc32(b"%d" % doc_id) % 4 == 2
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
-    rows = [(n, prose(n, 40, letters), "", lang) for lang, letters in ALPHABETS.items() for n in range(9)]
+    rows = [(n, prose(n, 40, ALPHABETS[lang]), "", lang) for lang in ALPHABETS for n in range(9)]
     return documents(spark, [*rows, rows[0], (7, None, "", "none"), (8, "unlabelled")])
 
 
@@ -44,13 +48,13 @@ def test_held_out_documents_of_the_sample_are_recognised(spark, data_root):
     truth = {doc["doc_id"]: doc["lang"] for doc in sample_rows(data_root, "documents")}
     rows = document_languages(spark, data_root / "sf0.01").collect()
     held_out = [row for row in rows if row.held_out]
-    assert {row.doc_id for row in held_out} == {n for n in truth if zlib.crc32(b"%d" % n) % 4 == 2}
+    assert {row.doc_id for row in held_out} == set(filter(is_held_out, truth))
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in held_out]) > 0.97
     assert len(rows) == len(truth) and all(0 <= row.score <= 1 for row in rows)
 
 
 def test_held_out_labels_are_never_learned(spark, tmp_path):
-    rows = [(n, prose(n, 9), "", "secret" if zlib.crc32(b"%d" % n) % 4 == 2 else "open") for n in range(40)]
+    rows = [(n, prose(n, 9), "", "secret" if is_held_out(n) else "open") for n in range(40)]
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
     assert {row.lang_pred for row in document_languages(spark, tmp_path).collect()} == {"open"}
 
@@ -65,14 +69,24 @@ def test_whole_texts_decide_and_odd_rows_are_undetermined(spark, labelled):
     network, latin = train_network(labelled, QUICK), prose(99, 300, ALPHABETS["latin"])
     mostly_greek = latin + prose(99, 300, ALPHABETS["greek"]) * 300
     babel = " ".join(prose(5, 900 // len(a.encode()), a) for a in ALPHABETS.values())
-    rows = [(1, None), (2, ""), (3, "12 ?!"), (None, latin), (None, latin), (5, mostly_greek), (6, babel)]
+    rows = [
+        (1, None),
+        (2, ""),
+        (3, "12 ?!"),
+        (None, latin),
+        (None, latin),
+        (5, mostly_greek),
+        (6, babel),
+    ]
     docs = with_clashes(documents(spark, rows), "score")
 
     found = identify_language(docs, network).collect()
     assert [row.lang_pred for row in found[:6]] == ["und"] * 3 + ["latin"] * 2 + ["greek"]
     assert [row.score for row in found[:3]] == [0, 0, 0] and keeps_clashes(found)
     kept = keep_languages(docs, network).collect()
-    assert [(row.doc_id, row.score) for row in kept] == [(None, "extra"), (None, "extra"), (5, "extra")]
+    assert [(row.doc_id, row.score) for row in kept] == [
+        (None, "extra"), (None, "extra"), (5, "extra")
+    ]
     assert [row.doc_id for row in keep_languages(docs, network, ["greek"]).collect()] == [5]
 
 

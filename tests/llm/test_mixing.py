@@ -9,7 +9,9 @@ from tests.llm.support import documents, keeps_clashes, prose, sample_rows, with
 
 
 def test_what_a_small_source_cannot_give_is_shared_by_weight():
-    assert source_targets([10, 500, 490], [5, 2, 1], 1_000, 3) == pytest.approx([30, 1940 / 3, 970 / 3])
+    assert source_targets(
+        [10, 500, 490], [5, 2, 1], 1_000, 3
+    ) == pytest.approx([30, 1940 / 3, 970 / 3])
     assert source_targets([10, 100, 890], [5, 2, 1], 1_000, 3) == [30, 300, 670]
     assert source_targets([0, 10, 10], [5, 0, 1], 100, 3) == [0, 0, 30]
     with pytest.raises(ValueError):
@@ -19,7 +21,9 @@ def test_what_a_small_source_cannot_give_is_shared_by_weight():
 @pytest.mark.parametrize("shards", [1, 7, 64, 3_000])
 def test_the_tree_deals_every_block_once_into_equal_shards(shards):
     quotas = np.array([1_000, 0, 333, 1, 58])
-    firsts, counts = map(np.array, zip(*(shard_quotas(quotas, shards, n, 5) for n in range(shards))))
+    firsts, counts = map(
+        np.array, zip(*(shard_quotas(quotas, shards, n, 5) for n in range(shards)))
+    )
     assert (counts.sum(axis=0) == quotas).all() and np.ptp(counts.sum(axis=1)) <= 1
     assert (firsts == counts.cumsum(axis=0) - counts).all()
 
@@ -38,7 +42,9 @@ def test_blocks_are_permuted(limit):
 
 def test_the_sample_meets_its_targets(spark, data_root):
     rows = source_mix(spark, data_root / "sf0.01").collect()
-    sizes = {d["doc_id"]: len(d["text"].encode().split()) for d in sample_rows(data_root, "documents")}
+    sizes = {
+        d["doc_id"]: len(d["text"].encode().split()) for d in sample_rows(data_root, "documents")
+    }
     assert {row.doc_id: row["size"] for row in rows} == sizes
     assert all(row.taken in (n * row["size"] for n in range(4)) for row in rows)
 
@@ -50,13 +56,17 @@ def test_the_sample_meets_its_targets(spark, data_root):
             0.999999 * sum(sizes.values()) * weight / sum(weights.values()), 3 * own[0].source_size
         )
         assert abs(sum(r.taken for r in own) - own[0].target) <= max(r["size"] for r in own) / 2 + 1
-    assert sum({row.source: row.target for row in rows}.values()) == pytest.approx(sum(sizes.values()))
+    assert sum(
+        {row.source: row.target for row in rows}.values()
+    ) == pytest.approx(sum(sizes.values()))
 
 
 def test_odd_rows_give_one_mix_however_they_are_partitioned(spark):
     rows = [(n, prose(n, 5 + n % 9), "large") for n in range(300)]
     rows += [(900, "twice over", "é")] * 300 + [(901, None, "é"), (902, "", "blank")]
-    rows += [(None, "without\tan id", None), (903, "w" * 1_000_000, None), (904, "left out", "other")]
+    rows += [
+        (None, "without\tan id", None), (903, "w" * 1_000_000, None), (904, "left out", "other")
+    ]
     docs = with_clashes(documents(spark, rows), "shard", "size", "draws")
     weights = {"large": 2, "é": 1, None: 5, "blank": 1}
     settings = MixSettings(shards=4, block_words=16)

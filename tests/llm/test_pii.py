@@ -39,7 +39,9 @@ def spans_of(text: str, recognizers=RECOGNIZERS) -> list[tuple]:
 
 
 @settings(max_examples=1_500, deadline=None)
-@given(st.lists(st.sampled_from([*"a_.@+- (0é", "a@b.c", "1.2.", "256", "0000", "18 ", "+0000000"])))
+@given(
+    st.lists(st.sampled_from([*"a_.@+- (0é", "a@b.c", "1.2.", "256", "0000", "18 ", "+0000000"]))
+)
 def test_the_linear_patterns_match_what_the_plain_ones_do(pieces):
     text = "".join(pieces)
     assert [span[:3] for span in spans_of(text, RECOGNIZERS[:4])] == plain_spans(text)

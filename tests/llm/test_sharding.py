@@ -30,7 +30,9 @@ def test_the_expression_is_the_published_algorithm(spark):
     dice, counts = random.Random(1), (1, 2, 40, 1_000, 2**31 - 1)
     seeds = [0, 1, -1, 2**63 - 1, -(2**63), *(dice.randrange(-(2**63), 2**63) for _ in range(300))]
     keys = table(spark, zip(seeds), seed=pa.int64())
-    for seed, *shards in keys.select("seed", *(jump_hash(F.col("seed"), n) for n in counts)).collect():
+    for seed, *shards in keys.select(
+        "seed", *(jump_hash(F.col("seed"), n) for n in counts)
+    ).collect():
         assert shards == [published_jump_hash(seed, n) for n in counts]
     with pytest.raises(ValueError):
         jump_hash(F.col("seed"), 0)

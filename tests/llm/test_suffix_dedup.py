@@ -58,7 +58,9 @@ def test_induced_suffix_arrays_are_sorted():
     for column, order, lcp in column_suffix_arrays(matrix, buckets, 5):
         suffixes = [bytes([buckets[row], *matrix[row, column:]]) for row in order]
         assert suffixes == sorted(suffixes)
-        assert lcp.tolist() == [0, *(max(common(a, b) - 1, 0) for a, b in zip(suffixes, suffixes[1:]))]
+        assert lcp.tolist() == [
+            0, *(max(common(a, b) - 1, 0) for a, b in zip(suffixes, suffixes[1:]))
+        ]
 
 
 def test_the_sample_matches_brute_force(spark, data_root):
@@ -73,7 +75,9 @@ def test_the_sample_matches_brute_force(spark, data_root):
 @pytest.mark.parametrize(("size", "keep_first"), [(13, True), (13, False), (40, True)])
 def test_overlapping_periodic_and_long_texts(spark, size, keep_first):
     dice, long = random.Random(size), prose(1, 12_000)
-    texts = ["".join(dice.choices(["a", "b", "é", "abab"], k=dice.randint(0, 90))) for _ in range(60)]
+    texts = [
+        "".join(dice.choices(["a", "b", "é", "abab"], k=dice.randint(0, 90))) for _ in range(60)
+    ]
     texts += [None, "", "z" * 70_000, "x" + "period " * 40 + "y", "q" * size, "r" * (size + 1)]
     texts += [long, long[32_700:32_900], long[: size - 1], "tail" + long[-size:]]
     assert_like_brute_force(spark, texts, size, keep_first)

@@ -41,7 +41,9 @@ def test_signatures_agree_as_often_as_vectors_are_similar():
     one = random.uniform(0.1, 9, 700)
     for spread in (0.1, 0.5, 2):
         other = one * random.lognormal(0, spread, 700)
-        signatures = [minhash.weighted_minhash(features, weights, 4_000) for weights in (one, other)]
+        signatures = [
+            minhash.weighted_minhash(features, weights, 4_000) for weights in (one, other)
+        ]
         similarity = np.minimum(one, other).sum() / np.maximum(one, other).sum()
         assert np.equal(*signatures).mean() == pytest.approx(similarity, abs=0.025)
 
@@ -74,7 +76,9 @@ def test_odd_rows(spark):
     long, text = prose(1, 150_000), prose(2, 40)
     rows = [(1, None), (2, None), (3, ""), (4, ""), (5, "?!"), (6, "Two words"), (7, "two, WORDS")]
     rows += [(8, long), (9, f"other start {long}"), (10, long[:500_000] + prose(3, 80_000))]
-    rows += [(None, text), (None, text), (11, text), (11, text), (12, text), (12, "unlike any other")]
+    rows += [
+        (None, text), (None, text), (11, text), (11, text), (12, text), (12, "unlike any other")
+    ]
     docs = with_clashes(documents(spark, rows), "kept", "copy", "root")
     kept = minhash.drop_near_duplicates(docs)
     found = kept.collect()
