@@ -37,15 +37,16 @@ class HotKeys:
     """The number of slices of each frequent key, by the key's hash."""
 
     keys: tuple[str, ...]
-    slices: dict[int, int]
+    slices: pa.Table
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], slice_rows: int = SLICE_ROWS) -> HotKeys:
         """Find the keys with over ``slice_rows`` rows. ``rows`` may be a sample of the table."""
-        counts = rows.groupBy(F.xxhash64(*keys).alias("key")).count()
-        hot = counts.where(F.col("count") > slice_rows).orderBy(F.desc("count"), "key")
-        slices = {key: min(-(-n // slice_rows), MAX_SLICES) for key, n in hot.take(MAX_HOT_KEYS)}
-        return cls(tuple(keys), slices)
+        counts = rows.groupBy(F.xxhash64(*keys).alias("_key_hash")).count()
+        hot = counts.where(F.col("count") > slice_rows).orderBy(F.desc("count"), "_key_hash")
+        slices = F.least(F.ceil(F.col("count") / slice_rows), F.lit(MAX_SLICES)).cast("int")
+        largest = hot.limit(MAX_HOT_KEYS).select("_key_hash", slices.alias(SLICE))
+        return cls(tuple(keys), largest.toArrow())
 
     @classmethod
     def sampled(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
@@ -56,7 +57,7 @@ class HotKeys:
 
     def deal(self, rows: DataFrame, spread_by: Sequence[ColumnOrName]) -> DataFrame:
         """Put each row into one ``SLICE`` of its key, chosen by the ``spread_by`` columns."""
-        if not self.slices:
+        if not self.slices.num_rows:
             return rows.withColumn(SLICE, F.lit(0))
         own = (F.pmod(F.xxhash64(*spread_by), SLICE) + 1).cast("int")
         return self._with_slice_count(rows).withColumn(SLICE, F.coalesce(own, F.lit(0)))
@@ -69,17 +70,14 @@ class HotKeys:
         how: str = "inner",
     ) -> DataFrame:
         """An inner or left (outer, semi, anti) join with a table that has few rows per key."""
-        if not self.slices:
+        if not self.slices.num_rows:
             return rows.join(per_key, list(self.keys), how)
         every = F.coalesce(F.sequence(F.lit(1), SLICE), F.array(F.lit(0)))
         copied = self._with_slice_count(per_key).withColumn(SLICE, F.explode(every))
         return self.deal(rows, spread_by).join(copied, [*self.keys, SLICE], how).drop(SLICE)
 
     def _with_slice_count(self, rows: DataFrame) -> DataFrame:
-        counts = pa.table(
-            {"_key_hash": list(self.slices), SLICE: pa.array(self.slices.values(), pa.int32())}
-        )
-        known = F.broadcast(rows.sparkSession.createDataFrame(counts))
+        known = F.broadcast(rows.sparkSession.createDataFrame(self.slices))
         matched = rows.join(known, F.xxhash64(*self.keys) == F.col("_key_hash"), "left")
         return matched.drop("_key_hash")
 
