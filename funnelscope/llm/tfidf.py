@@ -1,26 +1,32 @@
 """TF-IDF weights of word shingles, from exact document frequencies over a whole corpus.
 
 There are about as many distinct shingles as words, too many for a broadcast table or for a row
-each. So texts are dealt into *chunks* and shingle hashes into *ranges*, both of bounded size. A
-chunk sends each range one packed block of its distinct shingles with their counts, and gets the
-corpus totals back in the same order. A shingle that is in every text costs one entry per chunk.
+each. So texts are dealt into *chunks* of bounded size. A chunk cuts its sorted, distinct shingles
+into a few thousand packed blocks by hash range, sends each to the *node* that counts that range,
+and gets the corpus totals back in the same order.
+
+With more chunks than that, nodes merge what they receive and ask on, by finer ranges, as in a
+butterfly network. At any size a block holds many shingles and a node about a chunk's worth, and a
+shingle that is in every text costs one entry per block.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from funnelscope.llm.arrays import changes, owners
 from funnelscope.llm.words import shingle_hashes
 
-_ASKED = "chunk long, range long, shingles binary, counts binary"
-_ANSWERED = "chunk long, range long, totals binary"
+MAX_FAN_OUT = 4_096
+
+_QUESTIONS = "asker long, node long, shingles binary, counts binary"
+_ANSWERS = "asker long, node long, totals binary"
 
 
 @dataclass(frozen=True)
@@ -59,7 +65,7 @@ def inverse_frequency(texts_with: np.ndarray, n_texts: int, smoothing: float) ->
 def map_with_frequencies(
     texts: DataFrame,
     width: int,
-    n_ranges: int,
+    n_chunks: int,
     use: Callable[[pa.Table, Postings, np.ndarray], pa.Table],
     schema: str,
 ) -> DataFrame:
@@ -67,38 +73,87 @@ def map_with_frequencies(
 
     Args:
         texts: ``chunk, text`` and whatever ``use`` needs. They are shuffled once and read twice.
+        n_chunks: The chunks are numbered from 0 up to this.
     """
+    hop = _Hop.first(n_chunks)
 
     def ask(chunk: pa.Table) -> pa.Table:
         postings = Postings.of(chunk["text"], width)
-        shingles, counts = postings.vocabulary, np.bincount(postings.term)
-        range_of = ((shingles >> np.uint64(32)) * np.uint64(n_ranges) >> np.uint64(32)).view(np.int64)
-        starts = np.flatnonzero(changes(range_of))
+        return hop.ask(chunk["chunk"][0].as_py(), postings.vocabulary, np.bincount(postings.term))
+
+    def finish(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+        postings = Postings.of(chunk["text"], width)
+        return use(chunk, postings, _totals(answers)[postings.term])
+
+    answers = hop.answers(texts.groupBy("chunk").applyInArrow(ask, _QUESTIONS))
+    return texts.groupBy("chunk").cogroup(answers.groupBy("asker")).applyInArrow(finish, schema)
+
+
+@dataclass(frozen=True)
+class _Hop:
+    """One step of the network. Chunks, nodes and hash ranges are numbered in base ``fan_out``.
+
+    A question goes to the node whose number is the asker's, with the digit that is worth ``stride``
+    taken from the shingle's range. After the last hop, the node is the range.
+    """
+
+    n_ranges: int
+    fan_out: int
+    stride: int
+
+    @classmethod
+    def first(cls, n_chunks: int) -> _Hop:
+        hops = max(1, math.ceil(math.log(n_chunks, MAX_FAN_OUT)))
+        fan_out = math.floor(n_chunks ** (1 / hops)) + 1
+        return cls(fan_out**hops, fan_out, fan_out ** (hops - 1))
+
+    def ask(self, asker: int, shingles: np.ndarray, counts: np.ndarray) -> pa.Table:
+        """One question per node about sorted, distinct shingles."""
+        range_of = (shingles >> np.uint64(33)).view(np.int64) * self.n_ranges >> 31
+        digits = range_of // self.stride % self.fan_out
+        starts = np.flatnonzero(changes(digits))
+        own_digit = asker // self.stride % self.fan_out
         return pa.table(
             {
-                "chunk": pa.repeat(chunk["chunk"][0], len(starts)),
-                "range": range_of[starts],
+                "asker": np.full(len(starts), asker),
+                "node": asker + (digits[starts] - own_digit) * self.stride,
                 "shingles": _pack(shingles, starts),
                 "counts": _pack(counts, starts),
             }
         )
 
-    def finish(chunk: pa.Table, answers: pa.Table) -> pa.Table:
-        postings = Postings.of(chunk["text"], width)
-        totals, _ = _unpack(answers.sort_by("range")["totals"])
-        return use(chunk, postings, totals[postings.term])
+    def answers(self, questions: DataFrame) -> DataFrame:
+        """The corpus totals for the questions of this hop."""
+        by_node = questions.groupBy("node")
+        if self.stride == 1:
+            return by_node.applyInArrow(lambda received: _answer(received, None), _ANSWERS)
+        onward = _Hop(self.n_ranges, self.fan_out, self.stride // self.fan_out)
+
+        def ask_on(received: pa.Table) -> pa.Table:
+            shingles, counts, *_ = _merge(received)
+            return onward.ask(received["node"][0].as_py(), shingles, counts)
+
+        replies = onward.answers(by_node.applyInArrow(ask_on, _QUESTIONS))
+        return by_node.cogroup(replies.groupBy("asker")).applyInArrow(_answer, _ANSWERS)
+
+
+def _merge(questions: pa.Table) -> tuple[np.ndarray, ...]:
+    """The distinct shingles, their summed counts, each entry's index and each block's start."""
+    entries, starts = _unpack(questions["shingles"])
+    shingles, index = np.unique(entries.view(np.uint64), return_inverse=True)
+    counts = np.bincount(index, _unpack(questions["counts"])[0]).astype(np.int64)
+    return shingles, counts, index, starts
+
 
-    questions = texts.groupBy("chunk").applyInArrow(ask, _ASKED)
-    answers = questions.groupBy("range").applyInArrow(_answer, _ANSWERED)
-    return texts.groupBy("chunk").cogroup(answers.groupBy(F.col("chunk"))).applyInArrow(finish, schema)
+def _answer(questions: pa.Table, replies: pa.Table | None) -> pa.Table:
+    """Answer from the next hop's replies, or at the last hop from the node's own sums."""
+    _, counts, index, starts = _merge(questions)
+    totals = (counts if replies is None else _totals(replies)).take(index)
+    return questions.select(["asker", "node"]).append_column("totals", _pack(totals, starts))
 
 
-def _answer(questions: pa.Table) -> pa.Table:
-    shingles, starts = _unpack(questions["shingles"])
-    counts, _ = _unpack(questions["counts"])
-    _, shingle_no = np.unique(shingles, return_inverse=True)
-    totals = np.bincount(shingle_no, counts).astype(np.int64).take(shingle_no)
-    return questions.select(["chunk", "range"]).append_column("totals", _pack(totals, starts))
+def _totals(answers: pa.Table) -> np.ndarray:
+    return _unpack(answers.sort_by("node")["totals"])[0]
 
 
 def _pack(values: np.ndarray, starts: np.ndarray) -> pa.Array:

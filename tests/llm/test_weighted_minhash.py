@@ -4,8 +4,10 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from funnelscope.llm import tfidf
 from funnelscope.llm import weighted_minhash as minhash
 from funnelscope.llm.arrays import mix
 from funnelscope.llm.queries import near_duplicates
@@ -48,6 +50,22 @@ def test_signatures_agree_as_often_as_vectors_are_similar():
         assert np.equal(*signatures).mean() == pytest.approx(similarity, abs=0.025)
 
 
+@pytest.mark.parametrize("fan_out", [3, 4_096])
+def test_document_frequencies_are_exact_over_any_number_of_hops(spark, monkeypatch, fan_out):
+    monkeypatch.setattr(tfidf, "MAX_FAN_OUT", fan_out)
+    texts = [f"everywhere {prose(n, n % 20, 'ab')}" for n in range(100)] + [""]
+    found_in = Counter(word for text in texts for word in set(text.split()))
+
+    def summed(chunk, postings, frequencies):
+        sums = pa.array(np.bincount(postings.text, frequencies, len(chunk)), pa.float64())
+        return chunk.select(["doc_id"]).append_column("total", sums)
+
+    chunks = documents(spark, enumerate(texts)).selectExpr("doc_id DIV 5 AS chunk", "*")
+    result = tfidf.map_with_frequencies(chunks, 1, 21, summed, "doc_id long, total double")
+    expected = (sum(found_in[word] for word in set(text.split())) for text in texts)
+    assert dict(result.collect()) == dict(enumerate(expected))
+
+
 def test_the_sample_matches_brute_force(spark, data_root):
     expected = brute_force({d["doc_id"]: d["text"] for d in sample_rows(data_root, "documents")})
     rows = near_duplicates(spark, data_root / "sf0.01").collect()
