@@ -33,6 +33,7 @@ from funnelscope.llm.wrappers import (
     TEXT,
     TITLE,
     Term,
+    condensed,
     dump_wrapper,
     generalise,
     load_wrapper,
@@ -58,7 +59,7 @@ def _skeletons(pages: pa.Array) -> pa.Array:
     def skeleton(html: pa.Scalar) -> str | None:
         page, _ = read_page(html.as_py())
         if page.size() > MAX_WRAPPER_TERMS:
-            return None
+            page = condensed(page)
         return dump_wrapper(page)
 
     return pa.array(map(skeleton, pages), pa.string())
@@ -68,11 +69,11 @@ def _merge_by_host(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     """Align wrappers that are sorted by host, holding one host's at a time."""
 
     def merged(rows: Iterator[tuple[str, str]]) -> str:
-        wrapper = load_wrapper(next(rows)[1])
+        wrapper = None
         for _, text in rows:
-            wider = generalise(wrapper, load_wrapper(text))
+            wider = generalise(wrapper, load_wrapper(text)) if wrapper else load_wrapper(text)
             wrapper = wider if wider.size() <= MAX_WRAPPER_TERMS else wrapper
-        return dump_wrapper(wrapper)
+        return dump_wrapper(wrapper or read_page("")[0])
 
     rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
     hosts = ({"host": host, "wrapper": merged(own)} for host, own in groupby(rows, itemgetter(0)))
@@ -99,9 +100,8 @@ def _infer_wrappers(pages: DataFrame, large_hosts: HotKeys) -> DataFrame:
         merged = ordered.mapInArrow(_merge_by_host, "host string, wrapper string")
         return merged.withColumn("host", F.substring_index("host", "/", 1))
 
-    # As a generator's input, the parser is not run a second time for the test on its result.
-    skeleton = F.explode(F.array(F.arrow_udf(_skeletons, "string")("html")))
-    skeletons = pages.select(host_of().alias("host"), skeleton.alias("wrapper")).dropna().distinct()
+    skeleton = F.arrow_udf(_skeletons, "string")("html")
+    skeletons = pages.select(host_of().alias("host"), skeleton.alias("wrapper")).distinct()
     return merge(merge(large_hosts.deal(skeletons, ["wrapper"]), "host", SLICE), "host")
 
 
@@ -136,26 +136,30 @@ def _main_region(page: _Part) -> _Part:
     articles = [a for a in page.find(ARTICLE) if a.find(TITLE) or 4 * a.weight >= page.weight]
     if articles:
         return max(articles, key=lambda article: (bool(article.find(TITLE)), article.weight))
-
     region = page
-    while not any(part.term.kind == TITLE for part in region.parts):
-        inner = max(region.parts, key=lambda part: part.weight * (1 + (part.term.kind == MAIN)))
-        others = [part.term for part in region.parts if part is not inner]
-        is_marked = inner.term.kind == MAIN and all(other.kind != MAIN for other in others)
-        is_headed = bool(inner.find(TITLE))
-        is_continued = any(other.kind == PARAGRAPH or other.key == inner.term.key for other in others)
-        if is_marked or (is_headed and inner.term.kind in (BOX, MAIN, LISTING)):
-            needed = 1 / 3
-        elif inner.term.kind in (BOX, MAIN) and not is_continued:
-            needed = 2 / 3
-        else:
-            break
-        if inner.weight < needed * region.weight or inner.term.key.startswith("section>"):
-            break
+    while inner := _dominant_container(region):
         region = inner
     return region
 
 
+def _dominant_container(region: _Part) -> _Part | None:
+    """The one container that holds the region's story, unless the story lies in the region itself.
+
+    A container needs two thirds of the weight, or one third if its name or the headline backs it.
+    """
+    inner = max(region.parts, key=lambda part: part.weight * (1 + (part.term.kind == MAIN)))
+    others = [part.term for part in region.parts if part is not inner]
+    kind, other_kinds = inner.term.kind, {other.kind for other in others}
+    is_chapter = inner.term.tag == "section" and any(other.tag == "section" for other in others)
+    if kind not in (BOX, MAIN, LISTING) or TITLE in other_kinds or is_chapter:
+        return None
+    if inner.find(TITLE) or (kind == MAIN and MAIN not in other_kinds):
+        return inner if 3 * inner.weight >= region.weight else None
+    goes_on = PARAGRAPH in other_kinds or any(other.key == inner.term.key for other in others)
+    is_dominant = kind != LISTING and not goes_on and 3 * inner.weight >= 2 * region.weight
+    return inner if is_dominant else None
+
+
 def _content(part: _Part, is_marked: bool, drop_template: bool) -> Iterator[int]:
     """The blocks of a region, without lists of links, template text and nested articles."""
     holder = part.term.kind

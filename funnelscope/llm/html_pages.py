@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections.abc import Container
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -50,7 +51,7 @@ _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _UNREAD_TAGS = frozenset(
     "audio button canvas iframe label noscript object select svg template video".split()
 )
-_INLINE_TAGS = frozenset("a span small ins".split())
+_TRACKED_INLINE_TAGS = _UNREAD_TAGS | {"a", "span", "small", "ins"}
 # The open elements that a start tag ends, and those that shield them from it.
 _IMPLIED_ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -91,7 +92,7 @@ def read_page(html: str | None) -> tuple[Term, list[str]]:
     """
     reader = _PageReader()
     # Splitting gives each text followed by the four groups of the markup after it.
-    parts = _MARKUP.split((html or "").removeprefix("﻿"))
+    parts = _MARKUP.split((html or "").removeprefix("\ufeff"))
     for at in range(0, len(parts) - 1, 5):
         text, _, is_end, tag, attributes = parts[at : at + 5]
         if text:
@@ -121,23 +122,37 @@ class _PageReader:
                 self._linked += len(text.strip())
 
     def start(self, tag: str, attributes: str) -> None:
-        kind = _KIND_OF_TAG.get(tag)
-        if kind:
+        if tag in _KIND_OF_TAG:
             self._end_implied_by(tag)
+            self._enter(tag, attributes)
         elif tag in ("br", "hr"):
-            return self._add_break(tag)
-        elif (tag not in _INLINE_TAGS and tag not in _UNREAD_TAGS) or (
-            tag != "a" and attributes.endswith("/")
-        ):
-            return None
+            self._add_break(tag)
+        elif tag == "a" or (tag in _TRACKED_INLINE_TAGS and not attributes.endswith("/")):
+            self._enter(tag, attributes)
 
+    def end(self, tag: str) -> None:
+        if tag in _KIND_OF_TAG:
+            if not self._close(_HEADINGS if tag in _HEADINGS else (tag,)):
+                self._end_block()
+        elif tag in _UNREAD_TAGS:
+            self._close((tag,))
+        elif tag in _TRACKED_INLINE_TAGS:
+            self._close((tag,), shields=_KIND_OF_TAG)
+
+    def finish(self) -> Term:
+        self._close_from(1)
+        self._end_block()
+        return _unframed(Term(BOX, "page", tuple(self._open[0].body)))
+
+    def _enter(self, tag: str, attributes: str) -> None:
         words, is_hidden = _hints(attributes) if attributes else ((), False)
-        parent = self._open[-1]
+        kind, parent = _KIND_OF_TAG.get(tag), self._open[-1]
         is_furniture = not _FURNITURE_WORDS.isdisjoint(words)
         is_unread = parent.is_unread or is_hidden or tag in _UNREAD_TAGS
         if kind and not is_unread:
             self._end_block()
-            if is_furniture and kind not in (TITLE, MAIN):
+            # A heading's id is often made from its text, and so says nothing about its role.
+            if is_furniture and kind != MAIN and tag not in _HEADINGS:
                 kind = FURNITURE
             elif kind == BOX and not _CONTENT_WORDS.isdisjoint(words):
                 kind = MAIN
@@ -147,19 +162,6 @@ class _PageReader:
             opened = _Open(tag, None, "", parent.body, is_unread, parent.is_link or tag == "a")
         if len(self._open) < _MAX_DEPTH:
             self._open.append(opened)
-        return None
-
-    def end(self, tag: str) -> None:
-        if tag in _KIND_OF_TAG or tag in _UNREAD_TAGS:
-            if not self._close(_HEADINGS if tag in _HEADINGS else (tag,), ()) and tag in _KIND_OF_TAG:
-                self._end_block()
-        elif tag in _INLINE_TAGS:
-            self._close((tag,), _KIND_OF_TAG)
-
-    def finish(self) -> Term:
-        self._close_from(1)
-        self._end_block()
-        return _unframed(Term(BOX, "page", tuple(self._open[0].body)))
 
     def _add_break(self, tag: str) -> None:
         if not self._open[-1].is_unread:
@@ -173,7 +175,7 @@ class _PageReader:
         if tag in _IMPLIED_ENDS:
             self._close(*_IMPLIED_ENDS[tag])
 
-    def _close(self, tags, shields) -> bool:
+    def _close(self, tags: Container[str], shields: Container[str] = ()) -> bool:
         """End the innermost open element of ``tags``, unless one of ``shields`` is inside it."""
         for depth in range(len(self._open) - 1, 0, -1):
             if self._open[depth].tag in tags:
@@ -199,7 +201,7 @@ class _PageReader:
         """Lift the headline out of an article's own header."""
         if term.kind == FURNITURE and "header" in term.key:
             if any(outer.kind in (ARTICLE, MAIN) for outer in self._open):
-                return [inner for inner in term.body if inner.key[:2] in _HEADINGS] or [term]
+                return [inner for inner in term.body if inner.tag in _HEADINGS] or [term]
         return [term]
 
     def _end_block(self) -> None:
@@ -230,13 +232,15 @@ def _unframed(page: Term) -> Term:
     def chars(term: Term) -> int:
         return term.plain + sum(map(chars, term.body))
 
-    def holds(term: Term, tags: tuple[str, ...]) -> bool:
-        return term.key.startswith(tags) or any(holds(inner, tags) for inner in term.body)
+    def holds_content(term: Term) -> bool:
+        return term.tag in ("h1", "main") or any(map(holds_content, term.body))
 
     def reopened(term: Term) -> Term:
-        if term.kind == FURNITURE and term.key.startswith(("div", "form", "section", "article")):
-            if holds(term, ("h1", "main")) and 2 * chars(term) > chars(page):
+        if term.kind == FURNITURE and term.tag in ("div", "form", "section", "article"):
+            if holds_content(term) and 2 * chars(term) > all_chars:
                 term = term._replace(kind=BOX, key=f"{term.key}>frame")
-        return term._replace(body=tuple(map(reopened, term.body))) if term.kind in (BOX, MAIN) else term
+        is_container = term.kind in (BOX, MAIN)
+        return term._replace(body=tuple(map(reopened, term.body))) if is_container else term
 
+    all_chars = chars(page)
     return reopened(page)

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Sequence
-from itertools import groupby
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 # The kinds of term. All but the first two are elements, named by what their markup suggests.
@@ -31,7 +31,7 @@ class Term(NamedTuple):
     """A text, an element with the sequence inside it, or a repeated group of terms.
 
     Attributes:
-        key: Terms match if their keys are equal.
+        key: Terms match if their keys are equal. An element's is ``tag.class.class>detail``.
         count: How often the term has matched.
         plain, linked: The characters that a text has matched outside and inside links.
         constant: The checksum of a text that has always been the same; else None, for a slot.
@@ -48,6 +48,10 @@ class Term(NamedTuple):
     constant: int | None = None
     blocks: tuple[int, ...] = ()
 
+    @property
+    def tag(self) -> str:
+        return self.key.partition(">")[0].partition(".")[0]
+
     def size(self) -> int:
         return 1 + sum(term.size() for term in self.body)
 
@@ -65,7 +69,9 @@ class Term(NamedTuple):
 
 def dump_wrapper(wrapper: Term) -> str:
     def fields(term: Term) -> list:
-        own = [term.kind, term.key, [fields(t) for t in term.body], int(term.is_optional), term.count]
+        own = [
+            term.kind, term.key, [fields(t) for t in term.body], int(term.is_optional), term.count
+        ]
         return own + [term.plain, term.linked, term.constant] if term.kind == TEXT else own
 
     return json.dumps(fields(wrapper), separators=(",", ":"))
@@ -73,7 +79,9 @@ def dump_wrapper(wrapper: Term) -> str:
 
 def load_wrapper(text: str) -> Term:
     def term(kind: str, key: str, body: list, is_optional: int, *counts: int | None) -> Term:
-        return Term(kind, key, tuple([term(*fields) for fields in body]), bool(is_optional), *counts)
+        return Term(
+            kind, key, tuple([term(*fields) for fields in body]), bool(is_optional), *counts
+        )
 
     return term(*json.loads(text))
 
@@ -84,11 +92,20 @@ def generalise(left: Term, right: Term) -> Term:
     if left.kind == TEXT:
         constant = left.constant if left.constant == right.constant else None
         sizes = (left.plain + right.plain, left.linked + right.linked)
-        return Term(TEXT, TEXT, (), is_optional, count, *sizes, constant, left.blocks + right.blocks)
+        return Term(
+            TEXT, TEXT, (), is_optional, count, *sizes, constant, left.blocks + right.blocks
+        )
     body = _members(left.body + right.body) if left.kind == GROUP else _align(left.body, right.body)
     return Term(left.kind, left.key, body, is_optional, count)
 
 
+def condensed(term: Term) -> Term:
+    """A page with its runs of like terms folded into groups, without waiting for a mismatch."""
+    body = [condensed(inner) for inner in term.body]
+    repeated = {key for key, following in pairwise(_keys(body)) if key == following}
+    return term._replace(body=tuple(_roll_up(body, {key: frozenset([key]) for key in repeated})))
+
+
 def _align(left: Sequence[Term], right: Sequence[Term]) -> tuple[Term, ...]:
     if _keys(left) == _keys(right):
         return tuple(map(generalise, left, right))
@@ -102,7 +119,9 @@ def _align(left: Sequence[Term], right: Sequence[Term]) -> tuple[Term, ...]:
         pairs, square = _walk(left, right)
         if not square:
             return tuple(
-                generalise(a, b) if a and b else (a or b)._replace(is_optional=True) for a, b in pairs
+                generalise(a, b) if a and b else (a or b)._replace(
+                    is_optional=True
+                ) for a, b in pairs
             )
         _add_loop(loop_of, _flatten(square))
 
@@ -120,7 +139,9 @@ def _walk(
             i, j = i + 1, j + 1
         elif square := _square_before(left, i) or _square_before(right, j):
             return pairs, square
-        elif i < len(left) and _gap(left_keys, i, right_keys, j) <= _gap(right_keys, j, left_keys, i):
+        elif i < len(left) and _gap(
+            left_keys, i, right_keys, j
+        ) <= _gap(right_keys, j, left_keys, i):
             pairs.append((left[i], None))
             i += 1
         else:
