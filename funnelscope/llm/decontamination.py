@@ -140,7 +140,9 @@ class _Benchmark:
             items=lists(self.item_ids.take(items), docs, len(shard.n_words)),
         )
 
-    def _occurrences(self, shard: _Shard) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    def _occurrences(self, shard: _Shard) -> Iterator[
+        tuple[int, np.ndarray, np.ndarray, np.ndarray]
+    ]:
         """For each length, the suffixes that match so far and count, with their array ranges.
 
         All suffixes narrow their range by one word at a time, until it is empty.
@@ -164,8 +166,9 @@ class _Benchmark:
 
     def _pair_up(self, in_docs: pa.Table, in_items: pa.Table) -> np.ndarray:
         """The documents and items that share a range, each pair as one number."""
-        sides = (t.group_by(t.column_names, use_threads=False).aggregate([]) for t in (in_docs, in_items))
-        pairs = pa.Table.join(*sides, "range", join_type="inner", use_threads=False)
+        docs = in_docs.group_by(["range", "doc"], use_threads=False).aggregate([])
+        items = in_items.group_by(["range", "item"], use_threads=False).aggregate([])
+        pairs = docs.join(items, "range", join_type="inner", use_threads=False)
         return np.unique(pairs["doc"].to_numpy() * len(self.item_ids) + pairs["item"].to_numpy())
 
     def _maximal_matches(self, shard: _Shard, longest: np.ndarray, matched: np.ndarray) -> pa.Array:

@@ -92,8 +92,7 @@ class Quantizer:
 
     def encode(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The bits of each unit vector's two codes, and their correction factors."""
-        rotated = (units.astype(np.float32) @ self.rotations(units.shape[1]).swapaxes(1, 2))
-        rotated = rotated.swapaxes(0, 1)
+        rotated = np.tensordot(units.astype(np.float32), self.rotations(units.shape[1]), (1, 2))
         return rotated > 0, np.abs(rotated).sum(axis=2) / math.sqrt(rotated.shape[2])
 
     def decode(

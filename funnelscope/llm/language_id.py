@@ -167,9 +167,8 @@ def _sample(labelled: DataFrame, settings: TrainingSettings) -> pa.Table:
     rates = {lang: settings.sample_documents / len(counts) / n for lang, n in counts.items()}
 
     lot = F.xxhash64(F.lit(settings.seed), "text")
-    is_drawn = F.shiftrightunsigned(lot, 11) / 2**53 < constant_map(rates, "string", "double")[
-        F.col("lang")
-    ]
+    rate = constant_map(rates, "string", "double")[F.col("lang")]
+    is_drawn = F.shiftrightunsigned(lot, 11) / 2**53 < rate
     size = settings.sample_windows * settings.window_bytes
     start = F.pmod(lot, F.greatest(F.octet_length("text") - size + 1, F.lit(1))).cast("int") + 1
     excerpt = F.col("text").cast("binary").substr(start, F.lit(size)).alias("excerpt")
@@ -202,7 +201,7 @@ def train_network(
     moments = [(np.zeros(weight.shape), np.zeros(weight.shape)) for weight in network.weights]
     for step, batch in enumerate(batches, 1):
         # Shortening half of the windows teaches the network short texts too.
-        shown = np.minimum(lengths[batch], random.integers(4, 2 * settings.window_bytes, len(batch)))
+        shown = random.integers(4, 2 * settings.window_bytes, len(batch)).clip(max=lengths[batch])
         windows = _read_windows(data, starts[batch], shown, settings.window_bytes)
         gradients = network.gradients(windows, labels[batch])
         rate = settings.learning_rate * (1 - (step - 1) / settings.steps)

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelscope.llm.arrays import mix, offsets_of
-from funnelscope.llm.frames import packed, store, unpacked, word_count, with_offset
+from funnelscope.llm.frames import packed, store, unpacked, with_offset, word_count
 from funnelscope.operators.skew import HotKeys
 
 # Every source has a weight, so sources are configuration: they are collected and broadcast.
@@ -57,8 +57,10 @@ class MixSettings:
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if min(self.max_epochs, self.shards, self.block_words) < 1 or min(self.share, self.seed) < 0:
-            raise ValueError("epochs, shards and blocks must be positive; share and seed at least 0")
+        if min(self.max_epochs, self.shards, self.block_words) < 1:
+            raise ValueError("max_epochs, shards and block_words must be positive")
+        if min(self.share, self.seed) < 0:
+            raise ValueError("share and seed must not be negative")
 
 
 def source_targets(

@@ -132,7 +132,9 @@ _ACCOUNT_WORDS = "account banco bank banque clabe compte cuenta iban konto trans
 RECOGNIZERS = (
     Recognizer(
         kind="email",
-        pattern=r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+",
+        pattern=(
+            r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+"
+        ),
         clue=r"@[A-Za-z0-9-]+\.",
         confirm=bool,
         score=0.85,

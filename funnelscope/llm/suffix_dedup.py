@@ -101,6 +101,7 @@ class _Pass:
         place = (least[starts] & _PLACE_BITS).view(np.int64)
         anchor, lead = hashes[place].view(np.int64), place - starts
 
+        # A run echoes the one before if their first and last windows, which cover them, are equal.
         is_new = changes(piece, anchor, windows, lead)
         if len(alike := np.flatnonzero(~is_new)):
             view = sliding_window_view(data, self.window)
@@ -109,7 +110,8 @@ class _Pass:
                 is_new[alike] |= (view[own] != view[own - windows[alike]]).any(axis=1)
         new = np.flatnonzero(is_new)
         echo = np.add.reduceat(windows, new) - windows[new]
-        return piece[new], anchor[new], (starts - offsets[piece])[new], windows[new], lead[new], echo
+        at = starts - offsets[piece]
+        return piece[new], anchor[new], at[new], windows[new], lead[new], echo
 
     def match(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Judge runs that are sorted by anchor, a bounded number at a time."""
@@ -132,38 +134,44 @@ class _Pass:
         doc, variant, start, anchor, lead, echo, part = (
             runs[name].to_numpy() for name in (*_PIECE, "anchor", "lead", "echo", SLICE)
         )
-        # One row per run, shifted so that all anchors start in the same column.
-        data, offsets = flat_bytes(runs["bytes"])
-        anchor_column, lengths = self.window - self.anchor, np.diff(offsets)
-        first = anchor_column - lead
-        into = np.arange(anchor_column + self.window, dtype=np.int16) - first.astype(np.int16)[:, None]
-        matrix = np.zeros(into.shape, np.uint8)
-        matrix[(into >= 0) & (into < lengths[:, None])] = data
-        into = into[:, : anchor_column + 1]
-        is_window = (into >= 0) & (into <= (lengths - self.window)[:, None])
-        origin = start - first
-
-        buckets = np.cumsum(changes(anchor))
-        is_later, is_source = self._repeats(matrix, is_window, buckets, _ranks(doc, variant, origin))
+        matrix, is_window = self._aligned(runs["bytes"], lead)
+        origin = start + lead - (self.window - self.anchor)
+        buckets, positions = np.cumsum(changes(anchor)), _ranks(doc, variant, origin)
+        is_later, is_source = self._repeats(matrix, is_window, buckets, positions)
 
         def found(rows, begin, end, later: bool | None, text=None) -> pa.RecordBatch:
-            flags = pa.repeat(pa.scalar(later, pa.bool_()), len(rows))
-            text = pa.nulls(len(rows), pa.binary()) if text is None else text
-            columns = [doc[rows], variant[rows], origin[rows] + begin, origin[rows] + end, flags, text]
-            return pa.record_batch(columns, [*_PIECE, "end", "is_later", "bytes"])
-
-        rows = np.flatnonzero(echo)
-        ends = (first + lengths)[rows]
-        is_source[rows] = is_window[rows]
-        yield found(rows, ends - self.window + 1, ends + echo[rows], True)
+            return pa.record_batch(
+                {
+                    "doc": doc[rows],
+                    "variant": variant[rows],
+                    "start": origin[rows] + begin,
+                    "end": origin[rows] + end,
+                    "is_later": pa.repeat(pa.scalar(later, pa.bool_()), len(rows)),
+                    "bytes": pa.nulls(len(rows), pa.binary()) if text is None else text,
+                }
+            )
+
+        is_echoed = is_window & (echo > 0)[:, None]
+        rows, _, end = self._stretches(is_echoed)
+        yield found(rows, end - self.window + 1, end + echo[rows], True)
         yield found(*self._stretches(is_later), True)
-        yield found(*self._stretches(is_source & ~is_later), False)
+        yield found(*self._stretches((is_source | is_echoed) & ~is_later), False)
 
         is_split = (part > 0) | (anchor == cut_anchor)
         rows, begin, end = self._stretches(is_window & ~is_later & is_split[:, None])
         text = matrix.ravel()[ranges(rows * matrix.shape[1] + begin, end - begin)]
         yield found(rows, begin, end, None, byte_strings(text, end - begin))
 
+    def _aligned(self, runs: pa.Array, lead: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """One row of bytes per run, with all anchors in one column, and where windows start."""
+        data, offsets = flat_bytes(runs)
+        anchor_column, lengths = self.window - self.anchor, np.int16(np.diff(offsets))[:, None]
+        into_run = np.arange(-anchor_column, self.window, dtype=np.int16) + np.int16(lead)[:, None]
+        matrix = np.zeros(into_run.shape, np.uint8)
+        matrix[(into_run >= 0) & (into_run < lengths)] = data
+        into_run = into_run[:, : anchor_column + 1]
+        return matrix, (into_run >= 0) & (into_run <= lengths - self.window)
+
     def _repeats(
         self, matrix: np.ndarray, is_window: np.ndarray, buckets: np.ndarray, positions: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
@@ -220,7 +228,8 @@ def _pieces(docs: DataFrame, window: int) -> DataFrame:
     long_enough = docs.select("doc_id", "text").where(F.octet_length("text") >= window)
     starts = F.sequence(F.lit(0), F.octet_length("text") - window, F.lit(_PIECE_WINDOWS))
     cut = long_enough.withColumns(_identity()).withColumn("start", F.explode(starts))
-    text = F.substring(F.col("text").cast("binary"), F.col("start") + 1, _PIECE_WINDOWS + window - 1)
+    length = _PIECE_WINDOWS + window - 1
+    text = F.substring(F.col("text").cast("binary"), F.col("start") + 1, length)
     return cut.select("doc", "variant", F.col("start").cast("long"), text.alias("bytes"))
 
 
@@ -298,5 +307,5 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, keep_first: bool = Tru
     cut_out = F.arrow_udf(_cut_out, "removed array<struct<start:long,end:long>>, kept_bytes binary")
     joined = packed(docs, **_identity()).join(spans, ["doc", "variant"], "left")
     cleaned = joined.select("row", cut_out("row.text", "spans").alias("cut")).select("row", "cut.*")
-    readable = cleaned.withColumn("kept_text", F.make_valid_utf8(F.col("kept_bytes").cast("string")))
-    return unpacked(readable, "removed", "kept_bytes", "kept_text")
+    as_text = F.make_valid_utf8(F.col("kept_bytes").cast("string"))
+    return unpacked(cleaned.withColumn("kept_text", as_text), "removed", "kept_bytes", "kept_text")

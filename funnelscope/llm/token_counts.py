@@ -13,6 +13,7 @@ import os
 import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow as pa
@@ -58,8 +59,9 @@ def _rank_counter(content: bytes) -> Callable[[str], int]:
 
     def count(text: str) -> int:
         blanks = _BLANK_PART.finditer(text) if len(text) > _LONGEST_BLANK else ()
-        cuts = [0, *(cut for run in blanks for cut in range(*run.span(), _LONGEST_BLANK)), len(text)]
-        return sum(len(encoding.encode_ordinary(text[a:b])) for a, b in zip(cuts, cuts[1:]))
+        cuts = (cut for run in blanks for cut in range(*run.span(), _LONGEST_BLANK))
+        parts = (text[start:end] for start, end in pairwise([0, *cuts, len(text)]))
+        return sum(len(encoding.encode_ordinary(part)) for part in parts)
 
     return count
 
@@ -110,8 +112,11 @@ def count_tokens(docs: DataFrame, with_tokenizers: Sequence[Tokenizer]) -> DataF
     source or language is a group of its own. Repeated rows each count, and ids may be null.
     """
     counts = (
-        F.struct(F.lit(one.version).alias("tokenizer_version"), one.count(F.col("text")).alias("n_tokens"))
-        for one in with_tokenizers
+        F.struct(
+            F.lit(tokenizer.version).alias("tokenizer_version"),
+            tokenizer.count(F.col("text")).alias("n_tokens"),
+        )
+        for tokenizer in with_tokenizers
     )
     counted = docs.select(
         *("doc_id", "source", "lang"),

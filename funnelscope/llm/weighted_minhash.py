@@ -91,7 +91,11 @@ def weighted_minhash(
 
 
 def _sketch(
-    settings: MinHashSettings, n_texts: int, chunk: pa.Table, postings: Postings, found_in: np.ndarray
+    settings: MinHashSettings,
+    n_texts: int,
+    chunk: pa.Table,
+    postings: Postings,
+    found_in: np.ndarray,
 ) -> pa.Table:
     """The vectors and buckets of the chunk's texts that share enough weight with any others."""
     weights = postings.frequency * inverse_frequency(found_in, n_texts, settings.smoothing)
@@ -170,7 +174,7 @@ def _verify_tiles(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterat
             if tile != current:
                 current, held = tile, []
             shingles, weights = np.frombuffer(shingles, np.uint64), np.frombuffer(weights)
-            vector = _Vector(root, shingles, weights, float(weights.sum()), total, frozenset(earlier))
+            vector = _Vector(root, shingles, weights, weights.sum(), total, frozenset(earlier))
             if is_held:
                 held.append(vector)
                 continue
@@ -233,6 +237,8 @@ def _mixed_buckets(members: DataFrame) -> DataFrame:
 
 
 def _between_classes(members: DataFrame, mixed: DataFrame) -> DataFrame:
+    """One tile for each block and lane of each mixed bucket."""
+
     def seats(is_held: bool, own: str, other: str) -> Column:
         own_no = F.pmod(F.xxhash64("id"), own)
 
@@ -244,7 +250,8 @@ def _between_classes(members: DataFrame, mixed: DataFrame) -> DataFrame:
 
     passing, held = seats(False, "lanes", "blocks"), seats(True, "blocks", "lanes")
     taken = F.when(F.col("root") == F.col("major"), passing).otherwise(F.concat(held, passing))
-    return even_join(members, mixed, ["bucket"], ["id"]).select("band", "id", "root", F.inline(taken))
+    in_mixed = even_join(members, mixed, ["bucket"], ["id"])
+    return in_mixed.select("band", "id", "root", F.inline(taken))
 
 
 def _roots(docs: DataFrame, settings: MinHashSettings) -> DataFrame:
@@ -288,15 +295,17 @@ def near_duplicate_classes(
     """Add ``class_id``, the smallest id that links lead to, and ``kept``, whether it is the row's.
 
     Equal texts are always linked; a text without words, such as an empty one, is linked with no
-    other. A null text is linked with nothing. A text shorter than a shingle is one shingle, and long
-    texts count whole. Rows that share an id are one document with all their links. A row without an
-    id takes no part: it is kept, and its class is null.
+    other. A null text is linked with nothing. A text shorter than a shingle is one shingle, and
+    long texts count whole. Rows that share an id are one document with all their links. A row
+    without an id takes no part: it is kept, and its class is null.
     """
     return unpacked(_with_classes(docs, settings), "class_id", "kept")
 
 
-def drop_near_duplicates(docs: DataFrame, settings: MinHashSettings = MinHashSettings()) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, settings: MinHashSettings = MinHashSettings()
+) -> DataFrame:
     """One row, unchanged, of each of :func:`near_duplicate_classes`, and those without an id."""
-    same_id = Window.partitionBy("id").orderBy(F.xxhash64("row.text"))
-    kept = _with_classes(docs, settings).where("kept").withColumn("copy", F.row_number().over(same_id))
+    copy_no = F.row_number().over(Window.partitionBy("id").orderBy(F.xxhash64("row.text")))
+    kept = _with_classes(docs, settings).where("kept").withColumn("copy", copy_no)
     return unpacked(kept.where("copy = 1 OR id IS NULL"))
