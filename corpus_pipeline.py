@@ -9,6 +9,7 @@ empty table stays empty.
 
 from __future__ import annotations
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +20,9 @@ from funnelscope.llm.frames import packed, store_result, unpacked
 from funnelscope.llm.language_id import keep_languages, train_network
 from funnelscope.llm.mixing import Mix
 from funnelscope.llm.queries import SHARDS, read_table, tiered_weights
-from funnelscope.llm.sharding import assign_shards
+from funnelscope.llm.sharding import assign_shards, write_shards
 from funnelscope.llm.weighted_minhash import drop_near_duplicates
+from funnelscope.session import build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,3 +66,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = store_result(spark, name, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into a sharded training mix.")
+    parser.add_argument("--data", required=True, help="the folder of documents and benchmark")
+    parser.add_argument("--out", required=True, help="a new folder for the shards")
+    options = parser.parse_args()
+    write_shards(run(build_session("corpus-pipeline"), options.data), options.out)
+
+
+if __name__ == "__main__":
+    main()
