@@ -170,7 +170,10 @@ RECOGNIZERS = (
     ),
     Recognizer(
         kind="iban",
-        pattern=r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [0-9]{1,3})?)\b",
+        pattern=(
+            r"\b[A-Z]{2}[0-9]{2}"
+            r"(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [0-9][A-Z0-9]{0,2})?)\b"
+        ),
         clue=r"[A-Z]{2}[0-9]{2}",
         confirm=passes_mod97,
         score=0.8,

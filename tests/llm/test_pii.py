@@ -55,6 +55,7 @@ def test_the_linear_patterns_match_what_the_plain_ones_do(pieces):
         ("order 4111 1111 1111 1111", [("card", 0.4)]),
         ("card 4111 1111 1111 1112", []),
         ("GB82 WEST 1234 5698 7654 32", [("iban", 0.8)]),
+        ("MT84 MALT 0110 0001 2345 MTLC AST0 01S", [("iban", 0.8)]),
         ("IBAN GB82WEST12345698765433", []),
         ("CLABE 032180000118359719", [("clabe", 0.65)]),
         ("032180000118359719", []),
