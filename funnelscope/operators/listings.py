@@ -1,7 +1,7 @@
 """The lead-by-lead tables of the reports.
 
 An advisor's leads are a fixed share of all leads, so they are numbered in slices. That reads the
-portfolio more than once: pass a stored one.
+portfolio more than once: pass a stored one, and its ``size`` in rows if that is known.
 """
 
 from __future__ import annotations
@@ -35,13 +35,16 @@ DETAIL_COLUMNS = (
 )
 
 
-def worklist(portfolio: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def worklist(
+    portfolio: DataFrame, within: Sequence[str] = (), size: int | None = None
+) -> DataFrame:
     """Add each lead's ``place`` in its advisor's list: by category, then longest idle first."""
     sortable = portfolio.withColumns(
         {"category_no": category_no("category"), "idle_rank": -F.col("idle_days")}
     )
     order = ["category_no", "idle_rank", "lead_id"]
-    return numbered(sortable, [*within, "advisor"], order, "place").drop("category_no", "idle_rank")
+    placed = numbered(sortable, [*within, "advisor"], order, "place", size)
+    return placed.drop("category_no", "idle_rank")
 
 
 def detail(
@@ -49,6 +52,7 @@ def detail(
     effectiveness: DataFrame,
     within: Sequence[str] = (),
     tie_breakers: Sequence[str] = (),
+    size: int | None = None,
 ) -> DataFrame:
     """Add the advisor's rank as ``advisor_place`` and number their leads as ``lead_place``.
 
@@ -60,5 +64,5 @@ def detail(
     places = effectiveness.where(F.isnotnull("place")).select(
         *keys, F.col("place").alias("advisor_place")
     )
-    by_advisor = OrderedGroups.of(portfolio, keys, ["lead_id", *tie_breakers])
+    by_advisor = OrderedGroups.of(portfolio, keys, ["lead_id", *tie_breakers], largest=size)
     return by_advisor.join(places).annotate(lead_place=Position()).rows

@@ -284,9 +284,15 @@ class OrderedGroups:
         )
 
 
-def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+def numbered(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    name: str,
+    largest: int | None = None,
+) -> DataFrame:
     """Number each group's rows from 1. ``rows`` is read more than once, so it should be stored."""
-    return OrderedGroups.of(rows, keys, order).annotate(**{name: Position()}).rows
+    return OrderedGroups.of(rows, keys, order, largest=largest).annotate(**{name: Position()}).rows
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: ColumnOrName) -> DataFrame:

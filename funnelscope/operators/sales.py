@@ -25,7 +25,10 @@ def sales_on(portfolio: DataFrame, day: date | Column) -> DataFrame:
 
 
 def list_sales(
-    sales: DataFrame, within: Sequence[str] = (), tie_breakers: Sequence[str] = ()
+    sales: DataFrame,
+    within: Sequence[str] = (),
+    tie_breakers: Sequence[str] = (),
+    size: int | None = None,
 ) -> DataFrame:
     """Number one day's stored sales by advisor and lead, and close them with a TOTAL row.
 
@@ -34,11 +37,13 @@ def list_sales(
     Args:
         within: Columns that separate independent reports.
         tie_breakers: Columns that order the rows of a lead that an advisor has more than once.
+        size: A known bound on the number of rows.
     """
     keys = [*within, "sale_day"]
     is_sale = F.col("has_lead") if "has_lead" in sales.columns else F.lit(True)
     sales = sales.withColumns({"sales": is_sale.cast("long"), "lacks_id": F.isnull("lead_id")})
-    rows = numbered(sales, keys, ["advisor", "lacks_id", "lead_id", *tie_breakers], "place").select(
+    order = ["advisor", "lacks_id", "lead_id", *tie_breakers]
+    rows = numbered(sales, keys, order, "place", size).select(
         *within, "place", "advisor", "lead_id", "sales", *SALE_COLUMNS
     )
     total = sales.groupBy(*keys).agg(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -44,108 +45,101 @@ def write_routes(
     return history.join_route_parts(parts, keys).drop("movements")
 
 
-def write_advisor_tables(
-    draft: Version,
-    portfolio: DataFrame,
-    steps: DataFrame,
-    as_of: datetime,
-    within: Sequence[str] = (),
-    longest: int | None = None,
-) -> DataFrame:
-    """Write summary, state and timeline, each with a folder per advisor who has leads.
+@dataclass(frozen=True)
+class PackageWriter:
+    """Writes the reports on one portfolio into a draft.
 
-    Args:
+    Attributes:
         portfolio: The stored advisor-lead pairs with their state and route.
-        steps: The stored, numbered movements of those leads.
         within: Columns that separate independent reports.
-        longest: The most steps that a lead has, if that is known.
-
-    Returns:
-        A scan of the state table.
+        tie_breakers: Columns that order the rows of a lead that an advisor has more than once.
+        size: A known bound on the portfolio's rows, which spares looking for oversized advisors.
     """
-    keys = [*within, "lead_id"]
-
-    def write(name: str, rows: DataFrame, *order: str) -> DataFrame:
-        # Unlike a repartition, a rebalance splits an advisor who has too many rows for one task.
-        filed = rows.withColumn("advisor_slug", slug("advisor")).hint("rebalance", "advisor_slug")
-        in_order = filed.sortWithinPartitions("advisor_slug", *within, *order)
-        return draft.write(name, in_order, ["advisor_slug"])
 
-    def write_timeline() -> None:
-        movements = history.timeline(
-            OrderedGroups.of(steps, keys, ["step"], largest=longest), as_of
+    draft: Version
+    portfolio: DataFrame
+    rules: BusinessRules
+    within: Sequence[str] = ()
+    tie_breakers: Sequence[str] = ()
+    size: int | None = None
+
+    def write_advisor_tables(
+        self, steps: DataFrame, as_of: datetime, longest: int | None = None
+    ) -> DataFrame:
+        """Write summary, state and timeline, each with a folder per advisor; scan the state.
+
+        Args:
+            steps: The stored, numbered movements of the portfolio's leads.
+            longest: The most steps that a lead has, if that is known.
+        """
+        portfolio, within, keys = self.portfolio, self.within, [*self.within, "lead_id"]
+
+        def write(name: str, rows: DataFrame, *order: str) -> DataFrame:
+            filed = rows.withColumn("advisor_slug", slug("advisor"))
+            # Unlike a repartition, a rebalance splits an advisor with too many rows for one task.
+            balanced = filed.hint("rebalance", "advisor_slug")
+            in_order = balanced.sortWithinPartitions("advisor_slug", *within, *order)
+            return self.draft.write(name, in_order, ["advisor_slug"])
+
+        def write_timeline() -> None:
+            by_lead = OrderedGroups.of(steps, keys, ["step"], largest=longest)
+            owners = portfolio.select(*keys, "advisor", "category")
+            rows = history.timeline(by_lead, as_of).join(owners).rows
+            columns = ["advisor", *keys, *history.TIMELINE_COLUMNS, "category"]
+            write(ADVISOR_TIMELINE, rows.select(*columns), "lead_id", "step")
+
+        state, *_ = run_together(
+            portfolio.sparkSession,
+            lambda: write(ADVISOR_STATE, listings.worklist(portfolio, within, self.size), "place"),
+            lambda: write(ADVISOR_SUMMARY, summarise_categories(portfolio, within)),
+            write_timeline,
+        )
+        return state
+
+    def write_general_tables(self, day: Column, description: str = "") -> None:
+        """Write effectiveness, amounts, the sales of ``day`` and the detail."""
+        draft, portfolio, within = self.draft, self.portfolio, self.within
+        numbering = (within, self.tie_breakers, self.size)
+
+        def write_ranking(name: str, ranking: DataFrame) -> DataFrame:
+            """A report's ranking has one row per advisor, so it is kept in a single file."""
+            together = ranking.repartition(*within) if within else ranking.repartition(1)
+            in_order = together.sortWithinPartitions(*within, F.asc_nulls_last("place"))
+            return draft.write(name, in_order.withColumn("title", report_title(day, description)))
+
+        def write_effectiveness_and_detail() -> None:
+            rates = advisor_effectiveness(portfolio, self.rules, within)
+            placed = listings.detail(portfolio, write_ranking(EFFECTIVENESS, rates), *numbering)
+            shown = (name for name in listings.DETAIL_COLUMNS if name in portfolio.columns)
+            detail = placed.select(*within, *listings.DETAIL_KEYS, *shown, *self.tie_breakers)
+            draft.write(DETAIL, detail.orderBy(*within, "advisor_place", "lead_place"))
+
+        sold = sales.sales_on(portfolio, day)
+        run_together(
+            portfolio.sparkSession,
+            write_effectiveness_and_detail,
+            lambda: write_ranking(AMOUNTS, advisor_amounts(portfolio, within)),
+            lambda: draft.write(DAILY_SALES, sales.list_sales(sold, *numbering)),
         )
-        rows = movements.join(portfolio.select(*keys, "advisor", "category")).rows
-        columns = ["advisor", *keys, *history.TIMELINE_COLUMNS, "category"]
-        write(ADVISOR_TIMELINE, rows.select(*columns), "lead_id", "step")
-
-    state, *_ = run_together(
-        portfolio.sparkSession,
-        lambda: write(ADVISOR_STATE, listings.worklist(portfolio, within), "place"),
-        lambda: write(ADVISOR_SUMMARY, summarise_categories(portfolio, within)),
-        write_timeline,
-    )
-    return state
-
-
-def write_general_tables(
-    draft: Version,
-    portfolio: DataFrame,
-    day: Column,
-    description: str,
-    rules: BusinessRules,
-    within: Sequence[str] = (),
-    tie_breakers: Sequence[str] = (),
-) -> None:
-    """Write effectiveness, amounts, the sales of ``day`` and the detail of a stored portfolio.
-
-    Args:
-        within: Columns that separate independent reports.
-        tie_breakers: Columns that order the rows of a lead that an advisor has more than once.
-    """
 
-    def write_ranking(name: str, ranking: DataFrame) -> DataFrame:
-        """A report's ranking has one row per advisor, so it is kept in a single file."""
-        together = ranking.repartition(*within) if within else ranking.repartition(1)
-        in_order = together.sortWithinPartitions(*within, F.asc_nulls_last("place"))
-        return draft.write(name, in_order.withColumn("title", report_title(day, description)))
-
-    def write_effectiveness_and_detail() -> None:
-        ranking = write_ranking(EFFECTIVENESS, advisor_effectiveness(portfolio, rules, within))
-        shown = (name for name in listings.DETAIL_COLUMNS if name in portfolio.columns)
-        detail = listings.detail(portfolio, ranking, within, tie_breakers).select(
-            *within, *listings.DETAIL_KEYS, *shown, *tie_breakers
+    def write_warnings(self) -> None:
+        """List each report's stages that no rule classifies, and its leads of several advisors."""
+        # A row without an id cannot be told from any other, so each counts as a lead.
+        leads = F.count_distinct("lead_id") + F.count_if(F.isnull("lead_id"))
+        unclassified = (
+            self.portfolio.where(listed_category("stage", self.rules).isNull())
+            .groupBy(*self.within, or_else("stage", NO_STAGE).alias("stage"))
+            .agg(leads.alias("leads"))
+        )
+        shared = (
+            self.portfolio.where(F.isnotnull("lead_id"))
+            .groupBy(*self.within, "lead_id")
+            .agg(F.count_distinct("advisor").alias("advisors"))
+            .where("advisors > 1")
+        )
+        report = self.draft.report
+        run_together(
+            self.portfolio.sparkSession,
+            lambda: report("warnings/unclassified_stages", unclassified, "unclassified stages"),
+            lambda: report("warnings/shared_leads", shared, "leads counted for several advisors"),
         )
-        draft.write(DETAIL, detail.orderBy(*within, "advisor_place", "lead_place"))
-
-    sold = sales.sales_on(portfolio, day)
-    run_together(
-        portfolio.sparkSession,
-        write_effectiveness_and_detail,
-        lambda: write_ranking(AMOUNTS, advisor_amounts(portfolio, within)),
-        lambda: draft.write(DAILY_SALES, sales.list_sales(sold, within, tie_breakers)),
-    )
-
-
-def write_warnings(
-    draft: Version, portfolio: DataFrame, rules: BusinessRules, within: Sequence[str] = ()
-) -> None:
-    """List each report's stages that no rule classifies, and its leads with several advisors."""
-    # A row without an id cannot be told from any other, so each counts as a lead.
-    leads = F.count_distinct("lead_id") + F.count_if(F.isnull("lead_id"))
-    unclassified = (
-        portfolio.where(listed_category("stage", rules).isNull())
-        .groupBy(*within, or_else("stage", NO_STAGE).alias("stage"))
-        .agg(leads.alias("leads"))
-    )
-    shared = (
-        portfolio.where(F.isnotnull("lead_id"))
-        .groupBy(*within, "lead_id")
-        .agg(F.count_distinct("advisor").alias("advisors"))
-        .where("advisors > 1")
-    )
-    run_together(
-        portfolio.sparkSession,
-        lambda: draft.report("warnings/unclassified_stages", unclassified, "unclassified stages"),
-        lambda: draft.report("warnings/shared_leads", shared, "leads of several advisors"),
-    )

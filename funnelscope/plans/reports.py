@@ -97,27 +97,28 @@ def stage_reports(
 
     def write_reports() -> tuple[int, int]:
         candidates = _candidate_pairs(history, warehouse, settings, cutoff).join(cohort, "lead_id")
-        pairs = _keep_owners(candidates, audit, cutoff).select("lead_id", "origin", "advisor")
-        pairs = materialize(pairs, "pairs")
-        rows = materialize(rows_among(history, pairs.select("lead_id"), ["step"]), "steps")
+        owned = _keep_owners(candidates, audit, cutoff)
+        pairs = materialize(owned.select("lead_id", "origin", "advisor"), "pairs")
+        rows, size = run_together(
+            warehouse.spark,
+            lambda: materialize(rows_among(history, pairs.select("lead_id"), ["step"]), "steps"),
+            pairs.count,
+        )
         steps = rows.where(happened_by("event_ts", cutoff))
+        state, routes = run_together(
+            warehouse.spark,
+            lambda: _state(rows, warehouse, cutoff, as_of),
+            lambda: package.write_routes(draft, steps, rules),
+        )
+        portfolio = materialize(state.join(routes, "lead_id").join(pairs, "lead_id"), "portfolio")
 
-        known_stages = warehouse.catalog.stage_names
-        summary = summarise_history(rows, rules, cutoff, expected_stages=known_stages)
-        state = with_state(summary, as_of, rules)
-        shown = state.select(*STATE_COLUMNS, "ruling_raw", "amount_raw", *rules.extra_fields)
-        routed = shown.join(package.write_routes(draft, steps, rules), "lead_id")
-        portfolio = materialize(routed.join(pairs, "lead_id"), "portfolio")
-
-        longest = history_facts.get("longest_journey")
+        writer = package.PackageWriter(draft, portfolio, rules, size=size)
         counts, *_ = run_together(
             warehouse.spark,
             portfolio.agg(F.count("*"), F.count_distinct("lead_id")).first,
-            lambda: package.write_advisor_tables(draft, portfolio, steps, as_of, longest=longest),
-            lambda: package.write_general_tables(
-                draft, portfolio, F.lit(day), settings.description, rules
-            ),
-            lambda: package.write_warnings(draft, portfolio, rules),
+            lambda: writer.write_advisor_tables(steps, as_of, history_facts.get("longest_journey")),
+            lambda: writer.write_general_tables(F.lit(day), settings.description),
+            writer.write_warnings,
         )
         return counts
 
@@ -150,6 +151,15 @@ def stage_reports(
     return Staged(draft, package.DETAIL, facts, objections, outdates=(package.ADVISORS,))
 
 
+def _state(
+    history: DataFrame, warehouse: Warehouse, cutoff: datetime | None, as_of: datetime
+) -> DataFrame:
+    rules, stages = warehouse.rules, warehouse.catalog.stage_names
+    summary = summarise_history(history, rules, cutoff, expected_stages=stages)
+    shown = (*STATE_COLUMNS, "ruling_raw", "amount_raw", *rules.extra_fields)
+    return with_state(summary, as_of, rules).select(*shown)
+
+
 def _candidate_pairs(
     history: DataFrame, warehouse: Warehouse, settings: ReportSettings, cutoff: datetime | None
 ) -> DataFrame:

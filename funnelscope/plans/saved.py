@@ -15,7 +15,7 @@ from funnelscope.operators.effectiveness import tallies, with_rates
 from funnelscope.operators.ordered import numbered
 from funnelscope.operators.roster import Roster
 from funnelscope.operators.selection import select_per_advisor
-from funnelscope.operators.skew import rows_among
+from funnelscope.operators.skew import even_join, rows_among
 from funnelscope.operators.state import STATE_COLUMNS, summarise_history, with_state
 from funnelscope.plans import package
 from funnelscope.session import materialize, run_together, scratch_scope
@@ -73,12 +73,11 @@ def consolidate_packages(
 
     in_path = F.regexp_extract("folder", r"\d{4}-\d\d-\d\d", 0).try_cast("date")
     report_day = F.lit(day) if day else F.coalesce(in_path, F.lit(local_now().date()))
+    writer = package.PackageWriter(draft, states, rules, ["folder"], _SAVED_ROW)
     run_together(
         target.spark,
-        lambda: package.write_general_tables(
-            draft, states, report_day, description, rules, ["folder"], _SAVED_ROW
-        ),
-        lambda: package.write_warnings(draft, states, rules, ["folder"]),
+        lambda: writer.write_general_tables(report_day, description),
+        writer.write_warnings,
     )
     return draft.publish(package.DETAIL, description=description)
 
@@ -123,7 +122,8 @@ def report_from_histories(
         pairs = keep_live_owner(pairs.join(audit.owners(), "lead_id", "left")).drop("owner")
     portfolio, steps = _portfolio(draft, rows, materialize(pairs, "pairs"), as_of, rules)
 
-    stored = package.write_advisor_tables(draft, portfolio, steps, as_of, ["file_id"])
+    writer = package.PackageWriter(draft, portfolio, rules, ["file_id"])
+    stored = writer.write_advisor_tables(steps, as_of)
     draft.publish(package.ADVISOR_STATE, as_of=as_of)
     return stored
 
@@ -155,18 +155,14 @@ def rebuild_packages(
 
     selected = select_per_advisor(rows, roster, statement).dropna(subset="event_ts")
     if "file_id" not in selected.columns:
-        leads = rows.dropna(subset="event_ts").select(*_LEAD_OF_FILE).distinct()
-        selected = selected.select("lead_id", "advisor").distinct().join(leads, "lead_id")
-    owners = read_audits(saved_audits).where(F.col("kind") == OWNER)
+        dated = rows.dropna(subset="event_ts").select(*_LEAD_OF_FILE).distinct()
+        selected = selected.select("lead_id", "advisor").distinct().join(dated, "lead_id")
+    audited = read_audits(saved_audits).where(F.col("kind") == OWNER)
+    owners = audited.selectExpr("folder", "lead_id", "advisor AS owner")
+    leads = materialize(selected.select(*_LEAD_OF_FILE, "advisor").distinct(), "selected")
     candidates = (
-        selected.select(*_LEAD_OF_FILE, "advisor")
-        .distinct()
-        .join(files.select("file_id", "folder"), "file_id")
-        .join(
-            owners.selectExpr("folder", "lead_id", "advisor AS owner"),
-            ["folder", "lead_id"],
-            "left",
-        )
+        even_join(leads, files.select("file_id", "folder"), ["file_id"], ["lead_id"])
+        .join(owners, ["folder", "lead_id"], "left")
         .select(*_LEAD_OF_FILE, "advisor", is_ceded().alias("is_ceded"))
     )
     candidates = materialize(candidates, "pairs")
@@ -180,10 +176,11 @@ def rebuild_packages(
         sum_if(is_kept, F.col("movements")).alias("movements"),
         *tallies(is_kept.cast("int")),
     )
+    writer = package.PackageWriter(draft, portfolio, rules, ["file_id"])
     run_together(
         target.spark,
-        lambda: package.write_advisor_tables(draft, portfolio, steps, as_of, ["file_id"]),
-        lambda: package.write_general_tables(draft, portfolio, F.lit(day), "", rules, ["file_id"]),
+        lambda: writer.write_advisor_tables(steps, as_of),
+        lambda: writer.write_general_tables(F.lit(day)),
         lambda: draft.write(SELECTION_SUMMARY, with_rates(summary)),
     )
     return draft.publish(package.DETAIL, as_of=as_of, statement=statement)
