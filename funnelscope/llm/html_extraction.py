@@ -118,6 +118,11 @@ class _Part(NamedTuple):
             return [self]
         return [found for part in self.parts for found in part.find(kind)]
 
+    def is_story(self) -> bool:
+        """Whether it has a headline and usually several paragraphs."""
+        paragraphs = sum(part.term.count for part in self.find(PARAGRAPH))
+        return bool(self.find(TITLE)) and paragraphs > 2 * self.term.count
+
 
 def _filled(term: Term) -> _Part | None:
     if term.kind == TEXT:
@@ -146,7 +151,13 @@ def _dominant_container(region: _Part) -> _Part | None:
     """The one container that holds the region's story, unless the story lies in the region itself.
 
     A container needs two thirds of the weight, or one third if its name or the headline backs it.
+    An eighth will do for a whole story, which readers' comments can far outweigh.
     """
+    stories = [part for part in region.parts if part.is_story()]
+    if len(stories) == 1 and stories[0].term.tag != "section":
+        if 8 * stories[0].weight >= region.weight:
+            return stories[0]
+
     inner = max(region.parts, key=lambda part: part.weight * (1 + (part.term.kind == MAIN)))
     others = [part.term for part in region.parts if part is not inner]
     kind, other_kinds = inner.term.kind, {other.kind for other in others}

@@ -33,8 +33,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# Class names like "has-sidebar" or "tag-social" describe the content; they do not say what it is.
-_DESCRIPTIVE_NAME = re.compile(r"(?<![a-z])(?:has|with|no|tag|category)[-_]\S*")
+# Names that do not say what an element is: "has-sidebar", "tag-social", or a hash like "1ad3f".
+_SILENT_NAME = re.compile(r"(?<![a-z])(?:has|with|no|tag|category)[-_]\S*|\b[a-z]*\d+[a-z]\w*")
 
 # HTML's block elements, by the kind of term that they are.
 _BLOCKS = {
@@ -48,6 +48,8 @@ _BLOCKS = {
 }
 _KIND_OF_TAG = {tag: kind for kind, tags in _BLOCKS.items() for tag in tags.split()}
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# A heading's id is often made from its text, and a table's "header" is part of the table.
+_NEVER_FURNITURE = _HEADINGS | {"main", "thead", "th"}
 _UNREAD_TAGS = frozenset(
     "audio button canvas iframe label noscript object select svg template video".split()
 )
@@ -151,8 +153,7 @@ class _PageReader:
         is_unread = parent.is_unread or is_hidden or tag in _UNREAD_TAGS
         if kind and not is_unread:
             self._end_block()
-            # A heading's id is often made from its text, and so says nothing about its role.
-            if is_furniture and kind != MAIN and tag not in _HEADINGS:
+            if is_furniture and tag not in _NEVER_FURNITURE:
                 kind = FURNITURE
             elif kind == BOX and not _CONTENT_WORDS.isdisjoint(words):
                 kind = MAIN
@@ -220,7 +221,7 @@ def _hints(attributes: str) -> tuple[list[str], bool]:
     for name, *spellings in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(spellings)
         if name in ("class", "id", "role", "itemprop"):
-            words.update(map(str.lower, _NAME_PART.findall(_DESCRIPTIVE_NAME.sub("", value))))
+            words.update(map(str.lower, _NAME_PART.findall(_SILENT_NAME.sub("", value))))
         elif name == "hidden" or (name == "style" and "display:none" in value.replace(" ", "")):
             is_hidden = True
     return sorted(words), is_hidden

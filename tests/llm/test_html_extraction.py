@@ -92,6 +92,13 @@ def test_furniture_is_left_out(layout):
     assert main_text(layout.format(BODY, BODY, BODY)) == f"Title\n\n{BODY}"
 
 
+def test_a_story_is_told_from_longer_comments_under_meaningless_names():
+    story = [prose(n, 12) for n in range(3)]
+    comments = "".join(f"<div><div>reader {n}</div><p>{prose(n, 40)}</div>" for n in range(4))
+    page = f"<div class=css-1ad3f><h1>Title</h1><p>{'<p>'.join(story)}</div><div>{comments}</div>"
+    assert main_text(page) == "\n\n".join(["Title", *story])
+
+
 def test_text_is_decoded_and_spaced():
     page = "<P title='a>b'> caf&eacute; &lt;b&gt;\n\t1 < 2&#x21;"
     page += " un<b>bro</b>ken<br>line<br> <br>next"
