@@ -31,6 +31,8 @@ _MARKUP = re.compile(
     r"|[!?/][^>]*>?)",
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
+# No character has a number this long, and Python refuses to read very long ones.
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Names that do not say what an element is: "has-sidebar", "tag-social", or a hash like "1ad3f".
@@ -118,7 +120,7 @@ class _PageReader:
     def add_text(self, text: str) -> None:
         inside = self._open[-1]
         if not inside.is_unread:
-            self._pieces.append(unescape(text))
+            self._pieces.append(unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)))
             self._follows_break &= text.isspace()
             if inside.is_link:
                 self._linked += len(text.strip())

@@ -103,6 +103,7 @@ def test_text_is_decoded_and_spaced():
     page = "<P title='a>b'> caf&eacute; &lt;b&gt;\n\t1 < 2&#x21;"
     page += " un<b>bro</b>ken<br>line<br> <br>next"
     assert main_text(page) == "café <b> 1 < 2! unbroken line\n\nnext"
+    assert main_text(f"&#{'9' * 5_000};") == "\ufffd"
 
 
 def test_the_wrapper_finds_content_that_no_markup_names(spark):
