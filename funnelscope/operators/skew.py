@@ -74,7 +74,9 @@ class HotKeys:
             return rows.join(per_key, list(self.keys), how)
         every = F.coalesce(F.sequence(F.lit(1), SLICE), F.array(F.lit(0)))
         copied = self._with_slice_count(per_key).withColumn(SLICE, F.explode(every))
-        return self.deal(rows, spread_by).join(copied, [*self.keys, SLICE], how).drop(SLICE)
+        # Spark's estimate of the size overlooks the copies, so it must not choose to broadcast.
+        dealt = self.deal(rows, spread_by)
+        return dealt.join(copied.hint("merge"), [*self.keys, SLICE], how).drop(SLICE)
 
     def _with_slice_count(self, rows: DataFrame) -> DataFrame:
         known = F.broadcast(rows.sparkSession.createDataFrame(self.slices))
