@@ -26,8 +26,8 @@ from funnelscope.sources.store import Dataset, Version
 # The layers of a table that has more than this many are merged.
 MAX_LAYERS = 16
 
-# Up to this many keys are named one by one in a scan's filter.
-_MAX_NAMED_KEYS = 256
+# A scan's filter names at most this many keys or ranges of keys.
+_MAX_KEY_RANGES = 256
 
 
 @dataclass(frozen=True)
@@ -46,13 +46,18 @@ class KeyedTable:
 
 
 def may_be_among(wanted: DataFrame) -> Column:
-    """A filter that a scan can skip by, true at least for the values of a stored integer column."""
-    (key,) = wanted.columns
-    terms = [f"{key} = {row[0]}" for row in wanted.dropna().distinct().take(_MAX_NAMED_KEYS + 1)]
-    if len(terms) > _MAX_NAMED_KEYS:
-        return F.col(key).between(*wanted.agg(F.min(key), F.max(key)).first())
+    """A filter that a scan can skip by, true at least for the values of a stored integer column.
+
+    Many values are covered by tight ranges, so a few old leads do not reopen all the later ones.
+    """
+    (key,), values = wanted.columns, wanted.dropna()
+    ranges = [(value, value) for (value,) in values.distinct().take(_MAX_KEY_RANGES + 1)]
+    if len(ranges) > _MAX_KEY_RANGES:
+        low, high = values.agg(F.min(key), F.max(key)).first()
+        stretch = F.expr(f"{key} DIV {(high - low) // (_MAX_KEY_RANGES - 1) + 1}")
+        ranges = [row[1:] for row in values.groupBy(stretch).agg(F.min(key), F.max(key)).collect()]
     # Parquet would judge an IN list only by its least and greatest value.
-    return F.expr(" OR ".join(terms) or "false")
+    return F.expr(" OR ".join(f"({key} >= {a} AND {key} <= {b})" for a, b in ranges) or "false")
 
 
 class UpsertTables:

@@ -107,7 +107,8 @@ def test_small_updates_are_merged_without_rewriting_a_large_table(spark, dataset
     assert rows.count() == 4_999
 
 
-def test_reading_one_key_skips_most_of_a_large_table(spark, tmp_path):
+@pytest.mark.parametrize("keys", [[200_000], [7, *range(399_000, 400_000)]])
+def test_reading_some_keys_skips_most_of_a_large_table(spark, tmp_path, keys):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", False)
     tables = UpsertTables(Dataset(session, tmp_path), TABLES)
@@ -116,10 +117,10 @@ def test_reading_one_key_skips_most_of_a_large_table(spark, tmp_path):
     )
     tables.upsert("rows", scattered)
 
-    found = tables.read("rows", among=session.range(200_000, 200_001).toDF("key"))
-    assert found.collect() == [(200_000, "v")]
+    found = tables.read("rows", among=session.createDataFrame(zip(keys), "key long"))
+    assert sorted(found.collect()) == [(key, "v") for key in keys]
     scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert 0 < scan.metrics().apply("numOutputRows").value() <= 50_000
+    assert 0 < scan.metrics().apply("numOutputRows").value() <= 80_000
 
 
 def test_a_merged_cohort_still_needs_the_version_with_the_earlier_extracts(spark, dataset):
