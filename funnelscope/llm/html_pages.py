@@ -20,8 +20,8 @@ from funnelscope.llm.wrappers import (
     Term,
 )
 
-# Elements nested deeper than this still separate blocks, but add no structure.
-_MAX_DEPTH = 60
+# Plain elements below the first depth, and all below the second, only separate blocks.
+_MAX_PLAIN_DEPTH, _MAX_DEPTH = 50, 80
 
 # A comment, an element of raw text with its content, a tag, or a declaration.
 _MARKUP = re.compile(
@@ -78,7 +78,10 @@ _CONTENT_WORDS = frozenset("article content entry main post story".split())
 
 @dataclass
 class _Open:
-    """An element whose end has not been read. Inline and unread elements have no ``kind``."""
+    """An element whose end has not been read. Inline and unread elements have no ``kind``.
+
+    ``flattened`` counts, by tag, the open elements inside it that lie too deep to be kept.
+    """
 
     tag: str
     kind: str | None
@@ -86,6 +89,7 @@ class _Open:
     body: list[Term] = field(default_factory=list)
     is_unread: bool = False
     is_link: bool = False
+    flattened: dict[str, int] = field(default_factory=dict)
 
 
 def read_page(html: str | None) -> tuple[Term, list[str]]:
@@ -135,7 +139,11 @@ class _PageReader:
             self._enter(tag, attributes)
 
     def end(self, tag: str) -> None:
-        if tag in _KIND_OF_TAG:
+        if (flattened := self._open[-1].flattened).get(tag):
+            flattened[tag] -= 1
+            if tag in _KIND_OF_TAG:
+                self._end_block()
+        elif tag in _KIND_OF_TAG:
             if not self._close(_HEADINGS if tag in _HEADINGS else (tag,)):
                 self._end_block()
         elif tag in _UNREAD_TAGS:
@@ -162,9 +170,13 @@ class _PageReader:
             opened = _Open(tag, kind, ".".join([tag, *words])[:80], is_link=parent.is_link)
         else:
             is_unread |= is_furniture and not any(outer.tag == "pre" for outer in self._open)
-            opened = _Open(tag, None, "", parent.body, is_unread, parent.is_link or tag == "a")
-        if len(self._open) < _MAX_DEPTH:
+            is_link = parent.is_link or (tag == "a" and "href" in attributes.lower())
+            opened = _Open(tag, None, "", parent.body, is_unread, is_link)
+        is_plain = kind in (BOX, None) and not is_unread
+        if len(self._open) < (_MAX_PLAIN_DEPTH if is_plain else _MAX_DEPTH):
             self._open.append(opened)
+        else:
+            parent.flattened[tag] = parent.flattened.get(tag, 0) + 1
 
     def _add_break(self, tag: str) -> None:
         if not self._open[-1].is_unread:
