@@ -4,8 +4,8 @@ All pages of a host are aligned into one wrapper (see :mod:`funnelscope.llm.wrap
 where the host's pages differ and by how much text. A page is then aligned with its host's wrapper,
 and the blocks in the slots of the main region are its text.
 
-Only the pages' skeletons are shuffled for inference, and the pages once for extraction. Both steps
-deal a large host over many tasks.
+Inference shuffles only the pages' skeletons. The pages themselves are shuffled only if the wrappers
+are too many to broadcast. Both shuffles deal a large host over many tasks.
 """
 
 from __future__ import annotations
@@ -38,12 +38,14 @@ from funnelscope.llm.wrappers import (
     generalise,
     load_wrapper,
 )
-from funnelscope.operators.skew import SLICE, HotKeys
+from funnelscope.operators.skew import SLICE, HotKeys, even_join
 
 # A host's wrapper takes on no new structure beyond this size. No text is lost by that: each page's
 # own structure is added to the wrapper when the page is extracted.
 MAX_WRAPPER_TERMS = 2_000
 
+MAX_BROADCAST_BYTES = 32 << 20
+
 # A text belongs to the template once it has been the same this often.
 _TEMPLATE_MATCHES = 3
 _ROWS_PER_BATCH = 256
@@ -56,7 +58,7 @@ def host_of(url: str = "url") -> Column:
 
 
 def _skeletons(pages: pa.Array) -> pa.Array:
-    def skeleton(html: pa.Scalar) -> str | None:
+    def skeleton(html: pa.Scalar) -> str:
         page, _ = read_page(html.as_py())
         if page.size() > MAX_WRAPPER_TERMS:
             page = condensed(page)
@@ -86,14 +88,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 
     Pages are aligned in an order that depends only on their content, so reruns agree.
     """
-    return _infer_wrappers(pages, _large_hosts(pages))
-
-
-def _large_hosts(pages: DataFrame) -> HotKeys:
-    return HotKeys.of(pages.select(host_of().alias("host")), ["host"])
-
 
-def _infer_wrappers(pages: DataFrame, large_hosts: HotKeys) -> DataFrame:
     def merge(wrappers: DataFrame, *keys: str) -> DataFrame:
         labelled = wrappers.select(F.concat_ws("/", *keys).alias("host"), "wrapper")
         ordered = labelled.repartition("host").sortWithinPartitions("host", F.xxhash64("wrapper"))
@@ -102,6 +97,7 @@ def _infer_wrappers(pages: DataFrame, large_hosts: HotKeys) -> DataFrame:
 
     skeleton = F.arrow_udf(_skeletons, "string")("html")
     skeletons = pages.select(host_of().alias("host"), skeleton.alias("wrapper")).distinct()
+    large_hosts = HotKeys.of(pages.select(host_of().alias("host")), ["host"])
     return merge(merge(large_hosts.deal(skeletons, ["wrapper"]), "host", SLICE), "host")
 
 
@@ -220,10 +216,13 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
         wrappers: An earlier result of :func:`infer_wrappers`; by default that of these pages. A
             page of an unknown host is judged by its own structure.
     """
-    large_hosts = _large_hosts(pages)
-    if wrappers is None:
-        wrappers = store(_infer_wrappers(pages, large_hosts), "wrappers")
-    hosted = packed(pages, host=host_of(), spread=F.xxhash64("url", F.octet_length("html")))
-    joined = large_hosts.join(hosted, wrappers.select("host", "wrapper"), ["spread"], "left")
+    wrappers = infer_wrappers(pages) if wrappers is None else wrappers.select("host", "wrapper")
+    wrappers = store(wrappers, "wrappers")
+    size = wrappers.agg(F.sum(F.octet_length(F.concat("host", "wrapper")))).first()[0] or 0
+    hosted = packed(pages, host=host_of())
+    if size <= MAX_BROADCAST_BYTES:
+        joined = hosted.join(F.broadcast(wrappers), "host", "left")
+    else:
+        joined = even_join(hosted, wrappers, ["host"], ["row.url", "row.html"], "left")
     text = F.arrow_udf(_extract, "string")("row.html", "wrapper")
     return unpacked(joined.withColumn("text", text), "text")

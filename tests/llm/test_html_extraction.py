@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from funnelscope.llm import html_extraction
 from funnelscope.llm.html_extraction import extract_main_text, infer_wrappers, main_text
 from funnelscope.llm.html_pages import read_page
 from funnelscope.llm.queries import page_texts
@@ -92,6 +93,12 @@ def test_furniture_is_left_out(layout):
     assert main_text(layout.format(BODY, BODY, BODY)) == f"Title\n\n{BODY}"
 
 
+def test_deep_nesting_hides_no_furniture_and_ends_no_element_early():
+    deep = "<div>" * 2_000 + "{}" + "</div>" * 2_000
+    sidebar = f"<div class=sidebar>{deep.format('Tips')}More tips</div>"
+    assert main_text(sidebar + deep.format(f"<nav>Home</nav><a name=top><p>{BODY}")) == BODY
+
+
 def test_a_story_is_told_from_longer_comments_under_meaningless_names():
     story = [prose(n, 12) for n in range(3)]
     comments = "".join(f"<div><div>reader {n}</div><p>{prose(n, 40)}</div>" for n in range(4))
@@ -106,7 +113,9 @@ def test_text_is_decoded_and_spaced():
     assert main_text(f"&#{'9' * 5_000};") == "\ufffd"
 
 
-def test_the_wrapper_finds_content_that_no_markup_names(spark):
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_the_wrapper_finds_content_that_no_markup_names(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(html_extraction, "MAX_BROADCAST_BYTES", broadcast_bytes)
     rows = [(n, f"https://Plain.example:8080/{n}", unmarked_page(n)) for n in range(300)]
     assert main_text(unmarked_page(1)) != unmarked_story(1)
     found = extract_main_text(pages(spark, rows)).collect()
