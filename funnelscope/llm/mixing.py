@@ -239,4 +239,5 @@ class Mix:
             "block", F.expr(f"middle div {block_words}")
         )
         draws = F.sort_array(F.collect_list(F.struct("epoch", "shard"))).alias("draws")
-        return taken.join(blocks, ["source_no", "block"]).groupBy("lot").agg(draws)
+        # The blocks grow with the corpus, but Spark would judge them by the few shards behind them.
+        return taken.join(blocks.hint("merge"), ["source_no", "block"]).groupBy("lot").agg(draws)
