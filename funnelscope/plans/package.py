@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from funnelscope.operators.effectiveness import (
     advisor_effectiveness,
     summarise_categories,
 )
-from funnelscope.operators.ordered import OrderedGroups
+from funnelscope.operators.ordered import OrderedGroups, max_group_rows
 from funnelscope.session import run_together
 from funnelscope.settings import BusinessRules
 from funnelscope.sources.store import Version
@@ -53,7 +54,6 @@ class PackageWriter:
         portfolio: The stored advisor-lead pairs with their state and route.
         within: Columns that separate independent reports.
         tie_breakers: Columns that order the rows of a lead that an advisor has more than once.
-        size: A known bound on the portfolio's rows, which spares looking for oversized advisors.
     """
 
     draft: Version
@@ -61,7 +61,11 @@ class PackageWriter:
     rules: BusinessRules
     within: Sequence[str] = ()
     tie_breakers: Sequence[str] = ()
-    size: int | None = None
+
+    @cached_property
+    def size(self) -> int:
+        """The portfolio's rows. If they fit a task, nothing is sampled for oversized advisors."""
+        return self.portfolio.count()
 
     def write_advisor_tables(
         self, steps: DataFrame, as_of: datetime, longest: int | None = None
@@ -74,27 +78,33 @@ class PackageWriter:
         """
         portfolio, within, keys = self.portfolio, self.within, [*self.within, "lead_id"]
 
-        def write(name: str, rows: DataFrame, *order: str) -> DataFrame:
-            filed = rows.withColumn("advisor_slug", slug("advisor"))
-            # Unlike a repartition, a rebalance splits an advisor with too many rows for one task.
-            balanced = filed.hint("rebalance", "advisor_slug")
-            in_order = balanced.sortWithinPartitions("advisor_slug", *within, *order)
+        # An advisor's rows are dealt over several files, in which a part of a lead stays together.
+        files_per_advisor = self.size // max_group_rows(portfolio.sparkSession) + 1
+
+        def write(name: str, rows: DataFrame, spread_by: Column, *order: str) -> DataFrame:
+            file_no = F.pmod(spread_by, F.lit(files_per_advisor))
+            filed = rows.withColumns({"advisor_slug": slug("advisor"), "file_no": file_no})
+            dealt = filed.hint("rebalance", "advisor_slug", "file_no").drop("file_no")
+            in_order = dealt.sortWithinPartitions("advisor_slug", *within, *order)
             return self.draft.write(name, in_order, ["advisor_slug"])
 
+        def write_state() -> DataFrame:
+            placed = listings.worklist(portfolio, within, self.size)
+            return write(ADVISOR_STATE, placed, F.xxhash64(*keys), "place")
+
         def write_timeline() -> None:
             by_lead = OrderedGroups.of(steps, keys, ["step"], largest=longest)
             owners = portfolio.select(*keys, "advisor", "category")
             rows = history.timeline(by_lead, as_of).join(owners).rows
             columns = ["advisor", *keys, *history.TIMELINE_COLUMNS, "category"]
-            write(ADVISOR_TIMELINE, rows.select(*columns), "lead_id", "step")
+            part = F.xxhash64(*keys, history.part_of("step"))
+            write(ADVISOR_TIMELINE, rows.select(*columns), part, "lead_id", "step")
 
-        state, *_ = run_together(
-            portfolio.sparkSession,
-            lambda: write(ADVISOR_STATE, listings.worklist(portfolio, within, self.size), "place"),
-            lambda: write(ADVISOR_SUMMARY, summarise_categories(portfolio, within)),
-            write_timeline,
-        )
-        return state
+        def write_summary() -> None:
+            summary = summarise_categories(portfolio, within)
+            write(ADVISOR_SUMMARY, summary, F.xxhash64(*within, "advisor"))
+
+        return run_together(portfolio.sparkSession, write_state, write_summary, write_timeline)[0]
 
     def write_general_tables(self, day: Column, description: str = "") -> None:
         """Write effectiveness, amounts, the sales of ``day`` and the detail."""

@@ -99,12 +99,9 @@ def stage_reports(
         candidates = _candidate_pairs(history, warehouse, settings, cutoff).join(cohort, "lead_id")
         owned = _keep_owners(candidates, audit, cutoff)
         pairs = materialize(owned.select("lead_id", "origin", "advisor"), "pairs")
-        rows, size = run_together(
-            warehouse.spark,
-            lambda: materialize(rows_among(history, pairs.select("lead_id"), ["step"]), "steps"),
-            pairs.count,
-        )
+        rows = materialize(rows_among(history, pairs.select("lead_id"), ["step"]), "steps")
         steps = rows.where(happened_by("event_ts", cutoff))
+        # The state's plan is built while the routes are being written.
         state, routes = run_together(
             warehouse.spark,
             lambda: _state(rows, warehouse, cutoff, as_of),
@@ -112,15 +109,16 @@ def stage_reports(
         )
         portfolio = materialize(state.join(routes, "lead_id").join(pairs, "lead_id"), "portfolio")
 
-        writer = package.PackageWriter(draft, portfolio, rules, size=size)
-        counts, *_ = run_together(
+        writer = package.PackageWriter(draft, portfolio, rules)
+        pair_count = writer.size
+        lead_count, *_ = run_together(
             warehouse.spark,
-            portfolio.agg(F.count("*"), F.count_distinct("lead_id")).first,
+            portfolio.select("lead_id").distinct().count,
             lambda: writer.write_advisor_tables(steps, as_of, history_facts.get("longest_journey")),
             lambda: writer.write_general_tables(F.lit(day), settings.description),
             writer.write_warnings,
         )
-        return counts
+        return pair_count, lead_count
 
     history_leads = history.where("step = 1")
     explained = history_leads.select("lead_id").union(audit.dropped_leads())

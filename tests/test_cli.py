@@ -4,10 +4,12 @@ import csv
 import json
 
 import pyarrow.parquet as pq
+import pytest
 
 from funnelscope.cli import main
 from funnelscope.plans import pulls
 from funnelscope.plans.outputs import Outputs
+from funnelscope.sources.pulled import with_pulls
 from funnelscope.streaming.feed import CurrentStage
 from tests.support import NEW, OFFER, arrow_table, by_key, card, moved, page, warehouse
 
@@ -18,12 +20,24 @@ def _folders(source, out):
 
 def test_a_pull_creates_the_tables_that_it_merges_into(spark, tmp_path):
     pages = [page(1, "leads", [{"id": 2, "created_at": 1}])]
-    source = warehouse(spark, tmp_path, crm_leads=[card(1)], crm_pages=pages)
-    assert main(["pull", *_folders(source, tmp_path / "out")]) == 0
-    cards = pulls.CardTable(Outputs(spark, tmp_path / "out").dataset("cards"))
+    tables = {"crm_pages": pages, "crm_catalog_pages": [page(2, "users", [{"id": 9, "name": "N"}])]}
+    source = warehouse(spark, tmp_path, crm_leads=[card(1)], **tables)
+    assert main(["pull", "--feed-until", "2026-10-10", *_folders(source, tmp_path / "out")]) == 0
+
+    outputs = Outputs(spark, tmp_path / "out")
+    assert by_key(with_pulls(source, outputs.pulls).table("crm_users")) == {9: "N"}
+    assert outputs.dataset("reconciliation").require().read(pulls.RECONCILIATION).count() == 1
+    cards = pulls.CardTable(outputs.dataset("cards"))
     assert by_key(cards.read(), "lead_id", "action") == {1: "kept", 2: "inserted"}
 
 
+@pytest.mark.parametrize("command", [["saved-sales"], ["saved-packages", "--day", "30/06/2026"]])
+def test_without_saved_files_an_empty_report_is_published(spark, tmp_path, command):
+    assert main([*command, *_folders(warehouse(spark, tmp_path), tmp_path / "out")]) == 0
+    version = Outputs(spark, tmp_path / "out").dataset(command[0].replace("-", "_")).require()
+    assert version.read("general/daily_sales").isEmpty()
+
+
 def test_a_stream_applies_the_rules_of_a_file(spark, tmp_path):
     source, feed, rules = warehouse(spark, tmp_path), tmp_path / "feed", tmp_path / "rules.json"
     feed.mkdir()

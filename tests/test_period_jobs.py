@@ -12,7 +12,7 @@ from funnelscope.operators import history as history_operators
 from funnelscope.plans import package
 from funnelscope.plans.history import stage_history
 from funnelscope.plans.outputs import Outputs
-from funnelscope.plans.period import PeriodRun, check_counts
+from funnelscope.plans.period import PeriodRun, check_counts, rebuild_reports
 from funnelscope.plans.reports import CUTOFF, ReportSettings, stage_reports
 from funnelscope.queries.jobs import run_period_restartable
 from funnelscope.sources.store import NothingPublished, PublishRefused, UnusableTable
@@ -212,6 +212,15 @@ def test_an_invalid_history_leaves_the_previous_one_in_place(spark, run, tmp_pat
     assert run.outputs.history.require().run_id == before
 
 
+def test_reports_on_a_refused_history_can_be_read_but_replace_nothing(spark, run, live, tmp_path):
+    aliases = [{"alias_no": 1, "funnel_alias": "GONE", "pipeline_id": 404}]
+    mistyped = warehouse(spark, tmp_path, funnel_aliases=aliases, **TABLES)
+    staged = rebuild_reports(mistyped, run.outputs, SETTINGS, details=False)
+    assert staged.objections and staged.version.read(package.DETAIL).count() == 7
+    assert live.dataset.require().run_id == live.run_id
+    assert not live.is_withdrawn(package.ADVISORS)
+
+
 def test_the_command_line_explains_what_is_missing(run, tmp_path, caplog):
     folders = ["--data", run.warehouse.folder.uri, "--out", str(tmp_path)]
     assert main(["history", *folders]) == 1
