@@ -4,8 +4,8 @@
 2. Its shingles are weighted by TF-IDF. Those that no other text has are merged into one feature,
    which changes no similarity. A text with too much weight there can match nothing, and stops.
 3. Improved consistent weighted sampling (Ioffe, 2010) draws a signature, whose bands are buckets.
-4. Every member of a bucket is verified against the bucket's first by weighted Jaccard similarity.
-   That settles a group of near copies in linear time.
+4. Every member of a bucket is verified, by weighted Jaccard similarity, against its *centre*: the
+   member with the least weight of its own. That settles a group of near copies in linear time.
 5. Where a bucket still spans several classes, all its pairs between classes are verified, in tiles.
    So the classes are exactly those of verifying every pair that shares a bucket.
 """
@@ -28,7 +28,8 @@ from funnelscope.llm.tfidf import Postings, inverse_frequency, map_with_frequenc
 from funnelscope.operators.components import connected_components
 from funnelscope.operators.skew import MAX_HOT_KEYS, SLICE_ROWS, even_join, with_group_totals
 
-_VECTORS = "id long, shingles binary, weights binary, total double, buckets array<long>"
+_VECTORS = """
+    id long, shingles binary, weights binary, total double, private double, buckets array<long>"""
 
 _FEATURES_PER_DRAW = 256
 # A text is charged this many bytes besides its own wherever work is divided by size.
@@ -123,6 +124,7 @@ def _sketch(
             "shingles": byte_strings(shingles.view(np.uint8), 8 * sizes),
             "weights": byte_strings(weights.view(np.uint8), 8 * sizes),
             "total": pa.array(total[can_match], pa.float64()),
+            "private": pa.array(private, pa.float64()),
             "buckets": pa.ListArray.from_arrays(np.arange(len(ids) + 1) * settings.bands, buckets),
         }
     )
@@ -202,13 +204,16 @@ def _verified(seats: DataFrame, vectors: DataFrame, threshold: float) -> DataFra
     return store(tiles.mapInArrow(partial(_verify_tiles, threshold), "a long, b long"), "links")
 
 
-def _against_first(members: DataFrame) -> DataFrame:
-    """Tiles that hold a bucket's first text while the others pass."""
-    led = with_group_totals(members, "bucket", ["id"], first=F.min("id"), rows=F.count("*"))
-    lane = F.pmod(F.xxhash64("id"), F.ceil(F.col("rows") / _TILE_ROWS))
-    pairs = led.where("id != first").groupBy("first", "id").agg(F.min(lane).alias("lane"))
+def _against_centres(vectors: DataFrame) -> DataFrame:
+    """Tiles that hold a bucket's centre while its other texts pass."""
+    members = vectors.select("id", "private", F.explode("buckets").alias("bucket"))
+    centre = F.min(F.struct("private", "id"))
+    centred = with_group_totals(members, "bucket", ["id"], centre=centre, rows=F.count("*"))
+    others = centred.withColumn("centre", F.col("centre.id")).where("id != centre")
+    pairs = others.groupBy("centre", "id").agg(F.ceil(F.max("rows") / _TILE_ROWS).alias("lanes"))
     seats = pairs.selectExpr(
-        "xxhash64(first, lane) AS tile", "stack(2, first, true, id, false) AS (id, is_held)"
+        "xxhash64(centre, pmod(xxhash64(id), lanes)) AS tile",
+        "stack(2, centre, true, id, false) AS (id, is_held)",
     )
     return seats.distinct().withColumns({"band": F.lit(0), "root": F.col("id")})
 
@@ -264,13 +269,10 @@ def _roots(docs: DataFrame, settings: MinHashSettings) -> DataFrame:
     )
     vectors = store(_vectors(docs, texts, settings), "vectors")
 
-    size = (2 * F.octet_length("shingles").cast("long")).alias("bytes")
-    members = vectors.select("id", size, "buckets").select(
-        "id", "bytes", F.posexplode("buckets").alias("band", "bucket")
-    )
-    first_links = _verified(_against_first(members.drop("bytes")), vectors, settings.threshold)
+    first_links = _verified(_against_centres(vectors), vectors, settings.threshold)
     roots = connected_components(first_links).toDF("id", "root")
 
+    size = (2 * F.octet_length("shingles").cast("long")).alias("bytes")
     classed = vectors.join(roots, "id", "left").select(
         "id", F.coalesce("root", "id").alias("root"), size, "buckets"
     )
