@@ -41,7 +41,7 @@ from funnelscope.llm.arrays import (
 )
 from funnelscope.llm.frames import packed, store, store_result, unpacked
 from funnelscope.llm.suffixes import column_suffix_arrays, lcp_between, longest_previous_factors
-from funnelscope.operators.skew import SLICE, HotKeys
+from funnelscope.operators.skew import SLICE, SLICE_ROWS, HotKeys
 
 MAX_MIN_BYTES = 2_048
 
@@ -53,7 +53,7 @@ _BYTES_PER_SCAN = 1 << 16
 _PLACE_BITS = np.uint64((1 << 20) - 1)
 _RUNS_PER_ARRAY = 12_000
 
-# An anchor gets one slice for about every thousand runs.
+# The first pass finds frequent anchors in a sample. Later passes are small enough to count in full.
 _SAMPLED_SHARE, _SAMPLES_PER_SLICE = 1 / 32, 32
 
 _RUNS = "doc long, variant long, start long, anchor long, at int, windows int, lead int, echo int"
@@ -233,9 +233,9 @@ def _pieces(docs: DataFrame, window: int) -> DataFrame:
     return cut.select("doc", "variant", F.col("start").cast("long"), text.alias("bytes"))
 
 
-def _run_pass(pieces: DataFrame, work: _Pass) -> DataFrame:
-    sampled = pieces.sample(_SAMPLED_SHARE, seed=1).mapInArrow(work.find_runs, _RUNS)
-    hot = HotKeys.of(sampled, ["anchor"], _SAMPLES_PER_SLICE)
+def _run_pass(pieces: DataFrame, work: _Pass, counted_share: float = 1.0) -> DataFrame:
+    counted = pieces.sample(counted_share, seed=1).mapInArrow(work.find_runs, _RUNS)
+    hot = HotKeys.of(counted, ["anchor"], max(_SAMPLES_PER_SLICE, int(counted_share * SLICE_ROWS)))
     runs = hot.deal(pieces.mapInArrow(work.find_runs, _RUNS), [*_PIECE, "at"])
 
     peers = F.count("*").over(Window.partitionBy("anchor", SLICE))
@@ -256,7 +256,7 @@ def _run_pass(pieces: DataFrame, work: _Pass) -> DataFrame:
 def _repeated_spans(docs: DataFrame, min_bytes: int, keep_first: bool) -> DataFrame:
     """``doc, variant, spans``: sorted byte ranges, which may overlap."""
     work = _Pass(min_bytes, max(1, min_bytes // 3))
-    findings = latest = _run_pass(_pieces(docs, min_bytes), work)
+    findings = latest = _run_pass(_pieces(docs, min_bytes), work, _SAMPLED_SHARE)
     while (unsettled := latest.where(F.isnull("is_later"))).count():
         work = work.longer()
         latest = _run_pass(unsettled.select(*_PIECE, "bytes").distinct(), work)
