@@ -31,8 +31,11 @@ GROUP = ("source", "lang", "tokenizer_version")
 MEASURES = ("n_documents", "n_bytes", "n_tokens")
 _TOTALS = ", ".join([*(f"{name} string" for name in GROUP), *(f"{name} long" for name in MEASURES)])
 
-# How byte-level BPE vocabularies in rank files split a text before merging.
-BYTE_BPE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How byte-level BPE vocabularies in rank files split a text before merging. Grouping the branches
+# that need no look-ahead lets the encoder match them in one step.
+BYTE_BPE_PATTERN = (
+    r"(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"
+)
 
 # The rank encoder overflows its stack on longer runs of white space, so it gets them in parts.
 _LONGEST_BLANK = 100_000
@@ -53,15 +56,16 @@ WORDS = Tokenizer("words@1", word_count)
 def _rank_counter(content: bytes) -> Callable[[str], int]:
     lines = map(bytes.split, content.splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in filter(None, lines)}
+    end_mark = {"<|endoftext|>": max(ranks.values()) + 1}
     encoding = tiktoken.Encoding(
-        "ranks", pat_str=BYTE_BPE_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        "ranks", pat_str=BYTE_BPE_PATTERN, mergeable_ranks=ranks, special_tokens=end_mark
     )
 
     def count(text: str) -> int:
         blanks = _BLANK_PART.finditer(text) if len(text) > _LONGEST_BLANK else ()
         cuts = (cut for run in blanks for cut in range(*run.span(), _LONGEST_BLANK))
         parts = (text[start:end] for start, end in pairwise([0, *cuts, len(text)]))
-        return sum(len(encoding.encode_ordinary(part)) for part in parts)
+        return sum(len(encoding.encode_to_numpy(part, disallowed_special=())) for part in parts)
 
     return count
 
