@@ -1,7 +1,7 @@
 """Streaming jobs give the batch answer, however late, repeated or split their input is."""
 
 import random
-from datetime import timedelta
+from datetime import date, timedelta
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -88,6 +88,101 @@ def finished_jobs(spark, tmp_path_factory):
     return dict(zip(JOBS, run_together(spark, *(partial(run, name) for name in JOBS))))
 
 
+@pytest.fixture(scope="module")
+def worked_jobs(spark, tmp_path_factory):
+    """Every job after a short story, whose second delivery corrects and repeats the first."""
+    events = [
+        tagged(1, "09-01 09:00", ANA),
+        moved(1, "09-01 10:00", NEW, OFFER),
+        moved(1, "09-06 10:00", OFFER, WON),
+        moved(2, "09-01 10:59:59", NEW, OFFER),
+        tagged(2, "09-02 11:00", OLGA),
+        moved(2, "09-06 11:00", OFFER, WON),
+        tagged(3, "09-01 07:59:59", OLGA, "promo"),
+        moved(3, "09-02 08:00", NEW, OFFER),
+    ]
+    late_events = [event("chat", 1, "09-01 09:30"), moved(2, "09-03 11:00", OFFER, WON), events[1]]
+    cards = [
+        card(1, ANA, fetched="09-07", stage=WON, amount="100"),
+        card(2, ANA, fetched="09-02", stage=OFFER),
+        card(3, OLGA, fetched="09-07", stage=OFFER),
+    ]
+    late_cards = [
+        card(1, OLGA, fetched="09-02", stage=OFFER),
+        card(2, OLGA, fetched="09-07", stage=WON, amount="250.50"),
+        cards[0],
+    ]
+    deliveries = {"crm_events": (events, late_events), "crm_leads": (cards, late_cards)}
+    folder = tmp_path_factory.mktemp("worked")
+    source = warehouse(spark, folder, crm_leads=cards + late_cards)
+
+    def run(name):
+        job = JOBS[name](source, folder / name)
+        for rows in deliveries[job.source]:
+            _deliver(job, folder / f"{name}_feed", rows)
+        return job.result()
+
+    return dict(zip(JOBS, run_together(spark, *(partial(run, name) for name in JOBS))))
+
+
+def test_landing_keeps_tracked_events_once(worked_jobs):
+    landed = worked_jobs["stream_event_landing"].groupBy("event_type").count()
+    assert by_key(landed) == {"lead_status_changed": 6, "entity_tag_added": 3}
+
+
+def test_a_late_change_is_counted_but_is_not_the_current_stage(worked_jobs):
+    assert by_key(worked_jobs["stream_current_stage"], "lead_id", "last_ts", "changes") == {
+        1: (at("09-06 10:00"), 2),
+        2: (at("09-06 11:00"), 3),
+        3: (at("09-02 08:00"), 1),
+    }
+
+
+def test_entries_count_in_the_hour_in_which_they_happened(worked_jobs):
+    assert by_key(worked_jobs["stream_hourly_stage_entries"], "hour_start", "entries") == {
+        at("09-01 10:00"): 2,
+        at("09-02 08:00"): 1,
+        at("09-03 11:00"): 1,
+        at("09-06 10:00"): 1,
+        at("09-06 11:00"): 1,
+    }
+
+
+def test_a_late_win_moves_the_sale_to_its_day(worked_jobs):
+    assert by_key(worked_jobs["stream_daily_first_wins"]) == {
+        date(2026, 9, 3): (1, 250.5),
+        date(2026, 9, 6): (1, 100),
+    }
+
+
+def test_only_a_newer_card_moves_a_lead_to_another_advisor(worked_jobs):
+    board = by_key(worked_jobs["stream_advisor_scoreboard"], "advisor", "won", "assigned")
+    assert board == {ANA: (1, 1), OLGA: (1, 2)}
+
+
+def test_a_tag_is_answered_within_a_day_to_the_second(worked_jobs):
+    assert by_key(worked_jobs["stream_tag_response"], "lead_id", "advisor", "wait_seconds") == {
+        1: (ANA, 3_600),
+        2: (OLGA, 86_400),
+        3: (OLGA, None),
+    }
+
+
+def test_a_late_change_withdraws_its_alert(worked_jobs):
+    assert by_key(worked_jobs["stream_idle_alerts"], "lead_id", "alert_ts", "resolved_ts") == {
+        1: (at("09-04 10:00"), at("09-06 10:00")),
+        3: (at("09-05 08:00"), None),
+    }
+
+
+def test_a_late_event_unites_two_sessions(worked_jobs):
+    sessions = worked_jobs["stream_work_sessions"].where("lead_id = 1").drop("lead_id")
+    assert by_key(sessions) == {
+        at("09-01 09:00"): (at("09-01 10:00"), 3, 1),
+        at("09-06 10:00"): (at("09-06 10:00"), 1, 1),
+    }
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_order_repeats_and_restarts_change_nothing(finished_jobs, name):
     job = finished_jobs[name]
