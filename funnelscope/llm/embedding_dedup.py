@@ -8,7 +8,7 @@ give an unbiased estimate of their cosine, without either vector.
 
 1. Equal vectors are merged.
 2. Bands of the code bits put each vector into several buckets, and large buckets are cut into
-   tiles. Only codes travel.
+   tiles. Only codes travel, and only those of large buckets travel twice.
 3. A tile drops every pair whose upper confidence bound is below the threshold.
 4. Only vectors that are left with a partner are fetched, and their pairs recomputed exactly.
 
@@ -29,10 +29,9 @@ from pyspark.sql import functions as F
 from funnelscope.llm.arrays import byte_strings, flat_bytes, whole_groups
 from funnelscope.llm.frames import packed, store, store_result, unpacked
 from funnelscope.operators.components import connected_components, spanning_stars
-from funnelscope.operators.skew import even_join, with_group_totals
+from funnelscope.operators.skew import SLICE_ROWS, even_join, with_group_totals
 
-_KEY = "key struct<high:long,low:long>"
-_CODES = f"{_KEY}, space long, dims int, code binary, factors array<float>, bands array<long>"
+_CODES = "number long, space long, dims int, code binary, factors array<float>, bands array<long>"
 _TILE = ["space", "dims", "tile"]
 _LEAST_CODE_BITS = 256
 _VECTORS_PER_BATCH = 1_024
@@ -126,7 +125,7 @@ class Quantizer:
                     code = np.packbits(bits.reshape(len(rows), -1), axis=1)
                     yield pa.record_batch(
                         {
-                            **{name: rows[name] for name in ("key", "space", "dims")},
+                            **{name: rows[name] for name in ("number", "space", "dims")},
                             "code": byte_strings(code.ravel(), np.full(len(rows), code.shape[1])),
                             "factors": _row_lists(factors),
                             "bands": _row_lists(self.band_values(bits)),
@@ -152,7 +151,7 @@ class Quantizer:
             links = np.bincount(ends, copies[others], len(tile)).astype(np.int64)
             nodes, roots = spanning_stars(left, right)
             root[nodes] = roots
-            found = tile.select(["key", "first"]).append_column("root", tile["first"].take(root))
+            found = tile.select(["number", "first"]).append_column("root", tile["first"].take(root))
             yield from found.append_column("links", pa.array(links)).filter(links > 0).to_batches()
 
     def _open_pairs(self, tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -193,23 +192,37 @@ def _key() -> Column:
     return F.when(is_usable & F.exists("embedding", lambda x: x != 0), F.struct(*halves))
 
 
-def _tiles(codes: DataFrame, block_rows: int) -> DataFrame:
-    """Seat each code in the tiles of its buckets. ``side`` is 0 where a block meets itself."""
+def _screened(codes: DataFrame, quantizer: Quantizer) -> DataFrame:
+    """Seat each code in the tiles of its buckets, and keep the seats that may have a partner.
+
+    ``side`` is 0 where a block meets itself. A small bucket is one tile, and is screened by the
+    task that counted it.
+    """
+    block_rows = quantizer.settings.block_rows
     entries = codes.select("*", F.posexplode("bands").alias("band", "value")).drop("bands")
     entries = entries.withColumn("bucket", F.xxhash64("space", "band", "value"))
-    crowded = with_group_totals(entries, "bucket", ["key"], rows=F.count("*")).where("rows > 1")
+    crowded = with_group_totals(entries, "bucket", ["number"], rows=F.count("*")).where("rows > 1")
 
     blocks = F.ceil(F.col("rows") / block_rows)
-    own, other = F.pmod("key.low", blocks), F.col("other")
-    return crowded.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))).select(
-        *("space", "dims", "band", "key", "code", "factors"),
-        F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)).alias("tile"),
-        F.signum(own - other).cast("int").alias("side"),
-    )
+    own, other = F.pmod(F.xxhash64("number"), blocks), F.col("other")
+
+    def seated(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))).select(
+            *("space", "dims", "band", "number", "code", "factors"),
+            F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)).alias("tile"),
+            F.signum(own - other).cast("int").alias("side"),
+        )
+
+    def screened(seats: DataFrame) -> DataFrame:
+        return _in_tile_order(seats).mapInArrow(quantizer.screen, seats.schema)
+
+    is_small = F.col("rows") <= min(block_rows, SLICE_ROWS)
+    small, large = seated(crowded.where(is_small)), seated(crowded.where(~is_small))
+    return screened(small).union(screened(large.repartition("tile")))
 
 
-def _by_tile(rows: DataFrame) -> DataFrame:
-    return rows.repartition("tile").sortWithinPartitions("tile", "space", "dims", "side", "key")
+def _in_tile_order(seats: DataFrame) -> DataFrame:
+    return seats.sortWithinPartitions("tile", "space", "dims", "side", "number")
 
 
 def _linked(vectors: DataFrame, settings: EmbeddingSettings) -> DataFrame:
@@ -223,19 +236,21 @@ def _linked(vectors: DataFrame, settings: EmbeddingSettings) -> DataFrame:
         F.first(F.xxhash64("label", F.size("embedding"))).alias("space"),
         F.first("embedding").alias("embedding"),
     )
-    distinct = store(merged.withColumn("dims", F.size("embedding")), "vectors")
+    numbered = merged.withColumn("number", F.monotonically_increasing_id())
+    distinct = store(numbered.withColumn("dims", F.size("embedding")), "vectors")
     largest = distinct.groupBy("space").count().agg(F.max("count")).first()[0]
     quantizer = Quantizer.for_groups_of(largest or 0, settings)
 
     codes = store(distinct.mapInArrow(quantizer.encode_batches, _CODES), "codes")
-    tiles = _tiles(codes, settings.block_rows)
-    doubtful = _by_tile(tiles).mapInArrow(quantizer.screen, tiles.schema)
-    fetched = doubtful.join(distinct.select("key", "first", "copies", "embedding"), "key")
-    schema = f"{_KEY}, first long, root long, links long"
-    found = store(_by_tile(fetched).mapInArrow(quantizer.recompute, schema), "links")
-
-    twins = distinct.where("copies > 1").selectExpr("key", "first", "copies - 1 AS links")
-    counted = found.drop("root").union(twins).groupBy("key", "first").agg(F.sum("links").alias("n"))
+    doubtful = _screened(codes, quantizer)
+    fetched = doubtful.join(distinct.select("number", "first", "copies", "embedding"), "number")
+    tiles = _in_tile_order(fetched.repartition("tile"))
+    schema = "number long, first long, root long, links long"
+    found = store(tiles.mapInArrow(quantizer.recompute, schema), "links")
+
+    twins = distinct.where("copies > 1").selectExpr("number", "copies - 1 AS links")
+    totals = twins.union(found.select("number", "links")).groupBy("number").agg(F.sum("links"))
+    counted = totals.toDF("number", "n").join(distinct, "number").select("key", "first", "n")
     keys = store(usable.select("id", "key"), "keys")
     members = store(even_join(keys, counted, ["key"], ["id"]).drop("key"), "members")
     links = found.select("first", "root").union(members.select("id", "first")).distinct()
