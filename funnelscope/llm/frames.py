@@ -64,11 +64,11 @@ def word_count(text: ColumnOrName) -> Column:
 
 
 def with_offset(rows: DataFrame, group: str, order: str, amount: Column, name: str) -> DataFrame:
-    """Add the sum of ``amount`` over the group's earlier rows. ``rows`` is read twice.
+    """Add the sum of ``amount`` over the group's earlier rows, and over all as ``group_total``.
 
     ``order`` must be a 64-bit hash. Its leading bits cut every group into equal ranges, and each
     range continues from the totals of those before it, so a group never meets in one task. The
-    result does not depend on the number of ranges.
+    result does not depend on the number of ranges. ``rows`` is read twice.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bits = (_RANGES_PER_PARTITION * partitions - 1).bit_length()
@@ -79,6 +79,11 @@ def with_offset(rows: DataFrame, group: str, order: str, amount: Column, name: s
         return F.sum(value).over(window) - value
 
     totals = ranged.groupBy(group, "_range").agg(F.sum(amount).alias("_start"))
-    starts = totals.withColumn("_start", before(F.col("_start"), [group], "_range"))
+    starts = totals.withColumns(
+        {
+            "group_total": F.sum("_start").over(Window.partitionBy(group)),
+            "_start": before(F.col("_start"), [group], "_range"),
+        }
+    )
     offset = F.col("_start") + before(amount, [group, "_range"], order)
     return ranged.join(starts, [group, "_range"]).withColumn(name, offset).drop("_range", "_start")

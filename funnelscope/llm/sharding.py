@@ -7,6 +7,8 @@ is no ring table, and appending a shard moves only the keys that the new shard t
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,9 @@ _LOW_BITS = 2**32 - 1
 # A walk makes about ln(shards) jumps. With 2^31 shards, more than this has odds below 1e-50.
 _MOST_JUMPS = 128
 
+# A shard's rows are dealt in turn onto this many piles, which are then stacked.
+_PILES = 8
+
 
 def jump_hash(seed: Column, shards: int) -> Column:
     """The shard, from 0 to ``shards - 1``, of a 64-bit seed."""
@@ -60,15 +65,27 @@ def shard_of(key: ColumnOrName, shards: int) -> Column:
     return jump_hash(F.xxhash64(key), shards)
 
 
-def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFrame:
+def assign_shards(
+    rows: DataFrame, shards: int, key: str = "doc_id", spread_by: Sequence[str] = ()
+) -> DataFrame:
     """Add each row's ``shard`` and its ``slot`` there, which is gapless from 0.
 
     Only the key and the number of shards decide the shard, so texts may be null, empty or of any
-    length. Slots follow the keys' hashes. Rows that repeat a key, null included, all stay, in
-    consecutive slots of one shard. ``rows`` is read twice, once for its keys alone.
+    length. Rows that repeat a key, null included, all stay in one shard. Up to eight copies of a
+    row lie an eighth of the shard apart, so that training does not meet them in one batch. An empty
+    table stays empty, and columns named ``shard`` or ``slot`` are replaced. ``rows`` is read twice,
+    once for its keys alone.
+
+    Args:
+        spread_by: Columns that tell the rows of one key apart, such as the id where the key is a
+            source. They let many tasks number a key that holds much of the table.
     """
-    placed = packed(rows, shard=shard_of(key, shards), order=F.xxhash64(key))
-    return unpacked(with_offset(placed, "shard", "order", F.lit(1), "slot"), "shard", "slot")
+    placed = packed(rows, shard=shard_of(key, shards), order=F.xxhash64(key, *spread_by))
+    ranked = with_offset(placed, "shard", "order", F.lit(1), "rank")
+    pile, taller_piles = F.col("rank") % _PILES, F.col("group_total") % _PILES
+    below = pile * F.expr(f"group_total div {_PILES}") + F.least(pile, taller_piles)
+    slot = below + F.expr(f"rank div {_PILES}")
+    return unpacked(ranked.withColumn("slot", slot), "shard", "slot")
 
 
 def write_shards(assigned: DataFrame, folder: str) -> None:

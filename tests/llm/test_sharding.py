@@ -1,6 +1,7 @@
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
+from itertools import pairwise
 
 import pyarrow as pa
 import pytest
@@ -63,5 +64,25 @@ def test_odd_rows_all_get_a_slot_and_survive_writing(spark, tmp_path):
     assert slots_are_gapless(stored) and keeps_clashes(stored)
 
 
+def test_copies_of_a_row_lie_far_apart(spark):
+    rows = assign_shards(documents(spark, [(n, "text") for n in range(501)] * 3), 2).collect()
+    sizes, slots = Counter(row.shard for row in rows), defaultdict(list)
+    for row in rows:
+        slots[row.doc_id, row.shard].append(row.slot)
+    assert len(slots) == 501 and slots_are_gapless(rows)
+    for (_, shard), own in slots.items():
+        assert min(b - a for a, b in pairwise(sorted(own))) >= sizes[shard] // 8
+
+
+def test_a_key_with_most_rows_is_numbered_alike_however_the_table_is_cut(spark):
+    docs = documents(spark, [(n, "text", "web" if n % 5 else f"site{n}") for n in range(500)])
+    one, other = (
+        sorted(assign_shards(docs.repartition(n, "doc_id"), 4, "source", ["doc_id"]).collect())
+        for n in (1, 7)
+    )
+    assert one == other and slots_are_gapless(one)
+    assert len({row.shard for row in one if row.source == "web"}) == 1
+
+
 def test_an_empty_table(spark):
     assert assign_shards(documents(spark, []), 4).collect() == []
