@@ -47,7 +47,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``shard`` and ``slot``. The repeats of a document share its shard."""
+    """Add ``shard`` and ``slot``. The repeats of a document lie far apart in its shard."""
     return assign_shards(docs, SHARDS)
 
 
