@@ -6,15 +6,19 @@
 3. Improved consistent weighted sampling (Ioffe, 2010) draws a signature, whose bands are buckets.
 4. Every member of a bucket is verified, by weighted Jaccard similarity, against its *centre*: the
    member with the least weight of its own. That settles a group of near copies in linear time.
-5. Where a bucket still spans several classes, all its pairs between classes are verified, in tiles.
-   So the classes are exactly those of verifying every pair that shares a bucket.
+5. Where a bucket still spans several classes, its pairs between classes are verified, in tiles. Two
+   bounds first rule out whole tiles: similar texts weigh about the same, and, as one minus the
+   similarity is a metric, they are about equally far from the centre.
+
+So the classes are exactly those of verifying every pair that shares a bucket.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -35,6 +39,10 @@ _FEATURES_PER_DRAW = 256
 # A text is charged this many bytes besides its own wherever work is divided by size.
 _ROW_BYTES = 64
 _TILE_ROWS, _TILE_BYTES = 128, 16 << 20
+_PAIRS_PER_BATCH = 8_192
+# A bucket that fills more tiles than this is cut into cells, whose texts differ by less than the
+# width in their similarity to the centre and in the logarithm of their weight.
+_UNCUT_TILES, _CELL_WIDTH = 4, 0.05
 # Keeps rounding from deciding a similarity that equals the threshold.
 _SLACK = 1 - 1e-9
 
@@ -152,63 +160,94 @@ class _Vector(NamedTuple):
     root: int
     shingles: np.ndarray
     weights: np.ndarray
-    shared: float
     total: float
+    reach: float
     earlier_buckets: frozenset[int]
 
-    def is_like(self, other: _Vector, threshold: float) -> bool:
-        """Whether the sum of the smaller weights is ``threshold`` of the sum of the larger."""
-        needed = _SLACK * threshold / (1 + threshold) * (self.total + other.total)
-        if min(self.shared, other.shared) < needed:
-            return False
+    def similarity(self, other: _Vector) -> float:
+        """The sum of the smaller weights over the sum of the larger."""
         at = np.searchsorted(self.shingles[:-1], other.shingles)
         smaller = np.minimum(self.weights.take(at), other.weights)
-        return smaller @ (self.shingles.take(at) == other.shingles) >= needed
+        overlap = smaller @ (self.shingles.take(at) == other.shingles)
+        return overlap / (self.total + other.total - overlap)
+
+    def is_open_with(self, other: _Vector) -> bool:
+        """Whether their weights allow a link, and no earlier bucket has dealt with the pair."""
+        in_reach = other.total <= self.reach and self.total <= other.reach
+        return in_reach and self.earlier_buckets.isdisjoint(other.earlier_buckets)
+
 
+_Passes = Iterator[tuple[list[_Vector], _Vector]]
+_Pairs = Iterator[tuple[int, int, float]]
 
-def _verify_tiles(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare the passing rows of each tile with its held rows, which come first."""
+
+def _passes(batches: Iterator[pa.RecordBatch]) -> _Passes:
+    """Each passing row with the held rows of its tile, which come first."""
     current, held = None, []
     for batch in batches:
-        links = []
         rows = zip(*(column.to_pylist() for column in batch.columns))
-        for tile, is_held, root, shingles, weights, total, earlier in rows:
+        for tile, is_held, root, shingles, weights, total, reach, earlier in rows:
             if tile != current:
                 current, held = tile, []
             shingles, weights = np.frombuffer(shingles, np.uint64), np.frombuffer(weights)
-            vector = _Vector(root, shingles, weights, weights.sum(), total, frozenset(earlier))
+            vector = _Vector(root, shingles, weights, total, reach, frozenset(earlier))
             if is_held:
                 held.append(vector)
-                continue
-            joined = {root}
-            for other in held:
-                # A pair that shares an earlier bucket is verified there.
-                is_open = other.root not in joined and other.earlier_buckets.isdisjoint(earlier)
-                if is_open and other.is_like(vector, threshold):
-                    links.append((root, other.root))
+            else:
+                yield held, vector
+
+
+def _similarities(passes: _Passes) -> _Pairs:
+    for held, vector in passes:
+        for centre in held:
+            yield vector.root, centre.root, centre.similarity(vector)
+
+
+def _new_links(threshold: float, passes: _Passes) -> _Pairs:
+    """The similar pairs that join classes which their tile has not joined yet."""
+    for held, vector in passes:
+        joined = {vector.root}
+        for other in held:
+            if other.root not in joined and other.is_open_with(vector):
+                if (similarity := other.similarity(vector)) >= threshold:
+                    yield vector.root, other.root, similarity
                     joined.add(other.root)
-            if len(joined) > 1:
-                least = min(joined)
-                held = [one._replace(root=least) if one.root in joined else one for one in held]
-        ends = np.array(links, np.int64).reshape(-1, 2)
-        yield pa.record_batch({"a": ends[:, 0], "b": ends[:, 1]})
+        if len(joined) > 1:
+            least = min(joined)
+            held[:] = [one._replace(root=least) if one.root in joined else one for one in held]
+
+
+def _compared(
+    seats: DataFrame, vectors: DataFrame, compare: Callable[[_Passes], _Pairs]
+) -> DataFrame:
+    """``a, b, similarity`` as ``compare`` finds them, from ``tile, band, is_held, id, root``."""
 
+    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = compare(_passes(batches))
+        while some := list(islice(pairs, _PAIRS_PER_BATCH)):
+            yield pa.record_batch(list(map(pa.array, zip(*some))), ["a", "b", "similarity"])
 
-def _verified(seats: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
-    """Links between the roots of similar texts, from ``tile, band, is_held, id, root``."""
     earlier = F.slice("buckets", 1, F.col("band"))
     filled = seats.join(vectors, "id").select(
-        "tile", "is_held", "root", "shingles", "weights", "total", earlier
+        "tile", "is_held", "root", "shingles", "weights", "total", "reach", earlier
     )
     tiles = filled.repartition("tile").sortWithinPartitions("tile", F.desc("is_held"))
-    return store(tiles.mapInArrow(partial(_verify_tiles, threshold), "a long, b long"), "links")
+    return store(tiles.mapInArrow(in_batches, "a long, b long, similarity double"), "pairs")
+
+
+def _reach(threshold: float) -> Column:
+    """The most that a text can weigh and be similar to this one, if it has all that this shares."""
+    return (F.col("total") - F.col("private")) * (1 + 1 / threshold) - F.col("total")
+
+
+def _centre() -> Column:
+    return F.min(F.struct("private", "id"))
 
 
 def _against_centres(vectors: DataFrame) -> DataFrame:
     """Tiles that hold a bucket's centre while its other texts pass."""
     members = vectors.select("id", "private", F.explode("buckets").alias("bucket"))
-    centre = F.min(F.struct("private", "id"))
-    centred = with_group_totals(members, "bucket", ["id"], centre=centre, rows=F.count("*"))
+    centred = with_group_totals(members, "bucket", ["id"], centre=_centre(), rows=F.count("*"))
     others = centred.withColumn("centre", F.col("centre.id")).where("id != centre")
     pairs = others.groupBy("centre", "id").agg(F.ceil(F.max("rows") / _TILE_ROWS).alias("lanes"))
     seats = pairs.selectExpr(
@@ -218,45 +257,67 @@ def _against_centres(vectors: DataFrame) -> DataFrame:
     return seats.distinct().withColumns({"band": F.lit(0), "root": F.col("id")})
 
 
-def _mixed_buckets(members: DataFrame) -> DataFrame:
-    """The buckets with unverified pairs between classes, and how to tile them.
+def _in_mixed_buckets(members: DataFrame, to_centres: DataFrame) -> DataFrame:
+    """The members, but the centres, of the buckets that span several classes.
 
-    Such a pair has an end outside the bucket's ``major`` class. Those texts are held, in
-    ``blocks``, and all texts pass them, in ``lanes``.
+    Each gains its ``similarity`` to the centre, its ``cell`` and the bucket's ``major`` class. A
+    class that would fill a tile of a cell gets a cell to itself, which it need not challenge.
     """
     classes = members.groupBy("bucket", "root").agg(
-        F.count("*").alias("rows"), F.sum("bytes").alias("bytes")
+        F.count("*").alias("rows"), _centre().alias("centre")
     )
     buckets = classes.groupBy("bucket").agg(
+        F.count("*").alias("classes"),
         F.sum("rows").alias("rows"),
-        F.sum("bytes").alias("bytes"),
-        F.max(F.struct("rows", "bytes", "root")).alias("major"),
+        F.min("centre")["id"].alias("centre"),
+        F.max(F.struct("rows", "root"))["root"].alias("major"),
     )
-    minor_rows, minor_bytes = (F.col(name) - F.col("major")[name] for name in ("rows", "bytes"))
-    return buckets.where((minor_rows > 0) & (F.col("rows") > 2)).select(
-        "bucket",
-        F.col("major.root").alias("major"),
-        F.ceil(F.greatest(minor_rows / _TILE_ROWS, minor_bytes / _TILE_BYTES)).alias("blocks"),
-        F.ceil(F.col("rows") / _TILE_ROWS).alias("lanes"),
+    mixed = store(buckets.where("classes > 1 AND rows > 2"), "mixed")
+    measured = even_join(members, mixed, ["bucket"], ["id"]).join(to_centres, ["id", "centre"])
+    place = F.array(*(F.floor(x / _CELL_WIDTH) for x in (F.col("similarity"), F.log("total"))))
+    cell = F.xxhash64("bucket", F.when(F.col("rows") > _UNCUT_TILES * _TILE_ROWS, place))
+    placed = measured.withColumns({"cell": cell, "own_cell": F.xxhash64(cell, "root")})
+    counted = with_group_totals(store(placed, "cells"), "own_cell", ["id"], peers=F.count("*"))
+    return counted.select(
+        *("bucket", "band", "id", "root", "major", "bytes", "total", "reach", "similarity"),
+        F.expr(f"if(peers > {_TILE_ROWS}, own_cell, cell) AS cell"),
     )
 
 
-def _between_classes(members: DataFrame, mixed: DataFrame) -> DataFrame:
-    """One tile for each block and lane of each mixed bucket."""
-
-    def seats(is_held: bool, own: str, other: str) -> Column:
-        own_no = F.pmod(F.xxhash64("id"), own)
-
-        def seat(other_no: Column) -> Column:
-            tile = F.xxhash64("bucket", *((own_no, other_no) if is_held else (other_no, own_no)))
-            return F.struct(tile.alias("tile"), F.lit(is_held).alias("is_held"))
-
-        return F.transform(F.sequence(F.lit(0), F.col(other) - 1), seat)
-
-    passing, held = seats(False, "lanes", "blocks"), seats(True, "blocks", "lanes")
-    taken = F.when(F.col("root") == F.col("major"), passing).otherwise(F.concat(held, passing))
-    in_mixed = even_join(members, mixed, ["bucket"], ["id"])
-    return in_mixed.select("band", "id", "root", F.inline(taken))
+def _challengers(mixed: DataFrame, threshold: float) -> DataFrame:
+    """The texts outside their bucket's major class, once for each cell that may hold a partner."""
+    cells = mixed.groupBy("bucket", "cell").agg(
+        F.ceil(F.count("*") / _TILE_ROWS).alias("lanes"),
+        (F.min("similarity") - (1 - threshold)).alias("low"),
+        (F.max("similarity") + (1 - threshold)).alias("high"),
+        F.min("total").alias("least_total"),
+        F.max("reach").alias("most_reach"),
+        F.when(F.min("root") == F.max("root"), F.min("root")).alias("only_root"),
+    )
+    minor = mixed.where("root != major").drop("cell")
+    may_match = """
+        root IS DISTINCT FROM only_root AND similarity BETWEEN low AND high
+        AND least_total <= reach AND total <= most_reach"""
+    facing = even_join(minor, cells, ["bucket"], ["id"]).where(may_match)
+    return facing.select("cell", "lanes", "band", "id", "root", "bytes")
+
+
+def _between_classes(mixed: DataFrame, threshold: float) -> DataFrame:
+    """Tiles that hold a cell's challengers, in ``blocks``, while its texts pass, in ``lanes``."""
+    challengers = store(_challengers(mixed, threshold), "challengers")
+    blocks = F.ceil(F.greatest(F.count("*") / _TILE_ROWS, F.sum("bytes") / _TILE_BYTES))
+    grids = challengers.groupBy("cell").agg(blocks.alias("blocks"), F.max("lanes").alias("lanes"))
+    held, passing = (
+        rows.select("cell", "band", "id", "root", F.lit(rows is challengers).alias("is_held"))
+        for rows in (challengers, mixed)
+    )
+    seats = even_join(held.union(passing), grids, ["cell"], ["id"]).selectExpr(
+        "*",
+        "pmod(xxhash64(id), if(is_held, blocks, lanes)) AS own",
+        "explode(sequence(0, if(is_held, lanes, blocks) - 1)) AS other",
+    )
+    tile = F.expr("if(is_held, xxhash64(cell, own, other), xxhash64(cell, other, own))")
+    return seats.select(tile.alias("tile"), "band", "is_held", "id", "root")
 
 
 def _roots(docs: DataFrame, settings: MinHashSettings) -> DataFrame:
@@ -267,18 +328,22 @@ def _roots(docs: DataFrame, settings: MinHashSettings) -> DataFrame:
     texts = prints.groupBy("fingerprint").agg(
         F.min("doc_id").alias("first"), F.count("*").alias("copies"), F.max("bytes").alias("bytes")
     )
+    threshold = _SLACK * settings.threshold
     vectors = store(_vectors(docs, texts, settings), "vectors")
+    vectors = vectors.withColumn("reach", _reach(threshold))
 
-    first_links = _verified(_against_centres(vectors), vectors, settings.threshold)
+    measured = _compared(_against_centres(vectors), vectors, _similarities)
+    first_links = measured.where(F.col("similarity") >= threshold).select("a", "b")
     roots = connected_components(first_links).toDF("id", "root")
 
     size = (2 * F.octet_length("shingles").cast("long")).alias("bytes")
     classed = vectors.join(roots, "id", "left").select(
-        "id", F.coalesce("root", "id").alias("root"), size, "buckets"
+        "id", F.coalesce("root", "id").alias("root"), size, "total", "private", "reach", "buckets"
     )
     members = store(classed, "classes").select("*", F.posexplode("buckets").alias("band", "bucket"))
-    mixed = store(_mixed_buckets(members), "mixed")
-    more_links = _verified(_between_classes(members, mixed), vectors, settings.threshold)
+    mixed = _in_mixed_buckets(members.drop("buckets"), measured.toDF("id", "centre", "similarity"))
+    seats = _between_classes(store(mixed, "members"), threshold)
+    more_links = _compared(seats, vectors, partial(_new_links, threshold)).select("a", "b")
 
     copies = with_group_totals(prints, "fingerprint", ["doc_id"], first=F.min("doc_id"))
     links = roots.union(more_links).union(copies.select("doc_id", "first"))

@@ -90,6 +90,24 @@ def test_a_crowd_around_the_threshold_loses_no_link(spark, monkeypatch):
     assert 410 < len(set(expected.values())) < 510
 
 
+def test_unlike_groups_that_share_buckets_are_not_compared(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "_TILE_ROWS", 2)
+    between_classes, counted = minhash._between_classes, {}
+
+    def counting(mixed, threshold):
+        seats = between_classes(mixed, threshold)
+        counted.update(members=mixed.count(), seats=seats.count())
+        return seats
+
+    monkeypatch.setattr(minhash, "_between_classes", counting)
+    common = prose(1, 320)
+    texts = [f"{common} {prose(group, 50)} copy{n}" for group in (2, 3) for n in range(60)]
+    found = minhash.near_duplicate_classes(documents(spark, enumerate(texts))).collect()
+    assert Counter(row.class_id for row in found) == {0: 60, 60: 60}
+    # Tiling one shared bucket in full would take over 7,000 seats.
+    assert counted["members"] > 100 and counted["seats"] < 100
+
+
 def test_odd_rows(spark):
     long, text = prose(1, 150_000), prose(2, 40)
     rows = [(1, None), (2, None), (3, ""), (4, ""), (5, "?!"), (6, "Two words"), (7, "two, WORDS")]
