@@ -4,14 +4,17 @@ All pages of a host are aligned into one wrapper (see :mod:`funnelscope.llm.wrap
 where the host's pages differ and by how much text. A page is then aligned with its host's wrapper,
 and the blocks in the slots of the main region are its text.
 
+A host too varied for one wrapper gets several. All pages of a *layout*, those with the same paths
+of elements outside furniture, are in the same wrapper, and are extracted with it.
+
 Inference shuffles only the pages' skeletons. The pages themselves are shuffled only if the wrappers
 are too many to broadcast. Both shuffles deal a large host over many tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Iterable, Iterator
+from functools import lru_cache, partial
 from itertools import groupby, islice
 from operator import itemgetter
 from typing import NamedTuple
@@ -20,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelscope.llm.frames import packed, store, unpacked
+from funnelscope.llm.frames import packed, store, store_result, unpacked
 from funnelscope.llm.html_pages import read_page
 from funnelscope.llm.wrappers import (
     ARTICLE,
@@ -37,11 +40,13 @@ from funnelscope.llm.wrappers import (
     dump_wrapper,
     generalise,
     load_wrapper,
+    paths_of,
+    without_furniture,
 )
-from funnelscope.operators.skew import SLICE, HotKeys, even_join
+from funnelscope.operators.skew import SLICE, HotKeys, even_join, rows_among
 
-# A host's wrapper takes on no new structure beyond this size. No text is lost by that: each page's
-# own structure is added to the wrapper when the page is extracted.
+# A host whose wrapper would pass this size gets several, each at most this much larger than its
+# largest layout. The size decides which wrapper counts a page, never whether one does.
 MAX_WRAPPER_TERMS = 2_000
 
 MAX_BROADCAST_BYTES = 32 << 20
@@ -57,48 +62,154 @@ def host_of(url: str = "url") -> Column:
     return F.coalesce(F.lower(host), F.lit(""))
 
 
+def _skeleton(html: str | None) -> Term:
+    page = without_furniture(read_page(html)[0])
+    return condensed(page) if page.size() > MAX_WRAPPER_TERMS else page
+
+
 def _skeletons(pages: pa.Array) -> pa.Array:
-    def skeleton(html: pa.Scalar) -> str:
-        page, _ = read_page(html.as_py())
-        if page.size() > MAX_WRAPPER_TERMS:
-            page = condensed(page)
-        return dump_wrapper(page)
+    return pa.array((dump_wrapper(_skeleton(html.as_py())) for html in pages), pa.string())
+
+
+def _page_paths(pages: pa.Array) -> pa.Array:
+    return pa.array((paths_of(_skeleton(html.as_py())) for html in pages), pa.list_(pa.int64()))
 
-    return pa.array(map(skeleton, pages), pa.string())
 
+def _wrapper_paths(wrappers: pa.Array) -> pa.Array:
+    paths = (paths_of(load_wrapper(text.as_py())) for text in wrappers)
+    return pa.array(paths, pa.list_(pa.int64()))
 
-def _merge_by_host(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Align wrappers that are sorted by host, holding one host's at a time."""
 
-    def merged(rows: Iterator[tuple[str, str]]) -> str:
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (row for batch in batches for row in batch.to_pylist())
+
+
+def _merge_groups(
+    batches: Iterator[pa.RecordBatch], limit: int | None
+) -> Iterator[pa.RecordBatch]:
+    """Align wrappers that are sorted by group, holding one group's at a time."""
+
+    def merged(rows: Iterable[dict]) -> str | None:
         wrapper = None
-        for _, text in rows:
-            wider = generalise(wrapper, load_wrapper(text)) if wrapper else load_wrapper(text)
-            wrapper = wider if wider.size() <= MAX_WRAPPER_TERMS else wrapper
-        return dump_wrapper(wrapper or read_page("")[0])
-
-    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-    hosts = ({"host": host, "wrapper": merged(own)} for host, own in groupby(rows, itemgetter(0)))
-    while some := list(islice(hosts, _ROWS_PER_BATCH)):
+        for row in rows:
+            if row["wrapper"] is None:
+                return None
+            own = load_wrapper(row["wrapper"])
+            wrapper = generalise(wrapper, own) if wrapper else own
+            if limit is not None and wrapper.size() > limit:
+                return None
+        return dump_wrapper(wrapper)
+
+    schema = pa.schema({"group": pa.string(), "wrapper": pa.string()})
+    groups = groupby(_rows(batches), itemgetter("group"))
+    results = ({"group": group, "wrapper": merged(rows)} for group, rows in groups)
+    while some := list(islice(results, _ROWS_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(some, schema)
+
+
+def _merge(skeletons: DataFrame, key: Column, limit: int | None = None) -> DataFrame:
+    """``key, wrapper``: all skeletons of each key aligned, or null if that passes ``limit``."""
+
+    def merge(wrappers: DataFrame, group: Column) -> DataFrame:
+        labelled = wrappers.select(group.alias("group"), "wrapper").repartition("group")
+        ordered = labelled.sortWithinPartitions("group", F.xxhash64("wrapper"))
+        align = partial(_merge_groups, limit=limit)
+        merged = ordered.mapInArrow(align, "group string, wrapper string")
+        return merged.select(F.substring_index("group", "/", 1).alias("key"), "wrapper")
+
+    keyed = skeletons.select(key.alias("key"), "wrapper")
+    dealt = HotKeys.of(keyed, ["key"]).deal(keyed, ["wrapper"])
+    return merge(merge(dealt, F.concat_ws("/", "key", SLICE)), F.col("key"))
+
+
+def _pool_layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Align the sorted layouts of each slice, going on in a further wrapper when one is full."""
+
+    def pools(rows: Iterable[dict]) -> Iterator[tuple[Term, list[int]]]:
+        wrapper, layouts, largest = None, [], 0
+        for row in rows:
+            own = load_wrapper(row["wrapper"])
+            wider, largest = generalise(wrapper, own) if wrapper else own, max(largest, own.size())
+            if wider.size() > largest + MAX_WRAPPER_TERMS:
+                yield wrapper, layouts
+                wider, layouts, largest = own, [], own.size()
+            wrapper = wider
+            layouts.append(row["layout"])
+        yield wrapper, layouts
+
+    results = (
+        {"host": host, "wrapper": dump_wrapper(wrapper), "layouts": layouts, "pages": wrapper.count}
+        for (host, _), rows in groupby(_rows(batches), itemgetter("host", SLICE))
+        for wrapper, layouts in pools(rows)
+    )
+    while some := list(islice(results, _ROWS_PER_BATCH)):
         yield pa.RecordBatch.from_pylist(some)
 
 
+def _layout_wrappers(skeletons: DataFrame) -> DataFrame:
+    """``host, layout, wrapper, shared``, the last being the paths that several pages have."""
+    paths = F.arrow_udf(_wrapper_paths, "array<long>")("wrapper")
+    laid_out = skeletons.withColumn("paths", paths).withColumn("layout", F.xxhash64("paths"))
+    laid_out = store(laid_out, "layouts")
+    uses = laid_out.select("host", "layout", F.explode("paths").alias("path"))
+    users = uses.groupBy("host", "path").agg(
+        F.count("*").alias("pages"), F.min("layout").alias("layout")
+    )
+    lone = users.where(F.col("pages") == 1).groupBy("host", "layout")
+    merged = _merge(laid_out, F.concat_ws(":", "host", "layout")).select(
+        F.substring_index("key", ":", 1).alias("host"),
+        F.substring_index("key", ":", -1).cast("long").alias("layout"),
+        "wrapper",
+    )
+    marked = merged.join(lone.agg(F.collect_list("path").alias("lone")), ["host", "layout"], "left")
+    shared = F.array_except(paths, F.coalesce("lone", F.array()))
+    return marked.select("host", "layout", "wrapper", shared.alias("shared"))
+
+
+def _several_wrappers(skeletons: DataFrame) -> DataFrame:
+    """The wrappers of varied hosts. Like layouts are pooled, so rare ones learn from others."""
+    layouts = store(_layout_wrappers(skeletons), "layout-wrappers")
+    # Layouts that differ only in what single pages have share a slice, unless they fill several.
+    kin = HotKeys.of(layouts, ["host", "shared"]).deal(layouts, ["layout"])
+    kin = kin.withColumnRenamed(SLICE, "kin_slice")
+    dealt = HotKeys.of(layouts, ["host"]).deal(kin, ["shared", "kin_slice"])
+    sliced = dealt.repartition("host", SLICE)
+    ordered = sliced.sortWithinPartitions("host", SLICE, "shared", "layout")
+    schema = "host string, wrapper string, layouts array<long>, pages long"
+    pools = store(ordered.mapInArrow(_pool_layouts, schema), "pooled-wrappers")
+
+    rank = F.struct("pages", F.get("layouts", 0).alias("first"))
+    ranked = pools.join(pools.groupBy("host").agg(F.max(rank).alias("top")), "host")
+    listed = F.when(rank != F.col("top"), F.col("layouts"))
+    return ranked.select("host", "wrapper", listed.alias("layouts"))
+
+
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """``host, wrapper``: each host's wrapper as JSON. Equal pages count once.
+    """``host, wrapper, layouts``: each host's wrappers as JSON. Equal pages count once.
+
+    Every page is counted in exactly one wrapper. ``layouts`` lists those that a wrapper is for. It
+    is null in the wrapper with most of the host's pages, which is for all others, new ones too.
 
     Pages are aligned in an order that depends only on their content, so reruns agree.
     """
 
-    def merge(wrappers: DataFrame, *keys: str) -> DataFrame:
-        labelled = wrappers.select(F.concat_ws("/", *keys).alias("host"), "wrapper")
-        ordered = labelled.repartition("host").sortWithinPartitions("host", F.xxhash64("wrapper"))
-        merged = ordered.mapInArrow(_merge_by_host, "host string, wrapper string")
-        return merged.withColumn("host", F.substring_index("host", "/", 1))
+    def build() -> DataFrame:
+        skeleton = F.arrow_udf(_skeletons, "string")("html")
+        skeletons = pages.select(host_of().alias("host"), skeleton.alias("wrapper")).distinct()
+        skeletons = store(skeletons, "skeletons")
+        whole = _merge(skeletons, F.col("host"), MAX_WRAPPER_TERMS).withColumnRenamed("key", "host")
+        whole = store(whole, "host-wrappers")
+        single = whole.where(F.isnotnull("wrapper")).withColumn("layouts", _any_layout())
+        varied = whole.where(F.isnull("wrapper")).select("host")
+        if varied.isEmpty():
+            return single
+        return single.unionByName(_several_wrappers(rows_among(skeletons, varied, ["wrapper"])))
+
+    return store_result(pages.sparkSession, "wrappers", build)
+
 
-    skeleton = F.arrow_udf(_skeletons, "string")("html")
-    skeletons = pages.select(host_of().alias("host"), skeleton.alias("wrapper")).distinct()
-    large_hosts = HotKeys.of(pages.select(host_of().alias("host")), ["host"])
-    return merge(merge(large_hosts.deal(skeletons, ["wrapper"]), "host", SLICE), "host")
+def _any_layout() -> Column:
+    return F.lit(None).cast("array<long>")
 
 
 class _Part(NamedTuple):
@@ -205,6 +316,27 @@ def _extract(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]
         yield pa.array(texts, pa.string())
 
 
+def _look_up(hosted: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
+    """Add the columns of a table with one row per key, shuffling the pages only if it is large."""
+    size = table.agg(F.sum(F.octet_length(F.concat_ws("", *table.columns)))).first()[0] or 0
+    if size <= MAX_BROADCAST_BYTES:
+        return hosted.join(F.broadcast(table), list(keys), "left")
+    return even_join(hosted, table, keys, ["row.url", "row.html"], "left")
+
+
+def _with_wrapper(hosted: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """Add each page's ``wrapper``. A page is read for its layout only if its host has several."""
+    named = wrappers.withColumn("pool", F.coalesce(F.get("layouts", 0), F.lit(0)))
+    routes = named.select("host", "pool", F.explode("layouts").alias("layout"))
+    if routes.isEmpty():
+        return _look_up(hosted, wrappers.select("host", "wrapper"), "host")
+    varied = routes.select("host", F.lit(True).alias("is_varied")).distinct()
+    paths = F.arrow_udf(_page_paths, "array<long>")(F.when(F.col("is_varied"), F.col("row.html")))
+    laid_out = _look_up(hosted, varied, "host").withColumn("layout", F.xxhash64(paths))
+    routed = _look_up(laid_out, routes, "host", "layout").fillna(0, "pool")
+    return _look_up(routed, named.select("host", "pool", "wrapper"), "host", "pool")
+
+
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
     """Add ``text``: the blocks of each page's article in page order, joined by blank lines.
 
@@ -216,13 +348,11 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
         wrappers: An earlier result of :func:`infer_wrappers`; by default that of these pages. A
             page of an unknown host is judged by its own structure.
     """
-    wrappers = infer_wrappers(pages) if wrappers is None else wrappers.select("host", "wrapper")
-    wrappers = store(wrappers, "wrappers")
-    size = wrappers.agg(F.sum(F.octet_length(F.concat("host", "wrapper")))).first()[0] or 0
-    hosted = packed(pages, host=host_of())
-    if size <= MAX_BROADCAST_BYTES:
-        joined = hosted.join(F.broadcast(wrappers), "host", "left")
+    if wrappers is None:
+        wrappers = infer_wrappers(pages)
     else:
-        joined = even_join(hosted, wrappers, ["host"], ["row.url", "row.html"], "left")
+        layouts = F.col("layouts") if "layouts" in wrappers.columns else _any_layout()
+        wrappers = store(wrappers.select("host", "wrapper", layouts.alias("layouts")), "wrappers")
+    joined = _with_wrapper(packed(pages, host=host_of()), wrappers)
     text = F.arrow_udf(_extract, "string")("row.html", "wrapper")
     return unpacked(joined.withColumn("text", text), "text")

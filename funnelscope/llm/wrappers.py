@@ -14,7 +14,9 @@ they have matched, which later tells content from template.
 from __future__ import annotations
 
 import json
+import zlib
 from collections.abc import Iterable, Sequence
+from hashlib import blake2b
 from itertools import groupby, pairwise
 from typing import NamedTuple
 
@@ -106,6 +108,28 @@ def condensed(term: Term) -> Term:
     return term._replace(body=tuple(_roll_up(body, {key: frozenset([key]) for key in repeated})))
 
 
+def without_furniture(term: Term) -> Term:
+    """A page with only a checksum inside its furniture, which keeps unequal pages apart."""
+    if term.kind == FURNITURE:
+        checksum = zlib.crc32(dump_wrapper(term).encode())
+        return term._replace(body=(Term(TEXT, TEXT, constant=checksum),))
+    return term._replace(body=tuple(map(without_furniture, term.body))) if term.body else term
+
+
+def paths_of(wrapper: Term) -> list[int]:
+    """Sorted 64-bit hashes of the chains of keys that lead to each term. Repeats add none."""
+    found: set[bytes] = set()
+
+    def visit(term: Term, above: bytes) -> None:
+        path = blake2b(above + term.key.encode(), digest_size=8).digest()
+        found.add(path)
+        for inner in _flatten(term.body):
+            visit(inner, path)
+
+    visit(wrapper, b"")
+    return sorted(int.from_bytes(path, "big", signed=True) for path in found)
+
+
 def _align(left: Sequence[Term], right: Sequence[Term]) -> tuple[Term, ...]:
     if _keys(left) == _keys(right):
         return tuple(map(generalise, left, right))

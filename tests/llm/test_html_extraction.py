@@ -126,6 +126,64 @@ def test_the_wrapper_finds_content_that_no_markup_names(spark, monkeypatch, broa
     assert {row.page_id: row.text for row in found} == {1: unmarked_story(500), 2: BODY}
 
 
+def name_of(number: int) -> str:
+    return "x" + "".join(chr(ord("a") + int(digit)) for digit in str(number))
+
+
+def page_in_layout(number: int, layout: int, boxes: int) -> str:
+    """An unmarked page in a frame of its layout, with fixed boxes of two terms each."""
+    fixed = "".join(f"<div class={name_of(n)}>{n}</div>" for n in range(boxes))
+    return f"<div class={name_of(layout)}>{unmarked_page(number)}{fixed}</div>"
+
+
+def checked_wrappers(spark, sources: list[str]):
+    """The wrappers of one host, which must count every page and find every story."""
+    rows = pages(spark, [(n, f"//varied.example/{n}", page) for n, page in enumerate(sources)])
+    wrappers = infer_wrappers(rows)
+    assert sum(load_wrapper(row.wrapper).count for row in wrappers.collect()) == len(sources)
+    found = {row.page_id: row.text for row in extract_main_text(rows, wrappers).collect()}
+    assert found == {n: unmarked_story(n) for n in range(len(sources))}
+    return wrappers
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_a_large_host_of_many_layouts_learns_from_every_page(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(html_extraction, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    wrappers = checked_wrappers(spark, [page_in_layout(n, n % 60, 40) for n in range(600)])
+    loaded = [load_wrapper(row.wrapper) for row in wrappers.collect()]
+    assert [frame.count for wrapper in loaded for frame in wrapper.body] == [10] * 60
+    assert max(wrapper.size() for wrapper in loaded) < html_extraction.MAX_WRAPPER_TERMS + 100
+
+    later = [(n, "//varied.example", page_in_layout(n, n % 60, 40)) for n in range(600, 660)]
+    found = extract_main_text(pages(spark, [*later, (0, "//new.example", BODY)]), wrappers)
+    stories = {n: unmarked_story(n) for n in range(600, 660)}
+    assert {row.page_id: row.text for row in found.collect()} == {**stories, 0: BODY}
+
+
+def test_pages_that_each_outgrow_a_wrapper_learn_from_one_another(spark):
+    sources = [page_in_layout(n, 0, 1_100 + n) for n in range(9)]
+    # The last box of the last page is on no other, so it is not part of the template.
+    texts = [*map(unmarked_story, range(8)), f"{unmarked_story(8)}\n\n1107"]
+    whole = wrapper_of(*sources)
+    assert [main_text(source, whole) for source in sources] == texts
+    rows = pages(spark, [(n, "//large.example", page) for n, page in enumerate(sources)])
+    assert [row.text for row in sorted(extract_main_text(rows).collect())] == texts
+
+
+def test_pages_with_boxes_of_their_own_still_share_their_template(spark):
+    def links(number: int) -> str:
+        names = map(name_of, range(100 * number + 100, 100 * number + 110))
+        return "".join(f"<div class={name}><a href=/>{name}</a></div>" for name in names)
+
+    checked_wrappers(spark, [unmarked_page(n) + links(n) for n in range(300)])
+
+
+def test_furniture_takes_no_room_in_a_wrapper(spark):
+    menus = [f"<nav>{page_in_layout(n, n, 1_100)}</nav>" for n in range(9)]
+    wrappers = checked_wrappers(spark, [menu + unmarked_page(n) for n, menu in enumerate(menus)])
+    assert [load_wrapper(row.wrapper).size() < 20 for row in wrappers.collect()] == [True]
+
+
 def test_the_sample_gives_its_articles(spark, data_root):
     def article(page: str) -> str:
         blocks = re.split(r"</?(?:p|h1)>", re.search(r"(?s)<article>(.*)</article>", page)[1])
