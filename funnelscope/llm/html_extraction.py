@@ -344,6 +344,9 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     are left out. Null or empty HTML gives an empty text; pages of any length are read whole. Pages
     without a host in their address count as one host. Every row gives one row, repeated or not.
 
+    Links, hidden elements and furniture are recognised at any depth. Only the structure that pages
+    are aligned by is flattened: plain boxes from 50 levels, and other elements from 80.
+
     Args:
         wrappers: An earlier result of :func:`infer_wrappers`; by default that of these pages. A
             page of an unknown host is judged by its own structure.

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Container
+from collections import defaultdict
+from collections.abc import Collection
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -20,7 +21,8 @@ from funnelscope.llm.wrappers import (
     Term,
 )
 
-# Plain elements below the first depth, and all below the second, only separate blocks.
+# These bound how deep terms nest, not what is read. Plain boxes below the first depth only separate
+# blocks. So do, below the second, elements other than furniture inside one of their own kind there.
 _MAX_PLAIN_DEPTH, _MAX_DEPTH = 50, 80
 
 # A comment, an element of raw text with its content, a tag, or a declaration.
@@ -80,7 +82,11 @@ _CONTENT_WORDS = frozenset("article content entry main post story".split())
 class _Open:
     """An element whose end has not been read. Inline and unread elements have no ``kind``.
 
-    ``flattened`` counts, by tag, the open elements inside it that lie too deep to be kept.
+    Attributes:
+        is_term: Whether it becomes a term. If not, it shares the ``body`` of its parent.
+        depth: How many terms are open, its own and the page's included.
+        deep_kinds: The kinds of those that lie below ``_MAX_DEPTH``.
+        beside: The body that the furniture among them goes to, however it is nested.
     """
 
     tag: str
@@ -89,7 +95,28 @@ class _Open:
     body: list[Term] = field(default_factory=list)
     is_unread: bool = False
     is_link: bool = False
-    flattened: dict[str, int] = field(default_factory=dict)
+    is_in_content: bool = False
+    depth: int = 1
+    deep_kinds: tuple[str, ...] = ()
+    beside: list[Term] | None = None
+    is_term: bool = False
+
+    def child(self, tag: str) -> _Open:
+        """An element inside this one, which inherits its roles."""
+        roles = (self.is_unread, self.is_link, self.is_in_content)
+        return _Open(tag, None, "", self.body, *roles, self.depth, self.deep_kinds, self.beside)
+
+    def has_room_for(self, kind: str) -> bool:
+        if kind == BOX:
+            return self.depth < _MAX_PLAIN_DEPTH
+        return kind == FURNITURE or kind not in self.deep_kinds
+
+    def begin_term(self, key: str) -> None:
+        if self.depth >= _MAX_DEPTH and self.kind not in self.deep_kinds:
+            self.deep_kinds += (self.kind,)
+            if self.kind == FURNITURE:
+                self.beside = self.body
+        self.key, self.body, self.depth, self.is_term = key, [], self.depth + 1, True
 
 
 def read_page(html: str | None) -> tuple[Term, list[str]]:
@@ -117,6 +144,8 @@ class _PageReader:
     def __init__(self) -> None:
         self.blocks: list[str] = []
         self._open = [_Open("", BOX, "page")]
+        # Where in ``_open`` each tag is, so that no search grows with the depth.
+        self._places: dict[str, list[int]] = defaultdict(list)
         self._pieces: list[str] = []
         self._linked = 0
         self._follows_break = False
@@ -139,11 +168,7 @@ class _PageReader:
             self._enter(tag, attributes)
 
     def end(self, tag: str) -> None:
-        if (flattened := self._open[-1].flattened).get(tag):
-            flattened[tag] -= 1
-            if tag in _KIND_OF_TAG:
-                self._end_block()
-        elif tag in _KIND_OF_TAG:
+        if tag in _KIND_OF_TAG:
             if not self._close(_HEADINGS if tag in _HEADINGS else (tag,)):
                 self._end_block()
         elif tag in _UNREAD_TAGS:
@@ -158,25 +183,24 @@ class _PageReader:
 
     def _enter(self, tag: str, attributes: str) -> None:
         words, is_hidden = _hints(attributes) if attributes else ((), False)
-        kind, parent = _KIND_OF_TAG.get(tag), self._open[-1]
+        kind, opened = _KIND_OF_TAG.get(tag), self._open[-1].child(tag)
         is_furniture = not _FURNITURE_WORDS.isdisjoint(words)
-        is_unread = parent.is_unread or is_hidden or tag in _UNREAD_TAGS
-        if kind and not is_unread:
+        opened.is_unread |= is_hidden or tag in _UNREAD_TAGS
+        if kind and not opened.is_unread:
             self._end_block()
             if is_furniture and tag not in _NEVER_FURNITURE:
                 kind = FURNITURE
             elif kind == BOX and not _CONTENT_WORDS.isdisjoint(words):
                 kind = MAIN
-            opened = _Open(tag, kind, ".".join([tag, *words])[:80], is_link=parent.is_link)
-        else:
-            is_unread |= is_furniture and not any(outer.tag == "pre" for outer in self._open)
-            is_link = parent.is_link or (tag == "a" and "href" in attributes.lower())
-            opened = _Open(tag, None, "", parent.body, is_unread, is_link)
-        is_plain = kind in (BOX, None) and not is_unread
-        if len(self._open) < (_MAX_PLAIN_DEPTH if is_plain else _MAX_DEPTH):
-            self._open.append(opened)
+            opened.kind = kind
+            opened.is_in_content |= kind in (ARTICLE, MAIN)
+            if opened.has_room_for(kind):
+                opened.begin_term(".".join([tag, *words])[:80])
         else:
-            parent.flattened[tag] = parent.flattened.get(tag, 0) + 1
+            opened.is_unread |= is_furniture and not self._places["pre"]
+            opened.is_link |= tag == "a" and "href" in attributes.lower()
+        self._places[tag].append(len(self._open))
+        self._open.append(opened)
 
     def _add_break(self, tag: str) -> None:
         if not self._open[-1].is_unread:
@@ -190,33 +214,38 @@ class _PageReader:
         if tag in _IMPLIED_ENDS:
             self._close(*_IMPLIED_ENDS[tag])
 
-    def _close(self, tags: Container[str], shields: Container[str] = ()) -> bool:
+    def _close(self, tags: Collection[str], shields: Collection[str] = ()) -> bool:
         """End the innermost open element of ``tags``, unless one of ``shields`` is inside it."""
-        for depth in range(len(self._open) - 1, 0, -1):
-            if self._open[depth].tag in tags:
-                self._close_from(depth)
-                return True
-            if self._open[depth].tag in shields:
-                break
-        return False
-
-    def _close_from(self, depth: int) -> None:
-        while len(self._open) > depth:
+        place = len(self._open) - 1
+        if self._open[place].tag not in tags:
+            place = self._innermost(tags)
+            if not place or self._innermost(shields) > place:
+                return False
+        self._close_from(place)
+        return True
+
+    def _innermost(self, tags: Collection[str]) -> int:
+        return max([places[-1] for places in map(self._places.get, tags) if places], default=0)
+
+    def _close_from(self, place: int) -> None:
+        while len(self._open) > place:
             if self._open[-1].kind:
                 self._end_block()
-            closed = self._open.pop()
-            if closed.kind and closed.body:
+            closed, parent = self._open.pop(), self._open[-1]
+            self._places[closed.tag].pop()
+            if closed.is_term and closed.body:
                 # A box without a name is known by how it begins.
                 is_bare = closed.kind == BOX and closed.key == closed.tag
                 detail = closed.body[0].key[:40] if is_bare else closed.kind[0]
                 term = Term(closed.kind, f"{closed.key}>{detail}", tuple(closed.body))
-                self._open[-1].body.extend(self._without_article_header(term))
+                for kept in self._without_article_header(term):
+                    is_too_deep = kept.kind == FURNITURE and parent.beside is not None
+                    (parent.beside if is_too_deep else parent.body).append(kept)
 
     def _without_article_header(self, term: Term) -> list[Term]:
         """Lift the headline out of an article's own header."""
-        if term.kind == FURNITURE and "header" in term.key:
-            if any(outer.kind in (ARTICLE, MAIN) for outer in self._open):
-                return [inner for inner in term.body if inner.tag in _HEADINGS] or [term]
+        if term.kind == FURNITURE and "header" in term.key and self._open[-1].is_in_content:
+            return [inner for inner in term.body if inner.tag in _HEADINGS] or [term]
         return [term]
 
     def _end_block(self) -> None:

@@ -99,6 +99,28 @@ def test_deep_nesting_hides_no_furniture_and_ends_no_element_early():
     assert main_text(sidebar + deep.format(f"<nav>Home</nav><a name=top><p>{BODY}")) == BODY
 
 
+@pytest.mark.parametrize("depth", [1, 60, 79, 100, 3_000])
+@pytest.mark.parametrize("opener", ["<div>", "<span>", "<div class=post>", "<ul><li>"])
+def test_links_hidden_elements_and_furniture_are_known_at_any_depth(opener, depth):
+    extras = (
+        "<ul><li><a href=/n>Next story</a></ul><nav>Home</nav><form>Join</form>"
+        "<aside><header><h3>More</h3></header><nav>Up</nav>Tips</aside><div class=ad>Buy</div>"
+        "<noscript><p>Enable</p></noscript><div hidden><div>No</div>Nor this</div>"
+    )
+    story = f"<header><h1>Title</h1></header>{extras}<p>{BODY}<span class=share>Share</span>"
+    assert main_text(f"<article>{opener * depth}{story}") == f"Title\n\n{BODY}"
+
+
+def test_a_deep_form_still_frames_its_story():
+    framed = f"<form><h1>Title</h1><div class=ad>Buy</div><p>{BODY}</form>"
+    assert main_text("<div class=post>" * 200 + framed) == f"Title\n\n{BODY}"
+
+
+def test_endless_nesting_of_every_kind_can_be_aligned():
+    page = f"<p>{BODY}</p>" + "<main><article><blockquote><ul><li><nav><div>Menu" * 2_000
+    assert main_text(page, wrapper_of(page, page + "<p>More")) == BODY
+
+
 def test_a_story_is_told_from_longer_comments_under_meaningless_names():
     story = [prose(n, 12) for n in range(3)]
     comments = "".join(f"<div><div>reader {n}</div><p>{prose(n, 40)}</div>" for n in range(4))
