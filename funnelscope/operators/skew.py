@@ -62,6 +62,13 @@ class HotKeys:
         own = (F.pmod(F.xxhash64(*spread_by), SLICE) + 1).cast("int")
         return self._with_slice_count(rows).withColumn(SLICE, F.coalesce(own, F.lit(0)))
 
+    def copy(self, per_key: DataFrame) -> DataFrame:
+        """Repeat each row in every ``SLICE`` of its key."""
+        if not self.slices.num_rows:
+            return per_key.withColumn(SLICE, F.lit(0))
+        every = F.coalesce(F.sequence(F.lit(1), SLICE), F.array(F.lit(0)))
+        return self._with_slice_count(per_key).withColumn(SLICE, F.explode(every))
+
     def join(
         self,
         rows: DataFrame,
@@ -72,11 +79,9 @@ class HotKeys:
         """An inner or left (outer, semi, anti) join with a table that has few rows per key."""
         if not self.slices.num_rows:
             return rows.join(per_key, list(self.keys), how)
-        every = F.coalesce(F.sequence(F.lit(1), SLICE), F.array(F.lit(0)))
-        copied = self._with_slice_count(per_key).withColumn(SLICE, F.explode(every))
         # Spark's estimate of the size overlooks the copies, so it must not choose to broadcast.
-        dealt = self.deal(rows, spread_by)
-        return dealt.join(copied.hint("merge"), [*self.keys, SLICE], how).drop(SLICE)
+        copied = self.copy(per_key).hint("merge")
+        return self.deal(rows, spread_by).join(copied, [*self.keys, SLICE], how).drop(SLICE)
 
     def _with_slice_count(self, rows: DataFrame) -> DataFrame:
         known = F.broadcast(rows.sparkSession.createDataFrame(self.slices))
