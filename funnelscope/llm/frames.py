@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -41,6 +41,15 @@ def store_result(spark: SparkSession, purpose: str, build: Callable[[], DataFram
     return spark.read.schema(rows.schema).parquet(table.pattern)
 
 
+def store_parts(spark: SparkSession, purpose: str, parts: Iterable[DataFrame]) -> DataFrame:
+    """Store one or more like tables as one, in turn, so that their shuffles never add up."""
+    table = scratch_folder(spark, purpose) / "table"
+    with _freeing_shuffles(spark):
+        for part in parts:
+            part.write.mode("append").parquet(table.uri)
+    return spark.read.parquet(table.pattern)
+
+
 def packed(rows: DataFrame, **columns: Column) -> DataFrame:
     """Working columns beside one struct ``row`` of the input, where no name can clash with them."""
     working = (column.alias(name) for name, column in columns.items())

@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 
 from funnelscope.llm.decontamination import find_contamination
 from funnelscope.llm.embedding_dedup import near_duplicate_vectors
+from funnelscope.llm.hard_negatives import mine_hard_negatives
 from funnelscope.llm.html_extraction import extract_main_text
 from funnelscope.llm.language_id import identify_language, train_network
 from funnelscope.llm.mixing import Mix, Source
+from funnelscope.llm.periodic_runs import collapse_runs
 from funnelscope.llm.pii import RECOGNIZERS, find_personal_data
+from funnelscope.llm.secret_scan import FIXED_KINDS, find_secrets
 from funnelscope.llm.sharding import assign_shards, shard_of
 from funnelscope.llm.suffix_dedup import remove_repeats
 from funnelscope.llm.weighted_minhash import near_duplicate_classes
@@ -128,5 +131,51 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of secrets, with counts and a digest of the fixed kinds."""
+    fixed = F.filter("secrets", lambda span: span["kind"].isin(*FIXED_KINDS))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets.kind", lambda own: own == kind)).cast("long")
+
+    def listed(spans: Column) -> Column:
+        names = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(names, ",")
+
+    return find_secrets(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in FIXED_KINDS),
+        F.sha2(listed(fixed), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs, the one that repeats most often, and digests."""
+
+    def more_repeated(best: Column, run: Column) -> Column:
+        stays = best["length"] * run["period"] >= run["length"] * best["period"]
+        return F.when(stays, best).otherwise(run)
+
+    def line(run: Column) -> Column:
+        return F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"])
+
+    single_spaced = F.regexp_replace("collapsed_text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")
+    found = collapse_runs(docs.select("doc_id", "text"))
+    return found.withColumn("top", F.aggregate("runs", F.get("runs", 0), more_repeated)).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "top.*",
+        F.expr("1000 * top.length DIV top.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+        F.sha2(F.coalesce(F.trim(single_spaced), F.lit("")), 256).alias("collapsed_sha256"),
+    )
+
+
+def training_triples(embeddings: DataFrame) -> DataFrame:
+    """The positives and hard negatives of every vector whose id is divisible by 50."""
+    return mine_hard_negatives(embeddings, F.col("vec_id") % 50 == 0)
+
+
 def _bytes_of(text: str) -> Column:
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long")
