@@ -69,7 +69,7 @@ def stage_cohort(
 
     def write_cohort() -> int:
         cohort = intake.choose_cohort(rows).select(*intake.COHORT_COLUMNS)
-        return draft.write(COHORT, cohort).count()
+        return draft.write_counted(COHORT, cohort)
 
     if not details:
         return _staged(draft, period, write_cohort())
@@ -95,9 +95,9 @@ def stage_merge(sheet_rows: DataFrame, sources: Sequence[SourceRules], dataset:
     period = coverage(published).period
     draft = dataset.draft_after(published.number)
     incoming = intake.choose_cohort(_screen_intake(sheet_rows, sources, period, draft))
-    merged = draft.write(COHORT, intake.merge_cohorts(load_cohort(published), incoming))
+    leads = draft.write_counted(COHORT, intake.merge_cohorts(load_cohort(published), incoming))
     builds_on = [*published.manifest().get("builds_on", ()), published.run_id]
-    return _staged(draft, period, merged.count(), builds_on=builds_on)
+    return _staged(draft, period, leads, builds_on=builds_on)
 
 
 def load_cohort(version: Version) -> DataFrame:

@@ -11,7 +11,7 @@ from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from funnelscope.paths import ScratchFolder, SharedPath
 from funnelscope.settings import SettingsError
@@ -94,6 +94,16 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(table.pattern)
 
 
+def observed(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, Observation]:
+    """``rows``, and aggregates of them that their next write takes on the way.
+
+    Observe last: only in a job's final stage does a task that is run again count once.
+    """
+    observation = Observation()
+    named = (measure.alias(name) for name, measure in measures.items())
+    return rows.observe(observation, *named), observation
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` computed for a short block. What an executor loses is computed again."""

@@ -17,15 +17,17 @@ import hashlib
 import json
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from funnelscope.paths import SharedPath
+from funnelscope.session import observed
 from funnelscope.settings import local_now
 
 logger = logging.getLogger(__name__)
@@ -85,6 +87,11 @@ class Dataset:
         folders = [versions / run_id for run_id in earlier if run_id not in needed]
         return [folder.uri for folder in (*folders, *map(current.path, withdrawn))]
 
+    def descends_from(self, number: int, run_id: str | None) -> bool:
+        """Whether this run was published here under this number. Number 0 is the empty start."""
+        pointer = self.pointer(number)
+        return not number or (pointer.exists() and pointer.read_text() == run_id)
+
     def pointer(self, number: int) -> SharedPath:
         return self.folder / "published" / f"{number:09d}"
 
@@ -111,6 +118,12 @@ class Version:
         stored = self.dataset.spark.read.load(self.path(name).pattern, form, rows.schema)
         return stored.select(*rows.columns) if partition_by else stored
 
+    def write_counted(self, name: str, rows: DataFrame) -> int:
+        """Write a table and return its number of rows, which the write itself counts."""
+        rows, written = observed(rows, count=F.count("*"))
+        self.write(name, rows)
+        return written.get["count"]
+
     def read(
         self, name: str, schema: StructType | str | None = None, form: str = "parquet"
     ) -> DataFrame:
@@ -143,7 +156,7 @@ class Version:
 
     def report(self, name: str, findings: DataFrame, what: str) -> int:
         """Write things that a person should look into, warn if there are any and count them."""
-        count = self.write(name, findings).count()
+        count = self.write_counted(name, findings)
         if count:
             logger.warning("%s: %d, listed in %s", what, count, self.path(name).uri)
         return count
@@ -184,7 +197,15 @@ class Version:
 
     def _fingerprint(self, table: str | None) -> str | None:
         # Spark gives the files of every write new names.
-        return table and hashlib.sha256("/".join(self.path(table).names()).encode()).hexdigest()
+        return table and hashlib.sha256("/".join(_files(self.path(table))).encode()).hexdigest()
+
+
+def _files(table: SharedPath) -> Iterator[str]:
+    """The names in a table's folder and in the folders of its partitions."""
+    for name in table.names():
+        yield name
+        if "=" in name:
+            yield from _files(table / name)
 
 
 @dataclass(frozen=True)

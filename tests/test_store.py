@@ -132,3 +132,14 @@ def test_a_merged_cohort_still_needs_the_version_with_the_earlier_extracts(spark
     for lead in (12, 13):
         stage_merge(sheets(lead), [DESK], dataset).publish()
     assert [Path(folder).name for folder in dataset.obsolete_folders()] == [outdated.run_id]
+
+
+@pytest.mark.parametrize("size", [0, 7])
+def test_findings_are_counted_by_their_write_alone(spark, dataset, size):
+    context, group = spark.sparkContext, f"counted-write-{size}"
+    context.setJobGroup(group, "a counted write")
+    try:
+        assert dataset.draft().report("t", spark.range(9).where(f"id < {size}"), "things") == size
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup(group)) == 1
