@@ -6,7 +6,8 @@ import logging
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from funnelscope.operators.roster import Roster
 from funnelscope.operators.skew import HotKeys
+from funnelscope.session import cached, materialize
 from funnelscope.settings import SettingsError
 
 logger = logging.getLogger(__name__)
@@ -40,14 +42,30 @@ SAVED_NAMES = {
     "loss_reason": "MOTIVO LEAD PERDIDO",
 }
 
-# Quoted text and comments (first group), or the parameter.
-_PARAMETER = re.compile(
-    r"""('(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`|--[^\n]*|/\*.*?\*/)|(?:\$1|:pattern)\b""",
+# How many advisors' runs of a statement go into one plan, where it cannot run for all at once.
+_RUNS_PER_PLAN = 32
+
+# The column that tells for which advisor a narrowed row was listed.
+_LISTED_FOR = "_listed_for"
+
+# Quoted text (first group), a comment (second group), or the parameter.
+_TOKEN = re.compile(
+    r"""('(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`)|(--[^\n]*|/\*.*?\*/)|(?:\$1|:pattern)\b""",
     re.DOTALL,
 )
 
-# A statement that takes all rows whose key (first group) a subquery (second group) lists.
-_BY_KEY = re.compile(r"(?is)SELECT\s+\*\s+FROM\s+df\s+WHERE\s+(\w+)\s+IN\s*\((\s*SELECT\b.*)\)")
+# These match a statement's outline: a query's condition on ``df`` alone, and a part of it.
+_CLAUSES = "GROUP|HAVING|WINDOW|ORDER|SORT|CLUSTER|DISTRIBUTE|LIMIT|OFFSET"
+_SET_OPERATORS = "UNION|INTERSECT|EXCEPT|MINUS"
+_FILTERED_TABLE = re.compile(
+    r"(?is)\bFROM\s+(?P<table>df)(?P<alias>(?:\s+AS)?\s+\w+)?\s+(?P<condition>WHERE\b.*?)"
+    rf"(?=\s(?:{_CLAUSES}|{_SET_OPERATORS})\s|\Z)"
+)
+_IN_TEST = re.compile(
+    r"(?i)\b(?:WHERE|AND)\s+(?P<test>(?:\w+\.)?(?P<column>\w+)\s+IN\s*\((?P<list> *)\))"
+    r"(?=\s*(?:AND\b|\Z))"
+)
+_ALTERNATIVES = re.compile(r"(?i)\b(?:OR|CASE|SELECT)\b|\|>")
 
 
 def select_per_advisor(history: DataFrame, roster: Roster, statement: str) -> DataFrame:
@@ -58,84 +76,166 @@ def select_per_advisor(history: DataFrame, roster: Roster, statement: str) -> Da
     parameter, written ``$1`` or ``:pattern``, is the advisor's name between two ``%``. Names are
     bound as values and never pasted into the text.
 
-    The history is read a fixed number of times, whatever the roster's size, if the statement has
-    the form of ``TAGGED_LEADS`` or uses the parameter outside ``IN`` and ``EXISTS`` subqueries. Any
-    other statement is run once per advisor.
+    How often the history is read never depends on the roster's size. Where it can, the statement
+    runs once, as a lateral subquery of the roster; see :meth:`_Statements.for_all`. Any other
+    statement runs per advisor, and all its runs share one cached scan.
 
     Raises:
         SettingsError: If the statement is invalid or its result lacks a required column.
     """
     statement = statement.strip().rstrip(";").rstrip()
-    with _as_table(history) as table:
+    with _Statements(history) as statements:
         try:
-            no_rows = _with_own_names(table.run_for("", statement)).limit(0)
+            no_rows = _with_own_names(statements.for_one("", statement)).limit(0)
         except AnalysisException as error:
             raise SettingsError(f"the selection statement is invalid: {error}") from error
         if missing := [name for name in REQUIRED_COLUMNS if name not in no_rows.columns]:
             raise SettingsError(f"the selection statement does not return {', '.join(missing)}")
-
-        by_key = _BY_KEY.fullmatch(statement)
-        if by_key and (key := by_key[1].lower()) in history.columns:
-            if (listed := table.run_for_all(roster, by_key[2])) is not None:
-                keys = listed.toDF("advisor", key).distinct()
-                rows = HotKeys.sampled(history, [key]).join(history, keys, ["event_ts"])
-                return rows.select(*no_rows.columns)
-        if (rows := table.run_for_all(roster, statement)) is not None:
-            return _with_own_names(rows)
-        logger.info("running the selection once per advisor")
-        each = (_with_own_names(table.run_for(name, statement)) for name in roster.advisors)
-        return reduce(DataFrame.union, each, no_rows)
-
-
-class _Table:
-    """Runs statements in which ``df`` stands for a view."""
-
-    def __init__(self, rows: DataFrame, view: str) -> None:
-        self._spark, self._view = rows.sparkSession, view
-        self._quoted = {f'"{name.lower()}"': f"`{name}`" for name in rows.columns}
-
-    def run_for(self, advisor: str, statement: str) -> DataFrame:
-        query = self._query(f"({self._in_spark_sql(statement, ':pattern')})")
-        rows = self._spark.sql(query, args={"pattern": f"%{advisor}%"})
+        if not roster.advisors:
+            return no_rows
+        if (rows := statements.for_all(roster, statement)) is None:
+            logger.info("running the selection once per advisor, over one scan of the history")
+            rows = statements.for_each(roster, statement)
+        return _with_own_names(rows)
+
+
+@dataclass(frozen=True)
+class _Edit:
+    """New text for a stretch of a statement."""
+
+    start: int
+    end: int
+    text: str
+
+
+class _Statements(ExitStack):
+    """Runs statements in which ``df`` stands for the history, until the ``with`` block ends."""
+
+    def __init__(self, history: DataFrame) -> None:
+        super().__init__()
+        self._spark, self._history = history.sparkSession, history
+        self._view = self._as_view(history)
+        self._own_names = {name.lower(): name for name in history.columns} | {
+            saved.lower(): own for own, saved in SAVED_NAMES.items() if own in history.columns
+        }
+        # PySpark would log the errors that are handled here.
+        errors, silence = PySparkLogger.getLogger("SQLQueryContextLogger"), logging.Filter("none")
+        errors.addFilter(silence)
+        self.callback(errors.removeFilter, silence)
+
+    def for_one(self, advisor: str, statement: str) -> DataFrame:
+        source = f"({self._in_spark_sql(statement, ':pattern')})"
+        rows = self._select(source, pattern=f"%{advisor}%")
         return rows.drop("advisor").select(F.lit(advisor).alias("advisor"), "*")
 
-    def run_for_all(self, roster: Roster, statement: str) -> DataFrame | None:
-        """The statement as a lateral subquery of the roster; None if Spark cannot run it so."""
-        body = self._in_spark_sql(statement, "concat('%', roster.advisor_name, '%')")
-        query = self._query(
-            f"(SELECT explode(:names) AS advisor_name) roster JOIN LATERAL ({body})"
-        )
+    def for_each(self, roster: Roster, statement: str) -> DataFrame:
+        """Run the statement per advisor on a cached history, and store the results."""
+        parts = []
+        with cached(self._history):
+            for first in range(0, len(roster.advisors), _RUNS_PER_PLAN):
+                advisors = roster.advisors[first : first + _RUNS_PER_PLAN]
+                runs = (self.for_one(advisor, statement) for advisor in advisors)
+                parts.append(materialize(reduce(DataFrame.union, runs), "selected"))
+        return reduce(DataFrame.union, parts)
+
+    def for_all(self, roster: Roster, statement: str) -> DataFrame | None:
+        """The statement as a lateral subquery of the roster; None if Spark cannot run it so.
+
+        Spark does not pass the advisor on into a subquery's own subqueries. So tests of the form
+        ``column IN (SELECT ...)`` that all rows must pass are answered first, for all advisors at
+        once, and the query around them reads the rows that passed in place of ``df``.
+        """
+        outline = _outline(statement)
+        # After WITH, a subquery may mean something else when it is taken out.
+        queries = () if re.match(r"(?i)\s*WITH\b", outline) else _FILTERED_TABLE.finditer(outline)
+        edits = [edit for query in queries for edit in self._narrow(roster, statement, query)]
+        for edit in sorted(edits, key=lambda edit: -edit.start):
+            statement = statement[: edit.start] + edit.text + statement[edit.end :]
+
+        body = self._in_spark_sql(statement, "roster._pattern")
+        names = "SELECT col AS _advisor, concat('%', col, '%') AS _pattern FROM explode(:names)"
         try:
-            rows = self._spark.sql(query, args={"names": F.lit(list(roster.advisors))})
+            rows = self._select(
+                f"({names}) roster JOIN LATERAL ({body})", names=F.lit(list(roster.advisors))
+            )
         except AnalysisException:
             return None
-        advisor = F.col("advisor_name").cast("string").alias("advisor")
-        return rows.drop("advisor").select(advisor, "*").drop("advisor_name")
+        return rows.drop("advisor", "_pattern").withColumnRenamed("_advisor", "advisor")
+
+    def _narrow(self, roster: Roster, statement: str, query: re.Match) -> Iterator[_Edit]:
+        """Answer a query's ``IN`` tests on one column by a single, evenly spread join."""
+        if _ALTERNATIVES.search(query["condition"]):
+            return
+        key, lists = None, []
+        for test in _IN_TEST.finditer(query.string, *query.span("condition")):
+            name, subquery = (statement[slice(*test.span(part))] for part in ("column", "list"))
+            column = self._own_names.get(name.strip('"`').lower())
+            if column and key in (None, column):
+                if (listed := self._listed(roster, subquery, column)) is not None:
+                    key = column
+                    lists.append(listed)
+                    yield _Edit(*test.span("test"), "true ")
+        if not lists:
+            return
+
+        passing = reduce(_in_both, lists)
+        history, spread_by = self._history, ["event_ts", "stage"]
+        rows = HotKeys.sampled(history, [key]).join(history, passing, spread_by)
+        source = self._as_view(rows.select(*history.columns, *passing.drop(key).columns))
+        if _LISTED_FOR in passing.columns:
+            source = f"(SELECT * EXCEPT ({_LISTED_FOR}) FROM {source} WHERE {_LISTED_FOR} = $1)"
+        yield _Edit(*query.span("table"), source if query["alias"] else f"{source} df")
+
+    def _listed(self, roster: Roster, subquery: str, column: str) -> DataFrame | None:
+        """The distinct values of a subquery that stands on its own; per advisor, if they vary."""
+        if any(match.lastindex is None for match in _TOKEN.finditer(subquery)):
+            rows = self.for_all(roster, subquery)
+            tags = [F.concat(F.lit("%"), "advisor", F.lit("%")).alias(_LISTED_FOR)]
+        else:
+            try:
+                rows, tags = self.for_one("", subquery), []
+            except AnalysisException:
+                return None
+        wanted = [self._history.schema[column].dataType]
+        if rows is None or [field.dataType for field in rows.schema[1:]] != wanted:
+            return None
+        return rows.toDF("advisor", column).select(column, *tags).distinct()
 
-    def _query(self, source: str) -> str:
-        return f"WITH df AS (SELECT * FROM {self._view}) SELECT * FROM {source}"
+    def _as_view(self, rows: DataFrame) -> str:
+        saved = {name: F.col(own) for own, name in SAVED_NAMES.items() if own in rows.columns}
+        view = f"history_{uuid.uuid4().hex}"
+        rows.withColumns(saved).createTempView(view)
+        self.callback(self._spark.catalog.dropTempView, view)
+        return view
+
+    def _select(self, source: str, **values: object) -> DataFrame:
+        query = f"WITH df AS (SELECT * FROM {self._view}) SELECT * FROM {source}"
+        return self._spark.sql(query, args=values)
 
     def _in_spark_sql(self, statement: str, parameter: str) -> str:
         def replacement(match: re.Match) -> str:
-            return self._quoted.get(match[1].lower(), match[1]) if match[1] else parameter
+            if match.lastindex is None:
+                return parameter
+            is_column = match[0][0] == '"' and match[0][1:-1].lower() in self._own_names
+            return f"`{match[0][1:-1]}`" if is_column else match[0]
 
         # The line break ends a trailing comment.
-        return _PARAMETER.sub(replacement, statement) + "\n"
-
-
-@contextmanager
-def _as_table(history: DataFrame) -> Iterator[_Table]:
-    """Offer the history to statements. PySpark does not log the errors that are handled here."""
-    saved = {name: F.col(own) for own, name in SAVED_NAMES.items() if own in history.columns}
-    rows, view = history.withColumns(saved), f"history_{uuid.uuid4().hex}"
-    query_errors, silence = PySparkLogger.getLogger("SQLQueryContextLogger"), logging.Filter(view)
-    rows.createTempView(view)
-    query_errors.addFilter(silence)
-    try:
-        yield _Table(rows, view)
-    finally:
-        query_errors.removeFilter(silence)
-        history.sparkSession.catalog.dropTempView(view)
+        return _TOKEN.sub(replacement, statement) + "\n"
+
+
+def _outline(statement: str) -> str:
+    """A text as long as the statement, with quotes, comments and parentheses blanked out."""
+    plain = _TOKEN.sub(lambda match: (" " if match[2] else "_") * len(match[0]), statement)
+    outline, depth = [], 0
+    for character in plain:
+        depth -= character == ")"
+        outline.append(" " if depth else character)
+        depth += character == "("
+    return "".join(outline)
+
+
+def _in_both(one: DataFrame, other: DataFrame) -> DataFrame:
+    return one.join(other, [name for name in one.columns if name in other.columns])
 
 
 def _with_own_names(rows: DataFrame) -> DataFrame:

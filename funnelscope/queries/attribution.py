@@ -17,11 +17,9 @@ from funnelscope.settings import Period
 
 # A selection statement: the whole history of the advisor's leads that reached the closing funnel.
 CLOSING_FUNNEL_SELECTION = """
-    SELECT * FROM df WHERE lead_id IN (
-        SELECT lead_id FROM df
-        WHERE tags_text LIKE $1
-          AND lead_id IN (SELECT DISTINCT lead_id FROM df WHERE funnel = 'CIERRES')
-    )
+    SELECT * FROM df
+    WHERE lead_id IN (SELECT lead_id FROM df WHERE tags_text LIKE $1)
+      AND lead_id IN (SELECT lead_id FROM df WHERE funnel = 'CIERRES')
 """
 
 SECOND_HALF = Period(date(2026, 9, 15), PERIOD.end)

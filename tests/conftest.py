@@ -15,7 +15,7 @@ pytest.register_assert_rewrite("tests.support")
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A local session whose time zone has daylight saving, which must change no result."""
     settings = {
         # On many tiny jobs the JVM's optimizing compiler costs more than it saves.
@@ -24,6 +24,7 @@ def spark() -> Iterator[SparkSession]:
         "spark.log.level": "ERROR",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
     session = build_session("funnelscope-tests", "local[*]", settings)
     yield session

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import io
 import json
+import re
 import zipfile
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime, timezone
 from itertools import count
@@ -215,6 +216,38 @@ def page(
     }
 
 
+def event_item(event: dict, **changes: Any) -> dict:
+    """A feed event as the API lists it."""
+    return {
+        "id": event["event_id"],
+        "type": event["event_type"],
+        "entity_id": event["entity_id"],
+        "created_at": event["created_at"],
+        "value_before": json.loads(event["value_before"]),
+        "value_after": json.loads(event["value_after"]),
+        **changes,
+    }
+
+
+def lead_item(lead: int, created: str | None = "09-01 08:00", stage=NEW, **more: Any) -> dict:
+    ids = {"pipeline_id": stage[0], "status_id": stage[1]}
+    return {"id": lead, "created_at": epoch(created), **ids, **more}
+
+
+def funnel_items(renamed: dict[tuple[int, int], str | None]) -> list[dict]:
+    """``FUNNELS`` as the API lists them, with these stages renamed, added or, by None, removed."""
+    items = []
+    for funnel in FUNNELS:
+        funnel_id = funnel["pipeline_id"]
+        names = {status["status_id"]: status["stage_name"] for status in funnel["statuses"]}
+        names |= {status: name for (own, status), name in renamed.items() if own == funnel_id}
+        listed = [{"id": n, "name": name, "sort": n} for n, name in names.items() if name]
+        items.append(
+            {"id": funnel_id, "name": funnel["funnel_name"], "_embedded": {"statuses": listed}}
+        )
+    return items
+
+
 def workbook(sheets: dict[str, str], strings: str = "") -> bytes:
     """An .xlsx archive from the XML of each sheet's rows and of the shared strings."""
     space = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
@@ -293,6 +326,38 @@ def sql_rows(data_dir: Path | str, name: str) -> list[tuple]:
     return run_sql(data_dir, statement(name))[1]
 
 
+def with_pull_applied(data_dir: Path, folder: Path) -> Path:
+    """Fill a folder with the input tables as SQL says that their pull leaves them."""
+    combined = {
+        "crm_events": "feed", "crm_leads": "cards", "crm_users": "users", "crm_funnels": "funnels"
+    }
+    folder.mkdir(exist_ok=True)
+    for name in TABLE_SCHEMAS:
+        file = folder / f"{name}.parquet"
+        if name in combined:
+            columns, rows = run_sql(data_dir, statement(f"refreshed_{combined[name]}"))
+            pq.write_table(arrow_table(name, (dict(zip(columns, row)) for row in rows)), file)
+        else:
+            file.symlink_to(data_dir / file.name)
+    return folder
+
+
+def plan_text(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def operators_above(plan: str, is_start: Callable[[str], bool]) -> list[list[str]]:
+    """For each chosen line of a plan, the names of the operators from it up to the root."""
+    paths, stack = [], []
+    for line in plan.splitlines():
+        if node := re.match(r"([\s:+-]*)(?:\*\(\d+\) |!)?(\S+)", line):
+            depth = len(node[1])
+            stack = [*(entry for entry in stack if entry[0] < depth), (depth, node[2])]
+            if is_start(line):
+                paths.append([name.partition("(")[0] for _, name in reversed(stack)])
+    return paths
+
+
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """Compare rows regardless of order, and floating-point numbers to nine decimals."""
 
