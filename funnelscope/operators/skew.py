@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelscope.functions.columns import ColumnOrName
+from funnelscope.operators.bloom import BloomFilter
 from funnelscope.operators.ordered import max_group_rows
 
 # Up to this many keys, some 100 MB as a hash table, are broadcast to filter a scan.
@@ -32,6 +33,10 @@ SLICE = "_key_slice"
 _SAMPLES_PER_SLICE = 32
 
 
+def max_broadcast_keys(spark: SparkSession) -> int:
+    return int(spark.conf.get(MAX_BROADCAST_KEYS_SETTING, str(DEFAULT_MAX_BROADCAST_KEYS)))
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The number of slices of each frequent key, by the key's hash."""
@@ -100,16 +105,56 @@ def even_join(
     return HotKeys.of(rows, keys).join(rows, per_key, spread_by, how)
 
 
-def rows_among(rows: DataFrame, wanted: DataFrame, spread_by: Sequence[ColumnOrName]) -> DataFrame:
-    """The rows that match ``wanted``, a stored table, on all its columns.
+class KeySet:
+    """Wanted keys, prepared once for narrowing any number of large tables.
 
-    It is counted first. A small one is broadcast, and ``rows`` are filtered where they are read;
-    otherwise they are shuffled, with their frequent keys sliced.
+    The keys are counted first. A small set is broadcast, and rows are filtered where they are read.
+    A large one is summed up in a Bloom filter, which drops nearly all other rows there. Only the
+    rest is shuffled for the exact test, with its frequent keys sliced.
+
+    Args:
+        wanted: A stored table, all of whose columns are the key.
     """
-    limit = rows.sparkSession.conf.get(MAX_BROADCAST_KEYS_SETTING, str(DEFAULT_MAX_BROADCAST_KEYS))
-    if wanted.count() <= int(limit):
-        return rows.join(F.broadcast(wanted), wanted.columns, "left_semi")
-    return HotKeys.sampled(rows, wanted.columns).join(rows, wanted, spread_by, "left_semi")
+
+    def __init__(self, wanted: DataFrame) -> None:
+        self._wanted, size = wanted, wanted.count()
+        self._is_small = size <= max_broadcast_keys(wanted.sparkSession)
+        self._bloom = None if self._is_small else BloomFilter.of(wanted, size)
+
+    def screen(self, rows: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
+        """Drop unwanted rows without a shuffle. A few may stay until :meth:`confirm`.
+
+        Args:
+            keys: The key's columns in ``rows``, if they have other names there.
+        """
+        keys = list(keys or self._wanted.columns)
+        if self._is_small:
+            return rows.join(F.broadcast(self._wanted.toDF(*keys)), keys, "left_semi")
+        return self._bloom.screen(rows, keys) if self._bloom else rows
+
+    def confirm(
+        self, screened: DataFrame, spread_by: Sequence[ColumnOrName] = (), distinct: bool = False
+    ) -> DataFrame:
+        """Drop the unwanted rows that :meth:`screen` left. Rows can be made smaller in between.
+
+        Args:
+            spread_by: Columns that tell a key's rows apart, if it can have very many.
+            distinct: Also drop repeated rows, in the same shuffle.
+        """
+        if self._is_small:
+            return screened.distinct() if distinct else screened
+        keys = self._wanted.columns
+        hot = HotKeys.sampled(screened, keys) if spread_by else HotKeys(tuple(keys), pa.table({}))
+        # Spark would move a semi join, and so the shuffle, below whatever made the rows smaller.
+        wanted = hot.copy(self._wanted.distinct()).hint("merge")
+        rows = hot.deal(screened, spread_by).join(wanted, [*keys, SLICE])
+        return (rows.distinct() if distinct else rows).drop(SLICE)
+
+
+def rows_among(rows: DataFrame, wanted: DataFrame, spread_by: Sequence[ColumnOrName]) -> DataFrame:
+    """The rows that match ``wanted``, a stored table, on all its columns; see :class:`KeySet`."""
+    keys = KeySet(wanted)
+    return keys.confirm(keys.screen(rows), spread_by)
 
 
 def with_group_totals(

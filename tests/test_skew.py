@@ -3,8 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from funnelscope.operators.skew import SLICE, HotKeys, even_join, with_group_totals
-from tests.support import assert_same_rows, by_key
+from funnelscope.operators.bloom import MAX_BLOOM_BYTES_SETTING, BloomFilter
+from funnelscope.operators.skew import SLICE, HotKeys, even_join, rows_among, with_group_totals
+from tests.support import assert_same_rows, by_key, groups_cut_at
 
 
 @pytest.fixture
@@ -35,3 +36,29 @@ def test_group_totals_are_those_of_a_window(rows):
         "key", "id", "min(id) OVER (PARTITION BY key)", "count(*) OVER (PARTITION BY key)"
     )
     assert_same_rows(found.collect(), expected.collect())
+
+
+@pytest.fixture
+def bloom_bytes(spark):
+    yield lambda limit: spark.conf.set(MAX_BLOOM_BYTES_SETTING, limit)
+    spark.conf.unset(MAX_BLOOM_BYTES_SETTING)
+
+
+@pytest.mark.parametrize(("limit", "most_others"), [(10**6, 0.01), (10_000, 0.2)])
+def test_a_bloom_filter_keeps_all_its_keys_and_few_others(spark, bloom_bytes, limit, most_others):
+    bloom_bytes(limit)
+    bloom = BloomFilter.of(spark.range(0, 200_000, 10), 20_000)
+    passing = bloom.screen(spark.range(200_000).selectExpr("CAST(id AS int) AS key"), ["key"])
+    counts = by_key(passing.groupBy(F.col("key") % 10 == 0).count())
+    assert counts[True] == 20_000
+    assert 0 < counts[False] < most_others * 180_000
+
+
+@pytest.mark.parametrize("limit", [0, 256, 10**6])
+def test_narrowing_is_exact_with_a_good_filter_a_poor_one_or_none(spark, rows, bloom_bytes, limit):
+    bloom_bytes(limit)
+    wanted = spark.range(900).selectExpr("nullif(id DIV 2 * 3, 3) AS key")
+    assert (BloomFilter.of(wanted, 900) is None) == (limit == 0)
+    with groups_cut_at(spark, 100):
+        found = rows_among(rows, wanted, ["id"]).collect()
+    assert_same_rows(found, rows.join(wanted, "key", "left_semi").collect())
