@@ -11,10 +11,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelscope.functions.columns import collect_map, constant, with_columns_once
+from funnelscope.functions.columns import (
+    ColumnOrName,
+    as_column,
+    collect_map,
+    constant,
+    with_columns_once,
+)
 from funnelscope.functions.text import fold, fold_of, folded_values, search_key, search_key_of
 from funnelscope.operators.events import TAG_ADDED, advisor_taggings, of_type
 from funnelscope.operators.journeys import Journeys
+from funnelscope.operators.mentions import spelled_advisors, with_named_advisors
 from funnelscope.operators.ordered import LastKnown, RunningCount
 from funnelscope.operators.roster import Roster
 
@@ -40,11 +47,11 @@ def with_tag_dates(cards: DataFrame, events: DataFrame, roster: Roster) -> DataF
         .agg(collect_map("advisor", "tagged_ts").alias("tagged"))
     )
     tag_dates = F.transform(
-        roster.named_by("tags"),
+        "advisors",
         lambda name: F.struct(name.alias("advisor"), F.col("tagged")[name].alias("tagged_ts")),
     )
-    dated = cards.join(last_tagged, "lead_id", "left")
-    return dated.withColumn("tag_dates", tag_dates).drop("tagged")
+    dated = with_named_advisors(cards, roster).join(last_tagged, "lead_id", "left")
+    return dated.withColumn("tag_dates", tag_dates).drop("advisors", "tagged")
 
 
 def with_owners(leads: DataFrame, cutoff: Column | None = None) -> DataFrame:
@@ -103,17 +110,16 @@ def has_tag_text(text: str) -> Column:
 
 def candidate_pairs(leads: DataFrame, roster: Roster) -> DataFrame:
     """One row per lead and ``advisor`` whose name is spelled out in its tags."""
-    return leads.withColumn("advisor", F.explode(roster.spelled_in("tags_text")))
+    return spelled_advisors(leads, roster)
 
 
-def _is_advisor(name: Column) -> Column:
-    advisor = F.col("advisor")
-    return (name == advisor) | (fold(name) == fold(advisor))
+def _is_same(name: Column, advisor: ColumnOrName = "advisor") -> Column:
+    return (name == as_column(advisor)) | (fold(name) == fold(advisor))
 
 
-def is_ceded() -> Column:
+def is_ceded(advisor: ColumnOrName = "advisor") -> Column:
     """Whether a pair's lead has another advisor as its ``owner``."""
-    return F.isnotnull("owner") & ~_is_advisor(F.col("owner"))
+    return F.isnotnull("owner") & ~_is_same(F.col("owner"), advisor)
 
 
 def keep_live_owner(pairs: DataFrame) -> DataFrame:
@@ -127,7 +133,7 @@ def keep_cutoff_owners(pairs: DataFrame) -> DataFrame:
     gives nothing to go by and keeps its pairs.
     """
     undecided = F.coalesce(F.array_size("tag_dates"), F.lit(0)) == 0
-    return pairs.where(undecided | F.exists("owners", _is_advisor))
+    return pairs.where(undecided | F.exists("owners", lambda owner: _is_same(owner)))
 
 
 def credit_movements(journeys: Journeys, roster: Roster) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from funnelscope.functions.payloads import stage_ids, tag_names
 from funnelscope.functions.times import local_time
+from funnelscope.operators.mentions import named_advisors
 from funnelscope.operators.ordered import OrderedGroups, Position
 from funnelscope.operators.roster import Roster
 
@@ -21,6 +22,12 @@ STAGE_ID_COLUMNS = ("from_funnel_id", "from_status_id", "to_funnel_id", "to_stat
 FEED_ORDER = ("event_ts", "feed_no", "event_id")
 
 
+def event_order(events: DataFrame) -> tuple[str, ...]:
+    """``FEED_ORDER``. Within a second, any pulled events follow the feed's, in page order."""
+    pulled = ("pulled_as",) if "pulled_as" in events.columns else ()
+    return (FEED_ORDER[0], *pulled, *FEED_ORDER[1:])
+
+
 def type_events(feed: DataFrame) -> DataFrame:
     """Decode rows shaped like ``crm_events``. No row is dropped and extra columns are kept."""
     created_at = F.col("created_at")
@@ -68,9 +75,7 @@ def number_events(events: DataFrame) -> DataFrame:
 
 def advisor_taggings(events: DataFrame, roster: Roster) -> DataFrame:
     """One row per tagging event and ``advisor`` that it names. Repeats stay."""
-    return of_type(events, TAG_ADDED).select(
-        "event_id",
-        "lead_id",
-        F.col("event_ts").alias("tagged_ts"),
-        F.explode(roster.named_by("added_tags")).alias("advisor"),
+    taggings = of_type(events, TAG_ADDED).selectExpr(
+        "event_id", "lead_id", "event_ts AS tagged_ts", "added_tags"
     )
+    return named_advisors(taggings, "added_tags", roster)

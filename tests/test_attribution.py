@@ -5,12 +5,11 @@ import logging
 import pytest
 
 from funnelscope.functions.times import moment
-from funnelscope.operators import attribution, quality
+from funnelscope.operators import attribution, mentions, quality
 from funnelscope.operators.roster import Roster
 from funnelscope.operators.selection import TAGGED_LEADS, select_per_advisor
 from funnelscope.plans.model import CrmModel, PeriodModel
 from funnelscope.session import materialize
-from funnelscope.session import materialize
 from funnelscope.settings import SettingsError
 from tests.support import (
     ANA,
@@ -28,6 +27,7 @@ from tests.support import (
     card,
     groups_cut_at,
     moved,
+    plan_text,
     tagged,
     warehouse,
 )
@@ -109,6 +109,21 @@ def test_live_and_cutoff_portfolios(crm, leads):
     assert by_key(shared, "lead_id", "cause") == {4: "tie", 5: "tie", 8: "nested_name"}
 
 
+@pytest.mark.parametrize("max_rows", [2, 1_000])
+def test_a_dictionary_of_distinct_tags_matches_as_the_rows_do(spark, crm, monkeypatch, max_rows):
+    def matched():
+        pairs = attribution.candidate_pairs(crm.cards, crm.warehouse.roster)
+        return [crm.tagged().select("lead_id", "tag_dates"), pairs.select("lead_id", "advisor")]
+
+    direct = matched()
+    monkeypatch.setattr(mentions, "MAX_DIRECT_NAMES", 3)
+    with groups_cut_at(spark, max_rows):
+        looked_up = matched()
+    for found, expected in zip(looked_up, direct):
+        assert OLGA in plan_text(expected) and OLGA not in plan_text(found)
+        assert_same_rows(found.collect(), expected.collect())
+
+
 def test_where_the_three_tag_rules_disagree(crm):
     assert by_key(quality.compare_tag_rules(crm.cards, crm.warehouse.roster), keys=2) == {
         (8, ANA): (False, True, True),
