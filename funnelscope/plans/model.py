@@ -8,15 +8,14 @@ from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from funnelscope.functions.times import moment
 from funnelscope.operators import attribution, intake
 from funnelscope.operators.audit import kept_leads, screen_cohort
 from funnelscope.operators.cards import current_cards
-from funnelscope.operators.events import TRACKED_TYPES, of_type, type_events
+from funnelscope.operators.events import TRACKED_TYPES, event_order, of_type, type_events
 from funnelscope.operators.journeys import Journeys
-from funnelscope.operators.skew import rows_among
+from funnelscope.operators.skew import KeySet
 from funnelscope.operators.state import with_state
 from funnelscope.session import materialize
 from funnelscope.settings import Period, local_now
@@ -32,7 +31,7 @@ class CrmModel:
         store_events: Decode and deduplicate the tracked events once, into a scratch table. This
             pays for plans that would otherwise read the feed several times.
         needed_leads: A stored table of ``lead_id``. If given, the rows of all other leads are
-            dropped before anything is decoded.
+            dropped, nearly all of them before anything is decoded or shuffled.
     """
 
     warehouse: Warehouse
@@ -43,26 +42,33 @@ class CrmModel:
     @cached_property
     def events(self) -> DataFrame:
         """The typed event feed. Unless it is stored, it includes repeats and all types."""
-        feed = self._narrowed(self.warehouse.table("crm_events"), "entity_id", "feed_no")
-        typed = type_events(feed)
+        feed = self.warehouse.table("crm_events")
+        typed = type_events(self._needed.screen(feed, ["entity_id"]) if self._needed else feed)
         if self.store_events:
-            return materialize(of_type(typed, *TRACKED_TYPES).distinct(), "events")
-        return typed
+            typed = of_type(typed, *TRACKED_TYPES)
+        if self._needed:
+            typed = self._needed.confirm(typed, ["event_id"], distinct=self.store_events)
+        elif self.store_events:
+            typed = typed.distinct()
+        return materialize(typed, "events") if self.store_events else typed
 
     @cached_property
     def fetches(self) -> DataFrame:
-        """Every fetch of every card, undecoded."""
-        return self._narrowed(self.warehouse.spread_table("crm_leads"), "lead_id", "fetched_at")
+        """Every fetch of every card, needed or not, undecoded."""
+        return self.warehouse.spread_table("crm_leads")
 
     @cached_property
     def cards(self) -> DataFrame:
         """One typed, current card per lead."""
-        return current_cards(self.fetches, self.warehouse.table("crm_users"), self.warehouse.rules)
+        fetches = self._needed.screen(self.fetches) if self._needed else self.fetches
+        cards = current_cards(fetches, self.warehouse.table("crm_users"), self.warehouse.rules)
+        return self._needed.confirm(cards) if self._needed else cards
 
     def journeys(self, cards: DataFrame | None = None) -> Journeys:
         """The journeys of the leads in ``cards``; by default, of all."""
-        cards = self.cards if cards is None else cards
-        return Journeys(cards, self.events, self.warehouse.catalog, repeats=not self.store_events)
+        cards, events = self.cards if cards is None else cards, self.events
+        catalog = self.warehouse.catalog
+        return Journeys(cards, events, catalog, event_order(events), repeats=not self.store_events)
 
     def journeys_of_some(self, cards: DataFrame) -> Journeys:
         """:meth:`journeys` for a selection of cards, stored first to narrow the feed's scan."""
@@ -79,11 +85,9 @@ class CrmModel:
         cards = self.cards if cards is None else cards
         return attribution.with_tag_dates(cards, self.events, self.warehouse.roster)
 
-    def _narrowed(self, rows: DataFrame, lead_column: str, spread_by: str) -> DataFrame:
-        if self.needed_leads is None:
-            return rows
-        needed = self.needed_leads.select(F.col("lead_id").alias(lead_column))
-        return rows_among(rows, needed, [spread_by])
+    @cached_property
+    def _needed(self) -> KeySet | None:
+        return None if self.needed_leads is None else KeySet(self.needed_leads.select("lead_id"))
 
 
 @dataclass(frozen=True)

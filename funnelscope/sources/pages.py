@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -108,13 +109,15 @@ class Pull:
     def events(self) -> DataFrame:
         """Each event once, shaped like ``crm_events``, with the values of its last copy.
 
-        ``page_id`` and ``item_no`` locate the first copy and ``copies`` counts all.
+        ``page_id`` and ``item_no`` locate the first copy and ``copies`` counts all. ``first_copy``
+        and ``last_copy`` tell when and where those two arrived.
         """
         items = self._usable_items("events", "id", "created_at")
         arrival = F.struct(*_ARRIVAL)
         per_event = items.groupBy(F.col("item.id").alias("event_id")).agg(
             F.max_by("item", arrival).alias("item"),
-            F.min(arrival).alias("first"),
+            F.min(arrival).alias("first_copy"),
+            F.max(arrival).alias("last_copy"),
             F.count("*").alias("copies"),
         )
         return per_event.select(
@@ -124,9 +127,11 @@ class Pull:
             F.col("item.created_at").try_cast("long").alias("created_at"),
             "item.value_before",
             "item.value_after",
-            "first.page_id",
-            "first.item_no",
+            "first_copy.page_id",
+            "first_copy.item_no",
             "copies",
+            "first_copy",
+            "last_copy",
         )
 
     def cards(self) -> DataFrame:
@@ -153,11 +158,11 @@ class Pull:
         )
 
     def users(self) -> DataFrame:
-        """The CRM's users, shaped like ``crm_users``."""
+        """Each user's last copy, shaped like ``crm_users``, with when and where it arrived."""
         users = self._usable_items("users", "id").select(
             F.col("item.id").alias("user_id"), F.col("item.name").alias("user_name"), *_ARRIVAL
         )
-        return last_per_key(users, ["user_id"], F.struct(*_ARRIVAL)).drop(*_ARRIVAL)
+        return last_per_key(users, ["user_id"], F.struct(*_ARRIVAL))
 
     def funnels(self) -> DataFrame:
         """The catalog of the last good page, which is a whole one, shaped like ``crm_funnels``."""
@@ -171,6 +176,11 @@ class Pull:
             F.coalesce("item._embedded.statuses", F.array()).cast(STATUSES).alias("statuses"),
         )
 
+    def last_page(self, entity: str) -> tuple[datetime, int] | None:
+        """The ``fetched_at`` and ``page_id`` of the last good page that lists this entity."""
+        (page,) = self._pages(entity).agg(F.max(F.struct("fetched_at", "page_id"))).first()
+        return page and tuple(page)
+
     def _pages(self, entity: str) -> DataFrame:
         schema = f"""
             page_id long, fetched_at string,

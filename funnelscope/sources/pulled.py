@@ -2,17 +2,21 @@
 
 The inputs are never changed. Pulled cards, events, users and funnels are stored beside the outputs,
 shaped like the input tables, and :func:`with_pulls` reads both as one.
+
+Every stored value remembers the page that it came from, and only a later page replaces it. What is
+stored therefore depends on the set of pages alone: pulls may arrive late, twice or in pieces.
 """
 
 from __future__ import annotations
 
-from functools import cached_property
+from datetime import datetime
+from functools import cached_property, reduce
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelscope.operators.cards import fetch_order, latest_fetch
-from funnelscope.operators.ordered import numbered
 from funnelscope.operators.skew import rows_among
 from funnelscope.session import materialize, run_together, scratch_scope
 from funnelscope.sources.pages import Pull
@@ -21,16 +25,25 @@ from funnelscope.sources.store import Dataset, Version
 from funnelscope.sources.upserts import KeyedTable, UpsertTables
 from funnelscope.sources.warehouse import Warehouse
 
-# Pulled events are numbered on from here, so that within a second they follow the feed's own.
-_FIRST_PULLED_FEED_NO = 2**62
-
 _PLACE = "page_id long, item_no int"
+_COPY = "struct<fetched_at:timestamp_ntz,page_id:long,item_no:int>"
+
+_EVENT_VALUES = ("event_type", "entity_id", "created_at", "value_before", "value_after")
 
-_TABLES = {
+PULLED_TABLES = {
     "crm_leads": KeyedTable(f"{TABLE_SCHEMAS['crm_leads']}, {_PLACE}", ("lead_id",)),
-    "crm_events": KeyedTable(TABLE_SCHEMAS["crm_events"]),
-    "crm_users": KeyedTable(TABLE_SCHEMAS["crm_users"]),
+    "crm_events": KeyedTable(
+        f"""
+        event_id string, event_type string, entity_id long, created_at long,
+        value_before string, value_after string, first_copy {_COPY}, last_copy {_COPY}""",
+        ("event_id",),
+    ),
+    "crm_users": KeyedTable(
+        f"{TABLE_SCHEMAS['crm_users']}, fetched_at timestamp_ntz, {_PLACE}", ("user_id",)
+    ),
     "crm_funnels": KeyedTable(TABLE_SCHEMAS["crm_funnels"]),
+    # The leads whose card or events each version of the dataset changed.
+    "changed_leads": KeyedTable("lead_id long, version_no int"),
 }
 
 
@@ -68,60 +81,107 @@ def newer_cards(incoming: DataFrame, stored: DataFrame, *carried: str) -> DataFr
 
 @scratch_scope()
 def store_pull(pages: DataFrame, dataset: Dataset) -> Version:
-    """Add a pull to the stored ones, all at once. Storing the same pages again changes nothing.
+    """Add a pull to the stored ones, all at once; see :func:`merge_pull`."""
+    tables = UpsertTables(dataset, PULLED_TABLES)
+    return tables.commit(**merge_pull(pages, tables))
 
-    The newest card of a lead wins and events are added once. Users and funnels, if the pull has
-    any, replace the earlier ones whole. Bad pages and unusable items are quarantined.
+
+def merge_pull(pages: DataFrame, tables: UpsertTables) -> dict[str, Any]:
+    """Write what a pull changes in the ``PULLED_TABLES``, and return the facts to commit with it.
+
+    The last fetched copy of a card, event or user wins, and the last fetched catalog wins whole.
+    Bad pages and unusable items are quarantined.
     """
-    tables = UpsertTables(dataset, _TABLES)
     pull = Pull.land(pages, tables.draft)
+    facts = {"catalog_page": tables.facts.get("catalog_page")}
+    changed = [tables.read("changed_leads").select("lead_id").limit(0)]
 
     def store_cards() -> None:
-        tables.upsert("crm_leads", newer_cards(pull.cards(), tables.read("crm_leads")))
+        cards = tables.upsert("crm_leads", newer_cards(pull.cards(), tables.read("crm_leads")))
+        changed.append(cards.select("lead_id"))
 
     def store_events() -> None:
-        earlier = tables.read("crm_events")
-        new = materialize(pull.events().join(earlier, "event_id", "left_anti"), "events")
-        placed = numbered(
-            new.withColumn("pull", F.lit(0)), ["pull"], ["page_id", "item_no"], "place"
-        )
-        feed_no = F.col("place") + (_FIRST_PULLED_FEED_NO + earlier.count())
-        tables.upsert("crm_events", placed.withColumn("feed_no", feed_no).select(*earlier.columns))
+        events = materialize(_changed_events(pull.events(), tables.read("crm_events")), "events")
+        tables.upsert("crm_events", events.drop("earlier_entity_id"))
+        changed.append(events.select(F.explode(F.array("entity_id", "earlier_entity_id"))))
 
     def store_users() -> None:
-        if not (users := pull.users()).isEmpty():
-            tables.replace("crm_users", users)
+        stored = tables.read("crm_users")
+        known = stored.select("user_id", fetch_order(stored).alias("stored_as"))
+        both = pull.users().join(known, "user_id", "left")
+        newer = both.where(F.isnull("stored_as") | (fetch_order(both) > F.col("stored_as")))
+        if not newer.isEmpty():
+            tables.upsert("crm_users", newer.drop("stored_as"))
+
+    def store_funnels() -> None:
+        funnels, page, stored = pull.funnels(), pull.last_page("pipelines"), facts["catalog_page"]
+        if not stored or page > (datetime.fromisoformat(stored[0]), stored[1]):
+            tables.replace("crm_funnels", funnels)
+            facts["catalog_page"] = (page[0].isoformat(), page[1])
 
     steps = {
         "leads": store_cards,
         "events": store_events,
         "users": store_users,
-        "pipelines": lambda: tables.replace("crm_funnels", pull.funnels()),
+        "pipelines": store_funnels,
     }
-    run_together(dataset.spark, *(step for entity, step in steps.items() if pull.has(entity)))
-    return tables.commit()
+    run_together(pages.sparkSession, *(step for entity, step in steps.items() if pull.has(entity)))
+    leads = reduce(DataFrame.union, changed).dropna().distinct()
+    tables.upsert("changed_leads", leads.withColumn("version_no", F.lit(tables.draft.number)))
+    return facts
+
+
+def _changed_events(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """The events that are new, or that gain an earlier or a later copy, as they now are."""
+    record = F.struct(*_EVENT_VALUES, "first_copy", "last_copy")
+    both = incoming.select("event_id", record.alias("new")).join(
+        stored.select("event_id", record.alias("old")), "event_id", "left"
+    )
+    changed = both.where(
+        "old IS NULL OR new.first_copy < old.first_copy OR new.last_copy > old.last_copy"
+    )
+    latest = F.expr("if(old.last_copy >= new.last_copy, old, new)")
+    return changed.select(
+        "event_id",
+        *(latest[name].alias(name) for name in (*_EVENT_VALUES, "last_copy")),
+        F.least("new.first_copy", "old.first_copy").alias("first_copy"),
+        F.col("old.entity_id").alias("earlier_entity_id"),
+    )
+
+
+def leads_changed_since(tables: UpsertTables, version_no: int) -> DataFrame:
+    """Each ``lead_id`` whose card or events changed after that version of the pulls."""
+    later = tables.read("changed_leads").where(F.col("version_no") > version_no)
+    return later.select("lead_id").distinct()
 
 
 def with_pulls(warehouse: Warehouse, dataset: Dataset) -> Warehouse:
     """The input tables as the pulls in ``dataset`` have updated them."""
-    return _PulledWarehouse(warehouse, dataset) if dataset.current() else warehouse
+    if not dataset.current():
+        return warehouse
+    return PulledWarehouse(warehouse, UpsertTables(dataset, PULLED_TABLES))
+
 
+class PulledWarehouse(Warehouse):
+    """Inputs with the pulled cards and events added, and the pulled users and funnels instead."""
 
-class _PulledWarehouse(Warehouse):
-    def __init__(self, inputs: Warehouse, dataset: Dataset) -> None:
+    def __init__(self, inputs: Warehouse, pulled: UpsertTables) -> None:
         super().__init__(inputs.spark, inputs.folder.uri, inputs.rules)
-        self._pulled = UpsertTables(dataset, _TABLES)
+        self._pulled = pulled
 
     def table(self, name: str) -> DataFrame:
-        if name not in self._pulled.facts["layers"]:
-            return super().table(name)
+        own = super().table(name)
+        if not self._pulled.has(name):
+            return own
         pulled = self._events_ahead if name == "crm_events" else self._pulled.read(name)
         if name in ("crm_users", "crm_funnels"):
-            return pulled
-        return super().table(name).unionByName(pulled, allowMissingColumns=True)
+            return pulled.select(*own.columns)
+        return own.unionByName(pulled, allowMissingColumns=True)
 
     @cached_property
     def _events_ahead(self) -> DataFrame:
-        """The pulled events that the feed has not caught up with."""
-        pulled, feed = self._pulled.read("crm_events"), super().table("crm_events")
-        return materialize(unknown_events(pulled, feed), "events")
+        """The pulled events that the feed has not caught up with, placed by their first copy."""
+        place = F.struct("first_copy.page_id", "first_copy.item_no").alias("pulled_as")
+        events = self._pulled.read("crm_events").select("event_id", *_EVENT_VALUES, place)
+        pulled = materialize(events, "events")
+        return materialize(unknown_events(pulled, super().table("crm_events")), "events")

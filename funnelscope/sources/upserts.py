@@ -78,6 +78,10 @@ class UpsertTables:
         self._layers: dict[str, list[str]] = self.facts.get("layers", {})
         self.draft = dataset.draft_after(current.number if current else 0)
 
+    def has(self, name: str) -> bool:
+        """Whether the table has ever been written."""
+        return name in self._layers
+
     def read(self, name: str, among: DataFrame | None = None) -> DataFrame:
         """The table's rows, or those that match ``among``, a stored column of its leading key."""
         table, layers = self._tables[name], self._layers.get(name)

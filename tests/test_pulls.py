@@ -3,8 +3,6 @@
 import json
 from decimal import Decimal
 
-import pyarrow.parquet as pq
-
 from funnelscope.plans import package, pulls
 from funnelscope.plans.cohort import stage_cohort
 from funnelscope.plans.history import load_history
@@ -13,10 +11,9 @@ from funnelscope.plans.outputs import Outputs
 from funnelscope.plans.period import refresh_reports
 from funnelscope.plans.reports import ReportSettings
 from funnelscope.queries.jobs import refresh_reports_from_pull
-from funnelscope.queries.sql import statement
+from funnelscope.queries.pulls import catalog_refresh, mailbox_refresh
 from funnelscope.sources.pages import Pull
 from funnelscope.sources.pulled import store_pull, with_pulls
-from funnelscope.sources.schemas import TABLE_SCHEMAS
 from funnelscope.sources.store import Dataset
 from tests.support import (
     ANA,
@@ -27,41 +24,23 @@ from tests.support import (
     PERIOD,
     RENE,
     WON,
-    arrow_table,
     assert_same_rows,
     at,
     by_key,
     card,
-    epoch,
+    event_item,
+    funnel_items,
     intake_of,
+    lead_item,
     moved,
     page,
-    run_sql,
     sql_rows,
     table,
     warehouse,
+    with_pull_applied,
 )
 
 
-def _item(event, **changes):
-    """A feed event as the API lists it."""
-    return {
-        "id": event["event_id"],
-        "type": event["event_type"],
-        "entity_id": event["entity_id"],
-        "created_at": event["created_at"],
-        "value_before": json.loads(event["value_before"]),
-        "value_after": json.loads(event["value_after"]),
-        **changes,
-    }
-
-
-def _lead(lead, created="09-01 08:00", stage=NEW):
-    return {
-        "id": lead, "created_at": epoch(created), "pipeline_id": stage[0], "status_id": stage[1]
-    }
-
-
 def test_page_verdicts_and_quarantine(spark, tmp_path):
     whole = '{"_links":{"next":{}},"_embedded":{"events":[1,null]}}'
     # Deliberately broken responses, made up for the test.
@@ -88,9 +67,10 @@ def test_page_verdicts_and_quarantine(spark, tmp_path):
 def test_an_event_has_the_values_of_its_last_copy_and_the_place_of_its_first(spark, tmp_path):
     known, new = moved(1, "09-02", NEW, OFFER), moved(1, "09-03", OFFER, WON)
     bare = {"lead_status": {"id": 6, "pipeline_id": 10}}
+    undated = event_item(new, created_at=None)
     pages = [
-        page(2, "events", [_item(known), 5, _item(new), _item(new, created_at=None)]),
-        page(1, "events", [_item(new, value_after=bare, entity_id=None), {}], fetched="10-13"),
+        page(2, "events", [event_item(known), 5, event_item(new), undated]),
+        page(1, "events", [event_item(new, value_after=bare, entity_id=None), {}], fetched="10-13"),
     ]
     version = pulls.ingest_event_pages(
         table(spark, "crm_pages", pages),
@@ -113,7 +93,7 @@ def test_users_and_funnels_are_read_from_pages(spark, tmp_path):
         page(2, "pipelines", [{"id": 9, "name": "B", "_embedded": stages}, {"id": 8, "name": "A"}]),
     ]
     pull = Pull.land(table(spark, "crm_pages", pages), Dataset(spark, tmp_path).draft())
-    assert by_key(pull.users()) == {1: "new", 2: None}
+    assert by_key(pull.users(), "user_id", "user_name") == {1: "new", 2: None}
     assert by_key(pull.funnels()) == {9: (1, "B", [(1, "Nuevo", 10)]), 8: (2, "A", [])}
     assert pull.events().isEmpty()
 
@@ -125,7 +105,8 @@ def test_the_newest_card_wins_whole(spark, tmp_path):
         {"field_name": "Monto otorgado", "values": [{"value": 15000000.50}]},
         {"field_name": "Fecha dictamen", "field_type": "date", "values": [{"value": "17"}, {}]},
         {"field_name": "Motivo lead perdido", "values": [{"value": "{\\"value\\": 1}"}]}]}]}}"""
-    listed = [_lead(1), _lead(2), _lead(3, stage=WON), _lead(3, stage=LOST), {"name": "no id"}]
+    twice = [lead_item(3, stage=WON), lead_item(3, stage=LOST)]
+    listed = [lead_item(1), lead_item(2), *twice, {"name": "no id"}]
     pages = table(spark, "crm_pages", [page(1, "leads", listed), page(2, "leads", body)])
     cards = pulls.CardTable(Dataset(spark, tmp_path / "cards"))
     cards.create(crm.cards)
@@ -152,10 +133,13 @@ def test_pulls_rebuild_only_their_leads_and_build_on_each_other(spark, tmp_path)
     )
     movements.create()
 
-    same_second = _item(moved(1, "09-05", OFFER, WON))
-    first = [page(7, "events", [same_second, _item(stored)]), page(8, "leads", [_lead(3, None)])]
+    same_second = event_item(moved(1, "09-05", OFFER, WON))
+    first = [
+        page(7, "events", [same_second, event_item(stored)]),
+        page(8, "leads", [lead_item(3, None)]),
+    ]
     assert movements.refresh(table(spark, "crm_pages", first)).manifest()["rebuilt_leads"] == 2
-    second = [page(1, "events", [_item(moved(1, "09-05", WON, LOST)), same_second])]
+    second = [page(1, "events", [event_item(moved(1, "09-05", WON, LOST)), same_second])]
     assert movements.refresh(table(spark, "crm_pages", second)).manifest()["rebuilt_leads"] == 1
 
     assert by_key(movements.read().select("lead_id", "step", "event_ts", "stage"), keys=2) == {
@@ -172,7 +156,8 @@ def test_a_large_page_is_read_to_its_last_item(spark, tmp_path):
     users = [{"id": number, "name": name} for number, name in names.items()]
     body = json.dumps({"_embedded": {"users": users}}, ensure_ascii=False)
     pages = table(spark, "crm_pages", [page(1, "users", body)])
-    assert by_key(Pull.land(pages, Dataset(spark, tmp_path).draft()).users()) == names
+    pulled = Pull.land(pages, Dataset(spark, tmp_path).draft()).users()
+    assert by_key(pulled, "user_id", "user_name") == names
 
 
 def test_a_pulled_win_stage_and_user_change_the_published_effectiveness(spark, tmp_path):
@@ -188,7 +173,7 @@ def test_a_pulled_win_stage_and_user_change_the_published_effectiveness(spark, t
 
     stages = [{"id": 2, "name": "Oferta"}, *({"id": n, "name": "Otorgado"} for n in (5, 8))]
     pulled = [
-        page(1, "events", [_item(moved(11, "09-05", OFFER, WON)), _item(known)]),
+        page(1, "events", [event_item(moved(11, "09-05", OFFER, WON)), event_item(known)]),
         page(2, "pipelines", [{"id": 10, "name": "Comercial", "_embedded": {"statuses": stages}}]),
         page(3, "users", [{"id": 1, "name": "René"}]),
     ]
@@ -203,41 +188,72 @@ def test_a_pulled_win_stage_and_user_change_the_published_effectiveness(spark, t
 
 
 def test_stored_pulls_build_on_each_other_and_a_repeat_changes_nothing(spark, tmp_path):
-    cards = [card(1, fetched="10-12"), card(2, fetched="10-13")]
-    source, dataset = warehouse(
-        spark, tmp_path, crm_leads=cards
-    ), Dataset(spark, tmp_path / "pulls")
+    cards = [card(1, fetched="10-12"), card(2, fetched="10-13", user=2)]
+    source = warehouse(spark, tmp_path, crm_leads=cards)
+    dataset = Dataset(spark, tmp_path / "pulls")
+    store_pull(table(spark, "crm_pages", [page(1, "users", [{}])]), dataset)
+    assert with_pulls(source, dataset).table("crm_users").count() == 3
+
     first = [
-        page(8, "events", [_item(moved(1, "09-05", NEW, WON))]),
-        page(9, "leads", [_lead(1, stage=WON), _lead(2, stage=WON)]),
+        page(2, "events", [event_item(moved(1, "09-05", NEW, WON))]),
+        page(3, "leads", [lead_item(1, stage=WON, responsible_user_id=1), lead_item(2, stage=WON)]),
+        page(4, "users", [{"id": 1, "name": "older"}, {"id": 2, "name": "only here"}]),
+        page(5, "pipelines", funnel_items({NEW: "Older"})),
+    ]
+    second = [
+        page(6, "events", [event_item(moved(1, "09-05", WON, LOST))], fetched="10-14"),
+        page(7, "users", [{"id": 1, "name": "newer"}], fetched="10-14"),
+        page(8, "pipelines", funnel_items({NEW: "Newer"}), fetched="10-14"),
     ]
-    second = [page(1, "events", [_item(moved(1, "09-05", WON, LOST))]), page(2, "users", [{}])]
     for pages in (first, second, first):
         store_pull(table(spark, "crm_pages", pages), dataset)
 
     crm = CrmModel(with_pulls(source, dataset))
-    assert by_key(crm.state(), "lead_id", "status_id", "stage", "movements") == {
-        1: (WON[1], "Lead perdido", 3),
-        2: (NEW[1], "Nuevo", 1),
+    assert by_key(crm.state(), "lead_id", "status_id", "stage", "movements", "mailbox") == {
+        1: (WON[1], "Lead perdido", 3, "newer"),
+        2: (NEW[1], "Newer", 1, "only here"),
     }
-    assert crm.warehouse.table("crm_users").count() == 3
 
 
-def test_refreshing_the_sample_equals_starting_from_the_combined_inputs(spark, data_root, tmp_path):
-    data_dir = data_root / "sf0.01"
-    combined = {
-        "crm_events": "feed", "crm_leads": "cards", "crm_users": "users", "crm_funnels": "funnels"
+def test_a_new_catalog_is_compared_with_the_old_stage_by_stage(spark, tmp_path):
+    changes = {OFFER: "Otorgado", LOST: None, (20, 22): "Capturado"}
+    pages = [
+        page(2, "pipelines", funnel_items({NEW: "Outdated"}), fetched="10-11"),
+        page(1, "pipelines", funnel_items(changes)),
+        page(3, "pipelines", [], status=500, fetched="10-13"),
+    ]
+    cards = [card(1, stage=OFFER), card(2, stage=OFFER), card(3, stage=LOST)]
+    source = warehouse(spark, tmp_path, crm_leads=cards, crm_catalog_pages=pages)
+    compared = catalog_refresh(spark, source.folder.uri).where("change != 'kept'")
+    assert by_key(compared, "status_id", "change", "old_category", "category", "leads") == {
+        2: ("renamed", "OFERTA", "GANADOS", 2),
+        6: ("removed", "LEAD PERDIDO", None, 1),
+        22: ("added", None, "CAPTURADO", 0),
+    }
+
+
+def test_pulled_users_rename_the_mailboxes_of_leads_that_were_not_pulled(spark, tmp_path):
+    users = [{"id": 1, "name": "Olga Paz"}, {"id": 2, "name": "SOL"}, {"id": 4, "name": "René"}]
+    source = warehouse(
+        spark,
+        tmp_path,
+        crm_leads=[*(card(lead, user=lead) for lead in (1, 2, 3)), card(4, user=1), card(5)],
+        crm_pages=[page(1, "leads", [lead_item(4, responsible_user_id=4)])],
+        crm_catalog_pages=[page(1, "users", users)],
+    )
+    assert by_key(mailbox_refresh(spark, source.folder.uri).drop("user_id")) == {
+        1: ("Olga Paz", "Olga", True),
+        2: ("SOL", "SOL", False),
+        3: (None, " ", True),
+        4: ("René", None, True),
+        5: (None, None, False),
     }
-    for name in TABLE_SCHEMAS:
-        file = tmp_path / f"{name}.parquet"
-        if name in combined:
-            columns, rows = run_sql(data_dir, statement(f"refreshed_{combined[name]}"))
-            pq.write_table(arrow_table(name, (dict(zip(columns, row)) for row in rows)), file)
-        else:
-            file.symlink_to(data_dir / file.name)
 
+
+def test_refreshing_the_sample_equals_starting_from_the_combined_inputs(spark, data_root, tmp_path):
+    data_dir = data_root / "sf0.01"
     before = {row[0]: (row[2], row[11]) for row in sql_rows(data_dir, "build_reports_live")}
-    after = sql_rows(tmp_path, "advisor_effectiveness")
+    after = sql_rows(with_pull_applied(data_dir, tmp_path), "advisor_effectiveness")
     expected = [(*row, *before.get(row[0], (0, 0))) for row in after]
     assert any(row[2] != row[-2] for row in expected)
     assert_same_rows(refresh_reports_from_pull(spark, str(data_dir)).collect(), expected)
@@ -247,7 +263,10 @@ def test_incomplete_leads_are_requested_again_in_tens(spark, tmp_path):
     kept, lost, other = (moved(lead, "09-02", NEW, OFFER) for lead in (1, 2, 3))
     events = [kept, moved(1, "10-09 23:59:59", OFFER, WON), moved(1, "10-10", WON, LOST)]
     events += [moved(lead, "10-11", NEW, WON) for lead in range(10, 20)]
-    pages = [page(1, "events", list(map(_item, events))), page(2, "leads", [_lead(1), _lead(2)])]
+    pages = [
+        page(1, "events", list(map(event_item, events))),
+        page(2, "leads", [lead_item(1), lead_item(2)]),
+    ]
     feed = table(spark, "crm_events", [kept, kept, lost, other])
     version = pulls.reconcile_pull(
         table(spark, "crm_pages", pages), feed, at("10-10"), Dataset(spark, tmp_path)
