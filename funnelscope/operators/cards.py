@@ -89,11 +89,11 @@ def fetch_order(fetches: DataFrame) -> Column:
 
 
 def with_mailbox(cards: DataFrame, users: DataFrame) -> DataFrame:
-    """Replace the responsible user's id by ``mailbox``, that user's name."""
+    """Add ``mailbox``, the name of the responsible user."""
     mailboxes = users.select(
         F.col("user_id").alias("responsible_user_id"), F.col("user_name").alias("mailbox")
     )
-    return cards.join(mailboxes, "responsible_user_id", "left").drop("responsible_user_id")
+    return cards.join(mailboxes, "responsible_user_id", "left")
 
 
 def compare_mailboxes(fetches: DataFrame, old_users: DataFrame, users: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import json
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -42,6 +43,14 @@ class Catalog:
             if status is not None and status.status_id is not None
         ]
 
+    @classmethod
+    def from_json(cls, text: str, rules: BusinessRules = DEFAULT_RULES) -> Catalog:
+        return cls(*json.loads(text, object_hook=lambda fields: Row(**fields)), rules)
+
+    def to_json(self) -> str:
+        tables = (self._funnels, self._aliases)
+        return json.dumps([[row.asDict(recursive=True) for row in rows] for rows in tables])
+
     @property
     def unknown_aliases(self) -> list[str]:
         """Aliases of funnels that the CRM does not have, which usually means a mistyped id."""
@@ -88,6 +97,17 @@ class Catalog:
         known = F.get(self._stage_categories, self._index(funnel_id, status_id))
         return F.coalesce(known, F.lit(NO_CAPACITY))
 
+    def differs_from(self, other: Catalog, places: ColumnOrName) -> Column:
+        """Whether the two name, sort or classify any ``struct<funnel_id, status_id>`` unalike."""
+        if self.digest == other.digest:
+            return F.lit(False)
+        return F.exists(places, lambda place: self._labels(place) != other._labels(place))
+
+    def _labels(self, place: Column) -> Column:
+        ids = (place["funnel_id"], place["status_id"])
+        of_stage = (lookup(*ids) for lookup in (self.stage, self.stage_sort, self.stage_category))
+        return F.struct(self.funnel(ids[0]), self.funnel_order(ids[0]), *of_stage)
+
     def _index(self, funnel_id: ColumnOrName, status_id: ColumnOrName) -> Column:
         """The first stage with both ids, else the first with the status id in any funnel.
 

@@ -64,8 +64,15 @@ TIMELINE_COLUMNS = (
     "is_last",
 )
 
-# Texts that list a lead's movements are built in parts of at most this many.
+# A lead's movements are stored, and listed in texts, in parts of at most this many.
 MOVEMENTS_PER_PART = 100_000
+PART_KEYS = ("lead_id", "part_no")
+
+# What routes, timelines and states need of a stored movement.
+STEP_COLUMNS = (
+    *(*PART_KEYS, "step", "event_ts", "funnel", "stage", "prev_stage"),
+    *("days_prev", "earlier_funnel", "next_ts"),
+)
 
 PIVOT_KEYS = ("lead_id", "current_funnel", "changes_text")
 
@@ -73,22 +80,24 @@ PIVOT_KEYS = ("lead_id", "current_funnel", "changes_text")
 MAX_PIVOT_COLUMNS = 10_000
 
 
-def history_rows(journeys: Journeys, leads: DataFrame | None = None) -> DataFrame:
+def history_rows(journeys: Journeys, leads: DataFrame | None = None, *carried: str) -> DataFrame:
     """Every movement with its lead's card values and the days since the movement before.
 
-    The tags, which can be long, stand only on the first row of the lead's latest second.
+    The tags, which can be long, stand only on the first row of the lead's latest second. A row also
+    has the ``earlier_funnel`` and ``next_ts`` of its neighbours, so that readers need no window.
 
     Args:
         leads: The rows of ``journeys.summary()``, if the caller has stored them.
+        carried: More columns of ``leads`` to repeat on each row.
     """
     catalog = journeys.catalog
     card_columns = (*CARD_COLUMNS, *catalog.rules.extra_fields)
     steps = journeys.steps(
-        *card_columns,
-        "tags_text",
-        "last_ts",
+        *(*card_columns, *carried, "tags_text", "last_ts"),
         leads=journeys.summary() if leads is None else leads,
         prev_ts=Previous("event_ts"),
+        earlier_funnel=Previous("funnel"),
+        next_ts=Next("event_ts"),
     )
     opens_last_second = F.expr("event_ts = last_ts AND prev_ts IS DISTINCT FROM last_ts")
     return steps.select(
@@ -96,11 +105,27 @@ def history_rows(journeys: Journeys, leads: DataFrame | None = None) -> DataFram
         days_between("prev_ts", "event_ts").alias("days_prev"),
         *card_columns,
         F.when(opens_last_second, F.col("tags_text")).alias("tags_text"),
-        "funnel_order",
-        "stage_sort",
+        *("funnel_order", "stage_sort", "earlier_funnel", "next_ts"),
+        part_of("step").alias("part_no"),
+        *carried,
     )
 
 
+def join_parts(steps: DataFrame, per_lead: DataFrame, how: str = "inner") -> DataFrame:
+    """Join steps with a table that has few rows per lead, and the lead's number of ``parts``.
+
+    Those rows are copied to each part, so steps that lie in buckets by part stay where they are.
+    """
+    per_part = per_lead.withColumn("part_no", F.explode(F.sequence(F.lit(1), "parts")))
+    return steps.join(per_part.drop("parts").hint("merge"), list(PART_KEYS), how)
+
+
+def steps_until(history: DataFrame, cutoff: datetime | None) -> DataFrame:
+    """The ``STEP_COLUMNS`` of a stored history, as they were known at the cutoff."""
+    steps = history.select(*STEP_COLUMNS).where(happened_by("event_ts", cutoff))
+    return steps.withColumn("next_ts", F.when(happened_by("next_ts", cutoff), F.col("next_ts")))
+
+
 def cut_history(history: DataFrame, cutoff: datetime) -> DataFrame:
     """A stored history up to the cutoff, with each lead's tags moved to its last remaining row."""
     remains = happened_by("event_ts", cutoff)
@@ -114,24 +139,33 @@ def cut_history(history: DataFrame, cutoff: datetime) -> DataFrame:
 
 
 def timeline(movements: OrderedGroups, as_of: datetime) -> OrderedGroups:
-    """Add the ``TIMELINE_COLUMNS``: readable labels and the days before and after each movement.
+    """Add the ``TIMELINE_COLUMNS``: readable labels and the days before and after each movement."""
+
+    def labelled(rows: DataFrame) -> DataFrame:
+        return label_steps(rows.withColumn("days_prev", days_between("prev_ts", "event_ts")), as_of)
 
-    The stage that a movement left is labelled with the funnel of the row before, which is where
-    the reader last saw the lead. The last stage lasts until ``as_of``.
-    """
-    columns = {
-        "prev_label": stage_label("earlier_funnel", "prev_stage"),
-        "stage_label": stage_label("funnel", "stage"),
-        "days_prev": days_between("prev_ts", "event_ts"),
-        "days_in_stage": days_between("event_ts", F.coalesce("next_ts", moment(as_of))),
-        "is_last": F.isnull("next_ts"),
-    }
     return movements.annotate(
         step=Position(),
         earlier_funnel=Previous("funnel"),
         prev_ts=Previous("event_ts"),
         next_ts=Next("event_ts"),
-    ).transform(lambda rows: rows.withColumns(columns))
+    ).transform(labelled)
+
+
+def label_steps(steps: DataFrame, as_of: datetime) -> DataFrame:
+    """The :func:`timeline` of rows that have the ``STEP_COLUMNS`` already.
+
+    The stage that a movement left is labelled with the funnel of the row before, which is where
+    the reader last saw the lead. The last stage lasts until ``as_of``.
+    """
+    return steps.withColumns(
+        {
+            "prev_label": stage_label("earlier_funnel", "prev_stage"),
+            "stage_label": stage_label("funnel", "stage"),
+            "days_in_stage": days_between("event_ts", F.coalesce("next_ts", moment(as_of))),
+            "is_last": F.isnull("next_ts"),
+        }
+    )
 
 
 def part_of(step: str) -> Column:
@@ -139,6 +173,11 @@ def part_of(step: str) -> Column:
     return F.expr(f"({step} - 1) DIV {MOVEMENTS_PER_PART} + 1")
 
 
+def _part_no(steps: DataFrame) -> Column:
+    """The stored column where there is one, since Spark knows how that is distributed."""
+    return F.col("part_no") if "part_no" in steps.columns else part_of("step").alias("part_no")
+
+
 def _dated(text: Column) -> Column:
     return F.concat(text, F.lit(" ("), minute_label("event_ts"), F.lit(")"))
 
@@ -151,7 +190,7 @@ def route_parts(steps: DataFrame, keys: Sequence[str] = ("lead_id",)) -> DataFra
     """
     start = F.when(F.col("step") == 1, or_else("prev_stage", NO_PREVIOUS_STAGE))
     stop = F.concat_ws(" → ", start, _dated(or_else(stage_label("funnel", "stage"), NO_STAGE)))
-    stops = steps.select(*keys, "step", part_of("step").alias("part_no"), stop.alias("stop"))
+    stops = steps.select(*keys, "step", _part_no(steps), stop.alias("stop"))
     return stops.groupBy(*keys, "part_no").agg(
         F.count("*").alias("movements"), joined_in_order("step", "stop", " → ").alias("route")
     )
@@ -186,7 +225,7 @@ def funnel_move_parts(steps: DataFrame) -> DataFrame:
     rows = steps.select(
         "lead_id",
         "step",
-        part_of("step").alias("part_no"),
+        _part_no(steps),
         F.col("funnel").alias("current_funnel"),
         F.when(moved, 1).otherwise(0).alias("changes"),
         F.when(moved, move).alias("changes_text"),

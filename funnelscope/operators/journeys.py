@@ -70,9 +70,10 @@ class Journeys:
         """Every card with the outcome of its journey, now or at ``cutoff``.
 
         Adds ``movements`` (possibly 0), ``first_ts``, ``first_won_ts``, the ``funnel``, ``stage``,
-        ``stage_category`` and ``last_ts`` of the last movement, and the creation row as
-        ``opened_ts`` and ``opened_in``. All of it comes from one aggregate, so a very busy lead
-        is reduced where its events are read and never gathered in one task.
+        ``stage_category`` and ``last_ts`` of the last movement, the creation row as ``opened_ts``
+        and ``opened_in``, and the distinct ``places`` that the lead has ever left or entered. All
+        of it comes from one aggregate, so a very busy lead is reduced where its events are read
+        and never gathered in one task.
         """
         created = F.when(happened_by("opened_ts", cutoff), F.col("opened_ts"))
         created_won = self._is_won("opened_in.funnel_id", "opened_in.status_id")
@@ -209,11 +210,14 @@ class Journeys:
             F.count_if(counted).alias("changes"),
             F.min(F.when(counted, F.col("event_ts"))).alias("first_change"),
             F.min(F.when(counted & won, F.col("event_ts"))).alias("first_won_change"),
+            F.concat(F.collect_set(entered), F.collect_set(left)).alias("places"),
         )
         added_ts = F.when(~F.col("opening.is_change"), F.col("opening.event_ts"))
+        on_card = _place("funnel_id", "status_id")
         opened = {
             "opened_ts": F.coalesce("created_ts", added_ts),
-            "opened_in": F.coalesce("opening.place", _place("funnel_id", "status_id")),
+            "opened_in": F.coalesce("opening.place", on_card),
+            "places": F.coalesce(F.sort_array(F.array_distinct("places")), F.array(on_card)),
         }
         return self.cards.join(per_lead, "lead_id", "left").withColumns(opened).drop("opening")
 

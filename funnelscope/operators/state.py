@@ -110,6 +110,7 @@ def summarise_history(
                 ("mailbox", F.max_by),
                 ("business_status", F.min_by),
             )
+            if name in history.columns
         ),
     )
     flat = per_lead.select("*", "last.*").drop("last")

@@ -2,47 +2,58 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelscope.operators.audit import kept_leads, screen_cohort
+from funnelscope.operators.audit import screen_cohort
+from funnelscope.operators.dependencies import reason_counts, with_rebuild_reason
 from funnelscope.operators.history import (
-    HISTORY_COLUMNS,
     funnel_move_parts,
     history_rows,
+    join_parts,
     pivot_stages,
     stage_headings,
 )
 from funnelscope.plans.cohort import coverage, load_cohort
 from funnelscope.plans.model import CrmModel
 from funnelscope.plans.outputs import Outputs
-from funnelscope.session import materialize, run_together, scratch_scope
+from funnelscope.session import materialize, observed, run_together, scratch_scope
 from funnelscope.settings import BusinessRules
 from funnelscope.sources.audit_files import AuditFiles
-from funnelscope.sources.pulled import with_pulls
+from funnelscope.sources.histories import HISTORY, StoredHistory, with_location
+from funnelscope.sources.pulled import PULLED_TABLES, leads_changed_since, with_pulls
 from funnelscope.sources.store import Staged, Version
+from funnelscope.sources.upserts import UpsertTables
 from funnelscope.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-HISTORY = "history"
 PIVOT = "pivot"
 FUNNEL_CHANGE_PARTS = "funnel_change_parts"
 
 
 @scratch_scope()
-def stage_history(warehouse: Warehouse, outputs: Outputs, details: bool = True) -> Staged:
+def stage_history(
+    warehouse: Warehouse, outputs: Outputs, details: bool = True, incremental: bool = False
+) -> Staged:
     """Write the history of the published cohort's leads, ready to be published.
 
     It reads the warehouse together with the pulls that are stored in ``outputs``. Besides the
-    ``history`` it writes the ``audit``: anomalies with owners, and tag dates.
-    Publishing is refused with an empty roster, an alias of an unknown funnel or no movements.
+    ``history`` it writes its index, ``leads``, and the ``audit``: anomalies with owners, and tag
+    dates. Publishing is refused with an empty roster, an alias of an unknown funnel or no
+    movements.
 
     Args:
         details: Also write what only people read: the stage ``pivot`` and the audit's digest.
+        incremental: Build only the leads that are new to the cohort, that a pull has changed, or
+            whose user or stages are now named otherwise; the manifest's ``rebuilt`` counts them.
+            The others are copied from the published history, bucket by bucket, and the result is
+            the same. If the input files, roster, rules or period have changed, all are built.
     """
     cohort = outputs.cohort.require()
     covered = coverage(cohort)
@@ -50,51 +61,108 @@ def stage_history(warehouse: Warehouse, outputs: Outputs, details: bool = True)
     if last_ruling_day is None:
         logger.warning("the cohort records no period end, so late rulings are not left out")
 
+    # What the history is built from is noted first: anything that arrives later is built again.
+    pulls = outputs.pulls.current()
     warehouse = with_pulls(warehouse, outputs.pulls)
-    cohort_leads = load_cohort(cohort).select("lead_id")
-    crm = CrmModel(warehouse, store_events=True, needed_leads=cohort_leads)
-    screened = screen_cohort(cohort_leads, crm.cards, last_ruling_day)
-    leads = materialize(crm.journeys(crm.tagged(screened)).summary().drop("tags"), "leads")
-    kept = kept_leads(leads)
+    facts = {
+        "period_start": covered.start,
+        "period_end": covered.end,
+        "cohort_run_id": cohort.run_id,
+        "pulls": [pulls.number, pulls.run_id] if pulls else [0, None],
+        "basis": _basis(warehouse, last_ruling_day),
+    }
+    earlier = _reusable(outputs, facts["basis"]) if incremental else None
+    wanted, unchanged = load_cohort(cohort).select("lead_id"), None
+    if earlier:
+        wanted, unchanged, facts["rebuilt"] = _split(wanted, earlier, warehouse, outputs)
+
     draft = outputs.history.draft()
+    stored, audit = StoredHistory(draft), AuditFiles(draft)
+    crm = CrmModel(warehouse, store_events=True, needed_leads=wanted)
+    built = _index_rows(crm, wanted, last_ruling_day).withColumn("built_in", F.lit(draft.number))
+    index, totals = stored.write_index(
+        built.unionByName(unchanged) if earlier else built, warehouse.catalog
+    )
 
     def write_history() -> None:
-        busiest = leads.agg(F.max("movements")).first()[0]
-        journeys = replace(crm.journeys(kept), busiest=busiest)
-        history = draft.write(HISTORY, history_rows(journeys, kept))
+        leads = index.where(f"built_in = {draft.number} AND movements > 0")
+        journeys = replace(crm.journeys(leads), busiest=totals["longest_journey"])
+        rows = history_rows(journeys, leads, "segment")
+        if earlier:
+            with earlier.in_buckets() as old_rows:
+                copied = join_parts(old_rows, unchanged.select("lead_id", "parts"), "left_semi")
+                stored.write_rows(totals["rows"], rows, copied)
+        else:
+            stored.write_rows(totals["rows"], rows)
         if details:
-            write_pivot(history, draft, warehouse.rules)
+            with stored.in_buckets() as written:
+                write_pivot(written, draft, warehouse.rules)
 
     def write_audit() -> None:
-        audit = AuditFiles(draft)
-        audit.write(leads)
+        audit.write(index)
         if details:
             audit.write_digest()
 
-    counts = kept.agg(F.sum("movements"), F.count("last_ts"), F.max("movements"))
-    (movements, moved_leads, longest), *_ = run_together(
-        warehouse.spark, counts.first, write_history, write_audit
-    )
-
-    unknown_aliases = warehouse.catalog.unknown_aliases
-    objections = [f"the alias {alias} names no funnel" for alias in unknown_aliases]
-    if not warehouse.roster.advisors:
-        objections.append("the roster of advisors is empty")
-    if not movements:
-        objections.append("no lead of the cohort has a movement")
-    facts = {
-        "period_start": covered.start,
-        "period_end": covered.end,
-        "cohort_run_id": cohort.run_id,
-        "rows": movements or 0,
-        "leads": moved_leads,
-        "longest_journey": longest,
-    }
-    return Staged(draft, HISTORY, facts, objections)
+    run_together(warehouse.spark, write_history, write_audit)
+    return Staged(draft, HISTORY, facts | totals, _objections(warehouse, totals["rows"]))
 
 
 def load_history(version: Version) -> DataFrame:
-    return version.read_checked(HISTORY, HISTORY_COLUMNS)
+    return StoredHistory(version).rows()
+
+
+def _basis(warehouse: Warehouse, last_ruling_day: date | None) -> str:
+    """A digest of all that leads depend on and whose changes cannot be traced to single leads."""
+    files, roster, statuses, _ = run_together(
+        warehouse.spark,
+        lambda: warehouse.stamp("crm_events", "crm_leads"),
+        lambda: warehouse.roster,
+        lambda: warehouse.business_statuses,
+        lambda: warehouse.catalog,
+    )
+    basis = (files, roster.advisors, statuses, warehouse.rules, last_ruling_day)
+    return hashlib.sha256(repr(basis).encode()).hexdigest()
+
+
+def _reusable(outputs: Outputs, basis: str) -> StoredHistory | None:
+    """The published history, if it has this basis and today's pulls continue those that it read."""
+    version = outputs.history.current()
+    manifest = version.manifest() if version else {}
+    if manifest.get("basis") == basis and outputs.pulls.descends_from(*manifest["pulls"]):
+        return StoredHistory(version)
+    logger.info("no published history has the same inputs and rules, so all leads are built")
+    return None
+
+
+def _split(
+    cohort: DataFrame, earlier: StoredHistory, warehouse: Warehouse, outputs: Outputs
+) -> tuple[DataFrame, DataFrame, dict[str, int]]:
+    """The cohort's leads to build, the index rows of the others, and the former by reason."""
+    last_read, _ = earlier.version.manifest()["pulls"]
+    pulled = leads_changed_since(UpsertTables(outputs.pulls, PULLED_TABLES), last_read)
+    catalogs = (earlier.catalog(warehouse.rules), warehouse.catalog)
+    users = warehouse.table("crm_users")
+    judged = with_rebuild_reason(cohort, earlier.index(), pulled, users, catalogs)
+    judged, counts = observed(judged, **reason_counts())
+    leads, is_current = materialize(judged, "leads"), F.isnull("reason")
+    logger.info("leads to build, by reason: %s", counts.get)
+    outdated = leads.where(~is_current).select("lead_id")
+    return outdated, leads.where(is_current).drop("reason"), counts.get
+
+
+def _index_rows(crm: CrmModel, leads: DataFrame, last_ruling_day: date | None) -> DataFrame:
+    summary = crm.journeys(crm.tagged(screen_cohort(leads, crm.cards, last_ruling_day))).summary()
+    kept = summary.withColumn("movements", F.expr("if(has_card AND NOT ruled_late, movements, 0)"))
+    return with_location(kept.drop("tags", "page_id", "item_no"), crm.warehouse.business_statuses)
+
+
+def _objections(warehouse: Warehouse, movements: int) -> list[str]:
+    found = [f"the alias {alias} names no funnel" for alias in warehouse.catalog.unknown_aliases]
+    if not warehouse.roster.advisors:
+        found.append("the roster of advisors is empty")
+    if not movements:
+        found.append("no lead of the cohort has a movement")
+    return found
 
 
 def write_pivot(steps: DataFrame, draft: Version, rules: BusinessRules) -> DataFrame:

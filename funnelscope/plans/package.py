@@ -54,6 +54,7 @@ class PackageWriter:
         portfolio: The stored advisor-lead pairs with their state and route.
         within: Columns that separate independent reports.
         tie_breakers: Columns that order the rows of a lead that an advisor has more than once.
+        known_size: The portfolio's rows, if they were counted when it was stored.
     """
 
     draft: Version
@@ -61,31 +62,36 @@ class PackageWriter:
     rules: BusinessRules
     within: Sequence[str] = ()
     tie_breakers: Sequence[str] = ()
+    known_size: int | None = None
 
     @cached_property
     def size(self) -> int:
         """The portfolio's rows. If they fit a task, nothing is sampled for oversized advisors."""
-        return self.portfolio.count()
+        return self.portfolio.count() if self.known_size is None else self.known_size
 
-    def write_advisor_tables(
-        self, steps: DataFrame, as_of: datetime, longest: int | None = None
-    ) -> DataFrame:
+    def timeline_of(self, steps: DataFrame, as_of: datetime) -> DataFrame:
+        """The advisors' timeline, from the stored, numbered movements of the portfolio's leads."""
+        keys = [*self.within, "lead_id"]
+        owners = self.portfolio.select(*keys, "advisor", "category")
+        return history.timeline(OrderedGroups.of(steps, keys, ["step"]), as_of).join(owners).rows
+
+    def write_advisor_tables(self, timeline: DataFrame, in_place: bool = False) -> DataFrame:
         """Write summary, state and timeline, each with a folder per advisor; scan the state.
 
         Args:
-            steps: The stored, numbered movements of the portfolio's leads.
-            longest: The most steps that a lead has, if that is known.
+            in_place: Write the timeline without a shuffle: each task makes a file per advisor.
         """
         portfolio, within, keys = self.portfolio, self.within, [*self.within, "lead_id"]
 
         # An advisor's rows are dealt over several files, in which a part of a lead stays together.
         files_per_advisor = self.size // max_group_rows(portfolio.sparkSession) + 1
 
-        def write(name: str, rows: DataFrame, spread_by: Column, *order: str) -> DataFrame:
-            file_no = F.pmod(spread_by, F.lit(files_per_advisor))
-            filed = rows.withColumns({"advisor_slug": slug("advisor"), "file_no": file_no})
-            dealt = filed.hint("rebalance", "advisor_slug", "file_no").drop("file_no")
-            in_order = dealt.sortWithinPartitions("advisor_slug", *within, *order)
+        def write(name: str, rows: DataFrame, spread_by: Column | None, *order: str) -> DataFrame:
+            rows = rows.withColumn("advisor_slug", slug("advisor"))
+            if spread_by is not None:
+                filed = rows.withColumn("file_no", F.pmod(spread_by, F.lit(files_per_advisor)))
+                rows = filed.hint("rebalance", "advisor_slug", "file_no").drop("file_no")
+            in_order = rows.sortWithinPartitions("advisor_slug", *within, *order)
             return self.draft.write(name, in_order, ["advisor_slug"])
 
         def write_state() -> DataFrame:
@@ -93,12 +99,9 @@ class PackageWriter:
             return write(ADVISOR_STATE, placed, F.xxhash64(*keys), "place")
 
         def write_timeline() -> None:
-            by_lead = OrderedGroups.of(steps, keys, ["step"], largest=longest)
-            owners = portfolio.select(*keys, "advisor", "category")
-            rows = history.timeline(by_lead, as_of).join(owners).rows
-            columns = ["advisor", *keys, *history.TIMELINE_COLUMNS, "category"]
-            part = F.xxhash64(*keys, history.part_of("step"))
-            write(ADVISOR_TIMELINE, rows.select(*columns), part, "lead_id", "step")
+            rows = timeline.select("advisor", *keys, *history.TIMELINE_COLUMNS, "category")
+            part = None if in_place else F.xxhash64(*keys, history.part_of("step"))
+            write(ADVISOR_TIMELINE, rows, part, "lead_id", "step")
 
         def write_summary() -> None:
             summary = summarise_categories(portfolio, within)

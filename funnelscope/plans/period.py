@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from funnelscope.functions.columns import empty_table
 from funnelscope.plans import package
 from funnelscope.plans.cohort import COHORT, stage_cohort
-from funnelscope.plans.history import HISTORY, stage_history
+from funnelscope.plans.history import stage_history
 from funnelscope.plans.outputs import Outputs
 from funnelscope.plans.reports import ReportSettings, stage_reports
 from funnelscope.settings import Period, local_now
+from funnelscope.sources.histories import HISTORY
 from funnelscope.sources.pulled import store_pull
 from funnelscope.sources.store import Dataset, Staged, UnusableTable, Version
 from funnelscope.sources.warehouse import Warehouse
@@ -115,12 +116,12 @@ class PeriodRun:
 def rebuild_reports(
     warehouse: Warehouse, outputs: Outputs, settings: ReportSettings, details: bool = True
 ) -> Staged:
-    """Build the history and a package for the published cohort, and publish each if it is valid.
+    """Bring the cohort's history up to date, build a package, and publish each if it is valid.
 
     Returns:
         The package, whose tables can be read even if it has ``objections``.
     """
-    history = stage_history(warehouse, outputs, details)
+    history = stage_history(warehouse, outputs, details, incremental=True)
     history.publish_if_valid()
     reports = stage_reports(warehouse, outputs, settings, history)
     reports.publish_if_valid()
@@ -132,7 +133,7 @@ def refresh_reports(
 ) -> Staged:
     """Store a pull's cards, events, users and funnels, then :func:`rebuild_reports`.
 
-    All leads are rebuilt, because a renamed stage or user also affects those that were not pulled.
+    Only the leads that the pull changes are built again, those of renamed stages and users too.
     """
     store_pull(pages, outputs.pulls)
     return rebuild_reports(warehouse, outputs, settings)

@@ -2,30 +2,36 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelscope.functions.text import fold_of
-from funnelscope.functions.times import happened_by, in_period, moment
+from funnelscope.functions.times import in_period, moment
 from funnelscope.operators import attribution
-from funnelscope.operators.history import cut_history
+from funnelscope.operators.history import (
+    CARD_COLUMNS,
+    cut_history,
+    join_parts,
+    label_steps,
+    steps_until,
+)
 from funnelscope.operators.quality import find_unlisted_statuses
 from funnelscope.operators.selection import select_per_advisor
-from funnelscope.operators.skew import rows_among
 from funnelscope.operators.state import STATE_COLUMNS, summarise_history, with_state
 from funnelscope.plans import package
 from funnelscope.plans.cohort import coverage, load_cohort
-from funnelscope.plans.history import load_history
 from funnelscope.plans.outputs import Outputs, clean_prefix
-from funnelscope.session import materialize, run_together, scratch_scope
+from funnelscope.session import cached, materialize, observed, run_together, scratch_scope
 from funnelscope.settings import Period, SettingsError, local_now
 from funnelscope.sources.audit_files import AuditFiles
-from funnelscope.sources.store import Staged
+from funnelscope.sources.histories import StoredHistory
+from funnelscope.sources.store import Staged, Version
 from funnelscope.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -33,6 +39,9 @@ logger = logging.getLogger(__name__)
 LIVE = "live"
 CUTOFF = "cutoff"
 
+# With more advisors, a file for each from every bucket of the history would be too small.
+_MAX_ADVISORS_IN_PLACE = 128
+
 
 @dataclass(frozen=True)
 class ReportSettings:
@@ -73,8 +82,8 @@ def stage_reports(
     """Write a report package for the published cohort's period, ready to be published.
 
     Tables: ``advisors/{summary,state,timeline,route_parts}``, ``general/{effectiveness,amounts,
-    daily_sales,detail}`` and ``warnings/*``. The advisors' leads are chosen first, from one row per
-    lead, and only their movements are worked on.
+    daily_sales,detail}`` and ``warnings/*``. The advisors' leads are chosen from the history's
+    index. The segments that hold them are then read once, and their movements are not shuffled.
 
     Publishing is refused if no advisor has a lead. The advisors' tables of the package that it
     would have replaced are then withdrawn, while that package's general report stays.
@@ -86,45 +95,35 @@ def stage_reports(
     history_version = staged.version if staged else outputs.history.require()
     history_facts = staged.facts if staged else history_version.manifest()
     cohort = load_cohort(cohort_version).select("lead_id", "origin")
-    history, audit = load_history(history_version), AuditFiles(history_version)
+    history, audit = StoredHistory(history_version), AuditFiles(history_version)
     if history_facts.get("cohort_run_id") != cohort_version.run_id:
         logger.warning("the history was not built from the current cohort; new leads are missing")
     period = coverage(cohort_version).period
     cutoff = (settings.as_of or period.cutoff) if settings.mode == CUTOFF else None
     as_of = cutoff or settings.as_of or local_now()
     day = period.end or as_of.date()
-    rules, draft = warehouse.rules, outputs.package(day, settings.prefix).draft()
-
-    def write_reports() -> tuple[int, int]:
-        candidates = _candidate_pairs(history, warehouse, settings, cutoff).join(cohort, "lead_id")
-        owned = _keep_owners(candidates, audit, cutoff)
-        pairs = materialize(owned.select("lead_id", "origin", "advisor"), "pairs")
-        rows = materialize(rows_among(history, pairs.select("lead_id"), ["step"]), "steps")
-        steps = rows.where(happened_by("event_ts", cutoff))
-        # The state's plan is built while the routes are being written.
-        state, routes = run_together(
-            warehouse.spark,
-            lambda: _state(rows, warehouse, cutoff, as_of),
-            lambda: package.write_routes(draft, steps, rules),
-        )
-        portfolio = materialize(state.join(routes, "lead_id").join(pairs, "lead_id"), "portfolio")
-
-        writer = package.PackageWriter(draft, portfolio, rules)
-        pair_count = writer.size
-        lead_count, *_ = run_together(
-            warehouse.spark,
-            portfolio.select("lead_id").distinct().count,
-            lambda: writer.write_advisor_tables(steps, as_of, history_facts.get("longest_journey")),
-            lambda: writer.write_general_tables(F.lit(day), settings.description),
-            writer.write_warnings,
+    draft = outputs.package(day, settings.prefix).draft()
+    history_leads = history.index().where("movements > 0")
+
+    def write_reports() -> dict[str, int]:
+        card = (*CARD_COLUMNS, "tags_text", *warehouse.rules.extra_fields)
+        located = history_leads.select("lead_id", "segment", "parts", *card)
+        candidates = _candidate_pairs(located, history, warehouse, settings, cutoff)
+        owned = _keep_owners(candidates.join(cohort, "lead_id"), audit, cutoff)
+        pairs, found = observed(
+            owned.select(*located.columns, "origin", "advisor"),
+            segments=F.to_json(F.collect_set("segment")),
         )
-        return pair_count, lead_count
+        pairs = materialize(pairs, "pairs")
+        with history.in_buckets(json.loads(found.get["segments"])) as rows:
+            chosen = pairs.select("lead_id", "parts")
+            with cached(join_parts(steps_until(rows, cutoff), chosen, "left_semi")) as steps:
+                return _write_package(draft, warehouse, pairs, steps, as_of, day, settings)
 
-    history_leads = history.where("step = 1")
     explained = history_leads.select("lead_id").union(audit.dropped_leads())
     without_history = cohort.join(explained, "lead_id", "left_anti")
     unlisted = find_unlisted_statuses(history_leads, warehouse.business_statuses)
-    (pair_count, lead_count), *_ = run_together(
+    totals, *_ = run_together(
         warehouse.spark,
         write_reports,
         lambda: draft.report("warnings/without_history", without_history, "leads without history"),
@@ -140,40 +139,76 @@ def stage_reports(
         "as_of": as_of,
         "statuses": list(settings.statuses),
         "description": settings.description,
-        "rows": pair_count,
-        "leads": lead_count,
+        **totals,
     }
     if staged and staged.objections:
         return Staged(draft, package.DETAIL, facts, staged.objections)
-    objections = [] if pair_count else ["no advisor has leads under these filters"]
+    objections = [] if totals["rows"] else ["no advisor has leads under these filters"]
     return Staged(draft, package.DETAIL, facts, objections, outdates=(package.ADVISORS,))
 
 
-def _state(
-    history: DataFrame, warehouse: Warehouse, cutoff: datetime | None, as_of: datetime
-) -> DataFrame:
+def _write_package(
+    draft: Version,
+    warehouse: Warehouse,
+    pairs: DataFrame,
+    steps: DataFrame,
+    as_of: datetime,
+    day: date,
+    settings: ReportSettings,
+) -> dict[str, int]:
+    """Write the reports on the stored pairs; return their number of ``rows`` and ``leads``."""
     rules, stages = warehouse.rules, warehouse.catalog.stage_names
-    summary = summarise_history(history, rules, cutoff, expected_stages=stages)
-    shown = (*STATE_COLUMNS, "ruling_raw", "amount_raw", *rules.extra_fields)
-    return with_state(summary, as_of, rules).select(*shown)
+
+    def plan_state() -> DataFrame:
+        summary = summarise_history(steps, rules, expected_stages=stages)
+        return with_state(summary.join(pairs, "lead_id"), as_of, rules)
+
+    # The state's plan is built while the routes are being written.
+    state, routes = run_together(
+        warehouse.spark, plan_state, lambda: package.write_routes(draft, steps, rules)
+    )
+    shown = (*STATE_COLUMNS, "ruling_raw", "amount_raw", *rules.extra_fields, "route", "origin")
+    first_advisor = F.min("advisor").over(Window.partitionBy("lead_id"))
+    routed, totals = observed(
+        state.join(routes, "lead_id").withColumn("first_advisor", first_advisor),
+        rows=F.count("*"),
+        leads=F.count_if(F.col("advisor") == F.col("first_advisor")),
+    )
+    portfolio = materialize(routed.select(*shown, "advisor", "parts"), "portfolio")
+
+    size = totals.get["rows"]
+    writer = package.PackageWriter(draft, portfolio.drop("parts"), rules, known_size=size)
+    owners = portfolio.select("lead_id", "parts", "advisor", "category")
+    in_place = len(warehouse.roster.advisors) <= _MAX_ADVISORS_IN_PLACE
+
+    def write_advisor_tables() -> None:
+        writer.write_advisor_tables(label_steps(join_parts(steps, owners), as_of), in_place)
+
+    run_together(
+        warehouse.spark,
+        write_advisor_tables,
+        lambda: writer.write_general_tables(F.lit(day), settings.description),
+        writer.write_warnings,
+    )
+    return totals.get
 
 
 def _candidate_pairs(
-    history: DataFrame, warehouse: Warehouse, settings: ReportSettings, cutoff: datetime | None
+    leads: DataFrame,
+    history: StoredHistory,
+    warehouse: Warehouse,
+    settings: ReportSettings,
+    cutoff: datetime | None,
 ) -> DataFrame:
-    """``lead_id, mailbox, advisor``. Any one row of a lead has its card, so none is aggregated."""
-    chosen = attribution.is_reportable(settings.statuses)
+    """The chosen leads, once for each ``advisor`` whom their tags or the selection give them to."""
+    leads = leads.where(attribution.is_reportable(settings.statuses))
     if settings.ruling_period:
-        chosen &= in_period("ruling_date", settings.ruling_period)
+        leads = leads.where(in_period("ruling_date", settings.ruling_period))
     if settings.selection is None:
-        tagged = history.where(F.isnotnull("tags_text") & chosen)
-        pairs = attribution.candidate_pairs(tagged, warehouse.roster)
-    else:
-        rows = materialize(cut_history(history, cutoff), "history") if cutoff else history
-        selected = select_per_advisor(rows, warehouse.roster, settings.selection)
-        leads = history.where((F.col("step") == 1) & chosen)
-        pairs = leads.join(selected.select("advisor", "lead_id").distinct(), "lead_id")
-    return pairs.select("lead_id", "mailbox", "advisor")
+        return attribution.candidate_pairs(leads, warehouse.roster)
+    rows = materialize(cut_history(history.rows(), cutoff), "history") if cutoff else history.rows()
+    selected = select_per_advisor(rows, warehouse.roster, settings.selection)
+    return leads.join(selected.select("advisor", "lead_id").distinct(), "lead_id")
 
 
 def _keep_owners(pairs: DataFrame, audit: AuditFiles, cutoff: datetime | None) -> DataFrame:

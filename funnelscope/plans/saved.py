@@ -123,7 +123,7 @@ def report_from_histories(
     portfolio, steps = _portfolio(draft, rows, materialize(pairs, "pairs"), as_of, rules)
 
     writer = package.PackageWriter(draft, portfolio, rules, ["file_id"])
-    stored = writer.write_advisor_tables(steps, as_of)
+    stored = writer.write_advisor_tables(writer.timeline_of(steps, as_of))
     draft.publish(package.ADVISOR_STATE, as_of=as_of)
     return stored
 
@@ -179,7 +179,7 @@ def rebuild_packages(
     writer = package.PackageWriter(draft, portfolio, rules, ["file_id"])
     run_together(
         target.spark,
-        lambda: writer.write_advisor_tables(steps, as_of),
+        lambda: writer.write_advisor_tables(writer.timeline_of(steps, as_of)),
         lambda: writer.write_general_tables(F.lit(day)),
         lambda: draft.write(SELECTION_SUMMARY, with_rates(summary)),
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from funnelscope.operators.catalog import Catalog
 from funnelscope.operators.roster import Roster
@@ -37,6 +38,12 @@ class Warehouse:
     def has(self, name: str) -> bool:
         return self._path(name).exists()
 
+    def stamp(self, *names: str) -> int:
+        """A number that changes whenever a file of these tables does. No file is opened."""
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        files = reader.load([self._path(name).pattern for name in names])
+        return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
     def spread_table(self, name: str) -> DataFrame:
         """Scan a table that is costly to decode, using all cores even if it is small.
 

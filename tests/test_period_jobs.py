@@ -152,7 +152,8 @@ def test_a_cutoff_package_ends_at_the_cutoff_and_has_whole_routes(run, monkeypat
     monkeypatch.setattr(history_operators, "MOVEMENTS_PER_PART", 3)
     settings = ReportSettings("corte_", STATUSES, mode=CUTOFF)
     with groups_cut_at(run.warehouse.spark, 2):
-        version = stage_reports(run.warehouse, run.outputs, settings).version
+        in_parts = stage_history(run.warehouse, run.outputs, details=False)
+        version = stage_reports(run.warehouse, run.outputs, settings, in_parts).version
     counts = by_key(version.read(package.EFFECTIVENESS), "advisor", "won", "assigned")
     assert counts == {ANA: (1, 4), OLGA: (0, 1), RENE: (0, 2), "TOTAL": (1, 7)}
     assert version.read(package.ADVISOR_TIMELINE).where("lead_id = 12").count() == 1
