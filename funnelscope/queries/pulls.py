@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import logging
+from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelscope.functions.times import moment
 from funnelscope.operators.cards import compare_mailboxes
 from funnelscope.operators.catalog import compare_stages, list_stages
 from funnelscope.plans import pulls
+from funnelscope.plans.mirror import CrmMirror
 from funnelscope.plans.outputs import Outputs
 from funnelscope.queries.defaults import AS_OF, as_int, crm_model, new_dataset
 from funnelscope.session import new_folder
@@ -18,6 +22,9 @@ from funnelscope.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+# The next pull was fetched in two sittings, before and after this moment.
+SECOND_SITTING = datetime(2026, 10, 13, 1)
+
 
 def _pages(warehouse: Warehouse) -> DataFrame:
     return warehouse.spread_table("crm_pages")
@@ -88,3 +95,17 @@ def mailbox_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     old = Warehouse(spark, data_dir)
     new = _after_pull(old, "users", "leads")
     return compare_mailboxes(new.table("crm_leads"), old.table("crm_users"), new.table("crm_users"))
+
+
+def apply_late_pulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mirror the CRM, deliver the pull's later half and then its earlier half twice.
+
+    Returns where each lead that has moved stands after each of the three runs.
+    """
+    warehouse, mirror = Warehouse(spark, data_dir), CrmMirror(new_dataset(spark, "mirror"))
+    mirror.create(warehouse)
+    is_early, states = F.col("fetched_at") < moment(SECOND_SITTING), []
+    for run_no, is_delivered in enumerate((~is_early, is_early, is_early), 1):
+        mirror.apply(pulled_pages(warehouse).where(is_delivered))
+        states.append(mirror.leads().select(F.lit(run_no).alias("run_no"), "*"))
+    return reduce(DataFrame.union, states).where("movements > 0")
