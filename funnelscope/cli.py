@@ -15,10 +15,12 @@ from funnelscope.operators.selection import TAGGED_LEADS
 from funnelscope.plans import pulls, saved, workbooks
 from funnelscope.plans.cohort import stage_cohort, stage_merge
 from funnelscope.plans.history import stage_history
-from funnelscope.plans.model import CrmModel
+from funnelscope.plans.mirror import CrmMirror
+from funnelscope.plans.model import CrmModel, PeriodModel
 from funnelscope.plans.outputs import Outputs
 from funnelscope.plans.period import JOB_TABLES, PeriodRun, refresh_reports
 from funnelscope.plans.reports import CUTOFF, LIVE, ReportSettings, stage_reports
+from funnelscope.plans.trace import VERDICT_TOTALS, publish_trace
 from funnelscope.session import build_session
 from funnelscope.settings import (
     DEFAULT_RULES,
@@ -47,9 +49,9 @@ def _cohort(warehouse: Warehouse, outputs: Outputs, options: Options) -> None:
     stage_cohort(sheet_rows, warehouse.intake_sources, period, outputs.cohort).publish()
 
 
-def _history(warehouse: Warehouse, outputs: Outputs, _: Options) -> None:
-    """Rebuild and audit the stage history of the published cohort."""
-    stage_history(warehouse, outputs).publish()
+def _history(warehouse: Warehouse, outputs: Outputs, options: Options) -> None:
+    """Bring the stage history of the published cohort up to date, and audit it."""
+    stage_history(warehouse, outputs, incremental=not options.from_scratch).publish()
 
 
 def _reports(warehouse: Warehouse, outputs: Outputs, options: Options) -> None:
@@ -106,6 +108,22 @@ def _refresh(warehouse: Warehouse, outputs: Outputs, options: Options) -> None:
         raise PublishRefused("; ".join(reports.objections))
 
 
+def _mirror(warehouse: Warehouse, outputs: Outputs, options: Options) -> None:
+    """Take a pull, even a late or repeated one, into a stored copy of the whole CRM."""
+    mirror = CrmMirror(outputs.dataset("mirror"), warehouse.rules)
+    if options.from_scratch or not mirror.dataset.current():
+        mirror.create(warehouse)
+    mirror.apply(pulled_pages(warehouse))
+
+
+def _trace(warehouse: Warehouse, outputs: Outputs, options: Options) -> None:
+    """Tell for every lead which rule keeps it out of the period's live report."""
+    crm = CrmModel(with_pulls(warehouse, outputs.pulls))
+    model = PeriodModel(crm, Period.parse(options.start, options.end))
+    statuses = options.status or warehouse.business_statuses
+    publish_trace(model, statuses, outputs.dataset("trace")).read(VERDICT_TOTALS).show()
+
+
 def _consolidate(warehouse: Warehouse, outputs: Outputs, options: Options) -> None:
     """Make the general report of saved packages from their advisors' files."""
     saved.consolidate_packages(
@@ -195,9 +213,13 @@ def _parser() -> argparse.ArgumentParser:
             job.add_argument("--rules", type=_read_rules, help="a JSON file of business rules")
         return job
 
-    cohort, _ = command("cohort", _cohort), command("history", _history)
+    cohort, history = command("cohort", _cohort), command("history", _history)
     reports, run = command("reports", _reports), command("run", _run)
-    for job in (cohort, run):
+    trace = command("trace", _trace)
+    trace.add_argument("--status", action="append", help="a status to report; by default all")
+    for job in (history, command("mirror", _mirror)):
+        job.add_argument("--from-scratch", action="store_true", help="build every lead again")
+    for job in (cohort, run, trace):
         job.add_argument("--from", dest="start", required=True, help=f"the first day: {day}")
         job.add_argument("--to", dest="end", help="the last day; without it the period is open")
     for job in (reports, run, command("refresh", _refresh)):

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelscope.operators import audit, quality
 from funnelscope.operators.attribution import is_reportable
+from funnelscope.plans.trace import TRACE, publish_trace
 from funnelscope.queries.defaults import as_int, crm_model, new_dataset, period_model
 from funnelscope.session import materialize
 from funnelscope.sources.audit_files import AuditFiles
@@ -54,6 +55,13 @@ def cohort_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.attrition(cohort, with_history, model.attribute(reportable))
 
 
+def lead_report_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the rule, if any, that keeps each lead out of the live report, and read it back."""
+    model = period_model(spark, data_dir)
+    statuses = model.warehouse.business_statuses
+    return publish_trace(model, statuses, new_dataset(spark, "trace")).read(TRACE)
+
+
 def shared_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leads that the live report counts under more than one advisor."""
     model = period_model(spark, data_dir)

@@ -113,6 +113,10 @@ SHAPES = {
     "lead_movements": ("lead_id step", "bigint int int timestamp_ntz string string string string"),
     "lead_owner": ("lead_id", "bigint string string string string"),
     "lead_owners_at_cutoff": ("lead_id", "bigint string int string"),
+    "lead_report_trace": (
+        "lead_id",
+        "bigint string string bigint string timestamp_ntz decimal(18,2)",
+    ),
     "lead_route": ("lead_id", "bigint bigint string"),
     "lead_route_parts": ("lead_id part_no", "bigint bigint bigint string"),
     "lead_state": (
