@@ -5,7 +5,8 @@ where the host's pages differ and by how much text. A page is then aligned with
 and the blocks in the slots of the main region are its text.
 
 A host too varied for one wrapper gets several. All pages of a *layout*, those with the same paths
-of elements outside furniture, are in the same wrapper, and are extracted with it.
+of elements outside furniture, are in the same wrapper, and are extracted with it. A host's wrappers
+share their constants, so the same texts are template however the host is split.
 
 Inference shuffles only the pages' skeletons. The pages themselves are shuffled only if the wrappers
 are too many to broadcast. Both shuffles deal a large host over many tasks.
@@ -16,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from functools import lru_cache, partial
 from itertools import groupby, islice
+from math import inf
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -28,6 +30,7 @@ from funnelscope.llm.html_pages import read_page
 from funnelscope.llm.wrappers import (
     ARTICLE,
     BOX,
+    CONSTANTS_SCHEMA,
     FURNITURE,
     GROUP,
     LISTING,
@@ -41,6 +44,7 @@ from funnelscope.llm.wrappers import (
     generalise,
     load_wrapper,
     paths_of,
+    texts_of,
     without_furniture,
 )
 from funnelscope.operators.skew import SLICE, HotKeys, even_join, rows_among
@@ -51,8 +55,13 @@ MAX_WRAPPER_TERMS = 2_000
 
 MAX_BROADCAST_BYTES = 32 << 20
 
-# A text belongs to the template once it has been the same this often.
-_TEMPLATE_MATCHES = 3
+# On how many pages a constant must stand to be template: as a headline, as the text of a box, and
+# as a paragraph, which a few articles can also share by quoting one source.
+_SITE_NAME_PAGES, _BOX_PAGES, _PARAGRAPH_PAGES = 2, 3, 10
+
+# A counter or a date has fewer words than this, not counting numbers.
+_SENTENCE_WORDS = 6
+
 _ROWS_PER_BATCH = 256
 
 
@@ -63,8 +72,7 @@ def host_of(url: str = "url") -> Column:
 
 
 def _skeleton(html: str | None) -> Term:
-    page = without_furniture(read_page(html)[0])
-    return condensed(page) if page.size() > MAX_WRAPPER_TERMS else page
+    return condensed(without_furniture(read_page(html)[0]))
 
 
 def _skeletons(pages: pa.Array) -> pa.Array:
@@ -166,6 +174,26 @@ def _layout_wrappers(skeletons: DataFrame) -> DataFrame:
     return marked.select("host", "layout", "wrapper", shared.alias("shared"))
 
 
+def _with_host_constants(pools: DataFrame) -> DataFrame:
+    """Give each wrapper, for its own paths, the constants of all its host's pages."""
+    named = pools.withColumn("pool", F.get("layouts", 0))
+    listed = F.from_json(F.substring_index("wrapper", "\n", -1), CONSTANTS_SCHEMA)
+    own = store(named.select("host", "pool", F.inline(listed)), "constants")
+    keys, pages = ["host", "path"], F.sum("pages").alias("pages")
+    by_text = own.withColumn("text", F.explode("texts")).groupBy(*keys, "text").agg(pages)
+    by_path = own.groupBy(*keys).agg(pages)
+    on_all = even_join(by_text, by_path, [*keys, "pages"], ["text"], "left_semi")
+    texts = on_all.groupBy(*keys).agg(F.sort_array(F.collect_list("text")).alias("texts"))
+
+    of_host = by_path.join(texts, keys, "left")
+    entry = F.struct("path", "pages", F.coalesce("texts", F.array()).alias("texts"))
+    per_pool = even_join(own.select(*keys, "pool"), of_host, keys, ["pool"]).groupBy("host", "pool")
+    shared = per_pool.agg(F.to_json(F.sort_array(F.collect_list(entry))).alias("constants"))
+    lines = (F.substring_index("wrapper", "\n", 1), F.coalesce("constants", F.lit("[]")))
+    joined = named.join(shared, ["host", "pool"], "left")
+    return joined.withColumn("wrapper", F.concat_ws("\n", *lines))
+
+
 def _several_wrappers(skeletons: DataFrame) -> DataFrame:
     """The wrappers of varied hosts. Like layouts are pooled, so rare ones learn from others."""
     layouts = store(_layout_wrappers(skeletons), "layout-wrappers")
@@ -179,7 +207,8 @@ def _several_wrappers(skeletons: DataFrame) -> DataFrame:
     pools = store(ordered.mapInArrow(_pool_layouts, schema), "pooled-wrappers")
 
     rank = F.struct("pages", F.get("layouts", 0).alias("first"))
-    ranked = pools.join(pools.groupBy("host").agg(F.max(rank).alias("top")), "host")
+    tops = pools.groupBy("host").agg(F.max(rank).alias("top"))
+    ranked = _with_host_constants(pools).join(tops, "host")
     listed = F.when(rank != F.col("top"), F.col("layouts"))
     return ranked.select("host", "wrapper", listed.alias("layouts"))
 
@@ -212,6 +241,21 @@ def _any_layout() -> Column:
     return F.lit(None).cast("array<long>")
 
 
+class _Block(NamedTuple):
+    """A text of the page, and on how many pages it stands if the wrapper has it as a constant."""
+
+    text: str
+    is_link: bool
+    pages: int
+
+    @property
+    def is_own_sentence(self) -> bool:
+        if self.is_link or self.pages > 1:
+            return False
+        words = (word for word in self.text.split() if word[0].isalpha())
+        return len(list(islice(words, _SENTENCE_WORDS))) == _SENTENCE_WORDS
+
+
 class _Part(NamedTuple):
     """A term that the page fills, with the varying plain text that it usually holds."""
 
@@ -225,19 +269,25 @@ class _Part(NamedTuple):
             return [self]
         return [found for part in self.parts for found in part.find(kind)]
 
+    def headlines(self) -> list[int]:
+        slots = (slot for title in self.find(TITLE) for slot in title.find(TEXT))
+        return [number for slot in slots for number in slot.term.blocks]
+
     def is_story(self) -> bool:
         """Whether it has a headline and usually several paragraphs."""
         paragraphs = sum(part.term.count for part in self.find(PARAGRAPH))
         return bool(self.find(TITLE)) and paragraphs > 2 * self.term.count
 
 
-def _filled(term: Term) -> _Part | None:
+def _filled(term: Term, blocks: dict[int, _Block]) -> _Part | None:
     if term.kind == TEXT:
-        distinct = term.plain if term.constant is None else term.plain / term.count
-        return _Part(term, distinct / term.count, []) if term.blocks else None
+        if not (own := [blocks[number] for number in term.blocks]):
+            return None
+        varying = sum(len(b.text) / b.pages for b in own) / sum(len(b.text) for b in own)
+        return _Part(term, varying * term.plain / term.count, [])
     parts: list[_Part] = []
     for inner in term.body:
-        if inner.kind != FURNITURE and (part := _filled(inner)):
+        if inner.kind != FURNITURE and (part := _filled(inner, blocks)):
             repeats = (p._replace(weight=p.weight * p.term.count / inner.count) for p in part.parts)
             parts += repeats if inner.kind == GROUP else [part]
     return _Part(term, sum(part.weight for part in parts), parts) if parts else None
@@ -278,35 +328,54 @@ def _dominant_container(region: _Part) -> _Part | None:
     return inner if is_dominant else None
 
 
-def _content(part: _Part, is_marked: bool, drop_template: bool) -> Iterator[int]:
-    """The blocks of a region, without lists of links, template text and nested articles."""
-    holder = part.term.kind
+def _content(part: _Part, blocks: dict[int, _Block], is_marked: bool) -> Iterator[int]:
+    """The blocks of a region, without lone links, template text and nested articles."""
+    holder = part.term
+    is_prose = holder.kind == TITLE or (is_marked and holder.kind == PARAGRAPH)
+    # Headings and cells that every page has still belong to its article.
+    template_pages = _PARAGRAPH_PAGES if holder.tag == "p" else inf
+    if holder.kind in (BOX, MAIN):
+        template_pages = _BOX_PAGES
     for inner in part.parts:
-        slot = inner.term
-        if slot.kind == TEXT:
-            is_prose = holder == TITLE or (is_marked and holder == PARAGRAPH)
-            is_menu = slot.linked > slot.plain and not is_prose
-            is_fixed = slot.constant is not None and slot.count >= _TEMPLATE_MATCHES
-            if not is_menu and not (drop_template and is_fixed and holder in (BOX, MAIN)):
-                yield from slot.blocks
-        elif slot.kind != ARTICLE or not is_marked:
-            yield from _content(inner, is_marked, drop_template)
+        for number in inner.term.blocks:
+            if blocks[number].pages < template_pages and (is_prose or not blocks[number].is_link):
+                yield number
+        if inner.term.kind != ARTICLE or not is_marked:
+            yield from _content(inner, blocks, is_marked)
+
+
+def _chosen_blocks(own: Term, texts: list[str], wrapper: Term | None) -> set[int]:
+    """The page's main blocks; none if the wrapper's pages are only crawls of this same article."""
+    constants, blocks = (wrapper and wrapper.constants) or {}, {}
+    for path, term in texts_of(own):
+        (number,), (pages, shared) = term.blocks, constants.get(path, (1, ()))
+        is_link = term.linked > term.plain
+        blocks[number] = _Block(texts[number], is_link, pages if term.constant in shared else 1)
+    page = _filled(generalise(wrapper, own._replace(constants=None)) if wrapper else own, blocks)
+    if page is None:
+        return set()
+
+    region, headlines = _main_region(page), page.headlines()
+    own_headlines = [number for number in headlines if blocks[number].pages < _SITE_NAME_PAGES]
+    is_marked = region.term.kind == ARTICLE
+    if wrapper and not own_headlines:
+        has_own_text = any(block.is_own_sentence for block in blocks.values())
+        if not has_own_text or (is_marked and _mostly_constant(region, blocks)):
+            return set()
+    chosen = set(_content(region, blocks, is_marked))
+    return chosen if region.headlines() else chosen.union(own_headlines)
+
+
+def _mostly_constant(region: _Part, blocks: dict[int, _Block]) -> bool:
+    own = [blocks[number] for slot in region.find(TEXT) for number in slot.term.blocks]
+    return sum(len(block.text) * (1 if block.pages > 1 else -1) for block in own) > 0
 
 
 def main_text(html: str | None, wrapper: Term | None = None) -> str:
-    """The main text of one page. Without a wrapper, the page is its own."""
-    own, blocks = read_page(html)
-    page = _filled(generalise(wrapper, own) if wrapper else own)
-    if page is None:
-        return ""
-    region = _main_region(page)
-    is_marked = region.term.kind == ARTICLE
-    chosen = set(_content(region, is_marked, True)) or set(_content(region, is_marked, False))
-    if not region.find(TITLE):
-        for title in page.find(TITLE):
-            slots = (slot.term for slot in title.find(TEXT))
-            chosen.update(*(s.blocks for s in slots if s.constant is None or s.count == 1))
-    return "\n\n".join(blocks[number] for number in sorted(chosen))
+    """The main text of one page. Without a wrapper that knows other articles, it is its own."""
+    own, texts = read_page(html)
+    chosen = (wrapper and _chosen_blocks(own, texts, wrapper)) or _chosen_blocks(own, texts, None)
+    return "\n\n".join(texts[number] for number in sorted(chosen))
 
 
 def _extract(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:

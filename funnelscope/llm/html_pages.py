@@ -5,9 +5,10 @@ from __future__ import annotations
 import re
 import zlib
 from collections import defaultdict
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass, field
 from html import unescape
+from typing import NamedTuple
 
 from funnelscope.llm.wrappers import (
     ARTICLE,
@@ -19,6 +20,7 @@ from funnelscope.llm.wrappers import (
     TEXT,
     TITLE,
     Term,
+    as_wrapper,
 )
 
 # These bound how deep terms nest, not what is read. Plain boxes below the first depth only separate
@@ -67,22 +69,34 @@ _IMPLIED_ENDS = {
 }
 
 # Words that sites use in class names, ids and roles.
-_FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb
-    breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright dialog
-    disclaimer discussion disqus foot footer gdpr header login masthead menu modal nav navbar
-    navigation newsletter notice pager pagination popup promo recommended related replies reply
-    respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar
-    widget""".split()
+_ADVERT_WORDS = frozenset(
+    """ad ads adsbygoogle advert advertisement advertising adverts promo sponsor
+    sponsored""".split()
+)
+_COMMENT_WORDS = frozenset("comment comments disqus replies reply respond".split())
+# These are also what a chapter may be about.
+_TOPIC_WORDS = frozenset("discussion search".split())
+_FURNITURE_WORDS = _ADVERT_WORDS.union(
+    _COMMENT_WORDS,
+    _TOPIC_WORDS,
+    """alert banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies
+    copyright dialog disclaimer foot footer gdpr header login masthead menu modal nav navbar
+    navigation newsletter notice pager pagination popup recommended related share sharing sidebar
+    signup social subscribe toolbar topbar widget""".split(),
 )
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
 
+_PROSE_TAGS = frozenset("p pre blockquote".split())
+_OPEN_SENTENCE = re.compile(r"[^\s.!?…]\s+\Z")
+
 
 @dataclass
 class _Open:
     """An element whose end has not been read. Inline and unread elements have no ``kind``.
 
     Attributes:
+        is_aside: Whether it is an inline element with a name of furniture, or lies in one.
+        may_be_chapter: Whether it is furniture only by a name that may tell its subject.
         is_term: Whether it becomes a term. If not, it shares the ``body`` of its parent.
         depth: How many terms are open, its own and the page's included.
         deep_kinds: The kinds of those that lie below ``_MAX_DEPTH``.
@@ -96,14 +110,16 @@ class _Open:
     is_unread: bool = False
     is_link: bool = False
     is_in_content: bool = False
+    is_aside: bool = False
     depth: int = 1
     deep_kinds: tuple[str, ...] = ()
     beside: list[Term] | None = None
     is_term: bool = False
+    may_be_chapter: bool = False
 
     def child(self, tag: str) -> _Open:
         """An element inside this one, which inherits its roles."""
-        roles = (self.is_unread, self.is_link, self.is_in_content)
+        roles = (self.is_unread, self.is_link, self.is_in_content, self.is_aside)
         return _Open(tag, None, "", self.body, *roles, self.depth, self.deep_kinds, self.beside)
 
     def has_room_for(self, kind: str) -> bool:
@@ -148,6 +164,8 @@ class _PageReader:
         self._places: dict[str, list[int]] = defaultdict(list)
         self._pieces: list[str] = []
         self._linked = 0
+        # The pieces and linked characters of the block up to its last text outside an aside.
+        self._running = (0, 0)
         self._follows_break = False
 
     def add_text(self, text: str) -> None:
@@ -157,6 +175,8 @@ class _PageReader:
             self._follows_break &= text.isspace()
             if inside.is_link:
                 self._linked += len(text.strip())
+            if not inside.is_aside and text.strip():
+                self._running = (len(self._pieces), self._linked)
 
     def start(self, tag: str, attributes: str) -> None:
         if tag in _KIND_OF_TAG:
@@ -179,25 +199,28 @@ class _PageReader:
     def finish(self) -> Term:
         self._close_from(1)
         self._end_block()
-        return _unframed(Term(BOX, "page", tuple(self._open[0].body)))
+        return as_wrapper(_unframed(Term(BOX, "page", tuple(self._open[0].body))))
 
     def _enter(self, tag: str, attributes: str) -> None:
-        words, is_hidden = _hints(attributes) if attributes else ((), False)
-        kind, opened = _KIND_OF_TAG.get(tag), self._open[-1].child(tag)
+        names = _names(attributes) if attributes else _Names()
+        words, kind, opened = names.words, _KIND_OF_TAG.get(tag), self._open[-1].child(tag)
         is_furniture = not _FURNITURE_WORDS.isdisjoint(words)
-        opened.is_unread |= is_hidden or tag in _UNREAD_TAGS
+        opened.is_unread |= names.is_hidden or tag in _UNREAD_TAGS
         if kind and not opened.is_unread:
             self._end_block()
             if is_furniture and tag not in _NEVER_FURNITURE:
-                kind = FURNITURE
+                is_in_text = opened.is_in_content and kind == BOX
+                kind, opened.may_be_chapter = FURNITURE, is_in_text and names.may_be_topic(tag)
             elif kind == BOX and not _CONTENT_WORDS.isdisjoint(words):
                 kind = MAIN
             opened.kind = kind
             opened.is_in_content |= kind in (ARTICLE, MAIN)
             if opened.has_room_for(kind):
-                opened.begin_term(".".join([tag, *words])[:80])
+                opened.begin_term(".".join([tag, *sorted(words)]))
         else:
-            opened.is_unread |= is_furniture and not self._places["pre"]
+            if is_furniture and not self._places["pre"]:
+                opened.is_aside = True
+                opened.is_unread |= not _ADVERT_WORDS.isdisjoint(words)
             opened.is_link |= tag == "a" and "href" in attributes.lower()
         self._places[tag].append(len(self._open))
         self._open.append(opened)
@@ -234,40 +257,77 @@ class _PageReader:
             closed, parent = self._open.pop(), self._open[-1]
             self._places[closed.tag].pop()
             if closed.is_term and closed.body:
-                # A box without a name is known by how it begins.
-                is_bare = closed.kind == BOX and closed.key == closed.tag
-                detail = closed.body[0].key[:40] if is_bare else closed.kind[0]
-                term = Term(closed.kind, f"{closed.key}>{detail}", tuple(closed.body))
-                for kept in self._without_article_header(term):
+                for kept in self._without_article_header(_term_of(closed)):
                     is_too_deep = kept.kind == FURNITURE and parent.beside is not None
                     (parent.beside if is_too_deep else parent.body).append(kept)
 
     def _without_article_header(self, term: Term) -> list[Term]:
-        """Lift the headline out of an article's own header."""
+        """Lift the headline and the lead paragraphs out of an article's own header."""
+
+        def prose(outer: Term) -> Iterator[Term]:
+            for inner in outer.body:
+                if inner.kind in (TITLE, PARAGRAPH):
+                    yield inner
+                elif inner.kind in (BOX, MAIN):
+                    yield from prose(inner)
+
         if term.kind == FURNITURE and "header" in term.key and self._open[-1].is_in_content:
-            return [inner for inner in term.body if inner.tag in _HEADINGS] or [term]
+            return list(prose(term)) or [term]
         return [term]
 
     def _end_block(self) -> None:
+        """An aside is cut only from the block's end, and not if it finishes a sentence."""
         if self._pieces:
-            if text := " ".join("".join(self._pieces).split()):
-                linked = min(self._linked, len(text))
+            pieces, (running, linked) = self._pieces, self._running
+            if running < len(pieces) and _OPEN_SENTENCE.search("".join(pieces[:running])):
+                running, linked = len(pieces), self._linked
+            if text := " ".join("".join(pieces[:running]).split()):
+                linked = min(linked, len(text))
                 facts = (len(text) - linked, linked, zlib.crc32(text.encode()), (len(self.blocks),))
                 self._open[-1].body.append(Term(TEXT, TEXT, (), False, 1, *facts))
                 self.blocks.append(text)
-            self._pieces, self._linked, self._follows_break = [], 0, False
+            self._pieces, self._linked, self._running, self._follows_break = [], 0, (0, 0), False
+
+
+def _term_of(closed: _Open) -> Term:
+    kind = closed.kind
+    if closed.may_be_chapter and closed.depth <= _MAX_PLAIN_DEPTH:
+        texts = [text for inner in closed.body if inner.tag in _PROSE_TAGS for text in inner.body]
+        kind = BOX if any(text.plain > text.linked for text in texts) else kind
+    # A box without a name is known by how it begins.
+    is_bare = kind == BOX and closed.key == closed.tag
+    detail = f"{zlib.crc32(closed.body[0].key.encode()):x}" if is_bare else kind[0]
+    return Term(kind, f"{closed.key}>{detail}", tuple(closed.body))
+
+
+class _Names(NamedTuple):
+    """The words of an element's id, those of its classes and roles, and whether it is hidden."""
+
+    of_id: frozenset[str] = frozenset()
+    of_role: frozenset[str] = frozenset()
+    is_hidden: bool = False
+
+    @property
+    def words(self) -> frozenset[str]:
+        return self.of_id | self.of_role
+
+    def may_be_topic(self, tag: str) -> bool:
+        """A section's id is often made from its heading, like ``social-history``."""
+        is_phrase = bool(self.of_id - _FURNITURE_WORDS) and self.of_id.isdisjoint(_COMMENT_WORDS)
+        telling = self.of_role if tag == "section" and is_phrase else self.words
+        return telling & _FURNITURE_WORDS <= _TOPIC_WORDS
 
 
-def _hints(attributes: str) -> tuple[list[str], bool]:
-    """The words of an element's names, and whether it is hidden."""
-    words, is_hidden = set(), False
+def _names(attributes: str) -> _Names:
+    of_id, of_role, is_hidden = set(), set(), False
     for name, *spellings in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(spellings)
         if name in ("class", "id", "role", "itemprop"):
-            words.update(map(str.lower, _NAME_PART.findall(_SILENT_NAME.sub("", value))))
+            words = map(str.lower, _NAME_PART.findall(_SILENT_NAME.sub("", value)))
+            (of_id if name == "id" else of_role).update(words)
         elif name == "hidden" or (name == "style" and "display:none" in value.replace(" ", "")):
             is_hidden = True
-    return sorted(words), is_hidden
+    return _Names(frozenset(of_id), frozenset(of_role), is_hidden)
 
 
 def _unframed(page: Term) -> Term:

@@ -8,14 +8,15 @@ matches only itself. Two wrappers are walked side by side and generalised where
 - any other tag mismatch becomes an optional term.
 
 As wrappers are aligned with wrappers, a site's pages can be merged in parts. Terms also count what
-they have matched, which later tells content from template.
+they have matched, and a wrapper keeps the *constants* of each slot: the texts that every page has
+there, even among varying ones in a repeated group. Both later tell content from template.
 """
 
 from __future__ import annotations
 
 import json
 import zlib
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from hashlib import blake2b
 from itertools import groupby, pairwise
 from typing import NamedTuple
@@ -25,10 +26,22 @@ TEXT, GROUP = "text", "group"
 BOX, MAIN, ARTICLE, FURNITURE = "box", "main", "article", "furniture"
 TITLE, PARAGRAPH, LISTING = "title", "paragraph", "listing"
 
+# Past these bounds a mismatch becomes optional terms. The wrapper is then longer, but matches all.
 _LONGEST_SQUARE = 4
 _LOOK_AHEAD = 64
 
 
+class Constants(NamedTuple):
+    """The number of pages with text at one path, and the checksums that all of them have there."""
+
+    pages: int
+    texts: frozenset[int]
+
+
+# How :func:`dump_wrapper` lists them, on its second line.
+CONSTANTS_SCHEMA = "array<struct<path:long,pages:long,texts:array<long>>>"
+
+
 class Term(NamedTuple):
     """A text, an element with the sequence inside it, or a repeated group of terms.
 
@@ -38,6 +51,7 @@ class Term(NamedTuple):
         plain, linked: The characters that a text has matched outside and inside links.
         constant: The checksum of a text that has always been the same; else None, for a slot.
         blocks: Which text blocks of the page being extracted a text has matched.
+        constants: By the hash of their path. Only the outermost term has them.
     """
 
     kind: str
@@ -49,6 +63,7 @@ class Term(NamedTuple):
     linked: int = 0
     constant: int | None = None
     blocks: tuple[int, ...] = ()
+    constants: Mapping[int, Constants] | None = None
 
     @property
     def tag(self) -> str:
@@ -70,13 +85,20 @@ class Term(NamedTuple):
 
 
 def dump_wrapper(wrapper: Term) -> str:
+    """Two lines of JSON: the terms and the constants."""
+
     def fields(term: Term) -> list:
         own = [
             term.kind, term.key, [fields(t) for t in term.body], int(term.is_optional), term.count
         ]
         return own + [term.plain, term.linked, term.constant] if term.kind == TEXT else own
 
-    return json.dumps(fields(wrapper), separators=(",", ":"))
+    constants = [
+        {"path": path, "pages": pages, "texts": sorted(texts)}
+        for path, (pages, texts) in sorted((wrapper.constants or {}).items())
+    ]
+    lines = (json.dumps(line, separators=(",", ":")) for line in (fields(wrapper), constants))
+    return "\n".join(lines)
 
 
 def load_wrapper(text: str) -> Term:
@@ -85,7 +107,30 @@ def load_wrapper(text: str) -> Term:
             kind, key, tuple([term(*fields) for fields in body]), bool(is_optional), *counts
         )
 
-    return term(*json.loads(text))
+    terms, listed = map(json.loads, text.split("\n"))
+    constants = {at["path"]: Constants(at["pages"], frozenset(at["texts"])) for at in listed}
+    return term(*terms)._replace(constants=constants)
+
+
+def texts_of(page: Term) -> Iterator[tuple[int, Term]]:
+    """A page's texts outside furniture, each with the hash of its path."""
+    pending = [(page, 0)]
+    while pending:
+        term, above = pending.pop()
+        path = _path(above, term.key)
+        if term.kind == TEXT:
+            yield path, term
+        elif term.kind != FURNITURE:
+            pending += [(inner, path) for inner in term.body]
+
+
+def as_wrapper(page: Term) -> Term:
+    """A page as the wrapper of itself alone, in which every text is a constant."""
+    found: dict[int, set[int]] = {}
+    for path, text in texts_of(page):
+        found.setdefault(path, set()).add(text.constant)
+    constants = {path: Constants(1, frozenset(texts)) for path, texts in found.items()}
+    return page._replace(constants=constants)
 
 
 def generalise(left: Term, right: Term) -> Term:
@@ -98,7 +143,17 @@ def generalise(left: Term, right: Term) -> Term:
             TEXT, TEXT, (), is_optional, count, *sizes, constant, left.blocks + right.blocks
         )
     body = _members(left.body + right.body) if left.kind == GROUP else _align(left.body, right.body)
-    return Term(left.kind, left.key, body, is_optional, count)
+    return Term(left.kind, left.key, body, is_optional, count, constants=_common(left, right))
+
+
+def _common(left: Term, right: Term) -> Mapping[int, Constants] | None:
+    if not (left.constants and right.constants):
+        return left.constants or right.constants
+    merged = dict(left.constants)
+    for path, own in right.constants.items():
+        other = merged.get(path, Constants(0, own.texts))
+        merged[path] = Constants(own.pages + other.pages, own.texts & other.texts)
+    return merged
 
 
 def condensed(term: Term) -> Term:
@@ -118,16 +173,20 @@ def without_furniture(term: Term) -> Term:
 
 def paths_of(wrapper: Term) -> list[int]:
     """Sorted 64-bit hashes of the chains of keys that lead to each term. Repeats add none."""
-    found: set[bytes] = set()
+    found: set[int] = set()
 
-    def visit(term: Term, above: bytes) -> None:
-        path = blake2b(above + term.key.encode(), digest_size=8).digest()
-        found.add(path)
+    def visit(term: Term, above: int) -> None:
+        found.add(path := _path(above, term.key))
         for inner in _flatten(term.body):
             visit(inner, path)
 
-    visit(wrapper, b"")
-    return sorted(int.from_bytes(path, "big", signed=True) for path in found)
+    visit(wrapper, 0)
+    return sorted(found)
+
+
+def _path(above: int, key: str) -> int:
+    digest = blake2b(f"{above}/{key}".encode(), digest_size=8).digest()
+    return int.from_bytes(digest, "big", signed=True)
 
 
 def _align(left: Sequence[Term], right: Sequence[Term]) -> tuple[Term, ...]:

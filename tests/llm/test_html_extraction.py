@@ -184,8 +184,9 @@ def test_a_large_host_of_many_layouts_learns_from_every_page(spark, monkeypatch,
 
 def test_pages_that_each_outgrow_a_wrapper_learn_from_one_another(spark):
     sources = [page_in_layout(n, 0, 1_100 + n) for n in range(9)]
-    # The last box of the last page is on no other, so it is not part of the template.
-    texts = [*map(unmarked_story, range(8)), f"{unmarked_story(8)}\n\n1107"]
+    # The last two boxes are on fewer than three pages, so they are not part of the template.
+    rare = ["", "\n\n1106", "\n\n1106\n\n1107"]
+    texts = [unmarked_story(n) + rare[max(0, n - 6)] for n in range(9)]
     whole = wrapper_of(*sources)
     assert [main_text(source, whole) for source in sources] == texts
     rows = pages(spark, [(n, "//large.example", page) for n, page in enumerate(sources)])
@@ -206,6 +207,67 @@ def test_furniture_takes_no_room_in_a_wrapper(spark):
     assert [load_wrapper(row.wrapper).size() < 20 for row in wrappers.collect()] == [True]
 
 
+def article(number: int, more: str = "") -> tuple[str, str]:
+    """A page with ``more`` markup at the end of its article, and its text without that."""
+    story = [prose(10 * number + n, 12) for n in range(1 + number % 3)]
+    markup = f"<article><h1>Title {number}</h1><p>{'<p>'.join(story)}</p>{more}</article>"
+    return markup, "\n\n".join([f"Title {number}", *story])
+
+
+def test_a_plain_list_stays_where_other_pages_have_links():
+    links = "<ul><li><a href=/a>An older story</a><li><a href=/b>A newer story</a></ul>"
+    recipe, text = article(0, "<ul><li>two eggs<li>flour</ul>")
+    wrapper = wrapper_of(recipe, *(article(3 * n, links)[0] for n in range(1, 6)))
+    assert main_text(recipe, wrapper) == f"{text}\n\ntwo eggs\n\nflour"
+    assert main_text(article(3, links)[0], wrapper) == article(3)[1]
+
+
+@pytest.mark.parametrize(
+    ("markup", "kept"),
+    [
+        ("<section id=discussion><h2>Discussion</h2><p>It is.</section>", "Discussion|It is."),
+        ("<section id=binary-search><p>Halve it.</section>", "Halve it."),
+        ("<section id=social-history><p>Long ago.</section>", "Long ago."),
+        ("<section id=discussion><h2>Talk</h2><div><p>A reader's view</div></section>", ""),
+        ("<section id=reader-comments><p>A reader's view</section>", ""),
+        ("<p>With <span class=search-term>x</span> and <a class=related>y</a>.", "With x and y."),
+        ("<p>Look up <span class=search-term>cats</span>", "Look up cats"),
+        ("<p>One. <span class=ad>Buy</span> Two. <a class=share>Share</a> ", "One. Two."),
+        ("<header><hgroup><h2>Part</h2></hgroup><p>A lead.<nav>Up</nav></header>", "Part|A lead."),
+    ],
+)
+def test_names_cut_neither_chapters_nor_running_text(markup, kept):
+    page, text = article(1, markup)
+    assert main_text(page) == "\n\n".join(filter(None, [text, *kept.split("|")]))
+
+
+@pytest.mark.parametrize("crawls", [2, 20])
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_crawls_of_one_page_are_no_template(crawls, tag):
+    layout = f"<{tag}><h1>Title</h1><div>{BODY}</div><div>Viewed {{}} times</div></{tag}>"
+    sources = [layout.format(number) for number in range(crawls)]
+    assert main_text(sources[0], wrapper_of(*sources)) == f"Title\n\n{BODY}\n\nViewed 0 times"
+
+
+@pytest.mark.parametrize("max_terms", [2_000, 3])
+def test_neither_a_pages_size_nor_its_wrappers_changes_its_text(spark, monkeypatch, max_terms):
+    monkeypatch.setattr(html_extraction, "MAX_WRAPPER_TERMS", max_terms)
+    notice, cases = "<p>Subscribe to our newsletter today.</p><h2>Notes</h2>", []
+    for number in range(50):
+        box = f"<div class={name_of(number)}><a href=/>More</a></div>" * (number % 2)
+        page, text = article(number, notice + box)
+        cases.append((number, "//news.example", page, f"{text}\n\nNotes"))
+    ending = "<div class=x>Chorus</div>" * 2 + "<ul><li>Item<li><a href=/>A long link</a></ul>"
+    for verses in (900, 1_100):
+        lines = [f"Verse {number}" for number in range(verses)]
+        text = "\n\n".join([*lines, "Chorus", "Chorus", "Item"])
+        page = "<p>".join(["<article>", *lines]) + ending
+        cases.append((verses, f"//{verses}.example", page, text))
+    found = extract_main_text(pages(spark, [case[:3] for case in cases])).collect()
+    assert sorted(map(tuple, found)) == cases
+    assert "Subscribe" in main_text(cases[0][2])
+
+
 def test_the_sample_gives_its_articles(spark, data_root):
     def article(page: str) -> str:
         blocks = re.split(r"</?(?:p|h1)>", re.search(r"(?s)<article>(.*)</article>", page)[1])
