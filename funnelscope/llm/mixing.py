@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 
 from funnelscope.llm.arrays import mix, offsets_of
 from funnelscope.llm.frames import packed, store, unpacked, with_offset, word_count
-from funnelscope.operators.skew import HotKeys
+from funnelscope.operators.ordered import numbered
+from funnelscope.operators.skew import HotKeys, rows_among
 
 # Every source has a weight, so sources are configuration: they are collected and broadcast.
 MAX_SOURCES = 100_000
@@ -129,12 +130,18 @@ def _draw_blocks(
             yield pa.record_batch({"source_no": source, "block": block, "shard": shards})
 
 
+def _with_origin(rows: DataFrame) -> DataFrame:
+    """Repeated rows differ in nothing but the partition that they lie in."""
+    return rows.withColumn("origin", F.spark_partition_id())
+
+
 class Mix:
     """The mix of a table of documents; reruns agree, however the table is partitioned.
 
     Sizes are words between ASCII white space, so null and empty texts weigh nothing and are not
-    taken. A null source is a source of its own, and a null id is an id like any other. Repeated
-    rows all count and are taken together. Texts are never cut.
+    taken. A null source is a source of its own, and a null id is an id like any other. Rows that
+    repeat an id, source and text are documents like any others, drawn one by one; which of them is
+    which is not defined. Texts are never cut.
 
     Args:
         weights: The weight of each source, or a function that makes them from the list of sources
@@ -156,6 +163,12 @@ class Mix:
         )
         self._sized = store(sized, "sizes")
         self._copies = HotKeys.of(self._sized, ["lot"])
+        repeated = self._sized.groupBy("lot").count().where("count > 1")
+        self._repeated = store(repeated.select("lot"), "repeats")
+        self._has_repeats = not self._repeated.isEmpty()
+        if self._has_repeats:
+            single = self._join(self._sized, self._repeated, "left_anti")
+            self._sized = store(single.unionByName(self._told_apart(self._sized)), "sizes")
 
         totals = self._sized.groupBy("source").agg(F.sum("size"))
         sizes = dict(totals.orderBy(F.asc_nulls_last("source")).take(MAX_SOURCES + 1))
@@ -176,19 +189,26 @@ class Mix:
         }
         self.sources = docs.sparkSession.createDataFrame(pa.table(sources))
 
-    def documents(self) -> DataFrame:
+    def documents(self, shuffled: bool = True) -> DataFrame:
         """The mix: the input's rows, once for each time that they are taken.
 
-        They gain ``shard``, ``epoch`` (from 0) and ``shuffle_key``, which orders a shard. Each
-        partition holds stretches of shards in that order.
+        They gain ``shard``, ``epoch`` (from 0) and ``shuffle_key``, which orders a shard.
+
+        Args:
+            shuffled: Have each partition hold stretches of shards in that order. This moves all
+                text, which is wasted if a later step moves it again.
         """
-        rows = self._with_draws(packed(self._docs, lot=self._lot()), "inner")
-        copies = rows.select("row", "lot", F.inline("draws"))
+        rows = packed(self._docs, lot=self._lot())
+        if self._has_repeats:
+            # Under the lot that they share, repeated rows are never drawn.
+            rows = rows.unionByName(self._told_apart(rows))
+        copies = self._join(rows, self._draws(), "inner").select("row", "lot", F.inline("draws"))
         keyed = copies.withColumn("shuffle_key", F.xxhash64("lot", "epoch"))
-        # Cutting shards by the key's leading bits lets a shard be larger than a task.
-        stretches = keyed.repartition("shard", F.shiftright("shuffle_key", 54))
-        shuffled = stretches.sortWithinPartitions("shard", "shuffle_key")
-        return unpacked(shuffled, "shard", "epoch", "shuffle_key")
+        if shuffled:
+            # Cutting shards by the key's leading bits lets a shard be larger than a task.
+            stretches = keyed.repartition("shard", F.shiftright("shuffle_key", 54))
+            keyed = stretches.sortWithinPartitions("shard", "shuffle_key")
+        return unpacked(keyed, "shard", "epoch", "shuffle_key")
 
     def usage(self) -> DataFrame:
         """One row per input row, telling what the mix takes of it.
@@ -196,7 +216,7 @@ class Mix:
         The columns are ``doc_id, source, size, source_size, target``, the words ``taken`` with
         repeats counted, and the ``shards`` that hold its copies.
         """
-        rows = self._with_source(self._with_draws(self._sized, "left"))
+        rows = self._with_source(self._join(self._sized, self._draws(), "left"))
         shards = F.coalesce(F.col("draws.shard"), F.array().cast("array<int>"))
         return rows.select(
             *("doc_id", "source", "size", "source_size", "target"),
@@ -212,10 +232,15 @@ class Mix:
         known = F.broadcast(self.sources.withColumnRenamed("source", "name"))
         return rows.join(known, F.col("source").eqNullSafe(F.col("name"))).drop("name")
 
-    def _with_draws(self, rows: DataFrame, how: str) -> DataFrame:
-        # Repeated rows differ in nothing but the partition that they lie in.
-        spread = rows.withColumn("origin", F.spark_partition_id())
-        return self._copies.join(spread, self._draws(), ["origin"], how)
+    def _join(self, rows: DataFrame, per_lot: DataFrame, how: str) -> DataFrame:
+        return self._copies.join(_with_origin(rows), per_lot, ["origin"], how).drop("origin")
+
+    def _told_apart(self, rows: DataFrame) -> DataFrame:
+        """The repeated rows, each with a lot of its own."""
+        repeats = rows_among(_with_origin(rows), self._repeated, ["origin"])
+        repeats = store(repeats.withColumn("origin", F.monotonically_increasing_id()), "repeats")
+        counted = numbered(repeats, ["lot"], ["origin"], "copy")
+        return counted.withColumn("lot", F.xxhash64("lot", "copy")).drop("origin", "copy")
 
     def _draws(self) -> DataFrame:
         """``lot, draws``: the ``epoch`` and ``shard`` of each copy of the documents taken."""

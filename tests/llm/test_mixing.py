@@ -61,6 +61,33 @@ def test_the_sample_meets_its_targets(spark, data_root):
     ) == pytest.approx(sum(sizes.values()))
 
 
+def plain_targets(sizes, weights):
+    """Share everything by weight, cap what is too much, and share again until nothing is."""
+    targets, full = {}, set()
+    while True:
+        left = sum(sizes.values()) - sum(3 * sizes[source] for source in full)
+        weight = sum(weights[source] for source in sizes if source not in full)
+        for source, size in sizes.items():
+            targets[source] = 3 * size if source in full else left * weights[source] / weight
+        if not (over := {source for source in sizes if targets[source] > 3 * sizes[source]}):
+            return targets
+        full |= over
+
+
+def test_sources_of_repeated_rows_meet_their_plain_targets(spark, tmp_path):
+    counts = {"a": 3, "b": 100, "c": 100, "d": 20, "e": 700, None: 9}
+    rows = [(1, prose(1, 10), source) for source, count in counts.items() for _ in range(count)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    sizes = {source: 10 * count for source, count in counts.items()}
+    found = source_mix(spark, tmp_path).collect()
+    assert Counter(row.source for row in found) == counts
+    for source, target in plain_targets(sizes, dict(zip(counts, (5, 2, 1) * 2))).items():
+        own = [row for row in found if row.source == source]
+        assert own[0].target == pytest.approx(target)
+        assert abs(sum(row.taken for row in own) - target) <= 5
+        assert np.ptp([row.taken for row in own]) <= 10
+
+
 def test_odd_rows_give_one_mix_however_they_are_partitioned(spark):
     rows = [(n, prose(n, 5 + n % 9), "large") for n in range(300)]
     rows += [(900, "twice over", "é")] * 300 + [(901, None, "é"), (902, "", "blank")]
@@ -74,7 +101,8 @@ def test_odd_rows_give_one_mix_however_they_are_partitioned(spark):
     mix = Mix(docs, weights, settings)
     mixed = mix.documents().collect()
     copies = Counter(row.doc_id for row in mixed)
-    assert [copies[n] for n in (None, 900, 901, 902, 903, 904)] == [3, 600, 0, 0, 3, 0]
+    # The target of "é" is 1,095 words: a third of the 3,297 less the 12 that null can give.
+    assert [copies[n] for n in (None, 900, 901, 902, 903, 904)] == [3, 547, 0, 0, 3, 0]
     assert {row[:3] for row in mixed} <= set(rows) and keeps_clashes(mixed)
     assert {row.shard for row in mixed if row.source == "large"} == {0, 1, 2, 3}
 
