@@ -2,7 +2,8 @@
 
 Each task cuts its documents into shards of a few megabytes and sorts every shard's word suffixes.
 Every suffix of every benchmark item is then binary-searched in each shard, which gives its longest
-verbatim match there and all places where it occurs. The corpus is never shuffled.
+verbatim match there and all places where it occurs. A hash table of the shard's windows first
+settles most of the searches that would find nothing. The corpus is never copied.
 
 A match counts if it holds a *window*: ``window`` consecutive words of an item, or all the words of
 a shorter item. Words are those of :mod:`funnelscope.llm.words`, and are compared exactly.
@@ -16,27 +17,37 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelscope.llm.arrays import (
+    GOLDEN,
     changes,
     flat_bytes,
     lists,
+    mix,
     offsets_of,
     owners,
     portions,
     ranges,
     records,
 )
-from funnelscope.llm.frames import packed, store, unpacked
+from funnelscope.llm.frames import fingerprint, packed, store, store_parts, unpacked
 from funnelscope.llm.words import split_words
+from funnelscope.operators.skew import HotKeys
 
 _FOUND = (
     "n_words long, matches array<struct<start:long,length:long,item_id:string,item_start:long>>,"
     " items array<string>"
 )
 
+# The table of a shard's windows has 2^24 places, of which about a twenty-fifth are taken.
+_TABLE_BITS = 24
+
+# Up to this size, the matches of the further blocks are broadcast to the documents.
+MAX_BROADCAST_BYTES = 32 << 20
+
 
 @dataclass(frozen=True)
 class ContaminationRule:
@@ -47,7 +58,8 @@ class ContaminationRule:
         min_percent: The share of a document's words that must be in matches for it to go.
         shard_bytes: The text behind one suffix array; a longer document is a shard by itself.
         block_bytes: The benchmark text that is broadcast at a time. A larger benchmark is searched
-            block by block, with one pass over the corpus for each and the same result.
+            block by block, with one pass over the corpus for each and the same result. Only the
+            matches are stored in between, and are joined back by a fingerprint of the text.
     """
 
     window: int = 13
@@ -76,6 +88,16 @@ def suffix_array(tokens: np.ndarray) -> np.ndarray:
     return order
 
 
+def _window_places(tokens: np.ndarray, window: int) -> np.ndarray:
+    """The place in a hash table of the window that starts at each token."""
+    padded = np.concatenate([tokens, np.zeros(window, tokens.dtype)]).astype(np.uint64)
+    rolling = np.zeros(len(tokens), np.uint64)
+    for step in range(window):
+        rolling *= GOLDEN
+        rolling += padded[step : step + len(tokens)]
+    return (mix(rolling) >> np.uint64(64 - _TABLE_BITS)).astype(np.int32)
+
+
 class _Shard:
     """The suffix array of some documents. Each ends in its own negative token."""
 
@@ -115,7 +137,8 @@ class _Benchmark:
         self.item_of = owners(n_words)
         self.place = ranges(0, n_words)
         self.remaining = n_words[self.item_of] - self.place
-        self.window = np.minimum(n_words, window)[self.item_of]
+        self.window, self.full_window = np.minimum(n_words, window)[self.item_of], window
+        self.table_place = _window_places(self.words.indices.to_numpy(), window)
 
     def search(self, shard: _Shard) -> pa.Array:
         """One record of type ``_FOUND`` per document of the shard."""
@@ -140,9 +163,9 @@ class _Benchmark:
             items=lists(self.item_ids.take(items), docs, len(shard.n_words)),
         )
 
-    def _occurrences(self, shard: _Shard) -> Iterator[
-        tuple[int, np.ndarray, np.ndarray, np.ndarray]
-    ]:
+    def _occurrences(
+        self, shard: _Shard
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
         """For each length, the suffixes that match so far and count, with their array ranges.
 
         All suffixes narrow their range by one word at a time, until it is empty.
@@ -152,7 +175,12 @@ class _Benchmark:
         token_of[known.drop_null().to_numpy()] = np.flatnonzero(known.is_valid())
         tokens = token_of[self.words.indices.to_numpy()]
 
-        suffixes = np.flatnonzero(self.remaining >= self.window)
+        in_own_words = known.fill_null(-1).to_numpy()[shard.tokens[shard.tokens >= 0]]
+        is_taken = np.zeros(1 << _TABLE_BITS, bool)
+        is_taken[_window_places(in_own_words, self.full_window)] = True
+        may_occur = is_taken[self.table_place] | (self.window < self.full_window)
+
+        suffixes = np.flatnonzero(may_occur & (self.remaining >= self.window))
         low, high = np.zeros_like(suffixes), np.full_like(suffixes, len(shard.order))
         length = 0
         while len(suffixes):
@@ -185,16 +213,45 @@ class _Benchmark:
         return lists(matches, docs, len(shard.n_words))
 
 
-def _searched(text: Column, block: DataFrame, rule: ContaminationRule) -> Column:
-    items = block.sparkSession.sparkContext.broadcast(block.toArrow().sort_by("item_id"))
+def _broadcast(block: DataFrame) -> Broadcast:
+    return block.sparkSession.sparkContext.broadcast(block.toArrow().sort_by("item_id"))
+
 
+def _searched(items: Broadcast, rule: ContaminationRule) -> Column:
     def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         benchmark = _Benchmark(items.value, rule.window)
         for texts in batches:
             shards = portions(flat_bytes(texts)[1], rule.shard_bytes)
             yield pa.concat_arrays([benchmark.search(_Shard(texts[rows])) for rows in shards])
 
-    return F.arrow_udf(search, _FOUND)(text)
+    return F.arrow_udf(search, _FOUND)("text")
+
+
+def _stored_matches(docs: DataFrame, blocks: list[DataFrame], rule: ContaminationRule) -> DataFrame:
+    """``print, more``: the matches and items of the texts that have any in these blocks."""
+
+    def passes() -> Iterator[DataFrame]:
+        for items in map(_broadcast, blocks):
+            found = docs.select("text", F.inline(F.array(_searched(items, rule))))
+            hits = found.where(F.size("matches") > 0)
+            yield hits.select(fingerprint("text").alias("print"), "matches", "items").distinct()
+            items.destroy()
+
+    lists_of = (F.flatten(F.collect_list(name)).alias(name) for name in ("matches", "items"))
+    by_text = store_parts(docs.sparkSession, "matches", passes()).groupBy("print")
+    return store(by_text.agg(F.struct(*lists_of).alias("more")), "matches")
+
+
+def _with_more(rows: DataFrame, docs: DataFrame, more: DataFrame) -> DataFrame:
+    printed = rows.withColumns({"print": fingerprint("row.text"), "origin": F.spark_partition_id()})
+    size = more.agg(F.sum(F.octet_length(F.to_json("more")))).first()[0] or 0
+    if size <= MAX_BROADCAST_BYTES:
+        joined = printed.join(F.broadcast(more), "print", "left")
+    else:
+        copies = HotKeys.sampled(docs.select(fingerprint("text").alias("print")), ["print"])
+        joined = copies.join(printed, more.hint("merge"), ["origin"], "left")
+    names = ("matches", "items")
+    return joined.withColumns({n: F.coalesce(F.concat(n, f"more.{n}"), F.col(n)) for n in names})
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
@@ -234,11 +291,9 @@ def find_contamination(
         have a window in the document; and ``contaminated``.
     """
     first, *others = _blocks(benchmark, rule.block_bytes)
-    rows = packed(docs, found=_searched(F.col("text"), first, rule)).select("row", "found.*")
-    for block in others:
-        more = store(rows, "matches").withColumn("more", _searched(F.col("row.text"), block, rule))
-        both = {name: F.concat(name, f"more.{name}") for name in ("matches", "items")}
-        rows = more.withColumns(both).drop("more")
+    rows = packed(docs, found=_searched(_broadcast(first), rule)).select("row", "found.*")
+    if others:
+        rows = _with_more(rows, docs, _stored_matches(docs, others, rule))
 
     n_hit = F.col("n_hit")
     judged = (

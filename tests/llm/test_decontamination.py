@@ -1,13 +1,16 @@
 import hashlib
 import random
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from funnelscope.llm import decontamination
 from funnelscope.llm.decontamination import (
     ContaminationRule,
     decontaminate,
@@ -16,6 +19,7 @@ from funnelscope.llm.decontamination import (
 )
 from funnelscope.llm.queries import benchmark_overlap
 from funnelscope.llm.words import split_words
+from funnelscope.session import shared_folder
 from tests.llm.support import (
     documents,
     keeps_clashes,
@@ -50,6 +54,7 @@ def brute_force(texts, items, window=13):
         yield len(words), len(hit), sorted(map(str, seen - {None}))
 
 
+@settings(deadline=None)
 @given(st.lists(st.none() | st.text("aZ9_ é\0\n")))
 def test_words_never_run_across_texts(texts):
     words, counts = split_words(pa.array(["skipped", *texts], pa.string())[1:])
@@ -78,8 +83,9 @@ def test_the_sample_matches_brute_force(spark, data_root):
     assert any(row[-1] for row in found.values())
 
 
-@pytest.mark.parametrize("block_bytes", [400, 1 << 20])
-def test_shards_and_benchmark_blocks_change_nothing(spark, block_bytes):
+@pytest.mark.parametrize(("block_bytes", "sent_bytes"), [(400, 0), (400, 1 << 30), (1 << 20, 0)])
+def test_shards_and_benchmark_blocks_change_nothing(spark, monkeypatch, block_bytes, sent_bytes):
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_BYTES", sent_bytes)
     dice = random.Random(4)
 
     def babble(least: int, most: int) -> str:
@@ -96,6 +102,10 @@ def test_shards_and_benchmark_blocks_change_nothing(spark, block_bytes):
     assert [(row.n_words, row.n_hit, row["items"]) for row in found] == list(expected)
     assert len(found) == len(rows) and keeps_clashes(found)
 
+    scratch = Path(shared_folder(spark).removeprefix("file:"))
+    stored = [str(pq.read_schema(file)) for file in scratch.glob("*-matches-*/*/*.parquet")]
+    assert (stored or block_bytes > 400) and not any("text" in schema for schema in stored)
+
 
 def test_longest_matches_are_located_and_documents_removed_from_a_twentieth(spark):
     item = prose(1, 40).split()
