@@ -36,9 +36,12 @@ _TILE = ["space", "dims", "tile"]
 _LEAST_CODE_BITS = 256
 _VECTORS_PER_BATCH = 1_024
 
-# Bands are made long enough to leave about this many unrelated vectors in a bucket.
+# Bands are at least long enough to leave about this many evenly spread vectors in a bucket.
 _BUCKET_ROWS = 128
 
+# Sending a code to one more bucket costs about as much as comparing it with this many others.
+_SEAT_COST = 1_024
+
 
 @dataclass(frozen=True)
 class EmbeddingSettings:
@@ -50,12 +53,15 @@ class EmbeddingSettings:
             bands follows from it, so it holds at every size of table.
         confidence: The width of the upper bound, in standard errors of the estimate.
         block_rows: A tile compares two blocks of about this many vectors.
+        sample_vectors: The bands are sized on a sample of at most this many vectors. It decides
+            how long the search takes, and not what it finds.
     """
 
     threshold: float = 0.98
     miss_probability: float = 1e-6
     confidence: float = 6.0
     block_rows: int = 512
+    sample_vectors: int = 1_024
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -73,11 +79,24 @@ class Quantizer:
     _rotations: dict[int, np.ndarray] = field(default_factory=dict)
 
     @classmethod
-    def for_groups_of(cls, rows: int, settings: EmbeddingSettings) -> Quantizer:
-        band_bits = max(4, (rows // _BUCKET_ROWS).bit_length())
-        agreement = (1 - math.acos(settings.threshold) / math.pi) ** band_bits
-        bands = math.ceil(math.log(settings.miss_probability) / math.log1p(-agreement))
-        return cls(settings, bands, band_bits)
+    def for_groups_of(
+        cls, rows: int, settings: EmbeddingSettings, neighbours: np.ndarray | None = None
+    ) -> Quantizer:
+        """The cheapest bands that keep the ``miss_probability``.
+
+        Vectors that share a direction agree on far more than half their bits, so it takes longer
+        bands, and more of them, to keep the buckets small.
+
+        Args:
+            neighbours: The result of :func:`neighbours_by_angle`.
+        """
+        agreement = 1 - math.acos(settings.threshold) / math.pi
+        bits = np.arange(max(4, (rows // _BUCKET_ROWS).bit_length()), 63)
+        bands = np.ceil(math.log(settings.miss_probability) / np.log1p(-(agreement**bits)))
+        chances = (1 - (np.arange(180) + 0.5) / 180) ** bits[:, None]
+        bucket_rows = 0 if neighbours is None else chances @ neighbours
+        best = np.argmin(bands * (_SEAT_COST + bucket_rows))
+        return cls(settings, int(bands[best]), int(bits[best]))
 
     def rotations(self, dims: int) -> np.ndarray:
         """Two random isometries from the vectors' space into that of the codes."""
@@ -173,6 +192,25 @@ class Quantizer:
         return left, right
 
 
+def neighbours_by_angle(sample: pa.Table, rows: int) -> np.ndarray:
+    """How many vectors of its ``space`` the average one of ``rows`` has at each whole degree."""
+    pairs = np.zeros(180)
+    for space in whole_groups(sample.sort_by("space").to_batches(), ["space"]):
+        units = _unit_vectors(space["embedding"].combine_chunks())
+        cosines = (units @ units.T)[~np.eye(len(units), dtype=bool)].clip(-1, 1)
+        pairs += np.histogram(np.arccos(cosines), 180, (0, math.pi))[0]
+    return pairs * rows / max(len(sample), 1) ** 2
+
+
+def _fitted_quantizer(distinct: DataFrame, settings: EmbeddingSettings) -> Quantizer:
+    largest, rows = distinct.groupBy("space").count().agg(F.max("count"), F.sum("count")).first()
+    # The key is a hash of the vector, so the sample does not depend on the table's order.
+    drawn = distinct.where(F.col("key.low") % ((rows or 0) // settings.sample_vectors + 1) == 0)
+    sample = drawn.orderBy("key").limit(settings.sample_vectors).select("space", "embedding")
+    neighbours = neighbours_by_angle(sample.toArrow(), rows or 0)
+    return Quantizer.for_groups_of(largest or 0, settings, neighbours)
+
+
 def _unit_vectors(embeddings: pa.Array) -> np.ndarray:
     vectors = embeddings.flatten().to_numpy().astype(np.float64).reshape(len(embeddings), -1)
     # Scaling first keeps the squares of very large or small components in range.
@@ -238,8 +276,7 @@ def _linked(vectors: DataFrame, settings: EmbeddingSettings) -> DataFrame:
     )
     numbered = merged.withColumn("number", F.monotonically_increasing_id())
     distinct = store(numbered.withColumn("dims", F.size("embedding")), "vectors")
-    largest = distinct.groupBy("space").count().agg(F.max("count")).first()[0]
-    quantizer = Quantizer.for_groups_of(largest or 0, settings)
+    quantizer = _fitted_quantizer(distinct, settings)
 
     codes = store(distinct.mapInArrow(quantizer.encode_batches, _CODES), "codes")
     doubtful = _screened(codes, quantizer)

@@ -5,7 +5,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from funnelscope.llm.embedding_dedup import EmbeddingSettings, Quantizer, near_duplicate_vectors
+from funnelscope.llm.embedding_dedup import (
+    EmbeddingSettings,
+    Quantizer,
+    near_duplicate_vectors,
+    neighbours_by_angle,
+)
 from funnelscope.llm.queries import embedding_duplicates
 from tests.llm.support import keeps_clashes, sample_rows, table, with_clashes
 
@@ -61,6 +66,35 @@ def test_a_crowd_around_the_threshold_a_chain_and_copies(spark):
     assert sorted(found.drop("embedding", "label").collect()) == brute_force(rows)
 
 
+def aligned_vectors(rows):
+    """Unit vectors that share a direction, as real embeddings do: the mean cosine is 0.7."""
+    vectors = np.random.default_rng(3).normal(math.sqrt(0.7), math.sqrt(0.3), (rows, 64))
+    return np.float32(vectors / np.linalg.norm(vectors, axis=1, keepdims=True))
+
+
+def test_pairs_per_vector_grow_slowly_when_vectors_share_a_direction():
+    def pairs_per_vector(rows):
+        vectors = aligned_vectors(rows)
+        sample = pa.table({"space": [1] * 1_000, "embedding": list(vectors[:1_000])})
+        neighbours = neighbours_by_angle(sample, rows)
+        quantizer = Quantizer.for_groups_of(rows, EmbeddingSettings(), neighbours)
+        codes = (quantizer.encode(some)[0] for some in np.array_split(vectors, 20))
+        bands = np.concatenate([quantizer.band_values(bits) for bits in codes])
+        return sum((np.unique(band, return_counts=True)[1] ** 2).sum() for band in bands.T) / rows
+
+    assert pairs_per_vector(160_000) < min(25_000, 3 * pairs_per_vector(10_000))
+
+
+def test_links_planted_among_aligned_vectors_equal_brute_force(spark, tmp_path):
+    vectors = aligned_vectors(3_000)
+    vectors[:300] = vectors[300:600] + np.random.default_rng(4).normal(0, 0.025, (300, 64))
+    rows = list(zip(range(3_000), vectors, [1] * 3_000))
+    embeddings(spark, rows).write.parquet(str(tmp_path / "embeddings.parquet"))
+    expected = brute_force(rows)
+    assert 100 < sum(row[1] for row in expected) < 500
+    assert sorted(embedding_duplicates(spark, tmp_path).collect()) == expected
+
+
 def test_the_sample_matches_brute_force(spark, data_root):
     rows = [tuple(row.values()) for row in sample_rows(data_root, "embeddings")]
     assert sorted(embedding_duplicates(spark, data_root / "sf0.01").collect()) == brute_force(rows)
