@@ -17,9 +17,6 @@ from itertools import pairwise
 from pathlib import Path
 
 import pyarrow as pa
-import sentencepiece
-import tiktoken
-import tokenizers
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,7 +50,10 @@ class Tokenizer:
 WORDS = Tokenizer("words@1", word_count)
 
 
+# Each library is imported where it is used, so that only the formats in use need theirs.
 def _rank_counter(content: bytes) -> Callable[[str], int]:
+    import tiktoken
+
     lines = map(bytes.split, content.splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in filter(None, lines)}
     end_mark = {"<|endoftext|>": max(ranks.values()) + 1}
@@ -71,6 +71,8 @@ def _rank_counter(content: bytes) -> Callable[[str], int]:
 
 
 def _json_counter(content: bytes) -> Callable[[str], int]:
+    import tokenizers
+
     tokenizer = tokenizers.Tokenizer.from_str(content.decode())
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
@@ -79,6 +81,8 @@ def _json_counter(content: bytes) -> Callable[[str], int]:
 
 
 def _piece_counter(content: bytes) -> Callable[[str], int]:
+    import sentencepiece
+
     processor = sentencepiece.SentencePieceProcessor(model_proto=content)
     return lambda text: len(processor.encode(text))
 

@@ -2,6 +2,7 @@ import zlib
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from funnelscope.llm.language_id import (
@@ -44,6 +45,30 @@ def test_the_gradients_are_those_of_the_loss():
         assert loss() - before == pytest.approx((gradient * nudge).sum(), rel=1e-3)
 
 
+def test_a_texts_probabilities_equal_those_of_plain_loops():
+    settings = replace(QUICK, window_bytes=8, widths=(2, 3), filters=2, embedding_size=4)
+    network, text = ByteNetwork.untrained(["a", "b", "c"], settings), "El niño y la niña".encode()
+    expected = np.zeros(3)
+    for start in range(0, len(text), 8):
+        window = text[start : start + 8]
+        grams = [list(window.ljust(10, b"\xff")[at : at + 3]) for at in range(8)]
+        pooled = [
+            max(network.embedding[gram].ravel() @ column for gram in grams)
+            for column in network.filters.T
+        ]
+        hidden = np.maximum(pooled + network.filter_bias, 0)
+        odds = np.exp(hidden @ network.output + network.output_bias)
+        expected += odds / odds.sum() * len(window) / len(text)
+    found = network.text_probabilities(pa.array([b"another text", text]))[1]
+    assert found == pytest.approx(expected, abs=1e-6)
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first(spark):
+    network = ByteNetwork.untrained(["de", "en"], QUICK)
+    network.output[:] = 0
+    assert identify_language(documents(spark, [(1, "text")]), network).first()[-2:] == ("de", 0.5)
+
+
 def test_held_out_documents_of_the_sample_are_recognised(spark, data_root):
     truth = {doc["doc_id"]: doc["lang"] for doc in sample_rows(data_root, "documents")}
     rows = document_languages(spark, data_root / "sf0.01").collect()

@@ -1,10 +1,17 @@
+import base64
 import os
+import subprocess
+import sys
+from collections import Counter
+from itertools import pairwise
 
 import pytest
+import regex
 import sentencepiece
 import tokenizers
 
 from funnelscope.llm.token_counts import (
+    BYTE_BPE_PATTERN,
     WORDS,
     TokenRollup,
     count_tokens,
@@ -45,6 +52,38 @@ def test_each_file_format_counts_like_its_library(spark):
     assert count_tokens(blank, loaded[:1]).first().n_tokens == 1_200_001
 
 
+def test_totals_equal_merging_byte_pairs_by_hand(spark, tmp_path):
+    tokens = [*(bytes([byte]) for byte in range(256)), b"ab", b" a", b"ba", b"abc", b" ab", b"abab"]
+    lines = (b"%s %d\n" % (base64.b64encode(token), rank) for rank, token in enumerate(tokens))
+    (tmp_path / "tiny.tiktoken").write_bytes(b"".join(lines))
+
+    def merged(piece):
+        parts = [bytes([byte]) for byte in piece.encode()]
+        while True:
+            pairs = [left + right for left, right in pairwise(parts)]
+            if not (known := [pair for pair in pairs if pair in tokens]):
+                return len(parts)
+            at = pairs.index(min(known, key=tokens.index))
+            parts[at : at + 2] = [pairs[at]]
+
+    rows = [(n, prose(n, 30, "abcñ1"), "xy"[n % 2], "en") for n in range(20)]
+    expected = Counter()
+    for _, text, source, lang in rows[5:]:
+        expected[source, lang] += sum(map(merged, regex.findall(BYTE_BPE_PATTERN, text)))
+
+    tiny = [load_tokenizer(spark, "tiny.tiktoken", str(tmp_path))]
+    rollup = TokenRollup(spark, str(tmp_path / "totals"))
+    rollup.commit("load", inserts(count_tokens(documents(spark, rows), tiny)))
+    rollup.commit("fix", deletes(count_tokens(documents(spark, rows[:5]), tiny)))
+    assert {group: totals[2] for group, totals in totals_of(rollup).items()} == expected
+
+
+def test_the_module_needs_no_tokenizer_library():
+    hidden = "sys.modules.update(sentencepiece=None, tiktoken=None, tokenizers=None)"
+    script = f"import sys; sys.path = {sys.path}; {hidden}; import funnelscope.llm.token_counts"
+    subprocess.run([sys.executable, "-c", script], check=True)
+
+
 def test_changes_lead_to_the_totals_of_a_recount(spark, counted, tmp_path):
     rollup = TokenRollup(spark, str(tmp_path))
     assert totals_of(rollup) == {}
