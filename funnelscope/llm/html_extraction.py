@@ -39,6 +39,7 @@ from funnelscope.llm.wrappers import (
     TEXT,
     TITLE,
     Term,
+    as_wrapper,
     condensed,
     dump_wrapper,
     generalise,
@@ -72,7 +73,7 @@ def host_of(url: str = "url") -> Column:
 
 
 def _skeleton(html: str | None) -> Term:
-    return condensed(without_furniture(read_page(html)[0]))
+    return condensed(as_wrapper(without_furniture(read_page(html)[0])))
 
 
 def _skeletons(pages: pa.Array) -> pa.Array:
@@ -351,7 +352,7 @@ def _chosen_blocks(own: Term, texts: list[str], wrapper: Term | None) -> set[int
         (number,), (pages, shared) = term.blocks, constants.get(path, (1, ()))
         is_link = term.linked > term.plain
         blocks[number] = _Block(texts[number], is_link, pages if term.constant in shared else 1)
-    page = _filled(generalise(wrapper, own._replace(constants=None)) if wrapper else own, blocks)
+    page = _filled(generalise(wrapper, own) if wrapper else own, blocks)
     if page is None:
         return set()
 

@@ -7,6 +7,7 @@ import zlib
 from collections import defaultdict
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass, field
+from functools import cache
 from html import unescape
 from typing import NamedTuple
 
@@ -20,7 +21,6 @@ from funnelscope.llm.wrappers import (
     TEXT,
     TITLE,
     Term,
-    as_wrapper,
 )
 
 # These bound how deep terms nest, not what is read. Plain boxes below the first depth only separate
@@ -38,6 +38,7 @@ _MARKUP = re.compile(
 # No character has a number this long, and Python refuses to read very long ones.
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_TELLING = re.compile(r"class|id|role|itemprop|hidden|style", re.IGNORECASE)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Names that do not say what an element is: "has-sidebar", "tag-social", or a hash like "1ad3f".
 _SILENT_NAME = re.compile(r"(?<![a-z])(?:has|with|no|tag|category)[-_]\S*|\b[a-z]*\d+[a-z]\w*")
@@ -54,6 +55,7 @@ _BLOCKS = {
 }
 _KIND_OF_TAG = {tag: kind for kind, tags in _BLOCKS.items() for tag in tags.split()}
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_ENDED_BY_BLOCKS = _HEADINGS | {"p"}
 # A heading's id is often made from its text, and a table's "header" is part of the table.
 _NEVER_FURNITURE = _HEADINGS | {"main", "thead", "th"}
 _UNREAD_TAGS = frozenset(
@@ -90,7 +92,7 @@ _PROSE_TAGS = frozenset("p pre blockquote".split())
 _OPEN_SENTENCE = re.compile(r"[^\s.!?…]\s+\Z")
 
 
-@dataclass
+@dataclass(slots=True)
 class _Open:
     """An element whose end has not been read. Inline and unread elements have no ``kind``.
 
@@ -171,11 +173,14 @@ class _PageReader:
     def add_text(self, text: str) -> None:
         inside = self._open[-1]
         if not inside.is_unread:
-            self._pieces.append(unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)))
-            self._follows_break &= text.isspace()
+            is_blank = not text or text.isspace()
             if inside.is_link:
                 self._linked += len(text.strip())
-            if not inside.is_aside and text.strip():
+            if "&" in text:
+                text = unescape(_OVERLONG_REFERENCE.sub("\ufffd", text))
+            self._pieces.append(text)
+            self._follows_break &= is_blank
+            if not (inside.is_aside or is_blank):
                 self._running = (len(self._pieces), self._linked)
 
     def start(self, tag: str, attributes: str) -> None:
@@ -199,10 +204,10 @@ class _PageReader:
     def finish(self) -> Term:
         self._close_from(1)
         self._end_block()
-        return as_wrapper(_unframed(Term(BOX, "page", tuple(self._open[0].body))))
+        return _unframed(Term(BOX, "page", tuple(self._open[0].body)))
 
     def _enter(self, tag: str, attributes: str) -> None:
-        names = _names(attributes) if attributes else _Names()
+        names = _names(attributes) if attributes and _TELLING.search(attributes) else _NAMELESS
         words, kind, opened = names.words, _KIND_OF_TAG.get(tag), self._open[-1].child(tag)
         is_furniture = not _FURNITURE_WORDS.isdisjoint(words)
         opened.is_unread |= names.is_hidden or tag in _UNREAD_TAGS
@@ -216,7 +221,7 @@ class _PageReader:
             opened.kind = kind
             opened.is_in_content |= kind in (ARTICLE, MAIN)
             if opened.has_room_for(kind):
-                opened.begin_term(".".join([tag, *sorted(words)]))
+                opened.begin_term(".".join([tag, *sorted(words)]) if words else tag)
         else:
             if is_furniture and not self._places["pre"]:
                 opened.is_aside = True
@@ -233,7 +238,8 @@ class _PageReader:
             self._follows_break = True
 
     def _end_implied_by(self, tag: str) -> None:
-        self._close({"p", *_HEADINGS}, _UNREAD_TAGS)
+        if any(map(self._places.get, _ENDED_BY_BLOCKS)):
+            self._close(_ENDED_BY_BLOCKS, _UNREAD_TAGS)
         if tag in _IMPLIED_ENDS:
             self._close(*_IMPLIED_ENDS[tag])
 
@@ -301,16 +307,13 @@ def _term_of(closed: _Open) -> Term:
 
 
 class _Names(NamedTuple):
-    """The words of an element's id, those of its classes and roles, and whether it is hidden."""
+    """The words of all an element's names, of its id and of the others; whether it is hidden."""
 
+    words: frozenset[str] = frozenset()
     of_id: frozenset[str] = frozenset()
     of_role: frozenset[str] = frozenset()
     is_hidden: bool = False
 
-    @property
-    def words(self) -> frozenset[str]:
-        return self.of_id | self.of_role
-
     def may_be_topic(self, tag: str) -> bool:
         """A section's id is often made from its heading, like ``social-history``."""
         is_phrase = bool(self.of_id - _FURNITURE_WORDS) and self.of_id.isdisjoint(_COMMENT_WORDS)
@@ -318,6 +321,9 @@ class _Names(NamedTuple):
         return telling & _FURNITURE_WORDS <= _TOPIC_WORDS
 
 
+_NAMELESS = _Names()
+
+
 def _names(attributes: str) -> _Names:
     of_id, of_role, is_hidden = set(), set(), False
     for name, *spellings in _ATTRIBUTE.findall(attributes):
@@ -327,7 +333,7 @@ def _names(attributes: str) -> _Names:
             (of_id if name == "id" else of_role).update(words)
         elif name == "hidden" or (name == "style" and "display:none" in value.replace(" ", "")):
             is_hidden = True
-    return _Names(frozenset(of_id), frozenset(of_role), is_hidden)
+    return _Names(*map(frozenset, (of_id | of_role, of_id, of_role)), is_hidden)
 
 
 def _unframed(page: Term) -> Term:
@@ -341,10 +347,10 @@ def _unframed(page: Term) -> Term:
 
     def reopened(term: Term) -> Term:
         if term.kind == FURNITURE and term.tag in ("div", "form", "section", "article"):
-            if holds_content(term) and 2 * chars(term) > all_chars:
+            if holds_content(term) and 2 * chars(term) > all_chars():
                 term = term._replace(kind=BOX, key=f"{term.key}>frame")
         is_container = term.kind in (BOX, MAIN)
         return term._replace(body=tuple(map(reopened, term.body))) if is_container else term
 
-    all_chars = chars(page)
+    all_chars = cache(lambda: chars(page))
     return reopened(page)

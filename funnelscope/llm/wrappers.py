@@ -17,7 +17,6 @@ from __future__ import annotations
 import json
 import zlib
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from hashlib import blake2b
 from itertools import groupby, pairwise
 from typing import NamedTuple
 
@@ -30,6 +29,9 @@ TITLE, PARAGRAPH, LISTING = "title", "paragraph", "listing"
 _LONGEST_SQUARE = 4
 _LOOK_AHEAD = 64
 
+# A path's hash is a polynomial in the checksums of its keys, modulo a prime.
+_PATH_MULTIPLIER, _PATH_MODULUS = 0x1E3779B97F4A7C15, 2**61 - 1
+
 
 class Constants(NamedTuple):
     """The number of pages with text at one path, and the checksums that all of them have there."""
@@ -143,12 +145,13 @@ def generalise(left: Term, right: Term) -> Term:
             TEXT, TEXT, (), is_optional, count, *sizes, constant, left.blocks + right.blocks
         )
     body = _members(left.body + right.body) if left.kind == GROUP else _align(left.body, right.body)
-    return Term(left.kind, left.key, body, is_optional, count, constants=_common(left, right))
+    constants = left.constants or right.constants
+    if left.constants and right.constants:
+        constants = _common_constants(left, right)
+    return Term(left.kind, left.key, body, is_optional, count, constants=constants)
 
 
-def _common(left: Term, right: Term) -> Mapping[int, Constants] | None:
-    if not (left.constants and right.constants):
-        return left.constants or right.constants
+def _common_constants(left: Term, right: Term) -> Mapping[int, Constants]:
     merged = dict(left.constants)
     for path, own in right.constants.items():
         other = merged.get(path, Constants(0, own.texts))
@@ -158,21 +161,26 @@ def _common(left: Term, right: Term) -> Mapping[int, Constants] | None:
 
 def condensed(term: Term) -> Term:
     """A page with its runs of like terms folded into groups, without waiting for a mismatch."""
+    if not term.body or (len(term.body) == 1 and not term.body[0].body):
+        return term
     body = [condensed(inner) for inner in term.body]
-    repeated = {key for key, following in pairwise(_keys(body)) if key == following}
-    return term._replace(body=tuple(_roll_up(body, {key: frozenset([key]) for key in repeated})))
+    loops = {key: frozenset([key]) for key, following in pairwise(_keys(body)) if key == following}
+    return term._replace(body=tuple(_roll_up(body, loops) if loops else body))
 
 
 def without_furniture(term: Term) -> Term:
     """A page with only a checksum inside its furniture, which keeps unequal pages apart."""
     if term.kind == FURNITURE:
-        checksum = zlib.crc32(dump_wrapper(term).encode())
-        return term._replace(body=(Term(TEXT, TEXT, constant=checksum),))
+        return term._replace(body=(Term(TEXT, TEXT, constant=_checksum(term) % 2**32),))
     return term._replace(body=tuple(map(without_furniture, term.body))) if term.body else term
 
 
+def _checksum(term: Term) -> int:
+    return (term.constant or 0) + sum(map(_checksum, term.body))
+
+
 def paths_of(wrapper: Term) -> list[int]:
-    """Sorted 64-bit hashes of the chains of keys that lead to each term. Repeats add none."""
+    """Sorted hashes of the chains of keys that lead to each term. Repeats add none."""
     found: set[int] = set()
 
     def visit(term: Term, above: int) -> None:
@@ -185,8 +193,7 @@ def paths_of(wrapper: Term) -> list[int]:
 
 
 def _path(above: int, key: str) -> int:
-    digest = blake2b(f"{above}/{key}".encode(), digest_size=8).digest()
-    return int.from_bytes(digest, "big", signed=True)
+    return (above * _PATH_MULTIPLIER + zlib.crc32(key.encode())) % _PATH_MODULUS
 
 
 def _align(left: Sequence[Term], right: Sequence[Term]) -> tuple[Term, ...]:
@@ -280,8 +287,8 @@ def _members(terms: Iterable[Term]) -> tuple[Term, ...]:
     by_key: dict[str, list[Term]] = {}
     for term in terms:
         by_key.setdefault(term.key, []).append(term)
-    merged = map(_generalise_all, by_key.values())
-    return tuple([term._replace(is_optional=len(by_key) > 1) for term in merged])
+    merged, several = map(_generalise_all, by_key.values()), len(by_key) > 1
+    return tuple(t if t.is_optional == several else t._replace(is_optional=several) for t in merged)
 
 
 def _generalise_all(terms: list[Term]) -> Term:

@@ -14,7 +14,7 @@ from funnelscope.llm import html_extraction
 from funnelscope.llm.html_extraction import extract_main_text, infer_wrappers, main_text
 from funnelscope.llm.html_pages import read_page
 from funnelscope.llm.queries import page_texts
-from funnelscope.llm.wrappers import GROUP, Term, dump_wrapper, generalise, load_wrapper
+from funnelscope.llm.wrappers import GROUP, Term, as_wrapper, dump_wrapper, generalise, load_wrapper
 from tests.llm.support import keeps_clashes, prose, sample_rows, table, with_clashes
 
 BODY = prose(1, 40)
@@ -25,7 +25,8 @@ def pages(spark, rows):
 
 
 def wrapper_of(*sources: str) -> Term:
-    return load_wrapper(dump_wrapper(reduce(generalise, (read_page(s)[0] for s in sources))))
+    each = (as_wrapper(read_page(source)[0]) for source in sources)
+    return load_wrapper(dump_wrapper(reduce(generalise, each)))
 
 
 def unmarked_page(number: int) -> str:
