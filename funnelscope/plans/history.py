@@ -117,7 +117,7 @@ def _basis(warehouse: Warehouse, last_ruling_day: date | None) -> str:
         warehouse.spark,
         lambda: warehouse.stamp("crm_events", "crm_leads"),
         lambda: warehouse.roster,
-        lambda: warehouse.business_statuses,
+        lambda: _segment_statuses(warehouse),
         lambda: warehouse.catalog,
     )
     basis = (files, roster.advisors, statuses, warehouse.rules, last_ruling_day)
@@ -153,7 +153,12 @@ def _split(
 def _index_rows(crm: CrmModel, leads: DataFrame, last_ruling_day: date | None) -> DataFrame:
     summary = crm.journeys(crm.tagged(screen_cohort(leads, crm.cards, last_ruling_day))).summary()
     kept = summary.withColumn("movements", F.expr("if(has_card AND NOT ruled_late, movements, 0)"))
-    return with_location(kept.drop("tags", "page_id", "item_no"), crm.warehouse.business_statuses)
+    return with_location(kept.drop("tags", "page_id", "item_no"), _segment_statuses(crm.warehouse))
+
+
+def _segment_statuses(warehouse: Warehouse) -> list[str]:
+    """The list of statuses only shapes the layout, so a history can do without it."""
+    return warehouse.business_statuses if warehouse.has("business_statuses") else []
 
 
 def _objections(warehouse: Warehouse, movements: int) -> list[str]:

@@ -22,7 +22,7 @@ from funnelscope.sources.store import UnusableTable
 
 # A bucket is one task's work. Small tables get smaller buckets, to keep the cores busy.
 MAX_BUCKET_ROWS = 8_000_000
-MIN_BUCKET_ROWS = 20_000
+MIN_BUCKET_ROWS = 50_000
 _MAX_BUCKETS = 65_536
 
 _LAYOUT_FILE = "_layout.json"
