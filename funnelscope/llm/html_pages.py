@@ -7,7 +7,6 @@ import zlib
 from collections import defaultdict
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass, field
-from functools import cache
 from html import unescape
 from typing import NamedTuple
 
@@ -58,6 +57,8 @@ _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _ENDED_BY_BLOCKS = _HEADINGS | {"p"}
 # A heading's id is often made from its text, and a table's "header" is part of the table.
 _NEVER_FURNITURE = _HEADINGS | {"main", "thead", "th"}
+# Unlike forms and headers, these never frame an article or hold its headline.
+_UNREAD_BLOCKS = frozenset("aside dialog footer menu nav".split())
 _UNREAD_TAGS = frozenset(
     "audio button canvas iframe label noscript object select svg template video".split()
 )
@@ -141,7 +142,8 @@ def read_page(html: str | None) -> tuple[Term, list[str]]:
     """A page as a wrapper that matches just it, and its text blocks in page order.
 
     Character references are decoded and white space is collapsed. One ``<br>`` is a space, and two
-    end a block. Scripts, styles, comments, hidden elements and controls give no text.
+    end a block. Scripts, styles, comments, hidden elements, controls, menus, asides and footers
+    give no text.
     """
     reader = _PageReader()
     # Splitting gives each text followed by the four groups of the markup after it.
@@ -165,7 +167,7 @@ class _PageReader:
         # Where in ``_open`` each tag is, so that no search grows with the depth.
         self._places: dict[str, list[int]] = defaultdict(list)
         self._pieces: list[str] = []
-        self._linked = 0
+        self._linked = self._plain_chars = 0
         # The pieces and linked characters of the block up to its last text outside an aside.
         self._running = (0, 0)
         self._follows_break = False
@@ -204,13 +206,24 @@ class _PageReader:
     def finish(self) -> Term:
         self._close_from(1)
         self._end_block()
-        return _unframed(Term(BOX, "page", tuple(self._open[0].body)))
+        return _unframed(Term(BOX, "page", tuple(self._open[0].body)), self._plain_chars)
 
     def _enter(self, tag: str, attributes: str) -> None:
+        if self._open[-1].is_unread:
+            opened = _Open(tag, None, is_unread=True)
+        elif tag in _UNREAD_BLOCKS:
+            self._end_block()
+            opened = _Open(tag, None, is_unread=True)
+        else:
+            opened = self._opened(tag, attributes)
+        self._places[tag].append(len(self._open))
+        self._open.append(opened)
+
+    def _opened(self, tag: str, attributes: str) -> _Open:
         names = _names(attributes) if attributes and _TELLING.search(attributes) else _NAMELESS
         words, kind, opened = names.words, _KIND_OF_TAG.get(tag), self._open[-1].child(tag)
         is_furniture = not _FURNITURE_WORDS.isdisjoint(words)
-        opened.is_unread |= names.is_hidden or tag in _UNREAD_TAGS
+        opened.is_unread = names.is_hidden or tag in _UNREAD_TAGS
         if kind and not opened.is_unread:
             self._end_block()
             if is_furniture and tag not in _NEVER_FURNITURE:
@@ -227,8 +240,7 @@ class _PageReader:
                 opened.is_aside = True
                 opened.is_unread |= not _ADVERT_WORDS.isdisjoint(words)
             opened.is_link |= tag == "a" and "href" in attributes.lower()
-        self._places[tag].append(len(self._open))
-        self._open.append(opened)
+        return opened
 
     def _add_break(self, tag: str) -> None:
         if not self._open[-1].is_unread:
@@ -287,14 +299,21 @@ class _PageReader:
             pieces, (running, linked) = self._pieces, self._running
             if running < len(pieces) and _OPEN_SENTENCE.search("".join(pieces[:running])):
                 running, linked = len(pieces), self._linked
-            if text := " ".join("".join(pieces[:running]).split()):
+            if text := _single_spaced("".join(pieces[:running])):
                 linked = min(linked, len(text))
                 facts = (len(text) - linked, linked, zlib.crc32(text.encode()), (len(self.blocks),))
                 self._open[-1].body.append(Term(TEXT, TEXT, (), False, 1, *facts))
+                self._plain_chars += len(text) - linked
                 self.blocks.append(text)
             self._pieces, self._linked, self._running, self._follows_break = [], 0, (0, 0), False
 
 
+def _single_spaced(text: str) -> str:
+    # No white space but the plain space is printable.
+    is_plain = "  " not in text and text.isprintable()
+    return text.strip() if is_plain else " ".join(text.split())
+
+
 def _term_of(closed: _Open) -> Term:
     kind = closed.kind
     if closed.may_be_chapter and closed.depth <= _MAX_PLAIN_DEPTH:
@@ -336,21 +355,19 @@ def _names(attributes: str) -> _Names:
     return _Names(*map(frozenset, (of_id | of_role, of_id, of_role)), is_hidden)
 
 
-def _unframed(page: Term) -> Term:
+def _unframed(term: Term, page_chars: int) -> Term:
     """Turn furniture that only frames the content, such as a page-wide form, into plain boxes."""
+    if term.kind == FURNITURE and term.tag in ("div", "form", "section", "article"):
+        if _holds_content(term) and 2 * _chars(term) > page_chars:
+            term = term._replace(kind=BOX, key=f"{term.key}>frame")
+    if term.kind not in (BOX, MAIN):
+        return term
+    return term._replace(body=tuple([_unframed(inner, page_chars) for inner in term.body]))
 
-    def chars(term: Term) -> int:
-        return term.plain + sum(map(chars, term.body))
 
-    def holds_content(term: Term) -> bool:
-        return term.tag in ("h1", "main") or any(map(holds_content, term.body))
+def _chars(term: Term) -> int:
+    return term.plain + sum(map(_chars, term.body))
 
-    def reopened(term: Term) -> Term:
-        if term.kind == FURNITURE and term.tag in ("div", "form", "section", "article"):
-            if holds_content(term) and 2 * chars(term) > all_chars():
-                term = term._replace(kind=BOX, key=f"{term.key}>frame")
-        is_container = term.kind in (BOX, MAIN)
-        return term._replace(body=tuple(map(reopened, term.body))) if is_container else term
 
-    all_chars = cache(lambda: chars(page))
-    return reopened(page)
+def _holds_content(term: Term) -> bool:
+    return term.tag in ("h1", "main") or any(map(_holds_content, term.body))
