@@ -10,6 +10,7 @@ empty table stays empty.
 from __future__ import annotations
 
 import argparse
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,17 +18,31 @@ from pyspark.sql import functions as F
 
 from funnelscope.llm.decontamination import decontaminate
 from funnelscope.llm.frames import packed, store_result, unpacked
-from funnelscope.llm.language_id import keep_languages, train_network
+from funnelscope.llm.language_id import (
+    ByteNetwork,
+    TrainingSettings,
+    keep_languages,
+    train_network,
+)
 from funnelscope.llm.mixing import Mix
 from funnelscope.llm.queries import SHARDS, read_table, tiered_weights
 from funnelscope.llm.sharding import assign_shards, write_shards
 from funnelscope.llm.weighted_minhash import drop_near_duplicates
 from funnelscope.session import build_session
 
+logger = logging.getLogger(__name__)
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from ``lang``; drop texts without letters or without a clear language."""
-    return keep_languages(docs, train_network(docs))
+    """Learn the languages from ``lang``; drop texts without letters or without a clear language.
+
+    If no document has a label, no language can be doubted: only the texts without letters go.
+    """
+    network = train_network(docs)
+    if not network.languages:
+        logger.warning("no document has a language label, so all texts count as one language")
+        network = ByteNetwork.untrained(["any"], TrainingSettings())
+    return keep_languages(docs, network)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,9 +56,12 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document zero to three times, so that the sources meet their weights."""
+    """Take each document zero to three times, so that the sources meet their weights.
+
+    The copies are not moved to the mix's own shards, since the next stage lays them out.
+    """
     own = packed(docs, **{name: F.col(name) for name in ("doc_id", "source", "text")})
-    return unpacked(Mix(own, tiered_weights).documents())
+    return unpacked(Mix(own, tiered_weights).documents(shuffled=False))
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

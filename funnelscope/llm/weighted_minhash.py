@@ -30,6 +30,7 @@ from funnelscope.llm.arrays import GOLDEN, byte_strings, mix, offsets_of
 from funnelscope.llm.frames import fingerprint, packed, store, store_result, unpacked
 from funnelscope.llm.tfidf import Postings, inverse_frequency, map_with_frequencies
 from funnelscope.operators.components import connected_components
+from funnelscope.operators.ordered import first_per_key
 from funnelscope.operators.skew import MAX_HOT_KEYS, SLICE_ROWS, even_join, with_group_totals
 
 _VECTORS = """
@@ -373,6 +374,11 @@ def drop_near_duplicates(
     docs: DataFrame, settings: MinHashSettings = MinHashSettings()
 ) -> DataFrame:
     """One row, unchanged, of each of :func:`near_duplicate_classes`, and those without an id."""
-    copy_no = F.row_number().over(Window.partitionBy("id").orderBy(F.xxhash64("row.text")))
-    kept = _with_classes(docs, settings).where("kept").withColumn("copy", copy_no)
-    return unpacked(kept.where("copy = 1 OR id IS NULL"))
+    identified, nameless = docs.where(F.isnotnull("doc_id")), docs.where(F.isnull("doc_id"))
+    kept = _with_classes(identified, settings).where("kept").select("id", "row")
+    uses = identified.groupBy(F.col("doc_id").cast("long").alias("id")).count()
+    repeated = store(uses.where("count > 1").select("id"), "repeats")
+    if not repeated.isEmpty():
+        one = first_per_key(kept.join(repeated, "id", "left_semi"), ["id"], F.xxhash64("row.text"))
+        kept = kept.join(repeated, "id", "left_anti").union(one)
+    return unpacked(kept).union(nameless)

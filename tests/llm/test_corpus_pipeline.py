@@ -33,3 +33,9 @@ def test_every_stage_takes_effect(spark, tmp_path):
 
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, documents(spark, []))).isEmpty()
+
+
+def test_without_labels_only_texts_without_letters_go(spark, caplog):
+    docs = documents(spark, [(1, prose(1, 30)), (2, "ñ"), (3, "12 34"), (4, None)])
+    assert corpus_pipeline.keep_known_languages(spark, docs, "").collect() == docs.collect()[:2]
+    assert "no document has a language label" in caplog.text
