@@ -130,15 +130,22 @@ class UpsertTables:
         return written.where("_is_row").drop("_is_row", "_claims_key")
 
     def _merge_layers(self, name: str) -> None:
-        """Merge the updates into one layer, or into the first once they have outgrown it."""
-        table, (first, *updates) = self._tables[name], self._layers[name]
-        if sum(self._path(layer).size() for layer in updates) > self._path(first).size():
-            rows, order = self.read(name), (*table.keys, *table.sorted_by, *table.spread_by)
-            self.replace(name, rows.repartitionByRange(*order) if order else rows)
-            return
-        claimed = self._scan(table, updates).where("_claims_key").select(*table.keys).distinct()
-        self._write(name, self._live_rows(table, updates), claimed if table.keys else None)
-        del self._layers[name][1:-1]
+        """Merge the oldest layer that the later ones have outgrown with all of them.
+
+        Each such merge doubles the layer that a row lies in, so old rows are seldom written again.
+        """
+        table, layers = self._tables[name], self._layers[name]
+        sizes = [self._path(layer).size() for layer in layers]
+        outgrown = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))
+        first = next(outgrown, len(layers) - 2)
+        rows, claimed = self._live_rows(table, layers[first:]), None
+        if order := (*table.keys, *table.sorted_by, *table.spread_by):
+            rows = rows.repartitionByRange(*order)
+        if first and table.keys:
+            claims = self._scan(table, layers[first:]).where("_claims_key")
+            claimed = claims.select(*table.keys).distinct()
+        self._write(name, rows, claimed)
+        del layers[first:-1]
 
     def _live_rows(
         self, table: KeyedTable, layers: list[str], among: DataFrame | None = None
