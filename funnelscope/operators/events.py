@@ -60,7 +60,7 @@ def of_type(events: DataFrame, *event_types: str) -> DataFrame:
 
 
 def without_repeats(events: DataFrame) -> DataFrame:
-    """Each ``event_id`` once. On a stream this holds however far apart its copies arrive."""
+    """Each ``event_id`` once."""
     return events.dropDuplicates(["event_id"])
 
 

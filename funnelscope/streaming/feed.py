@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from funnelscope.functions.labels import NO_STAGE, or_else, stage_label
 from funnelscope.functions.times import day_of, slot_start
@@ -16,113 +15,113 @@ from funnelscope.operators.events import (
     is_placed,
     of_type,
     type_events,
-    without_repeats,
 )
 from funnelscope.sources.upserts import KeyedTable, UpsertTables
-from funnelscope.streaming.jobs import StreamJob, UpsertJob
+from funnelscope.streaming.jobs import CountingJob
+from funnelscope.streaming.ledger import EventLedger, ledger_table, second_of
 
+_PLACE = ("to_funnel_id", "to_status_id")
+_PLACE_SCHEMA = "to_funnel_id long, to_status_id long"
 
-class EventLanding(StreamJob):
+
+class EventLanding(CountingJob):
     """Appends each tracked event to a table once. Those without a lead or time are quarantined."""
 
-    _SCHEMA = """
-        event_id string, lead_id long, event_type string, event_ts timestamp_ntz, event_day date,
-        to_funnel_id long, to_status_id long, shelf string"""
+    tables = ledger_table(f"lead_id long, event_type string, {_PLACE_SCHEMA}")
 
     def result(self) -> DataFrame:
-        return self._shelf("landed")
+        return self._events().where(is_placed())
 
     def quarantined(self) -> DataFrame:
-        return self._shelf("quarantined")
-
-    def _shelf(self, name: str) -> DataFrame:
-        events = self.spark.read.schema(self._SCHEMA).parquet((self.folder / "events").pattern)
-        return events.where(F.col("shelf") == name).drop("shelf")
-
-    def _writer(self, feed: DataFrame) -> DataStreamWriter:
-        events = type_events(feed.where(F.col("event_type").isin(*TRACKED_TYPES))).select(
-            "event_id",
-            "lead_id",
-            "event_type",
-            "event_ts",
-            day_of("event_ts").alias("event_day"),
-            "to_funnel_id",
-            "to_status_id",
-            F.when(is_placed(), "landed").otherwise("quarantined").alias("shelf"),
-        )
-        writer = without_repeats(events).writeStream.format("parquet")
-        return writer.partitionBy("shelf").option("path", (self.folder / "events").uri)
+        return self._events().where(~is_placed())
 
+    def _events(self) -> DataFrame:
+        day = day_of("event_ts").alias("event_day")
+        events = EventLedger(self.stored()).events()
+        return events.select("event_id", "lead_id", "event_type", "event_ts", day, *_PLACE)
+
+    def _changes(self, feed: DataFrame) -> DataFrame:
+        events = type_events(feed.where(F.col("event_type").isin(*TRACKED_TYPES)))
+        return events.select("event_id", "lead_id", "event_type", "event_ts", *_PLACE)
 
-class CurrentStage(UpsertJob):
+    def _count(self, events: DataFrame, stored: UpsertTables) -> None:
+        """The ledger is the landed table, so nothing is left to write."""
+
+
+class CurrentStage(CountingJob):
     """Keeps each lead's current stage. A late, older event never overwrites a newer one."""
 
     tables = {
+        **ledger_table(f"lead_id long, is_change boolean, feed_no long, {_PLACE_SCHEMA}"),
         "leads": KeyedTable(
             """
-            lead_id long, last_ts timestamp_ntz, funnel string, stage string, category string,
-            changes long""",
+            lead_id long, funnel string, stage string, category string, changes long,
+            last struct<event_ts:timestamp_ntz,feed_no:long,event_id:string,
+                to_funnel_id:long,to_status_id:long>""",
             ("lead_id",),
-        )
+        ),
     }
 
     def result(self) -> DataFrame:
-        return self.stored().read("leads")
+        leads = self.stored().read("leads").withColumn("last_ts", F.col("last.event_ts"))
+        return leads.select("lead_id", "last_ts", "funnel", "stage", "category", "changes")
 
     def _changes(self, feed: DataFrame) -> DataFrame:
-        events = of_type(type_events(feed), LEAD_ADDED, STATUS_CHANGED).select(
-            "lead_id", "event_type", *FEED_ORDER, "to_funnel_id", "to_status_id"
-        )
+        is_change = (F.col("event_type") == STATUS_CHANGED).alias("is_change")
+        events = of_type(type_events(feed), LEAD_ADDED, STATUS_CHANGED)
+        return events.select("lead_id", is_change, *FEED_ORDER, *_PLACE)
+
+    def _count(self, events: DataFrame, stored: UpsertTables) -> None:
+        known = stored.read("leads", among=events.select("lead_id").distinct())
+        news = events.select("lead_id", F.struct(*FEED_ORDER, *_PLACE), F.expr("int(is_change)"))
         per_lead = (
-            without_repeats(events)
+            known.select("lead_id", "last", "changes")
+            .union(news)
             .groupBy("lead_id")
-            .agg(
-                F.max(F.struct(*FEED_ORDER, "to_funnel_id", "to_status_id")).alias("last"),
-                F.count_if(F.col("event_type") == STATUS_CHANGED).alias("changes"),
-            )
+            .agg(F.max("last").alias("last"), F.sum("changes").alias("changes"))
         )
-        ids = ("last.to_funnel_id", "last.to_status_id")
-        return per_lead.select(
-            "lead_id",
-            F.col("last.event_ts").alias("last_ts"),
-            self.warehouse.catalog.funnel(ids[0]).alias("funnel"),
-            self.warehouse.catalog.stage(*ids).alias("stage"),
-            self.warehouse.catalog.stage_category(*ids).alias("category"),
-            "changes",
-        )
-
-    def _apply(self, changes: DataFrame, stored: UpsertTables) -> None:
-        stored.upsert("leads", changes)
+        catalog, ids = self.warehouse.catalog, [f"last.{name}" for name in _PLACE]
+        names = {
+            "funnel": catalog.funnel(ids[0]),
+            "stage": catalog.stage(*ids),
+            "category": catalog.stage_category(*ids),
+        }
+        stored.upsert("leads", per_lead.withColumns(names))
 
 
-class HourlyStageEntries(UpsertJob):
+class HourlyStageEntries(CountingJob):
     """Counts the entries into each stage per hour. A late event counts in its own hour."""
 
     tables = {
+        **ledger_table("stage_label string"),
         "entries": KeyedTable(
-            "hour_start timestamp_ntz, stage_label string, entries long",
-            ("hour_start", "stage_label"),
-        )
+            "first_second long, hour_start timestamp_ntz, stage_label string, entries long",
+            ("first_second", "stage_label"),
+        ),
     }
 
     def result(self) -> DataFrame:
-        return self.stored().read("entries")
+        return self.stored().read("entries").drop("first_second")
 
     def _changes(self, feed: DataFrame) -> DataFrame:
         catalog = self.warehouse.catalog
-        label = stage_label(
-            catalog.funnel("to_funnel_id"), catalog.stage("to_funnel_id", "to_status_id")
+        label = stage_label(catalog.funnel("to_funnel_id"), catalog.stage(*_PLACE))
+        return of_type(type_events(feed), STATUS_CHANGED).select(
+            "event_id", "event_ts", or_else(label, NO_STAGE).alias("stage_label")
         )
-        entries = of_type(type_events(feed), STATUS_CHANGED).select(
-            "event_id",
-            slot_start("event_ts", 3_600).alias("hour_start"),
-            or_else(label, NO_STAGE).alias("stage_label"),
+
+    def _count(self, events: DataFrame, stored: UpsertTables) -> None:
+        hour = slot_start("event_ts", 3_600)
+        news = events.select(
+            second_of(hour).alias("first_second"),
+            hour.alias("hour_start"),
+            "stage_label",
+            F.lit(1).alias("entries"),
         )
-        return (
-            without_repeats(entries)
-            .groupBy("hour_start", "stage_label")
-            .agg(F.count("*").alias("entries"))
+        counts = (
+            stored.read("entries", among=news.select("first_second").distinct())
+            .unionByName(news)
+            .groupBy("first_second", "hour_start", "stage_label")
+            .agg(F.sum("entries").alias("entries"))
         )
-
-    def _apply(self, changes: DataFrame, stored: UpsertTables) -> None:
-        stored.upsert("entries", changes)
+        stored.upsert("entries", counts)

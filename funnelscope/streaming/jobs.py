@@ -1,20 +1,19 @@
 """What all streaming jobs share: starting, saving progress and storing results exactly once.
 
 The CRM delivers events weeks late and repeats them at any distance, and the results must still be
-exact. So no job uses a watermark: nothing is ever too late. Their state lives in RocksDB or in
-tables, on disk, and not on the executors' heaps.
+exact. So no job uses a watermark, and none keeps anything in Spark's state store, where it could
+never expire. What a job knows is in its tables, and a batch reads back only the keys that it
+touches. Memory, saved progress and the time to restart therefore do not grow with the events seen.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 from functools import partial
-from threading import Lock
 from typing import Any, ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from funnelscope.paths import SharedPath
@@ -22,39 +21,20 @@ from funnelscope.sources.schemas import TABLE_SCHEMAS
 from funnelscope.sources.store import Dataset
 from funnelscope.sources.upserts import KeyedTable, UpsertTables
 from funnelscope.sources.warehouse import Warehouse
-
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
-_STARTING = Lock()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the user has not chosen. A stream copies them as it starts."""
-    with _STARTING:
-        unset = [name for name in settings if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, settings[name])
-        try:
-            yield
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
+from funnelscope.streaming.ledger import EventLedger
 
 
 class StreamJob(ABC):
-    """A job that reads one input table as a stream and keeps its output in ``folder``.
+    """A job that reads one input table as a stream and keeps its ``tables`` in ``folder``.
 
     The catalog, roster and cards that it needs come from ``warehouse``, as they are at the start.
+    A batch's writes are committed together with its id, so a batch that is run again after a
+    failure changes nothing.
     """
 
     # The input table whose schema the feed has.
     source: ClassVar[str] = "crm_events"
+    tables: ClassVar[Mapping[str, KeyedTable]]
 
     def __init__(self, warehouse: Warehouse, folder: str) -> None:
         self.warehouse = warehouse
@@ -80,47 +60,43 @@ class StreamJob(ABC):
         Args:
             trigger: As for ``DataStreamWriter.trigger``, such as ``availableNow=True``.
         """
-        writer = self._writer(feed).option("checkpointLocation", (self.folder / "progress").uri)
-        with _defaults(self.spark, _STATE_ON_DISK):
-            return (writer.trigger(**trigger) if trigger else writer).start()
+        writer = self._changes(feed).writeStream
+        writer = writer.foreachBatch(partial(self.store_batch, self.stored()))
+        writer = writer.option("checkpointLocation", (self.folder / "progress").uri)
+        return (writer.trigger(**trigger) if trigger else writer).start()
+
+    def stored(self) -> UpsertTables:
+        return UpsertTables(Dataset(self.spark, (self.folder / "tables").uri), self.tables)
+
+    def store_batch(self, stored: UpsertTables, changes: DataFrame, batch_id: int) -> None:
+        if batch_id > stored.facts.get("batch_id", -1):
+            facts = self._apply(changes, stored) or {}
+            stored.commit(batch_id=batch_id, **facts)
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The output as of the last finished batch."""
 
     @abstractmethod
-    def _writer(self, feed: DataFrame) -> DataStreamWriter:
-        """The streaming plan and its sink."""
-
-
-class UpsertJob(StreamJob):
-    """A job that updates keyed tables after each batch.
-
-    A batch's writes are committed together with its id, so a batch that is run again after a
-    failure changes nothing.
-    """
+    def _changes(self, feed: DataFrame) -> DataFrame:
+        """The streaming plan, which decodes and narrows the feed row by row."""
 
-    tables: ClassVar[Mapping[str, KeyedTable]]
+    @abstractmethod
+    def _apply(self, changes: DataFrame, stored: UpsertTables) -> Mapping[str, Any] | None:
+        """Write one batch's effects, and return any facts to commit with them.
 
-    def stored(self) -> UpsertTables:
-        return UpsertTables(Dataset(self.spark, (self.folder / "tables").uri), self.tables)
+        ``changes`` should be computed only once.
+        """
 
-    def store_batch(self, stored: UpsertTables, changes: DataFrame, batch_id: int) -> None:
-        if batch_id <= stored.facts.get("batch_id", -1):
-            # The batch must still run, or the stream's own state would miss it.
-            changes.write.format("noop").mode("append").save()
-            return
-        self._apply(changes, stored)
-        stored.commit(batch_id=batch_id)
 
-    def _writer(self, feed: DataFrame) -> DataStreamWriter:
-        writer = self._changes(feed).writeStream.outputMode("update")
-        return writer.foreachBatch(partial(self.store_batch, self.stored()))
+class CountingJob(StreamJob):
+    """A job that a repeated event would mislead. Its ``tables`` include a ledger of its events."""
 
-    @abstractmethod
-    def _changes(self, feed: DataFrame) -> DataFrame:
-        """The streaming plan: the rows that each batch adds or updates."""
+    def _apply(self, changes: DataFrame, stored: UpsertTables) -> Mapping[str, Any]:
+        ledger = EventLedger(stored)
+        self._count(ledger.admit(changes), stored)
+        return ledger.facts
 
     @abstractmethod
-    def _apply(self, changes: DataFrame, stored: UpsertTables) -> None:
-        """Write one batch's effects. ``changes`` should be computed only once."""
+    def _count(self, events: DataFrame, stored: UpsertTables) -> None:
+        """Write the effects of stored events that no earlier batch had."""

@@ -18,51 +18,57 @@ from funnelscope.operators.events import (
     is_placed,
     of_type,
     type_events,
-    without_repeats,
 )
 from funnelscope.operators.skew import rows_among
+from funnelscope.session import cached
 from funnelscope.settings import OPEN_CATEGORIES
 from funnelscope.sources.upserts import KeyedTable, UpsertTables, may_be_among
-from funnelscope.streaming.jobs import UpsertJob
+from funnelscope.streaming.jobs import CountingJob, StreamJob
+from funnelscope.streaming.ledger import ledger_table
 
 
-class WorkSessions(UpsertJob):
+class WorkSessions(CountingJob):
     """Groups each lead's events of any type into sessions that a long pause separates.
 
-    A slot is as long as that pause, so its events always belong to one session.
+    A slot is as long as that pause, so its new events always belong to one session. They are united
+    with the stored sessions that they lie in or near, without reading any earlier event.
     """
 
     pause_seconds = 1_800
 
-    _ACTIVITY = "start_ts timestamp_ntz, end_ts timestamp_ntz, event_count long, changes long"
     tables = {
-        "slots": KeyedTable(f"lead_id long, slot timestamp_ntz, {_ACTIVITY}", ("lead_id", "slot")),
-        "sessions": KeyedTable(f"lead_id long, {_ACTIVITY}", ("lead_id",)),
+        **ledger_table("lead_id long, is_change boolean"),
+        "sessions": KeyedTable(
+            """
+            lead_id long, start_ts timestamp_ntz, end_ts timestamp_ntz,
+            event_count long, changes long""",
+            ("lead_id",),
+        ),
     }
 
     def result(self) -> DataFrame:
         return self.stored().read("sessions")
 
     def _changes(self, feed: DataFrame) -> DataFrame:
+        is_change = (F.col("event_type") == STATUS_CHANGED).alias("is_change")
         events = type_events(feed).where(is_placed())
-        return (
-            without_repeats(events.select("event_id", "lead_id", "event_type", "event_ts"))
-            .groupBy("lead_id", slot_start("event_ts", self.pause_seconds).alias("slot"))
-            .agg(
-                F.min("event_ts").alias("start_ts"),
-                F.max("event_ts").alias("end_ts"),
-                F.count("*").alias("event_count"),
-                F.count_if(F.col("event_type") == STATUS_CHANGED).alias("changes"),
-            )
+        return events.select("event_id", "lead_id", "event_ts", is_change)
+
+    def _count(self, events: DataFrame, stored: UpsertTables) -> None:
+        leads = events.select("lead_id").distinct()
+        slot = slot_start("event_ts", self.pause_seconds).alias("slot")
+        bursts = events.groupBy("lead_id", slot).agg(
+            F.min("event_ts").alias("start_ts"),
+            F.max("event_ts").alias("end_ts"),
+            F.count("*").alias("event_count"),
+            F.count_if("is_change").alias("changes"),
         )
-
-    def _apply(self, changes: DataFrame, stored: UpsertTables) -> None:
-        leads = stored.upsert("slots", changes).select("lead_id").distinct()
-        in_order = Window.partitionBy("lead_id").orderBy("slot")
-        pause = seconds_between(F.lag("end_ts").over(in_order), "start_ts")
+        in_order = Window.partitionBy("lead_id").orderBy("start_ts")
+        busy_until = F.max("end_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         sessions = (
-            stored.read("slots", among=leads)
-            .withColumn("after_pause", pause > self.pause_seconds)
+            stored.read("sessions", among=leads)
+            .unionByName(bursts.drop("slot"))
+            .withColumn("after_pause", seconds_between(busy_until, "start_ts") > self.pause_seconds)
             .withColumn("session", F.count_if("after_pause").over(in_order))
             .groupBy("lead_id", "session")
             .agg(
@@ -75,7 +81,7 @@ class WorkSessions(UpsertJob):
         stored.upsert("sessions", sessions.drop("session"), replacing=leads)
 
 
-class IdleAlerts(UpsertJob):
+class IdleAlerts(StreamJob):
     """Raises an alert when an open deal sits in one stage for too long.
 
     A slot is as long as that limit, so only its last change can go unanswered. A deal that has not
@@ -89,7 +95,7 @@ class IdleAlerts(UpsertJob):
         "slots": KeyedTable(
             """
             lead_id long, slot timestamp_ntz, first_ts timestamp_ntz,
-            event_ts timestamp_ntz, event_id string, category string""",
+            event_ts timestamp_ntz, feed_no long, event_id string, category string""",
             ("lead_id", "slot"),
         ),
         "alerts": KeyedTable(
@@ -107,20 +113,29 @@ class IdleAlerts(UpsertJob):
         return stored.read("alerts").where(F.col("alert_ts") < F.coalesce("resolved_ts", now))
 
     def _changes(self, feed: DataFrame) -> DataFrame:
-        slots = (
-            of_type(type_events(feed), STATUS_CHANGED)
-            .groupBy("lead_id", slot_start("event_ts", self.idle_seconds).alias("slot"))
-            .agg(
-                F.min("event_ts").alias("first_ts"),
-                F.max(F.struct(*FEED_ORDER, "to_funnel_id", "to_status_id")).alias("last"),
-            )
+        category = self.warehouse.catalog.stage_category("to_funnel_id", "to_status_id")
+        return of_type(type_events(feed), STATUS_CHANGED).select(
+            "lead_id",
+            slot_start("event_ts", self.idle_seconds).alias("slot"),
+            F.col("event_ts").alias("first_ts"),
+            *FEED_ORDER,
+            category.alias("category"),
+        )
+
+    @staticmethod
+    def _per_slot(rows: DataFrame) -> DataFrame:
+        """The first time and the last change of each slot, which no repeat can alter."""
+        ends = rows.groupBy("lead_id", "slot").agg(
+            F.min("first_ts").alias("first_ts"),
+            F.max(F.struct(*FEED_ORDER, "category")).alias("last"),
         )
-        category = self.warehouse.catalog.stage_category("last.to_funnel_id", "last.to_status_id")
-        kept = ("lead_id", "slot", "first_ts", "last.event_ts", "last.event_id")
-        return slots.select(*kept, category.alias("category"))
+        return ends.select("lead_id", "slot", "first_ts", "last.*")
 
     def _apply(self, changes: DataFrame, stored: UpsertTables) -> None:
-        slots = stored.upsert("slots", changes)
+        with cached(self._per_slot(changes)) as news:
+            of_leads = stored.read("slots", among=news.select("lead_id").distinct())
+            known = of_leads.join(news, ["lead_id", "slot"], "left_semi")
+            slots = stored.upsert("slots", self._per_slot(news.unionByName(known)))
         leads = slots.select("lead_id").distinct()
         next_change = F.lead("first_ts").over(Window.partitionBy("lead_id").orderBy("slot"))
         stays = stored.read("slots", among=leads).select(
@@ -138,7 +153,7 @@ class IdleAlerts(UpsertJob):
         stored.replace("clock", times.agg(F.max("event_ts").alias("event_ts")))
 
 
-class TagResponse(UpsertJob):
+class TagResponse(StreamJob):
     """Finds the first change of stage, if any, soon after a lead is tagged for an advisor.
 
     A slot is as long as the time allowed, so the answer lies in the tagging's slot or the next.

@@ -21,10 +21,10 @@ from funnelscope.plans.model import CrmModel
 from funnelscope.session import cached, materialize
 from funnelscope.settings import WON
 from funnelscope.sources.upserts import KeyedTable, UpsertTables, may_be_among
-from funnelscope.streaming.jobs import UpsertJob
+from funnelscope.streaming.jobs import StreamJob
 
 
-class DailyFirstWins(UpsertJob):
+class DailyFirstWins(StreamJob):
     """Keeps each day's sales. A late event that reveals an earlier win moves the sale there."""
 
     tables = {
@@ -76,7 +76,7 @@ class DailyFirstWins(UpsertJob):
         stored.replace("days", days.where("sales > 0"))
 
 
-class AdvisorScoreboard(UpsertJob):
+class AdvisorScoreboard(StreamJob):
     """Keeps each advisor's effectiveness from card fetches, as leads change stage and hands."""
 
     source = "crm_leads"

@@ -47,7 +47,8 @@ def test_a_stream_applies_the_rules_of_a_file(spark, tmp_path):
     assert main(["stream", "current-stage", *options]) == 0
     job = CurrentStage(source, tmp_path / "streams" / "current-stage")
     assert by_key(job.result(), "lead_id", "category") == {1: "GANADOS"}
-    assert "RocksDB" in (job.folder / "progress" / "offsets" / "0").read_text()
+    assert (job.folder / "progress" / "offsets" / "0").exists()
+    assert not (job.folder / "progress" / "state").exists()
 
 
 def test_an_export_reads_back_and_defuses_formulas(spark, tmp_path):

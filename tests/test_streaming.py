@@ -70,7 +70,9 @@ def _deliver(job, feed_folder, rows):
     feed_folder.mkdir(exist_ok=True)
     name = f"{len(list(feed_folder.iterdir()))}.parquet"
     pq.write_table(arrow_table(job.source, rows), feed_folder / name)
-    job.follow(feed_folder, availableNow=True).awaitTermination()
+    query = job.follow(feed_folder, availableNow=True)
+    query.awaitTermination()
+    assert not query.lastProgress.stateOperators
 
 
 @pytest.fixture(scope="module")
@@ -191,6 +193,19 @@ def test_order_repeats_and_restarts_change_nothing(finished_jobs, name):
     assert_same_rows(job.result().collect(), expected)
 
 
+@pytest.mark.parametrize("name", JOBS)
+def test_saved_progress_holds_no_state(finished_jobs, name):
+    saved = (finished_jobs[name].folder / "progress").names()
+    assert "offsets" in saved and "state" not in saved
+
+
+def test_late_events_inside_a_long_session_do_not_split_it(spark, tmp_path):
+    job = WorkSessions(warehouse(spark, tmp_path), tmp_path / "job")
+    for times in (["09:00", "09:30", "10:00", "10:30", "11:00"], ["09:00", "10:10", "11:30"]):
+        _deliver(job, tmp_path / "feed", [event("chat", 1, f"09-01 {time}") for time in times])
+    assert by_key(job.result()) == {1: (at("09-01 09:00"), at("09-01 11:30"), 8, 0)}
+
+
 def test_events_without_lead_or_time_are_quarantined_once(finished_jobs):
     quarantined = finished_jobs["stream_event_landing"].quarantined()
     assert by_key(quarantined, "lead_id", "event_ts") == {None: at("09-02"), 1: None}
