@@ -114,10 +114,11 @@ class KeySet:
 
     Args:
         wanted: A stored table, all of whose columns are the key.
+        size: Its number of rows, if they were counted when it was written.
     """
 
-    def __init__(self, wanted: DataFrame) -> None:
-        self._wanted, size = wanted, wanted.count()
+    def __init__(self, wanted: DataFrame, size: int | None = None) -> None:
+        self._wanted, size = wanted, wanted.count() if size is None else size
         self._is_small = size <= max_broadcast_keys(wanted.sparkSession)
         self._bloom = None if self._is_small else BloomFilter.of(wanted, size)
 

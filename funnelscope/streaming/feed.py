@@ -93,7 +93,7 @@ class HourlyStageEntries(CountingJob):
     """Counts the entries into each stage per hour. A late event counts in its own hour."""
 
     tables = {
-        **ledger_table("stage_label string"),
+        **ledger_table("first_second long, hour_start timestamp_ntz, stage_label string"),
         "entries": KeyedTable(
             "first_second long, hour_start timestamp_ntz, stage_label string, entries long",
             ("first_second", "stage_label"),
@@ -106,22 +106,21 @@ class HourlyStageEntries(CountingJob):
     def _changes(self, feed: DataFrame) -> DataFrame:
         catalog = self.warehouse.catalog
         label = stage_label(catalog.funnel("to_funnel_id"), catalog.stage(*_PLACE))
-        return of_type(type_events(feed), STATUS_CHANGED).select(
-            "event_id", "event_ts", or_else(label, NO_STAGE).alias("stage_label")
-        )
-
-    def _count(self, events: DataFrame, stored: UpsertTables) -> None:
         hour = slot_start("event_ts", 3_600)
-        news = events.select(
+        return of_type(type_events(feed), STATUS_CHANGED).select(
+            "event_id",
+            "event_ts",
             second_of(hour).alias("first_second"),
             hour.alias("hour_start"),
-            "stage_label",
-            F.lit(1).alias("entries"),
+            or_else(label, NO_STAGE).alias("stage_label"),
         )
+
+    def _count(self, events: DataFrame, stored: UpsertTables) -> None:
+        keys = ("first_second", "hour_start", "stage_label")
         counts = (
-            stored.read("entries", among=news.select("first_second").distinct())
-            .unionByName(news)
-            .groupBy("first_second", "hour_start", "stage_label")
+            stored.read("entries", among=events.select("first_second").distinct())
+            .unionByName(events.select(*keys, F.lit(1).alias("entries")))
+            .groupBy(*keys)
             .agg(F.sum("entries").alias("entries"))
         )
         stored.upsert("entries", counts)

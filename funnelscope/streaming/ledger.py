@@ -67,16 +67,16 @@ class EventLedger:
             doubtful=F.count_if(~is_surely_new),
         )
         new = materialize(distinct, "batch")
-        if measured.get["doubtful"]:
+        if n_doubtful := measured.get["doubtful"]:
             doubtful = new.where(~is_surely_new)
-            only_late = doubtful.join(self._ids_near(doubtful), "event_id", "left_anti")
+            only_late = doubtful.join(self._ids_near(doubtful, n_doubtful), "event_id", "left_anti")
             new = new.where(is_surely_new).unionByName(only_late)
         admitted = self._stored.upsert(LEDGER, new)
         self.facts = {_NEWEST: measured.get["newest"]}
         return admitted.drop("event_second")
 
-    def _ids_near(self, events: DataFrame) -> DataFrame:
-        """The stored ids of these events, and perhaps a few others."""
+    def _ids_near(self, events: DataFrame, size: int) -> DataFrame:
+        """The stored ids of these ``size`` events, and perhaps a few others."""
         at_their_times = F.isnull("event_second") | may_be_among(events.select("event_second"))
         nearby = self._stored.read(LEDGER).where(at_their_times).select("event_id")
-        return KeySet(events.select("event_id")).screen(nearby)
+        return KeySet(events.select("event_id"), size).screen(nearby)
