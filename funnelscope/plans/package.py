@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,22 +51,17 @@ class PackageWriter:
 
     Attributes:
         portfolio: The stored advisor-lead pairs with their state and route.
+        size: Their number. If they fit a task, nothing is sampled for oversized advisors.
         within: Columns that separate independent reports.
         tie_breakers: Columns that order the rows of a lead that an advisor has more than once.
-        known_size: The portfolio's rows, if they were counted when it was stored.
     """
 
     draft: Version
     portfolio: DataFrame
+    size: int
     rules: BusinessRules
     within: Sequence[str] = ()
     tie_breakers: Sequence[str] = ()
-    known_size: int | None = None
-
-    @cached_property
-    def size(self) -> int:
-        """The portfolio's rows. If they fit a task, nothing is sampled for oversized advisors."""
-        return self.portfolio.count() if self.known_size is None else self.known_size
 
     def timeline_of(self, steps: DataFrame, as_of: datetime) -> DataFrame:
         """The advisors' timeline, from the stored, numbered movements of the portfolio's leads."""

@@ -177,7 +177,7 @@ def _write_package(
     portfolio = materialize(routed.select(*shown, "advisor", "parts"), "portfolio")
 
     size = totals.get["rows"]
-    writer = package.PackageWriter(draft, portfolio.drop("parts"), rules, known_size=size)
+    writer = package.PackageWriter(draft, portfolio.drop("parts"), size, rules)
     owners = portfolio.select("lead_id", "parts", "advisor", "category")
     in_place = len(warehouse.roster.advisors) <= _MAX_ADVISORS_IN_PLACE
 

@@ -18,7 +18,7 @@ from funnelscope.operators.selection import select_per_advisor
 from funnelscope.operators.skew import even_join, rows_among
 from funnelscope.operators.state import STATE_COLUMNS, summarise_history, with_state
 from funnelscope.plans import package
-from funnelscope.session import materialize, run_together, scratch_scope
+from funnelscope.session import materialize, materialize_counted, run_together, scratch_scope
 from funnelscope.settings import DEFAULT_RULES, BusinessRules, local_now
 from funnelscope.sources import saved
 from funnelscope.sources.audit_files import AuditFiles
@@ -69,11 +69,11 @@ def consolidate_packages(
     if folders is not None:
         saved_sheets = saved_sheets.where(F.col("folder").isin(list(folders)))
     draft = target.draft()
-    states = materialize(read_states(saved_sheets, draft, rules), "states")
+    states, size = materialize_counted(read_states(saved_sheets, draft, rules), "states")
 
     in_path = F.regexp_extract("folder", r"\d{4}-\d\d-\d\d", 0).try_cast("date")
     report_day = F.lit(day) if day else F.coalesce(in_path, F.lit(local_now().date()))
-    writer = package.PackageWriter(draft, states, rules, ["folder"], _SAVED_ROW)
+    writer = package.PackageWriter(draft, states, size, rules, ["folder"], _SAVED_ROW)
     run_together(
         target.spark,
         lambda: writer.write_general_tables(report_day, description),
@@ -120,9 +120,7 @@ def report_from_histories(
     pairs = rows.select(*_LEAD_OF_FILE, advisor).distinct()
     if audit:
         pairs = keep_live_owner(pairs.join(audit.owners(), "lead_id", "left")).drop("owner")
-    portfolio, steps = _portfolio(draft, rows, materialize(pairs, "pairs"), as_of, rules)
-
-    writer = package.PackageWriter(draft, portfolio, rules, ["file_id"])
+    writer, steps = _writer(draft, rows, materialize(pairs, "pairs"), as_of, rules)
     stored = writer.write_advisor_tables(writer.timeline_of(steps, as_of))
     draft.publish(package.ADVISOR_STATE, as_of=as_of)
     return stored
@@ -167,16 +165,15 @@ def rebuild_packages(
     )
     candidates = materialize(candidates, "pairs")
     pairs = candidates.where(~F.col("is_ceded")).drop("is_ceded")
-    portfolio, steps = _portfolio(draft, rows, pairs, as_of, rules)
+    writer, steps = _writer(draft, rows, pairs, as_of, rules)
 
     is_kept = F.isnull("is_ceded")
-    both = portfolio.unionByName(candidates.where("is_ceded"), allowMissingColumns=True)
+    both = writer.portfolio.unionByName(candidates.where("is_ceded"), allowMissingColumns=True)
     summary = both.groupBy("file_id", "advisor").agg(
         F.count("is_ceded").alias("ceded"),
         sum_if(is_kept, F.col("movements")).alias("movements"),
         *tallies(is_kept.cast("int")),
     )
-    writer = package.PackageWriter(draft, portfolio, rules, ["file_id"])
     run_together(
         target.spark,
         lambda: writer.write_advisor_tables(writer.timeline_of(steps, as_of)),
@@ -186,10 +183,10 @@ def rebuild_packages(
     return draft.publish(package.DETAIL, as_of=as_of, statement=statement)
 
 
-def _portfolio(
+def _writer(
     draft: Version, rows: DataFrame, pairs: DataFrame, as_of: datetime, rules: BusinessRules
-) -> tuple[DataFrame, DataFrame]:
-    """The stored ``pairs`` with their state and route, and the numbered steps of their leads."""
+) -> tuple[package.PackageWriter, DataFrame]:
+    """A writer of the ``pairs`` with their state and route, and their leads' numbered steps."""
     rows = materialize(rows_among(rows, pairs.select(*_LEAD_OF_FILE), ["row_no"]), "reported")
     dated = rows.dropna(subset="event_ts").select(
         *_LEAD_OF_FILE, "row_no", "event_ts", "funnel", "stage", "prev_stage"
@@ -199,4 +196,5 @@ def _portfolio(
     summary = summarise_history(rows, rules, keys=_LEAD_OF_FILE, row_order="row_no")
     state = with_state(summary, as_of, rules).select("file_id", *STATE_COLUMNS)
     routed = state.join(package.write_routes(draft, steps, rules, ["file_id"]), _LEAD_OF_FILE)
-    return materialize(routed.join(pairs, _LEAD_OF_FILE), "portfolio"), steps
+    portfolio, size = materialize_counted(routed.join(pairs, _LEAD_OF_FILE), "portfolio")
+    return package.PackageWriter(draft, portfolio, size, rules, ["file_id"]), steps

@@ -12,6 +12,7 @@ from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from funnelscope.paths import ScratchFolder, SharedPath
 from funnelscope.settings import SettingsError
@@ -104,6 +105,12 @@ def observed(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, Observa
     return rows.observe(observation, *named), observation
 
 
+def materialize_counted(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:
+    """:func:`materialize`, and the number of rows, which the write itself counts."""
+    rows, written = observed(rows, count=F.count("*"))
+    return materialize(rows, purpose), written.get["count"]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` computed for a short block. What an executor loses is computed again."""

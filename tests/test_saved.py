@@ -3,6 +3,8 @@
 import json
 from decimal import Decimal
 
+import pytest
+
 from funnelscope.operators.roster import Roster
 from funnelscope.operators.selection import TAGGED_LEADS
 from funnelscope.plans import package, saved
@@ -22,6 +24,19 @@ def _saved(file_id, file_name, name, *rows, folder=FOLDER):
     return sheet(file_id, "", *rows, folder=folder, file_name=file_name, sheet=name)
 
 
+@pytest.fixture(autouse=True)
+def portfolios_are_counted_by_their_write(spark, monkeypatch):
+    """Fails any job that counts its stored portfolio in a pass of its own."""
+    frame = type(spark.range(0))
+    count = frame.count
+
+    def watched(rows):
+        assert not {"advisor", "category"} <= set(rows.columns)
+        return count(rows)
+
+    monkeypatch.setattr(frame, "count", watched)
+
+
 def test_packages_are_consolidated_from_their_own_files(spark, tmp_path):
     olga, rene, lock = (
         f"{prefix}todos_reporte_individual_{slug}.xlsx"
