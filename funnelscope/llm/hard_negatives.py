@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from math import ceil
+from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +33,14 @@ _MIN_BLOCK_ROWS = 256
 # Below this squared length, no inner product or partial sum of two vectors overflows 64 bits.
 _MAX_SQUARED_LENGTH = 2.0**62
 
+# Single precision holds all integers up to this, so sums that stay below it are exact.
+_EXACT_IN_SINGLE = 2**24
+
 _FIRST_DEPTH = 8
+
+# Rows are scored this many at a time, so that they are still in the processor's cache.
+_SCORED_AT_ONCE = 1_024
+
 _LOWEST, _HIGHEST = -(2**63), 2**63 - 1
 _HITS = ("anchor_id", "window_id", "window_score", "vec_id", "score")
 
@@ -72,7 +79,8 @@ class SortedLists:
     """
 
     def __init__(self, vectors: np.ndarray) -> None:
-        self._vectors = vectors
+        self._vectors, self._singles = vectors, vectors.astype(np.float32)
+        self._longest = np.linalg.norm(vectors, axis=1).max()
         ascending = np.argsort(np.ascontiguousarray(vectors.T), axis=1).astype(np.int32)
         self._lists = np.stack([ascending[:, ::-1], ascending])
         self.scored = 0
@@ -86,21 +94,21 @@ class SortedLists:
         round. No unread row scores above the threshold: the anchor's product with the values last
         read. A window is settled once that falls below its lower bound or its k-th score. It must
         fall strictly below, because an unread row with the same score may come earlier, and ties go
-        to the earlier row.
+        to the earlier row. Once a round would read more entries than there are unseen rows, it goes
+        to the ends of the lists, which is to take just those rows.
         """
         dimensions = np.flatnonzero(anchor) if anchor.any() else np.zeros(1, np.intp)
         weights, ends = anchor[dimensions].tolist(), (anchor[dimensions] < 0).astype(np.intp)
         found = [(np.zeros(0, np.intp), np.zeros(0, np.int64))] * len(windows)
         floors = {at: low for at, (low, high) in enumerate(windows) if low <= high}
         unseen, depth = allowed.copy(), 0
-        while floors and unseen.any():
+        while floors and (n_unseen := np.count_nonzero(unseen)):
             read = self._lists[ends, dimensions, depth : max(_FIRST_DEPTH, 2 * depth)]
             depth += read.shape[1]
-            is_new = unseen.copy()
-            unseen[read.ravel()] = False
-            rows = np.flatnonzero(is_new ^ unseen)
-            scores = self._vectors.take(rows, axis=0) @ anchor
-            self.scored += len(rows)
+            was_unseen = unseen.copy()
+            unseen[read.ravel() if read.size < n_unseen else slice(None)] = False
+            rows = np.flatnonzero(was_unseen ^ unseen)
+            scores = self._scores(rows, anchor)
 
             last_read = self._vectors[read[:, -1], dimensions].tolist()
             threshold = sum(weight * value for weight, value in zip(weights, last_read))
@@ -113,6 +121,17 @@ class SortedLists:
                     del floors[at]
         return found
 
+    def _scores(self, rows: np.ndarray, anchor: np.ndarray) -> np.ndarray:
+        """Random access. No partial sum passes the product of the two vectors' lengths."""
+        is_small = self._longest * sqrt(anchor @ anchor) < _EXACT_IN_SINGLE
+        vectors = self._singles if is_small else self._vectors
+        weights, scores = anchor.astype(vectors.dtype), np.empty(len(rows), np.int64)
+        for first in range(0, len(rows), _SCORED_AT_ONCE):
+            part = slice(first, first + _SCORED_AT_ONCE)
+            scores[part] = vectors.take(rows[part], axis=0) @ weights
+        self.scored += len(rows)
+        return scores
+
 
 def _merged(
     best: tuple[np.ndarray, np.ndarray], rows: np.ndarray, scores: np.ndarray, k: int

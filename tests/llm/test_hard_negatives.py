@@ -53,6 +53,14 @@ def test_the_threshold_search_equals_scoring_every_row(seed, n_rows, width, k):
         assert row_scores.tolist() == scores[rows].tolist()
 
 
+@pytest.mark.parametrize("size", [500, 511, 513, 3_000, 10**8])
+def test_scores_are_exact_on_both_sides_of_single_precision(size):
+    vectors = size - np.random.default_rng(size).integers(0, 2, (3_000, 64))
+    everything = [(0, 2**62)]
+    ((_, scores),) = SortedLists(vectors).best(vectors[0], np.ones(3_000, bool), everything, 3_000)
+    assert scores.tolist() == sorted(vectors @ vectors[0], reverse=True)
+
+
 def test_the_search_stops_early_where_dimensions_agree():
     dice = np.random.default_rng(1)
     direction = np.array([5, -4, 3, 0, -2, 6, 1, -7])
