@@ -107,6 +107,20 @@ def test_small_updates_are_merged_without_rewriting_a_large_table(spark, dataset
     assert rows.count() == 4_999
 
 
+def test_a_large_update_is_not_rewritten_with_every_merge(spark, dataset, monkeypatch):
+    monkeypatch.setattr(upserts, "MAX_LAYERS", 3)
+    tables = UpsertTables(dataset, TABLES)
+    tables.upsert("rows", spark.range(20_000).selectExpr("id key", "md5(string(id)) value"))
+    update = tables.upsert("rows", spark.range(3_000).selectExpr("id key", "sha(string(id)) value"))
+    tables.upsert("rows", update.limit(0), replacing=spark.sql("SELECT 1L AS key"))
+    for value in ("old", "new"):
+        tables.upsert("rows", spark.sql(f"SELECT 0 AS key, '{value}' AS value"))
+    rows = tables.read("rows")
+    assert set(update.inputFiles()) < set(rows.inputFiles())
+    assert_same_rows(rows.where("key < 2").collect(), [(0, "new")])
+    assert rows.count() == 19_999
+
+
 @pytest.mark.parametrize("keys", [[200_000], [7, *range(399_000, 400_000)]])
 def test_reading_some_keys_skips_most_of_a_large_table(spark, tmp_path, keys):
     session = spark.newSession()
