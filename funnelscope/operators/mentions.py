@@ -23,7 +23,7 @@ _KEY_BYTES = 50
 
 def named_advisors(rows: DataFrame, tags: str, roster: Roster) -> DataFrame:
     """Each row, without its list of ``tags``, at least once per ``advisor`` whom that names."""
-    if _is_direct(rows, roster):
+    if _is_direct(roster):
         return rows.withColumn("advisor", F.explode(roster.named_by(tags))).drop(tags)
     uses = rows.withColumn("tag", F.explode(F.array_distinct(tags))).drop(tags)
     return _look_up(uses, "tag", roster.named_by(F.array("tag"))).drop("tag")
@@ -31,7 +31,7 @@ def named_advisors(rows: DataFrame, tags: str, roster: Roster) -> DataFrame:
 
 def with_named_advisors(cards: DataFrame, roster: Roster) -> DataFrame:
     """Add ``advisors``, those whom each card's tags name, in roster order."""
-    if _is_direct(cards, roster):
+    if _is_direct(roster):
         return cards.withColumn("advisors", roster.named_by("tags"))
     uses = cards.select("lead_id", F.explode(F.array_distinct("tags")).alias("tag"))
     placed = F.transform(
@@ -46,13 +46,22 @@ def with_named_advisors(cards: DataFrame, roster: Roster) -> DataFrame:
 
 def spelled_advisors(leads: DataFrame, roster: Roster) -> DataFrame:
     """One row per lead and ``advisor`` whose name is spelled out in its ``tags_text``."""
-    if _is_direct(leads, roster):
-        return leads.withColumn("advisor", F.explode(roster.spelled_in("tags_text")))
-    return _look_up(leads, "tags_text", roster.spelled_in("tags_text"))
+    return _by_text(leads, roster, roster.spelled_in("tags_text"))
 
 
-def _is_direct(rows: DataFrame, roster: Roster) -> bool:
-    return len(roster.advisors) <= MAX_DIRECT_NAMES or rows.isStreaming
+def found_advisors(leads: DataFrame, roster: Roster) -> DataFrame:
+    """Like :func:`spelled_advisors`, but ignoring case and accents."""
+    return _by_text(leads, roster, roster.found_in("tags_text"))
+
+
+def _by_text(leads: DataFrame, roster: Roster, matches: Column) -> DataFrame:
+    if _is_direct(roster):
+        return leads.withColumn("advisor", F.explode(matches))
+    return _look_up(leads, "tags_text", matches)
+
+
+def _is_direct(roster: Roster) -> bool:
+    return len(roster.advisors) <= MAX_DIRECT_NAMES
 
 
 def _look_up(rows: DataFrame, text: str, matches: Column) -> DataFrame:

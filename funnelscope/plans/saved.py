@@ -12,6 +12,7 @@ from funnelscope.functions.columns import sum_if
 from funnelscope.operators import sales
 from funnelscope.operators.attribution import is_ceded, keep_live_owner
 from funnelscope.operators.effectiveness import tallies, with_rates
+from funnelscope.operators.mentions import found_advisors
 from funnelscope.operators.ordered import numbered
 from funnelscope.operators.roster import Roster
 from funnelscope.operators.selection import select_per_advisor
@@ -116,8 +117,8 @@ def report_from_histories(
     """
     draft = target.draft()
     rows = materialize(read_histories(saved_sheets, draft).dropna(subset="lead_id"), "histories")
-    advisor = F.explode(roster.found_in("tags_text")).alias("advisor")
-    pairs = rows.select(*_LEAD_OF_FILE, advisor).distinct()
+    tagged = rows.select(*_LEAD_OF_FILE, "tags_text").distinct()
+    pairs = found_advisors(tagged, roster).drop("tags_text").distinct()
     if audit:
         pairs = keep_live_owner(pairs.join(audit.owners(), "lead_id", "left")).drop("owner")
     writer, steps = _writer(draft, rows, materialize(pairs, "pairs"), as_of, rules)

@@ -14,13 +14,14 @@ from funnelscope.functions.times import SECONDS_PER_DAY, plus_seconds, seconds_b
 from funnelscope.operators.events import (
     FEED_ORDER,
     STATUS_CHANGED,
+    TAG_ADDED,
     advisor_taggings,
     is_placed,
     of_type,
     type_events,
 )
 from funnelscope.operators.skew import rows_among
-from funnelscope.session import cached
+from funnelscope.session import cached, materialize, scratch_scope
 from funnelscope.settings import OPEN_CATEGORIES
 from funnelscope.sources.upserts import KeyedTable, UpsertTables, may_be_among
 from funnelscope.streaming.jobs import CountingJob, StreamJob
@@ -179,11 +180,14 @@ class TagResponse(StreamJob):
         return self.stored().read("responses")
 
     def _changes(self, feed: DataFrame) -> DataFrame:
-        events = type_events(feed)
+        events = of_type(type_events(feed), TAG_ADDED, STATUS_CHANGED)
+        return events.select("event_id", "lead_id", "event_type", "event_ts", "added_tags")
+
+    def _signals(self, events: DataFrame) -> DataFrame:
         taggings = advisor_taggings(events, self.warehouse.roster)
         moves = of_type(events, STATUS_CHANGED).select("lead_id", "event_ts")
         signals = taggings.withColumnRenamed("tagged_ts", "event_ts")
-        return signals.unionByName(moves, allowMissingColumns=True)
+        return signals.unionByName(moves, allowMissingColumns=True).distinct()
 
     def _by_slot(self, signals: DataFrame) -> DataFrame:
         """File a tagging under its slot, and a change also under the slot before."""
@@ -192,9 +196,10 @@ class TagResponse(StreamJob):
         slots = F.when(F.isnull("advisor"), answered).otherwise(F.array(slot))
         return signals.withColumn("slot", F.explode(slots))
 
+    @scratch_scope()
     def _apply(self, changes: DataFrame, stored: UpsertTables) -> None:
         keys = ["lead_id", "slot"]
-        arrived = stored.upsert("signals", changes.distinct())
+        arrived = stored.upsert("signals", self._signals(materialize(changes, "batch")))
         touched = self._by_slot(arrived).select(*keys).distinct()
         nearby = stored.read("signals").where(may_be_among(arrived.select("lead_id")))
         signals = rows_among(self._by_slot(nearby), touched, ["event_ts"])

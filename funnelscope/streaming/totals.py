@@ -17,8 +17,9 @@ from funnelscope.functions.times import day_of
 from funnelscope.operators.cards import decode_cards, latest_fetch
 from funnelscope.operators.effectiveness import tallies, with_rates
 from funnelscope.operators.events import LEAD_ADDED, STATUS_CHANGED, of_type, type_events
+from funnelscope.operators.mentions import with_named_advisors
 from funnelscope.plans.model import CrmModel
-from funnelscope.session import cached, materialize
+from funnelscope.session import cached, materialize, scratch_scope
 from funnelscope.settings import WON
 from funnelscope.sources.upserts import KeyedTable, UpsertTables, may_be_among
 from funnelscope.streaming.jobs import StreamJob
@@ -103,16 +104,18 @@ class AdvisorScoreboard(StreamJob):
         return decode_cards(feed, rules).select(
             "lead_id",
             "fetched_at",
-            self.warehouse.roster.named_by("tags").alias("advisors"),
+            "tags",
             lead_category(of_stage, "loss_reason", rules).alias("category"),
         )
 
+    @scratch_scope()
     def _apply(self, changes: DataFrame, stored: UpsertTables) -> None:
         with cached(latest_fetch(changes)) as cards:
             counted = stored.read("leads", among=cards.select("lead_id")).select(
                 "lead_id", F.struct("fetched_at", "advisors", "category").alias("withdrawn")
             )
-            newer = cards.join(counted, "lead_id", "left").where(
+            named = with_named_advisors(cards, self.warehouse.roster).drop("tags")
+            newer = named.join(counted, "lead_id", "left").where(
                 "withdrawn IS NULL OR fetched_at > withdrawn.fetched_at"
             )
             changed = stored.upsert("leads", newer)

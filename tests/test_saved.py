@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 
+from funnelscope.operators import mentions
 from funnelscope.operators.roster import Roster
 from funnelscope.operators.selection import TAGGED_LEADS
 from funnelscope.plans import package, saved
@@ -70,7 +71,9 @@ def test_packages_are_consolidated_from_their_own_files(spark, tmp_path):
     assert by_key(version.read("warnings/shared_leads"), "lead_id", "advisors") == {1: 2}
 
 
-def test_advisors_get_reports_from_saved_histories(spark, tmp_path):
+@pytest.mark.parametrize("direct_names", [0, 64])
+def test_advisors_get_reports_from_saved_histories(spark, tmp_path, monkeypatch, direct_names):
+    monkeypatch.setattr(mentions, "MAX_DIRECT_NAMES", direct_names)
     rows = [
         *_saved(
             1,

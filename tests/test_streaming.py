@@ -7,7 +7,9 @@ from functools import partial
 import pyarrow.parquet as pq
 import pytest
 
-from funnelscope.session import run_together
+from funnelscope.operators import mentions
+from funnelscope.paths import SharedPath
+from funnelscope.session import run_together, shared_folder
 from funnelscope.streaming.feed import CurrentStage, EventLanding, HourlyStageEntries
 from funnelscope.streaming.timing import IdleAlerts, TagResponse, WorkSessions
 from funnelscope.streaming.totals import AdvisorScoreboard, DailyFirstWins
@@ -199,6 +201,22 @@ def test_saved_progress_holds_no_state(finished_jobs, name):
     assert "offsets" in saved and "state" not in saved
 
 
+@pytest.mark.parametrize("name", ["stream_advisor_scoreboard", "stream_tag_response"])
+def test_a_large_roster_is_looked_up_in_each_batch(finished_jobs, name, tmp_path, monkeypatch):
+    look_up, lookups = mentions._look_up, []
+    monkeypatch.setattr(mentions, "MAX_DIRECT_NAMES", 1)
+    monkeypatch.setattr(mentions, "_look_up", lambda *args: lookups.append(args) or look_up(*args))
+    direct = finished_jobs[name]
+    scratch = SharedPath(direct.spark, shared_folder(direct.spark))
+    before = scratch.names()
+
+    job = JOBS[name](direct.warehouse, tmp_path)
+    job.follow(f"{direct.folder.uri}_feed", batch_bytes=1, availableNow=True).awaitTermination()
+    assert_same_rows(job.result().collect(), direct.result().collect())
+    assert len(lookups) == 3
+    assert scratch.names() == before
+
+
 def test_late_events_inside_a_long_session_do_not_split_it(spark, tmp_path):
     job = WorkSessions(warehouse(spark, tmp_path), tmp_path / "job")
     for times in (["09:00", "09:30", "10:00", "10:30", "11:00"], ["09:00", "10:10", "11:30"]):
