@@ -5,16 +5,16 @@ from __future__ import annotations
 import logging
 import re
 import uuid
-from collections.abc import Iterator
 from contextlib import ExitStack
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.logger import PySparkLogger
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from funnelscope.operators.membership import LISTED_FOR, ListTest, with_answers
 from funnelscope.operators.roster import Roster
 from funnelscope.operators.skew import HotKeys
 from funnelscope.session import cached, materialize
@@ -45,8 +45,10 @@ SAVED_NAMES = {
 # How many advisors' runs of a statement go into one plan, where it cannot run for all at once.
 _RUNS_PER_PLAN = 32
 
-# The column that tells for which advisor a narrowed row was listed.
-_LISTED_FOR = "_listed_for"
+# The columns that tell the rows of a very busy lead apart.
+_SPREAD_BY = ("event_ts", "stage")
+
+_ROSTER = "(SELECT col AS _advisor, concat('%', col, '%') AS _pattern FROM explode(:names)) roster"
 
 # Quoted text (first group), a comment (second group), or the parameter.
 _TOKEN = re.compile(
@@ -58,14 +60,24 @@ _TOKEN = re.compile(
 _CLAUSES = "GROUP|HAVING|WINDOW|ORDER|SORT|CLUSTER|DISTRIBUTE|LIMIT|OFFSET"
 _SET_OPERATORS = "UNION|INTERSECT|EXCEPT|MINUS"
 _FILTERED_TABLE = re.compile(
-    r"(?is)\bFROM\s+(?P<table>df)(?P<alias>(?:\s+AS)?\s+\w+)?\s+(?P<condition>WHERE\b.*?)"
+    r"(?is)\bFROM\s+(?P<table>df)(?:(?:\s+AS)?\s+(?P<alias>\w+))?\s+(?P<condition>WHERE\b.*?)"
     rf"(?=\s(?:{_CLAUSES}|{_SET_OPERATORS})\s|\Z)"
 )
 _IN_TEST = re.compile(
     r"(?i)\b(?:WHERE|AND)\s+(?P<test>(?:\w+\.)?(?P<column>\w+)\s+IN\s*\((?P<list> *)\))"
     r"(?=\s*(?:AND\b|\Z))"
 )
-_ALTERNATIVES = re.compile(r"(?i)\b(?:OR|CASE|SELECT)\b|\|>")
+_ANY_TEST = re.compile(
+    r"(?i)(?:\b(?:WHERE|AND|OR|NOT|WHEN)\s+|\(\s*)"
+    r"(?P<test>(?:EXISTS|(?:\w+\.)?(?P<column>\w+)\s+(?P<negation>NOT\s+)?IN)\s*\((?P<list> +)\))"
+)
+_ALTERNATIVES = re.compile(r"(?i)\b(?:OR|CASE)\b")
+_EQUALS = r"(?:(?<![<>!])=|<=>|IS\s+NOT\s+DISTINCT\s+FROM)"
+_FURTHER_STEPS = re.compile(r"(?i)\bSELECT\b|\|>")
+_DEFINITIONS = re.compile(r"(?is)\s*WITH\b(?P<names>.*?)(?=\b(?:SELECT|FROM)\b|\Z)")
+
+_PARENTHESIS = re.compile(r"\(")
+_SUBQUERY = re.compile(r"(?i)\([\s(]*(?:SELECT|WITH|FROM|TABLE|VALUES)\b")
 
 
 def select_per_advisor(history: DataFrame, roster: Roster, statement: str) -> DataFrame:
@@ -115,6 +127,7 @@ class _Statements(ExitStack):
         super().__init__()
         self._spark, self._history = history.sparkSession, history
         self._view = self._as_view(history)
+        self._hot_keys = cache(lambda key: HotKeys.sampled(history, [key]))
         self._own_names = {name.lower(): name for name in history.columns} | {
             saved.lower(): own for own, saved in SAVED_NAMES.items() if own in history.columns
         }
@@ -141,66 +154,127 @@ class _Statements(ExitStack):
     def for_all(self, roster: Roster, statement: str) -> DataFrame | None:
         """The statement as a lateral subquery of the roster; None if Spark cannot run it so.
 
-        Spark does not pass the advisor on into a subquery's own subqueries. So tests of the form
-        ``column IN (SELECT ...)`` that all rows must pass are answered first, for all advisors at
-        once, and the query around them reads the rows that passed in place of ``df``.
+        Spark does not pass the advisor on into a subquery's own subqueries. So the ``IN`` and
+        ``EXISTS`` tests of a query on ``df`` are answered first, for all advisors at once, and
+        that query reads the rows with their answers in place of ``df``.
         """
         outline = _outline(statement)
-        # After WITH, a subquery may mean something else when it is taken out.
-        queries = () if re.match(r"(?i)\s*WITH\b", outline) else _FILTERED_TABLE.finditer(outline)
-        edits = [edit for query in queries for edit in self._narrow(roster, statement, query)]
+        # A quoted name shows as underscores, and may be ``df`` too.
+        hides_history = any(name.strip("_") in ("df", "") for name in _defined_names(outline))
+        queries = () if hides_history else _FILTERED_TABLE.finditer(outline)
+        edits = [edit for query in queries for edit in self._answer(roster, statement, query)]
         for edit in sorted(edits, key=lambda edit: -edit.start):
             statement = statement[: edit.start] + edit.text + statement[edit.end :]
 
-        body = self._in_spark_sql(statement, "roster._pattern")
-        names = "SELECT col AS _advisor, concat('%', col, '%') AS _pattern FROM explode(:names)"
-        try:
-            rows = self._select(
-                f"({names}) roster JOIN LATERAL ({body})", names=F.lit(list(roster.advisors))
-            )
-        except AnalysisException:
+        if (rows := self._beside_roster(roster, statement)) is None:
             return None
         return rows.drop("advisor", "_pattern").withColumnRenamed("_advisor", "advisor")
 
-    def _narrow(self, roster: Roster, statement: str, query: re.Match) -> Iterator[_Edit]:
-        """Answer a query's ``IN`` tests on one column by a single, evenly spread join."""
-        if _ALTERNATIVES.search(query["condition"]):
-            return
-        key, lists = None, []
+    def _answer(self, roster: Roster, statement: str, query: re.Match) -> list[_Edit]:
+        """The edits by which a query reads its tests' answers instead of running subqueries."""
+        if _FURTHER_STEPS.search(query["condition"]):
+            return []
+        rows, edits = self._narrow(roster, statement, query)
+        alias, tests = _part(statement, query, "alias") or "df", []
+        for found in _ANY_TEST.finditer(_outline(statement, _SUBQUERY), *query.span("condition")):
+            is_open = all(edit.start != found.start("test") for edit in edits)
+            if is_open and (test := self._list_test(roster, statement, found, alias)):
+                outcome = f"({found['negation'] or ''}{test.sql('$1')})"
+                edits.append(_Edit(*found.span("test"), outcome))
+                tests.append(test)
+        if not edits:
+            return []
+
+        source = self._as_view(with_answers(rows, tests, self._hot_keys, _SPREAD_BY))
+        if LISTED_FOR in rows.columns:
+            source = f"(SELECT * EXCEPT ({LISTED_FOR}) FROM {source} WHERE {LISTED_FOR} = $1)"
+        if tests:
+            # The condition moves into a subquery, so that ``*`` does not show the answers.
+            source = f"(SELECT * EXCEPT ({', '.join(test.name for test in tests)}) FROM {source}"
+            end = query.start("condition") + len(query["condition"].rstrip())
+            edits.append(_Edit(end, end, f") {alias} "))
+        return [*edits, _Edit(*query.span("table"), source if query["alias"] else f"{source} df")]
+
+    def _narrow(
+        self, roster: Roster, statement: str, query: re.Match
+    ) -> tuple[DataFrame, list[_Edit]]:
+        """The rows that pass the ``IN`` tests on one column which all rows must, by one join."""
+        key, lists, edits = None, [], []
+        is_conjunction = not _ALTERNATIVES.search(query["condition"])
         for test in _IN_TEST.finditer(query.string, *query.span("condition")):
-            name, subquery = (statement[slice(*test.span(part))] for part in ("column", "list"))
-            column = self._own_names.get(name.strip('"`').lower())
-            if column and key in (None, column):
-                if (listed := self._listed(roster, subquery, column)) is not None:
+            column = self._column(_part(statement, test, "column"))
+            if is_conjunction and column and key in (None, column):
+                if (listed := self._listed(roster, _subquery(statement, test), column)) is not None:
                     key = column
                     lists.append(listed)
-                    yield _Edit(*test.span("test"), "true ")
+                    edits.append(_Edit(*test.span("test"), "true "))
         if not lists:
-            return
-
+            return self._history, []
         passing = reduce(_in_both, lists)
-        history, spread_by = self._history, ["event_ts", "stage"]
-        rows = HotKeys.sampled(history, [key]).join(history, passing, spread_by)
-        source = self._as_view(rows.select(*history.columns, *passing.drop(key).columns))
-        if _LISTED_FOR in passing.columns:
-            source = f"(SELECT * EXCEPT ({_LISTED_FOR}) FROM {source} WHERE {_LISTED_FOR} = $1)"
-        yield _Edit(*query.span("table"), source if query["alias"] else f"{source} df")
+        rows = self._hot_keys(key).join(self._history, passing, _SPREAD_BY)
+        return rows.select(*self._history.columns, *passing.drop(key).columns), edits
+
+    def _list_test(
+        self, roster: Roster, statement: str, test: re.Match, alias: str
+    ) -> ListTest | None:
+        subquery, listed = _subquery(statement, test), None
+        if not test["column"]:
+            listed = self._matched(roster, subquery, alias)
+        # In a second pair of parentheses, a subquery is a single value.
+        elif not _part(statement, test, "list").lstrip().startswith("("):
+            if column := self._column(_part(statement, test, "column")):
+                listed = self._listed(roster, subquery, column)
+        return None if listed is None else ListTest(listed, null_is_a_key=not test["column"])
 
     def _listed(self, roster: Roster, subquery: str, column: str) -> DataFrame | None:
         """The distinct values of a subquery that stands on its own; per advisor, if they vary."""
-        if any(match.lastindex is None for match in _TOKEN.finditer(subquery)):
+        if _has_parameter(subquery):
             rows = self.for_all(roster, subquery)
-            tags = [F.concat(F.lit("%"), "advisor", F.lit("%")).alias(_LISTED_FOR)]
+            tags = [F.concat(F.lit("%"), "advisor", F.lit("%")).alias(LISTED_FOR)]
         else:
-            try:
-                rows, tags = self.for_one("", subquery), []
-            except AnalysisException:
-                return None
+            rows, tags = self._alone(subquery), []
         wanted = [self._history.schema[column].dataType]
         if rows is None or [field.dataType for field in rows.schema[1:]] != wanted:
             return None
         return rows.toDF("advisor", column).select(column, *tags).distinct()
 
+    def _matched(self, roster: Roster, subquery: str, alias: str) -> DataFrame | None:
+        """Per advisor, the values of a column for which a subquery that equates it finds a row.
+
+        The subquery may use no other column of the query around it, whose table is ``alias``.
+        """
+        reference = rf"""(?<![\w.]){re.escape(alias)}\.(\w+|"[^"]*"|`[^`]*`)"""
+        columns = {self._column(name) for name in re.findall(reference, subquery, re.IGNORECASE)}
+        equality = rf"{_EQUALS}\s*{reference}|{reference}\s*{_EQUALS}"
+        if len(columns) != 1 or None in columns or not re.search(equality, subquery, re.IGNORECASE):
+            return None
+        if not _has_parameter(subquery) or self._alone(subquery) is not None:
+            return None
+        (key,) = columns
+        values = self._as_view(self._history.select(key).distinct())
+        shown = f"{alias}.`{key}`, roster._pattern AS {LISTED_FOR}"
+        rows = self._beside_roster(roster, subquery, shown, f"JOIN {values} {alias}")
+        return None if rows is None else rows.distinct()
+
+    def _alone(self, subquery: str) -> DataFrame | None:
+        try:
+            return self.for_one("", subquery)
+        except AnalysisException:
+            return None
+
+    def _beside_roster(
+        self, roster: Roster, statement: str, shown: str = "*", joined: str = ""
+    ) -> DataFrame | None:
+        body = self._in_spark_sql(statement, "roster._pattern")
+        source = f"(SELECT {shown} FROM {_ROSTER} {joined} JOIN LATERAL ({body}))"
+        try:
+            return self._select(source, names=F.lit(list(roster.advisors)))
+        except AnalysisException:
+            return None
+
+    def _column(self, name: str) -> str | None:
+        return self._own_names.get(name.strip('"`').lower())
+
     def _as_view(self, rows: DataFrame) -> str:
         saved = {name: F.col(own) for own, name in SAVED_NAMES.items() if own in rows.columns}
         view = f"history_{uuid.uuid4().hex}"
@@ -223,17 +297,43 @@ class _Statements(ExitStack):
         return _TOKEN.sub(replacement, statement) + "\n"
 
 
-def _outline(statement: str) -> str:
-    """A text as long as the statement, with quotes, comments and parentheses blanked out."""
+def _outline(statement: str, hidden: re.Pattern = _PARENTHESIS) -> str:
+    """A text as long as the statement, without quotes, comments and what ``hidden`` opens."""
     plain = _TOKEN.sub(lambda match: (" " if match[2] else "_") * len(match[0]), statement)
     outline, depth = [], 0
-    for character in plain:
-        depth -= character == ")"
+    for at, character in enumerate(plain):
+        depth -= depth > 0 and character == ")"
         outline.append(" " if depth else character)
-        depth += character == "("
+        depth += character == "(" and bool(depth or hidden.match(plain, at))
     return "".join(outline)
 
 
+def _part(statement: str, in_outline: re.Match, group: str) -> str:
+    return statement[slice(*in_outline.span(group))]
+
+
+def _has_parameter(statement: str) -> bool:
+    return any(match.lastindex is None for match in _TOKEN.finditer(statement))
+
+
+def _words(text: str) -> set[str]:
+    return set(re.findall(r"\w+", text.lower()))
+
+
+def _defined_names(outline: str) -> set[str]:
+    """The tables that a statement's ``WITH`` defines."""
+    definitions = _DEFINITIONS.match(outline)
+    return _words(definitions["names"]) - {"as"} if definitions else set()
+
+
+def _subquery(statement: str, test: re.Match) -> str:
+    """A test's subquery, behind the statement's ``WITH`` if it needs that."""
+    subquery, outline = _part(statement, test, "list"), _outline(statement)
+    if _defined_names(outline) & _words(subquery):
+        return statement[: _DEFINITIONS.match(outline).end()] + subquery
+    return subquery
+
+
 def _in_both(one: DataFrame, other: DataFrame) -> DataFrame:
     return one.join(other, [name for name in one.columns if name in other.columns])
 

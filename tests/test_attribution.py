@@ -164,6 +164,11 @@ class TestSelectionStatements:
             (
                 "SELECT * FROM df o"
                 " WHERE EXISTS (SELECT 1 FROM df WHERE ETIQUETAS = o.tags_text AND {match})",
+                False,
+            ),
+            (
+                "SELECT * FROM df o WHERE EXISTS (SELECT 1 FROM df"
+                " WHERE ETIQUETAS = o.tags_text AND lead_id = o.lead_id AND {match})",
                 True,
             ),
         ],

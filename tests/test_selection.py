@@ -17,6 +17,7 @@ ADVISORS = ["ANA", "JULIANA", "O'NEIL"]
 COLUMNS = "lead_id, prev_stage, stage, event_ts"
 TAGGED = "(SELECT lead_id FROM df WHERE tags_text LIKE $1)"
 WON = "(SELECT lead_id FROM df WHERE stage = 'won)')"
+HAS_TAG = "EXISTS (SELECT 1 FROM df WHERE (lead_id = h.lead_id) AND tags_text LIKE $1)"
 
 AT_ONCE = [
     f"SELECT * FROM df WHERE lead_id IN {TAGGED} ORDER BY event_ts",
@@ -27,12 +28,28 @@ AT_ONCE = [
     f"""SELECT {COLUMNS} FROM df WHERE lead_id IN {TAGGED}
         EXCEPT SELECT {COLUMNS} FROM df WHERE lead_id IN {WON}""",
     f"SELECT * FROM df WHERE lead_id IN {TAGGED} AND lead_id NOT IN {WON[:-1]} AND lead_id > 0)",
-]
-ONE_BY_ONE = [
     f"SELECT * FROM df WHERE stage = 'new' OR stage = 'lost' AND lead_id IN {TAGGED}",
     f"SELECT * FROM df WHERE lead_id NOT IN {TAGGED}",
+    f"SELECT * FROM df h WHERE {HAS_TAG}",
+    f"SELECT * FROM df AS h WHERE NOT {HAS_TAG} -- the others' leads",
+    f"SELECT * FROM df h WHERE {HAS_TAG.replace(' = ', ' IS NOT DISTINCT FROM ')}",
+    "SELECT * FROM df WHERE stage NOT IN (SELECT 'new' FROM df WHERE 'JULIANA' LIKE $1)",
+    f"""SELECT * FROM df WHERE lead_id IN {WON}
+        AND (stage = 'new' OR NOT (lead_id IN {TAGGED})) /* newest */ORDER BY event_ts LIMIT 9""",
+    f"""SELECT * FROM df WHERE CASE WHEN lead_id IN {TAGGED} THEN lead_id NOT IN {WON}
+        ELSE (stage IN (SELECT prev_stage FROM df WHERE tags_text LIKE $1)) IS NULL END""",
+    f"SELECT * FROM df WHERE lead_id NOT IN {TAGGED} UNION ALL SELECT * FROM df WHERE event_ts < 3",
+    f"""SELECT lead_id, min(prev_stage) prev_stage, max(stage) stage, count(*) event_ts FROM df
+        WHERE lead_id IN {TAGGED} OR lead_id IN {WON} GROUP BY lead_id""",
     f"""WITH won AS {WON}
         SELECT * FROM df WHERE lead_id IN {TAGGED} AND lead_id IN (SELECT * FROM won)""",
+    f"WITH mine AS {TAGGED} SELECT * FROM df WHERE lead_id NOT IN (SELECT * FROM mine)",
+]
+ONE_BY_ONE = [
+    f"SELECT * FROM df h WHERE {HAS_TAG[:-1]} AND event_ts <= h.event_ts)",
+    f"SELECT * FROM df WHERE 1 + lead_id IN {TAGGED}",
+    """SELECT * FROM df WHERE EXISTS
+        (SELECT 1 FROM df WHERE df.stage = 'lost' AND tags_text LIKE $1)""",
 ]
 
 
@@ -60,7 +77,7 @@ def history(spark, rows):
 def test_a_statement_gives_what_it_gives_advisor_by_advisor(rows, history, statement, caplog):
     with duckdb.connect() as database:
         database.register("df", rows)
-        query = f"SELECT {COLUMNS} FROM ({statement})"
+        query = f"SELECT {COLUMNS} FROM ({statement}\n)"
         expected = [
             (advisor, *row)
             for advisor in ADVISORS
@@ -74,11 +91,15 @@ def test_a_statement_gives_what_it_gives_advisor_by_advisor(rows, history, state
 
 
 @pytest.mark.parametrize(
-    ("statement", "reads"), [(AT_ONCE[0], 3), (AT_ONCE[1], 4), (ONE_BY_ONE[0], 1)]
+    ("statement", "reads"),
+    [(AT_ONCE[0], 3), (AT_ONCE[1], 4), (AT_ONCE[6], 3), (AT_ONCE[8], 4), (ONE_BY_ONE[0], 1)],
 )
 @pytest.mark.parametrize("advisors", [2, 7])
 def test_reads_do_not_grow_with_the_roster(spark, history, statement, reads, advisors, monkeypatch):
-    """One read samples the ids; then each mention of the table reads it, or else one cache does."""
+    """One read samples the ids; then each mention of the table reads it, or else one cache does.
+
+    ``EXISTS`` takes another for the distinct ids.
+    """
     monkeypatch.setattr(selection, "_RUNS_PER_PLAN", 4)
     rows_read = spark.sparkContext.accumulator(0)
 
@@ -98,3 +119,27 @@ def test_only_tagged_rows_meet_the_whole_roster(history):
         plan_text(selected), lambda line: "FileScan" in line and "(tags_text" not in line
     )
     assert "BroadcastNestedLoopJoin" not in untagged and "CartesianProduct" not in untagged
+
+
+def test_alternatives_share_one_shuffle_of_the_history_and_broadcast_no_list(spark, history):
+    statement = f"SELECT * FROM df h WHERE {HAS_TAG} OR lead_id NOT IN {WON} OR lead_id IN {TAGGED}"
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        selected = select_per_advisor(history, Roster(ADVISORS), statement)
+        plan = plan_text(selected)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert selected.columns == ["advisor", *history.columns]
+    (path,) = operators_above(plan, lambda line: "FileScan" in line and "event_ts" in line)
+    assert path.count("Exchange") == 1
+    scans = operators_above(plan, lambda line: "FileScan" in line)
+    assert len(scans) == 4 and not any("BroadcastExchange" in above for above in scans)
+
+
+def test_a_statement_may_define_its_own_df(history):
+    narrowed = "SELECT * FROM df WHERE stage = 'new'"
+    roster = Roster(ADVISORS[:1])
+    selected = select_per_advisor(history, roster, f"WITH df AS ({narrowed}) {TAGGED_LEADS}")
+    expected = select_per_advisor(history.where("stage = 'new'"), roster, TAGGED_LEADS).collect()
+    assert expected
+    assert_same_rows(selected.collect(), expected)
