@@ -14,9 +14,12 @@ from funnelscope.operators.catalog import Catalog
 
 DEPENDENCY_COLUMNS = ("lead_id", "places", "responsible_user_id", "mailbox")
 
-# Why a lead is built again. Of several reasons, the first is given.
+# Why a lead is out of date. Of several reasons, the first is given.
 REASONS = NEW, PULLED, CATALOG, USER = ("new", "pulled", "catalog", "user")
 
+# For these reasons, only the names in a lead's rows change.
+RENAMINGS = (CATALOG, USER)
+
 
 def with_rebuild_reason(
     wanted: DataFrame,
@@ -27,6 +30,8 @@ def with_rebuild_reason(
 ) -> DataFrame:
     """Each wanted lead with its stored columns and the ``reason`` to build it, if there is one.
 
+    The ``mailbox`` is returned as it is today.
+
     Args:
         wanted: Each ``lead_id`` that should be stored from now on.
         stored: One row per lead that is stored, with the ``DEPENDENCY_COLUMNS``.
@@ -46,7 +51,8 @@ def with_rebuild_reason(
     return (
         wanted.join(named, "lead_id", "left")
         .join(pulled.withColumn("_is_pulled", F.lit(True)), "lead_id", "left")
-        .select(*stored.columns, reason.alias("reason"))
+        .withColumns({"reason": reason, "mailbox": F.col("_user_name")})
+        .select(*stored.columns, "reason")
     )
 
 

@@ -25,7 +25,9 @@ from funnelscope.functions.times import (
     plus_seconds,
     seconds_between,
 )
-from funnelscope.operators.journeys import MOVEMENT_COLUMNS, Journeys
+from funnelscope.operators.catalog import Catalog
+from funnelscope.operators.events import STAGE_ID_COLUMNS
+from funnelscope.operators.journeys import MOVEMENT_COLUMNS, Journeys, movement_names
 from funnelscope.operators.ordered import Next, OrderedGroups, Position, Previous
 from funnelscope.settings import SettingsError
 
@@ -74,6 +76,9 @@ STEP_COLUMNS = (
     *("days_prev", "earlier_funnel", "next_ts"),
 )
 
+# The ids behind the names in a history's row.
+NAME_IDS = (*STAGE_ID_COLUMNS, "earlier_funnel_id")
+
 PIVOT_KEYS = ("lead_id", "current_funnel", "changes_text")
 
 # A pivot has a column per stage, and the stages are configuration.
@@ -84,7 +89,8 @@ def history_rows(journeys: Journeys, leads: DataFrame | None = None, *carried: s
     """Every movement with its lead's card values and the days since the movement before.
 
     The tags, which can be long, stand only on the first row of the lead's latest second. A row also
-    has the ``earlier_funnel`` and ``next_ts`` of its neighbours, so that readers need no window.
+    has the ``earlier_funnel`` and ``next_ts`` of its neighbours, so that readers need no window,
+    and the ``NAME_IDS``, so that a change of names needs no events.
 
     Args:
         leads: The rows of ``journeys.summary()``, if the caller has stored them.
@@ -96,7 +102,7 @@ def history_rows(journeys: Journeys, leads: DataFrame | None = None, *carried: s
         *(*card_columns, *carried, "tags_text", "last_ts"),
         leads=journeys.summary() if leads is None else leads,
         prev_ts=Previous("event_ts"),
-        earlier_funnel=Previous("funnel"),
+        earlier_funnel_id=Previous("to_funnel_id"),
         next_ts=Next("event_ts"),
     )
     opens_last_second = F.expr("event_ts = last_ts AND prev_ts IS DISTINCT FROM last_ts")
@@ -105,12 +111,24 @@ def history_rows(journeys: Journeys, leads: DataFrame | None = None, *carried: s
         days_between("prev_ts", "event_ts").alias("days_prev"),
         *card_columns,
         F.when(opens_last_second, F.col("tags_text")).alias("tags_text"),
-        *("funnel_order", "stage_sort", "earlier_funnel", "next_ts"),
+        catalog.funnel("earlier_funnel_id").alias("earlier_funnel"),
+        *("funnel_order", "stage_sort", "next_ts", *NAME_IDS),
         part_of("step").alias("part_no"),
         *carried,
     )
 
 
+def carry_over(rows: DataFrame, leads: DataFrame, catalog: Catalog) -> DataFrame:
+    """The stored :func:`history_rows` of these leads, under today's names. No row is moved.
+
+    Args:
+        leads: Each ``lead_id`` to keep, with its number of ``parts`` and today's ``mailbox``.
+    """
+    kept = join_parts(rows.drop("mailbox"), leads.select("lead_id", "parts", "mailbox"))
+    names = movement_names(catalog) | {"earlier_funnel": catalog.funnel("earlier_funnel_id")}
+    return kept.withColumns(names).select(*(f"`{name}`" for name in rows.columns))
+
+
 def join_parts(steps: DataFrame, per_lead: DataFrame, how: str = "inner") -> DataFrame:
     """Join steps with a table that has few rows per lead, and the lead's number of ``parts``.
 

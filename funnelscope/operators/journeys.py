@@ -43,6 +43,20 @@ def _place(funnel_id: str, status_id: str) -> Column:
     return F.struct(F.col(funnel_id).alias("funnel_id"), F.col(status_id).alias("status_id"))
 
 
+def movement_names(catalog: Catalog) -> dict[str, Column]:
+    """What the catalog calls the stages in a movement's ``STAGE_ID_COLUMNS``, and their order."""
+    left, entered = STAGE_ID_COLUMNS[:2], STAGE_ID_COLUMNS[2:]
+    return {
+        "funnel": catalog.funnel("to_funnel_id"),
+        "stage": catalog.stage(*entered),
+        "stage_category": catalog.stage_category(*entered),
+        "prev_funnel": catalog.funnel("from_funnel_id"),
+        "prev_stage": catalog.stage(*left),
+        "funnel_order": catalog.funnel_order("to_funnel_id"),
+        "stage_sort": catalog.stage_sort(*entered),
+    }
+
+
 @dataclass(frozen=True)
 class Journeys:
     """The movements of the leads in ``cards``: a creation row, then each change of stage.
@@ -185,15 +199,7 @@ class Journeys:
         )
 
     def _with_names(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumns(
-            {
-                **self._names("to_funnel_id", "to_status_id"),
-                "prev_funnel": self.catalog.funnel("from_funnel_id"),
-                "prev_stage": self.catalog.stage("from_funnel_id", "from_status_id"),
-                "funnel_order": self.catalog.funnel_order("to_funnel_id"),
-                "stage_sort": self.catalog.stage_sort("to_funnel_id", "to_status_id"),
-            }
-        )
+        return rows.withColumns(movement_names(self.catalog))
 
     def _cards_with(self, events: DataFrame, cutoff: datetime | None) -> DataFrame:
         """The cards with their creation row and the aggregate of their changes."""

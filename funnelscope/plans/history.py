@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelscope.operators.audit import screen_cohort
-from funnelscope.operators.dependencies import reason_counts, with_rebuild_reason
+from funnelscope.operators.dependencies import RENAMINGS, reason_counts, with_rebuild_reason
 from funnelscope.operators.history import (
+    carry_over,
     funnel_move_parts,
     history_rows,
-    join_parts,
     pivot_stages,
     stage_headings,
 )
@@ -29,13 +29,18 @@ from funnelscope.sources.histories import HISTORY, StoredHistory, with_location
 from funnelscope.sources.pulled import PULLED_TABLES, leads_changed_since, with_pulls
 from funnelscope.sources.store import Staged, Version
 from funnelscope.sources.upserts import UpsertTables
-from funnelscope.sources.warehouse import Warehouse
+from funnelscope.sources.warehouse import FileStamp, Warehouse
 
 logger = logging.getLogger(__name__)
 
 PIVOT = "pivot"
 FUNNEL_CHANGE_PARTS = "funnel_change_parts"
 
+_LEAD_TABLES = ("crm_events", "crm_leads")
+
+# The index leaves out what a summary takes from the catalog, so that it holds under any catalog.
+_NAMED_BY_CATALOG = ("funnel", "stage", "stage_category", "first_won_ts")
+
 
 @scratch_scope()
 def stage_history(
@@ -50,10 +55,11 @@ def stage_history(
 
     Args:
         details: Also write what only people read: the stage ``pivot`` and the audit's digest.
-        incremental: Build only the leads that are new to the cohort, that a pull has changed, or
-            whose user or stages are now named otherwise; the manifest's ``rebuilt`` counts them.
-            The others are copied from the published history, bucket by bucket, and the result is
-            the same. If the input files, roster, rules or period have changed, all are built.
+        incremental: Build only the leads that are new to the cohort, or whose card or events a pull
+            or an added input file has changed; the manifest's ``rebuilt`` counts them. The others
+            are copied from the published history, bucket by bucket, with today's names for stages
+            and users; ``renamed`` counts those that this changes. The result is the same. If the
+            roster, rules, period or an earlier input file has changed, all leads are built.
     """
     cohort = outputs.cohort.require()
     covered = coverage(cohort)
@@ -69,19 +75,22 @@ def stage_history(
         "period_end": covered.end,
         "cohort_run_id": cohort.run_id,
         "pulls": [pulls.number, pulls.run_id] if pulls else [0, None],
-        "basis": _basis(warehouse, last_ruling_day),
+        **_inputs(warehouse, last_ruling_day),
     }
-    earlier = _reusable(outputs, facts["basis"]) if incremental else None
-    wanted, unchanged = load_cohort(cohort).select("lead_id"), None
+    earlier = _reusable(warehouse, outputs, facts) if incremental else None
+    wanted, kept = load_cohort(cohort).select("lead_id"), None
     if earlier:
-        wanted, unchanged, facts["rebuilt"] = _split(wanted, earlier, warehouse, outputs)
+        changed = _changed_leads(warehouse, outputs, earlier.version.manifest(), facts)
+        wanted, kept, counts = _split(wanted, earlier, warehouse, changed)
+        facts["renamed"] = {reason: counts.pop(reason) for reason in RENAMINGS}
+        facts["rebuilt"] = counts
 
     draft = outputs.history.draft()
     stored, audit = StoredHistory(draft), AuditFiles(draft)
     crm = CrmModel(warehouse, store_events=True, needed_leads=wanted)
     built = _index_rows(crm, wanted, last_ruling_day).withColumn("built_in", F.lit(draft.number))
     index, totals = stored.write_index(
-        built.unionByName(unchanged) if earlier else built, warehouse.catalog
+        built.unionByName(kept) if earlier else built, warehouse.catalog
     )
 
     def write_history() -> None:
@@ -90,7 +99,7 @@ def stage_history(
         rows = history_rows(journeys, leads, "segment")
         if earlier:
             with earlier.in_buckets() as old_rows:
-                copied = join_parts(old_rows, unchanged.select("lead_id", "parts"), "left_semi")
+                copied = carry_over(old_rows, kept, warehouse.catalog)
                 stored.write_rows(totals["rows"], rows, copied)
         else:
             stored.write_rows(totals["rows"], rows)
@@ -111,49 +120,60 @@ def load_history(version: Version) -> DataFrame:
     return StoredHistory(version).rows()
 
 
-def _basis(warehouse: Warehouse, last_ruling_day: date | None) -> str:
-    """A digest of all that leads depend on and whose changes cannot be traced to single leads."""
+def _inputs(warehouse: Warehouse, last_ruling_day: date | None) -> dict:
+    """The stamp of the ``input_files``, and the ``basis``: a digest of what all leads share."""
     files, roster, statuses, _ = run_together(
         warehouse.spark,
-        lambda: warehouse.stamp("crm_events", "crm_leads"),
+        lambda: warehouse.stamp(*_LEAD_TABLES),
         lambda: warehouse.roster,
         lambda: _segment_statuses(warehouse),
         lambda: warehouse.catalog,
     )
-    basis = (files, roster.advisors, statuses, warehouse.rules, last_ruling_day)
-    return hashlib.sha256(repr(basis).encode()).hexdigest()
+    basis = (roster.advisors, statuses, warehouse.rules, last_ruling_day)
+    return {"input_files": list(files), "basis": hashlib.sha256(repr(basis).encode()).hexdigest()}
 
 
-def _reusable(outputs: Outputs, basis: str) -> StoredHistory | None:
-    """The published history, if it has this basis and today's pulls continue those that it read."""
+def _reusable(warehouse: Warehouse, outputs: Outputs, facts: dict) -> StoredHistory | None:
+    """The published history, if it has this basis and its files and pulls were only added to."""
     version = outputs.history.current()
     manifest = version.manifest() if version else {}
-    if manifest.get("basis") == basis and outputs.pulls.descends_from(*manifest["pulls"]):
-        return StoredHistory(version)
+    if manifest.get("basis") == facts["basis"] and outputs.pulls.descends_from(*manifest["pulls"]):
+        then, now = FileStamp(*manifest["input_files"]), FileStamp(*facts["input_files"])
+        if then == now or then == warehouse.stamp(*_LEAD_TABLES, until=then.newest):
+            return StoredHistory(version)
     logger.info("no published history has the same inputs and rules, so all leads are built")
     return None
 
 
+def _changed_leads(warehouse: Warehouse, outputs: Outputs, then: dict, now: dict) -> DataFrame:
+    """Each ``lead_id`` whose card or events differ between the histories with these facts."""
+    last_read, _ = then["pulls"]
+    pulled = leads_changed_since(UpsertTables(outputs.pulls, PULLED_TABLES), last_read)
+    if then["input_files"] == now["input_files"]:
+        return pulled
+    return pulled.union(warehouse.leads_added_to(FileStamp(*then["input_files"]))).distinct()
+
+
 def _split(
-    cohort: DataFrame, earlier: StoredHistory, warehouse: Warehouse, outputs: Outputs
+    cohort: DataFrame, earlier: StoredHistory, warehouse: Warehouse, changed: DataFrame
 ) -> tuple[DataFrame, DataFrame, dict[str, int]]:
-    """The cohort's leads to build, the index rows of the others, and the former by reason."""
-    last_read, _ = earlier.version.manifest()["pulls"]
-    pulled = leads_changed_since(UpsertTables(outputs.pulls, PULLED_TABLES), last_read)
+    """The cohort's leads to build, the index rows of the others, and the outdated by reason."""
     catalogs = (earlier.catalog(warehouse.rules), warehouse.catalog)
     users = warehouse.table("crm_users")
-    judged = with_rebuild_reason(cohort, earlier.index(), pulled, users, catalogs)
+    judged = with_rebuild_reason(cohort, earlier.index(), changed, users, catalogs)
     judged, counts = observed(judged, **reason_counts())
-    leads, is_current = materialize(judged, "leads"), F.isnull("reason")
-    logger.info("leads to build, by reason: %s", counts.get)
-    outdated = leads.where(~is_current).select("lead_id")
-    return outdated, leads.where(is_current).drop("reason"), counts.get
+    leads = materialize(judged, "leads")
+    logger.info("outdated leads, by reason: %s", counts.get)
+    is_kept = F.isnull("reason") | F.col("reason").isin(*RENAMINGS)
+    to_build = leads.where(~is_kept).select("lead_id")
+    return to_build, leads.where(is_kept).drop("reason"), dict(counts.get)
 
 
 def _index_rows(crm: CrmModel, leads: DataFrame, last_ruling_day: date | None) -> DataFrame:
     summary = crm.journeys(crm.tagged(screen_cohort(leads, crm.cards, last_ruling_day))).summary()
     kept = summary.withColumn("movements", F.expr("if(has_card AND NOT ruled_late, movements, 0)"))
-    return with_location(kept.drop("tags", "page_id", "item_no"), _segment_statuses(crm.warehouse))
+    indexed = kept.drop("tags", "page_id", "item_no", *_NAMED_BY_CATALOG)
+    return with_location(indexed, _segment_statuses(crm.warehouse))
 
 
 def _segment_statuses(warehouse: Warehouse) -> list[str]:

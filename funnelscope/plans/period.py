@@ -133,7 +133,7 @@ def refresh_reports(
 ) -> Staged:
     """Store a pull's cards, events, users and funnels, then :func:`rebuild_reports`.
 
-    Only the leads that the pull changes are built again, those of renamed stages and users too.
+    Only leads whose card or events change are built again. The others' rows take the new names.
     """
     store_pull(pages, outputs.pulls)
     return rebuild_reports(warehouse, outputs, settings)

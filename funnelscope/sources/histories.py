@@ -18,7 +18,7 @@ from funnelscope.functions.columns import constant
 from funnelscope.functions.text import fold, fold_of, is_blank
 from funnelscope.operators.catalog import Catalog
 from funnelscope.operators.dependencies import DEPENDENCY_COLUMNS
-from funnelscope.operators.history import CARD_COLUMNS, PART_KEYS, part_of
+from funnelscope.operators.history import CARD_COLUMNS, NAME_IDS, PART_KEYS, part_of
 from funnelscope.session import observed
 from funnelscope.settings import BusinessRules
 from funnelscope.sources.buckets import BucketedTable, Layout, bucket_count
@@ -80,8 +80,8 @@ class StoredHistory:
         return Catalog.from_json(self.version.path(_CATALOG).read_text(), rules)
 
     def rows(self) -> DataFrame:
-        """A plain scan of all rows, without the columns that only serve the layout."""
-        return self._rows.read().drop("segment", "part_no", "earlier_funnel", "next_ts")
+        """A plain scan of all rows, without the columns that only serve the jobs."""
+        return self._rows.read().drop("segment", "part_no", "earlier_funnel", "next_ts", *NAME_IDS)
 
     @contextmanager
     def in_buckets(self, segments: Iterable[int] | None = None) -> Iterator[DataFrame]:

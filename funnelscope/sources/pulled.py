@@ -23,7 +23,7 @@ from funnelscope.sources.pages import Pull
 from funnelscope.sources.schemas import TABLE_SCHEMAS
 from funnelscope.sources.store import Dataset, Version
 from funnelscope.sources.upserts import KeyedTable, UpsertTables
-from funnelscope.sources.warehouse import Warehouse
+from funnelscope.sources.warehouse import FileStamp, Warehouse
 
 _PLACE = "page_id long, item_no int"
 _COPY = "struct<fetched_at:timestamp_ntz,page_id:long,item_no:int>"
@@ -178,6 +178,12 @@ class PulledWarehouse(Warehouse):
             return pulled.select(*own.columns)
         return own.unionByName(pulled, allowMissingColumns=True)
 
+    def leads_added_to(self, stamp: FileStamp) -> DataFrame:
+        """A pulled event gives way to the feed's copy, which may name another lead."""
+        added = self.added_rows("crm_events", stamp).select("event_id")
+        overtaken = self._pulled.read("crm_events").join(added, "event_id", "left_semi")
+        return super().leads_added_to(stamp).union(overtaken.select("entity_id"))
+
     @cached_property
     def _events_ahead(self) -> DataFrame:
         """The pulled events that the feed has not caught up with, placed by their first copy."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,18 @@ _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 _BYTES_WORTH_A_TASK = 128 * 1024
 
 
+class FileStamp(NamedTuple):
+    """Identifies a set of files.
+
+    Attributes:
+        digest: A number that changes whenever a file does.
+        newest: When the last of them was written, in epoch milliseconds.
+    """
+
+    digest: int
+    newest: int
+
+
 class Warehouse:
     """A folder with one Parquet file or directory ``<table>.parquet`` per input table."""
 
@@ -33,16 +46,29 @@ class Warehouse:
 
     def table(self, name: str) -> DataFrame:
         """Scan a table under its declared schema."""
-        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self._path(name).pattern)
+        return self._scan(name)
 
     def has(self, name: str) -> bool:
         return self._path(name).exists()
 
-    def stamp(self, *names: str) -> int:
-        """A number that changes whenever a file of these tables does. No file is opened."""
+    def stamp(self, *names: str, until: int | None = None) -> FileStamp:
+        """The stamp of these tables' files, or of those written ``until`` then. None is opened."""
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
         files = reader.load([self._path(name).pattern for name in names])
-        return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+        written = F.unix_millis("modificationTime")
+        files = files if until is None else files.where(written <= until)
+        found = files.agg(F.bit_xor(F.xxhash64("path", "length", written)), F.max(written)).first()
+        return FileStamp(*(number or 0 for number in found))
+
+    def added_rows(self, name: str, stamp: FileStamp) -> DataFrame:
+        """The rows in a table's files that are newer than the stamp. No other file is opened."""
+        written = F.unix_millis("_metadata.file_modification_time")
+        return self._scan(name).where(written > stamp.newest)
+
+    def leads_added_to(self, stamp: FileStamp) -> DataFrame:
+        """Each ``lead_id`` that has gained a card or an event since the stamp, at least once."""
+        cards = self.added_rows("crm_leads", stamp).select("lead_id")
+        return cards.union(self.added_rows("crm_events", stamp).select("entity_id"))
 
     def spread_table(self, name: str) -> DataFrame:
         """Scan a table that is costly to decode, using all cores even if it is small.
@@ -80,6 +106,9 @@ class Warehouse:
         ]
         return sorted(sources, key=lambda source: source.origin)
 
+    def _scan(self, name: str) -> DataFrame:
+        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self._path(name).pattern)
+
     def _path(self, name: str) -> SharedPath:
         return self.folder / f"{name}.parquet"
 

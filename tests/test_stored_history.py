@@ -1,8 +1,10 @@
 """The history's buckets, index and refresh: what they save, and that they change no row."""
 
+import os
 from contextlib import contextmanager
 from pathlib import Path
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -21,6 +23,7 @@ from funnelscope.sources.buckets import BucketedTable, Layout, bucket_count
 from funnelscope.sources.histories import HISTORY, StoredHistory
 from funnelscope.sources.pulled import store_pull
 from funnelscope.sources.store import Dataset, UnusableTable
+from funnelscope.sources.warehouse import FileStamp, Warehouse
 from tests.support import (
     ANA,
     CAPTURED,
@@ -102,6 +105,24 @@ def shuffled_whole(path):
     return bool(stops) and stops[0].endswith("Exchange")
 
 
+def built_leads(staged):
+    built_in = by_key(StoredHistory(staged.version).index(), "lead_id", "built_in")
+    return sorted(lead for lead, number in built_in.items() if number == staged.version.number)
+
+
+def assert_same_history(refreshed, whole):
+    counts = {name: refreshed.facts[name] for name in ("rebuilt", "renamed")}
+    assert refreshed.facts == whole.facts | counts
+    for read in (
+        lambda version: version.read(HISTORY),
+        lambda version: version.read(PIVOT),
+        lambda version: StoredHistory(version).index().drop("built_in"),
+        lambda version: AuditFiles(version).anomalies(),
+        lambda version: AuditFiles(version).tag_dates(),
+    ):
+        assert_same_rows(read(refreshed.version).collect(), read(whole.version).collect())
+
+
 @pytest.fixture(scope="module", autouse=True)
 def small_parts_and_buckets():
     with pytest.MonkeyPatch.context() as patch:
@@ -191,22 +212,13 @@ def test_a_timeline_continues_across_parts_and_ends_at_the_cutoff(period, report
 
 def test_a_refresh_builds_only_the_leads_that_a_change_reaches(refresh):
     refreshed = refresh[0]
-    assert refreshed.facts["rebuilt"] == {"new": 1, "pulled": 4, "catalog": 2, "user": 1}
-    built_in = by_key(StoredHistory(refreshed.version).index(), "lead_id", "built_in")
-    assert sorted(lead for lead, number in built_in.items() if number == 1) == [11, 18, 20]
+    assert refreshed.facts["rebuilt"] == {"new": 1, "pulled": 4}
+    assert refreshed.facts["renamed"] == {"catalog": 2, "user": 1}
+    assert built_leads(refreshed) == [12, 16, 17, 19, 21]
 
 
 def test_a_refresh_equals_building_all_leads(refresh):
-    refreshed, whole, _ = refresh
-    assert refreshed.facts == {**whole.facts, "rebuilt": refreshed.facts["rebuilt"]}
-    for read in (
-        lambda version: version.read(HISTORY),
-        lambda version: version.read(PIVOT),
-        lambda version: StoredHistory(version).index().drop("built_in"),
-        lambda version: AuditFiles(version).anomalies(),
-        lambda version: AuditFiles(version).tag_dates(),
-    ):
-        assert_same_rows(read(refreshed.version).collect(), read(whole.version).collect())
+    assert_same_history(*refresh[:2])
 
 
 def test_a_refresh_copies_the_other_rows_without_a_shuffle(refresh):
@@ -219,7 +231,7 @@ def test_unchanged_inputs_need_no_lead_built_and_changed_files_all(period, refre
     source, outputs, _ = period
     refresh[0].publish()
     again = stage_history(source, outputs, details=False, incremental=True)
-    assert not any(again.facts["rebuilt"].values())
+    assert not any((again.facts["rebuilt"] | again.facts["renamed"]).values())
     assert again.version.read(HISTORY).count() == again.facts["rows"] == refresh[1].facts["rows"]
 
     feed = arrow_table("crm_events", [*EVENTS, moved(18, "09-06", LOST, WON)])
@@ -228,6 +240,48 @@ def test_unchanged_inputs_need_no_lead_built_and_changed_files_all(period, refre
     assert "rebuilt" not in changed.facts and changed.facts["rows"] == again.facts["rows"] + 1
 
 
+def test_added_files_and_a_new_alias_build_only_the_leads_in_those_files(spark, tmp_path):
+    source, outputs = warehouse(spark, tmp_path), Outputs(spark, tmp_path / "out")
+    folder = Path(source.folder.uri)
+
+    def land(name, file, rows):
+        pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet" / file)
+
+    for name, rows in {"crm_leads": CARDS, "crm_events": EVENTS}.items():
+        (folder / f"{name}.parquet").unlink()
+        (folder / f"{name}.parquet").mkdir()
+        land(name, "monday.parquet", rows)
+    # The pull gives this event to lead 12. The feed will say that it is lead 13's.
+    disputed = moved(13, "09-06", NEW, WON)
+    pages = [page(1, "events", [event_item(disputed, entity_id=12)])]
+    store_pull(table(spark, "crm_pages", pages), outputs.pulls)
+    sheets = table(spark, "sheet_rows", intake_of(*range(11, 21)))
+    stage_cohort(sheets, source.intake_sources, PERIOD, outputs.cohort, details=False).publish()
+    first = stage_history(source, outputs, details=False).publish()
+
+    land("crm_events", "tuesday.parquet", [disputed, moved(18, "09-06", LOST, WON)])
+    land("crm_leads", "tuesday.parquet", [card(19, OLGA), card(77, ANA)])
+    aliases = pq.read_table(folder / "funnel_aliases.parquet")
+    renamed = aliases.set_column(1, "funnel_alias", pc.utf8_reverse(aliases["funnel_alias"]))
+    pq.write_table(renamed, folder / "funnel_aliases.parquet")
+    source = Warehouse(spark, folder)
+    refreshed, whole = run_together(
+        spark,
+        lambda: stage_history(source, outputs, incremental=True),
+        lambda: stage_history(source, outputs),
+    )
+    assert built_leads(refreshed) == [12, 13, 18, 19]
+    assert refreshed.facts["renamed"] == {"catalog": 6, "user": 0}
+    assert_same_history(refreshed, whole)
+
+    # This damage is made up for the test: finding the added rows must not open an earlier file.
+    old = folder / "crm_events.parquet" / "monday.parquet"
+    old.write_bytes(b"not Parquet")
+    os.utime(old, (0, 0))
+    added = source.added_rows("crm_events", FileStamp(*first.manifest()["input_files"]))
+    assert by_key(added.groupBy("entity_id").count()) == {13: 1, 18: 1}
+
+
 def test_many_leads_narrow_the_feed_before_its_one_shuffle(spark, period):
     crm = CrmModel(period[0], store_events=True, needed_leads=spark.range(5, 15).toDF("lead_id"))
     with groups_cut_at(spark, 5), written_plans() as plans:
