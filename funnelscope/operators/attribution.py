@@ -21,7 +21,11 @@ from funnelscope.functions.columns import (
 from funnelscope.functions.text import fold, fold_of, folded_values, search_key, search_key_of
 from funnelscope.operators.events import TAG_ADDED, advisor_taggings, of_type
 from funnelscope.operators.journeys import Journeys
-from funnelscope.operators.mentions import spelled_advisors, with_named_advisors
+from funnelscope.operators.mentions import (
+    first_named_advisor,
+    spelled_advisors,
+    with_named_advisors,
+)
 from funnelscope.operators.ordered import LastKnown, RunningCount
 from funnelscope.operators.roster import Roster
 
@@ -142,15 +146,12 @@ def credit_movements(journeys: Journeys, roster: Roster) -> DataFrame:
     This as-of join sorts taggings in among the movements and carries the latest one forward, so
     it never pairs a lead's taggings with its movements.
     """
-    first_named = F.slice(roster.named_by("added_tags"), 1, 1)
-    taggings = of_type(journeys.events, TAG_ADDED).select(
-        "lead_id", *journeys.order, F.explode(first_named).alias("tagged")
-    )
+    events = of_type(journeys.events, TAG_ADDED).select("lead_id", *journeys.order, "added_tags")
+    taggings = first_named_advisor(events, "added_tags", roster)
     tagging = F.when(
-        F.isnotnull("tagged"),
-        F.struct(F.col("tagged").alias("advisor"), F.col("event_ts").alias("tagged_ts")),
+        F.isnotnull("advisor"), F.struct("advisor", F.col("event_ts").alias("tagged_ts"))
     )
-    merged = journeys.movements_among(taggings.distinct()).annotate(
+    merged = journeys.movements_among(taggings).annotate(
         step=RunningCount("is_movement"), tagging=LastKnown(tagging)
     )
     movements = merged.rows.where("is_movement")

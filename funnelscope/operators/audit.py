@@ -12,6 +12,7 @@ from funnelscope.functions.labels import TOTAL, or_else
 from funnelscope.functions.text import is_blank, null_if_empty
 from funnelscope.functions.times import day_label, day_of, minute_label
 from funnelscope.operators.attribution import assigned_owner, with_owners
+from funnelscope.operators.mentions import with_named_advisors
 from funnelscope.operators.ordered import numbered
 from funnelscope.operators.roster import Roster
 
@@ -82,7 +83,7 @@ def find_anomalies(screened: DataFrame) -> DataFrame:
 
 def review_list(screened: DataFrame, roster: Roster) -> DataFrame:
     """Each lead with an anomaly once, with all its kinds. This needs no events."""
-    counted = screened.withColumn("advisor_count", F.size(roster.named_by("tags")))
+    counted = with_named_advisors(screened, roster).withColumn("advisor_count", F.size("advisors"))
     flagged = with_columns_once(counted, {"kinds": F.sort_array(_kinds(F.col("advisor_count")))})
     return flagged.where(F.size("kinds") > 0).select(
         "lead_id",

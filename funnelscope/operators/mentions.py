@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from funnelscope.functions.columns import with_columns_once
 from funnelscope.operators.roster import Roster
 from funnelscope.operators.skew import HotKeys, max_broadcast_keys
 from funnelscope.session import materialize, observed
@@ -29,17 +30,26 @@ def named_advisors(rows: DataFrame, tags: str, roster: Roster) -> DataFrame:
     return _look_up(uses, "tag", roster.named_by(F.array("tag"))).drop("tag")
 
 
+def first_named_advisor(rows: DataFrame, tags: str, roster: Roster) -> DataFrame:
+    """Each distinct row, without its ``tags``, with the roster's first ``advisor`` whom they name.
+
+    Rows that are equal in all other columns must have equal tags.
+    """
+    if _is_direct(roster):
+        first = F.explode(F.slice(roster.named_by(tags), 1, 1))
+        return rows.withColumn("advisor", first).drop(tags).distinct()
+    uses = rows.withColumn("tag", F.explode(F.array_distinct(tags))).drop(tags)
+    by_row = _look_up(uses, "tag", _placed_names("tag", roster)).groupBy(*rows.drop(tags).columns)
+    return by_row.agg(F.min("advisor")["name"].alias("advisor"))
+
+
 def with_named_advisors(cards: DataFrame, roster: Roster) -> DataFrame:
     """Add ``advisors``, those whom each card's tags name, in roster order."""
     if _is_direct(roster):
         return cards.withColumn("advisors", roster.named_by("tags"))
     uses = cards.select("lead_id", F.explode(F.array_distinct("tags")).alias("tag"))
-    placed = F.transform(
-        roster.named_by(F.array("tag")),
-        lambda name: F.struct(F.array_position(roster.names, name), name.alias("name")),
-    )
     in_order = F.sort_array(F.collect_set("advisor"))["name"].alias("advisors")
-    per_lead = _look_up(uses, "tag", placed).groupBy("lead_id").agg(in_order)
+    per_lead = _look_up(uses, "tag", _placed_names("tag", roster)).groupBy("lead_id").agg(in_order)
     named = cards.join(per_lead, "lead_id", "left")
     return named.withColumn("advisors", F.coalesce("advisors", F.array()))
 
@@ -54,6 +64,25 @@ def found_advisors(leads: DataFrame, roster: Roster) -> DataFrame:
     return _by_text(leads, roster, roster.found_in("tags_text"))
 
 
+def with_text_matches(leads: DataFrame, roster: Roster, /, **rules: Column) -> DataFrame:
+    """Add the list of advisors that each of the ``rules`` finds in a lead's ``tags_text``."""
+    if _is_direct(roster):
+        return with_columns_once(leads, rules)
+    leads = materialize(leads, "tags")
+    entries = with_columns_once(leads.select("tags_text").dropna().distinct(), rules)
+    names = F.size(F.concat(*rules))
+    matched = _join_dictionary(leads, entries.where(names > 0), "tags_text", names, "left")
+    return matched.select(*leads.columns, *(F.coalesce(n, F.array()).alias(n) for n in rules))
+
+
+def _placed_names(tag: str, roster: Roster) -> Column:
+    """The advisors whom a tag names, each as a struct of their place in the roster and ``name``."""
+    return F.transform(
+        roster.named_by(F.array(tag)),
+        lambda name: F.struct(F.array_position(roster.names, name), name.alias("name")),
+    )
+
+
 def _by_text(leads: DataFrame, roster: Roster, matches: Column) -> DataFrame:
     if _is_direct(roster):
         return leads.withColumn("advisor", F.explode(matches))
@@ -68,12 +97,17 @@ def _look_up(rows: DataFrame, text: str, matches: Column) -> DataFrame:
     """Each row per ``advisor`` in ``matches``, which is worked out once for each distinct text."""
     rows = materialize(rows.dropna(subset=text), "tags")
     entries = rows.select(text).distinct().withColumn("advisor", F.explode(matches))
-    weight = F.coalesce(F.sum(2 + F.octet_length(text) / _KEY_BYTES), F.lit(0))
+    return _join_dictionary(rows, entries, text, F.lit(1)).select(*rows.columns, "advisor")
+
+
+def _join_dictionary(
+    rows: DataFrame, entries: DataFrame, text: str, names: Column, how: str = "inner"
+) -> DataFrame:
+    """Join entries that hold so many ``names`` each: broadcast if small enough, else in slices."""
+    weight = F.coalesce(F.sum(1 + names + F.octet_length(text) / _KEY_BYTES), F.lit(0))
     entries, size = observed(entries, keys=weight)
     dictionary = materialize(entries, "dictionary")
     if size.get["keys"] <= max_broadcast_keys(rows.sparkSession):
-        matched = rows.join(F.broadcast(dictionary), text)
-    else:
-        ids = [name for name in ("lead_id", "event_id") if name in rows.columns]
-        matched = HotKeys.sampled(rows, [text]).join(rows, dictionary, ids)
-    return matched.select(*rows.columns, "advisor")
+        return rows.join(F.broadcast(dictionary), text, how)
+    ids = [name for name in ("lead_id", "event_id") if name in rows.columns]
+    return HotKeys.sampled(rows, [text]).join(rows, dictionary, ids, how)

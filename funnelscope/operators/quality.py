@@ -13,6 +13,7 @@ from funnelscope.functions.text import fold, fold_of, split_values, trimmed
 from funnelscope.functions.times import seconds_between
 from funnelscope.operators.attribution import TIE
 from funnelscope.operators.journeys import Journeys
+from funnelscope.operators.mentions import with_named_advisors, with_text_matches
 from funnelscope.operators.ordered import Previous
 from funnelscope.operators.roster import Roster
 from funnelscope.settings import WON
@@ -48,16 +49,17 @@ def find_unlisted_statuses(leads: DataFrame, listed: Sequence[str]) -> DataFrame
 
 def compare_tag_rules(cards: DataFrame, roster: Roster) -> DataFrame:
     """The lead-advisor pairs that some, but not all, of the three tag rules recognise."""
-    rules = {
-        "by_audit": roster.named_by("tags"),
+    tagged = cards.where(F.isnotnull("tags_text")).select("lead_id", "tags", "tags_text")
+    by_text = {
         "by_report": roster.spelled_in("tags_text"),
         "by_search": roster.found_in("tags_text"),
     }
-    by_any = F.concat(*rules)
+    named = with_named_advisors(with_text_matches(tagged, roster, **by_text), roster)
+    rules = ("by_audit", *by_text)
     by_all = F.array_intersect(F.array_intersect("by_audit", "by_report"), "by_search")
     return (
-        with_columns_once(cards.where(F.isnotnull("tags_text")), rules)
-        .withColumn("advisor", F.explode(F.array_except(by_any, by_all)))
+        with_columns_once(named, {"by_audit": F.col("advisors")})
+        .withColumn("advisor", F.explode(F.array_except(F.concat(*rules), by_all)))
         .select(
             "lead_id",
             "advisor",

@@ -13,6 +13,7 @@ from funnelscope.functions.columns import constant, with_columns_once
 from funnelscope.functions.numbers import money_total
 from funnelscope.operators import attribution
 from funnelscope.operators.intake import intake_precedence
+from funnelscope.operators.mentions import with_text_matches
 from funnelscope.operators.roster import Roster
 from funnelscope.settings import WON, BusinessRules
 
@@ -64,9 +65,9 @@ def trace_leads(
             F.min_by("origin", admitted_as).alias("origin"),
         )
     )
+    spelled = with_text_matches(crm_leads, roster, spelled=roster.spelled_in("tags_text"))
     advised = with_columns_once(
-        attribution.with_owners(crm_leads),
-        {"spelled": roster.spelled_in("tags_text"), "owner": attribution.assigned_owner()},
+        attribution.with_owners(spelled), {"owner": attribution.assigned_owner()}
     )
     has_moved = F.col("movements") > 0
     pairs = F.size(F.filter("spelled", lambda advisor: ~attribution.is_ceded(advisor)))

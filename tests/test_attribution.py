@@ -5,7 +5,7 @@ import logging
 import pytest
 
 from funnelscope.functions.times import moment
-from funnelscope.operators import attribution, mentions, quality
+from funnelscope.operators import attribution, audit, mentions, quality
 from funnelscope.operators.roster import Roster
 from funnelscope.operators.selection import TAGGED_LEADS, select_per_advisor
 from funnelscope.plans.model import CrmModel, PeriodModel
@@ -113,7 +113,16 @@ def test_live_and_cutoff_portfolios(crm, leads):
 def test_a_dictionary_of_distinct_tags_matches_as_the_rows_do(spark, crm, monkeypatch, max_rows):
     def matched():
         pairs = attribution.candidate_pairs(crm.cards, crm.warehouse.roster)
-        return [crm.tagged().select("lead_id", "tag_dates"), pairs.select("lead_id", "advisor")]
+        roster, cohort = crm.warehouse.roster, crm.cards.selectExpr("lead_id", "'IA' AS origin")
+        spelled = mentions.with_text_matches(crm.cards, roster, by=roster.spelled_in("tags_text"))
+        return [
+            crm.tagged().select("lead_id", "tag_dates"),
+            pairs.select("lead_id", "advisor"),
+            spelled.select("lead_id", "by"),
+            quality.compare_tag_rules(crm.cards, roster),
+            audit.review_list(audit.screen_cohort(cohort, crm.cards, PERIOD.end), roster),
+            attribution.credit_movements(crm.journeys(), roster),
+        ]
 
     direct = matched()
     monkeypatch.setattr(mentions, "MAX_DIRECT_NAMES", 3)
