@@ -12,7 +12,7 @@ whose difference is the distance to the factor's successor. That distance is pro
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -67,12 +67,18 @@ def collapse_runs(docs: DataFrame, min_words: int = 24, min_repeats: int = 3) ->
     return unpacked(flat, "n_words", "runs", "collapsed_text")
 
 
-def factor_successors(symbols: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def factor_successors(
+    symbols: np.ndarray, is_wanted: Callable[..., np.ndarray] | None = None
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each power of two: it, where factors of that length recur, and how far on they next do.
 
     A factor's name is the rank of the names of its two halves. A factor that occurs once cannot be
     half of one that recurs, so it is forgotten, and in ordinary prose little is left after length
     4. Only one level of the dictionary is held at a time.
+
+    Args:
+        is_wanted: Given a length and the positions and distances of all factors that occur more
+            than once, tells which of them longer factors are to be built from. By default, all.
     """
     positions, keys, length = np.arange(len(symbols)), symbols, 1
     while len(positions):
@@ -84,7 +90,10 @@ def factor_successors(symbols: np.ndarray) -> Iterator[tuple[int, np.ndarray, np
         names[order] = np.cumsum(is_first) * ~(is_first & is_last)
         yield length, positions[distances > 0], distances[distances > 0]
 
-        positions, names = positions[names > 0], names[names > 0]
+        kept = np.flatnonzero(names)
+        if is_wanted:
+            kept = kept[is_wanted(length, positions[kept], distances[kept])]
+        positions, names = positions[kept], names[kept]
         second = np.minimum(np.searchsorted(positions, positions + length), len(positions) - 1)
         has_both = positions[second] == positions + length
         keys = names[has_both] * (len(symbols) + 1) + names[second[has_both]]
@@ -98,9 +107,21 @@ def find_runs(symbols: np.ndarray, min_length: int, min_repeats: int) -> np.ndar
     that has room to recur in the run does so exactly ``q`` further on, never sooner, since ``q`` is
     the smallest period. So neighbouring proposals of ``q`` extend each other to the whole run, and
     there is at least one, as ``q + L < 3q``. Longer factors only propose the same run again.
+
+    At a length ``s < q``, the run lies in an unbroken stretch of recurring factors. It has more
+    than ``s`` distinct ones (Morse and Hedlund, "Symbolic Dynamics", 1938), so one of them next
+    recurs more than ``s`` and at most ``q`` further on. A stretch without such a factor is given
+    up, so a loop takes levels for its period only, however often it repeats.
     """
+
+    def may_hold_longer(size: int, positions: np.ndarray, distances: np.ndarray) -> np.ndarray:
+        firsts = np.flatnonzero(changes(positions - np.arange(len(positions))))
+        counts = np.diff(firsts, append=len(positions))
+        least = np.minimum.reduceat(np.where(distances > size, distances, len(symbols)), firsts)
+        return np.repeat(counts + size - 1 >= np.maximum(min_length, min_repeats * least), counts)
+
     found = [np.zeros((3, 0), np.int64)]
-    for size, positions, distances in factor_successors(symbols):
+    for size, positions, distances in factor_successors(symbols, may_hold_longer):
         is_new_period = (distances <= size) & (2 * distances > size)
         positions, periods = positions[is_new_period], distances[is_new_period]
         firsts = np.flatnonzero(changes(positions - np.arange(len(positions)), periods))

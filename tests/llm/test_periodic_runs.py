@@ -4,12 +4,14 @@ import random
 import re
 from fractions import Fraction
 from hashlib import sha256
+from itertools import product
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from funnelscope.llm import periodic_runs
 from funnelscope.llm.periodic_runs import collapse_runs, factor_successors, find_runs
 from funnelscope.llm.queries import run_digests
 from tests.llm.support import documents, keeps_clashes, prose, with_clashes
@@ -71,6 +73,26 @@ def test_a_fibonacci_word_has_runs_at_every_level():
     assert len(set(found[2])) > 10
 
 
+def test_every_binary_word_and_nested_loops_keep_their_runs():
+    repeated = (list(root) * 3 for size in range(1, 10) for root in product((0, 1), repeat=size))
+    nested = (([0] * inner + [1, 2] * outer) * 3 for inner in range(40) for outer in (1, 7, 16))
+    for word in (*repeated, *nested):
+        assert list(map(tuple, find_runs(np.array(word), 1, 3).T.tolist())) == plain_runs(word, 1)
+
+
+def test_a_long_loop_takes_only_the_levels_of_its_period(monkeypatch):
+    lengths = []
+
+    def noting(*arguments):
+        for level in factor_successors(*arguments):
+            lengths.append(level[0])
+            yield level
+
+    monkeypatch.setattr(periodic_runs, "factor_successors", noting)
+    assert find_runs(np.arange(70_000) % 7, 24, 3).T.tolist() == [[0, 70_000, 7]]
+    assert lengths == [1, 2, 4, 8]
+
+
 def test_the_dictionary_knows_each_factors_next_occurrence():
     text = "abaababaabaab" * 3
     for length, positions, distances in factor_successors(np.array(list(text.encode()))):
