@@ -1,17 +1,20 @@
 """Finding and masking credentials.
 
 Three fixed patterns are always reported. Beyond them, any string that follows a word like ``key``
-or ``bearer``, or stands in a URL's user part or a private key block, is a candidate. Zstandard,
-primed with a dictionary of identifiers, compresses the text around the candidate with and without
-it. A name, a placeholder or a reference to nearby code adds fewer bytes than it would if spelled
-backwards. A generated secret resembles nothing, adds as many either way, and is reported.
+or ``bearer``, begins like an issuer's tokens, or stands in a URL's user part or a private key
+block, is a candidate. Zstandard, primed with a dictionary of identifiers, compresses the text
+around the candidate with and without it. A name, a placeholder or a reference to other code adds
+fewer bytes than it would if spelled backwards. A generated secret resembles nothing, adds as many
+either way, and is reported.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -41,6 +44,13 @@ _SENSITIVE_WORDS = """
     passwort pwd salt secret session signature token
     """.split()
 
+# The published beginnings of widely used access tokens; the last opens every JSON Web Token.
+# Placeholders have them too, so they count as context and not towards novelty.
+_ISSUER_PREFIXES = """
+    AIza ASIA gho_ ghp_ ghr_ ghs_ ghu_ github_pat_ glpat- hf_ npm_ pypi- rk_live_ sk- sk_live_
+    xapp- xoxb- xoxp- eyJ
+    """.split()
+
 # Words of source code, configuration and placeholders, which a corpus of prose may lack.
 COMMON_IDENTIFIERS = """
     access account address admin application authentication cache certificate change client config
@@ -57,6 +67,8 @@ COMMON_IDENTIFIERS = """
 _REACH = 40
 
 _ANY_SENSITIVE = "|".join(_SENSITIVE_WORDS)
+_ANY_PREFIX = "|".join(_ISSUER_PREFIXES)
+_ISSUER = re.compile(f"(?:{_ANY_PREFIX})?")
 _SENSITIVE_NAME = re.compile(
     rf"(?:(?<![A-Za-z])|(?<=[a-z])(?=[A-Z]))(?i:(?:{_ANY_SENSITIVE})s?)(?![a-z])\w*", re.ASCII
 )
@@ -64,10 +76,16 @@ _STRING = re.compile(r"[\w+/~!@#$%^&*-]+(?:\.[\w+/~!@#$%^&*-]+)*=*", re.ASCII)
 _ENCLOSED = (
     re.compile(r"://[^\s:/@]*:([^\s:/@]+)@"),
     re.compile(r"PRIVATE KEY-----\s+([A-Za-z0-9+/=]+(?:\r?\n[A-Za-z0-9+/=]+)*)"),
+    re.compile(rf"(?<![\w-])((?:{_ANY_PREFIX})[\w-]{{16,}}(?:\.[\w-]{{16,}})*)", re.ASCII),
 )
 
+# An identifier without digits, and its words, whether underscores or capitals set them apart.
+_IDENTIFIER = re.compile(r"\b[A-Za-z_]+\b", re.ASCII)
+_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_WORD_LETTERS = range(3, 17)
+
 # A text without any of these holds nothing to report.
-_CLUE = rf"(?i:{_ANY_SENSITIVE})|AKIA|[0-9a-f]{{24}}|://[^/@ ]*:"
+_CLUE = rf"(?i:{_ANY_SENSITIVE})|AKIA|[0-9a-f]{{24}}|://[^/@ ]*:|{_ANY_PREFIX}"
 
 _SPANS_SQL = "array<struct<kind:string,start:long,end:long,value_start:long,novelty:double>>"
 _SPANS_ARROW = pa.list_(
@@ -104,6 +122,9 @@ class NoveltyRule:
     min_bytes: int = 12
     context_chars: int = 256
 
+    def admits(self, added_bytes: int, novelty: float) -> bool:
+        return added_bytes >= self.min_bytes and novelty >= self.min_novelty
+
 
 def identifier_dictionary(docs: DataFrame, words: int = 4_000) -> list[str]:
     """The corpus's most frequent words of 3 to 16 ASCII letters, counted over all texts.
@@ -150,24 +171,29 @@ class Scanner:
                     _, novelty = self.measure(text, start, end)
                     found.append((kind, match.start(), end, start, novelty))
                     reported[start:end] = b"\1" * (end - start)
+        vocabulary = _Vocabulary(text)
         for start, end in _candidates(text):
             if end - start >= self._rule.min_bytes and 0 in reported[start:end]:
-                added, novelty = self.measure(text, start, end)
-                if added >= self._rule.min_bytes and novelty >= self._rule.min_novelty:
+                own_start = _ISSUER.match(text, start, end).end()
+                added, novelty = self.measure(text, own_start, end)
+                if self._rule.admits(added, novelty) and (known := vocabulary.shared(start, end)):
+                    added, novelty = self.measure(text, own_start, end, known)
+                if self._rule.admits(added, novelty):
                     found.append((NOVEL, start, end, start, novelty))
                     reported[start:end] = b"\1" * (end - start)
         return sorted(found, key=lambda span: span[1])
 
-    def measure(self, text: str, start: int, end: int) -> tuple[int, float]:
+    def measure(self, text: str, start: int, end: int, known: str = "") -> tuple[int, float]:
         """The bytes that ``text[start:end]`` adds to its compressed surroundings, and its novelty.
 
         Its other occurrences are left out of them: a secret that is written twice is still one.
+        The ``known`` words, from further away, are put among them.
         """
         value, reach = text[start:end], self._rule.context_chars
         wider = reach + len(value)
         before = text[max(0, start - wider) : start].replace(value, " " * len(value))
         after = text[end : end + wider].replace(value, " " * len(value))
-        around = f"{self._opening}\n{after[:reach]}\n{before[max(0, len(before) - reach) :]}"
+        around = f"{self._opening}{known}\n{after[:reach]}\n{before[max(0, len(before) - reach) :]}"
         alone, forwards, backwards = (
             len(self._compressor.compress((around + tail).encode()))
             for tail in ("", value, value[::-1])
@@ -176,6 +202,33 @@ class Scanner:
         return added, min(1.0, added / max(1, backwards - alone))
 
 
+class _Vocabulary:
+    """The words of all of one text's identifiers, counted when they are first needed."""
+
+    def __init__(self, text: str) -> None:
+        self._text = text
+
+    def shared(self, start: int, end: int) -> str:
+        """A stretch of the text with only those words left that its other identifiers have too."""
+        value = self._text[start:end]
+        own = self._count(value)
+
+        def if_shared(word: re.Match) -> str:
+            return word[0] if self._uses[word[0].lower()] > own[word[0].lower()] else " "
+
+        return "".join(f" {_WORD.sub(if_shared, name)}" for name in _IDENTIFIER.findall(value))
+
+    @cached_property
+    def _uses(self) -> Counter[str]:
+        return self._count(self._text)
+
+    @staticmethod
+    def _count(text: str) -> Counter[str]:
+        """How often each word occurs in the distinct identifiers, so that repeats add nothing."""
+        words = _WORD.findall(" ".join(set(_IDENTIFIER.findall(text))))
+        return Counter(word.lower() for word in words if len(word) in _WORD_LETTERS)
+
+
 def _candidates(text: str) -> Iterator[tuple[int, int]]:
     """The bounds of the strings that stand in a sensitive context. No stretch is read twice."""
     for pattern in _ENCLOSED:

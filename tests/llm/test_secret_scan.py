@@ -104,6 +104,23 @@ def test_nearby_code_and_the_corpus_make_a_name_familiar():
     assert novel(line, Scanner(words, NoveltyRule())) == []
 
 
+def test_names_from_anywhere_in_the_text_are_familiar_but_a_repeated_secret_is_not():
+    far = "pass\n" * 500
+    for name in ("zorblax_quintufy_wimbleq", "ZorblaxQuintufyWimbleq"):
+        assert novel(f"{far}cache_key = {name}") == [name]
+        assert novel(f"def zorblax(quintufy, wimbleq):\n{far}cache_key = {name}") == []
+    value = "".join(random.Random(5).choices(string.ascii_letters, k=40))
+    assert novel(f"print({value})\n{far}auth = {value}") == [value]
+
+
+@pytest.mark.parametrize("prefix", ["ghp_", "sk-", "xoxb-", "AIza"])
+def test_an_issuers_prefix_is_context_enough(spark, prefix):
+    value = prefix + generated(6)[0]
+    texts = [f"I pasted {value} here.", f"Use {prefix}{'x' * 36}.", f"A ta{value} is no credit."]
+    found = mask_secrets(find_secrets(documents(spark, enumerate(texts)), [])).orderBy("doc_id")
+    assert [row.text for row in found.collect()] == ["I pasted [SECRET] here.", *texts[1:]]
+
+
 def test_the_dictionary_counts_all_texts_and_learns_no_leaked_key(spark):
     leak = f"auth {generated(4)[2]}"
     texts = [None, "", *[leak] * 50, *(prose(seed % 7, 40, "abC") for seed in range(30))]
