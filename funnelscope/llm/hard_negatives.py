@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from math import ceil, sqrt
+from math import ceil, inf
 
 import numpy as np
 import pyarrow as pa
@@ -30,11 +30,9 @@ BLOCK_ROWS = 32_768
 WAVE_ANCHORS = 32_768
 _MIN_BLOCK_ROWS = 256
 
-# Below this squared length, no inner product or partial sum of two vectors overflows 64 bits.
-_MAX_SQUARED_LENGTH = 2.0**62
-
-# Single precision holds all integers up to this, so sums that stay below it are exact.
-_EXACT_IN_SINGLE = 2**24
+# Sums that stay below these bounds are exact in single precision, and in 64-bit integers.
+_EXACT_IN_SINGLE = 2.0**24
+_EXACT_IN_LONG = 2.0**62
 
 _FIRST_DEPTH = 8
 
@@ -80,7 +78,8 @@ class SortedLists:
 
     def __init__(self, vectors: np.ndarray) -> None:
         self._vectors, self._singles = vectors, vectors.astype(np.float32)
-        self._longest = np.linalg.norm(vectors, axis=1).max()
+        self._lengths = np.linalg.norm(vectors, axis=1)
+        self._longest = self._lengths.max()
         ascending = np.argsort(np.ascontiguousarray(vectors.T), axis=1).astype(np.int32)
         self._lists = np.stack([ascending[:, ::-1], ascending])
         self.scored = 0
@@ -117,27 +116,42 @@ class SortedLists:
                     found[at] = _merged(found[at], rows[fits], scores[fits], k)
                 if len(found[at][1]) == k:
                     floors[at] = int(found[at][1][-1])
-                if threshold < floors[at]:
+                if max(threshold, _LOWEST) < floors[at]:
                     del floors[at]
         return found
 
     def _scores(self, rows: np.ndarray, anchor: np.ndarray) -> np.ndarray:
-        """Random access. No partial sum passes the product of the two vectors' lengths."""
-        is_small = self._longest * sqrt(anchor @ anchor) < _EXACT_IN_SINGLE
-        vectors = self._singles if is_small else self._vectors
-        weights, scores = anchor.astype(vectors.dtype), np.empty(len(rows), np.int64)
-        for first in range(0, len(rows), _SCORED_AT_ONCE):
-            part = slice(first, first + _SCORED_AT_ONCE)
-            scores[part] = vectors.take(rows[part], axis=0) @ weights
+        """Random access, in the cheapest arithmetic that is exact for each row.
+
+        No partial sum passes the product of the two vectors' lengths.
+        """
         self.scored += len(rows)
+        length = np.linalg.norm(anchor)
+        if self._longest * length < _EXACT_IN_SINGLE:
+            return _products(self._singles, rows, anchor.astype(np.float32))
+        kinds = np.digitize(self._lengths[rows] * length, [_EXACT_IN_SINGLE, _EXACT_IN_LONG])
+        ways = ((self._singles, np.float32), (self._vectors, np.int64), (self._vectors, object))
+        scores = np.empty(len(rows), np.int64)
+        for kind, (vectors, numbers) in enumerate(ways):
+            scores[kinds == kind] = _products(vectors, rows[kinds == kind], anchor.astype(numbers))
         return scores
 
 
+def _products(vectors: np.ndarray, rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Inner products in the arithmetic of ``weights``, each as the nearest 64-bit integer."""
+    scores = np.empty(len(rows), np.int64)
+    for first in range(0, len(rows), _SCORED_AT_ONCE):
+        part = slice(first, first + _SCORED_AT_ONCE)
+        exact = vectors.take(rows[part], axis=0) @ weights
+        scores[part] = exact.clip(_LOWEST, _HIGHEST) if exact.dtype == object else exact
+    return scores
+
+
 def _merged(
     best: tuple[np.ndarray, np.ndarray], rows: np.ndarray, scores: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray]:
     rows, scores = np.concatenate([best[0], rows]), np.concatenate([best[1], scores])
-    first = np.lexsort((rows, -scores))[:k]
+    first = np.lexsort((rows, ~scores))[:k]
     return rows[first], scores[first]
 
 
@@ -150,10 +164,11 @@ def mine_hard_negatives(
     is the inner product of the scaled vectors; higher comes first, and on a tie the smaller id. A
     positive without a negative in its window gives no row.
 
-    A row takes no part if its id, label or vector is null, if a component is null or not finite, or
-    if its scaled length reaches 2^31, where scores could overflow. Shorter vectors, the empty one
-    too, are padded with zeros. Of rows that share an id, the one that sorts first by label and
-    vector stands for all. Any number of rows may share a label or a vector.
+    A row takes no part if its id, label or vector is null, or if a component is null or not finite.
+    Vectors may have any magnitude; a scaled component or a score that passes 64 bits counts as the
+    nearest number that fits. Shorter vectors, the empty one too, are padded with zeros. Of rows
+    that share an id, the one that sorts first by label and vector stands for all. Any number of
+    rows may share a label or a vector.
 
     Args:
         is_anchor: A condition on the rows of ``embeddings``.
@@ -176,15 +191,12 @@ def mine_hard_negatives(
 
 def _scaled(embeddings: DataFrame, is_anchor: Column, scale: int) -> DataFrame:
     """One row per usable id, with its ``label``, integer ``vector`` and ``is_anchor``."""
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    # A null component makes this null, and Spark sorts NaN above every number.
-    squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    usable = embeddings.where(
-        F.isnotnull("vec_id") & F.isnotnull("label") & (squared_length < _MAX_SQUARED_LENGTH)
-    )
+    # A null component makes this null, and Spark sorts NaN above infinity.
+    is_finite = F.forall("embedding", lambda x: F.abs(x.cast("double")) < inf)
+    usable = embeddings.where(F.isnotnull("vec_id") & F.isnotnull("label") & is_finite)
     row = F.struct(
         "label",
-        F.transform(scaled, lambda x: F.floor(x)).alias("vector"),
+        F.transform("embedding", lambda x: F.floor(x.cast("double") * scale)).alias("vector"),
         F.coalesce(is_anchor, F.lit(False)).alias("is_anchor"),
     )
     keyed = usable.select(F.col("vec_id").cast("long").alias("vec_id"), row.alias("row"))

@@ -1,6 +1,7 @@
 """Hard-negative mining, against scoring every row for every anchor."""
 
 import math
+from operator import mul
 
 import numpy as np
 import pyarrow as pa
@@ -19,16 +20,20 @@ def embeddings(spark, rows, label=pa.int32()):
     return table(spark, rows, vec_id=pa.int64(), embedding=pa.list_(pa.float64()), label=label)
 
 
+def in_64_bits(number):
+    return math.floor(max(-(2**63), min(number, 2**63 - 1)))
+
+
 def plain_triples(rows, every=50):
     """From ``(vec_id, embedding, label)`` with distinct ids."""
     usable = [
-        (vec_id, [math.floor(256 * x) for x in vector], label)
+        (vec_id, [in_64_bits(256 * x) for x in vector], label)
         for vec_id, vector, label in rows
         if None not in (vector, label) and all(x is not None and math.isfinite(x) for x in vector)
     ]
     triples = []
     for anchor_id, anchor, own in (row for row in usable if row[0] % every == 0):
-        scored = [(sum(a * x for a, x in zip(anchor, v)), i, label) for i, v, label in usable]
+        scored = [(in_64_bits(sum(map(mul, anchor, v))), i, label) for i, v, label in usable]
         scored.sort(key=lambda row: (-row[0], row[1]))
         positives = [(s, i) for s, i, label in scored if label == own and i != anchor_id]
         for best, positive_id in positives[:5]:
@@ -61,6 +66,19 @@ def test_scores_are_exact_on_both_sides_of_single_precision(size):
     assert scores.tolist() == sorted(vectors @ vectors[0], reverse=True)
 
 
+@settings(max_examples=150, deadline=None)
+@given(st.integers(0, 10**6), st.integers(1, 150), st.integers(1, 3), st.sampled_from([3, 100]))
+def test_vectors_of_any_magnitude_are_scored_and_ranked_exactly(seed, n_rows, width, k):
+    dice = np.random.default_rng(seed)
+    shifts = dice.choice([0, 30, 33, 50, 60], (n_rows, 1))
+    vectors = dice.integers(-(2**63), 2**63, (n_rows, width)) >> shifts
+    scores = [in_64_bits(sum(map(mul, vectors[0].tolist(), row))) for row in vectors.tolist()]
+    everything = [(-(2**63), 2**63 - 1)]
+    ((rows, found),) = SortedLists(vectors).best(vectors[0], np.ones(n_rows, bool), everything, k)
+    assert rows.tolist() == sorted(range(n_rows), key=lambda row: -scores[row])[:k]
+    assert found.tolist() == [scores[row] for row in rows]
+
+
 def test_the_search_stops_early_where_dimensions_agree():
     dice = np.random.default_rng(1)
     direction = np.array([5, -4, 3, 0, -2, 6, 1, -7])
@@ -100,9 +118,10 @@ def test_both_ends_of_a_window_count_and_ties_go_to_the_smaller_id(spark):
 def test_odd_rows(spark):
     vectors = [[1.0, 0.5], [0.9, 0.4], [0.7], [], [0.0, 0.0], [-1.0, -0.5], [0.6, 0.3, 5.0]]
     vectors += [None, [1.0, None], [math.nan, 1.0], [-math.inf], [6e6, 1.0], [5e6], [4e6 + 0.01]]
+    vectors += [[1e9, 2.0], [7e8], [3e12, -6e12 + 1], [1e30], [-1e30, 1e30], [-1.7e308]]
     rows = [(vec_id, vector, vec_id % 3) for vec_id, vector in enumerate(vectors * 3)]
     rows.append((99, [0.8, 0.4], None))
-    ignored = [rows[1], rows[1], (2, [0.8], 7), (None, [0.8], 1), (100, [1e30], 1)]
+    ignored = [rows[1], rows[1], (2, [0.8], 7), (None, [0.8], 1)]
     source = with_clashes(embeddings(spark, rows + ignored), "vector", "is_anchor", "rank", "block")
     found = mine_hard_negatives(source, F.col("is_anchor") == "extra")
     assert sorted(map(tuple, found.collect())) == plain_triples(rows, every=1)
