@@ -15,6 +15,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import accumulate
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -23,7 +24,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelscope.llm.arrays import flat_bytes, portions
+from funnelscope.llm.frames import store
 from funnelscope.llm.words import split_words
+from funnelscope.session import scratch_scope
 
 NOVEL = "novel"
 
@@ -141,8 +144,14 @@ def identifier_dictionary(docs: DataFrame, words: int = 4_000) -> list[str]:
                 yield pa.record_batch(counts.filter(is_word).flatten(), ["word", "uses"])
 
     counted = docs.select("text").mapInArrow(count, "word binary, uses long")
-    totals = counted.groupBy("word").agg(F.sum("uses").alias("uses"))
-    return [bytes(row.word).decode() for row in totals.orderBy(F.desc("uses"), "word").take(words)]
+    with scratch_scope():
+        totals = store(counted.groupBy("word").agg(F.sum("uses").alias("uses")), "words")
+        # Without the lowest count that makes the list, every partition would send its own best.
+        ties = totals.groupBy("uses").count().orderBy(F.desc("uses")).take(words)
+        ranks = accumulate(tied for _, tied in ties)
+        least = next((uses for (uses, _), rank in zip(ties, ranks) if rank >= words), 0)
+        frequent = totals.where(F.col("uses") >= least).orderBy(F.desc("uses"), "word")
+        return [bytes(row.word).decode() for row in frequent.take(words)]
 
 
 class Scanner:
