@@ -6,13 +6,13 @@ from collections.abc import Callable
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.ml import Estimator, Pipeline
+from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import FeatureHasher, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelscope.functions.columns import sum_if
@@ -21,7 +21,7 @@ from funnelscope.functions.text import fold
 from funnelscope.functions.times import SECONDS_PER_DAY, day_of, moment, seconds_between
 from funnelscope.operators.effectiveness import CATEGORY_COLUMNS
 from funnelscope.operators.ordered import Next, OrderedGroups
-from funnelscope.session import materialize, run_together
+from funnelscope.session import materialize, run_together, scratch_folder
 from funnelscope.settings import CATEGORIES
 
 # The intake cells that serve as predictors besides origin and status, as {column: header}. They
@@ -130,10 +130,22 @@ def _predict(
             estimator(_PRIOR_LEADS / size),
         ]
     )
-    model = pipeline.fit(filled.where(is_training))
+    *encoders, regression = pipeline.fit(filled.where(is_training)).stages
+    model = PipelineModel([*encoders, _without_summary(regression, examples.sparkSession)])
     return model.transform(filled).withColumn("predicted", prediction())
 
 
+def _without_summary(model: Model, spark: SparkSession) -> Model:
+    """The model as it is saved, which can be sent to tasks.
+
+    A newly fitted one holds the session in its training summary, and a session that has observed
+    any metric cannot be serialized.
+    """
+    saved = scratch_folder(spark, "model") / "model"
+    model.save(saved.uri)
+    return type(model).load(saved.pattern)
+
+
 def journey_profiles(movements: OrderedGroups, as_of: datetime) -> DataFrame:
     """Each lead's ``total_days`` and ``profile``: ln(1 + days) spent in each of the categories."""
     rows = movements.annotate(next_ts=Next("event_ts")).rows

@@ -7,11 +7,13 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from funnelscope.operators import clusters, models, transitions
 from funnelscope.queries import analytics
 from funnelscope.queries import models as model_queries
 from funnelscope.queries.sql import statement
+from funnelscope.session import materialize_counted
 from funnelscope.settings import CATEGORIES
 from tests.support import AS_OF, DESK, assert_same_rows, at, by_key, run_sql, sql_rows
 
@@ -197,6 +199,15 @@ def test_models_cope_with_one_label_or_no_training_lead(spark):
     assert models.estimate_amounts(leads, date(2026, 9, 1)).first().estimate is None
 
 
+def test_leads_are_scored_in_a_session_that_has_observed_a_write(spark):
+    day = date(2026, 9, 1)
+    rows = _leads(spark, (1, day, "$9,000", "a", None), (2, day, "10", "b", None))
+    won_ts = F.expr("if(lead_id = 1, TIMESTAMP_NTZ '2026-09-02 10:00:00', NULL)")
+    leads, _ = materialize_counted(rows.withColumn("first_won_ts", won_ts), "leads")
+    scores = by_key(models.score_win_propensity(leads, day), "lead_id", "score")
+    assert 0 < scores[2] < 0.5 < scores[1] < 1
+
+
 def test_segments_are_compact(spark, data_dir, journeys):
     assigned = by_key(model_queries.journey_segments(spark, data_dir))
     assert set(assigned) == set(journeys)
