@@ -191,6 +191,31 @@ def test_files_are_sorted_and_the_busy_lead_is_spread_over_buckets(period):
     assert sum(any(lead == 11 for lead, _ in rows) for rows in keys) >= 3
 
 
+def test_ordinary_leads_rows_and_pivot_are_never_shuffled_once_they_are_wide(spark, tmp_path):
+    source = warehouse(spark, tmp_path, crm_leads=CARDS, crm_events=EVENTS)
+    outputs = Outputs(spark, tmp_path / "out")
+    sheets = table(spark, "sheet_rows", intake_of(14, 18))
+    stage_cohort(sheets, source.intake_sources, PERIOD, outputs.cohort, details=False).publish()
+    with written_plans() as plans:
+        version = stage_history(source, outputs).version
+    (plan,) = (plan for plan in plans if "AS days_prev" in plan)
+    (path,) = operators_above(plan, lambda line: "Window [" in line)
+    assert "Exchange" not in path
+    assert not any("pivotfirst" in plan for plan in plans)
+    assert by_key(version.read(HISTORY).groupBy("lead_id").max("step")) == {14: 2, 18: 2}
+
+
+@pytest.mark.parametrize("max_rows", [1, 1_000])
+@pytest.mark.parametrize("chosen", ["true", "lead_id != 11"])
+def test_the_pieces_of_a_history_hold_each_of_its_rows_once(spark, period, max_rows, chosen):
+    journeys = CrmModel(period[0], store_events=True).journeys()
+    leads = StoredHistory(period[2]).index().where(f"movements > 0 AND {chosen}")
+    with groups_cut_at(spark, max_rows):
+        pieces = history_operators.history_pieces(journeys, leads, 4)
+    found = [row for piece in pieces for row in piece.collect()]
+    assert_same_rows(found, history_operators.history_rows(journeys, leads).collect())
+
+
 def test_a_package_reads_one_segment_of_the_history_once_and_never_shuffles_it(report):
     plans = report[1]
     paths = [path for plan in plans for path in operators_above(plan, is_history_scan)]
