@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import replace
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from funnelscope.functions.categories import lead_category
-from funnelscope.operators.dependencies import reason_counts, with_rebuild_reason
+from funnelscope.operators.dependencies import (
+    CATALOG,
+    RENAMINGS,
+    reason_counts,
+    with_rebuild_reason,
+)
+from funnelscope.operators.events import STAGE_ID_COLUMNS
+from funnelscope.operators.journeys import CREATION_COLUMNS, movement_names, place_names
+from funnelscope.operators.skew import rows_among
 from funnelscope.plans.model import CrmModel
 from funnelscope.session import materialize, observed, run_together, scratch_scope
 from funnelscope.settings import DEFAULT_RULES, BusinessRules
@@ -32,13 +41,15 @@ _TABLES = PULLED_TABLES | {
         """
         lead_id long, fetched_at timestamp_ntz, mailbox string, funnel string, stage string,
         last_ts timestamp_ntz, movements long, category string, responsible_user_id long,
-        places array<struct<funnel_id:long,status_id:long>>""",
+        places array<struct<funnel_id:long,status_id:long>>,
+        place struct<funnel_id:long,status_id:long>, loss_reason string""",
         ("lead_id",),
     ),
     "movements": KeyedTable(
         """
         lead_id long, step long, seq long, event_ts timestamp_ntz,
-        funnel string, stage string, prev_funnel string, prev_stage string""",
+        funnel string, stage string, prev_funnel string, prev_stage string,
+        from_funnel_id long, from_status_id long, to_funnel_id long, to_status_id long""",
         ("lead_id",),
         spread_by=("step",),
     ),
@@ -65,14 +76,21 @@ class CrmMirror:
 
         run_together(self.dataset.spark, *(partial(copy, name) for name in _COPIED))
         start = tables.draft.run_id
-        self._build(tables, self._warehouse(tables, start), None)
-        return tables.commit(builds_on=[start], catalog_page=tables.facts.get("catalog_page"))
+        leads, movements = _from_events(self._warehouse(tables, start), None)
+        run_together(
+            self.dataset.spark,
+            lambda: tables.replace("leads", self._shaped("leads", leads)),
+            lambda: tables.replace("movements", self._shaped("movements", movements)),
+        )
+        catalog_page = tables.facts.get("catalog_page")
+        return tables.commit(builds_on=[start], keeps_ids=True, catalog_page=catalog_page)
 
     @scratch_scope()
     def apply(self, pages: DataFrame) -> Version:
         """Take in a pull, and build again the leads that it changes, directly or by a name.
 
-        The manifest's ``rebuilt`` counts those leads by reason.
+        The manifest's ``rebuilt`` counts those leads by reason. Its ``keeps_ids`` says that all
+        stored rows have the ids behind their names; without it, renamed leads need their events.
 
         Raises:
             NothingPublished: If the mirror has not been created.
@@ -88,10 +106,11 @@ class CrmMirror:
         judged = with_rebuild_reason(
             known, stored, pulled, crm.table("crm_users"), (earlier_catalog, crm.catalog)
         )
-        outdated, counts = observed(judged.select("lead_id", "reason").dropna(), **reason_counts())
-        outdated = materialize(outdated, "outdated").select("lead_id")
+        outdated, counts = observed(judged.where(F.isnotnull("reason")), **reason_counts())
+        outdated = materialize(outdated, "outdated")
         if any(counts.get.values()):
-            self._build(tables, crm, outdated)
+            self._build(tables, crm, outdated, counts.get)
+        facts["keeps_ids"] = tables.facts.get("keeps_ids", False)
         return tables.commit(builds_on=[start], rebuilt=counts.get, **facts)
 
     def warehouse(self) -> Warehouse:
@@ -101,10 +120,11 @@ class CrmMirror:
 
     def leads(self) -> DataFrame:
         """Where each lead with a card stands. The scan stays valid after later pulls."""
-        return self._published().read("leads").drop("responsible_user_id", "places")
+        stored = self._published().read("leads")
+        return stored.drop("responsible_user_id", "places", "place", "loss_reason")
 
     def movements(self) -> DataFrame:
-        return self._published().read("movements")
+        return self._published().read("movements").drop(*STAGE_ID_COLUMNS)
 
     def _published(self) -> UpsertTables:
         self.dataset.require()
@@ -114,23 +134,60 @@ class CrmMirror:
         folder = self.dataset.folder / "versions" / start / _START
         return PulledWarehouse(Warehouse(self.dataset.spark, folder.uri, self._rules), tables)
 
-    def _build(self, tables: UpsertTables, source: Warehouse, only: DataFrame | None) -> None:
-        """Replace the state and movements of the stored leads ``only``, or else of all."""
-        crm = CrmModel(source, store_events=True, needed_leads=only)
-        summary, most = observed(crm.journeys().summary().drop("tags"), steps=F.max("movements"))
-        leads = materialize(summary, "leads")
-        journeys = replace(crm.journeys(leads), busiest=most.get["steps"])
-
-        def store(name: str, rows: DataFrame) -> None:
-            shaped = rows.select(*StructType.fromDDL(_TABLES[name].schema).names)
-            if only is None:
-                tables.replace(name, shaped)
-            else:
-                tables.upsert(name, shaped, replacing=only)
-
-        category = lead_category("stage_category", "loss_reason", self._rules)
+    def _build(
+        self,
+        tables: UpsertTables,
+        source: Warehouse,
+        outdated: DataFrame,
+        counts: Mapping[str, int],
+    ) -> None:
+        """Replace the state and movements of the stored, ``outdated`` leads.
+
+        A lead for which only names have changed is made from its stored rows, without its card or
+        events. Movements do not name the user, so they stay if nothing else has changed.
+        """
+        renamings = RENAMINGS if tables.facts.get("keeps_ids") else ()
+        is_renamed, leads, movements = F.col("reason").isin(*renamings), [], []
+        if any(count for reason, count in counts.items() if reason not in renamings):
+            built, steps = _from_events(source, outdated.where(~is_renamed).select("lead_id"))
+            leads.append(built)
+            movements.append(steps)
+        if any(counts[reason] for reason in renamings):
+            leads.append(outdated.where(is_renamed).withColumns(place_names(source.catalog)))
+        has_new_stages = F.col("reason") == CATALOG
+        if renamings and counts[CATALOG]:
+            wanted = outdated.where(has_new_stages).select("lead_id")
+            stored = rows_among(tables.read("movements"), wanted, ["step"])
+            movements.append(stored.withColumns(movement_names(source.catalog)))
+
+        def store(name: str, pieces: list[DataFrame], replaced: DataFrame) -> None:
+            if pieces:
+                tables.upsert(name, self._shaped(name, *pieces), replaced.select("lead_id"))
+
         run_together(
             self.dataset.spark,
-            lambda: store("leads", leads.withColumn("category", category)),
-            lambda: store("movements", journeys.steps(leads=leads)),
+            lambda: store("leads", leads, outdated),
+            lambda: store("movements", movements, outdated.where(~is_renamed | has_new_stages)),
         )
+
+    def _shaped(self, name: str, *pieces: DataFrame) -> DataFrame:
+        """The pieces as one table with the stored columns."""
+        if name == "leads":
+            category = lead_category("stage_category", "loss_reason", self._rules)
+            pieces = tuple(piece.withColumn("category", category) for piece in pieces)
+        return reduce(DataFrame.union, (piece.select(*_columns(name)) for piece in pieces))
+
+
+def _columns(name: str) -> list[str]:
+    return StructType.fromDDL(_TABLES[name].schema).names
+
+
+def _from_events(source: Warehouse, only: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """The summaries and the movements of the stored leads ``only``, or else of all."""
+    crm = CrmModel(source, store_events=True, needed_leads=only)
+    summary = crm.journeys().placed_summary()
+    used = {*_columns("leads"), *CREATION_COLUMNS, "stage_category"}
+    summary = summary.select(*(name for name in summary.columns if name in used))
+    summary, most = observed(summary, steps=F.max("movements"))
+    leads = materialize(summary, "leads")
+    return leads, replace(crm.journeys(leads), busiest=most.get["steps"]).steps(leads=leads)

@@ -6,12 +6,15 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from funnelscope.operators.journeys import MOVEMENT_COLUMNS
 from funnelscope.plans.mirror import CrmMirror
+from funnelscope.plans.model import CrmModel
 from funnelscope.queries.pulls import SECOND_SITTING, apply_late_pulls
 from funnelscope.queries.sql import statement
 from funnelscope.session import run_together
 from funnelscope.sources.schemas import TABLE_SCHEMAS
 from funnelscope.sources.store import Dataset, NothingPublished
+from funnelscope.sources.upserts import UpsertTables
 from tests.support import (
     DOCUMENTS,
     LOST,
@@ -97,6 +100,31 @@ def test_only_affected_leads_are_built_and_a_repeat_builds_none(mirrors):
     assert versions[0].read("quarantine/events").count() == 1
 
 
+@pytest.mark.parametrize(("keeps_ids", "decoded"), [(True, {3}), (False, {1, 2, 3})])
+def test_new_names_need_no_events_if_ids_are_kept(spark, tmp_path, monkeypatch, keeps_ids, decoded):
+    cards = [card(1), card(2, user=1), card(3), card(4)]
+    events = [moved(1, "09-05", DOCUMENTS, OFFER), moved(1, "09-06", OFFER, DOCUMENTS)]
+    mirror = CrmMirror(Dataset(spark, tmp_path / "mirror"))
+    start = mirror.create(warehouse(spark, tmp_path, crm_leads=cards, crm_events=events))
+    if not keeps_ids:
+        UpsertTables(mirror.dataset, {}).commit(builds_on=[start.run_id])
+    pull = [*EARLY[2:], page(1, "events", [event_item(moved(3, "09-07", NEW, WON))])]
+    needed, journeys = set(), CrmModel.journeys
+
+    def noting(crm, *cards):
+        needed.update(row.lead_id for row in crm.needed_leads.collect())
+        return journeys(crm, *cards)
+
+    monkeypatch.setattr(CrmModel, "journeys", noting)
+    mirror.apply(table(spark, "crm_pages", pull))
+    monkeypatch.undo()
+    assert needed == decoded
+    whole, leads = CrmModel(mirror.warehouse()), mirror.leads()
+    assert_same_rows(leads.collect(), whole.state().select(*leads.columns).collect())
+    steps = whole.journeys().steps().select(*MOVEMENT_COLUMNS)
+    assert_same_rows(mirror.movements().collect(), steps.collect())
+
+
 def test_a_pull_that_fails_leaves_the_mirror_as_it_was(spark, mirrors, tmp_path, monkeypatch):
     mirror, versions = mirrors[0]
     pages = table(spark, "crm_pages", [page(10, "users", [{"id": 2}], fetched="10-14")])
