@@ -225,6 +225,19 @@ def test_a_package_reads_one_segment_of_the_history_once_and_never_shuffles_it(r
     assert all(" = 1)], PushedFilters" in scan and "tags_text" not in scan for scan in scans)
 
 
+def test_advisors_folders_are_named_per_lead_and_not_per_movement(report):
+    (plan,) = (plan for plan in report[1] if "AS days_in_stage" in plan)
+    (path,) = operators_above(plan, lambda line: "AS advisor_slug" in line)
+    assert "SortMergeJoin" in path
+
+
+def test_buckets_follow_the_cores_and_not_a_high_number_of_shuffle_partitions(spark, monkeypatch):
+    monkeypatch.setattr(buckets, "MAX_BUCKET_ROWS", 10**10)
+    session, cores = spark.newSession(), spark.sparkContext.defaultParallelism
+    session.conf.set("spark.sql.shuffle.partitions", 100 * cores)
+    assert 2 * cores <= bucket_count(session, 10**9) < 4 * cores
+
+
 def test_a_timeline_continues_across_parts_and_ends_at_the_cutoff(period, report):
     moves = CrmModel(period[0]).journeys().movements()
     until = moves.transform(lambda rows: rows.where("event_ts < '2026-09-30'"))
