@@ -1,7 +1,9 @@
 """The physical plans have the shape that large inputs need."""
 
 import re
+from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from funnelscope.plans.model import CrmModel
@@ -73,3 +75,20 @@ def test_only_needed_leads_are_read_however_many_they_are(spark, tmp_path, max_r
     crm = CrmModel(source, store_events=True, needed_leads=spark.range(1, 3).toDF("lead_id"))
     with groups_cut_at(spark, max_rows):
         assert by_key(crm.state(), "lead_id", "movements") == {1: 4, 2: 4}
+
+
+@pytest.mark.parametrize("is_narrowed", [False, True])
+def test_stored_events_lie_together_by_lead_unless_it_is_busy(spark, tmp_path, is_narrowed):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    events = [moved(lead, "09-02", NEW, WON) for lead in [1] * 100 + [2, 3, 4] * 6]
+    source = warehouse(session, tmp_path, crm_events=events * 2)
+    needed = session.range(1, 5).toDF("lead_id") if is_narrowed else None
+    with groups_cut_at(session, 20):
+        stored = CrmModel(source, store_events=True, needed_leads=needed).events
+    files = [pq.read_table(file)["lead_id"].to_pylist() for file in stored.inputFiles()]
+    assert all(leads == sorted(leads) for leads in files)
+    assert sum(map(len, files)) == len(events)
+    spread = Counter(lead for leads in files for lead in set(leads))
+    assert spread.pop(1) > 1
+    assert spread == {2: 1, 3: 1, 4: 1}
